@@ -1,0 +1,130 @@
+"""A few Parquet tables that change together, one commit at a time.
+
+Spark cannot update Parquet in place, and a table that is being overwritten is unreadable for a while. So a commit
+writes only the rows that changed, into new folders, and counts once a marker file says that it is complete::
+
+    <store>/<table>/commit=7/    the rows of commit 7
+    <store>/_log/7.changes       written last
+
+Nothing is ever overwritten or removed, and a stop at any point leaves the last complete state. There must be one
+writer at a time.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from capshare.operators.joins import attach
+from capshare.sources.files import Location
+
+COMMITS_PER_SNAPSHOT = 32
+
+
+@dataclass(frozen=True)
+class StoredTable:
+    """A table's name and DDL schema. A commit replaces all rows of each key it holds; without keys, it appends."""
+
+    name: str
+    schema: str
+    keys: Sequence[str] = ()
+
+
+class TableStore:
+    """The tables kept in the folder ``path``."""
+
+    def __init__(self, spark: SparkSession, path: str, *tables: StoredTable) -> None:
+        self.spark, self.path = spark, path
+        self.tables = {table.name: table for table in tables}
+
+    def is_empty(self) -> bool:
+        return not self._live_commits()
+
+    def has_batch(self, batch_id: int) -> bool:
+        """Whether a stream's batch was committed."""
+        return any(kind == f"batch-{batch_id}" for _, kind in self._log())
+
+    def read(self, name: str, matching: DataFrame | None = None) -> DataFrame:
+        """A table as of the last complete commit, or just its rows whose keys occur in ``matching``.
+
+        Later commits do not change what the returned DataFrame holds.
+        """
+        table, commits = self.tables[name], self._live_commits()
+
+        def rows_of(numbers: Sequence[int]) -> DataFrame:
+            rows = self._read_commits(table, numbers)
+            return rows if matching is None else attach(rows, matching.select(*table.keys).distinct(), table.keys, "semi")
+
+        if len(commits) < 2 or not table.keys:
+            return rows_of(commits).drop("commit")
+        # Most rows are in the oldest commit. They are filtered by the keys changed since, and never aggregated.
+        changes = rows_of(commits[1:])
+        newest = changes.groupBy(*table.keys).agg(F.max("commit").alias("commit"))
+        unchanged = attach(rows_of(commits[:1]), newest.drop("commit"), table.keys, "anti")
+        return unchanged.union(attach(changes, newest, newest.columns, "semi")).drop("commit")
+
+    @contextmanager
+    def commit(self, batch_id: int | None = None) -> Iterator[Commit]:
+        """Write every table inside the block. The changes appear together when it ends, or not at all."""
+        if len(self._live_commits()) >= COMMITS_PER_SNAPSHOT:
+            self.take_snapshot()
+        with self._commit_as("changes" if batch_id is None else f"batch-{batch_id}") as commit:
+            yield commit
+
+    def take_snapshot(self) -> None:
+        """Write each table out whole, as plain Parquet. Readers no longer look at the commits before it."""
+        with self._commit_as("snapshot") as commit:
+            for name in self.tables:
+                commit.write(name, self.read(name))
+
+    @contextmanager
+    def _commit_as(self, kind: str) -> Iterator[Commit]:
+        commit = Commit(self, 1 + max((number for number, _ in self._log()), default=0))
+        Location(self.spark, f"{self.path}/_log/{commit.number}.started").create_marker()
+        yield commit
+        if unwritten := self.tables.keys() - commit.written:
+            raise RuntimeError(f"the commit did not write {', '.join(sorted(unwritten))}")
+        Location(self.spark, f"{self.path}/_log/{commit.number}.{kind}").create_marker()
+
+    def _log(self) -> list[tuple[int, str]]:
+        markers = (name.partition(".") for name in Location(self.spark, f"{self.path}/_log").names())
+        return sorted((int(number), kind) for number, _, kind in markers if number.isdigit())
+
+    def _live_commits(self) -> list[int]:
+        log = self._log()
+        snapshot = max((number for number, kind in log if kind == "snapshot"), default=0)
+        return [number for number, kind in log if number >= snapshot and kind != "started"]
+
+    def _read_commits(self, table: StoredTable, numbers: Sequence[int]) -> DataFrame:
+        schema, folder = f"{table.schema}, commit int", f"{self.path}/{table.name}"
+        if not numbers:
+            return self.spark.createDataFrame([], schema).limit(0)
+        paths = [f"{folder}/commit={number}" for number in numbers]
+        return self.spark.read.schema(schema).option("basePath", folder).parquet(*paths)
+
+
+class Commit:
+    """The changes of one commit, while they are being written."""
+
+    def __init__(self, store: TableStore, number: int) -> None:
+        self.store, self.number = store, number
+        self.written: set[str] = set()
+
+    def write(self, name: str, rows: DataFrame) -> DataFrame:
+        """Write a table's new and replacing rows, and return them as written."""
+        reader = self.store.spark.read.schema(self.store.tables[name].schema)
+        path = f"{self.store.path}/{name}/commit={self.number}"
+        rows.select(*StructType.fromDDL(self.store.tables[name].schema).fieldNames()).write.parquet(path)
+        self.written.add(name)
+        return reader.parquet(path)
+
+    def add(self, name: str, amounts: DataFrame) -> DataFrame:
+        """Add amounts to a table whose columns, other than its keys, are running totals."""
+        keys = self.store.tables[name].keys
+        totals = (F.sum(column).alias(column) for column in amounts.columns if column not in keys)
+        return self.write(name, self.store.read(name, amounts).unionByName(amounts).groupBy(*keys).agg(*totals))
