@@ -24,7 +24,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """An input table with its declared schema. A lookup or the value chart may be given as ``<table>.csv`` instead."""
     if _is_csv(spark, data_dir, name):
         return _read_sheet(spark, f"{data_dir}/{name}.csv", name)
-    return spark.read.schema(schema_of(name)).parquet(f"{data_dir}/{name}.parquet")
+    return spark.read.schema(schema_of(name)).parquet(_parquet_path(spark, data_dir, name))
 
 
 def read_contracts(spark: SparkSession, data_dir: str, entry_fields: Iterable[str] = ("year",)) -> DataFrame:
@@ -33,7 +33,7 @@ def read_contracts(spark: SparkSession, data_dir: str, entry_fields: Iterable[st
     Spark does not prune nested fields through a generator, so a job says here which ones it uses. The default, the
     cheapest field, is enough to tell whether there is a history and how long it is.
     """
-    return spark.read.schema(schema_of("contracts", entry_fields)).parquet(f"{data_dir}/contracts.parquet")
+    return spark.read.schema(schema_of("contracts", entry_fields)).parquet(_parquet_path(spark, data_dir, "contracts"))
 
 
 def read_lookups(spark: SparkSession, data_dir: str, names: Iterable[str] = LOOKUPS) -> dict[str, DataFrame]:
@@ -68,7 +68,8 @@ def stream_table(
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # A stream's plain path has to be a folder, whereas a pattern may also match a single file.
-    return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
+    folder, _, table = _parquet_path(spark, data_dir, name).rpartition("/")
+    return reader.parquet(f"{folder}/{{{table}}}")
 
 
 def has_table(spark: SparkSession, data_dir: str, name: str) -> bool:
@@ -85,6 +86,13 @@ def check_tables(spark: SparkSession, data_dir: str, names: Iterable[str]) -> No
         raise InputError(f"cannot use {data_dir}: " + "; ".join(filter(None, problems)))
 
 
+def _parquet_path(spark: SparkSession, data_dir: str, name: str) -> str:
+    path = f"{data_dir}/{name}.parquet"
+    if not Location(spark, path).exists():
+        raise InputError(f"cannot use {data_dir}: table {name} is missing")
+    return path
+
+
 def _problem_with(spark: SparkSession, data_dir: str, name: str) -> str | None:
     if not has_table(spark, data_dir, name):
         return f"table {name} is missing"

@@ -5,16 +5,19 @@ from __future__ import annotations
 import csv
 import math
 from collections import defaultdict
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import AbstractContextManager, contextmanager
 from datetime import datetime, timedelta
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame
 
 from capshare.definitions import definition
+from capshare.sources.files import Location
 from capshare.sources.schemas import ENTRY_FIELDS, TABLES, chart_pairs, history_type
 
 NOON = datetime(2026, 9, 1, 12)
@@ -56,7 +59,9 @@ def add_file(folder: Path | str, table: str, rows: Iterable[dict]) -> None:
         return {"feed_row": serial, "page_id": serial, "game_id": f"game-{serial}", "url": "saved", **times, **row}
 
     schema = pa.schema({name: _TYPES[kind] for name, kind in TABLES[table].items()})
-    pq.write_table(pa.Table.from_pylist([filled(*item) for item in enumerate(rows)], schema), target / f"{number}.parquet")
+    # Written under a hidden name first, so that a running stream never sees half a file.
+    pq.write_table(pa.Table.from_pylist([filled(*item) for item in enumerate(rows)], schema), target / ".incoming")
+    (target / ".incoming").rename(target / f"{number}.parquet")
 
 
 def write_inputs(folder: Path | str, **tables: Iterable[dict]) -> str:
@@ -132,3 +137,29 @@ def final_plan(result: DataFrame) -> str:
     """The physical plan as it was run, after adaptive execution has had its say."""
     result.collect()
     return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+def stop_before_commit() -> AbstractContextManager:
+    """Expect the block to stop when it has written a commit's tables but not yet its marker."""
+    return _stop_at_commit(marked=False)
+
+
+def stop_after_commit() -> AbstractContextManager:
+    """Expect the block to stop right after a commit, before Spark has noted that a stream's batch is done."""
+    return _stop_at_commit(marked=True)
+
+
+@contextmanager
+def _stop_at_commit(marked: bool) -> Iterator[None]:
+    create_marker = Location.create_marker
+
+    def create_and_stop(location: Location) -> None:
+        is_start = location._path.getName().endswith(".started")
+        if is_start or marked:
+            create_marker(location)
+        if not is_start:
+            raise InterruptedError("stopped by the test")
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped by the test"):
+        patch.setattr(Location, "create_marker", create_and_stop)
+        yield

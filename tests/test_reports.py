@@ -1,0 +1,119 @@
+"""Jobs whose results SQL cannot state exactly, the tables that checks write, and laws that hold for any input."""
+
+from __future__ import annotations
+
+from collections import Counter
+
+import numpy as np
+import pandas as pd
+import pyarrow.parquet as pq
+import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
+
+from capshare.definitions import defined_names
+from capshare.jobs import JOBS, SUBJECTS
+from capshare.plans.cap.ledger import cap_ledger
+from capshare.plans.cap.players import approx_player_counts, count_from_sketches, player_sketches
+from capshare.plans.cap.spending import concentration
+from capshare.plans.contracts.audit import approx_guarantee_quantiles, audit_review_sample, sample_per_year
+from tests.awkward import SHARES, awkward_tables
+from tests.seasons import to_pandas
+from tests.support import as_tuples, assert_same_rows, csv_rows, defined_result, entry, read_inputs, write_inputs
+
+
+@pytest.fixture(scope="module")
+def awkward(tmp_path_factory) -> str:
+    return write_inputs(tmp_path_factory.mktemp("awkward"), **awkward_tables(seed=4))
+
+
+@pytest.fixture(params=["sample", "awkward"])
+def data_dir(request, samples, awkward) -> str:
+    return f"{samples}/sf0.01" if request.param == "sample" else awkward
+
+
+def test_player_counts_are_close_at_every_level(spark, data_dir, tmp_path):
+    players = {}
+    for _, otc_id, year, _, position, _ in as_tuples(defined_result("cap_charges", data_dir)):
+        if otc_id is not None and position is not None:
+            for level in [(year, position), (year, None), (None, position), (None, None)]:
+                players.setdefault(level, set()).add(otc_id)
+    found = approx_player_counts(spark, data_dir, str(tmp_path))
+    exact = {level: len(ids) for level, ids in players.items()}
+    assert {row[:2]: row[2] for row in as_tuples(found)} == pytest.approx(exact, rel=0.03)
+    assert_same_rows(count_from_sketches(spark.read.parquet(str(tmp_path / "player_sketches"))), found)
+
+
+def test_player_counts_depend_on_the_set_of_players_alone(spark):
+    charges = spark.range(300_000, numPartitions=1).selectExpr("id AS otc_id", "int(log2(id + 1)) AS year", "'QB' AS position")
+    shuffled_with_copies = charges.union(charges.where("otc_id % 3 = 0")).repartition(5)
+    assert_same_rows(*(count_from_sketches(player_sketches(rows)) for rows in (charges, shuffled_with_copies)))
+
+
+def test_guarantee_percentiles_have_about_the_right_rank(spark, data_dir):
+    contracts = pd.DataFrame(read_inputs(data_dir)["contracts"]).dropna(subset="guaranteed")
+    contracts = contracts[contracts["year_signed"].between(2013, 2024)]
+    groups = contracts.groupby(["year_signed", contracts["cols"].notna()])["guaranteed"]
+    found = to_pandas(approx_guarantee_quantiles(spark, data_dir), "year_signed", "has_history", "pct").sort_index()
+    assert len(found) == 5 * len(groups)
+    for key, amounts in groups:
+        assert found.loc[key, "amount"].is_monotonic_increasing
+        for pct, n, amount in found.loc[key].itertuples():
+            assert n == len(amounts) and amount in set(amounts)
+            assert (amounts < amount).mean() - 0.002 <= pct / 100 <= (amounts <= amount).mean() + 0.002
+
+
+def test_the_review_sample_stands_for_the_audit(spark, data_dir, tmp_path):
+    audit = {row["feed_row"]: row for row in defined_result("missing_history_audit", data_dir).to_pylist()}
+    sizes = Counter(row["year_signed"] for row in audit.values())
+    sample = audit_review_sample(spark, data_dir, str(tmp_path)).collect()
+    assert sorted(row[:2] for row in sample) == [(y, n + 1) for y in sorted(sizes) for n in range(min(sizes[y], 25))]
+    assert len({row.feed_row for row in sample}) == len(sample) == len(csv_rows(tmp_path / "audit_review_sample"))
+    assert sum(row.weight for row in sample) == pytest.approx(len(audit))
+    for row in sample:
+        assert row.year_rows == sizes[row.year_signed]
+        assert all(row[name] == audit[row.feed_row][name] for name in ("year_signed", "player", "guaranteed"))
+
+
+def test_the_review_sample_is_uniform_and_repeatable(spark):
+    rows = spark.range(40_000).selectExpr("id AS feed_row", "id DIV 20 AS year_signed", "'' AS player", "0D AS guaranteed")
+    first, again, other = (set(as_tuples(sample_per_year(*case))) for case in [(rows, 5, 1), (rows.repartition(3), 5, 1), (rows, 5, 2)])
+    assert first == again != other
+    assert np.bincount([row[2] % 20 for row in first]) == pytest.approx(np.full(20, 500), rel=0.15)
+
+
+@pytest.mark.parametrize(
+    "job, feed",
+    [("contract_feed_validation", "contracts"), ("game_feed_validation", "schedules"), ("draft_feed_validation", "draft_picks")],
+)
+def test_every_row_is_either_clean_or_quarantined(spark, samples, tmp_path, job, feed):
+    JOBS[job](spark, f"{samples}/sf0.01", str(tmp_path))
+    clean, quarantined = (pq.read_table(tmp_path / f"checked_{feed}/verdict={v}").to_pylist() for v in ("clean", "quarantine"))
+    assert not any([row.pop("broken_rules") for row in clean]) and all([row.pop("broken_rules") for row in quarantined])
+    assert Counter(map(repr, clean + quarantined)) == Counter(map(repr, read_inputs(f"{samples}/sf0.01")[feed]))
+
+
+def test_gini_is_the_mean_difference_over_all_pairs(spark):
+    shares = np.array([0, 0, 0.01, 0.05, 0.05, 0.05, 0.05, 0.2, 0.3])
+    rows = [(2017, "A", player, float(share)) for player, share in enumerate(shares)]
+    found = concentration(spark.createDataFrame(rows, "year int, team string, otc_id bigint, cap_pct_team double"))
+    gini = np.abs(shares[:, None] - shares).sum() / (2 * 9 * 0.71)
+    assert_same_rows(found, [(2017, "A", 9, 0.71, 0.65 / 0.71, ((shares / 0.71) ** 2).sum(), gini)])
+
+
+@pytest.mark.parametrize("job", [job for job in SUBJECTS["Models"] if job.__name__ not in defined_names()])
+def test_models_answer_without_nan_on_awkward_and_empty_input(spark, awkward, tmp_path, job):
+    for data_dir in (awkward, write_inputs(tmp_path)):
+        assert all(np.isfinite(value) for row in job(spark, data_dir).collect() for value in row if isinstance(value, float))
+
+
+histories = st.lists(st.builds(entry, st.sampled_from([2017, 2018]), st.sampled_from(["A", "B", None]), st.sampled_from(SHARES)))
+contracts = st.fixed_dictionaries({"otc_id": st.none() | st.integers(1, 3), "player": st.text("ab", max_size=1), "cols": histories})
+
+
+@settings(max_examples=8, deadline=None, database=None, derandomize=True)
+@given(rows=st.lists(contracts, min_size=3, max_size=12))
+def test_the_ledger_balances_and_ignores_repeats_and_order(spark, tmp_path_factory, rows):
+    once, twice = (cap_ledger(spark, write_inputs(tmp_path_factory.mktemp("in"), contracts=r)) for r in (rows, rows[::-1] * 2))
+    assert_same_rows(once, twice)
+    assert np.allclose(to_pandas(once).groupby(["year", "team"])["cap_pct_team"].sum(), 1)
