@@ -1,7 +1,7 @@
 """Reading flat HTML tables out of a column of pages.
 
-Every quantifier in these patterns is possessive, so nothing is matched twice and a page of any length is safe. An
-element without an end tag runs up to the next of its kind. Nested tables and spanning cells get no special treatment.
+The patterns repeat their groups possessively, so a page of any length needs no stack. An element without an end tag
+runs up to the next of its kind. Nested tables and spanning cells get no special treatment.
 """
 
 from __future__ import annotations
@@ -13,27 +13,28 @@ from pyspark.sql import functions as F
 ENTITIES = (("&nbsp;", " "), ("&lt;", "<"), ("&gt;", ">"), ("&quot;", '"'), ("&amp;", "&"))
 
 # The rest of a tag after its name. A quoted attribute value may hold a ">".
-_TAG_END = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+>"""
+_TAG_END = r"""[^>=]*(?:=\s*(?:"[^"]*"|'[^']*')?[^>=]*)*+>"""
 _ANY_TAG = rf"<[A-Za-z/!?]{_TAG_END}"
 
 
 def _content_of(tag: str) -> str:
-    return rf"(?i)<{tag}(?=[\s/>]){_TAG_END}((?:[^<]++|<(?!/?{tag}[\s/>]))*+)"
+    return rf"<{tag}(?:>|[\s/]{_TAG_END})([^<]*(?:<(?!/?{tag}[\s/>])[^<]*)*+)"
 
 
 def first_table_rows(html: Column) -> Column:
     """The markup inside each row of a page's first table; an empty list if the page has no table."""
-    return F.regexp_extract_all(F.regexp_extract(html, _content_of("table"), 1), F.lit(_content_of("tr")))
+    table = F.regexp_extract(html, _content_of("(?i:table)"), 1)
+    return F.regexp_extract_all(table, F.lit(_content_of("[tT][rR]")))
 
 
 def row_cells(row: Column) -> Column:
     """The markup inside each cell of a row."""
-    return F.regexp_extract_all(row, F.lit(_content_of("t[dh]")))
+    return F.regexp_extract_all(row, F.lit(_content_of("[tT][dDhH]")))
 
 
 def cell_text(cell: Column) -> Column:
     """What a reader sees in a cell: no tags, entities decoded, white space tidied. Null for an empty cell."""
-    text = F.regexp_replace(cell, _ANY_TAG, "")
+    text = F.when(cell.contains("<"), F.regexp_replace(cell, _ANY_TAG, "")).otherwise(cell)
     for entity, character in ENTITIES:
         text = F.replace(text, F.lit(entity), F.lit(character))
     return F.nullif(F.trim(F.regexp_replace(text, r"\s+", " ")), F.lit(""))

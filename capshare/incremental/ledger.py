@@ -70,8 +70,8 @@ def _split_anew(commit: Commit, incoming: DataFrame, keys: list[str]) -> DataFra
     both = union_all([held.selectExpr(*CHARGE_COLUMNS, "true AS held", "cap_pct_team"), incoming])
     history = [F.expr("count(held) = 0 AS is_new"), F.expr("max(cap_pct_team) AS old_share")]
     with temporary_table(both.groupBy(*CHARGE_COLUMNS).agg(*history)) as charges:
-        figures = [F.expr("count(cap_percent) AS num_positions"), F.expr("bool_or(is_new) AS gained")]
-        changed = charges.groupBy(*keys).agg(*figures).where("gained")
+        figures = ["if(otc_id IS NULL, NULL, count(cap_percent)) AS num_positions", "bool_or(is_new) AS gained"]
+        changed = charges.groupBy(*keys).agg(*map(F.expr, figures)).where("gained")
         return commit.write("shares", divide_charges(attach(charges, changed, keys, "inner")))
 
 

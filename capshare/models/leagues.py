@@ -8,7 +8,7 @@ from capshare.operators.components import connected_components
 from capshare.operators.joins import attach
 from capshare.sources.scratch import materialize
 
-GAMES_PER_TASK = 500_000
+GAMES_PER_TASK = 1_000_000
 
 
 def split_by_league(games: DataFrame, games_per_task: int) -> tuple[DataFrame, DataFrame | None]:

@@ -15,17 +15,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from capshare.functions.labels import recode
-from capshare.functions.numeric import clip
 from capshare.models.imputation import PREDICTORS, first_year_shares, share_moments, with_predictors
-from capshare.models.least_squares import Fit, fit_ols, fit_ridge, invert, least_rss, linear_sql
+from capshare.models.least_squares import Fit, fit_ols, fit_ridge, invert, least_rss
 from capshare.models.regression import t_test
 from capshare.models.tables import result_table
 from capshare.operators.joins import attach
 from capshare.operators.moments import Moments, moments_by
-from capshare.operators.reshape import known, unpivot_groups
-from capshare.operators.shares import distinct_with_count
+from capshare.operators.reshape import known
+from capshare.operators.shares import with_group_count
 from capshare.operators.skew import find_hot_keys
-from capshare.plans.cap.ledger import CHARGE_COLUMNS, divide_charges, read_cap_inputs, split_keys
+from capshare.plans.cap.ledger import divide_charges, read_cap_inputs, split_keys
 from capshare.plans.contracts.audit import studied_term, without_history
 from capshare.plans.contracts.history import yearly_entries
 from capshare.plans.panels.features import CAP_SHARES, cap_features, per_position
@@ -34,38 +33,43 @@ from capshare.sources.sinks import export_csv
 
 SIGNIFICANCE = 0.05
 
+_CONTRACT_YEAR = ("player", "otc_id", "year", "team", "year_signed", "years", "value", "guaranteed")
 _POOLED = """term string, estimate double, std_error double, t_value double, p_value double, df double,
     missing_information double, observed_estimate double, observed_p_value double, conclusion_changes boolean,
     imputations int, n bigint"""
 
 
-def missing_years(contracts: DataFrame, positions: DataFrame, rules: Rules = STANDARD) -> DataFrame:
-    """One row per contract without a history and year of its term in which the player has no share from any other."""
+def missing_charges(contracts: DataFrame, positions: DataFrame, rules: Rules = STANDARD) -> DataFrame:
+    """The ledger rows that the contracts without a history would add, with predictors in place of their shares.
+
+    There is one for each year of a term in which the player has no share from any other contract. They are
+    standardised, made distinct and counted for splitting like all charges.
+    """
     terms = known(without_history(contracts), "otc_id").select("*", F.explode(studied_term(rules)).alias("year"))
-    paid = known(yearly_entries(contracts, ["otc_id"], rules.years), "otc_id", "cap_percent")
-    unpaid = attach(terms, paid.select("otc_id", "year").distinct(), ["otc_id", "year"], "anti")
-    grouped = attach(unpaid, positions, {"position": "contracts_data_position"})
+    grouped = attach(terms, positions, {"position": "contracts_data_position"})
     standard = {"team": recode("team", rules.team_aliases), "position": F.col("position_mapping")}
-    return with_predictors(grouped.withColumns(standard), "year", rules)
+    charges = grouped.withColumns(standard).select(*_CONTRACT_YEAR, "position").distinct()
+    paid = known(yearly_entries(contracts, ["otc_id"], rules.years), "otc_id", "cap_percent")
+    unpaid = attach(charges, paid.select("otc_id", "year").distinct(), ["otc_id", "year"], "anti")
+    hot = find_hot_keys(contracts, "otc_id")
+    return with_predictors(with_group_count(unpaid, split_keys(rules), "year", "num_positions", hot), "year", rules)
 
 
 def impute_charges(missing: DataFrame, training: Moments, imputations: int, seed: int) -> DataFrame:
-    """A charge for each row of ``missing_years`` and each ``imputation`` from 1; none if there was nothing to learn from.
+    """Each of the ``missing_charges`` with a share for each ``imputation`` from 1; none without training rows.
 
     The noise is log-normal with mean 1, which keeps shares positive and lets large ones vary more. It is a hash of
-    the contract's terms, so a repeated contract repeats its charge and the ledger drops the copy as usual.
+    the contract's terms, so it does not depend on where a row is computed.
     """
     random = np.random.default_rng(seed)
-    draws = [(str(number), *_draw_model(training, random)) for number in range(1, imputations + 1)]
-    identity = ["player", "otc_id", "year", "team", "year_signed", "years", "value"]
-    expected = unpivot_groups(missing, draws, ["imputation", "expected", "spread"], keep=[*identity, "position"])
-
-    def uniform(stream: int) -> str:
-        return f"(shiftrightunsigned(xxhash64({seed:d}, {stream}, imputation, {', '.join(identity)}), 11) + 1) / pow(2, 53)"
+    models = ", ".join(_draw_model(number, training, random) for number in range(1, imputations + 1))
+    rows = missing.where(F.lit(training.n > 0)).selectExpr("*", f"xxhash64({seed:d}, {', '.join(_CONTRACT_YEAR)}) AS lot")
+    modelled = rows.selectExpr("*", f"inline(array({models})) AS (imputation, spread, weights)")
 
-    normal = f"sqrt(-2 * ln({uniform(0)})) * cos(2 * pi() * {uniform(1)})"
-    share = clip(F.expr(f"expected * exp(spread * {normal} - spread * spread / 2)"), 0.0, 1.0)
-    return expected.where(F.lit(training.n > 0)).withColumn("cap_percent", share).select("imputation", *CHARGE_COLUMNS)
+    expected = " + ".join(f"weights[{place}] * {term}" for place, term in enumerate(["1", *PREDICTORS]))
+    u, v = (f"(shiftrightunsigned(xxhash64(lot, imputation, {stream}), 11) + 1) / pow(2, 53)" for stream in (0, 1))
+    noise = f"exp(spread * sqrt(-2 * ln({u})) * cos(2 * pi() * {v}) - spread * spread / 2)"
+    return divide_charges(modelled.withColumn("cap_percent", F.expr(f"least(greatest(({expected}) * {noise}, 0), 1)")))
 
 
 def completed_features(features: DataFrame, imputed_shares: DataFrame, imputations: int) -> DataFrame:
@@ -95,8 +99,8 @@ def pool_fits(spark: SparkSession, observed: Fit | None, fits: Sequence[Fit], n:
     return result_table(spark, rows, _POOLED)
 
 
-def _draw_model(training: Moments, random: np.random.Generator) -> tuple[str, str]:
-    """SQL for a plausible expected share, and for the log-scale spread that gives it the residual variance."""
+def _draw_model(number: int, training: Moments, random: np.random.Generator) -> str:
+    """A SQL struct of the number, the log-scale spread that gives the residual variance, and plausible coefficients."""
     n, df = max(training.n, 1), max(training.n - len(training.columns), 1)
     variance = least_rss(training) / random.chisquare(df)
     covariance = variance * invert(training.scatter[:-1, :-1])[0]
@@ -107,7 +111,8 @@ def _draw_model(training: Moments, random: np.random.Generator) -> tuple[str, st
     intercept = random.normal(training.mean[-1], math.sqrt(variance / n)) - training.mean[:-1] @ slopes
     fitted_square = (training.products[-1, -1] - least_rss(training)) / n
     spread = math.sqrt(math.log1p(variance / fitted_square)) if fitted_square > 0 else 0.0
-    return linear_sql([intercept, *slopes], list(PREDICTORS)), f"{spread!r}D"
+    weights = ", ".join(f"{float(weight)!r}D" for weight in [intercept, *slopes])
+    return f"struct({number}, {spread!r}D, array({weights}))"
 
 
 def _rubin(fits: Sequence[Fit], place: int) -> tuple:
@@ -140,10 +145,8 @@ def win_regression_pooled_imputation(
     """Impute the missing histories many times, refit the main model to each ledger, and write the pooled estimates."""
     contracts, positions = read_cap_inputs(spark, data_dir)
     training = share_moments(first_year_shares(contracts, rules))
-    charges = impute_charges(missing_years(contracts, positions, rules), training, imputations, seed)
-    hot = find_hot_keys(without_history(contracts), "otc_id")
-    counted = distinct_with_count(charges, ["imputation", *split_keys(rules)], "cap_percent", "num_positions", hot)
-    completed = completed_features(cap_features(spark, data_dir, rules), divide_charges(counted), imputations)
+    imputed = impute_charges(missing_charges(contracts, positions, rules), training, imputations, seed)
+    completed = completed_features(cap_features(spark, data_dir, rules), imputed, imputations)
 
     columns = [*CAP_SHARES, "win_pct"]
     ledgers = moments_by(completed, columns, "imputation")

@@ -20,8 +20,10 @@ def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda above, below: above.unionByName(below, allowMissingColumns=True), parts)
 
 
-def flatten_records(rows: DataFrame, records: str, keep: Sequence[str], place: str) -> DataFrame:
-    """One row per record in a list column: the ``keep`` columns, the record's ``place`` from 0, and its fields."""
+def flatten_records(rows: DataFrame, records: str, keep: Sequence[str], place: str | None = None) -> DataFrame:
+    """One row per record in a list column: the ``keep`` columns, its ``place`` from 0 if asked for, and its fields."""
+    if place is None:
+        return rows.selectExpr(*keep, f"inline({records})")
     return rows.selectExpr(*keep, f"posexplode({records}) AS ({place}, _record)").selectExpr(*keep, place, "_record.*")
 
 

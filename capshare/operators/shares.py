@@ -30,16 +30,18 @@ def with_group_total(rows: DataFrame, keys: Sequence[str], measure: str, total:
     return attach(rows, sum_by(rows, keys, measure).withColumnRenamed(measure, total), keys)
 
 
-def distinct_with_count(rows: DataFrame, keys: Sequence[str], value: str, name: str, hot: Column | None) -> DataFrame:
-    """Each distinct row once, with the number of distinct rows in its group whose ``value`` is not null.
+def with_group_count(rows: DataFrame, keys: Sequence[str], value: str, name: str, hot: Column | None) -> DataFrame:
+    """Add the number of rows in each row's group whose ``value`` is not null; null if the first key, an id, is null.
 
-    Small groups are shuffled once, by their keys, which serves both to drop the copies and to count. The groups that
-    meet the condition ``hot`` would swamp a task that way. Their copies are dropped before any shuffle, the rest are
-    spread by all of their columns, and their counts are joined back.
+    Most groups are tiny, and a window counts them in one shuffle. Rows without an id are salted, so that they do not
+    gather in one task. The groups that meet the condition ``hot`` stay out of the window: their counts are aggregated
+    and joined back.
     """
+    has_id = F.col(keys[0]).isNotNull()
+    group = Window.partitionBy(*keys, F.when(~has_id, F.xxhash64(*rows.columns)))
     small = rows if hot is None else rows.where(~hot)
-    counted = small.repartition(*keys).distinct().withColumn(name, F.count(value).over(Window.partitionBy(*keys)))
+    counted = small.withColumn(name, F.when(has_id, F.count(value).over(group)))
     if hot is None:
         return counted
-    large = rows.where(hot).distinct()
+    large = rows.where(hot)
     return counted.unionByName(attach(large, large.groupBy(*keys).agg(F.count(value).alias(name)), keys))

@@ -5,24 +5,22 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from capshare.operators.reshape import known
+
 HOT_KEY_ROWS = 1_000
 HOT_KEYS = 10_000
 
 
 def find_hot_keys(rows: DataFrame, key: str, min_rows: int = HOT_KEY_ROWS) -> Column | None:
-    """A condition that holds for the values of the integer column ``key`` that have many rows; None if none has.
+    """A condition that holds for the ids in the integer column ``key`` that have many rows; None if none has.
 
-    Only that column is read. At most ``HOT_KEYS`` values are named, the most frequent ones, so any other value has
-    fewer than ``min_rows`` rows or at most one in ``HOT_KEYS`` of them all. The condition is meant for choosing how
-    rows are processed, never whether they are.
+    Only that column is read. At most ``HOT_KEYS`` ids are named, the most frequent ones, so any other id has fewer
+    than ``min_rows`` rows or at most one in ``HOT_KEYS`` of them all. The condition is never null. It is meant for
+    choosing how rows are processed, never whether they are.
     """
-    counts = rows.groupBy(key).count().where(f"count >= {min_rows}")
-    hot = [row[key] for row in counts.orderBy(F.desc("count")).limit(HOT_KEYS).collect()]
-    if not hot:
-        return None
-    listed = ", ".join(f"{value:d}L" for value in hot if value is not None)
-    is_listed = f"`{key}` IN ({listed})" if listed else "false"
-    return F.expr(f"`{key}` IS NULL OR {is_listed}" if None in hot else f"`{key}` IS NOT NULL AND {is_listed}")
+    counts = known(rows, key).groupBy(key).count().where(f"count >= {min_rows}")
+    listed = ", ".join(f"{row[key]:d}L" for row in counts.orderBy(F.desc("count")).take(HOT_KEYS))
+    return F.expr(f"`{key}` IS NOT NULL AND `{key}` IN ({listed})") if listed else None
 
 
 def spread_over_cores(scan: DataFrame, key: str) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from capshare.functions.labels import recode
 from capshare.operators.joins import attach
 from capshare.operators.reshape import union_all, unpivot_groups
-from capshare.operators.shares import distinct_with_count, remainder_by
+from capshare.operators.shares import remainder_by, with_group_count
 from capshare.operators.skew import find_hot_keys
 from capshare.plans.contracts.history import yearly_entries
 from capshare.rules import STANDARD, VDU, VDU_PLAYER, Rules
@@ -44,20 +44,22 @@ def standard_charges(contracts: DataFrame, positions: DataFrame, rules: Rules =
 
 def split_keys(rules: Rules) -> list[str]:
     """The columns that say which charges share the weight of one."""
-    return ["year", "otc_id", "team"] if rules.split_within_team else ["year", "otc_id"]
+    return ["otc_id", "year", "team"] if rules.split_within_team else ["otc_id", "year"]
 
 
 def divide_charges(counted: DataFrame) -> DataFrame:
-    """Add ``cap_pct_team``, a charge divided by ``num_positions``. Without a player id, both are unknown."""
-    identified = counted.withColumn("num_positions", F.expr("CASE WHEN otc_id IS NOT NULL THEN num_positions END"))
-    return identified.withColumn("cap_pct_team", F.expr("try_divide(cap_percent, num_positions)"))
+    """Add ``cap_pct_team``, a charge divided by its ``num_positions``."""
+    return counted.withColumn("cap_pct_team", F.expr("try_divide(cap_percent, num_positions)"))
 
 
 def split_charges(contracts: DataFrame, positions: DataFrame, rules: Rules = STANDARD) -> DataFrame:
-    """The players' rows of the ledger: each distinct charge with ``num_positions`` and its share ``cap_pct_team``."""
-    charges = standard_charges(contracts, positions, rules)
+    """The players' rows of the ledger: each distinct charge with ``num_positions`` and its share ``cap_pct_team``.
+
+    Without a player id, both are unknown.
+    """
+    charges = standard_charges(contracts, positions, rules).distinct()
     hot = find_hot_keys(contracts, "otc_id")
-    return divide_charges(distinct_with_count(charges, split_keys(rules), "cap_percent", "num_positions", hot))
+    return divide_charges(with_group_count(charges, split_keys(rules), "cap_percent", "num_positions", hot))
 
 
 def with_league_share(rows: DataFrame, rules: Rules = STANDARD) -> DataFrame:

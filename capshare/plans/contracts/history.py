@@ -21,13 +21,15 @@ def is_year(text: str) -> str:
     return rf"{text} RLIKE r'\A *[0-9]{{4}} *\z'"
 
 
-def yearly_entries(contracts: DataFrame, keep: Sequence[str], years: Iterable[int] | None = None) -> DataFrame:
+def yearly_entries(
+    contracts: DataFrame, keep: Sequence[str], years: Iterable[int] | None = None, place: str | None = None
+) -> DataFrame:
     """One row per history entry that stands for a year, or for one of ``years`` if they are given.
 
-    A row has the contract's ``keep`` columns, the entry's place in the list as ``entry_no``, and the entry's fields,
+    A row has the contract's ``keep`` columns, the entry's ``place`` in the list if asked for, and its fields,
     with the year as an integer and NaN as null. Summary entries and unreadable years give no row.
     """
-    entries = flatten_records(contracts, "cols", keep, "entry_no")
+    entries = flatten_records(contracts, "cols", keep, place)
     wanted = is_year("year") if years is None else "trim(year) IN ('" + "', '".join(map(str, years)) + "')"
     amounts = {name: nan_to_null(name) for name in ("cap_number", "cap_percent") if name in entries.columns}
     return entries.where(other_than("team", TOTAL) & F.expr(wanted)).withColumns(
@@ -49,5 +51,5 @@ def contracts_with_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def contract_years(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flatten every history into one row per yearly entry, linked to its contract. Nothing is merged or recoded."""
     keep = ["feed_row", "player", "otc_id", "position"]
-    entries = yearly_entries(read_contracts(spark, data_dir, ENTRY_FIELDS), keep)
+    entries = yearly_entries(read_contracts(spark, data_dir, ENTRY_FIELDS), keep, place="entry_no")
     return entries.select("feed_row", "entry_no", *keep[1:], *ENTRY_FIELDS)

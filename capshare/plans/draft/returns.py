@@ -70,12 +70,13 @@ def _drafted_since(links: DataFrame, drafts: DataFrame, paid: DataFrame) -> Data
     Following a link to all teams that drafted its id would pair every holder of a shared id with every such team. For
     those ids the link is followed to the teams that paid the player instead, and then checked against the drafts.
     """
-    shared = materialize(drafts.groupBy("gsis_id").count().where(f"count > {SHARED_ID_TEAMS}").drop("count"))
-    found = attach(links, attach(drafts, shared, ["gsis_id"], "anti"), ["gsis_id"], "inner")
+    counted = materialize(attach(drafts, drafts.groupBy("gsis_id").count(), ["gsis_id"]))
+    personal, shared = (counted.where(f"count {test} {SHARED_ID_TEAMS}").drop("count") for test in ("<=", ">"))
+    found = attach(links, personal, ["gsis_id"], "inner")
     if not shared.isEmpty():
-        payers = paid.select("otc_id", "team").distinct()
-        candidates = attach(attach(links, shared, ["gsis_id"], "semi"), payers, ["otc_id"], "inner")
-        found = found.unionByName(attach(candidates, drafts, ["gsis_id", "team"], "inner"))
+        holders = attach(links, shared.select("gsis_id").distinct(), ["gsis_id"], "semi")
+        candidates = attach(holders, paid.select("otc_id", "team").distinct(), ["otc_id"], "inner")
+        found = found.unionByName(attach(candidates, shared, ["gsis_id", "team"], "inner"))
     return found.groupBy("otc_id", "team").agg(F.min("season").alias("since"))
 
 

@@ -54,12 +54,13 @@ PICK_RULES = {
 
 def check_contracts(contracts: DataFrame) -> DataFrame:
     """Add ``broken_rules``: each ``rule`` that a contract breaks, with the number of offending ``entries``."""
+    # One walk through each history finds the few faulty entries; only those are looked at rule by rule.
+    faulty = f"filter(cols, entry -> {_IS_YEARLY} AND ({' OR '.join(ENTRY_RULES.values())})) AS faulty"
     offences = {rule: f"CASE WHEN {broken} THEN 0 END" for rule, broken in CONTRACT_RULES.items()}
-    for rule, broken in ENTRY_RULES.items():
-        count = f"CASE WHEN {_IS_YEARLY} AND ({broken}) THEN coalesce(found, 0) + 1 ELSE found END"
-        offences[rule] = f"aggregate(cols, CAST(NULL AS INT), (found, entry) -> {count})"
+    offences |= {rule: f"nullif(array_size(filter(faulty, entry -> {it})), 0)" for rule, it in ENTRY_RULES.items()}
     every_rule = ", ".join(f"named_struct('rule', '{rule}', 'entries', {n})" for rule, n in offences.items())
-    return contracts.selectExpr("*", f"filter(array({every_rule}), it -> it.entries IS NOT NULL) AS broken_rules")
+    broken_rules = f"filter(array({every_rule}), it -> it.entries IS NOT NULL) AS broken_rules"
+    return contracts.selectExpr("*", faulty).selectExpr(*contracts.columns, broken_rules)
 
 
 def check_games(schedules: DataFrame, teams: DataFrame) -> DataFrame:

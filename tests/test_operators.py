@@ -17,7 +17,7 @@ from capshare.operators.html_tables import table_cells
 from capshare.operators.joins import attach, broadcast_if_small
 from capshare.operators.ordering import describe_exactly, number_rows, rank_descending, running_total
 from capshare.operators.reshape import collapse_copies, restore_copies
-from capshare.operators.shares import distinct_with_count, remainder_by, sum_by
+from capshare.operators.shares import remainder_by, sum_by, with_group_count
 from capshare.operators.skew import find_hot_keys
 from capshare.session import configured
 from tests.support import as_tuples, assert_same_rows, final_plan
@@ -80,9 +80,9 @@ def test_hot_keys_change_the_route_and_not_the_result(spark, hot_keys):
     rows += [(key, n % 30 or None) for key in hot_keys for n in range(100)]
     frame = spark.createDataFrame(rows, "key bigint, value int")
     hot = find_hot_keys(frame, "key", min_rows=50)
-    assert set(hot_keys) == (set() if hot is None else {row.key for row in frame.where(hot).collect()})
-    counts = Counter(key for key, value in set(rows) if value is not None)
-    assert_same_rows(distinct_with_count(frame, ["key"], "value", "n", hot), [(*row, counts[row[0]]) for row in set(rows)])
+    assert set(hot_keys) - {None} == (set() if hot is None else {row.key for row in frame.where(hot).collect()})
+    counts = Counter(key for key, value in rows if None not in (key, value))
+    assert_same_rows(with_group_count(frame, ["key"], "value", "n", hot), [(*row, counts.get(row[0])) for row in rows])
 
 
 def test_copies_are_restored_in_blocks(spark):

@@ -115,7 +115,7 @@ def test_pooled_estimate_is_the_mean_over_ledgers_rebuilt_from_scratch(spark, sa
     data_dir = f"{samples}/sf0.001"
     contracts, positions = read_cap_inputs(spark, data_dir)
     training = share_moments(first_year_shares(contracts))
-    charges = pooling.impute_charges(pooling.missing_years(contracts, positions), training, imputations=3, seed=7).collect()
+    charges = pooling.impute_charges(pooling.missing_charges(contracts, positions), training, imputations=3, seed=7).collect()
     tables = read_inputs(data_dir)
     groups = {charge.position for charge in charges}
     tables["contracts_position_mapping"] += [{"contracts_data_position": f"as {g}", "position_mapping": g} for g in groups]
