@@ -18,6 +18,7 @@ from capshare.operators.shares import sum_by
 from capshare.plans.cap.ledger import (
     CELL,
     CHARGE_COLUMNS,
+    CHARGE_SCHEMA,
     assemble_ledger,
     divide_charges,
     read_cap_inputs,
@@ -30,8 +31,7 @@ from capshare.sources.scratch import output_path, temporary_table
 from capshare.sources.store import Commit, StoredTable, TableStore
 
 # ``is_new`` and ``old_share`` tell what a row was before the commit that last wrote it.
-_SHARES = """player string, otc_id bigint, year int, team string, position string, cap_percent double,
-    num_positions bigint, cap_pct_team double, is_new boolean, old_share double"""
+_SHARES = f"{CHARGE_SCHEMA}, num_positions bigint, cap_pct_team double, is_new boolean, old_share double"
 TEAMS = StoredTable("teams", "year int, team string, charges bigint, used double", keys=["year", "team"])
 
 
@@ -49,7 +49,8 @@ def stored_ledger(store: TableStore, rules: Rules = STANDARD) -> DataFrame:
 def merge_into_ledger(commit: Commit, contracts: DataFrame, positions: DataFrame, rules: Rules = STANDARD) -> None:
     """Add the contracts' charges to the ledger. Charges that it already holds change nothing."""
     if commit.store.is_empty():
-        first = split_charges(contracts, positions, rules).selectExpr("*", "true AS is_new", "double(NULL) AS old_share")
+        shares = split_charges(contracts, positions, rules)
+        first = shares.selectExpr("*", "true AS is_new", "double(NULL) AS old_share")
         rewritten = commit.write("shares", first)
     else:
         rewritten = _split_anew(commit, standard_charges(contracts, positions, rules), split_keys(rules))

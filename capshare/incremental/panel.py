@@ -29,7 +29,8 @@ def refresh_team_panel(
         raise ValueError(f"name seasons from {rules.first_year} to {rules.last_year}, not {list(seasons)}")
     span = replace(rules, first_year=min(seasons), last_year=max(seasons))
     path = output_path(spark, output_dir, "team_panel_by_year")
-    with temporary_table(build_team_panel(spark, data_dir, span).drop("team_id").where(F.col("year").isin(*seasons))) as rows:
+    panel = build_team_panel(spark, data_dir, span).drop("team_id")
+    with temporary_table(panel.where(F.col("year").isin(*seasons))) as rows:
         rows.write.option("partitionOverwriteMode", "dynamic").parquet(path, mode="overwrite", partitionBy="year")
         # That replaces the years that have rows. One that no longer has any must not keep its old ones.
         for year in set(seasons) - {row.year for row in rows.select("year").distinct().collect()}:

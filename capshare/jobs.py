@@ -36,6 +36,10 @@ SUBJECTS = {
         load.load_all_outputs,
         capital.capital_by_position_year,
         capital.capital_by_position_team_year,
+        capital.cap_by_position_year,
+        capital.cap_by_position_team_year,
+        capital.draft_by_position_year,
+        capital.draft_by_position_team_year,
         explore.vdu_vs_rest,
         explore.position_vs_rest,
         franchise.franchise_panel,
@@ -63,6 +67,7 @@ SUBJECTS = {
         spending.position_charge_distribution,
         spending.position_spend_standing,
         players.player_team_spells,
+        players.roster_continuity,
         players.approx_player_counts,
     ),
     "Draft": (
@@ -92,13 +97,16 @@ SUBJECTS = {
         profile.feed_profile,
         lookups.lookup_set_load,
         lookups.unmapped_labels,
+        lookups.label_suggestions,
         histories.history_total_check,
         histories.history_conflicts,
         coverage.cap_reconciliation,
         coverage.team_year_coverage,
+        coverage.standings_discrepancies,
     ),
     "Models": (
         regression.win_regression,
+        regression.cap_tradeoffs,
         regression.draft_win_regression,
         regression.draft_effect_test,
         regression.win_regression_diagnostics,

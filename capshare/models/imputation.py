@@ -40,7 +40,7 @@ def with_predictors(contracts: DataFrame, year: str, rules: Rules = STANDARD) ->
 
 
 def first_year_shares(contracts: DataFrame, rules: Rules = STANDARD) -> DataFrame:
-    """The contracts signed in the studied years, with their predictors and their greatest ``actual`` share that year."""
+    """The contracts signed in a studied year, with their predictors and their greatest ``actual`` share that year."""
     in_first_year = f"entry.team IS DISTINCT FROM '{TOTAL}' AND trim(entry.year) = string(year_signed)"
     share = f"CASE WHEN {in_first_year} AND NOT isnan(entry.cap_percent) THEN entry.cap_percent END"
     signed = contracts.where(F.col("year_signed").between(rules.first_year, rules.last_year))

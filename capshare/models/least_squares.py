@@ -52,17 +52,26 @@ def fit_ridge(data: Moments, penalty: float | np.ndarray) -> np.ndarray:
 
 
 def fit_lasso(data: Moments, penalty: float, start: np.ndarray) -> np.ndarray:
-    """The lasso's slopes on the standardised predictors, by coordinate descent from ``start``."""
+    """The lasso's slopes on the standardised predictors, by coordinate descent from ``start``.
+
+    Descent alone crawls where predictors are nearly collinear. So before each sweep, the slopes that are not 0 move
+    straight towards their joint optimum, as far as they can without changing sign.
+    """
     covariance = data.scatter / max(data.n, 1)
     scale = _inverse_scale(covariance[:-1, :-1])
     correlation, target = covariance[:-1, :-1] * np.outer(scale, scale), covariance[:-1, -1] * scale
     slopes, before = start.copy(), np.full_like(start, np.inf)
-    while np.abs(slopes - before).max() > 1e-12:
+    while np.abs(slopes - before).max() > 1e-13:
+        signs = np.sign(slopes)
+        inverse, _ = invert(correlation * np.abs(np.outer(signs, signs)))
+        step = inverse @ (target - correlation @ slopes - penalty * signs)
+        shrinking = step * signs < 0
+        slopes += step * np.min(-slopes[shrinking] / step[shrinking], initial=1)
         before = slopes.copy()
         for term in np.flatnonzero(scale):
             alone = slopes[term] + target[term] - correlation[term] @ slopes
             slopes[term] = alone - min(max(alone, -penalty), penalty)
-    return slopes
+    return np.where(scale > 0, slopes, 0.0)
 
 
 def least_rss(data: Moments) -> float:

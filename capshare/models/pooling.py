@@ -63,7 +63,8 @@ def impute_charges(missing: DataFrame, training: Moments, imputations: int, seed
     """
     random = np.random.default_rng(seed)
     models = ", ".join(_draw_model(number, training, random) for number in range(1, imputations + 1))
-    rows = missing.where(F.lit(training.n > 0)).selectExpr("*", f"xxhash64({seed:d}, {', '.join(_CONTRACT_YEAR)}) AS lot")
+    lot = F.xxhash64(F.lit(seed), *_CONTRACT_YEAR)
+    rows = missing.where(F.lit(training.n > 0)).withColumn("lot", lot)
     modelled = rows.selectExpr("*", f"inline(array({models})) AS (imputation, spread, weights)")
 
     expected = " + ".join(f"weights[{place}] * {term}" for place, term in enumerate(["1", *PREDICTORS]))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from itertools import permutations
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
@@ -20,7 +21,7 @@ from capshare.plans.panels.features import (
     first_recent_year,
     recent_draft_values,
 )
-from capshare.rules import STANDARD, Rules
+from capshare.rules import POSITIONS, STANDARD, Rules
 from capshare.sources.scratch import materialize
 from capshare.sources.sinks import export_csv
 
@@ -28,6 +29,7 @@ from capshare.sources.sinks import export_csv
 DRAFT_UNIT = 1000
 # A residual variance, or a row's room for a residual, below this is nothing but floating-point error.
 NEGLIGIBLE = 1e-12
+T_TEST_COLUMNS = "std_error double, t_value double, p_value double"
 
 
 def cap_moments(features: DataFrame) -> Moments:
@@ -61,7 +63,21 @@ def coefficient_table(spark: SparkSession, data: Moments) -> DataFrame:
         ]
     else:
         rows = [(term, None, None, None, None, data.n, None) for term in terms]
-    schema = "term string, estimate double, std_error double, t_value double, p_value double, n bigint, r_squared double"
+    schema = f"term string, estimate double, {T_TEST_COLUMNS}, n bigint, r_squared double"
+    return result_table(spark, rows, schema)
+
+
+def tradeoff_table(spark: SparkSession, data: Moments, moved: float) -> DataFrame:
+    """For each two positions, the main model's gain in win percentage from moving a share of the cap between them."""
+    fit, rows = fit_ols(data), []
+    for source, target in permutations(POSITIONS, 2):
+        figures = (None,) * 4
+        if fit:
+            change = moved * np.array([0, *((name == target) - (name == source) for name in POSITIONS)])
+            gain = change @ fit.estimates
+            figures = (gain, *t_test(gain, change @ fit.unscaled @ change * fit.rss / fit.df, fit.df))
+        rows.append((source, target, *figures))
+    schema = f"from_position string, to_position string, gain double, {T_TEST_COLUMNS}"
     return result_table(spark, rows, schema)
 
 
@@ -95,7 +111,8 @@ def diagnose(features: DataFrame) -> DataFrame:
     defined = f"least({variance}, 1 - leverage) >= {NEGLIGIBLE}"
     return (
         features.withColumn("fitted", F.expr(linear_sql(fit.estimates, CAP_SHARES)))
-        .selectExpr(*kept, "fitted", "win_pct - fitted AS residual", f"1D / {data.n} + {' + '.join(squares)} AS leverage")
+        .withColumn("leverage", F.expr(f"1D / {data.n} + {' + '.join(squares)}"))
+        .selectExpr(*kept, "fitted", "win_pct - fitted AS residual", "leverage")
         .selectExpr("*", f"CASE WHEN {defined} THEN residual / sqrt({variance} * (1 - leverage)) END AS std_residual")
         .selectExpr(
             "*", f"try_divide(pow(std_residual, 2) * leverage, {len(fit.estimates)} * (1 - leverage)) AS cooks_distance"
@@ -111,6 +128,11 @@ def win_regression(
     return export_csv(coefficient_table(spark, data), output_dir, "results/win_regression")
 
 
+def cap_tradeoffs(spark: SparkSession, data_dir: str, *, moved: float = 0.01, rules: Rules = STANDARD) -> DataFrame:
+    """Estimate what a team would gain by moving part of its cap from one position to another."""
+    return tradeoff_table(spark, cap_moments(cap_features(spark, data_dir, rules)), moved)
+
+
 def draft_win_regression(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, rules: Rules = STANDARD
 ) -> DataFrame:

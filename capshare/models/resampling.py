@@ -1,13 +1,13 @@
 """Uncertainty without the textbook assumptions: a bootstrap over teams and a permutation test.
 
-No resample is ever laid out as rows. A task adds its rows' part to the sums of all resamples at once, and Spark adds
-up the tasks. The random numbers derive from the seed and the rows' keys, so a task that is run again repeats itself.
+No resample is ever laid out as rows. The rows are dealt by a hash into lots of bounded size, a task works out its
+lot's part of the sums of all resamples at once, and Spark adds up the lots. The random numbers derive from the seed and
+the lot, so a task that is run again repeats itself.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -25,19 +25,24 @@ from capshare.sources.scratch import materialize
 
 ship_with_tasks(__name__)
 
+# About how many rows one task draws from, and how many it shuffles.
+DRAWN_TOGETHER = 3_000
 SHUFFLED_TOGETHER = 20_000
 
 
-def bootstrap_intervals(features: DataFrame, resamples: int, seed: int) -> DataFrame:
+def bootstrap_intervals(
+    features: DataFrame, resamples: int, seed: int, drawn_together: int = DRAWN_TOGETHER
+) -> DataFrame:
     """The main model's estimates with their spread over resamples of whole teams. Reads ``features`` twice.
 
-    Each team enters each resample a Poisson(1) number of times, which needs no list of all teams to draw from.
+    Each lot draws as many teams as it holds, with replacement. Lots are random and hold hundreds of teams, so this
+    differs from drawing among all teams by a fraction of a percent in the variance.
     """
     terms = ["intercept", *CAP_SHARES]
     figures = np.full((len(terms), 4), np.nan)
     if fit := fit_ols(cap_moments(features)):
         figures[:, 0] = fit.estimates
-        refits = _refit(_resampled_products(features, resamples, seed))
+        refits = _refit(_resampled_products(features, math.ceil(fit.n / drawn_together), resamples, seed))
         if len(refits) > 1:
             figures[:, 1] = refits.std(axis=0, ddof=1)
             figures[:, 2:] = np.percentile(refits, [2.5, 97.5], axis=0).T
@@ -50,51 +55,43 @@ def permutation_p_values(
 ) -> DataFrame:
     """Each share's correlation with winning, and how often shuffling the wins within years gives one as strong.
 
-    A year with more than ``shuffled_together`` teams is dealt at random into groups of that size, each shuffled by a
-    task of its own. All rows take part and the test stays exact; it merely holds the groups fixed along with the years.
-    Reads ``features`` twice.
+    A year with more than ``shuffled_together`` teams is dealt into several lots. All rows take part and the test stays
+    exact; it merely holds the lots fixed along with the years. Reads ``features`` twice.
     """
     columns = [*CAP_SHARES, "win_pct"]
     years = moments_by(features, columns, "year")
     data = sum(years.values(), Moments.of_nothing(columns))
     figures = np.full((len(CAP_SHARES), 2), np.nan)
     if (testable := data.varies[:-1] & data.varies[-1]).any():
-        groups = math.ceil(max(year.n for year in years.values()) / shuffled_together)
+        lots = math.ceil(max(year.n for year in years.values()) / shuffled_together)
         scale = np.sqrt(np.diag(data.scatter)[:-1] * data.scatter[-1, -1])[testable]
         observed = data.scatter[:-1, -1][testable] / scale
-        shuffled = _shuffled_products(features, data.mean, groups, shuffles, seed)[:, testable] / scale
+        shuffled = _shuffled_products(features, data.mean, lots, shuffles, seed)[:, testable] / scale
         as_strong = (np.abs(shuffled) >= np.abs(observed) - 1e-12).sum(axis=0)
         figures[testable] = np.column_stack([observed, (1 + as_strong) / (1 + shuffles)])
     rows = [(term, *row) for term, row in zip(CAP_SHARES, figures)]
     return result_table(features.sparkSession, rows, "term string, correlation double, p_value double")
 
 
-def _resampled_products(features: DataFrame, resamples: int, seed: int) -> np.ndarray:
+def _resampled_products(features: DataFrame, lots: int, resamples: int, seed: int) -> np.ndarray:
     """For each resample, the sums of products of a constant 1, the cap shares and the win percentage."""
     columns = ["one", *CAP_SHARES, "win_pct"]
+    square = (len(columns), len(columns))
 
-    def sum_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        sums = np.zeros((resamples, len(columns) ** 2))
-        for batch in batches:
-            teams, team_of_row = np.unique(batch["draw"], return_inverse=True)
-            values = batch[columns].to_numpy()
-            by_team = np.zeros((len(teams), len(columns), len(columns)))
-            np.add.at(by_team, team_of_row, values[:, :, None] * values[:, None, :])
-            sums += _times_drawn(teams, resamples).T @ by_team.reshape(len(teams), len(columns) ** 2)
-        yield pd.DataFrame({"sums": [sums.ravel()]})
-
-    rows = features.selectExpr(f"xxhash64({seed:d}, team) AS draw", "1D AS one", *columns[1:])
-    return _add_up(rows.mapInPandas(sum_up, "sums array<double>")).reshape(resamples, len(columns), len(columns))
-
+    def draw(key: tuple, lot: pd.DataFrame) -> pd.DataFrame:
+        team_of_row, teams = pd.factorize(lot["team"], sort=True)
+        values, by_team = lot[columns].to_numpy(), np.zeros((len(teams), *square))
+        np.add.at(by_team, team_of_row, values[:, :, None] * values[:, None, :])
+        random = np.random.default_rng([seed, *map(int, key)])
+        times_drawn = random.multinomial(len(teams), np.full(len(teams), 1 / len(teams)), resamples)
+        return pd.DataFrame({"sums": [np.tensordot(times_drawn, by_team, axes=1).ravel()]})
 
-def _times_drawn(team_seeds: np.ndarray, resamples: int) -> np.ndarray:
-    counts = [np.random.default_rng(seed).poisson(1, resamples) for seed in team_seeds.view(np.uint64)]
-    return np.array(counts, dtype=float).reshape(-1, resamples)
+    rows = features.selectExpr(f"pmod(xxhash64({seed:d}, team), {lots}) AS lot", "team", "1D AS one", *columns[1:])
+    return _add_up(rows.groupBy("lot").applyInPandas(draw, "sums array<double>")).reshape(resamples, *square)
 
 
 def _refit(products: np.ndarray) -> np.ndarray:
     """The coefficients of each resample whose terms are linearly independent."""
-    products = products[products[:, 0, 0] > 0]
     means = products[:, 0, 1:] / products[:, :1, 0]
     scatter = products[:, 1:, 1:] - products[:, 1:, :1] * means[:, None, :]
     inverses, full_rank = invert(scatter[:, :-1, :-1])
@@ -104,22 +101,22 @@ def _refit(products: np.ndarray) -> np.ndarray:
     return np.column_stack([intercepts, slopes])[full_rank & (spread > DEPENDENCE * size).all(axis=1)]
 
 
-def _shuffled_products(features: DataFrame, means: np.ndarray, groups: int, shuffles: int, seed: int) -> np.ndarray:
+def _shuffled_products(features: DataFrame, means: np.ndarray, lots: int, shuffles: int, seed: int) -> np.ndarray:
     """For each shuffle and cap share, the sum of the centred share times the centred, shuffled win percentage."""
     columns = [*CAP_SHARES, "win_pct"]
 
-    def shuffle(key: tuple, group: pd.DataFrame) -> pd.DataFrame:
-        centred = group.sort_values("team")[columns].to_numpy() - means
+    def shuffle(key: tuple, lot: pd.DataFrame) -> pd.DataFrame:
+        centred = lot.sort_values("team")[columns].to_numpy() - means
         shares, wins = centred[:, :-1], centred[:, -1]
         random = np.random.default_rng([seed, *map(int, key)])
         return pd.DataFrame({"sums": [np.concatenate([random.permutation(wins) @ shares for _ in range(shuffles)])]})
 
-    rows = features.selectExpr("year", f"pmod(xxhash64({seed:d}, year, team), {groups}) AS lot", "team", *columns)
+    rows = features.selectExpr("year", f"pmod(xxhash64({seed:d}, year, team), {lots}) AS lot", "team", *columns)
     return _add_up(rows.groupBy("year", "lot").applyInPandas(shuffle, "sums array<double>")).reshape(shuffles, -1)
 
 
 def _add_up(parts: DataFrame) -> np.ndarray:
-    """The element-wise total of the tasks' ``sums``."""
+    """The element-wise total of the lots' ``sums``."""
     totals = parts.selectExpr("posexplode(sums)").groupBy("pos").agg(F.sum("col").alias("total")).toArrow()
     return totals.sort_by("pos")["total"].to_numpy()
 

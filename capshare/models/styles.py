@@ -23,21 +23,25 @@ from capshare.sources.sinks import export_csv
 
 STARTS = 4
 POINTS_PER_TASK = 500_000
+# A run ends once no centre moves by more than this part of the points' spread, which outliers may not inflate.
+SETTLED = 0.005
+TYPICAL_SPREAD = 0.1
 
 
 def assign_clusters(features: DataFrame, clusters: int, seed: int) -> DataFrame:
     """Add each row's ``cluster`` under the best of several k-means runs. Reads ``features`` several times."""
-    size = features.count()
-    if not size:
+    data = moments(features, CAP_SHARES)
+    if not data.n:
         return features.withColumn("cluster", F.lit(0))
     # Without the last digits, which depend on the order of summation, equal allocations are equal points.
     point = array_to_vector(F.expr("array(" + ", ".join(f"round({name}, 12)" for name in CAP_SHARES) + ")"))
     points = features.withColumn("point", point)
     # The seeding draws by partition and position, so these are made a function of the rows alone.
-    arranged = points.repartition(math.ceil(size / POINTS_PER_TASK), "year", "team").sortWithinPartitions("year", "team")
-    training = arranged.select("point").persist()
+    arranged = points.repartition(math.ceil(data.n / POINTS_PER_TASK), "year", "team")
+    training = arranged.sortWithinPartitions("year", "team").select("point").persist()
+    settled = SETTLED * min(math.sqrt(data.scatter.trace() / data.n), TYPICAL_SPREAD)
     try:
-        settings = {"featuresCol": "point", "predictionCol": "cluster", "k": clusters, "maxIter": 100}
+        settings = {"featuresCol": "point", "predictionCol": "cluster", "k": clusters, "maxIter": 100, "tol": settled}
         runs = [partial(KMeans(**settings, seed=seed * STARTS + start).fit, training) for start in range(STARTS)]
         models = side_by_side(features.sparkSession, *runs)
     finally:

@@ -7,13 +7,20 @@ from collections.abc import Iterable, Sequence
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+_ARROW_TYPES = {
+    "string": pa.string(),
+    "int": pa.int32(),
+    "bigint": pa.int64(),
+    "double": pa.float64(),
+    "boolean": pa.bool_(),
+}
+
 
 def result_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """The rows under a DDL schema of simple types, with None and NaN as null. No Python worker is started."""
     rows = list(rows)
-    kinds = {"string": pa.string(), "int": pa.int32(), "bigint": pa.int64(), "double": pa.float64(), "boolean": pa.bool_()}
     columns = {
-        name: pa.array([row[place] for row in rows], kinds[kind], from_pandas=True)
+        name: pa.array([row[place] for row in rows], _ARROW_TYPES[kind], from_pandas=True)
         for place, (name, kind) in enumerate(field.split() for field in schema.split(","))
     }
     return spark.createDataFrame(pa.table(columns)).coalesce(1)

@@ -29,7 +29,8 @@ class Moments:
 
     def __add__(self, other: Moments) -> Moments:
         low, high = np.minimum(self.low, other.low), np.maximum(self.high, other.high)
-        return Moments(self.columns, self.n + other.n, self.sums + other.sums, self.products + other.products, low, high)
+        sums, products = self.sums + other.sums, self.products + other.products
+        return Moments(self.columns, self.n + other.n, sums, products, low, high)
 
     def select(self, *columns: str) -> Moments:
         at = [self.columns.index(name) for name in columns]

@@ -116,7 +116,8 @@ def _share_out(visitors: DataFrame, leaves: DataFrame, key: Sequence[str]) -> tu
     """Divide the visitors of a much-visited leaf into shifts, and repeat the leaf's points for each."""
     shifts = visitors.groupBy("_node").agg(F.expr(f"ceil(count(*) / {VISITORS_PER_TASK}) AS _shifts"))
     own_shift = F.expr(f"pmod(xxhash64({', '.join(key)}), _shifts)")
-    residents = attach(leaves, shifts, ["_node"], "inner").selectExpr("*", "explode(sequence(0, _shifts - 1)) AS _shift")
+    every_shift = F.expr("explode(sequence(0, _shifts - 1))")
+    residents = attach(leaves, shifts, ["_node"], "inner").withColumn("_shift", every_shift)
     # The two sides of a cogroup cannot share column identities, so one side's are renewed.
     return attach(visitors, shifts, ["_node"]).withColumn("_shift", own_shift), residents.toDF(*residents.columns)
 

@@ -22,6 +22,7 @@ from capshare.sources.tables import read_contracts, read_table
 
 CHARGE_FIELDS = ("year", "team", "cap_percent")
 CHARGE_COLUMNS = ("player", "otc_id", "year", "team", "position", "cap_percent")
+CHARGE_SCHEMA = "player string, otc_id bigint, year int, team string, position string, cap_percent double"
 LEDGER_COLUMNS = ("player", "otc_id", "year", "team", "position", "num_positions", "cap_pct_team")
 CELL = ("year", "team", "position")
 

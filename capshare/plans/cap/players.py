@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from capshare.functions.numeric import sum_or_zero
 from capshare.operators.reshape import known
 from capshare.operators.shares import sum_by
 from capshare.plans.cap.ledger import player_shares, read_cap_inputs, standard_charges
@@ -26,6 +27,26 @@ def team_spells(shares: DataFrame) -> DataFrame:
     return years.withColumn("run", run).groupBy("otc_id", "team", "run").agg(*map(F.expr, figures)).drop("run")
 
 
+def continuity(shares: DataFrame, rules: Rules = STANDARD) -> DataFrame:
+    """Per team-year, the players and their cap, and those of them whom the team also paid the year before.
+
+    The first studied year has no year before it, and so no rows.
+    """
+    years = sum_by(shares, ["otc_id", "team", "year"], "cap_pct_team")
+    returned = F.expr("lag(year) OVER (PARTITION BY otc_id, team ORDER BY year) = year - 1")
+    return (
+        years.withColumn("returned", returned)
+        .where(F.col("year") > rules.first_year)
+        .groupBy("year", "team")
+        .agg(
+            F.expr("count(*) AS players"),
+            F.expr("count_if(returned) AS returning_players"),
+            sum_or_zero("cap_pct_team", "player_cap"),
+            sum_or_zero("cap_pct_team", "returning_cap", "returned"),
+        )
+    )
+
+
 def player_sketches(charges: DataFrame) -> DataFrame:
     """A HyperLogLog sketch of the player ids per year and position. Copies of a charge leave a sketch as it is."""
     sketch = F.hll_sketch_agg("otc_id", SKETCH_PRECISION).alias("sketch")
@@ -47,6 +68,11 @@ def player_team_spells(spark: SparkSession, data_dir: str, *, rules: Rules = STA
     return team_spells(player_shares(spark, data_dir, rules))
 
 
+def roster_continuity(spark: SparkSession, data_dir: str, *, rules: Rules = STANDARD) -> DataFrame:
+    """Show how much of each team's roster and cap it carried over from the year before."""
+    return continuity(player_shares(spark, data_dir, rules), rules)
+
+
 def approx_player_counts(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, rules: Rules = STANDARD
 ) -> DataFrame:

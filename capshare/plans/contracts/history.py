@@ -32,9 +32,10 @@ def yearly_entries(
     entries = flatten_records(contracts, "cols", keep, place)
     wanted = is_year("year") if years is None else "trim(year) IN ('" + "', '".join(map(str, years)) + "')"
     amounts = {name: nan_to_null(name) for name in ("cap_number", "cap_percent") if name in entries.columns}
-    return entries.where(other_than("team", TOTAL) & F.expr(wanted)).withColumns(
-        {"year": F.expr("try_cast(year AS INT)"), **amounts}
-    )
+    # The 0 is never used. It tells Spark that no year is null, so later null checks are dropped instead of being pushed
+    # down to here, where they would keep two branches of a plan from sharing one scan.
+    year = F.expr("coalesce(try_cast(year AS INT), 0)")
+    return entries.where(other_than("team", TOTAL) & F.expr(wanted)).withColumns({"year": year, **amounts})
 
 
 def number_histories(contracts: DataFrame) -> DataFrame:

@@ -28,12 +28,14 @@ def latest_deliveries(schedules: DataFrame) -> DataFrame:
     return latest_per_key(schedules, "game_id", ["loaded_at"])
 
 
-def franchise_games(games: DataFrame, teams: DataFrame, rules: Rules = STANDARD) -> DataFrame:
-    """Of one row per game, the studied and played ones between two different, known franchises.
+def franchise_names(teams: DataFrame) -> DataFrame:
+    """One ``name`` per abbreviation; of several in the lookup, the first in code point order."""
+    return known(teams, "wins_team_abv", "team").groupBy("wins_team_abv").agg(F.min("team").alias("name"))
+
 
-    An abbreviation that the lookup gives several names has the first of them in code point order.
-    """
-    franchises = known(teams, "wins_team_abv", "team").groupBy("wins_team_abv").agg(F.min("team").alias("name"))
+def franchise_games(games: DataFrame, teams: DataFrame, rules: Rules = STANDARD) -> DataFrame:
+    """Of one row per game, the studied and played ones between two different, known franchises."""
+    franchises = franchise_names(teams)
     named = known(games, "result").where(is_studied_game(rules))
     for side in ("home", "away"):
         named = attach(named, franchises, {f"{side}_team": "wins_team_abv"}, "inner").withColumnRenamed("name", side)

@@ -62,12 +62,12 @@ def team_panel(cells: DataFrame, priced: DataFrame, teams: DataFrame, rules: Rul
 
 
 def export_league_panel(panel: DataFrame, output_dir: str | None) -> DataFrame:
-    """Write the league panel as one CSV file; it has a row per year and position group, whatever the data's size."""
-    return export_csv(panel.repartition(1).sortWithinPartitions("year", "position"), output_dir, LEAGUE_PANEL)
+    """Write the league panel as CSV, ordered by year and position."""
+    return export_csv(panel.orderBy("year", "position"), output_dir, LEAGUE_PANEL)
 
 
 def export_team_panel(panel: DataFrame, output_dir: str | None, keep_team_id: bool = False) -> DataFrame:
-    """Write the team panel as CSV files, ordered by year, position and team id."""
+    """Write the team panel as CSV, ordered by year, position and team id."""
     ordered = panel.orderBy("year", "position", F.asc_nulls_last("team_id"), "team")
     return export_csv(ordered if keep_team_id else ordered.drop("team_id"), output_dir, TEAM_PANEL)
 
@@ -79,6 +79,26 @@ def build_team_panel(spark: SparkSession, data_dir: str, rules: Rules = STANDARD
     return team_panel(cells, priced_picks(spark, data_dir, rules), teams, rules)
 
 
+def cap_by_position_year(spark: SparkSession, data_dir: str, *, rules: Rules = STANDARD) -> DataFrame:
+    """Give the league's cap shares per position and year, with the VDU and undrafted ones that its panel omits."""
+    return league_cap_shares(cap_cells(player_shares(spark, data_dir, rules)), rules)
+
+
+def cap_by_position_team_year(spark: SparkSession, data_dir: str, *, rules: Rules = STANDARD) -> DataFrame:
+    """Give each team's cap shares per position and year, once each, however the draft's lookup lists the team."""
+    return team_cap_shares(cap_cells(player_shares(spark, data_dir, rules)), rules)
+
+
+def draft_by_position_year(spark: SparkSession, data_dir: str, *, rules: Rules = STANDARD) -> DataFrame:
+    """Give each position's share of the league's draft capital per year, without reading the contracts."""
+    return league_draft_shares(priced_picks(spark, data_dir, rules))
+
+
+def draft_by_position_team_year(spark: SparkSession, data_dir: str, *, rules: Rules = STANDARD) -> DataFrame:
+    """Give each franchise's draft shares per position and year, by its id, without reading the contracts."""
+    return team_draft_shares(priced_picks(spark, data_dir, rules))
+
+
 def capital_by_position_year(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, rules: Rules = STANDARD
 ) -> DataFrame:

@@ -1,17 +1,6 @@
--- uses: draft_capital, cap_ledger
-WITH draft AS (
-    SELECT year, position, team_id, sum(draft_pct_lg) AS draft_pct_lg, sum(draft_pct_team) AS draft_pct_team
-    FROM draft_capital
-    WHERE position IS NOT NULL AND team_id IS NOT NULL
-    GROUP BY year, position, team_id),
-cap AS (
-    SELECT *
-    FROM (SELECT year, position, team,
-                 coalesce(sum(cap_pct_team), 0) AS cap_pct_team, coalesce(sum(cap_pct_lg), 0) AS cap_pct_lg
-          FROM cap_ledger
-          WHERE position IS NOT NULL AND team IS NOT NULL
-          GROUP BY year, position, team)
-    LEFT JOIN (SELECT DISTINCT cap_team, team_id FROM draft_team_mapping) ON cap_team = team)
+-- uses: draft_by_position_team_year, cap_by_position_team_year
 SELECT year, position, coalesce(draft_pct_lg, 0) AS draft_pct_lg, coalesce(draft_pct_team, 0) AS draft_pct_team,
        team, cap_pct_team, cap_pct_lg
-FROM draft FULL JOIN cap USING (year, position, team_id)
+FROM cap_by_position_team_year
+LEFT JOIN (SELECT DISTINCT cap_team, team_id FROM draft_team_mapping) ON cap_team = team
+FULL JOIN draft_by_position_team_year USING (year, position, team_id)

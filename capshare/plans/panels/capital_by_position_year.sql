@@ -1,10 +1,2 @@
--- uses: draft_capital, cap_ledger
-SELECT year, position, draft_pct_lg, cap_pct_team, cap_pct_lg
-FROM (SELECT year, position, coalesce(sum(draft_pct_lg), 0) AS draft_pct_lg
-      FROM draft_capital
-      WHERE position IS NOT NULL
-      GROUP BY year, position)
-LEFT JOIN (SELECT year, position,
-                  coalesce(sum(cap_pct_team), 0) AS cap_pct_team, coalesce(sum(cap_pct_lg), 0) AS cap_pct_lg
-           FROM cap_ledger
-           GROUP BY year, position) USING (year, position)
+-- uses: draft_by_position_year, cap_by_position_year
+SELECT * FROM draft_by_position_year LEFT JOIN cap_by_position_year USING (year, position)

@@ -70,7 +70,9 @@ def recent_draft_shares(charges: DataFrame, priced: DataFrame, rules: Rules = ST
     drafting = known(priced, "position").selectExpr("cap_team AS team")
     teams = known(charges.select("team").union(drafting), "team").distinct()
     wide = recent_draft_values(priced, rules, teams).selectExpr("*", f"{' + '.join(RECENT_VALUES)} AS total")
-    positions = [(f"'{position}'", name, f"try_divide({name}, total)") for position, name in zip(POSITIONS, RECENT_VALUES)]
+    positions = [
+        (f"'{position}'", name, f"try_divide({name}, total)") for position, name in zip(POSITIONS, RECENT_VALUES)
+    ]
     return unpivot_groups(wide, positions, ["position", "recent_value", "recent_share"], keep=["year", "team"])
 
 

@@ -1,5 +1,6 @@
 WITH yearly AS (
-    SELECT feed_row, entry.year AS year, entry.team AS team, if(isnan(entry.cap_percent), NULL, entry.cap_percent) AS share
+    SELECT feed_row, entry.year AS year, entry.team AS team,
+           if(isnan(entry.cap_percent), NULL, entry.cap_percent) AS share
     FROM (SELECT feed_row, unnest(cols) AS entry FROM contracts)
     WHERE entry.team IS DISTINCT FROM 'Total')
 SELECT feed_row, rule, sum(entries)::INT AS entries

@@ -1,4 +1,4 @@
-"""What does and does not arrive in the panels."""
+"""What does and does not arrive in the panels and the standings."""
 
 from __future__ import annotations
 
@@ -8,11 +8,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from capshare.functions.numeric import sum_or_zero
+from capshare.operators.joins import attach
 from capshare.operators.reshape import known, union_all
 from capshare.plans.cap.ledger import player_shares, read_cap_inputs, standard_charges
 from capshare.plans.draft.capital import priced_picks
-from capshare.plans.games.franchises import game_sides, played_games
+from capshare.plans.games.franchises import (
+    franchise_names,
+    franchise_standings,
+    game_sides,
+    played_games,
+    with_win_pct,
+)
+from capshare.plans.games.standings import team_season_record
 from capshare.rules import SHARE_TOLERANCE, STANDARD, Rules
+from capshare.sources.tables import read_table
 
 
 def reconcile(shares: DataFrame) -> DataFrame:
@@ -46,8 +55,29 @@ def incomplete_team_years(sources: Mapping[str, DataFrame]) -> DataFrame:
     return known(seen, "team").groupBy("year", "team").agg(*flags).where(f"NOT ({' AND '.join(sources)})")
 
 
+def compare_standings(records: DataFrame, teams: DataFrame, played: DataFrame, rules: Rules = STANDARD) -> DataFrame:
+    """The franchise-years whose records by abbreviation, taken together, differ from their record in played games."""
+    named = attach(records, franchise_names(teams), {"team": "wins_team_abv"}, "inner")
+    sums = ["sum(wins) AS wins", "sum(losses) AS losses", "sum(home_ties + away_ties) AS ties"]
+    counted = with_win_pct(named.groupBy("season", "name").agg(*map(F.expr, sums)), rules).selectExpr(
+        "season AS year", "name AS team", "wins + losses + ties AS counted_games", "win_pct AS counted_win_pct"
+    )
+    compared = counted.join(played.select("year", "team", "games", "win_pct"), ["year", "team"], "full")
+    return (
+        compared.fillna(0, ["counted_games", "games"])
+        .selectExpr("*", "counted_win_pct - win_pct AS difference")
+        .where(f"counted_games != games OR abs(difference) > {SHARE_TOLERANCE}")
+    )
+
+
+def standings_discrepancies(spark: SparkSession, data_dir: str, *, rules: Rules = STANDARD) -> DataFrame:
+    """List the teams whose exported standings are off through repeated, corrected, unplayed or incomplete rows."""
+    records, teams = team_season_record(spark, data_dir, rules=rules), read_table(spark, data_dir, "team_mapping_wins")
+    return compare_standings(records, teams, franchise_standings(spark, data_dir, rules=rules), rules)
+
+
 def cap_reconciliation(spark: SparkSession, data_dir: str, *, rules: Rules = STANDARD) -> DataFrame:
-    """Explain per team and year how much charged cap reaches the panel, where the rest goes, and who is over the cap."""
+    """Explain per team-year how much charged cap reaches the panel, where the rest goes, and who is over the cap."""
     return reconcile(player_shares(spark, data_dir, rules))
 
 

@@ -39,7 +39,9 @@ GAME_RULES = {
     "missing_field": "season IS NULL OR week IS NULL OR game_type IS NULL OR home_team IS NULL OR away_team IS NULL",
     "no_result": "result IS NULL",
     "same_team": "home_team = away_team",
-    "unknown_team": "home_team IS NOT NULL AND home_team_matches = 0 OR away_team IS NOT NULL AND away_team_matches = 0",
+    "unknown_team": (
+        "(home_team IS NOT NULL AND home_team_matches = 0) OR (away_team IS NOT NULL AND away_team_matches = 0)"
+    ),
     "superseded": "loaded_at < last_loaded_at",
     "repeated": "copy_no > 0",
 }

@@ -28,7 +28,7 @@ def total_mismatches(contracts: DataFrame) -> DataFrame:
 def conflicting_shares(contracts: DataFrame) -> DataFrame:
     """The player-years with more than one share from the same team: how many, their range, and the last one seen."""
     key = ["otc_id", "year", "team"]
-    entries = known(yearly_entries(contracts, ["feed_row", "otc_id"], place="entry_no"), "otc_id", "team", "cap_percent")
+    entries = known(yearly_entries(contracts, ["feed_row", "otc_id"], place="entry_no"), *key, "cap_percent")
     # One number that orders entries by contract and then by place; unlike a struct, it allows hash aggregation.
     arrival = "CAST(feed_row AS DECIMAL(19, 0)) * 2147483648 + entry_no"
     versions = entries.groupBy(*key, "cap_percent").agg(F.expr(f"max({arrival}) AS arrival"))

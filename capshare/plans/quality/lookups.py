@@ -51,14 +51,27 @@ def unmapped(labels: Mapping[str, DataFrame], lookups: Mapping[str, DataFrame])
     """The labels that map to nothing, with their occurrences. ``labels`` holds one column for each source."""
 
     def of_source(source: str) -> DataFrame:
-        lookup, key, target = LABEL_LOOKUPS[source]
-        mapped = known(lookups[lookup], key, target).select(key)
-        missing = attach(known(labels[source].toDF("label"), "label"), mapped, {"label": key}, "anti")
+        missing = attach(known(labels[source].toDF("label"), "label"), _mapped(source, lookups), ["label"], "anti")
         return missing.selectExpr(f"'{source}' AS source", "label")
 
     return union_all(map(of_source, labels)).groupBy("source", "label").agg(F.expr("count(*) AS occurrences"))
 
 
+def suggest_labels(missing: DataFrame, lookups: Mapping[str, DataFrame]) -> DataFrame:
+    """Those ``unmapped`` labels that are a mapped one but for case and white space, with it as the ``suggestion``."""
+    bare = r"lower(regexp_replace(label, r'\s+', '')) AS bare"
+    mapped = union_all(
+        _mapped(source, lookups).selectExpr(f"'{source}' AS source", "label", bare) for source in LABEL_LOOKUPS
+    )
+    spellings = mapped.groupBy("source", "bare").agg(F.min("label").alias("suggestion"))
+    return attach(missing.selectExpr("*", bare), spellings, ["source", "bare"], "inner").drop("bare")
+
+
+def _mapped(source: str, lookups: Mapping[str, DataFrame]) -> DataFrame:
+    lookup, key, target = LABEL_LOOKUPS[source]
+    return known(lookups[lookup], key, target).selectExpr(f"{key} AS label")
+
+
 def lookup_set_load(spark: SparkSession, data_dir: str, *, names: tuple[str, ...] = tuple(LOOKUPS)) -> DataFrame:
     """Load the lookups by name, and show which of their keys would multiply rows, map two ways or map to nothing."""
     return key_report(read_lookups(spark, data_dir, names))
@@ -75,3 +88,8 @@ def unmapped_labels(spark: SparkSession, data_dir: str, *, rules: Rules = STANDA
         "cap_team": cap_charges(spark, data_dir, rules=rules).select("team"),
     }
     return unmapped(labels, read_lookups(spark, data_dir))
+
+
+def label_suggestions(spark: SparkSession, data_dir: str, *, rules: Rules = STANDARD) -> DataFrame:
+    """Propose rows for the lookups: unmapped labels that differ from a mapped one only in case or spacing."""
+    return suggest_labels(unmapped_labels(spark, data_dir, rules=rules), read_lookups(spark, data_dir))

@@ -23,7 +23,8 @@ from pyspark.sql.types import StructType
 from capshare.operators.joins import attach
 from capshare.sources.files import Location
 
-COMMITS_PER_SNAPSHOT = 32
+# Once a reader would have to open this many commits, all but the oldest and largest are digested into one.
+LIVE_COMMITS = 32
 
 
 @dataclass(frozen=True)
@@ -36,69 +37,81 @@ class StoredTable:
 
 
 class TableStore:
-    """The tables kept in the folder ``path``."""
+    """The tables kept in the folder ``path``. An instance sees the commits made before it was opened, and its own."""
 
     def __init__(self, spark: SparkSession, path: str, *tables: StoredTable) -> None:
         self.spark, self.path = spark, path
         self.tables = {table.name: table for table in tables}
+        markers = (name.partition(".") for name in Location(spark, f"{path}/_log").names())
+        self._log = sorted((int(number), kind) for number, _, kind in markers if number.isdigit())
 
     def is_empty(self) -> bool:
         return not self._live_commits()
 
     def has_batch(self, batch_id: int) -> bool:
         """Whether a stream's batch was committed."""
-        return any(kind == f"batch-{batch_id}" for _, kind in self._log())
+        return any(kind == f"batch-{batch_id}" for _, kind in self._log)
 
     def read(self, name: str, matching: DataFrame | None = None) -> DataFrame:
         """A table as of the last complete commit, or just its rows whose keys occur in ``matching``.
 
         Later commits do not change what the returned DataFrame holds.
         """
-        table, commits = self.tables[name], self._live_commits()
-
-        def rows_of(numbers: Sequence[int]) -> DataFrame:
-            rows = self._read_commits(table, numbers)
-            return rows if matching is None else attach(rows, matching.select(*table.keys).distinct(), table.keys, "semi")
-
-        if len(commits) < 2 or not table.keys:
-            return rows_of(commits).drop("commit")
-        # Most rows are in the oldest commit. They are filtered by the keys changed since, and never aggregated.
-        changes = rows_of(commits[1:])
-        newest = changes.groupBy(*table.keys).agg(F.max("commit").alias("commit"))
-        unchanged = attach(rows_of(commits[:1]), newest.drop("commit"), table.keys, "anti")
-        return unchanged.union(attach(changes, newest, newest.columns, "semi")).drop("commit")
+        return self._resolve(self.tables[name], self._live_commits(), matching)
 
     @contextmanager
     def commit(self, batch_id: int | None = None) -> Iterator[Commit]:
         """Write every table inside the block. The changes appear together when it ends, or not at all."""
-        if len(self._live_commits()) >= COMMITS_PER_SNAPSHOT:
-            self.take_snapshot()
+        if len(live := self._live_commits()) >= LIVE_COMMITS:
+            self._rewrite(live[1:], "digest")
         with self._commit_as("changes" if batch_id is None else f"batch-{batch_id}") as commit:
             yield commit
 
     def take_snapshot(self) -> None:
         """Write each table out whole, as plain Parquet. Readers no longer look at the commits before it."""
-        with self._commit_as("snapshot") as commit:
-            for name in self.tables:
-                commit.write(name, self.read(name))
+        self._rewrite(self._live_commits(), "snapshot")
+
+    def _rewrite(self, numbers: Sequence[int], kind: str) -> None:
+        with self._commit_as(kind) as commit:
+            for table in self.tables.values():
+                commit.write(table.name, self._resolve(table, numbers))
 
     @contextmanager
     def _commit_as(self, kind: str) -> Iterator[Commit]:
-        commit = Commit(self, 1 + max((number for number, _ in self._log()), default=0))
-        Location(self.spark, f"{self.path}/_log/{commit.number}.started").create_marker()
+        commit = Commit(self, 1 + max((number for number, _ in self._log), default=0))
+        self._mark(commit.number, "started")
         yield commit
         if unwritten := self.tables.keys() - commit.written:
             raise RuntimeError(f"the commit did not write {', '.join(sorted(unwritten))}")
-        Location(self.spark, f"{self.path}/_log/{commit.number}.{kind}").create_marker()
+        self._mark(commit.number, kind)
 
-    def _log(self) -> list[tuple[int, str]]:
-        markers = (name.partition(".") for name in Location(self.spark, f"{self.path}/_log").names())
-        return sorted((int(number), kind) for number, _, kind in markers if number.isdigit())
+    def _mark(self, number: int, kind: str) -> None:
+        Location(self.spark, f"{self.path}/_log/{number}.{kind}").create_marker()
+        self._log.append((number, kind))
 
     def _live_commits(self) -> list[int]:
-        log = self._log()
-        snapshot = max((number for number, kind in log if kind == "snapshot"), default=0)
-        return [number for number, kind in log if number >= snapshot and kind != "started"]
+        """The complete commits that nothing stands in for. A digest stands in for all earlier ones but the oldest."""
+        live: list[int] = []
+        for number, kind in self._log:
+            if kind != "started":
+                live = [*{"snapshot": [], "digest": live[:1]}.get(kind, live), number]
+        return live
+
+    def _resolve(self, table: StoredTable, commits: Sequence[int], matching: DataFrame | None = None) -> DataFrame:
+        wanted = None if matching is None else matching.select(*table.keys).distinct()
+
+        def rows_of(numbers: Sequence[int]) -> DataFrame:
+            rows = self._read_commits(table, numbers)
+            return rows if wanted is None else attach(rows, wanted, table.keys, "semi")
+
+        if len(commits) < 2 or not table.keys:
+            return rows_of(commits).drop("commit")
+        # Most rows are in the oldest commit. They are filtered by the keys changed since, and never aggregated.
+        changes = rows_of(commits[1:])
+        newest = changes.groupBy(*table.keys).agg(F.max("commit").alias("commit"))
+        if len(commits) > 2:
+            changes = attach(changes, newest, newest.columns, "semi")
+        return attach(rows_of(commits[:1]), newest.drop("commit"), table.keys, "anti").union(changes).drop("commit")
 
     def _read_commits(self, table: StoredTable, numbers: Sequence[int]) -> DataFrame:
         schema, folder = f"{table.schema}, commit int", f"{self.path}/{table.name}"
@@ -117,11 +130,11 @@ class Commit:
 
     def write(self, name: str, rows: DataFrame) -> DataFrame:
         """Write a table's new and replacing rows, and return them as written."""
-        reader = self.store.spark.read.schema(self.store.tables[name].schema)
+        schema = StructType.fromDDL(self.store.tables[name].schema)
         path = f"{self.store.path}/{name}/commit={self.number}"
-        rows.select(*StructType.fromDDL(self.store.tables[name].schema).fieldNames()).write.parquet(path)
+        rows.select(*schema.fieldNames()).write.parquet(path)
         self.written.add(name)
-        return reader.parquet(path)
+        return self.store.spark.read.schema(schema).parquet(path)
 
     def add(self, name: str, amounts: DataFrame) -> DataFrame:
         """Add amounts to a table whose columns, other than its keys, are running totals."""

@@ -6,6 +6,7 @@ import re
 from collections.abc import Iterable
 from functools import partial
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
@@ -97,10 +98,14 @@ def _problem_with(spark: SparkSession, data_dir: str, name: str) -> str | None:
     if not has_table(spark, data_dir, name):
         return f"table {name} is missing"
     if _is_csv(spark, data_dir, name):
-        found = _headers_by_column(read_csv(spark, f"{data_dir}/{name}.csv"), name)
-    else:
-        found = _field_paths(spark.read.parquet(f"{data_dir}/{name}.parquet").schema)
-    return _missing_columns(name, found)
+        return _missing_columns(name, _headers_by_column(read_csv(spark, f"{data_dir}/{name}.csv"), name))
+    try:
+        return _missing_columns(name, _field_paths(spark.read.parquet(f"{data_dir}/{name}.parquet").schema))
+    except AnalysisException as error:
+        # A folder that no file has arrived in yet is an empty table.
+        if error.getCondition() == "UNABLE_TO_INFER_SCHEMA":
+            return None
+        raise
 
 
 def _missing_columns(name: str, found: Iterable[str]) -> str | None:
@@ -139,4 +144,5 @@ def _read_sheet(spark: SparkSession, path: str, name: str) -> DataFrame:
     headers = _headers_by_column(sheet, name)
     if problem := _missing_columns(name, headers):
         raise InputError(f"cannot use {path}: {problem}")
-    return sheet.select([F.col(f"`{headers[column]}`").cast(kind).alias(column) for column, kind in SHEETS[name].items()])
+    typed = (F.col(f"`{headers[column]}`").cast(kind).alias(column) for column, kind in SHEETS[name].items())
+    return sheet.select(*typed)

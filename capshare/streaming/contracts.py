@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from capshare.incremental.ledger import TEAMS, ledger_store, merge_into_ledger
-from capshare.plans.cap.ledger import CHARGE_FIELDS, standard_charges
+from capshare.plans.cap.ledger import CHARGE_FIELDS, CHARGE_SCHEMA, standard_charges
 from capshare.plans.contracts.audit import without_history
 from capshare.rules import SHARE_TOLERANCE, STANDARD, Rules
 from capshare.sources.scratch import output_path, scratch_folder
@@ -14,7 +16,7 @@ from capshare.sources.store import StoredTable, TableStore
 from capshare.sources.tables import read_table, stream_table
 from capshare.streaming.runner import CATCH_UP, Pace, first_sightings, start_merging, wait_for
 
-CHARGES = StoredTable("charges", "player string, otc_id bigint, year int, team string, position string, cap_percent double")
+CHARGES = StoredTable("charges", CHARGE_SCHEMA)
 
 
 def stream_cap_charges(
@@ -42,6 +44,6 @@ def stream_team_cap_use(
     positions = read_table(spark, data_dir, "contracts_position_mapping")
     contracts = stream_table(spark, data_dir, "contracts", pace.files_per_batch, CHARGE_FIELDS)
     needed = contracts.select("player", "otc_id", "position", "cols")
-    wait_for(start_merging(needed, store, lambda commit, batch: merge_into_ledger(commit, batch, positions, rules), pace))
+    wait_for(start_merging(needed, store, partial(merge_into_ledger, positions=positions, rules=rules), pace))
     teams = store.read(TEAMS.name).selectExpr("*", "1 - used AS vdu")
     return teams.withColumn("over_cap", F.col("vdu") < -SHARE_TOLERANCE)

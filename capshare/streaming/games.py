@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,8 +25,17 @@ WEEKLY_TALLIES = {
     "late_reports": "count_if(loaded_at > kickoff + INTERVAL 24 HOURS)",
 }
 
-RECORDS = StoredTable("records", "year int, team string, " + ", ".join(f"{n} bigint" for n in TALLIES), ["year", "team"])
-WEEKS = StoredTable("weeks", "week_start date, " + ", ".join(f"{n} bigint" for n in WEEKLY_TALLIES), ["week_start"])
+RECORDS = StoredTable(
+    "records",
+    "year int, team string, games bigint, wins bigint, losses bigint, ties bigint, margin bigint",
+    keys=["year", "team"],
+)
+WEEKS = StoredTable(
+    "weeks",
+    "week_start date, reports bigint, home_wins bigint, away_wins bigint, ties bigint, margin bigint, "
+    "late_reports bigint",
+    keys=["week_start"],
+)
 
 
 def merge_standings(commit: Commit, schedules: DataFrame, teams: DataFrame, rules: Rules = STANDARD) -> None:
@@ -50,7 +61,7 @@ def stream_standings(
     store = TableStore(spark, output_path(spark, output_dir, "live_standings"), GAMES, RECORDS)
     teams = read_table(spark, data_dir, "team_mapping_wins")
     schedules = stream_table(spark, data_dir, "schedules", pace.files_per_batch)
-    wait_for(start_merging(schedules, store, lambda commit, batch: merge_standings(commit, batch, teams, rules), pace))
+    wait_for(start_merging(schedules, store, partial(merge_standings, teams=teams, rules=rules), pace))
     return with_win_pct(store.read(RECORDS.name).where("games > 0"), rules)
 
 

@@ -12,7 +12,8 @@ NAMES = [
     *("Ann Lee", "ann lee", "Anne Leigh", "An Le", "A", "Al", "Zoë Ñu", "李 明", "😀 Smile", "007", "#1", "-", ""),
     *(' padded ', 'Lee, "Doc"', "two\nlines", "dos\r\nlines", "back\\slash\\", '"', "NULL", "\\N", None),
 ]
-TEAMS = ["Otters", "Otters", "Newts", "Newts", "Redskins", "Washington", "Commanders", " Otters", "049", "É, \"x\"", "", None]
+TEAMS = ["Otters", "Otters", "Newts", "Newts", "Redskins", "Washington", "Commanders"]
+TEAMS += [" Otters", "049", 'É, "x"', "", None]
 ABBREVIATIONS = ["OTT", "OTT", "OLD", "NEW", "NEW", "WAS", "WAS", "NIN", "TWO", "ott", "TIE", "", "XXX", None]
 POSITIONS = ["QB", "QB", "CB", "S", "FB", "ED/LB", "ATH", "DEAD", "BLANK", "qb", "", None]
 YEARS = ["2012", "2013", "2016", "2017", "2017", "2017", "2018", "2023", "2024", "2025", " 2017 ", "2017\n", "\t2017"]
@@ -21,17 +22,19 @@ SHARES = [0.0, -0.0, 0.001, 0.05, 0.05, 0.125, 0.3, 0.7, 1.5, -0.02, math.nan, N
 SEASONS = [2012, 2013, 2016, 2017, 2017, 2017, 2018, 2021, 2023, 2024, 2025, 2026, 0, None]
 PLAYER_IDS = [None, -1, 0, 2**62 + 1, 2**62 + 2, *range(1, 20)]
 LEAGUE_IDS = [None, None, None, "", "g1 ", *(f"g{number}" for number in range(20))]
-CELLS = ["1", "2", "2", "33.0", " 7&nbsp;", "<b>3,000</b>", "0", "12.75", "", "n/a", "1.", "-4", "1234567890", "&amp;lt;5"]
+CELLS = ["1", "2", "2", "33.0", " 7&nbsp;", "<b>3,000</b>", "0", "12.75"]
+CELLS += ["", "n/a", "1.", "-4", "1234567890", "&amp;lt;5"]
 
 
 def awkward_tables(seed: int) -> dict[str, list[dict]]:
     draw = random.Random(seed)
     groups = [("QB", "QB"), ("CB", "DB"), ("S", "DB"), ("FB", "RB"), ("FB", "RB"), ("ED/LB", "DL"), ("ED/LB", "LB")]
     groups += [("ATH", None), (None, "LB"), ("DEAD", "VDU"), ("BLANK", ""), ("UNUSED", "K")]
-    franchises = [("OTT", 1, "Otters"), ("OLD", 1, "Otters"), ("NEW", 2, "Newts"), ("NEW", 2, "Newts"), ("NIN", 4, "049")]
-    franchises += [("WAS", 3, "Commanders"), ("TWO", 2, "Otters"), ("TWO", None, "Newts"), ("", 5, ""), ("OLD", 6, None)]
-    franchises += [(None, 7, "É, \"x\""), (None, None, None)]
-    values = [(1, 400), (2.9, 250), (2, 200), (3, None), (None, 9), (4, math.nan), (math.nan, 9), (3e9, 1), (7, 0), (-0.5, 3)]
+    franchises = [("OTT", 1, "Otters"), ("OLD", 1, "Otters"), ("NEW", 2, "Newts"), ("NEW", 2, "Newts")]
+    franchises += [("NIN", 4, "049"), ("WAS", 3, "Commanders"), ("TWO", 2, "Otters"), ("TWO", None, "Newts")]
+    franchises += [("", 5, ""), ("OLD", 6, None), (None, 7, 'É, "x"'), (None, None, None)]
+    values = [(1, 400), (2.9, 250), (2, 200), (3, None), (None, 9), (4, math.nan), (math.nan, 9)]
+    values += [(3e9, 1), (7, 0), (-0.5, 3)]
     return {
         "contracts": _contracts(draw),
         "draft_picks": _with_copies(draw, [_pick(draw) for _ in range(300)]),
@@ -45,6 +48,18 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
     }
 
 
+def with_hot_keys(tables: dict[str, list[dict]]) -> dict[str, list[dict]]:
+    """Add a placeholder player id on enough contracts to count as hot, and one that many teams drafted."""
+    draw = random.Random(0)
+    clubs = records("draft_team_abv team_id cap_team", *((f"C{n}", 100 + n, f"Club {n}") for n in range(12)))
+    placeholders = [{"otc_id": 0}] * 1200 + [{"gsis_id": "unknown"}] * 30
+    contracts = [{**_contract(draw), "feed_row": 10_000 + n, **ids} for n, ids in enumerate(placeholders)]
+    drafters = [*ABBREVIATIONS, *(club["draft_team_abv"] for club in clubs)]
+    picks = [{**_pick(draw), "gsis_id": "unknown", "team": team} for team in drafters]
+    added = {"contracts": contracts, "draft_picks": picks, "draft_team_mapping": clubs}
+    return {name: rows + added.get(name, []) for name, rows in tables.items()}
+
+
 def _with_copies(draw: random.Random, rows: list[dict]) -> list[dict]:
     rows = rows + draw.choices(rows[:30], k=40)
     return draw.sample(rows, len(rows))

@@ -31,11 +31,13 @@ def test_rules_are_options_and_a_plain_result_is_written_as_a_table(tmp_path):
     data_dir = write_inputs(tmp_path / "in", contracts=[{"cols": [entry(1999, "Old", 0.1), entry(2013, "Old", 0.2)]}])
     rules = ["--first-year", "1999", "--last-year", "2000", "--team-aliases", "Old=New"]
     assert main(["cap_charges", "--input", data_dir, "--output", str(tmp_path), "--show", "0", *rules]) == 0
-    assert [(row["year"], row["team"]) for row in pq.read_table(tmp_path / "cap_charges").to_pylist()] == [(1999, "New")]
+    (charge,) = pq.read_table(tmp_path / "cap_charges").to_pylist()
+    assert (charge["year"], charge["team"]) == (1999, "New")
 
 
 def test_seasons_to_refresh(samples, tmp_path):
-    main(["refresh_team_panel", "--input", f"{samples}/sf0.001", "--output", str(tmp_path), "--seasons", "2014", "2020"])
+    folders = ["--input", f"{samples}/sf0.001", "--output", str(tmp_path)]
+    assert main(["refresh_team_panel", *folders, "--seasons", "2014", "2020"]) == 0
     assert {path.name for path in (tmp_path / "team_panel_by_year").glob("year=*")} == {"year=2014", "year=2020"}
 
 

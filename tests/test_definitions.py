@@ -2,22 +2,37 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+
 import pytest
 
 from capshare.definitions import defined_names
 from capshare.jobs import JOBS
-from tests.awkward import awkward_tables
+from tests.awkward import awkward_tables, with_hot_keys
 from tests.support import assert_as_defined, write_inputs
 
 
-@pytest.fixture(scope="module", params=["sample", "awkward", "empty"])
-def data_dir(request, samples, tmp_path_factory) -> str:
-    if request.param == "sample":
-        return f"{samples}/sf0.01"
-    tables = awkward_tables(seed=1) if request.param == "awkward" else {}
-    return write_inputs(tmp_path_factory.mktemp(request.param), **tables)
+@pytest.fixture(scope="module")
+def comparisons(request, spark, samples, tmp_path_factory) -> Iterator[dict[tuple[str, str], Future]]:
+    """The selected comparisons, run a few at a time: on data this small, one job leaves most cores idle."""
+    folders = {
+        "sample": f"{samples}/sf0.01",
+        "awkward": write_inputs(tmp_path_factory.mktemp("awkward"), **awkward_tables(seed=1)),
+        "skewed": write_inputs(tmp_path_factory.mktemp("skewed"), **with_hot_keys(awkward_tables(seed=5))),
+        "empty": write_inputs(tmp_path_factory.mktemp("empty")),
+    }
+
+    def compare(name: str, data: str) -> None:
+        assert_as_defined(JOBS[name](spark, folders[data]), name, folders[data])
+
+    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(4)
+    yield {(case["name"], case["data"]): pool.submit(compare, **case) for case in selected}
+    pool.shutdown(cancel_futures=True)
 
 
+@pytest.mark.parametrize("data", ["sample", "awkward", "skewed", "empty"])
 @pytest.mark.parametrize("name", defined_names())
-def test_job_matches_its_definition(spark, data_dir, name):
-    assert_as_defined(JOBS[name](spark, data_dir), name, data_dir)
+def test_job_matches_its_definition(comparisons, name, data):
+    comparisons[name, data].result()

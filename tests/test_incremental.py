@@ -13,7 +13,14 @@ from capshare.incremental.ledger import ledger_incremental_merge, ledger_store,
 from capshare.incremental.panel import refresh_team_panel
 from capshare.plans.cap.ledger import cap_ledger, read_cap_inputs
 from tests.awkward import awkward_tables
-from tests.support import as_tuples, assert_as_defined, assert_same_rows, defined_result, stop_before_commit, write_inputs
+from tests.support import (
+    as_tuples,
+    assert_as_defined,
+    assert_same_rows,
+    defined_result,
+    stop_before_commit,
+    write_inputs,
+)
 
 TABLES = awkward_tables(seed=2)
 

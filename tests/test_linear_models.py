@@ -25,6 +25,8 @@ DEGENERATE = {
     "a constant share": SEASONS.assign(cap_k=0.013),
     "a share that others add up to": SEASONS.assign(cap_k=0.9 - SEASONS["cap_qb"] - SEASONS["cap_db"]),
 }
+# One team's charges dwarf all others', which makes the shares nearly collinear.
+LOPSIDED = SEASONS.assign(**{name: SEASONS[name] + 30 * (SEASONS["team"] == "team 1") for name in SHARES})
 degenerate = pytest.mark.parametrize("rows", DEGENERATE.values(), ids=DEGENERATE)
 
 
@@ -57,6 +59,11 @@ def test_main_model(spark):
     assert_ols(to_pandas(coefficient_table(spark, cap_moments(to_spark(spark, SEASONS)))), SEASONS, SHARES)
 
 
+def test_main_model_stays_accurate_beside_a_huge_team(spark):
+    table = to_pandas(coefficient_table(spark, cap_moments(to_spark(spark, LOPSIDED))))
+    assert_allclose(table["estimate"], solve(design(LOPSIDED), LOPSIDED["win_pct"]), atol=1e-9)
+
+
 @degenerate
 def test_a_model_without_a_unique_fit_has_no_figures(spark, rows):
     table = to_pandas(coefficient_table(spark, cap_moments(to_spark(spark, rows))), "term")
@@ -102,13 +109,25 @@ def test_draft_terms_and_their_joint_test(spark):
     assert_ols(to_pandas(coefficient_table(spark, data)), rows, terms)
     reduced, full, df = rss(design(rows), rows["win_pct"]), rss(design(rows, terms), rows["win_pct"]), len(rows) - 14
     f = (reduced - full) / 2 / (full / df)
-    assert_allclose(draft_f_test(spark, data).first(), [len(rows), 2, df, reduced, full, f, f_tail(f, 2, df)], rtol=1e-9)
+    expected = [len(rows), 2, df, reduced, full, f, f_tail(f, 2, df)]
+    assert_allclose(draft_f_test(spark, data).first(), expected, rtol=1e-9)
 
     undrafted = draft_f_test(spark, draft_moments(to_spark(spark, SEASONS), to_spark(spark, picks[:0]))).first()
     assert (undrafted.df1, undrafted.f_value, undrafted.p_value) == (0, None, None)
     assert undrafted.rss_full == undrafted.rss_reduced
 
 
+def test_a_tradeoff_is_a_coefficient_with_the_two_positions_total_held_fixed(spark):
+    table = regression.tradeoff_table(spark, cap_moments(to_spark(spark, SEASONS)), moved=0.01)
+    found = to_pandas(table, "from_position", "to_position")
+    x, y = design(SEASONS.assign(cap_rb=SEASONS["cap_rb"] + SEASONS["cap_qb"])), SEASONS["win_pct"]
+    at, df = 1 + SHARES.index("cap_qb"), len(y) - 12
+    slope, error = solve(x, y)[at], math.sqrt(np.linalg.inv(x.T @ x)[at, at] * rss(x, y) / df)
+    assert len(found) == 110 and found.loc[("QB", "RB"), "gain"] == pytest.approx(-slope / 100)
+    expected = [slope / 100, error / 100, slope / error, t_tail(slope / error, df)]
+    assert_allclose(found.loc[("RB", "QB")], expected, rtol=1e-7)
+
+
 def test_diagnostics(spark):
     # Only one row spends on kickers, so it is fitted exactly and has no standardised residual.
     rows = SEASONS.assign(cap_k=np.where(SEASONS.index == 5, 0.02, 0.0))
@@ -116,7 +135,8 @@ def test_diagnostics(spark):
     leverage, residual = np.diag(x @ np.linalg.pinv(x)), y - x @ solve(x, y)
     room = np.where(rows.index == 5, np.nan, 1 - leverage)
     standardised = residual / np.sqrt(rss(x, y) / (len(y) - 12) * room)
-    expected = np.column_stack([y, y - residual, residual, leverage, standardised, standardised**2 * leverage / 12 / room])
+    influence = standardised**2 * leverage / 12 / room
+    expected = np.column_stack([y, y - residual, residual, leverage, standardised, influence])
     found = to_pandas(diagnose(to_spark(spark, rows)), "year", "team").loc[list(zip(rows["year"], rows["team"]))]
     assert_allclose(found, expected, atol=1e-10)
 
@@ -126,7 +146,8 @@ def test_fixed_effects_match_a_fit_with_all_indicators(spark, connected):
     rows = SEASONS if connected else SEASONS[(SEASONS["team"] < "team 3") == (SEASONS["year"] < 2018)]
     rows = pd.concat([rows, rows[:1].assign(team="seen once")])
     effects = pd.get_dummies(rows[["team", "year"]].astype(str)).to_numpy(float)
-    x, y = (values - effects @ solve(effects, values) for values in (rows[SHARES].to_numpy(), rows["win_pct"].to_numpy()))
+    x, y = rows[SHARES].to_numpy(), rows["win_pct"].to_numpy()
+    x, y = x - effects @ solve(effects, x), y - effects @ solve(effects, y)
     scores = pd.DataFrame(x * (y - x @ solve(x, y))[:, None]).groupby(rows["team"].to_numpy()).sum().to_numpy()
     bread = np.linalg.inv(x.T @ x)
 
@@ -149,14 +170,16 @@ def test_collinearity_and_subset_scores(spark, rows):
     for term in SHARES:
         x = design(rows, [other for other in SHARES if other != term])
         explained = 1 - rss(x, rows[term]) / rss(x[:, :1], rows[term]) if rows[term].nunique() > 1 else np.nan
-        assert_allclose(factors.loc[term], [explained, 1 / (1 - explained) if explained < 1 - 1e-9 else np.nan], rtol=1e-8)
+        inflation = 1 / (1 - explained) if explained < 1 - 1e-9 else np.nan
+        assert_allclose(factors.loc[term], [explained, inflation], rtol=1e-8)
 
     scores = to_pandas(selection.score_subsets(to_spark(spark, rows)), "terms").astype(float)
     assert len(scores) == 2048
     for terms, found in pd.concat([scores[::9], scores[-1:]]).iterrows():
         subset, n = [] if terms == "none" else terms.split("+"), len(rows)
         least = rss(design(rows, subset), rows["win_pct"])
-        criteria = [n * math.log(least / n) + price * (len(subset) + 1) for price in (2, math.log(n))] if least > 1e-9 else []
+        prices = [2, math.log(n)] if least > 1e-9 else []
+        criteria = [n * math.log(least / n) + price * (len(subset) + 1) for price in prices]
         assert subset == sorted(subset)
         assert_allclose(found, [len(subset), least, *(criteria or [np.nan] * 2)], rtol=1e-8, atol=1e-9)
 
@@ -179,9 +202,9 @@ def test_ridge_cannot_score_a_single_year(spark):
     assert len(found) == 5 and found[["mse", "overall_mse"]].isna().all(axis=None)
 
 
-@pytest.mark.parametrize("case", ["regular", "few rows", *list(DEGENERATE)[1:]])
+@pytest.mark.parametrize("case", ["regular", "few rows", "lopsided", *list(DEGENERATE)[1:]])
 def test_lasso_meets_the_conditions_for_a_minimum(spark, case):
-    rows = {"regular": SEASONS, "few rows": SEASONS[:5], **DEGENERATE}[case]
+    rows = {"regular": SEASONS, "few rows": SEASONS[:5], "lopsided": LOPSIDED, **DEGENERATE}[case]
     varies = rows[SHARES].nunique().to_numpy() > 1
     z = np.where(varies, (rows[SHARES] - rows[SHARES].mean()) / rows[SHARES].std(ddof=0), 0)
     path = to_pandas(selection.trace_lasso(to_spark(spark, rows)), "step", "term")

@@ -56,7 +56,8 @@ def test_running_totals_continue_across_ranges(spark):
 
 def test_ties_share_a_rank_across_ranges(spark):
     rows = tied_rows()
-    ranked = rank_descending(spark.createDataFrame(rows, "g string, id int, value double"), ["g"], F.col("value"), "id", "r")
+    frame = spark.createDataFrame(rows, "g string, id int, value double")
+    ranked = rank_descending(frame, ["g"], F.col("value"), "id", "rank")
     assert_same_rows(ranked, [(g, n, v, 1 + sum(g == h and w > v for h, _, w in rows)) for g, n, v in rows])
 
 
@@ -135,9 +136,18 @@ def test_the_edit_distance_join_misses_no_pair(spark, limit):
 @pytest.mark.parametrize(
     "html, cells",
     [
-        ("<table><tr><th>A<th><th>A<th>A<tr><td>1<td>2<td>3<td>4<td>5", [("A", "1"), (None, "2"), ("A.1", "3"), ("A.2", "4"), (None, "5")]),
-        ("<TABLE\n><thead><TR><TH>A</TH></TR></thead><tr><td title='x>y'> a\n\t<b>b</b>&nbsp;</td></tr>", [("A", "a b")]),
-        ("<table><tr><th>A<tr><td>&amp;lt; &lt;i&gt; &quot; &copy; 1 < 2<tr><tr><td> </table>", [("A", '&lt; <i> " &copy; 1 < 2'), ("A", None)]),
+        (
+            "<table><tr><th>A<th><th>A<th>A<tr><td>1<td>2<td>3<td>4<td>5",
+            [("A", "1"), (None, "2"), ("A.1", "3"), ("A.2", "4"), (None, "5")],
+        ),
+        (
+            "<TABLE\n><thead><TR><TH>A</TH></TR></thead><tr><td title='x>y'> a\n\t<b>b</b>&nbsp;</td></tr>",
+            [("A", "a b")],
+        ),
+        (
+            "<table><tr><th>A<tr><td>&amp;lt; &lt;i&gt; &quot; &copy; 1 < 2<tr><tr><td> </table>",
+            [("A", '&lt; <i> " &copy; 1 < 2'), ("A", None)],
+        ),
         ("<tablet><table><track><tr><td>A</td></tr></table><table><tr><th>B<tr><td>1</table>", []),
         ("<table><tr><th>A<tr><td>" + "<b>x</b>" * 50_000 + "</table>", [("A", "x" * 50_000)]),
         ("<table <tr <td", []),

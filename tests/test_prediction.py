@@ -17,7 +17,7 @@ from capshare.models.regression import win_regression
 from capshare.plans.cap.ledger import read_cap_inputs
 from capshare.sources.tables import read_table
 from tests.seasons import SHARES, design, solve, t_tail, team_seasons, to_pandas, to_spark
-from tests.support import csv_rows, defined_result, entry, read_inputs, write_inputs
+from tests.support import csv_rows, defined_result, entry, read_inputs, records, write_inputs
 
 
 def logistic_gradient(rows: pd.DataFrame, estimates: np.ndarray) -> np.ndarray:
@@ -88,7 +88,8 @@ def signed_contracts(test_share: float | None = None) -> list[dict]:
         history = [entry(year, "A", share / 2), entry(f"{year} ", None, share), entry(year, "Total", 0.9), None]
         terms = {"value": pay * years, "years": years, "guaranteed": pay, "position": f"position {year}"}
         odd = {0: {"value": math.nan}, 1: {"years": None}, 2: {"years": 0, "guaranteed": math.nan}}.get(number % 40, {})
-        rows.append({"year_signed": year, "cols": [history, history, history, None, []][number % 7 % 5], **terms, **odd})
+        cols = {3: None, 4: []}.get(number % 7, history)
+        rows.append({"year_signed": year, "cols": cols, **terms, **odd})
     return rows
 
 
@@ -115,15 +116,22 @@ def test_pooled_estimate_is_the_mean_over_ledgers_rebuilt_from_scratch(spark, sa
     data_dir = f"{samples}/sf0.001"
     contracts, positions = read_cap_inputs(spark, data_dir)
     training = share_moments(first_year_shares(contracts))
-    charges = pooling.impute_charges(pooling.missing_charges(contracts, positions), training, imputations=3, seed=7).collect()
+    missing = pooling.missing_charges(contracts, positions)
+    charges = pooling.impute_charges(missing, training, imputations=3, seed=7).collect()
     tables = read_inputs(data_dir)
     groups = {charge.position for charge in charges}
-    tables["contracts_position_mapping"] += [{"contracts_data_position": f"as {g}", "position_mapping": g} for g in groups]
+    lookup_rows = records("contracts_data_position position_mapping", *((f"as {group}", group) for group in groups))
+    tables["contracts_position_mapping"] += lookup_rows
 
     refits = []
     for imputation in (1, 2, 3):
         imputed = [
-            {"player": c.player, "otc_id": c.otc_id, "position": f"as {c.position}", "cols": [entry(c.year, c.team, c.cap_percent)]}
+            {
+                "player": c.player,
+                "otc_id": c.otc_id,
+                "position": f"as {c.position}",
+                "cols": [entry(c.year, c.team, c.cap_percent)],
+            }
             for c in charges
             if c.imputation == imputation
         ]

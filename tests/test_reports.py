@@ -45,7 +45,8 @@ def test_player_counts_are_close_at_every_level(spark, data_dir, tmp_path):
 
 
 def test_player_counts_depend_on_the_set_of_players_alone(spark):
-    charges = spark.range(300_000, numPartitions=1).selectExpr("id AS otc_id", "int(log2(id + 1)) AS year", "'QB' AS position")
+    ids = spark.range(300_000, numPartitions=1)
+    charges = ids.selectExpr("id AS otc_id", "int(log2(id + 1)) AS year", "'QB' AS position")
     shuffled_with_copies = charges.union(charges.where("otc_id % 3 = 0")).repartition(5)
     assert_same_rows(*(count_from_sketches(player_sketches(rows)) for rows in (charges, shuffled_with_copies)))
 
@@ -76,19 +77,26 @@ def test_the_review_sample_stands_for_the_audit(spark, data_dir, tmp_path):
 
 
 def test_the_review_sample_is_uniform_and_repeatable(spark):
-    rows = spark.range(40_000).selectExpr("id AS feed_row", "id DIV 20 AS year_signed", "'' AS player", "0D AS guaranteed")
-    first, again, other = (set(as_tuples(sample_per_year(*case))) for case in [(rows, 5, 1), (rows.repartition(3), 5, 1), (rows, 5, 2)])
+    columns = ["id AS feed_row", "id DIV 20 AS year_signed", "'' AS player", "0D AS guaranteed"]
+    rows = spark.range(40_000).selectExpr(*columns)
+    cases = [(rows, 1), (rows.repartition(3), 1), (rows, 2)]
+    first, again, other = (set(as_tuples(sample_per_year(layout, 5, seed))) for layout, seed in cases)
     assert first == again != other
     assert np.bincount([row[2] % 20 for row in first]) == pytest.approx(np.full(20, 500), rel=0.15)
 
 
 @pytest.mark.parametrize(
     "job, feed",
-    [("contract_feed_validation", "contracts"), ("game_feed_validation", "schedules"), ("draft_feed_validation", "draft_picks")],
+    [
+        ("contract_feed_validation", "contracts"),
+        ("game_feed_validation", "schedules"),
+        ("draft_feed_validation", "draft_picks"),
+    ],
 )
 def test_every_row_is_either_clean_or_quarantined(spark, samples, tmp_path, job, feed):
     JOBS[job](spark, f"{samples}/sf0.01", str(tmp_path))
-    clean, quarantined = (pq.read_table(tmp_path / f"checked_{feed}/verdict={v}").to_pylist() for v in ("clean", "quarantine"))
+    clean = pq.read_table(tmp_path / f"checked_{feed}/verdict=clean").to_pylist()
+    quarantined = pq.read_table(tmp_path / f"checked_{feed}/verdict=quarantine").to_pylist()
     assert not any([row.pop("broken_rules") for row in clean]) and all([row.pop("broken_rules") for row in quarantined])
     assert Counter(map(repr, clean + quarantined)) == Counter(map(repr, read_inputs(f"{samples}/sf0.01")[feed]))
 
@@ -104,16 +112,20 @@ def test_gini_is_the_mean_difference_over_all_pairs(spark):
 @pytest.mark.parametrize("job", [job for job in SUBJECTS["Models"] if job.__name__ not in defined_names()])
 def test_models_answer_without_nan_on_awkward_and_empty_input(spark, awkward, tmp_path, job):
     for data_dir in (awkward, write_inputs(tmp_path)):
-        assert all(np.isfinite(value) for row in job(spark, data_dir).collect() for value in row if isinstance(value, float))
+        numbers = [value for row in job(spark, data_dir).collect() for value in row if isinstance(value, float)]
+        assert np.isfinite(numbers).all()
 
 
-histories = st.lists(st.builds(entry, st.sampled_from([2017, 2018]), st.sampled_from(["A", "B", None]), st.sampled_from(SHARES)))
-contracts = st.fixed_dictionaries({"otc_id": st.none() | st.integers(1, 3), "player": st.text("ab", max_size=1), "cols": histories})
+entries = st.builds(entry, st.sampled_from([2017, 2018]), st.sampled_from(["A", "B", None]), st.sampled_from(SHARES))
+contracts = st.fixed_dictionaries(
+    {"otc_id": st.none() | st.integers(1, 3), "player": st.text("ab", max_size=1), "cols": st.lists(entries)}
+)
 
 
 @settings(max_examples=8, deadline=None, database=None, derandomize=True)
 @given(rows=st.lists(contracts, min_size=3, max_size=12))
 def test_the_ledger_balances_and_ignores_repeats_and_order(spark, tmp_path_factory, rows):
-    once, twice = (cap_ledger(spark, write_inputs(tmp_path_factory.mktemp("in"), contracts=r)) for r in (rows, rows[::-1] * 2))
+    once = cap_ledger(spark, write_inputs(tmp_path_factory.mktemp("once"), contracts=rows))
+    twice = cap_ledger(spark, write_inputs(tmp_path_factory.mktemp("twice"), contracts=rows[::-1] * 2))
     assert_same_rows(once, twice)
     assert np.allclose(to_pandas(once).groupby(["year", "team"])["cap_pct_team"].sum(), 1)

@@ -12,13 +12,18 @@ from tests.seasons import SHARES, design, solve, team_seasons, to_pandas, to_spa
 SEASONS = team_seasons()
 
 
-def test_bootstrap_matches_drawing_teams_with_replacement(spark):
-    x, y = design(SEASONS), SEASONS["win_pct"].to_numpy()
-    teams, random = list(SEASONS.groupby("team").indices.values()), np.random.default_rng(5)
+@pytest.mark.parametrize(
+    "seasons, drawn_together",
+    [(SEASONS, 3000), (team_seasons(teams=300, years=range(2013, 2016)), 300)],
+    ids=["one lot", "three lots"],
+)
+def test_bootstrap_matches_drawing_teams_with_replacement(spark, seasons, drawn_together):
+    x, y = design(seasons), seasons["win_pct"].to_numpy()
+    teams, random = list(seasons.groupby("team").indices.values()), np.random.default_rng(5)
     draws = (np.concatenate([teams[i] for i in random.integers(len(teams), size=len(teams))]) for _ in range(6000))
     refits = np.array([solve(x[rows], y[rows]) for rows in draws])
 
-    found = to_pandas(bootstrap_intervals(to_spark(spark, SEASONS), 1000, seed=0))
+    found = to_pandas(bootstrap_intervals(to_spark(spark, seasons), 1000, 0, drawn_together))
     assert_allclose(found["estimate"], solve(x, y), atol=1e-10)
     assert_allclose(found["boot_se"], refits.std(axis=0), rtol=0.2)
     misses = found[["ci_low", "ci_high"]].to_numpy().T - np.percentile(refits, [2.5, 97.5], axis=0)
@@ -58,6 +63,7 @@ def test_permutation_test_matches_shuffling_each_year(spark, shuffled_together):
 @pytest.mark.parametrize("method", [bootstrap_intervals, permutation_p_values])
 def test_results_depend_on_the_seed_and_not_on_the_layout(spark, method):
     rows = to_spark(spark, SEASONS)
-    first, again, other = (to_pandas(method(*case), "term") for case in [(rows, 99, 4), (rows.repartition(5), 99, 4), (rows, 99, 5)])
+    cases = [(rows, 4), (rows.repartition(5), 4), (rows, 5)]
+    first, again, other = (to_pandas(method(layout, 99, seed), "term") for layout, seed in cases)
     assert_allclose(first, again, rtol=1e-9)
     assert not np.allclose(first, other)

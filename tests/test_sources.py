@@ -23,7 +23,7 @@ EVENTS = StoredTable("events", "key string, amount bigint")
 
 
 @settings(max_examples=25, deadline=None, database=None, derandomize=True)
-@given(texts=st.lists(st.none() | st.text(alphabet=' ,"\\\n\r\t#\'0aé😀 ﻿', max_size=6), min_size=20, max_size=60))
+@given(texts=st.lists(st.none() | st.text(alphabet=' ,"\\\n\r\t#\'0aé😀\u2028\ufeff', max_size=6), min_size=20, max_size=60))
 def test_text_survives_csv(spark, tmp_path_factory, texts):
     folder = tmp_path_factory.mktemp("csv")
     rows = [(text, 2**62 + number, text) for number, text in enumerate(texts)]
@@ -40,7 +40,8 @@ def test_text_that_looks_like_a_number_stays_text(spark, tmp_path):
 
 
 def test_sheets_may_be_csv_with_their_own_spelling_of_the_headers(spark, tmp_path):
-    (tmp_path / "draft_team_mapping.csv").write_bytes(b"\xef\xbb\xbfCap Team,Note,TeamID,DraftTeamAbv\r\n049,new,3,NIN\r\n,,,\r\n")
+    sheet = "Cap Team,Note,TeamID,DraftTeamAbv\r\n049,new,3,NIN\r\n,,,\r\n"
+    (tmp_path / "draft_team_mapping.csv").write_bytes(sheet.encode("utf-8-sig"))
     headers = ["Pick,Value", *(f"Pick.{n},Value.{n}" for n in range(1, 8))]
     (tmp_path / "value_chart.csv").write_text(",".join(headers) + "\n1,3000,33.0,1228" + "," * 12 + "\n")
     check_tables(spark, str(tmp_path), ["draft_team_mapping", "value_chart"])
@@ -78,8 +79,8 @@ def book(store: TableStore, *rows: tuple, batch_id: int | None = None) -> None:
         commit.add("totals", commit.write("events", store.spark.createDataFrame(list(rows), EVENTS.schema)))
 
 
-def test_commits_replace_by_key_or_append_also_across_snapshots(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(store_module, "COMMITS_PER_SNAPSHOT", 3)
+def test_commits_replace_by_key_or_append_also_across_digests_and_snapshots(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(store_module, "LIVE_COMMITS", 3)
     store = TableStore(spark, str(tmp_path), TOTALS, EVENTS)
     assert store.is_empty() and store.read("totals").isEmpty()
     batches = [[("a", 1), (None, 2), ("b", 4)], [("a", 8)], [], [(None, 16), ("c", 32)], [("a", 64)], [("c", 128)]]
@@ -91,6 +92,10 @@ def test_commits_replace_by_key_or_append_also_across_snapshots(spark, tmp_path,
     assert_same_rows(reopened.read("events"), [row for rows in batches for row in rows])
     assert_same_rows(reopened.read("totals", spark.createDataFrame([(None,), ("x",)], "key string")), [(None, 18)])
     assert len({Path(file).parent for file in reopened.read("events").inputFiles()}) <= 3
+
+    reopened.take_snapshot()
+    (folder,) = {file.rpartition("/")[0] for file in reopened.read("totals").inputFiles()}
+    assert_same_rows(spark.read.parquet(folder), [("a", 73), (None, 18), ("b", 4), ("c", 160)])
     assert reopened.has_batch(0) and reopened.has_batch(5) and not reopened.has_batch(6)
 
 

@@ -13,7 +13,14 @@ from capshare.sources.store import TableStore
 from capshare.streaming.draft import BOARD, stream_draft_board
 from capshare.streaming.runner import STATE_SETTINGS, Pace
 from tests.awkward import awkward_tables
-from tests.support import add_file, assert_as_defined, assert_same_rows, stop_after_commit, stop_before_commit, write_inputs
+from tests.support import (
+    add_file,
+    assert_as_defined,
+    assert_same_rows,
+    stop_after_commit,
+    stop_before_commit,
+    write_inputs,
+)
 
 TABLES = awkward_tables(seed=3)
 
@@ -50,16 +57,18 @@ def test_no_row_is_lost_or_doubled(spark, data_dir, tmp_path, job):
 
 
 def test_a_stream_with_an_interval_takes_in_files_as_they_come(spark, data_dir, tmp_path):
-    store = TableStore(spark, str(tmp_path / "live_draft_board"), BOARD)
+    def store() -> TableStore:
+        return TableStore(spark, str(tmp_path / "live_draft_board"), BOARD)
+
     with ThreadPoolExecutor(1) as pool:
         running = pool.submit(stream_draft_board, spark, data_dir, str(tmp_path), pace=Pace(interval="1 second"))
-        while not (store.has_batch(0) or running.done()):
+        while not (store().has_batch(0) or running.done()):
             time.sleep(0.1)
         (query,) = spark.streams.active
         try:
             deliver(data_dir, 0)
             query.processAllAvailable()
-            assert_as_defined(store.read(BOARD.name), "stream_draft_board", data_dir)
+            assert_as_defined(store().read(BOARD.name), "stream_draft_board", data_dir)
         finally:
             query.stop()
         assert_as_defined(running.result(), "stream_draft_board", data_dir)

@@ -80,7 +80,8 @@ def test_planted_styles_are_recovered_whatever_the_layout(spark):
     rows = SEASONS.copy()
     rows[SHARES] += 3 * np.eye(len(SHARES))[style]
     rows = to_spark(spark, rows.assign(style=style))
-    first, again = (to_pandas(styles.assign_clusters(r, 4, seed=1), "year", "team") for r in (rows, rows.repartition(5)))
+    first = to_pandas(styles.assign_clusters(rows, 4, seed=1), "year", "team")
+    again = to_pandas(styles.assign_clusters(rows.repartition(5), 4, seed=1), "year", "team")
     assert first["cluster"].nunique() == len(first.groupby(["style", "cluster"])) == 4
     assert first["cluster"].to_dict() == again["cluster"].to_dict()
 
@@ -101,4 +102,5 @@ def test_clusters_on_the_sample(spark, samples, tmp_path):
     assert_allclose(found["distance"], distances[found.index, found["cluster"]], atol=1e-12)
     assert (distances.argmin(axis=1) == found["cluster"]).mean() >= 0.97
     profiles = csv_rows(tmp_path / "results/allocation_clusters")
-    assert {int(row["cluster"]): int(row["team_seasons"]) for row in profiles} == found["cluster"].value_counts().to_dict()
+    sizes = {int(row["cluster"]): int(row["team_seasons"]) for row in profiles}
+    assert sizes == found["cluster"].value_counts().to_dict()

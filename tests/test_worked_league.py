@@ -39,7 +39,8 @@ LEAGUE = {
         ("P12", 12, "QB", 2020, 0.5, None),
     ),
     "contracts_position_mapping": records(
-        "contracts_data_position position_mapping", ("CB", "DB"), ("S", "DB"), *((p, p) for p in ("QB", "WR", "RB", "K"))
+        "contracts_data_position position_mapping",
+        *{"CB": "DB", "S": "DB", "QB": "QB", "WR": "WR", "RB": "RB", "K": "K"}.items(),
     ),
     "draft_position_mapping": records("draft_data_position position_mapping", ("CB", "DB"), ("QB", "QB"), ("TE", "TE")),
     "draft_team_mapping": records(
@@ -183,7 +184,8 @@ def test_a_saved_page_replaces_the_chart(spark, tmp_path):
     page = tmp_path / "chart.html"
     page.write_text("<table><tr><th>Pick<th>Value<th>Pick<th>Value<tr><td>1<td>1,000<td>2<td>430</table>")
     load_all_outputs(spark, str(tmp_path / "in"), str(tmp_path), chart_page=str(page))
-    assert_csv(tmp_path / "capital_by_position_year", "position draft_pct_lg", ("DB", 0.215), ("QB", 0.69), ("TE", 0.095))
+    shares = [("DB", 0.215), ("QB", 0.69), ("TE", 0.095)]
+    assert_csv(tmp_path / "capital_by_position_year", "position draft_pct_lg", *shares)
 
     page.write_text("<p>moved</p>")
     with pytest.raises(InputError, match="no numbers under Pick and Value"):
@@ -196,7 +198,8 @@ def test_missing_tables_and_columns_are_named_before_anything_is_written(spark,
     for table in LEAGUE.keys() - {"schedules", "contracts"}:
         add_file(tmp_path / "in", table, LEAGUE[table])
     contracts = spark.read.parquet(f"{league}/contracts.parquet").drop("otc_id")
-    narrowed = contracts.selectExpr("* EXCEPT (cols)", "transform(cols, e -> struct(e.year, e.team, e.cap_number)) AS cols")
+    without_shares = "transform(cols, e -> struct(e.year, e.team, e.cap_number)) AS cols"
+    narrowed = contracts.selectExpr("* EXCEPT (cols)", without_shares)
     narrowed.write.parquet(str(tmp_path / "in/contracts.parquet"))
     with pytest.raises(InputError, match="table contracts lacks otc_id, cols.cap_percent; table schedules is missing"):
         load_all_outputs(spark, str(tmp_path / "in"), str(tmp_path / "out"))
