@@ -18,12 +18,13 @@ from capshare.sources.store import StoredTable, TableStore
 from capshare.sources.tables import InputError, check_tables, read_lookups
 from tests.support import assert_same_rows, csv_rows
 
+TRICKY_CHARACTERS = " ,\"\\\n\r\t#'0aé😀 ﻿"
 TOTALS = StoredTable("totals", "key string, amount bigint", keys=["key"])
 EVENTS = StoredTable("events", "key string, amount bigint")
 
 
 @settings(max_examples=25, deadline=None, database=None, derandomize=True)
-@given(texts=st.lists(st.none() | st.text(alphabet=' ,"\\\n\r\t#\'0aé😀\u2028\ufeff', max_size=6), min_size=20, max_size=60))
+@given(texts=st.lists(st.none() | st.text(TRICKY_CHARACTERS, max_size=6), min_size=20, max_size=60))
 def test_text_survives_csv(spark, tmp_path_factory, texts):
     folder = tmp_path_factory.mktemp("csv")
     rows = [(text, 2**62 + number, text) for number, text in enumerate(texts)]
