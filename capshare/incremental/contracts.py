@@ -32,7 +32,8 @@ def merge_current_contracts(commit: Commit, contracts: DataFrame) -> None:
 
     A player's current contract is the one signed last, then scraped last, then last in the feed.
     """
-    unseen = attach(contracts, commit.store.read(SEEN.name).select("feed_row"), ["feed_row"], "anti")
+    replayed = commit.store.read(SEEN.name, matching=contracts.select("feed_row"))
+    unseen = attach(contracts, replayed.select("feed_row"), ["feed_row"], "anti")
     new_rows = commit.write(SEEN.name, unseen.withColumn("guaranteed", nan_to_null("guaranteed")))
     identified = known(new_rows, "otc_id").selectExpr("*", "1L AS rows_seen")
     candidates = commit.store.read(PLAYERS.name, matching=identified).unionByName(identified)

@@ -6,33 +6,28 @@ window inside each range, and add what the ranges before it hold.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Mapping, Sequence
-from itertools import accumulate
 
-from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from capshare.operators.joins import attach
 from capshare.sources.scratch import materialize
 
+BLOCK_BITS = 12
+
 
 def number_rows(rows: DataFrame, key: str, name: str) -> DataFrame:
-    """Number all rows from 0, without gaps, in the order of a numeric column that is unique and never null.
+    """Number all rows from 0, without gaps, in the order of an integer column that is unique and never null.
 
-    Two passes over the key find the bounds of the ranges and their exact sizes, one number per shuffle partition.
-    The rows themselves are shuffled once.
+    Unique keys bound the size of a block of consecutive values, whatever the gaps. Only the blocks' sizes are put in
+    order; the rows themselves are shuffled once, by block.
     """
-    ranges = max(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), 2)
-    bounds = rows.approxQuantile(key, [step / ranges for step in range(1, ranges)], 0.1 / ranges) or [0.0]
-    splits = [-math.inf, *sorted(set(bounds)), math.inf]
-    ranged = Bucketizer(splits=splits, inputCol=key, outputCol="_range").transform(rows)
-    sizes = dict(ranged.groupBy("_range").count().collect())
-    starts = accumulate((sizes.get(number, 0) for number in range(len(splits))), initial=0)
-    start = f"array({', '.join(f'{first}L' for first in starts)})[CAST(_range AS INT)]"
-    place = f"row_number() OVER (PARTITION BY _range ORDER BY `{key}`) - 1"
-    return ranged.selectExpr(f"{start} + {place} AS `{name}`", *rows.columns)
+    blocked = rows.withColumn("_block", F.shiftright(key, BLOCK_BITS))
+    sizes = blocked.groupBy("_block").count().withColumn("_all", F.lit(0))
+    starts = running_total(sizes, ["_all"], ["_block"], "count").selectExpr("_block", "before AS _start")
+    place = f"_start + row_number() OVER (PARTITION BY _block ORDER BY `{key}`) - 1 AS `{name}`"
+    return blocked.join(starts, "_block").selectExpr(place, *rows.columns)
 
 
 def running_total(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], weight: str) -> DataFrame:

@@ -16,7 +16,7 @@ from capshare.sources.tables import read_contracts
 
 GUARANTEE_PERCENTILES = (25, 50, 75, 90, 99)
 # A percentile's rank is off by at most one part in this many.
-GUARANTEE_ACCURACY = 2_000
+GUARANTEE_ACCURACY = 1_000
 
 
 def without_history(contracts: DataFrame) -> DataFrame:

@@ -13,8 +13,11 @@ from capshare.plans.cap.ledger import player_shares, read_cap_inputs, standard_c
 from capshare.plans.draft.capital import draft_cells, priced_picks
 from capshare.plans.games.franchises import franchise_standings
 from capshare.rules import POSITIONS, STANDARD, VDU, Rules
+from capshare.sources.files import Location
 from capshare.sources.sinks import export_table
+from capshare.sources.tables import has_table
 
+FEATURES = "team_season_features"
 CAP_SHARES = tuple(f"cap_{position.lower()}" for position in POSITIONS)
 DRAFT_SHARES = tuple(f"draft_{position.lower()}" for position in POSITIONS)
 RECENT_VALUES = tuple(f"recent_{position.lower()}" for position in POSITIONS)
@@ -77,20 +80,33 @@ def recent_draft_shares(charges: DataFrame, priced: DataFrame, rules: Rules = ST
 
 
 def cap_features(spark: SparkSession, data_dir: str, rules: Rules = STANDARD) -> DataFrame:
-    """``with_cap_shares`` of an input folder. It does not read the draft."""
+    """The regression table of an input folder without the draft shares, for which the draft need not be read."""
+    if _holds_features_only(spark, data_dir):
+        return all_features(spark, data_dir, rules).drop(*DRAFT_SHARES)
     return with_cap_shares(franchise_standings(spark, data_dir, rules=rules), player_shares(spark, data_dir, rules))
 
 
 def all_features(spark: SparkSession, data_dir: str, rules: Rules = STANDARD) -> DataFrame:
-    """``cap_features`` with the draft shares."""
+    """The regression table: built from an input folder, or as ``team_season_features`` wrote it to an output folder."""
+    if _holds_features_only(spark, data_dir):
+        stored = spark.read.parquet(f"{data_dir}/{FEATURES}")
+        return stored.where(F.col("year").between(rules.first_year, rules.last_year))
     return with_draft_shares(cap_features(spark, data_dir, rules), priced_picks(spark, data_dir, rules))
 
 
+def _holds_features_only(spark: SparkSession, data_dir: str) -> bool:
+    return Location(spark, f"{data_dir}/{FEATURES}").exists() and not has_table(spark, data_dir, "contracts")
+
+
 def team_season_features(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, rules: Rules = STANDARD
 ) -> DataFrame:
-    """Write the regression table: each team-season's win percentage beside its cap and draft shares by position."""
-    return export_table(all_features(spark, data_dir, rules), output_dir, "team_season_features")
+    """Write the regression table: each team-season's win percentage beside its cap and draft shares by position.
+
+    A model job that needs nothing else can take the output folder as its input, and so spare rebuilding the ledger.
+    """
+    seasons = with_cap_shares(franchise_standings(spark, data_dir, rules=rules), player_shares(spark, data_dir, rules))
+    return export_table(with_draft_shares(seasons, priced_picks(spark, data_dir, rules)), output_dir, FEATURES)
 
 
 def rolling_draft_capital(spark: SparkSession, data_dir: str, *, rules: Rules = STANDARD) -> DataFrame:

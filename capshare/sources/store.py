@@ -55,7 +55,8 @@ class TableStore:
     def read(self, name: str, matching: DataFrame | None = None) -> DataFrame:
         """A table as of the last complete commit, or just its rows whose keys occur in ``matching``.
 
-        Later commits do not change what the returned DataFrame holds.
+        A table without keys is matched on all columns of ``matching``. Matching first lets Spark broadcast a small
+        batch instead of shuffling the table. Later commits do not change what the returned DataFrame holds.
         """
         return self._resolve(self.tables[name], self._live_commits(), matching)
 
@@ -98,11 +99,11 @@ class TableStore:
         return live
 
     def _resolve(self, table: StoredTable, commits: Sequence[int], matching: DataFrame | None = None) -> DataFrame:
-        wanted = None if matching is None else matching.select(*table.keys).distinct()
+        wanted = None if matching is None else matching.select(*(table.keys or matching.columns)).distinct()
 
         def rows_of(numbers: Sequence[int]) -> DataFrame:
             rows = self._read_commits(table, numbers)
-            return rows if wanted is None else attach(rows, wanted, table.keys, "semi")
+            return rows if wanted is None else attach(rows, wanted, wanted.columns, "semi")
 
         if len(commits) < 2 or not table.keys:
             return rows_of(commits).drop("commit")

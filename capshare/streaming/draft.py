@@ -37,9 +37,11 @@ def merge_signings(commit: Commit, arrivals: DataFrame) -> None:
     as state, with all contracts of one id in one task, which a placeholder id would overwhelm.
     """
     old_picks, old_contracts = commit.store.read(PICKS.name), commit.store.read(CONTRACTS.name)
+    picks = identified_picks(arrivals)
+    unseen_picks = attach(picks, commit.store.read(PICKS.name, matching=picks), PICK_KEY, "anti")
     new_picks, new_contracts = side_by_side(
         commit.store.spark,
-        lambda: commit.write(PICKS.name, attach(identified_picks(arrivals), old_picks, PICK_KEY, "anti")),
+        lambda: commit.write(PICKS.name, unseen_picks),
         lambda: commit.write(CONTRACTS.name, known(arrivals, "feed_row")),
     )
     sides = [(new_picks, old_contracts.union(new_contracts)), (old_picks, new_contracts)]

@@ -15,7 +15,7 @@ pytest.register_assert_rewrite("tests.support")
 def spark(tmp_path_factory):
     conf = {
         "spark.sql.shuffle.partitions": "8",
-        "spark.driver.memory": "6g",
+        "spark.driver.memory": "4g",
         "spark.ui.showConsoleProgress": "false",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
     }

@@ -9,11 +9,13 @@ import pandas as pd
 import pytest
 from numpy.testing import assert_allclose
 
+from capshare import Rules
 from capshare.models import regression, selection
 from capshare.models.association import spend_curves
 from capshare.models.distributions import f_upper_tail, t_two_sided
 from capshare.models.fixed_effects import fit_fixed_effects
 from capshare.models.regression import cap_moments, coefficient_table, diagnose, draft_f_test, draft_moments
+from capshare.plans.panels.features import team_season_features
 from tests.seasons import SHARES, design, f_tail, rss, solve, t_tail, team_seasons, to_pandas, to_spark
 from tests.support import csv_rows, defined_result
 
@@ -92,6 +94,12 @@ def test_regression_jobs_on_the_sample(spark, samples, tmp_path):
     assert_ols(table, features.merge(recent.reset_index()), SHARES + list(recent.columns))
 
 
+def test_a_model_can_start_from_the_written_regression_table(spark, samples, tmp_path):
+    features = to_pandas(team_season_features(spark, f"{samples}/sf0.001", str(tmp_path)))
+    table = to_pandas(regression.win_regression(spark, str(tmp_path), rules=Rules(first_year=2015)))
+    assert_ols(table, features[features["year"] >= 2015], SHARES)
+
+
 def test_draft_terms_and_their_joint_test(spark):
     random = np.random.default_rng(1)
     picks = SEASONS[["year", "team"]].sample(900, replace=True, random_state=1).rename(columns={"team": "cap_team"})

@@ -39,7 +39,7 @@ def tied_rows() -> list[tuple]:
 
 @pytest.mark.parametrize(
     "keys",
-    [[], [5], [*range(-300, 900, 3), *range(2**62, 2**62 + 200), -(2**63), 2**63 - 1]],
+    [[], [5], [*range(-30_000, 90_000, 37), *range(2**62, 2**62 + 200), -(2**63), 2**63 - 1]],
     ids=["none", "one", "wide gaps"],
 )
 def test_rows_are_numbered_in_key_order(spark, keys):
