@@ -8,6 +8,7 @@ from __future__ import annotations
 import argparse
 import dataclasses
 import inspect
+import re
 import sys
 from collections.abc import Callable, Sequence
 from types import UnionType
@@ -53,7 +54,7 @@ def _parser() -> argparse.ArgumentParser:
         command = commands.add_parser(
             name,
             help=about.splitlines()[0].replace("%", "%%"),
-            description=about,
+            description=about.partition("Args:")[0],
             formatter_class=argparse.RawDescriptionHelpFormatter,
         )
         command.add_argument("--input", required=True, metavar="DIR", help="the folder to read")
@@ -79,8 +80,9 @@ def _add_settings(command: argparse.ArgumentParser, owner: Callable) -> None:
         if dataclasses.is_dataclass(kind):
             _add_settings(command, kind)
             continue
-        required = default is inspect.Parameter.empty
-        presence = {"required": True} if required else {"default": default, "help": "default: %(default)s"}
+        meaning = re.search(rf"^ +{name}: (.*)$", inspect.getdoc(owner), re.MULTILINE)
+        described = {"default": default, "help": f"{meaning[1] if meaning else ''} (default: %(default)s)"}
+        presence = {"required": True} if default is inspect.Parameter.empty else described
         command.add_argument("--" + name.replace("_", "-"), **_parsing_of(kind), **presence)
 
 

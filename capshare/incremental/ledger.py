@@ -36,8 +36,8 @@ TEAMS = StoredTable("teams", "year int, team string, charges bigint, used double
 
 
 def ledger_store(spark: SparkSession, path: str, rules: Rules = STANDARD) -> TableStore:
-    """The players' ``shares`` and the ``teams``' totals. A store must always be opened with the same rules."""
-    return TableStore(spark, path, StoredTable("shares", _SHARES, split_keys(rules)), TEAMS)
+    """The players' ``shares`` and the ``teams``' totals."""
+    return TableStore(spark, path, StoredTable("shares", _SHARES, split_keys(rules)), TEAMS, rules=rules)
 
 
 def stored_ledger(store: TableStore, rules: Rules = STANDARD) -> DataFrame:

@@ -8,11 +8,14 @@ the lot, so a task that is run again repeats itself.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from numpy.random import Generator
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 
 from capshare.models.least_squares import DEPENDENCE, fit_ols, invert
 from capshare.models.regression import cap_moments
@@ -78,16 +81,15 @@ def _resampled_products(features: DataFrame, lots: int, resamples: int, seed: in
     columns = ["one", *CAP_SHARES, "win_pct"]
     square = (len(columns), len(columns))
 
-    def draw(key: tuple, lot: pd.DataFrame) -> pd.DataFrame:
+    def draw(lot: pd.DataFrame, random: Generator) -> np.ndarray:
         team_of_row, teams = pd.factorize(lot["team"], sort=True)
         values, by_team = lot[columns].to_numpy(), np.zeros((len(teams), *square))
         np.add.at(by_team, team_of_row, values[:, :, None] * values[:, None, :])
-        random = np.random.default_rng([seed, *map(int, key)])
         times_drawn = random.multinomial(len(teams), np.full(len(teams), 1 / len(teams)), resamples)
-        return pd.DataFrame({"sums": [np.tensordot(times_drawn, by_team, axes=1).ravel()]})
+        return times_drawn @ by_team.reshape(len(teams), -1)
 
     rows = features.selectExpr(f"pmod(xxhash64({seed:d}, team), {lots}) AS lot", "team", "1D AS one", *columns[1:])
-    return _add_up(rows.groupBy("lot").applyInPandas(draw, "sums array<double>")).reshape(resamples, *square)
+    return _add_up(rows.groupBy("lot"), draw, seed).reshape(resamples, *square)
 
 
 def _refit(products: np.ndarray) -> np.ndarray:
@@ -105,20 +107,25 @@ def _shuffled_products(features: DataFrame, means: np.ndarray, lots: int, shuffl
     """For each shuffle and cap share, the sum of the centred share times the centred, shuffled win percentage."""
     columns = [*CAP_SHARES, "win_pct"]
 
-    def shuffle(key: tuple, lot: pd.DataFrame) -> pd.DataFrame:
+    def shuffle(lot: pd.DataFrame, random: Generator) -> np.ndarray:
         centred = lot.sort_values("team")[columns].to_numpy() - means
         shares, wins = centred[:, :-1], centred[:, -1]
-        random = np.random.default_rng([seed, *map(int, key)])
-        return pd.DataFrame({"sums": [np.concatenate([random.permutation(wins) @ shares for _ in range(shuffles)])]})
+        return np.array([random.permutation(wins) @ shares for _ in range(shuffles)])
 
     rows = features.selectExpr("year", f"pmod(xxhash64({seed:d}, year, team), {lots}) AS lot", "team", *columns)
-    return _add_up(rows.groupBy("year", "lot").applyInPandas(shuffle, "sums array<double>")).reshape(shuffles, -1)
+    return _add_up(rows.groupBy("year", "lot"), shuffle, seed)
 
 
-def _add_up(parts: DataFrame) -> np.ndarray:
-    """The element-wise total of the lots' ``sums``."""
-    totals = parts.selectExpr("posexplode(sums)").groupBy("pos").agg(F.sum("col").alias("total")).toArrow()
-    return totals.sort_by("pos")["total"].to_numpy()
+def _add_up(lots: GroupedData, sums_of: Callable[[pd.DataFrame, Generator], np.ndarray], seed: int) -> np.ndarray:
+    """The total over all lots of a matrix with one row of sums per resample."""
+
+    def of_lot(key: tuple, lot: pd.DataFrame) -> pd.DataFrame:
+        sums = sums_of(lot, np.random.default_rng([seed, *map(int, key)]))
+        return pd.DataFrame({"resample": range(len(sums)), "sums": list(sums)})
+
+    parts = lots.applyInPandas(of_lot, "resample int, sums array<double>")
+    totals = parts.groupBy("resample").agg(vector_to_array(Summarizer.sum(array_to_vector("sums"))))
+    return np.array([sums for _, sums in sorted(totals.collect())])
 
 
 def win_regression_bootstrap(

@@ -41,9 +41,10 @@ def assign_clusters(features: DataFrame, clusters: int, seed: int) -> DataFrame:
     training = arranged.sortWithinPartitions("year", "team").select("point").persist()
     settled = SETTLED * min(math.sqrt(data.scatter.trace() / data.n), TYPICAL_SPREAD)
     try:
-        settings = {"featuresCol": "point", "predictionCol": "cluster", "k": clusters, "maxIter": 100, "tol": settled}
-        runs = [partial(KMeans(**settings, seed=seed * STARTS + start).fit, training) for start in range(STARTS)]
-        models = side_by_side(features.sparkSession, *runs)
+        # Each seeding step finds at least one new centre, even where far outliers take nearly all of the odds.
+        kmeans = partial(KMeans, featuresCol="point", predictionCol="cluster", k=clusters, initSteps=clusters - 1)
+        starts = [kmeans(maxIter=100, tol=settled, seed=seed * STARTS + start) for start in range(STARTS)]
+        models = side_by_side(features.sparkSession, *(partial(start.fit, training) for start in starts))
     finally:
         training.unpersist()
     return min(models, key=lambda model: float(f"{model.summary.trainingCost:.9e}")).transform(points).drop("point")

@@ -43,8 +43,7 @@ def load_all_outputs(
     Every run replaces all four outputs, so a run that stopped is completed by running again.
 
     Args:
-        chart_page: a saved web page to price the picks from, in place of the ``value_chart`` table. Of a folder of
-            pages, the newest one that holds a chart is used.
+        chart_page: price the picks from this saved page, or the newest in this folder, instead of ``value_chart``.
         strict_lookups: refuse lookups that list a key twice, instead of letting such keys multiply rows.
     """
     check_tables(spark, data_dir, [*FEEDS, *LOOKUPS, *([] if chart_page else ["value_chart"])])

@@ -1,5 +1,5 @@
 -- uses: pick_value_chart
-WITH judged AS (
+WITH checked AS (
     SELECT season,
            pick IS NULL OR team IS NULL OR position IS NULL AS has_gap,
            row_number() OVER (PARTITION BY season, round, pick, team, gsis_id, pfr_player_name, position, category,
@@ -16,5 +16,5 @@ WITH judged AS (
 SELECT season, count(*) AS row_count, count(*) FILTER (has_gap) AS incomplete, count(*) FILTER (is_copy) AS repeated,
        count(*) FILTER (has_other_slot) AS drafted_twice, count(*) FILTER (prices = 0) AS off_chart,
        count(*) FILTER (prices > 1 OR teams > 1 OR positions > 1) AS multiplied
-FROM judged
+FROM checked
 GROUP BY season

@@ -1,5 +1,5 @@
 WITH known AS (SELECT wins_team_abv FROM team_mapping_wins WHERE wins_team_abv IS NOT NULL),
-judged AS (
+checked AS (
     SELECT game_id,
            season IS NULL OR week IS NULL OR game_type IS NULL OR home_team IS NULL OR away_team IS NULL
                AS missing_field,
@@ -11,6 +11,6 @@ judged AS (
            row_number() OVER (PARTITION BY game_id, loaded_at) > 1 AS repeated
     FROM schedules)
 SELECT game_id, rule, count(*) AS row_count
-FROM judged UNPIVOT (broken FOR rule IN (missing_field, no_result, same_team, unknown_team, superseded, repeated))
+FROM checked UNPIVOT (broken FOR rule IN (missing_field, no_result, same_team, unknown_team, superseded, repeated))
 WHERE broken
 GROUP BY game_id, rule

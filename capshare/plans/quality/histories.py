@@ -16,7 +16,7 @@ TOTAL_TOLERANCE = 0.0005
 
 
 def total_mismatches(contracts: DataFrame) -> DataFrame:
-    """The contracts whose entries do not add up to their last summary entry. Each row is judged where it lies."""
+    """The contracts whose entries do not add up to their last summary entry. Each row is checked where it lies."""
     amount = "nanvl(entry.cap_number, CAST(NULL AS DOUBLE))"
     is_total = f"entry.team <=> '{TOTAL}'"
     stated = f"aggregate(cols, CAST(NULL AS DOUBLE), (seen, entry) -> if({is_total}, {amount}, seen))"

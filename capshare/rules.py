@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+import hashlib
+import json
+from dataclasses import asdict, dataclass
 
 # The team of the summary entry that closes a cap history.
 TOTAL = "Total"
@@ -22,7 +24,8 @@ class Rules:
     """Choices that shape the results. Every job that depends on one takes a ``rules`` argument.
 
     Attributes:
-        first_year, last_year: the seasons studied, inclusive.
+        first_year: the first season studied.
+        last_year: the last season studied.
         league_size: divides a share of one team's cap into a share of the league's.
         default_pick_value: the worth of a pick that the value chart does not list.
         team_aliases: pairs of a franchise's former name in the contract feed and its current one.
@@ -54,5 +57,11 @@ class Rules:
     def years(self) -> range:
         return range(self.first_year, self.last_year + 1)
 
+    @property
+    def fingerprint(self) -> str:
+        """A short name for these rules. Only departures from the defaults count, so adding a rule changes none."""
+        changed = {name: value for name, value in asdict(self).items() if value != getattr(STANDARD, name)}
+        return hashlib.sha256(json.dumps(changed, sort_keys=True).encode()).hexdigest()[:12]
+
 
 STANDARD = Rules()

@@ -21,7 +21,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from capshare.operators.joins import attach
+from capshare.rules import Rules
 from capshare.sources.files import Location
+from capshare.sources.tables import InputError
 
 # Once a reader would have to open this many commits, all but the oldest and largest are digested into one.
 LIVE_COMMITS = 32
@@ -37,13 +39,18 @@ class StoredTable:
 
 
 class TableStore:
-    """The tables kept in the folder ``path``. An instance sees the commits made before it was opened, and its own."""
+    """The tables kept in the folder ``path``. An instance sees the commits made before it was opened, and its own.
 
-    def __init__(self, spark: SparkSession, path: str, *tables: StoredTable) -> None:
+    Tables that depend on ``rules`` can only be reopened with the same ones; others would leave a mixture of the two.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, *tables: StoredTable, rules: Rules | None = None) -> None:
         self.spark, self.path = spark, path
         self.tables = {table.name: table for table in tables}
-        markers = (name.partition(".") for name in Location(spark, f"{path}/_log").names())
+        markers = [name.partition(".") for name in Location(spark, f"{path}/_log").names()]
         self._log = sorted((int(number), kind) for number, _, kind in markers if number.isdigit())
+        if rules is not None:
+            self._hold_to(rules, recorded=[fingerprint for name, _, fingerprint in markers if name == "rules"])
 
     def is_empty(self) -> bool:
         return not self._live_commits()
@@ -72,6 +79,12 @@ class TableStore:
         """Write each table out whole, as plain Parquet. Readers no longer look at the commits before it."""
         self._rewrite(self._live_commits(), "snapshot")
 
+    def _hold_to(self, rules: Rules, recorded: Sequence[str]) -> None:
+        if not recorded:
+            Location(self.spark, f"{self.path}/_log/rules.{rules.fingerprint}").create_marker()
+        elif rules.fingerprint not in recorded:
+            raise InputError(f"{self.path} was built with other rules; use those, or a new output folder")
+
     def _rewrite(self, numbers: Sequence[int], kind: str) -> None:
         with self._commit_as(kind) as commit:
             for table in self.tables.values():
@@ -94,8 +107,12 @@ class TableStore:
         """The complete commits that nothing stands in for. A digest stands in for all earlier ones but the oldest."""
         live: list[int] = []
         for number, kind in self._log:
-            if kind != "started":
-                live = [*{"snapshot": [], "digest": live[:1]}.get(kind, live), number]
+            if kind == "snapshot":
+                live = [number]
+            elif kind == "digest":
+                live = [live[0], number]
+            elif kind != "started":
+                live.append(number)
         return live
 
     def _resolve(self, table: StoredTable, commits: Sequence[int], matching: DataFrame | None = None) -> DataFrame:

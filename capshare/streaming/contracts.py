@@ -24,7 +24,7 @@ def stream_cap_charges(
 ) -> DataFrame:
     """Append each new cap charge once as contracts arrive, and put contracts without a history in a review folder."""
     output_dir = output_dir or scratch_folder(spark)
-    store = TableStore(spark, f"{output_dir}/live_cap_charges", CHARGES)
+    store = TableStore(spark, f"{output_dir}/live_cap_charges", CHARGES, rules=rules)
     contracts = stream_table(spark, data_dir, "contracts", pace.files_per_batch, CHARGE_FIELDS)
     charges = standard_charges(contracts, read_table(spark, data_dir, "contracts_position_mapping"), rules)
     for_review = without_history(stream_table(spark, data_dir, "contracts", pace.files_per_batch, ["year"]))

@@ -52,7 +52,7 @@ def stream_draft_board(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, pace: Pace = CATCH_UP, rules: Rules = STANDARD
 ) -> DataFrame:
     """Keep a live draft board: the picks and capital that each team has spent on each position."""
-    store = TableStore(spark, output_path(spark, output_dir, "live_draft_board"), BOARD)
+    store = TableStore(spark, output_path(spark, output_dir, "live_draft_board"), BOARD, rules=rules)
     picks = stream_table(spark, data_dir, "draft_picks", pace.files_per_batch)
     priced = price_picks(picks, pick_value_chart(spark, data_dir), *read_draft_lookups(spark, data_dir), rules)
     figures = ["count(*) AS picks", "sum(fs_val) AS draft_value", "min(pick) AS best_pick"]

@@ -58,7 +58,7 @@ def stream_standings(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, pace: Pace = CATCH_UP, rules: Rules = STANDARD
 ) -> DataFrame:
     """Keep the franchise standings current, letting a corrected or withdrawn result replace the earlier one."""
-    store = TableStore(spark, output_path(spark, output_dir, "live_standings"), GAMES, RECORDS)
+    store = TableStore(spark, output_path(spark, output_dir, "live_standings"), GAMES, RECORDS, rules=rules)
     teams = read_table(spark, data_dir, "team_mapping_wins")
     schedules = stream_table(spark, data_dir, "schedules", pace.files_per_batch)
     wait_for(start_merging(schedules, store, partial(merge_standings, teams=teams, rules=rules), pace))

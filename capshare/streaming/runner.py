@@ -28,10 +28,11 @@ STATE_SETTINGS = {
 class Pace:
     """How a stream takes in files.
 
+    By default it stops once it has caught up, and carries on from there when it is next run with the same output.
+
     Attributes:
         files_per_batch: the most files in one batch; by default, all that are waiting.
-        interval: look for new files this often, such as ``"1 minute"``, and never stop. By default a stream stops once
-            it has caught up, and carries on from there when it is next run with the same output folder.
+        interval: look for new files this often, such as ``"1 minute"``, and never stop.
     """
 
     files_per_batch: int | None = None

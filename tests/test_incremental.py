@@ -12,6 +12,7 @@ from capshare.incremental.games import games_store, games_upsert
 from capshare.incremental.ledger import ledger_incremental_merge, ledger_store, merge_into_ledger, stored_ledger
 from capshare.incremental.panel import refresh_team_panel
 from capshare.plans.cap.ledger import cap_ledger, read_cap_inputs
+from capshare.sources.tables import InputError
 from tests.awkward import awkward_tables
 from tests.support import (
     as_tuples,
@@ -83,6 +84,13 @@ def test_a_replayed_delivery_moves_no_figure(spark, whole, tmp_path):
     assert ledger_incremental_merge(spark, whole, str(tmp_path)).isEmpty()
 
 
+def test_a_stored_ledger_refuses_other_rules(spark, tmp_path):
+    for _ in range(2):
+        ledger_store(spark, str(tmp_path), Rules(first_year=2015))
+    with pytest.raises(InputError, match="other rules"):
+        ledger_store(spark, str(tmp_path), Rules())
+
+
 def test_a_refresh_replaces_its_seasons_and_touches_no_other(spark, whole, deliveries, tmp_path):
     def files_of(year: int) -> dict[Path, int]:
         return {path: path.stat().st_mtime_ns for path in (tmp_path / f"team_panel_by_year/year={year}").iterdir()}

@@ -17,6 +17,7 @@ from capshare.plans.cap.ledger import cap_ledger
 from capshare.plans.cap.players import approx_player_counts, count_from_sketches, player_sketches
 from capshare.plans.cap.spending import concentration
 from capshare.plans.contracts.audit import approx_guarantee_quantiles, audit_review_sample, sample_per_year
+from capshare.session import side_by_side
 from tests.awkward import SHARES, awkward_tables
 from tests.seasons import to_pandas
 from tests.support import as_tuples, assert_same_rows, csv_rows, defined_result, entry, read_inputs, write_inputs
@@ -111,9 +112,9 @@ def test_gini_is_the_mean_difference_over_all_pairs(spark):
 
 @pytest.mark.parametrize("job", [job for job in SUBJECTS["Models"] if job.__name__ not in defined_names()])
 def test_models_answer_without_nan_on_awkward_and_empty_input(spark, awkward, tmp_path, job):
-    for data_dir in (awkward, write_inputs(tmp_path)):
-        numbers = [value for row in job(spark, data_dir).collect() for value in row if isinstance(value, float)]
-        assert np.isfinite(numbers).all()
+    empty = write_inputs(tmp_path)
+    for rows in side_by_side(spark, lambda: job(spark, awkward).collect(), lambda: job(spark, empty).collect()):
+        assert np.isfinite([value for row in rows for value in row if isinstance(value, float)]).all()
 
 
 entries = st.builds(entry, st.sampled_from([2017, 2018]), st.sampled_from(["A", "B", None]), st.sampled_from(SHARES))

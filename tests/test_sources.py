@@ -2,12 +2,11 @@
 
 from __future__ import annotations
 
+from itertools import product
 from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
-from hypothesis import given, settings
-from hypothesis import strategies as st
 
 from capshare.plans.draft.charts import pick_value_chart
 from capshare.session import configured
@@ -18,15 +17,15 @@ from capshare.sources.store import StoredTable, TableStore
 from capshare.sources.tables import InputError, check_tables, read_lookups
 from tests.support import assert_same_rows, csv_rows
 
-TRICKY_CHARACTERS = " ,\"\\\n\r\t#'0aé😀 ﻿"
+TRICKY_CHARACTERS = " ,\"\\\n\r\t#'0aé😀\x00\x1f\x85\N{LINE SEPARATOR}\N{BYTE ORDER MARK}"
 TOTALS = StoredTable("totals", "key string, amount bigint", keys=["key"])
 EVENTS = StoredTable("events", "key string, amount bigint")
 
 
-@settings(max_examples=25, deadline=None, database=None, derandomize=True)
-@given(texts=st.lists(st.none() | st.text(TRICKY_CHARACTERS, max_size=6), min_size=20, max_size=60))
-def test_text_survives_csv(spark, tmp_path_factory, texts):
-    folder = tmp_path_factory.mktemp("csv")
+def test_every_short_text_of_tricky_characters_survives_csv(spark, tmp_path):
+    folder = tmp_path / "csv"
+    texts = [None, *("".join(text) for size in range(4) for text in product(TRICKY_CHARACTERS, repeat=size))]
+    texts += [TRICKY_CHARACTERS * 500, *map("".join, product('",\r\n', repeat=6))]
     rows = [(text, 2**62 + number, text) for number, text in enumerate(texts)]
     frame = spark.createDataFrame(rows, "first string, id bigint, last string")
     assert_same_rows(write_csv(frame, str(folder)), rows)

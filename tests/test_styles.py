@@ -93,6 +93,12 @@ def test_each_distinct_point_is_a_cluster_if_there_are_few(spark, distinct):
     assert set(to_pandas(styles.assign_clusters(to_spark(spark, rows), 4, seed=0))["cluster"]) == set(range(distinct))
 
 
+def test_far_outliers_do_not_leave_a_cluster_empty(spark):
+    rows = SEASONS.copy()
+    rows.loc[[3, 4], "cap_qb"] = [1e3, 1e6]
+    assert to_pandas(styles.assign_clusters(to_spark(spark, rows), 4, seed=0))["cluster"].nunique() == 4
+
+
 def test_clusters_on_the_sample(spark, samples, tmp_path):
     features = defined_result("team_season_features", f"{samples}/sf0.01").to_pandas()
     found = to_pandas(styles.allocation_clusters(spark, f"{samples}/sf0.01", str(tmp_path))).merge(features)
