@@ -7,8 +7,6 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-BROADCAST_ROWS = 100_000
-
 
 def attach(rows: DataFrame, other: DataFrame, on: Sequence[str] | Mapping[str, str], how: str = "left") -> DataFrame:
     """Join ``other`` to the rows, null matching null, and keep only the rows' copy of the keys.
@@ -24,11 +22,3 @@ def attach(rows: DataFrame, other: DataFrame, on: Sequence[str] | Mapping[str, s
     hidden = {name: f"_other_{name}" for name in keys.values()}
     condition = " AND ".join(f"`{own}` <=> `{hidden[theirs]}`" for own, theirs in keys.items())
     return rows.join(other.withColumnsRenamed(hidden), F.expr(condition), how).drop(*hidden.values())
-
-
-def broadcast_if_small(rows: DataFrame, limit: int = BROADCAST_ROWS) -> DataFrame:
-    """Count fixed-width rows, and mark them for broadcast if they are few.
-
-    For a small result that is cut from a large table, where the planner would go by the size of the table.
-    """
-    return F.broadcast(rows) if rows.count() <= limit else rows

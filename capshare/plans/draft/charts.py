@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from capshare.functions.html import cell_number, cell_text
 from capshare.functions.numeric import nan_to_null
 from capshare.operators.html_tables import body_rows, first_tables, table_cells
-from capshare.operators.joins import broadcast_if_small
 from capshare.operators.reshape import known, unpivot_groups
 from capshare.operators.skew import spread_over_cores
 from capshare.sources.schemas import chart_pairs
+from capshare.sources.scratch import materialize
 from capshare.sources.tables import read_table
 
 PAGES_TRIED_FIRST = 8
@@ -47,16 +47,12 @@ def newest_chart(pages: DataFrame) -> tuple[int | None, DataFrame]:
     """
     newest_first = pages.select("fetched_at", "page_id").orderBy(F.desc("fetched_at"), F.desc("page_id"))
     last_few = [page.page_id for page in newest_first.take(PAGES_TRIED_FIRST)]
-    page_id = _newest_page_with_chart(pages.where(F.col("page_id").isin(last_few)))
-    if page_id is None:
-        page_id = _newest_page_with_chart(pages)
-    chart = charts_on_pages(pages.where(F.col("page_id") == page_id)).select("pick", "fs_val")
-    return page_id, broadcast_if_small(chart)
-
-
-def _newest_page_with_chart(pages: DataFrame) -> int | None:
-    stamped = pages.selectExpr("struct(fetched_at, page_id) AS page", "html")
-    return charts_on_pages(stamped, "page").selectExpr("max(page).page_id").first()[0]
+    for candidates in (pages.where(F.col("page_id").isin(last_few)), pages):
+        stamped = candidates.selectExpr("struct(fetched_at, page_id) AS page", "html")
+        charts = materialize(charts_on_pages(stamped, "page"))
+        if (page_id := charts.selectExpr("max(page).page_id").first()[0]) is not None:
+            break
+    return page_id, charts.where(F.col("page.page_id") == page_id).select("pick", "fs_val")
 
 
 def _read_pages(spark: SparkSession, data_dir: str) -> DataFrame:

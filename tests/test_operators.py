@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from capshare.operators.components import connected_components
 from capshare.operators.edit_distance import join_within_distance
 from capshare.operators.html_tables import table_cells
-from capshare.operators.joins import attach, broadcast_if_small
+from capshare.operators.joins import attach
 from capshare.operators.ordering import describe_exactly, number_rows, rank_descending, running_total
 from capshare.operators.reshape import collapse_copies, restore_copies
 from capshare.operators.shares import remainder_by, sum_by, with_group_count
@@ -98,10 +98,10 @@ def test_a_lookup_matches_null_and_multiplies_by_repeated_keys(spark):
     assert_same_rows(attach(rows, lookup, {"label": "key"}), [("a", 1), ("a", 2), (None, 3), ("A", None)])
 
 
-@pytest.mark.parametrize("limit, is_broadcast", [(50, True), (49, False)])
-def test_a_side_is_broadcast_only_within_its_limit(spark, limit, is_broadcast):
-    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
-        joined = attach(spark.range(100), broadcast_if_small(spark.range(50), limit), ["id"])
+@pytest.mark.parametrize("lookup_rows, is_broadcast", [(50, True), (50_000, False)])
+def test_a_side_is_broadcast_only_within_the_size_limit(spark, lookup_rows, is_broadcast):
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "10k"}):
+        joined = attach(spark.range(100), spark.range(lookup_rows), ["id"])
         assert ("BroadcastHashJoin" in final_plan(joined)) == is_broadcast
 
 

@@ -17,7 +17,9 @@ from capshare.plans.cap.ledger import cap_ledger
 from capshare.plans.cap.players import approx_player_counts, count_from_sketches, player_sketches
 from capshare.plans.cap.spending import concentration
 from capshare.plans.contracts.audit import approx_guarantee_quantiles, audit_review_sample, sample_per_year
+from capshare.plans.draft.charts import newest_chart
 from capshare.session import side_by_side
+from capshare.sources.tables import read_table
 from tests.awkward import SHARES, awkward_tables
 from tests.seasons import to_pandas
 from tests.support import as_tuples, assert_same_rows, csv_rows, defined_result, entry, read_inputs, write_inputs
@@ -102,6 +104,13 @@ def test_every_row_is_either_clean_or_quarantined(spark, samples, tmp_path, job,
     assert Counter(map(repr, clean + quarantined)) == Counter(map(repr, read_inputs(f"{samples}/sf0.01")[feed]))
 
 
+def test_an_old_chart_is_used_if_many_newer_fetches_failed(spark, tmp_path):
+    charts = [{"html": f"<table><tr><th>Pick<th>Value<tr><td>1<td>{value}</table>"} for value in (100, 200)]
+    pages = read_table(spark, write_inputs(tmp_path, chart_pages=charts + [{"html": None}] * 20), "chart_pages")
+    page_id, chart = newest_chart(pages)
+    assert (page_id, as_tuples(chart)) == (1, [(1, 200.0)])
+
+
 def test_gini_is_the_mean_difference_over_all_pairs(spark):
     shares = np.array([0, 0, 0.01, 0.05, 0.05, 0.05, 0.05, 0.2, 0.3])
     rows = [(2017, "A", player, float(share)) for player, share in enumerate(shares)]
