@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 
 from capshare.functions.numeric import nan_to_null
 from capshare.incremental.deliveries import in_order_of_arrival
+from capshare.incremental.store import Commit, StoredTable, TableStore
 from capshare.operators.joins import attach
 from capshare.operators.ordering import latest_per_key
 from capshare.operators.reshape import known
 from capshare.session import side_by_side
 from capshare.sources.scratch import output_path
-from capshare.sources.store import Commit, StoredTable, TableStore
 from capshare.sources.tables import read_contracts
 
 _TERMS = "feed_row bigint, player string, position string, team string, year_signed int, guaranteed double"

@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from capshare.incremental.deliveries import in_order_of_arrival
+from capshare.incremental.store import Commit, StoredTable, TableStore
 from capshare.operators.joins import attach
 from capshare.plans.games.franchises import latest_deliveries
 from capshare.sources.schemas import schema_of
 from capshare.sources.scratch import output_path
-from capshare.sources.store import Commit, StoredTable, TableStore
 from capshare.sources.tables import read_table
 
 GAMES = StoredTable("games", schema_of("schedules"), keys=["game_id"])

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from capshare.incremental.deliveries import earlier_and_latest
+from capshare.incremental.store import Commit, StoredTable, TableStore
 from capshare.operators.joins import attach
 from capshare.operators.reshape import known, union_all
 from capshare.operators.shares import sum_by
@@ -28,7 +29,6 @@ from capshare.plans.cap.ledger import (
 )
 from capshare.rules import SHARE_TOLERANCE, STANDARD, Rules
 from capshare.sources.scratch import output_path, temporary_table
-from capshare.sources.store import Commit, StoredTable, TableStore
 
 # ``is_new`` and ``old_share`` tell what a row was before the commit that last wrote it.
 _SHARES = f"{CHARGE_SCHEMA}, num_positions bigint, cap_pct_team double, is_new boolean, old_share double"

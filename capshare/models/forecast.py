@@ -21,16 +21,11 @@ from capshare.session import side_by_side
 from capshare.sources.scratch import materialize
 from capshare.sources.sinks import export_csv
 
-HELD_OUT_YEARS = 2
 # The ridge penalties on standardised predictors that the season forecast chooses from, strongest first.
 FORECAST_PENALTIES = (100.0, 10.0, 3.0, 1.0, 0.3, 0.1, 0.03, 0.01)
 GAME_PENALTY = 0.00005
 
 
-def last_training_year(rules: Rules) -> int:
-    return rules.last_year - HELD_OUT_YEARS
-
-
 def forecast_seasons(features: DataFrame, rules: Rules = STANDARD) -> DataFrame:
     """A ridge forecast of each held-out team-season, from its shares and the team's season before.
 
@@ -45,7 +40,7 @@ def forecast_seasons(features: DataFrame, rules: Rules = STANDARD) -> DataFrame:
         .selectExpr("year", "team", "win_pct", *current, *(f"earlier.{name} AS last_{name}" for name in carried))
     )
     terms = [*current, *(f"last_{name}" for name in carried)]
-    is_training = F.col("year") <= last_training_year(rules)
+    is_training = F.col("year") <= rules.last_training_year
     years = moments_by(examples.where(is_training), [*terms, "win_pct"], "year")
 
     baseline = predicted = F.lit(None).cast("double")
@@ -107,7 +102,7 @@ def fit_logistic(rows: DataFrame, terms: Sequence[str], label: str, penalty: flo
 
 def predict_games(examples: DataFrame, rules: Rules = STANDARD) -> tuple[DataFrame, DataFrame]:
     """The home side's chance in each held-out game of ``game_examples``, and the coefficients behind it."""
-    is_training = F.col("year") <= last_training_year(rules)
+    is_training = F.col("year") <= rules.last_training_year
     estimates = fit_logistic(examples.where(is_training), CAP_SHARES, "home_won", GAME_PENALTY)
     chance = "double(NULL)" if estimates is None else f"1 / (1 + exp(-{linear_sql(estimates, CAP_SHARES)}))"
     predictions = examples.where(~is_training).selectExpr("game_id", "year", "home_won", f"{chance} AS home_win_prob")
@@ -118,7 +113,7 @@ def predict_games(examples: DataFrame, rules: Rules = STANDARD) -> tuple[DataFra
 def season_win_forecast(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, rules: Rules = STANDARD
 ) -> DataFrame:
-    """Forecast the last two seasons from each team's allocation and its season before, and write the errors."""
+    """Forecast the held-out seasons from each team's allocation and its season before, and write the errors."""
     forecasts = forecast_seasons(all_features(spark, data_dir, rules), rules)
     errors = forecasts.selectExpr(
         "count(*) AS test_rows",
@@ -132,7 +127,7 @@ def season_win_forecast(
 def game_win_model(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, rules: Rules = STANDARD
 ) -> DataFrame:
-    """Predict the last two seasons' games from the teams' cap allocations, and write the model and its log loss."""
+    """Predict the held-out seasons' games from the teams' cap allocations, and write the model and its log loss."""
     allocations = cap_allocations(player_shares(spark, data_dir, rules))
     examples = materialize(game_examples(played_games(spark, data_dir, rules=rules), allocations))
     predictions, coefficients = predict_games(examples, rules)

@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from capshare.functions.numeric import clip, nan_to_null
-from capshare.models.forecast import last_training_year
 from capshare.models.least_squares import fit_ridge, linear_sql
 from capshare.operators.moments import Moments, moments
 from capshare.operators.reshape import known
@@ -56,7 +55,7 @@ def share_moments(examples: DataFrame) -> Moments:
 def estimate_shares(contracts: DataFrame, rules: Rules = STANDARD) -> DataFrame:
     """Predictions for the contracts without a history (role ``imputed``) and for held-out ones (role ``test``)."""
     examples = first_year_shares(contracts, rules)
-    is_training = f"year_signed <= {last_training_year(rules)}"
+    is_training = f"year_signed <= {rules.last_training_year}"
     training = share_moments(examples.where(is_training))
     estimate = linear_sql(fit_ridge(training, 0.0), list(PREDICTORS)) if training.n else "double(NULL)"
     return examples.where(f"cols IS NULL OR (NOT {is_training} AND actual IS NOT NULL)").select(

@@ -16,7 +16,7 @@ from capshare.sources.tables import read_table
 
 LEAGUE_PANEL = "capital_by_position_year"
 TEAM_PANEL = "capital_by_position_team_year"
-DRAFT_SHARES = ("draft_pct_lg", "draft_pct_team")
+DRAFT_COLUMNS = ("draft_pct_lg", "draft_pct_team")
 
 
 def league_cap_shares(cells: DataFrame, rules: Rules = STANDARD) -> DataFrame:
@@ -40,7 +40,7 @@ def team_draft_shares(priced: DataFrame) -> DataFrame:
     """The shares of the league's and the team's draft capital per year, position and ``team_id``."""
     cells = with_league_total(draft_cells(priced), priced)
     shares = cells.withColumn("draft_pct_lg", F.expr("try_divide(draft_value, total_league_draft_value)"))
-    return sum_by(shares, ["year", "position", "team_id"], *DRAFT_SHARES)
+    return sum_by(shares, ["year", "position", "team_id"], *DRAFT_COLUMNS)
 
 
 def league_panel(cells: DataFrame, priced: DataFrame, rules: Rules = STANDARD) -> DataFrame:
@@ -57,8 +57,8 @@ def team_panel(cells: DataFrame, priced: DataFrame, teams: DataFrame, rules: Rul
     team_ids = teams.select("cap_team", "team_id").distinct()
     cap = attach(team_cap_shares(cells, rules), team_ids, {"team": "cap_team"})
     paired = team_draft_shares(priced).join(cap, ["year", "position", "team_id"], "full")
-    columns = ["year", "position", *DRAFT_SHARES, "team", "cap_pct_team", "cap_pct_lg", "team_id"]
-    return paired.fillna(0.0, list(DRAFT_SHARES)).select(*columns)
+    columns = ["year", "position", *DRAFT_COLUMNS, "team", "cap_pct_team", "cap_pct_lg", "team_id"]
+    return paired.fillna(0.0, list(DRAFT_COLUMNS)).select(*columns)
 
 
 def export_league_panel(panel: DataFrame, output_dir: str | None) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from capshare.operators.shares import with_group_total
-from capshare.plans.panels.capital import DRAFT_SHARES, TEAM_PANEL, capital_by_position_team_year
+from capshare.plans.panels.capital import DRAFT_COLUMNS, TEAM_PANEL, capital_by_position_team_year
 from capshare.rules import STANDARD, VDU, Rules
 from capshare.sources.csv import read_csv_inferring
 from capshare.sources.scratch import scratch_folder
@@ -30,7 +30,7 @@ def position_vs_rest(
     """
     panel = read_csv_inferring(spark, f"{export_dir}/{TEAM_PANEL}", text_columns=["team", "position"])
     # A column without values is inferred as text.
-    kinds = {"year": "int", **dict.fromkeys([*DRAFT_SHARES, "cap_pct_team", "cap_pct_lg"], "double")}
+    kinds = {"year": "int", **dict.fromkeys([*DRAFT_COLUMNS, "cap_pct_team", "cap_pct_lg"], "double")}
     typed = panel.withColumns({name: F.col(name).cast(kind) for name, kind in kinds.items()})
     bars = compare_with_rest(typed, year, position).orderBy(F.asc_nulls_last("team"))
     return export_csv(bars, output_dir, "position_vs_rest")

@@ -34,6 +34,7 @@ class Rules:
         audit_skip_year: the signing year whose contracts are too new to have a history.
         split_within_team: split a player's charges within each team, not across all teams that paid them that year.
         drop_unplayed: leave games without a result out of the standings by abbreviation, instead of calling them ties.
+        held_out_years: how many of the last seasons predictions are tested on, and never trained on.
     """
 
     first_year: int = 2013
@@ -46,6 +47,7 @@ class Rules:
     audit_skip_year: int = 2025
     split_within_team: bool = False
     drop_unplayed: bool = False
+    held_out_years: int = 2
 
     def __post_init__(self) -> None:
         if not 1000 <= self.first_year <= self.last_year <= 9999:
@@ -57,6 +59,10 @@ class Rules:
     def years(self) -> range:
         return range(self.first_year, self.last_year + 1)
 
+    @property
+    def last_training_year(self) -> int:
+        return self.last_year - self.held_out_years
+
     @property
     def fingerprint(self) -> str:
         """A short name for these rules. Only departures from the defaults count, so adding a rule changes none."""

@@ -8,11 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from capshare.incremental.ledger import TEAMS, ledger_store, merge_into_ledger
+from capshare.incremental.store import StoredTable, TableStore
 from capshare.plans.cap.ledger import CHARGE_FIELDS, CHARGE_SCHEMA, standard_charges
 from capshare.plans.contracts.audit import without_history
 from capshare.rules import SHARE_TOLERANCE, STANDARD, Rules
 from capshare.sources.scratch import output_path, scratch_folder
-from capshare.sources.store import StoredTable, TableStore
 from capshare.sources.tables import read_table, stream_table
 from capshare.streaming.runner import CATCH_UP, Pace, first_sightings, start_merging, wait_for
 

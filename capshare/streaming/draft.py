@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from capshare.functions.numeric import nan_to_null
+from capshare.incremental.store import Commit, StoredTable, TableStore
 from capshare.operators.joins import attach
 from capshare.operators.reshape import known, union_all
 from capshare.plans.draft.capital import price_picks, read_draft_lookups
@@ -14,7 +15,6 @@ from capshare.plans.draft.returns import PICK_KEY, identified_picks
 from capshare.rules import STANDARD, Rules
 from capshare.session import side_by_side
 from capshare.sources.scratch import output_path
-from capshare.sources.store import Commit, StoredTable, TableStore
 from capshare.sources.tables import stream_table
 from capshare.streaming.runner import CATCH_UP, Pace, start_merging, wait_for
 

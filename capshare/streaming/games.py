@@ -8,11 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from capshare.incremental.games import GAMES, merge_games
+from capshare.incremental.store import Commit, StoredTable, TableStore
 from capshare.operators.reshape import known
 from capshare.plans.games.franchises import TALLIES, franchise_games, tally, with_win_pct
 from capshare.rules import STANDARD, Rules
 from capshare.sources.scratch import output_path, temporary_table
-from capshare.sources.store import Commit, StoredTable, TableStore
 from capshare.sources.tables import read_table, stream_table
 from capshare.streaming.runner import CATCH_UP, Pace, first_sightings, start_merging, wait_for
 

@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from capshare.incremental.store import Commit, TableStore
 from capshare.session import configured
-from capshare.sources.store import Commit, TableStore
 
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (

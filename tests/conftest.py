@@ -7,8 +7,8 @@ import os
 import pytest
 
 from capshare.session import build_session
-
-pytest.register_assert_rewrite("tests.support")
+from tests.awkward import awkward_tables
+from tests.support import write_inputs
 
 
 @pytest.fixture(scope="session")
@@ -28,3 +28,8 @@ def spark(tmp_path_factory):
 def samples() -> str:
     """The folder that holds the sample data sets, one input folder for each size."""
     return os.environ["TEST_DATA_DIR"]
+
+
+@pytest.fixture(scope="session")
+def awkward(tmp_path_factory) -> str:
+    return write_inputs(tmp_path_factory.mktemp("awkward"), **awkward_tables(seed=4))

@@ -1,4 +1,4 @@
-"""Jobs whose results SQL cannot state exactly, the tables that checks write, and laws that hold for any input."""
+"""Sketches and samples stay within their error bounds."""
 
 from __future__ import annotations
 
@@ -6,28 +6,12 @@ from collections import Counter
 
 import numpy as np
 import pandas as pd
-import pyarrow.parquet as pq
 import pytest
-from hypothesis import given, settings
-from hypothesis import strategies as st
 
-from capshare.definitions import defined_names
-from capshare.jobs import JOBS, SUBJECTS
-from capshare.plans.cap.ledger import cap_ledger
 from capshare.plans.cap.players import approx_player_counts, count_from_sketches, player_sketches
-from capshare.plans.cap.spending import concentration
 from capshare.plans.contracts.audit import approx_guarantee_quantiles, audit_review_sample, sample_per_year
-from capshare.plans.draft.charts import newest_chart
-from capshare.session import side_by_side
-from capshare.sources.tables import read_table
-from tests.awkward import SHARES, awkward_tables
 from tests.seasons import to_pandas
-from tests.support import as_tuples, assert_same_rows, csv_rows, defined_result, entry, read_inputs, write_inputs
-
-
-@pytest.fixture(scope="module")
-def awkward(tmp_path_factory) -> str:
-    return write_inputs(tmp_path_factory.mktemp("awkward"), **awkward_tables(seed=4))
+from tests.support import as_tuples, assert_same_rows, csv_rows, defined_result, read_inputs
 
 
 @pytest.fixture(params=["sample", "awkward"])
@@ -86,56 +70,3 @@ def test_the_review_sample_is_uniform_and_repeatable(spark):
     first, again, other = (set(as_tuples(sample_per_year(layout, 5, seed))) for layout, seed in cases)
     assert first == again != other
     assert np.bincount([row[2] % 20 for row in first]) == pytest.approx(np.full(20, 500), rel=0.15)
-
-
-@pytest.mark.parametrize(
-    "job, feed",
-    [
-        ("contract_feed_validation", "contracts"),
-        ("game_feed_validation", "schedules"),
-        ("draft_feed_validation", "draft_picks"),
-    ],
-)
-def test_every_row_is_either_clean_or_quarantined(spark, samples, tmp_path, job, feed):
-    JOBS[job](spark, f"{samples}/sf0.01", str(tmp_path))
-    clean = pq.read_table(tmp_path / f"checked_{feed}/verdict=clean").to_pylist()
-    quarantined = pq.read_table(tmp_path / f"checked_{feed}/verdict=quarantine").to_pylist()
-    assert not any([row.pop("broken_rules") for row in clean]) and all([row.pop("broken_rules") for row in quarantined])
-    assert Counter(map(repr, clean + quarantined)) == Counter(map(repr, read_inputs(f"{samples}/sf0.01")[feed]))
-
-
-def test_an_old_chart_is_used_if_many_newer_fetches_failed(spark, tmp_path):
-    charts = [{"html": f"<table><tr><th>Pick<th>Value<tr><td>1<td>{value}</table>"} for value in (100, 200)]
-    pages = read_table(spark, write_inputs(tmp_path, chart_pages=charts + [{"html": None}] * 20), "chart_pages")
-    page_id, chart = newest_chart(pages)
-    assert (page_id, as_tuples(chart)) == (1, [(1, 200.0)])
-
-
-def test_gini_is_the_mean_difference_over_all_pairs(spark):
-    shares = np.array([0, 0, 0.01, 0.05, 0.05, 0.05, 0.05, 0.2, 0.3])
-    rows = [(2017, "A", player, float(share)) for player, share in enumerate(shares)]
-    found = concentration(spark.createDataFrame(rows, "year int, team string, otc_id bigint, cap_pct_team double"))
-    gini = np.abs(shares[:, None] - shares).sum() / (2 * 9 * 0.71)
-    assert_same_rows(found, [(2017, "A", 9, 0.71, 0.65 / 0.71, ((shares / 0.71) ** 2).sum(), gini)])
-
-
-@pytest.mark.parametrize("job", [job for job in SUBJECTS["Models"] if job.__name__ not in defined_names()])
-def test_models_answer_without_nan_on_awkward_and_empty_input(spark, awkward, tmp_path, job):
-    empty = write_inputs(tmp_path)
-    for rows in side_by_side(spark, lambda: job(spark, awkward).collect(), lambda: job(spark, empty).collect()):
-        assert np.isfinite([value for row in rows for value in row if isinstance(value, float)]).all()
-
-
-entries = st.builds(entry, st.sampled_from([2017, 2018]), st.sampled_from(["A", "B", None]), st.sampled_from(SHARES))
-contracts = st.fixed_dictionaries(
-    {"otc_id": st.none() | st.integers(1, 3), "player": st.text("ab", max_size=1), "cols": st.lists(entries)}
-)
-
-
-@settings(max_examples=8, deadline=None, database=None, derandomize=True)
-@given(rows=st.lists(contracts, min_size=3, max_size=12))
-def test_the_ledger_balances_and_ignores_repeats_and_order(spark, tmp_path_factory, rows):
-    once = cap_ledger(spark, write_inputs(tmp_path_factory.mktemp("once"), contracts=rows))
-    twice = cap_ledger(spark, write_inputs(tmp_path_factory.mktemp("twice"), contracts=rows[::-1] * 2))
-    assert_same_rows(once, twice)
-    assert np.allclose(to_pandas(once).groupby(["year", "team"])["cap_pct_team"].sum(), 1)

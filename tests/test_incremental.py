@@ -100,6 +100,10 @@ def test_a_refresh_replaces_its_seasons_and_touches_no_other(spark, whole, deliv
 
     refresh_team_panel(spark, deliveries[0], str(tmp_path), seasons=(2016, 2017, 2018))
     untouched = files_of(2017)
+    # What a refresh that stopped halfway leaves behind. The file is made up, and deliberately not valid Parquet.
+    abandoned = tmp_path / "team_panel_by_year/.spark-staging-stopped/year=2023"
+    abandoned.mkdir(parents=True)
+    (abandoned / "part-0.parquet").write_text("half written")
     for _ in range(2):
         stored = refresh_team_panel(spark, whole, str(tmp_path), seasons=(2016, 2018, 2023))
         assert_same_rows(stored, rows_of(deliveries[0], 2017) + rows_of(whole, 2016, 2018, 2023))

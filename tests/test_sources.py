@@ -8,12 +8,12 @@ from types import SimpleNamespace
 
 import pytest
 
+from capshare.incremental import store as store_module
+from capshare.incremental.store import StoredTable, TableStore
 from capshare.plans.draft.charts import pick_value_chart
 from capshare.session import configured
-from capshare.sources import store as store_module
 from capshare.sources.csv import read_csv_inferring, write_csv
 from capshare.sources.scratch import materialize, scratch_folder, temporary_table
-from capshare.sources.store import StoredTable, TableStore
 from capshare.sources.tables import InputError, check_tables, read_lookups
 from tests.support import assert_same_rows, csv_rows
 

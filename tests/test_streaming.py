@@ -7,9 +7,9 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
+from capshare.incremental.store import TableStore
 from capshare.jobs import SUBJECTS
 from capshare.sources.schemas import FEEDS
-from capshare.sources.store import TableStore
 from capshare.streaming.draft import BOARD, stream_draft_board
 from capshare.streaming.runner import STATE_SETTINGS, Pace
 from tests.awkward import awkward_tables
