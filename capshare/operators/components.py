@@ -1,68 +1,99 @@
-"""Connected components by random contraction.
+"""Connected components by contraction.
 
-In each step, every node joins whichever of itself and its neighbours has the least hash. That shrinks a graph by a
-constant factor whatever its shape, so a long chain takes logarithmically many steps, and a node with very many
-neighbours is just an aggregate. Once the remaining edges are counted to be few, one task finishes them. See Lacki,
-Mirrokni and Wlodarczyk, "Connected Components at Scale via Local Contractions" (2018).
+In each step, every task merges the edges that it holds into stars, and every node then joins the best centre that any
+task offers it. The edges that remain between centres are the next step's graph, until there are none. After the first
+step the best centre is that with the least hash, which shrinks a graph by a constant factor whatever its shape: a long
+chain takes logarithmically many steps, and a node with very many neighbours is just an aggregate. See Lacki, Mirrokni
+and Wlodarczyk, "Connected Components at Scale via Local Contractions" (2018).
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from functools import partial
+from itertools import islice
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from capshare.operators.joins import attach
-from capshare.operators.reshape import unpivot_groups
 from capshare.session import ship_with_tasks
-from capshare.sources.scratch import materialize
+from capshare.sources.scratch import materialize, release
 
 ship_with_tasks(__name__)
 
-EDGES_PER_TASK = 250_000
+# A task merges this many Arrow batches of edges at a time, which bounds its memory however large its partition is.
+BATCHES_AT_ONCE = 50
 
 
-def connected_components(edges: DataFrame, one: str, other: str, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
+def connected_components(edges: DataFrame, one: str, other: str) -> DataFrame:
     """Each ``node`` that has an edge to another, with the least node of its ``component``."""
-    links = _simple_graph(edges, one, other)
-    steps: list[DataFrame] = []
-    while links.count() > edges_per_task:
-        parents = _choose_parents(links, seed=len(steps))
-        steps.append(parents)
-        for end in ("low", "high"):
-            links = attach(links, parents.withColumnRenamed("component", f"{end}_parent"), {end: "node"})
-        links = _simple_graph(links, "low_parent", "high_parent")
+    labels, links = _contract(_simple_graph(edges, one, other), step=0)
+    steps = [labels]
+    while not links.isEmpty():
+        labels, links = _contract(links, step=len(steps))
+        steps.append(labels)
+    release(links)
+    if len(steps) == 1:
+        return labels
 
-    kind = dict(links.dtypes)["low"]
-    labels = links.groupBy().applyInPandas(_label_in_memory, f"node {kind}, component {kind}")
-    if not steps:
-        return materialize(labels)
-    for parents in reversed(steps):
-        joined = attach(parents, labels.withColumnRenamed("component", "root"), {"component": "node"})
-        labels = materialize(joined.selectExpr("node", "coalesce(root, component) AS component"))
+    for earlier in reversed(steps[1:-1]):
+        labels = _follow(earlier, labels)
+    # The least node of a component is a centre of the first step, so it is enough to look among those.
     least = labels.groupBy("component").agg(F.min("node").alias("least"))
-    return materialize(attach(labels, least, ["component"]).selectExpr("node", "least AS component"))
+    renamed = materialize(attach(labels, least, ["component"]).selectExpr("node", "least AS component"))
+    release(labels)
+    return _follow(steps[0], renamed)
+
+
+def least_connected(one: np.ndarray, other: np.ndarray, nodes: int) -> np.ndarray:
+    """For each of the nodes 0, 1, ... of a graph in memory, the least node that its edges lead to.
+
+    The greater root of every edge is hooked under the lesser and the trees are flattened, until each edge has one root.
+    """
+    root = np.arange(nodes)
+    while (root[one] != root[other]).any():
+        np.minimum.at(root, np.maximum(root[one], root[other]), np.minimum(root[one], root[other]))
+        while (root != root[root]).any():
+            root = root[root]
+    return root
 
 
 def _simple_graph(edges: DataFrame, one: str, other: str) -> DataFrame:
     ends = f"least({one}, {other}) AS low", f"greatest({one}, {other}) AS high"
-    return materialize(edges.where(f"{one} != {other}").selectExpr(*ends).distinct())
+    return edges.where(f"{one} != {other}").selectExpr(*ends).distinct()
 
 
-def _choose_parents(links: DataFrame, seed: int) -> DataFrame:
-    luckier = f"if(xxhash64({seed}, low) <= xxhash64({seed}, high), low, high)"
-    offers = unpivot_groups(links, [("low", luckier), ("high", luckier)], ["node", "offer"])
-    return materialize(offers.groupBy("node").agg(F.expr(f"min_by(offer, xxhash64({seed}, offer)) AS component")))
+def _contract(links: DataFrame, step: int) -> tuple[DataFrame, DataFrame]:
+    """The centre that each node joins, and the links between different centres. The given links are released."""
+    kind = dict(links.dtypes)["low"]
+    stars = materialize(links.mapInPandas(partial(_stars, step=step), f"node {kind}, centre {kind}, luck long"))
+    labels = materialize(stars.groupBy("node").agg(F.expr("min(struct(luck, centre)).centre AS component")))
+    moved = stars.where("node != centre")
+    for end in ("node", "centre"):
+        moved = attach(moved, labels.withColumnRenamed("component", f"{end}_joins"), {end: "node"})
+    remaining = materialize(_simple_graph(moved, "node_joins", "centre_joins"))
+    release(links, stars)
+    return labels, remaining
 
 
-def _label_in_memory(links: pd.DataFrame) -> pd.DataFrame:
-    """Hook the greater root of every edge under the lesser and flatten the trees, until each edge has one root."""
-    ends, nodes = pd.factorize(pd.concat([links["low"], links["high"]]), sort=True)
-    low, high = ends.reshape(2, -1)
-    root = np.arange(len(nodes))
-    while (root[low] != root[high]).any():
-        np.minimum.at(root, np.maximum(root[low], root[high]), np.minimum(root[low], root[high]))
-        while (root != root[root]).any():
-            root = root[root]
-    return pd.DataFrame({"node": nodes, "component": nodes[root]})
+def _stars(batches: Iterator[pd.DataFrame], step: int) -> Iterator[pd.DataFrame]:
+    while held := list(islice(batches, BATCHES_AT_ONCE)):
+        links = pd.concat(held)
+        ends, nodes = pd.factorize(pd.concat([links["low"], links["high"]]), sort=True)
+        luck = np.zeros(len(nodes), np.int64)
+        if step:
+            luck = pd.util.hash_array(pd.util.hash_array(nodes.to_numpy()) + np.uint64(step)).view(np.int64)
+        order = np.argsort(luck, kind="stable")
+        centres = order[least_connected(*np.argsort(order)[ends].reshape(2, -1), len(nodes))]
+        yield pd.DataFrame({"node": nodes[order], "centre": nodes[centres], "luck": luck[centres]})
+
+
+def _follow(labels: DataFrame, later: DataFrame) -> DataFrame:
+    """Replace each label by the one that it was given later, and release both tables."""
+    joined = attach(labels, later.withColumnRenamed("component", "root"), {"component": "node"})
+    followed = materialize(joined.selectExpr("node", "coalesce(root, component) AS component"))
+    release(labels, later)
+    return followed

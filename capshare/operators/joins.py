@@ -7,6 +7,9 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+BROADCAST_BYTES = 32 << 20
+_ROW_OVERHEAD_BYTES = 32
+
 
 def attach(rows: DataFrame, other: DataFrame, on: Sequence[str] | Mapping[str, str], how: str = "left") -> DataFrame:
     """Join ``other`` to the rows, null matching null, and keep only the rows' copy of the keys.
@@ -22,3 +25,27 @@ def attach(rows: DataFrame, other: DataFrame, on: Sequence[str] | Mapping[str, s
     hidden = {name: f"_other_{name}" for name in keys.values()}
     condition = " AND ".join(f"`{own}` <=> `{hidden[theirs]}`" for own, theirs in keys.items())
     return rows.join(other.withColumnsRenamed(hidden), F.expr(condition), how).drop(*hidden.values())
+
+
+def broadcast_if_small(table: DataFrame, max_bytes: int = BROADCAST_BYTES) -> DataFrame:
+    """Measure a stored table, and mark it for broadcast if it is small; a larger one is left to be shuffled.
+
+    This is for joins whose other side is so wide that it is worth a job to know, before any of it is shuffled.
+    """
+    size = table.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))) + _ROW_OVERHEAD_BYTES)).first()[0]
+    return F.broadcast(table) if (size or 0) <= max_bytes else table
+
+
+def only_keys(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
+    """The rows whose key is in a stored table. Null matches null."""
+    return _filter_by_keys(rows, table, key, "left_semi")
+
+
+def without_keys(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
+    """The rows whose key is not in a stored table. Null matches null."""
+    return _filter_by_keys(rows, table, key, "left_anti")
+
+
+def _filter_by_keys(rows: DataFrame, table: DataFrame, key: str, how: str) -> DataFrame:
+    keys = broadcast_if_small(table.select(key)).alias("listed")
+    return rows.alias("given").join(keys, F.expr(f"given.`{key}` <=> listed.`{key}`"), how)

@@ -24,9 +24,9 @@ def find_hot_keys(rows: DataFrame, key: str, min_rows: int = HOT_KEY_ROWS) -> Co
 
 
 def spread_over_cores(scan: DataFrame, key: str) -> DataFrame:
-    """Deal out a table that has fewer files than there are cores, ahead of costly work per row.
+    """Deal out a table whose scan has fewer partitions than there are cores, ahead of costly work per row.
 
-    A large table has files enough and is returned as it is.
+    A large table has partitions enough, in however few files, and is returned as it is.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores, key) if len(scan.inputFiles()) < cores else scan
+    return scan.repartition(cores, key) if scan.rdd.getNumPartitions() < cores else scan

@@ -1,20 +1,20 @@
 """Scratch space that every executor can reach and that outlives the loss of any of them.
 
-It lies under ``spark.checkpoint.dir``. Only a local session may do without that setting: on a cluster, a temporary
-folder would exist on just one machine.
+It lies under ``spark.checkpoint.dir``, or in the warehouse where that is not set. Both are shared on a cluster.
 """
 
 from __future__ import annotations
 
-import re
-import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
 from capshare.sources.files import TemporaryFolder
 
+_FOLDER_OF: WeakKeyDictionary[DataFrame, TemporaryFolder] = WeakKeyDictionary()
+
 
 def scratch_folder(spark: SparkSession) -> str:
     """The path of a new folder that lasts as long as the application."""
@@ -30,30 +30,32 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once, into a scratch table, and return that table.
 
     This cuts the lineage, gives every later reader the very same floating-point sums, and lets the planner choose
-    join strategies from the table's true size.
+    join strategies from the table's true size. The table lasts until it is released or the application ends.
     """
-    return _write_into(_new_folder(rows.sparkSession), rows)
+    folder = _new_folder(rows.sparkSession)
+    rows.write.parquet(f"{folder.path}/rows")
+    table = rows.sparkSession.read.schema(rows.schema).parquet(f"{folder.path}/rows")
+    _FOLDER_OF[table] = folder
+    return table
+
+
+def release(*tables: DataFrame) -> None:
+    """Free tables that ``materialize`` returned and that nothing will read again. Other DataFrames are left alone."""
+    for table in tables:
+        if folder := _FOLDER_OF.pop(table, None):
+            folder.remove()
 
 
 @contextmanager
 def temporary_table(rows: DataFrame) -> Iterator[DataFrame]:
     """``materialize`` for the length of a block, so that a job which runs for months does not pile up tables."""
-    folder = _new_folder(rows.sparkSession)
+    table = materialize(rows)
     try:
-        yield _write_into(folder, rows)
+        yield table
     finally:
-        folder.remove()
+        release(table)
 
 
 def _new_folder(spark: SparkSession) -> TemporaryFolder:
-    context = spark.sparkContext
-    if shared := spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir():
-        return TemporaryFolder(spark, shared)
-    if re.fullmatch(r"local(\[.*\])?", context.master):
-        return TemporaryFolder(spark, f"file://{tempfile.gettempdir()}")
-    raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-
-
-def _write_into(folder: TemporaryFolder, rows: DataFrame) -> DataFrame:
-    rows.write.parquet(f"{folder.path}/rows")
-    return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder.path}/rows")
+    shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    return TemporaryFolder(spark, shared or spark.conf.get("spark.sql.warehouse.dir"))
