@@ -1,0 +1,186 @@
+"""Finding credentials in texts, and telling live ones from examples by who else in the corpus has them.
+
+A real credential belongs to one owner, whereas an example from some documentation turns up under many. So candidates
+are found by pattern, and their hashes are counted by distinct repositories and owners over the whole corpus. The
+candidates themselves never leave the task that found them.
+"""
+
+from __future__ import annotations
+
+import hashlib
+import math
+import re
+from collections import Counter
+from collections.abc import Iterator
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+import xxhash
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from capshare.llm.arrays import text_slices
+from capshare.llm.tables import read_documents
+from capshare.operators.joins import attach, broadcast_if_small
+from capshare.session import ship_with_tasks
+from capshare.sources.scratch import materialize
+
+ship_with_tasks(__name__)
+
+
+class Detector(NamedTuple):
+    """The candidate is the pattern's group, or without one its whole match, if it has ``shortest`` characters."""
+
+    kind: str
+    pattern: str
+    shortest: int = 0
+
+
+# Always reported. The patterns here and below are valid for both Python and RE2.
+BASE_DETECTORS = (
+    Detector("assign", r"""(?i:password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", 12),
+    Detector("access", r"AKIA[A-Z0-9]{14,}"),
+    Detector("hex", r"[0-9a-f]{16,}"),
+)
+# Too loose to be trusted alone, so reported only where the corpus shows the candidate to be live.
+LOOSE_DETECTORS = (
+    Detector("vendor", r"\b(?:gh[pousr]_|github_pat_|glpat-|xox[abprs]-|[rs]k_live_|sk-|AIza|hf_|npm_)[\w-]{20,}"),
+    Detector("jwt", r"\beyJ[\w-]{8,}\.eyJ[\w-]{8,}\.[\w-]{16,}"),
+    Detector("bearer", r"\b(?:Bearer|Basic) +([A-Za-z0-9+/_.=-]{20,})"),
+    Detector("url", r"://[^\s/:@]+:([^\s/@]{8,})@"),
+    Detector("key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----([A-Za-z0-9+/=\s]{32,})"),
+)
+DETECTORS = BASE_DETECTORS + LOOSE_DETECTORS
+
+# Words that mark a value as a stand-in.
+_PLACEHOLDER = re.compile(r"example|sample|dummy|placeholder|change_?me|your[_-]|redacted|x{6}|0{8}|12345678", re.I)
+# Bits per character below which a value is too monotonous to have been generated or chosen as a secret.
+_LEAST_ENTROPY = 2.0
+# The seed of Spark's own xxhash64, by which a finding is tied to its text as well as its id.
+_SPARK_HASH_SEED = 42
+
+_CANDIDATE = pa.schema({
+    "row": pa.int64(),
+    "text_hash": pa.uint64(),
+    "detector": pa.int32(),
+    "start": pa.int32(),
+    "end": pa.int32(),
+    "secret_hash": pa.binary(),
+    "plausible": pa.bool_(),
+})
+
+
+def find_secrets(
+    docs: DataFrame, owner: str = "source", repository: str = "doc_id", wide_owners: int = 3, wide_repositories: int = 5
+) -> DataFrame:
+    """One row per finding: ``doc_id``, ``text_hash``, ``kind``, ``start`` and ``end`` in code points, and ``verdict``.
+
+    ``n_owners`` and ``n_repositories`` count who has the same value anywhere in ``docs``. The verdict is ``example`` if
+    both reach their ``wide_`` limit, else ``placeholder`` if the value does not look like a secret, else ``live``.
+    Matches of one kind do not overlap, but those of different kinds may. A null text has no findings. Null is one
+    owner, repository or id like any other, and a repeated row counts once. Other columns are ignored.
+    """
+    texts = docs.select(
+        "doc_id", F.xxhash64(owner).alias("owner"), F.xxhash64(owner, repository).alias("repository"), "text"
+    )
+    place = ["doc_id", "text_hash", "detector", "start", "end"]
+    found = "text_hash long, detector int, start int, end int, secret_hash binary, plausible boolean"
+    candidates = materialize(texts.mapInArrow(_candidates, f"{texts.drop('text').schema.toDDL()}, {found}"))
+    spread = candidates.groupBy("secret_hash").agg(
+        F.count_distinct("owner").alias("n_owners"), F.count_distinct("repository").alias("n_repositories")
+    )
+    wide = (F.col("n_owners") >= wide_owners) & (F.col("n_repositories") >= wide_repositories)
+    judged = attach(candidates.select(*place, "secret_hash", "plausible").distinct(), spread, ["secret_hash"]).select(
+        *place,
+        F.lit([detector.kind for detector in DETECTORS])[F.col("detector")].alias("kind"),
+        "n_owners",
+        "n_repositories",
+        F.when(wide, "example").when(F.col("plausible"), "live").otherwise("placeholder").alias("verdict"),
+    )
+    return judged.where(f"detector < {len(BASE_DETECTORS)} OR verdict = 'live'")
+
+
+def redact(docs: DataFrame, findings: DataFrame, mask: str = "[SECRET]") -> DataFrame:
+    """The same rows and columns, with the findings in each ``text`` masked. Findings that overlap share one mask."""
+    spans = findings.groupBy("doc_id", "text_hash").agg(F.expr("sort_array(collect_set(struct(start, end))) AS spans"))
+    rows = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), F.struct("*").alias("row"))
+    joined = attach(rows, broadcast_if_small(materialize(spans)), ["doc_id", "text_hash"])
+
+    @F.arrow_udf("string")
+    def masked(texts: pa.Array, spans: pa.Array) -> pa.Array:
+        return pa.array([_mask(*pair, mask) for pair in zip(texts.to_pylist(), spans.to_pylist())], pa.string())
+
+    # Only the texts that have findings are sent to Python.
+    text = F.coalesce(masked(F.when(F.isnotnull("spans"), F.col("row.text")), "spans"), "row.text")
+    return joined.select(F.col("row").withField("text", text).alias("row")).select("row.*")
+
+
+def summarise_findings(docs: DataFrame, findings: DataFrame) -> DataFrame:
+    """Per row of ``docs``, the counts of its id's findings, and all of them as ``kind:start:end`` in ``spans``.
+
+    Spans are ordered by start, and then as the detectors are listed. ``base_sha256`` is the digest of those that the
+    base detectors found, which depend on the text alone.
+    """
+    entry = "struct(start, detector, concat_ws(':', kind, start, end) AS span, verdict)"
+    lists = findings.groupBy("doc_id").agg(F.expr(f"sort_array(collect_list({entry})) AS found"))
+    joined = attach(docs.select("doc_id"), lists, ["doc_id"]).withColumn("found", F.coalesce("found", F.array()))
+
+    def those(condition: str) -> Column:
+        return F.expr(f"filter(found, it -> it.{condition}).span")
+
+    def count(condition: str, name: str) -> Column:
+        return F.size(those(condition)).cast("long").alias(f"n_{name}")
+
+    return joined.select(
+        "doc_id",
+        *(count(f"detector = {number}", detector.kind) for number, detector in enumerate(BASE_DETECTORS)),
+        F.sha2(F.array_join(those(f"detector < {len(BASE_DETECTORS)}"), ","), 256).alias("base_sha256"),
+        F.array_join("found.span", ",").alias("spans"),
+        *(count(f"verdict = '{verdict}'", verdict) for verdict in ("live", "example")),
+    )
+
+
+def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List every document's secrets. A document is taken as a repository, and its source as the owner."""
+    docs = read_documents(spark, data_dir)
+    return summarise_findings(docs, find_secrets(docs))
+
+
+def looks_live(value: str) -> bool:
+    shares = [count / len(value) for count in Counter(value).values()]
+    entropy = -sum(share * math.log2(share) for share in shares)
+    return entropy >= _LEAST_ENTROPY and not _PLACEHOLDER.search(value)
+
+
+def _candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in text_slices(batches):
+        found = pa.RecordBatch.from_struct_array(pa.array(_matches(batch["text"]), pa.struct(_CANDIDATE)))
+        rows = batch.drop_columns("text").take(found["row"])
+        columns = [*rows.columns, found["text_hash"].view(pa.int64()), *found.columns[2:]]
+        yield pa.record_batch(columns, [*rows.column_names, *found.column_names[1:]])
+
+
+def _matches(texts: pa.Array) -> Iterator[tuple]:
+    for number, detector in enumerate(DETECTORS):
+        pattern = re.compile(detector.pattern, re.ASCII)
+        # RE2 passes over the many texts without a match far faster than Python does.
+        for row in np.flatnonzero(pc.match_substring_regex(texts, detector.pattern).fill_null(False)):
+            text = texts[row].as_py()
+            text_hash = xxhash.xxh64_intdigest(text.encode(), _SPARK_HASH_SEED)
+            for match in pattern.finditer(text):
+                if len(value := match[pattern.groups]) >= detector.shortest:
+                    digest = hashlib.sha256(value.encode()).digest()
+                    yield row, text_hash, number, *match.span(pattern.groups), digest, looks_live(value)
+
+
+def _mask(text: str | None, spans: list[dict] | None, mask: str) -> str | None:
+    if text is None:
+        return None
+    kept, done = [], 0
+    for span in spans:
+        if span["start"] >= done:
+            kept.append(text[done : span["start"]])
+        done = max(done, span["end"])
+    return mask.join([*kept, text[done:]])
