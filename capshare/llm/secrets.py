@@ -102,8 +102,11 @@ def find_secrets(
     return judged.where(f"detector < {len(BASE_DETECTORS)} OR verdict = 'live'")
 
 
-def redact(docs: DataFrame, findings: DataFrame, mask: str = "[SECRET]") -> DataFrame:
-    """The same rows and columns, with the findings in each ``text`` masked. Findings that overlap share one mask."""
+def redact(docs: DataFrame, findings: DataFrame, mask: str = "[SECRET]", length_column: str | None = None) -> DataFrame:
+    """The same rows and columns, with the findings in each ``text`` masked. Findings that overlap share one mask.
+
+    If the rows have the ``length_column``, it is set to the new number of characters wherever a text changes.
+    """
     spans = findings.groupBy("doc_id", "text_hash").agg(F.expr("sort_array(collect_set(struct(start, end))) AS spans"))
     rows = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), F.struct("*").alias("row"))
     joined = attach(rows, broadcast_if_small(materialize(spans)), ["doc_id", "text_hash"])
@@ -113,8 +116,12 @@ def redact(docs: DataFrame, findings: DataFrame, mask: str = "[SECRET]") -> Data
         return pa.array([_mask(*pair, mask) for pair in zip(texts.to_pylist(), spans.to_pylist())], pa.string())
 
     # Only the texts that have findings are sent to Python.
-    text = F.coalesce(masked(F.when(F.isnotnull("spans"), F.col("row.text")), "spans"), "row.text")
-    return joined.select(F.col("row").withField("text", text).alias("row")).select("row.*")
+    joined = joined.withColumn("masked", masked(F.when(F.isnotnull("spans"), F.col("row.text")), "spans"))
+    row = F.col("row")
+    for name, value in (("text", F.col("masked")), (length_column, F.length("masked"))):
+        if name in docs.columns:
+            row = row.withField(name, F.coalesce(value, F.col("row")[name]))
+    return joined.select(row.alias("row")).select("row.*")
 
 
 def summarise_findings(docs: DataFrame, findings: DataFrame) -> DataFrame:

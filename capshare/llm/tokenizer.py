@@ -104,6 +104,9 @@ class Encoder:
         ends = np.flatnonzero(ids == self._separator)
         return np.delete(ids, ends), np.append(0, ends - np.arange(len(ends)))
 
+    def decode(self, ids: np.ndarray) -> str:
+        return self.tokenizer.decode(ids.tolist(), skip_special_tokens=False)
+
 
 def _within(data: np.ndarray, low: int, high: int) -> np.ndarray:
     return (data >= low) & (data <= high)
