@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from capshare.llm.records import map_records, rows_of
 from capshare.llm.task_files import MemberReader, new_member_file
 from capshare.session import ship_with_tasks
+from capshare.sources.files import Location
 
 ship_with_tasks(__name__)
 
@@ -55,11 +56,12 @@ def write_index(entries: DataFrame, folder: str, block_lines: int = BLOCK_LINES)
 
     The ranges are cut by whole lines, so even the captures of a single URL are spread over as many files as they need.
     """
+    blocks_uri = Location(entries.sparkSession, f"{folder}/blocks").uri()
 
     def write_file(lines: Iterator[tuple]) -> Iterator[tuple]:
         blocks = iter(lambda: list(islice(lines, block_lines)), [])
         if first := next(blocks, None):
-            with new_member_file(f"{folder}/blocks", ".cdxj.gz") as file:
+            with new_member_file(blocks_uri, ".cdxj.gz") as file:
                 directory = [
                     b"%d %d %s" % (*file.append(b"".join(key + fields + b"\n" for key, fields in block)), block[0][0])
                     for block in chain([first], blocks)
@@ -74,13 +76,14 @@ def write_index(entries: DataFrame, folder: str, block_lines: int = BLOCK_LINES)
 def look_up(prefixes: DataFrame, folder: str) -> DataFrame:
     """For each distinct ``prefix`` of a key, every ``line`` of the index that starts with it."""
     spark = prefixes.sparkSession
+    blocks_uri = Location(spark, f"{folder}/blocks").uri()
     # There is one row for each partition that the index was written from.
     listed = spark.read.schema(_RANGE).parquet(f"{folder}/files").toArrow()
     files = spark.sparkContext.broadcast(sorted(rows_of(listed.to_batches())))
 
     def find_blocks(rows: Iterator[tuple]) -> Iterator[tuple]:
         first_keys, loaded = [key for key, *_ in files.value], None
-        with closing(MemberReader(f"{folder}/blocks")) as reader:
+        with closing(MemberReader(blocks_uri)) as reader:
             for (prefix,) in rows:
                 for _, name, *place in files.value[_covering(first_keys, prefix)]:
                     if name != loaded:
@@ -90,7 +93,7 @@ def look_up(prefixes: DataFrame, folder: str) -> DataFrame:
                         yield prefix, name, int(offset), int(length)
 
     def read_blocks(rows: Iterator[tuple]) -> Iterator[tuple]:
-        with closing(MemberReader(f"{folder}/blocks")) as reader:
+        with closing(MemberReader(blocks_uri)) as reader:
             for block, wanted in groupby(rows, itemgetter(1, 2, 3)):
                 lines = reader.read(*block).split(b"\n")[:-1]
                 for prefix, *_ in wanted:

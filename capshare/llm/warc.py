@@ -60,7 +60,6 @@ def write_archive(
     spark = pages.sparkSession
     if Location(spark, f"{folder}/index/files").exists():
         raise FileExistsError(f"{folder} already holds an archive")
-    folder = Location(spark, folder).uri()
     date = f"{(captured_at or datetime.now(UTC)).astimezone(UTC):%Y-%m-%dT%H:%M:%SZ}"
 
     rows = pages.select(
@@ -74,7 +73,7 @@ def write_archive(
         planned = rows.join(broadcast_if_small(originals), "digest", "left")
         kept = original["page_id"].alias("kept_id"), original["uri"].alias("kept_uri")
         planned = planned.select("page_id", "uri", *kept, "digest", "payload")
-        write = partial(_write_records, folder=f"{folder}/warc", date=date, file_bytes=file_bytes)
+        write = partial(_write_records, folder=Location(spark, f"{folder}/warc").uri(), date=date, file_bytes=file_bytes)
         with temporary_table(map_records(planned, write, _WRITTEN)) as captures:
             original = F.when(F.isnotnull("kept_id"), _capture_key("kept_uri", "kept_id")).alias("original")
             fields = F.to_json(F.struct("filename", "offset", "length", original))
@@ -94,7 +93,7 @@ def read_prefixes(prefixes: DataFrame, folder: str) -> DataFrame:
     Gives ``page_id``, ``url``, ``record_type``, ``refers_to`` and the ``payload``, which for a revisit is fetched from
     the response. A payload that does not have the recorded digest is an error.
     """
-    folder = Location(prefixes.sparkSession, folder).uri()
+    spark = prefixes.sparkSession
 
     def captures_under(wanted: DataFrame) -> DataFrame:
         fields = F.from_json(F.split("line", " ", 3)[2], f"{_PLACE}, original string").alias("fields")
@@ -108,11 +107,11 @@ def read_prefixes(prefixes: DataFrame, folder: str) -> DataFrame:
     located = attach(revisits, responses, {"original": "prefix"})
     located = located.unionByName(captures.where("original IS NULL"), allowMissingColumns=True).drop("original")
     # The number is given so that Spark does not merge partitions by the size of these rows, which are only addresses.
-    tasks = int(prefixes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
     ordered = located.repartition(tasks, "filename", F.expr(f"offset div {_STRETCH_BYTES}"))
     ordered = ordered.sortWithinPartitions("filename", "offset")
     schema = "page_id long, url string, record_type string, refers_to long, payload binary"
-    return map_records(ordered, partial(_read_records, folder=f"{folder}/warc"), schema)
+    return map_records(ordered, partial(_read_records, folder=Location(spark, f"{folder}/warc").uri()), schema)
 
 
 def archived_pages(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
