@@ -1,8 +1,9 @@
 """The graph of one shard of a vector index: building it and searching it.
 
-This is the Vamana graph of Subramanya and others, "DiskANN" (2019). Points lie on the unit sphere, where one minus the
-dot product is half the squared distance. Many searches advance together, so that each step is a few array operations.
-In a graph of ``n`` points, the number ``n`` fills unused places.
+This is the Vamana graph of Subramanya and others, "DiskANN" (2019), for inner products: searches and the order in which
+edges are chosen go by the inner product, and pruning by the distance between directions. For unit vectors the two are
+the same. Many searches advance together, so that each step is a few array operations. In a graph of ``n`` points, the
+number ``n`` fills unused places.
 """
 
 from __future__ import annotations
@@ -30,60 +31,61 @@ class GraphShape(NamedTuple):
     relaxation: float = 1.2
 
 
-def onto_sphere(vectors: np.ndarray) -> np.ndarray:
-    """Shrink vectors into the unit ball and lift them onto a sphere, so that the largest inner product is nearest."""
+def into_unit_ball(vectors: np.ndarray) -> np.ndarray:
+    """The vectors scaled alike, so that the longest has length 1. A graph's points have this form."""
     scaled = vectors / np.abs(vectors).max()
-    scaled /= np.linalg.norm(scaled, axis=1).max()
-    return np.column_stack([scaled, np.sqrt(np.maximum(1 - (scaled**2).sum(axis=1), 0))]).astype(np.float32)
+    return (scaled / np.linalg.norm(scaled, axis=1).max()).astype(np.float32)
 
 
-def onto_equator(queries: np.ndarray) -> np.ndarray:
-    scaled = queries / np.abs(queries).max(axis=1, keepdims=True)
-    return np.pad(scaled / np.linalg.norm(scaled, axis=1, keepdims=True), [(0, 0), (0, 1)]).astype(np.float32)
+def directions(vectors: np.ndarray) -> np.ndarray:
+    scaled = vectors / np.abs(vectors).max(axis=1, keepdims=True)
+    return (scaled / np.linalg.norm(scaled, axis=1, keepdims=True)).astype(np.float32)
 
 
-def build_graph(points: np.ndarray, shape: GraphShape) -> np.ndarray:
-    """Each point's neighbours. A random graph is rewired twice, first with strict pruning and then with relaxed."""
-    size = len(points)
+def build_graph(vectors: np.ndarray, shape: GraphShape) -> np.ndarray:
+    """Each vector's neighbours. In a random graph, each searches for itself and prunes what it passed on the way.
+
+    Every edge is then offered in the other direction too.
+    """
+    points, units, size = into_unit_ball(vectors), directions(vectors), len(vectors)
     graph = np.random.default_rng(0).integers(size, size=(size, shape.degree), dtype=np.int32)
     batches = np.array_split(np.arange(size), -(-size // _SEARCHES_AT_ONCE))
-    for relaxation in (1.0, shape.relaxation):
-        for nodes in batches:
-            _, passed = _search(points, graph, points[nodes], shape.build_width)
-            graph[nodes] = robust_prune(points, nodes, np.hstack([passed, graph[nodes]]), shape.degree, relaxation)
-        incoming = _incoming(points, graph)
-        for nodes in batches:
-            offered = np.hstack([graph[nodes], incoming[nodes]])
-            graph[nodes] = robust_prune(points, nodes, offered, shape.degree, relaxation)
+    for nodes in batches:
+        _, passed = _search(points, graph, units[nodes], shape.build_width)
+        graph[nodes] = robust_prune(points, units, nodes, np.hstack([passed, graph[nodes]]), shape)
+    incoming = _incoming(points, graph)
+    for nodes in batches:
+        graph[nodes] = robust_prune(points, units, nodes, np.hstack([graph[nodes], incoming[nodes]]), shape)
     return graph
 
 
-def beam_search(points: np.ndarray, graph: np.ndarray, targets: np.ndarray, width: int) -> np.ndarray:
-    """For each target, the ``width`` nearest points found, or all points if there are no more; nearest first."""
-    batches = np.array_split(targets, -(-len(targets) // _SEARCHES_AT_ONCE))
+def beam_search(vectors: np.ndarray, graph: np.ndarray, queries: np.ndarray, width: int) -> np.ndarray:
+    """For each query, the ``width`` best vectors found, or all if there are no more; best first."""
+    points, batches = into_unit_ball(vectors), np.array_split(directions(queries), -(-len(queries) // _SEARCHES_AT_ONCE))
     return np.vstack([_search(points, graph, batch, width)[0] for batch in batches])
 
 
 def robust_prune(
-    points: np.ndarray, nodes: np.ndarray, offered: np.ndarray, degree: int, relaxation: float
+    points: np.ndarray, units: np.ndarray, nodes: np.ndarray, offered: np.ndarray, shape: GraphShape
 ) -> np.ndarray:
-    """Choose each node's edges, nearest first, passing over those to which a chosen edge leads much nearer.
+    """Choose each node's edges, best first, passing over those to which a chosen edge leads much nearer.
 
     Edges that even strict pruning keeps are taken first. Otherwise a dense cluster would use up every edge on itself.
     """
     size, rows = len(points), np.arange(len(nodes))
     offered = np.sort(offered, axis=1)
     useless = (offered == size) | (offered == nodes[:, None]) | (np.diff(offered, axis=1, prepend=-1) == 0)
-    ways = points.take(offered, axis=0, mode="clip") - points[nodes, None]
+    merits = np.matmul(points.take(offered, axis=0, mode="clip"), units[nodes, :, None])[:, :, 0]
+    ways = units.take(offered, axis=0, mode="clip") - units[nodes, None]
     products = ways @ ways.transpose(0, 2, 1)
-    lengths = np.einsum("ijj->ij", products)
+    lengths = np.einsum("ijj->ij", products).copy()
 
-    edges = np.full((len(nodes), degree), size, np.int32)
+    edges = np.full((len(nodes), shape.degree), size, np.int32)
     # Each offer's squared distance from the nearest chosen end, which is negative once it cannot be chosen.
-    detours = np.where(useless, -1, np.inf)
-    for slot in range(degree):
-        # No squared distance on the sphere is over 4, so adding more than that puts an offer behind all others.
-        ranks = np.where(detours * relaxation**2 > lengths, lengths + 8.0 * (detours <= lengths), np.inf)
+    detours = np.where(useless, -1, np.inf).astype(np.float32)
+    for slot in range(shape.degree):
+        # Merits lie between -1 and 1, so adding 4 puts an offer behind all others.
+        ranks = np.where(detours * shape.relaxation**2 > lengths, np.float32(4) * (detours <= lengths) - merits, np.inf)
         best = ranks.argmin(axis=1)
         edges[:, slot] = np.where(ranks[rows, best] < np.inf, offered[rows, best], size)
         np.minimum(detours, lengths + lengths[rows, best, None] - 2 * products[rows, best], out=detours)
@@ -92,13 +94,13 @@ def robust_prune(
 
 
 def _incoming(points: np.ndarray, graph: np.ndarray) -> np.ndarray:
-    """For each point, the nearest of those that have an edge to it, up to twice the degree."""
-    size, room = len(points), 2 * graph.shape[1]
+    """For each point, the best of those that have an edge to it, as many as the degree."""
+    size, room = graph.shape
     closeness = np.stack([(points * points.take(ends, axis=0, mode="clip")).sum(axis=1) for ends in graph.T], axis=1)
     order = np.lexsort((-closeness.ravel(), graph.ravel()))
     end, slot = count_up(np.bincount(graph.ravel()))
     incoming = np.full((size + 1, room), size, np.int32)
-    incoming[end[slot < room], slot[slot < room]] = order[slot < room] // graph.shape[1]
+    incoming[end[slot < room], slot[slot < room]] = order[slot < room] // room
     return incoming
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from capshare.llm.arrays import count_up, from_lists, prefix_sums, run_bounds
-from capshare.llm.pruned_graph import GraphShape, beam_search, build_graph, onto_equator, onto_sphere
+from capshare.llm.pruned_graph import GraphShape, beam_search, build_graph
 from capshare.llm.tables import one_row_per_id, read_corpus
 from capshare.operators.ordering import top_per_group
 from capshare.operators.reshape import union_all
@@ -24,7 +24,7 @@ from capshare.sources.scratch import materialize
 
 ship_with_tasks(__name__)
 
-SHARD_ROWS, BEAM_WIDTH = 4_096, 64
+SHARD_ROWS, BEAM_WIDTH = 4_096, 96
 _QUERIES_PER_BLOCK, _SHARDS_PER_RACK = 4_096, 16
 
 _SHARD = "dimension int, shard int, vectors array<double>, edges array<int>, ids array<long>, id_counts array<long>"
@@ -106,7 +106,7 @@ def _build_shard(rows: pa.Table, shape: GraphShape) -> pa.Table:
         "dimension": pa.array([vectors.shape[1]], pa.int32()),
         "shard": rows["shard"][:1],
         "vectors": [vectors.ravel()],
-        "edges": [build_graph(onto_sphere(vectors), shape).ravel()],
+        "edges": [build_graph(vectors, shape).ravel()],
         "ids": [ids[np.argsort(node.ravel(), kind="stable")]],
         "id_counts": [counts],
     })
@@ -129,7 +129,7 @@ def _search_shard(
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The numbers of queries, with ids and exact scores among which each one's ``k`` best of those found are."""
     vectors = vectors.reshape(len(counts), -1)
-    nodes = beam_search(onto_sphere(vectors), edges.reshape(len(counts), -1), onto_equator(queries), width)
+    nodes = beam_search(vectors, edges.reshape(len(counts), -1), queries, width)
     # Adding the products in one fixed order gives equal vectors equal scores, whichever shard they are in.
     scores = sum(own[:, None] * theirs[nodes] for own, theirs in zip(queries.T, vectors.T))
     query, slot = np.nonzero(~(scores < np.sort(scores, axis=1)[:, -min(k, nodes.shape[1]), None]))
