@@ -2,7 +2,7 @@
 
 A plain join would shuffle a row for every term of every text, and the rows of a frequent term would all meet in one
 task. So a bounded head of the table, its most frequent terms, is joined where the texts are. Only the tail is shuffled,
-and it has no hot keys.
+in a join that adaptive execution can split if a frequent term was too long for the head.
 """
 
 from __future__ import annotations
