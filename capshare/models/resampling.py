@@ -1,51 +1,48 @@
 """Uncertainty without the textbook assumptions: a bootstrap over teams and a permutation test.
 
-No resample is ever laid out as rows. The rows are dealt by a hash into lots of bounded size, a task works out its
-lot's part of the sums of all resamples at once, and Spark adds up the lots. The random numbers derive from the seed and
-the lot, so a task that is run again repeats itself.
+No resample is ever laid out as rows. What a resample does with a row is a function of the seed, the resample's number
+and the row's team or place. So a task works out its own rows' part of the sums of all resamples, Spark adds up the
+parts, and the result is the same however the rows are divided and whichever task is run again.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
+from functools import partial
 
 import numpy as np
 import pandas as pd
-from numpy.random import Generator
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.stat import Summarizer
-from pyspark.sql import DataFrame, GroupedData, SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from capshare.models.least_squares import DEPENDENCE, fit_ols, invert
 from capshare.models.regression import cap_moments
 from capshare.models.tables import result_table
-from capshare.operators.moments import Moments, moments_by
+from capshare.operators.matrix_sums import add_up
+from capshare.operators.ordering import running_total
 from capshare.plans.panels.features import CAP_SHARES, cap_features
 from capshare.rules import STANDARD, Rules
 from capshare.session import ship_with_tasks
-from capshare.sources.scratch import materialize
+from capshare.sources.scratch import materialize, temporary_table
 
 ship_with_tasks(__name__)
 
-# About how many rows one task draws from, and how many it shuffles.
-DRAWN_TOGETHER = 3_000
-SHUFFLED_TOGETHER = 20_000
+# One pass hands out this many different win percentages of a year. Real seasons have a few dozen each.
+LEVELS_PER_PASS = 200_000
+FEISTEL_TURNS = 6
 
 
-def bootstrap_intervals(
-    features: DataFrame, resamples: int, seed: int, drawn_together: int = DRAWN_TOGETHER
-) -> DataFrame:
+def bootstrap_intervals(features: DataFrame, resamples: int, seed: int) -> DataFrame:
     """The main model's estimates with their spread over resamples of whole teams. Reads ``features`` twice.
 
-    Each lot draws as many teams as it holds, with replacement. Lots are random and hold hundreds of teams, so this
-    differs from drawing among all teams by a fraction of a percent in the variance.
+    Each team is drawn a Poisson(1) number of times, so a resample is on average as large as the data.
     """
     terms = ["intercept", *CAP_SHARES]
     figures = np.full((len(terms), 4), np.nan)
-    if fit := fit_ols(cap_moments(features)):
+    data = cap_moments(features)
+    if fit := fit_ols(data):
         figures[:, 0] = fit.estimates
-        refits = _refit(_resampled_products(features, math.ceil(fit.n / drawn_together), resamples, seed))
+        refits = _refit(_resampled_products(features, data.mean, resamples, seed), data.mean)
         if len(refits) > 1:
             figures[:, 1] = refits.std(axis=0, ddof=1)
             figures[:, 2:] = np.percentile(refits, [2.5, 97.5], axis=0).T
@@ -53,79 +50,99 @@ def bootstrap_intervals(
     return result_table(features.sparkSession, [(term, *row) for term, row in zip(terms, figures)], schema)
 
 
-def permutation_p_values(
-    features: DataFrame, shuffles: int, seed: int, shuffled_together: int = SHUFFLED_TOGETHER
-) -> DataFrame:
-    """Each share's correlation with winning, and how often shuffling the wins within years gives one as strong.
+def permutation_p_values(features: DataFrame, shuffles: int, seed: int) -> DataFrame:
+    """Each share's correlation with winning, and how often shuffling the wins within whole years gives one as strong.
 
-    A year with more than ``shuffled_together`` teams is dealt into several lots. All rows take part and the test stays
-    exact; it merely holds the lots fixed along with the years. Reads ``features`` twice.
+    Reads ``features`` several times.
     """
-    columns = [*CAP_SHARES, "win_pct"]
-    years = moments_by(features, columns, "year")
-    data = sum(years.values(), Moments.of_nothing(columns))
+    data = cap_moments(features)
     figures = np.full((len(CAP_SHARES), 2), np.nan)
     if (testable := data.varies[:-1] & data.varies[-1]).any():
-        lots = math.ceil(max(year.n for year in years.values()) / shuffled_together)
         scale = np.sqrt(np.diag(data.scatter)[:-1] * data.scatter[-1, -1])[testable]
         observed = data.scatter[:-1, -1][testable] / scale
-        shuffled = _shuffled_products(features, data.mean, lots, shuffles, seed)[:, testable] / scale
+        shuffled = _shuffled_products(features, data.mean, shuffles, seed)[:, testable] / scale
         as_strong = (np.abs(shuffled) >= np.abs(observed) - 1e-12).sum(axis=0)
         figures[testable] = np.column_stack([observed, (1 + as_strong) / (1 + shuffles)])
     rows = [(term, *row) for term, row in zip(CAP_SHARES, figures)]
     return result_table(features.sparkSession, rows, "term string, correlation double, p_value double")
 
 
-def _resampled_products(features: DataFrame, lots: int, resamples: int, seed: int) -> np.ndarray:
-    """For each resample, the sums of products of a constant 1, the cap shares and the win percentage."""
-    columns = ["one", *CAP_SHARES, "win_pct"]
-    square = (len(columns), len(columns))
+def permute(places: np.ndarray, size: int, keys: np.ndarray) -> np.ndarray:
+    """Where each of some places goes under the random permutation of ``size`` places that each key stands for.
+
+    A Feistel network permutes the numbers below a power of four, and is applied again until it lands on a place. See
+    Black and Rogaway, "Ciphers with Arbitrary Finite Domains" (2002).
+    """
+    half = max(3, math.ceil(math.log2(size) / 2))
+    mask = (1 << half) - 1
+    moved, keys = np.tile(places.astype(np.uint64), len(keys)), np.repeat(keys, len(places))
+    walking = np.arange(len(moved))
+    while len(walking):
+        left, right, own = moved[walking] >> half, moved[walking] & mask, keys[walking]
+        for turn in range(FEISTEL_TURNS):
+            left, right = right, left ^ _scramble(own + right * FEISTEL_TURNS + turn) & mask
+        moved[walking] = left << half | right
+        walking = walking[moved[walking] >= size]
+    return moved.astype(np.int64).reshape(-1, len(places))
 
-    def draw(lot: pd.DataFrame, random: Generator) -> np.ndarray:
-        team_of_row, teams = pd.factorize(lot["team"], sort=True)
-        values, by_team = lot[columns].to_numpy(), np.zeros((len(teams), *square))
-        np.add.at(by_team, team_of_row, values[:, :, None] * values[:, None, :])
-        times_drawn = random.multinomial(len(teams), np.full(len(teams), 1 / len(teams)), resamples)
-        return times_drawn @ by_team.reshape(len(teams), -1)
 
-    rows = features.selectExpr(f"pmod(xxhash64({seed:d}, team), {lots}) AS lot", "team", "1D AS one", *columns[1:])
-    return _add_up(rows.groupBy("lot"), draw, seed).reshape(resamples, *square)
+def _scramble(numbers: np.ndarray) -> np.ndarray:
+    return pd.util.hash_array(numbers.ravel()).reshape(numbers.shape)
+
+
+def _resampled_products(features: DataFrame, means: np.ndarray, resamples: int, seed: int) -> np.ndarray:
+    """For each resample, the sums of products of a constant 1 and the centred cap shares and win percentage."""
+    columns = [*CAP_SHARES, "win_pct"]
+    keys = _scramble(np.arange(1, resamples + 1, dtype=np.uint64))
+    poisson = np.cumsum([2.0**64 / math.e / math.factorial(times) for times in range(16)])
+
+    def draw(rows: pd.DataFrame) -> np.ndarray:
+        times_drawn = np.searchsorted(poisson, _scramble(keys[:, None] + rows["luck"].to_numpy().view(np.uint64)))
+        values = np.column_stack([np.ones(len(rows)), rows[columns] - means])
+        return times_drawn @ (values[:, :, None] * values[:, None, :]).reshape(len(rows), -1)
 
+    rows = features.selectExpr(f"xxhash64({seed:d}, team) AS luck", *columns)
+    return add_up(rows, draw).reshape(resamples, len(columns) + 1, -1)
 
-def _refit(products: np.ndarray) -> np.ndarray:
+
+def _refit(products: np.ndarray, centre: np.ndarray) -> np.ndarray:
     """The coefficients of each resample whose terms are linearly independent."""
-    means = products[:, 0, 1:] / products[:, :1, 0]
+    means = products[:, 0, 1:] / np.maximum(products[:, :1, 0], 1)
     scatter = products[:, 1:, 1:] - products[:, 1:, :1] * means[:, None, :]
     inverses, full_rank = invert(scatter[:, :-1, :-1])
     spread, size = (np.diagonal(sums, axis1=1, axis2=2)[:, :-1] for sums in (scatter, products[:, 1:, 1:]))
     slopes = np.einsum("rij,rj->ri", inverses, scatter[:, :-1, -1])
+    means = means + centre
     intercepts = means[:, -1] - (slopes * means[:, :-1]).sum(axis=1)
     return np.column_stack([intercepts, slopes])[full_rank & (spread > DEPENDENCE * size).all(axis=1)]
 
 
-def _shuffled_products(features: DataFrame, means: np.ndarray, lots: int, shuffles: int, seed: int) -> np.ndarray:
-    """For each shuffle and cap share, the sum of the centred share times the centred, shuffled win percentage."""
-    columns = [*CAP_SHARES, "win_pct"]
-
-    def shuffle(lot: pd.DataFrame, random: Generator) -> np.ndarray:
-        centred = lot.sort_values("team")[columns].to_numpy() - means
-        shares, wins = centred[:, :-1], centred[:, -1]
-        return np.array([random.permutation(wins) @ shares for _ in range(shuffles)])
-
-    rows = features.selectExpr("year", f"pmod(xxhash64({seed:d}, year, team), {lots}) AS lot", "team", *columns)
-    return _add_up(rows.groupBy("year", "lot"), shuffle, seed)
+def _shuffled_products(features: DataFrame, means: np.ndarray, shuffles: int, seed: int) -> np.ndarray:
+    """For each shuffle and cap share, the sum of the centred share times the centred, shuffled win percentage.
 
-
-def _add_up(lots: GroupedData, sums_of: Callable[[pd.DataFrame, Generator], np.ndarray], seed: int) -> np.ndarray:
-    """The total over all lots of a matrix with one row of sums per resample."""
-
-    def of_lot(key: tuple, lot: pd.DataFrame) -> pd.DataFrame:
-        sums = sums_of(lot, np.random.default_rng([seed, *map(int, key)]))
-        return pd.DataFrame({"resample": range(len(sums)), "sums": list(sums)})
-
-    parts = lots.applyInPandas(of_lot, "resample int, sums array<double>")
-    totals = parts.groupBy("resample").agg(vector_to_array(Summarizer.sum(array_to_vector("sums"))))
-    return np.array([sums for _, sums in sorted(totals.collect())])
+    A year's rows are numbered in the order of their win percentage. So the percentage at any place follows from where
+    each *level* of it begins and ends, and no row has to meet another.
+    """
+    rows = features.selectExpr("year", "team", "win_pct", *CAP_SHARES, "1 AS one")
+    with temporary_table(running_total(rows, ["year"], ["win_pct", "team"], "one")) as placed:
+        levels = placed.groupBy("year", "win_pct").agg(F.min("before").alias("first"), F.max("before").alias("last"))
+        passes, total = math.ceil(levels.count() / LEVELS_PER_PASS), 0.0
+        for number in range(passes):
+            some = levels.where(f"pmod(hash(year, first), {passes}) = {number}").toArrow().sort_by("first").to_pandas()
+            total += add_up(placed, partial(_shuffle, levels=some, means=means, shuffles=shuffles, seed=seed))
+        return total
+
+
+def _shuffle(rows: pd.DataFrame, levels: pd.DataFrame, means: np.ndarray, shuffles: int, seed: int) -> np.ndarray:
+    sums = np.zeros((shuffles, len(CAP_SHARES)))
+    for (year, size), own in rows[rows["year"].isin(levels["year"])].groupby(["year", "overall"]):
+        first, last, wins = (levels.loc[levels["year"] == year, name].to_numpy() for name in ("first", "last", "win_pct"))
+        keys = np.random.default_rng([seed, year]).integers(2**64, size=shuffles, dtype=np.uint64)
+        partners = permute(own["before"].to_numpy(), int(size), keys)
+        level = np.searchsorted(last[:-1], partners)
+        dealt = (wins[level] - means[-1]) * ((first[level] <= partners) & (partners <= last[level]))
+        sums += dealt @ (own[list(CAP_SHARES)].to_numpy() - means[:-1])
+    return sums
 
 
 def win_regression_bootstrap(

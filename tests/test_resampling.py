@@ -6,24 +6,23 @@ import numpy as np
 import pytest
 from numpy.testing import assert_allclose
 
-from capshare.models.resampling import bootstrap_intervals, permutation_p_values
+from capshare.models import resampling
+from capshare.models.resampling import bootstrap_intervals, permutation_p_values, permute
+from capshare.operators import matrix_sums
+from capshare.session import configured
 from tests.seasons import SHARES, design, solve, team_seasons, to_pandas, to_spark
 
 SEASONS = team_seasons()
 
 
-@pytest.mark.parametrize(
-    "seasons, drawn_together",
-    [(SEASONS, 3000), (team_seasons(teams=300, years=range(2013, 2016)), 300)],
-    ids=["one lot", "three lots"],
-)
-def test_bootstrap_matches_drawing_teams_with_replacement(spark, seasons, drawn_together):
+@pytest.mark.parametrize("seasons", [SEASONS, team_seasons(teams=300, years=range(2013, 2016))], ids=["40", "300"])
+def test_bootstrap_matches_drawing_teams_with_replacement(spark, seasons):
     x, y = design(seasons), seasons["win_pct"].to_numpy()
     teams, random = list(seasons.groupby("team").indices.values()), np.random.default_rng(5)
     draws = (np.concatenate([teams[i] for i in random.integers(len(teams), size=len(teams))]) for _ in range(6000))
     refits = np.array([solve(x[rows], y[rows]) for rows in draws])
 
-    found = to_pandas(bootstrap_intervals(to_spark(spark, seasons), 1000, 0, drawn_together))
+    found = to_pandas(bootstrap_intervals(to_spark(spark, seasons), 1000, 0))
     assert_allclose(found["estimate"], solve(x, y), atol=1e-10)
     assert_allclose(found["boot_se"], refits.std(axis=0), rtol=0.2)
     misses = found[["ci_low", "ci_high"]].to_numpy().T - np.percentile(refits, [2.5, 97.5], axis=0)
@@ -41,8 +40,7 @@ def test_bootstrap_of_a_model_without_estimates(spark):
     assert len(found) == 12 and found.isna().all(axis=None)
 
 
-@pytest.mark.parametrize("shuffled_together", [1000, 100])
-def test_permutation_test_matches_shuffling_each_year(spark, shuffled_together):
+def test_permutation_test_matches_shuffling_each_year(spark):
     rows = team_seasons(teams=300, years=range(2013, 2017)).assign(cap_k=0.01)
     # Wins and one share both drift with the year, which shuffling within years must not take for a link.
     rows = rows.assign(win_pct=rows["win_pct"] + rows["year"] % 4 / 20, cap_p=rows["cap_p"] + rows["year"] % 4 / 20)
@@ -53,7 +51,7 @@ def test_permutation_test_matches_shuffling_each_year(spark, shuffled_together):
     for year in rows.groupby("year").indices.values():
         shuffled[:, year] = random.permuted(shuffled[:, year], axis=1)
 
-    found = to_pandas(permutation_p_values(to_spark(spark, rows), 999, 0, shuffled_together), "term")
+    found = to_pandas(permutation_p_values(to_spark(spark, rows), 999, 0), "term")
     assert found.loc["cap_k"].isna().all()
     assert_allclose(found.loc[terms, "correlation"], wins @ z / len(rows), atol=1e-10)
     assert_allclose(found.loc[terms, "p_value"], (np.abs(shuffled @ z) >= np.abs(wins @ z)).mean(axis=0), atol=0.07)
@@ -61,9 +59,27 @@ def test_permutation_test_matches_shuffling_each_year(spark, shuffled_together):
 
 
 @pytest.mark.parametrize("method", [bootstrap_intervals, permutation_p_values])
-def test_results_depend_on_the_seed_and_not_on_the_layout(spark, method):
+def test_results_depend_on_the_seed_and_not_on_how_the_work_is_divided(spark, monkeypatch, method):
     rows = to_spark(spark, SEASONS)
-    cases = [(rows, 4), (rows.repartition(5), 4), (rows, 5)]
-    first, again, other = (to_pandas(method(layout, 99, seed), "term") for layout, seed in cases)
+    first, other = (to_pandas(method(rows, 99, seed), "term") for seed in (4, 5))
+    monkeypatch.setattr(matrix_sums, "ROWS_AT_ONCE", 7)
+    monkeypatch.setattr(resampling, "LEVELS_PER_PASS", 60)
+    with configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        again = to_pandas(method(rows.repartition(5), 99, 4), "term")
     assert_allclose(first, again, rtol=1e-9)
     assert not np.allclose(first, other)
+
+
+@pytest.mark.parametrize("size", [1, 2, 5, 65])
+def test_any_two_rows_of_a_year_are_paired_equally_often(size):
+    keys = np.random.default_rng(0).integers(2**64, size=200 * size, dtype=np.uint64)
+    shuffles = permute(np.arange(size), size, keys)
+    assert (np.sort(shuffles) == np.arange(size)).all()
+    pairings = np.bincount((shuffles + size * np.arange(size)).ravel(), minlength=size**2)
+    assert np.abs(pairings - 200).max() < 65
+
+
+def test_a_large_year_is_shuffled_as_a_whole():
+    (shuffle,) = permute(np.arange(100_000), 100_000, np.array([7], np.uint64))
+    moves = np.histogram2d(np.arange(100_000), shuffle)[0]
+    assert len(set(shuffle)) == 100_000 and np.abs(moves - 1_000).max() < 150
