@@ -11,7 +11,8 @@ from capshare.operators.moments import Moments, moments_by
 from capshare.operators.ordering import running_total
 from capshare.operators.reshape import known, union_all, unpivot_groups
 from capshare.plans.panels.features import CAP_SHARES, DRAFT_SHARES, all_features, cap_features
-from capshare.rules import POSITIONS, SHARE_TOLERANCE, STANDARD, VDU, Rules
+from capshare.rules import POSITIONS, STANDARD, VDU, Rules
+from capshare.sources.scratch import materialize
 
 LAGS = range(4)
 RESOURCES = {"cap": CAP_SHARES, "draft": DRAFT_SHARES}
@@ -49,21 +50,33 @@ def spend_quintiles(features: DataFrame) -> DataFrame:
 
 
 def spend_curves(features: DataFrame) -> DataFrame:
-    """A parabola of win percentage against each cap share, and its peak if that lies among the observed shares."""
-    shares = unpivot_groups(features, [(f"'{name}'", name) for name in CAP_SHARES], ["term", "share"], keep=["win_pct"])
-    columns = ["share", "squared", "win_pct"]
-    by_term = moments_by(shares.selectExpr("*", "share * share AS squared"), columns, "term")
-    rows = [(term, *_parabola(by_term.get(term, Moments.of_nothing(columns)))) for term in CAP_SHARES]
+    """A parabola of win percentage against each cap share, and its peak if that lies among the observed shares.
+
+    The terms that are fitted are a share's ``rise`` above its least value, and a ``bend`` that is 0 at both ends of its
+    range. Unlike a share and its square, these stay far from collinear however close the values lie. Reads
+    ``features`` twice.
+    """
+    ends = features.selectExpr(*(f"array(nvl(min({name}), 0), nvl(max({name}), 0))" for name in CAP_SHARES)).first()
+    terms = [(f"'{name}'", name, f"{low!r}D", f"{high!r}D") for name, (low, high) in zip(CAP_SHARES, ends)]
+    shares = unpivot_groups(features, terms, ["term", "share", "low", "high"], keep=["win_pct"]).selectExpr(
+        "term",
+        "double(round(low, 9) < round(share, 9) AND round(share, 9) < round(high, 9)) AS inside",
+        "share - low AS rise",
+        "(share - low) * (share - high) AS bend",
+        "win_pct",
+    )
+    by_term, nothing = moments_by(shares, shares.columns[1:], "term"), Moments.of_nothing(shares.columns[1:])
+    rows = [(term, *_parabola(by_term.get(term, nothing), *span)) for term, span in zip(CAP_SHARES, ends)]
     schema = "term string, n bigint, intercept double, linear double, quadratic double, r_squared double"
     return result_table(features.sparkSession, rows, f"{schema}, best_share double")
 
 
-def _parabola(data: Moments) -> tuple:
-    """A share and its square are linearly dependent exactly if the share takes fewer than three values."""
-    low, high = data.low[0], data.high[0]
-    if high - low <= SHARE_TOLERANCE or not (fit := fit_ols(data, min_df=0)):
+def _parabola(data: Moments, low: float, high: float) -> tuple:
+    """A share has three different values, to nine decimals, exactly if one lies inside its range."""
+    if data.select("inside").high[0] < 1 or not (fit := fit_ols(data.select("rise", "bend", "win_pct"), min_df=0)):
         return data.n, None, None, None, None, None
-    intercept, linear, quadratic = fit.estimates
+    at_low, slope, quadratic = fit.estimates
+    intercept, linear = at_low - slope * low + quadratic * low * high, slope - quadratic * (low + high)
     peaks = quadratic < 0 and low <= -linear / (2 * quadratic) <= high
     return data.n, intercept, linear, quadratic, fit.r_squared, -linear / (2 * quadratic) if peaks else None
 
@@ -80,4 +93,4 @@ def win_pct_by_spend_quintile(spark: SparkSession, data_dir: str, *, rules: Rule
 
 def position_spend_curves(spark: SparkSession, data_dir: str, *, rules: Rules = STANDARD) -> DataFrame:
     """Look for diminishing returns with a separate curve of winning against spending for each position."""
-    return spend_curves(cap_features(spark, data_dir, rules))
+    return spend_curves(materialize(cap_features(spark, data_dir, rules)))

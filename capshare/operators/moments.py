@@ -13,12 +13,16 @@ from pyspark.sql import functions as F
 
 @dataclass(frozen=True)
 class Moments:
-    """The count, sums, sums of products and ranges of some columns. Those of disjoint sets of rows add up."""
+    """The count, means, co-moments and ranges of some columns. Those of disjoint sets of rows can be added.
+
+    ``centred`` holds the sums of products of deviations from the mean. Deriving them from plain sums of products would
+    cancel away the digits of a column whose spread is small beside its size.
+    """
 
     columns: tuple[str, ...]
     n: int
-    sums: np.ndarray
-    products: np.ndarray
+    mean: np.ndarray
+    centred: np.ndarray
     low: np.ndarray
     high: np.ndarray
 
@@ -29,16 +33,18 @@ class Moments:
 
     def __add__(self, other: Moments) -> Moments:
         low, high = np.minimum(self.low, other.low), np.maximum(self.high, other.high)
-        sums, products = self.sums + other.sums, self.products + other.products
-        return Moments(self.columns, self.n + other.n, sums, products, low, high)
+        gap, part = other.mean - self.mean, other.n / max(self.n + other.n, 1)
+        centred = self.centred + other.centred + self.n * part * np.outer(gap, gap)
+        return Moments(self.columns, self.n + other.n, self.mean + part * gap, centred, low, high)
 
     def select(self, *columns: str) -> Moments:
         at = [self.columns.index(name) for name in columns]
-        return Moments(columns, self.n, self.sums[at], self.products[np.ix_(at, at)], self.low[at], self.high[at])
+        return Moments(columns, self.n, self.mean[at], self.centred[np.ix_(at, at)], self.low[at], self.high[at])
 
     @cached_property
-    def mean(self) -> np.ndarray:
-        return self.sums / max(self.n, 1)
+    def products(self) -> np.ndarray:
+        """The plain sums of products."""
+        return self.centred + self.n * np.outer(self.mean, self.mean)
 
     @cached_property
     def varies(self) -> np.ndarray:
@@ -47,8 +53,8 @@ class Moments:
 
     @cached_property
     def scatter(self) -> np.ndarray:
-        """The sums of products of deviations from the mean; exactly 0 for a constant column."""
-        return (self.products - np.outer(self.sums, self.mean)) * np.outer(self.varies, self.varies)
+        """``centred``, but exactly 0 for a constant column."""
+        return self.centred * np.outer(self.varies, self.varies)
 
 
 def moments(rows: DataFrame, columns: Sequence[str]) -> Moments:
@@ -58,11 +64,11 @@ def moments(rows: DataFrame, columns: Sequence[str]) -> Moments:
 
 def moments_by(rows: DataFrame, columns: Sequence[str], key: str) -> dict[Hashable, Moments]:
     """The moments for each value of ``key``, in one pass. The key must have few values, as a studied year has."""
-    figures = ["count(*) AS n", "sum(_x) AS total", "min(_x) AS low", "max(_x) AS high"]
+    figures = ["count(*) AS n", "avg(_x) AS mean", "min(_x) AS low", "max(_x) AS high"]
     groups: dict[Hashable, list[Row]] = {}
-    for row in _sum_products(rows, columns, columns, [key], figures):
+    for row in _sum_products(rows, columns, columns, "count(*) * covar_pop(_x, {})", [key], figures):
         groups.setdefault(row[key], []).append(row)
-    fields = ("total", "products", "low", "high")
+    fields = ("mean", "products", "low", "high")
     return {
         value: Moments(tuple(columns), group[0].n, *(np.array([row[name] for row in group]) for name in fields))
         for value, group in groups.items()
@@ -71,16 +77,21 @@ def moments_by(rows: DataFrame, columns: Sequence[str], key: str) -> dict[Hashab
 
 def cross_products(rows: DataFrame, left: Sequence[str], right: Sequence[str]) -> np.ndarray:
     """The matrix of the sums of each ``left`` SQL expression times each ``right`` one, in one pass."""
-    sums = [row.products for row in _sum_products(rows, left, right)]
+    sums = [row.products for row in _sum_products(rows, left, right, "sum(_x * ({}))")]
     return np.array(sums) if sums else np.zeros((len(left), len(right)))
 
 
 def _sum_products(
-    rows: DataFrame, left: Sequence[str], right: Sequence[str], keys: Sequence[str] = (), figures: Sequence[str] = ()
+    rows: DataFrame,
+    left: Sequence[str],
+    right: Sequence[str],
+    product: str,
+    keys: Sequence[str] = (),
+    figures: Sequence[str] = (),
 ) -> list[Row]:
     """One row of the matrix per group, which keeps the generated code linear in the number of columns."""
     values = ", ".join(f"double({value})" for value in left)
-    products = "array(" + ", ".join(f"sum(_x * ({value}))" for value in right) + ") AS products"
+    products = "array(" + ", ".join(map(product.format, right)) + ") AS products"
     stacked = rows.selectExpr("*", f"posexplode(array({values})) AS (_place, _x)")
     sums = stacked.groupBy(*keys, "_place").agg(*map(F.expr, [products, *figures])).collect()
     return sorted(sums, key=lambda row: row[: len(keys) + 1])

@@ -20,12 +20,16 @@ from tests.seasons import SHARES, design, f_tail, rss, solve, t_tail, team_seaso
 from tests.support import csv_rows, defined_result
 
 SEASONS = team_seasons()
+MANY = team_seasons(teams=350)
+COIN = np.random.default_rng(1).integers(2, size=len(MANY))
+NARROW = MANY.assign(cap_db=0.1 + 0.001 * COIN, cap_dl=0.121 - 0.001 * COIN)
 DEGENERATE = {
     "no rows": SEASONS[:0],
     "as many rows as terms": SEASONS[:12],
     "a share that is always zero": SEASONS.assign(cap_k=0.0),
     "a constant share": SEASONS.assign(cap_k=0.013),
     "a share that others add up to": SEASONS.assign(cap_k=0.9 - SEASONS["cap_qb"] - SEASONS["cap_db"]),
+    "two shares of narrow spread that move together": NARROW,
 }
 # One team's charges dwarf all others', which makes the shares nearly collinear.
 LOPSIDED = SEASONS.assign(**{name: SEASONS[name] + 30 * (SEASONS["team"] == "team 1") for name in SHARES})
@@ -238,3 +242,25 @@ def test_spend_curves(spark):
             peak = peak if quadratic < 0 and rows[term].min() <= peak <= rows[term].max() else np.nan
             expected = [intercept, linear, quadratic, 1 - rss(x, y) / rss(x[:, :1], y), peak]
         assert_allclose(found.loc[term], [len(rows), *expected], rtol=1e-9)
+
+
+def test_a_curve_needs_three_different_shares_however_close(spark):
+    pairs = [(0.1, 0.101), (0.25, 0.2501), (0.0, 0.3), (0.07, 0.071), (0.9, 0.900001), (0.013, 0.014)]
+    two_valued = {term: np.take(pair, COIN) for term, pair in zip(SHARES, pairs)}
+    third = MANY.index % 3
+    rows = MANY.assign(**two_valued, cap_te=np.take([0, 0.1, 0.1 + 1e-11], third))
+    rows = rows.assign(cap_wr=np.take([0, 0.1, 0.10000001], third))
+    curves = to_pandas(spend_curves(to_spark(spark, rows)), "term")
+    assert curves.loc[[*two_valued, "cap_te"]].drop(columns="n").isna().all(axis=None)
+
+    means = rows.groupby("cap_wr")["win_pct"].mean()
+    slopes = np.diff(means) / np.diff(means.index)
+    quadratic = (slopes[1] - slopes[0]) / 0.10000001
+    assert_allclose(curves.loc["cap_wr", "intercept":"quadratic"], [means[0], slopes[0] - 0.1 * quadratic, quadratic])
+
+
+def test_dependent_shares_leave_the_draft_models_without_figures(spark):
+    priced = spark.sql("SELECT 2020 AS year, 'team 1' AS cap_team, 'QB' AS position, 500D AS fs_val")
+    data = draft_moments(to_spark(spark, NARROW), priced)
+    assert to_pandas(coefficient_table(spark, data))["estimate"].isna().all()
+    assert set(draft_f_test(spark, data).first()[1:]) == {None}
