@@ -3,26 +3,22 @@
 from __future__ import annotations
 
 import math
-from functools import partial
 
 import numpy as np
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from capshare.models.tables import result_table
 from capshare.operators.joins import attach
+from capshare.operators.kmeans import assign_to_centres
 from capshare.operators.moments import moments
 from capshare.operators.neighbours import nearest_neighbours
+from capshare.operators.skew import spread_over_cores
 from capshare.plans.panels.features import CAP_SHARES, cap_features
 from capshare.rules import STANDARD, Rules
-from capshare.session import side_by_side
 from capshare.sources.scratch import materialize
 from capshare.sources.sinks import export_csv
 
-STARTS = 4
-POINTS_PER_TASK = 500_000
 # A run ends once no centre moves by more than this part of the points' spread, which outliers may not inflate.
 SETTLED = 0.005
 TYPICAL_SPREAD = 0.1
@@ -33,21 +29,8 @@ def assign_clusters(features: DataFrame, clusters: int, seed: int) -> DataFrame:
     data = moments(features, CAP_SHARES)
     if not data.n:
         return features.withColumn("cluster", F.lit(0))
-    # Without the last digits, which depend on the order of summation, equal allocations are equal points.
-    point = array_to_vector(F.expr("array(" + ", ".join(f"round({name}, 12)" for name in CAP_SHARES) + ")"))
-    points = features.withColumn("point", point)
-    # The seeding draws by partition and position, so these are made a function of the rows alone.
-    arranged = points.repartition(math.ceil(data.n / POINTS_PER_TASK), "year", "team")
-    training = arranged.sortWithinPartitions("year", "team").select("point").persist()
     settled = SETTLED * min(math.sqrt(data.scatter.trace() / data.n), TYPICAL_SPREAD)
-    try:
-        # Each seeding step finds at least one new centre, even where far outliers take nearly all of the odds.
-        kmeans = partial(KMeans, featuresCol="point", predictionCol="cluster", k=clusters, initSteps=clusters - 1)
-        starts = [kmeans(maxIter=100, tol=settled, seed=seed * STARTS + start) for start in range(STARTS)]
-        models = side_by_side(features.sparkSession, *(partial(start.fit, training) for start in starts))
-    finally:
-        training.unpersist()
-    return min(models, key=lambda model: float(f"{model.summary.trainingCost:.9e}")).transform(points).drop("point")
+    return assign_to_centres(features, ["year", "team"], CAP_SHARES, clusters, seed, settled)
 
 
 def cluster_profiles(assigned: DataFrame) -> DataFrame:
@@ -81,7 +64,8 @@ def allocation_clusters(
     rules: Rules = STANDARD,
 ) -> DataFrame:
     """Group team-seasons by how they divide the cap, and write what each group looks like."""
-    assigned = assign_clusters(materialize(cap_features(spark, data_dir, rules)), clusters, seed)
+    features = materialize(spread_over_cores(materialize(cap_features(spark, data_dir, rules)), "team"))
+    assigned = assign_clusters(features, clusters, seed)
     profiles = export_csv(cluster_profiles(assigned), output_dir, "results/allocation_clusters")
     distance = "sqrt(" + " + ".join(f"pow({name} - mean_{name}, 2)" for name in CAP_SHARES) + ") AS distance"
     return attach(assigned, profiles, ["cluster"]).selectExpr("year", "team", "win_pct", "cluster", distance)

@@ -1,17 +1,15 @@
-"""Exact nearest neighbours, through a k-d tree whose levels are tables.
+"""Approximate nearest neighbours, at a cost per point that does not grow with the number of points.
 
-1. The points are cut at quantiles, one axis per level, into leaves of about equal and bounded size.
-2. Each point finds its neighbours within its own leaf. The farthest of them bounds its true neighbours' distance.
-3. Each point goes down the tree to the other leaves within that distance, and finds its neighbours there.
-
-How many leaves a point visits depends on the number of dimensions, and levels off as the number of points grows.
+1. Each of several trees turns the space at random and halves it along one axis after the other. Sorting the points by
+   their way down the tree, and cutting that order into equal runs, puts each point in one leaf of bounded size.
+2. Each point finds its nearest within each of its leaves.
+3. The neighbours of its neighbours are tried as well, which finds most of what every tree happened to cut off.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
@@ -19,128 +17,80 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from capshare.operators.joins import attach
-from capshare.operators.moments import moments
-from capshare.operators.ordering import top_per_group
+from capshare.operators.ordering import running_total, top_per_group
 from capshare.session import ship_with_tasks
 from capshare.sources.scratch import materialize
 
 ship_with_tasks(__name__)
 
-LEAF_POINTS = 1_024
-VISITORS_PER_TASK = 100_000
-MAX_BRANCHES = 4
-# Relative to the largest coordinate: the jitter that lets equal points fall on both sides of a cut.
-JITTER = 1e-12
-
-
-@dataclass(frozen=True)
-class _Level:
-    axis: str
-    branches: int
-    cuts: DataFrame
+TREES, LEAF_POINTS = 8, 1_024
+# How often a tree halves each axis.
+HALVINGS = 24
 
 
 def nearest_neighbours(
     points: DataFrame, key: Sequence[str], owner: str, axes: Sequence[str], k: int, leaf_points: int = LEAF_POINTS
 ) -> DataFrame:
-    """For each point, the ``k`` nearest that have another ``owner``, by Euclidean distance over ``axes``.
+    """For each point, ``k`` near ones that have another ``owner``, by Euclidean distance over ``axes``.
 
     A row has the point's ``key``, the neighbour's ``place`` from 1, the neighbour's columns other than the axes with
-    the prefix ``other_``, and the ``distance``. ``points`` has no nulls and is read several times.
+    the prefix ``other_``, and the true ``distance``. A point gets ``k`` neighbours if there are as many, provided that
+    no owner's points fill half a leaf. ``points`` has no nulls and is read several times; ``owner`` is part of the key.
     """
-    kinds = dict(points.dtypes)
     reported = [name for name in points.columns if name not in axes]
-    fields = [f"{name} {kinds[name]}" for name in key] + [f"other_{name} {kinds[name]}" for name in reported]
-    schema = ", ".join([*fields, "distance double", "place int"])
-
-    def search(visitors: pd.DataFrame, residents: pd.DataFrame) -> pd.DataFrame:
-        visitor, resident, distance, place = _search(visitors, residents, owner, list(axes), k)
-        found = {name: visitors[name].to_numpy()[visitor] for name in key}
-        found |= {f"other_{name}": residents[name].to_numpy()[resident] for name in reported}
-        return pd.DataFrame({**found, "distance": distance, "place": place})
-
-    leaves, levels, slack = _grow_tree(points, key, axes, leaf_points)
-    found = leaves.groupBy("_node").applyInPandas(lambda leaf: search(leaf.assign(_reach=np.inf), leaf), schema)
-    if levels:
-        at_home = materialize(found)
-        reach = at_home.where(f"place = {k}").selectExpr(*key, "distance AS _reach")
-        travellers = attach(leaves, reach, key).fillna(math.inf, ["_reach"]).where(F.col("_reach") > slack)
-        visitors, residents = _share_out(_descend(travellers, levels, slack), leaves, key)
-        away = visitors.groupBy("_node", "_shift").cogroup(residents.groupBy("_node", "_shift"))
-        order = ["distance", *(f"other_{name}" for name in key)]
-        found = top_per_group(at_home.union(away.applyInPandas(search, schema)), key, order, k, "place")
-    return found.select(*key, "place", *(f"other_{name}" for name in reported), "distance")
-
-
-def _grow_tree(
-    points: DataFrame, key: Sequence[str], axes: Sequence[str], leaf_points: int
-) -> tuple[DataFrame, list[_Level], float]:
-    """The points with their leaf as ``_node``, the levels above the leaves, and how far a point may overstep a cut."""
-    summary = moments(points, axes)
-    widths = np.sqrt(np.abs(np.diag(summary.scatter)))
-    slack = JITTER * (float(np.abs([summary.low, summary.high]).max()) or 1.0)
-    placed, levels, size = points.withColumn("_node", F.lit(0).cast("bigint")), [], summary.n
-    while size > leaf_points:
-        widest, branches = int(widths.argmax()), min(MAX_BRANCHES, math.ceil(size / leaf_points))
-        jittered = f"{axes[widest]} + {slack!r}D * xxhash64({len(levels)}, {', '.join(key)}) / pow(2, 63)"
-        fractions = ", ".join(f"{branch / branches}D" for branch in range(1, branches))
-        cuts = placed.groupBy("_node").agg(F.expr(f"approx_percentile({jittered}, array({fractions}), 1000) AS _cuts"))
-        levels.append(_Level(axes[widest], branches, materialize(cuts)))
-        child = F.expr(f"_node * {branches} + size(filter(_cuts, cut -> cut < {jittered}))")
-        placed = materialize(attach(placed, levels[-1].cuts, ["_node"]).withColumn("_node", child).drop("_cuts"))
-        widths[widest] /= branches
-        size /= branches
-    return placed, levels, slack
-
-
-def _descend(travellers: DataFrame, levels: Sequence[_Level], slack: float) -> DataFrame:
-    """Each point once for every leaf but its own whose box lies within its ``_reach``."""
-    gaps = {f"_gap_{level.axis}": F.lit(0.0) for level in levels}
-    within_reach = f"sqrt({' + '.join(f'{gap} * {gap}' for gap in gaps)}) <= _reach"
-    rows = travellers.withColumns({"_home": F.col("_node"), "_node": F.lit(0).cast("bigint"), **gaps})
-    for level in levels:
-        gap = f"_gap_{level.axis}"
-        outside = f"greatest(get(_cuts, _child - 1) - {level.axis}, {level.axis} - get(_cuts, _child)) - {slack!r}D"
-        moved = {gap: F.expr(f"greatest({gap}, {outside})"), "_node": F.expr(f"_node * {level.branches} + _child")}
-        rows = (
-            attach(rows, level.cuts, ["_node"], "inner")
-            .selectExpr("*", f"explode(sequence(0, {level.branches - 1})) AS _child")
-            .withColumns(moved)
-            .where(within_reach)
-            .drop("_cuts", "_child")
-        )
-    return rows.where("_node != _home").drop("_home", *gaps)
-
-
-def _share_out(visitors: DataFrame, leaves: DataFrame, key: Sequence[str]) -> tuple[DataFrame, DataFrame]:
-    """Divide the visitors of a much-visited leaf into shifts, and repeat the leaf's points for each."""
-    shifts = visitors.groupBy("_node").agg(F.expr(f"ceil(count(*) / {VISITORS_PER_TASK}) AS _shifts"))
-    own_shift = F.expr(f"pmod(xxhash64({', '.join(key)}), _shifts)")
-    every_shift = F.expr("explode(sequence(0, _shifts - 1))")
-    residents = attach(leaves, shifts, ["_node"], "inner").withColumn("_shift", every_shift)
-    # The two sides of a cogroup cannot share column identities, so one side's are renewed.
-    return attach(visitors, shifts, ["_node"]).withColumn("_shift", own_shift), residents.toDF(*residents.columns)
-
-
-def _search(
-    visitors: pd.DataFrame, residents: pd.DataFrame, owner: str, axes: list[str], k: int
-) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """The visitor, resident, distance and place of each visitor's nearest residents within its ``_reach``."""
-    centre = residents[axes].to_numpy().mean(axis=0) if len(residents) else 0.0
-    asking, offered = visitors[axes].to_numpy() - centre, residents[axes].to_numpy() - centre
-    owners = pd.factorize(np.concatenate([visitors[owner], residents[owner]]))[0]
-    asker, offerer = owners[: len(asking)], owners[len(asking) :]
-    norms = (offered**2).sum(axis=1)
-
-    nearest = np.zeros((len(asking), min(k, len(offered))), dtype=np.int64)
-    for start in range(0, len(asking) if len(offered) else 0, 256):
-        block = slice(start, start + 256)
-        scores = norms - 2 * asking[block] @ offered.T
-        scores[asker[block, None] == offerer] = np.inf
-        nearest[block] = np.argpartition(scores, nearest.shape[1] - 1)[:, :k]
-
-    distances = np.linalg.norm(asking[:, None] - offered[nearest], axis=2)
-    distances[asker[:, None] == offerer[nearest]] = np.nan
-    places = distances.argsort().argsort() + 1
-    wanted = distances <= visitors["_reach"].to_numpy()[:, None]
-    return np.nonzero(wanted)[0], nearest[wanted], distances[wanted], places[wanted]
+    located = points.select(*reported, F.array(*axes).alias("at"))
+    kinds = dict(located.dtypes)
+    own, others = [*key, "at"], [f"other_{name}" for name in located.columns]
+    schema = ", ".join(f"{name} {kinds[name.removeprefix('other_')]}" for name in [*own, *others])
+
+    def search(leaf: pd.DataFrame) -> pd.DataFrame:
+        asking, found = _search(np.stack(leaf["at"]), pd.factorize(leaf[owner])[0], k)
+        sides = leaf[own].iloc[asking], leaf[list(kinds)].iloc[found].add_prefix("other_")
+        return pd.concat([side.reset_index(drop=True) for side in sides], axis=1)
+
+    def nearest(pairs: DataFrame) -> DataFrame:
+        squares = " + ".join(f"pow(at[{axis}] - other_at[{axis}], 2)" for axis in range(len(axes)))
+        measured = pairs.repartition(*key).distinct().withColumn("distance", F.expr(f"sqrt({squares})"))
+        return top_per_group(measured, key, ["distance", *(f"other_{name}" for name in key)], k, "place")
+
+    leaves = _deal_into_leaves(located, key, len(axes), leaf_points)
+    first = materialize(nearest(leaves.groupBy("_tree", "_leaf").applyInPandas(search, schema)))
+    through = first.selectExpr(*own, *(f"other_{name} AS via_{name}" for name in key))
+    second = attach(through, first.select(*key, *others), {f"via_{name}": name for name in key}, "inner")
+    tried = first.select(*own, *others).union(second.where(f"{owner} != other_{owner}").select(*own, *others))
+    return nearest(tried).select(*key, "place", *others[:-1], "distance")
+
+
+def _deal_into_leaves(located: DataFrame, key: Sequence[str], dimensions: int, leaf_points: int) -> DataFrame:
+    """Each point once per ``_tree``, with its ``_leaf`` there. Equal points are spread over leaves by a hash."""
+    deciles = (f"approx_percentile(at[{axis}], array(0.1, 0.5, 0.9), 1000)" for axis in range(dimensions))
+    count, *found = located.selectExpr("count(*)", *deciles).first()
+    low, centre, high = np.array([each or [0.0] * 3 for each in found]).T
+    scale = (high - low).mean() or 1.0
+    turns = np.linalg.qr(np.random.default_rng(0).normal(size=(TREES, dimensions, dimensions))).Q
+
+    def with_ways(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for tree, turn in enumerate(turns):
+                yield batch.assign(_tree=tree, _way=_ways_down((np.stack(batch["at"]) - centre) @ turn / scale), _one=1)
+
+    placed = located.mapInPandas(with_ways, f"{located.schema.toNullable().toDDL()}, _tree int, _way binary, _one int")
+    ordered = running_total(placed, ["_tree"], ["_way", F.xxhash64(*key), *key], "_one")
+    return ordered.selectExpr(*located.columns, "_tree", f"before * {math.ceil(count / leaf_points)} div overall AS _leaf")
+
+
+def _ways_down(points: np.ndarray) -> list[bytes]:
+    """The side of every cut that each point is on, as bits. The arc tangent brings even far outliers between 0 and 1."""
+    cells = ((np.arctan(2 * points) / np.pi + 0.5) * (2**HALVINGS - 1)).astype(np.int32)
+    sides = cells[:, None, :] >> np.arange(HALVINGS, dtype=np.int32)[::-1, None] & 1
+    return [way.tobytes() for way in np.packbits(sides.reshape(len(points), -1), axis=1)]
+
+
+def _search(points: np.ndarray, owners: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of a point and each of the ``k`` nearest to it that have another owner."""
+    points = points - np.median(points, axis=0)
+    scores = (points**2).sum(axis=1) - 2 * points @ points.T
+    scores[owners[:, None] == owners] = np.inf
+    nearest = np.argpartition(scores, min(k, len(points)) - 1)[:, :k]
+    foreign = owners[:, None] != owners[nearest]
+    return np.nonzero(foreign)[0], nearest[foreign]
