@@ -19,7 +19,7 @@ from capshare.operators.reshape import known, union_all, unpivot_groups
 from capshare.plans.games.franchises import played_games
 from capshare.rules import STANDARD, Rules
 from capshare.session import ship_with_tasks
-from capshare.sources.scratch import materialize
+from capshare.sources.scratch import materialize, release
 
 ship_with_tasks(__name__)
 
@@ -62,23 +62,28 @@ def _play_league(games: pd.DataFrame) -> pd.DataFrame:
 
 def _play_week_by_week(games: DataFrame) -> DataFrame:
     """Keeps each team's ``games`` and ``gained`` points of the year, and its ``total`` points ever."""
-    games = materialize(games.orderBy("year", "week"))
-    calendar = games.select("year", "week").distinct().orderBy("year", "week").collect()
+    sides = unpivot_groups(games, [("home", "1"), ("away", "-1")], ["team", "venue"], keep=games.columns)
+    pairings = sides.groupBy("year", "week", "home", "away", "team", "venue")
+    pairings = pairings.agg(F.expr("count(*) AS met"), F.expr("avg(signum(result)) AS outcome"))
+    pairings = materialize(pairings.orderBy("year", "week"))
+    calendar = pairings.select("year", "week").distinct().orderBy("year", "week").collect()
     table = games.limit(0).selectExpr("home AS team", "0L AS games", "0D AS gained", "0D AS total")
     sums = [F.sum(name).alias(name) for name in table.columns[1:]]
     seasons = []
     for year, weeks in groupby(calendar, key=lambda week: week.year):
-        table = table.selectExpr("team", "0L AS games", "0D AS gained", "total")
+        # The last table of a year stays, because the result reads it.
+        table = stored = table.selectExpr("team", "0L AS games", "0D AS gained", "total")
         for week in weeks:
-            fixtures = games.where(f"year = {year} AND week = {week.week}")
-            for side in ("home", "away"):
-                fixtures = attach(fixtures, table.selectExpr("team", f"total AS {side}_total"), {side: "team"})
-            gain = _home_gain(F.expr("coalesce(home_total, 0) - coalesce(away_total, 0)"), F.signum("result"))
-            sides = [("home", "1L", "gain", "gain"), ("away", "1L", "-gain", "-gain")]
-            changes = unpivot_groups(fixtures.withColumn("gain", gain), sides, table.columns)
-            table = materialize(table.union(changes).groupBy("team").agg(*sums))
+            rated = attach(pairings.where(f"year = {year} AND week = {week.week}"), table, ["team"])
+            gain = F.col("met") * _home_gain(F.expr("sum(venue * coalesce(total, 0))"), F.col("outcome"))
+            fixtures = rated.groupBy("home", "away", "met", "outcome").agg(gain.alias("gain"))
+            moves = [("home", "met", "gain", "gain"), ("away", "met", "-gain", "-gain")]
+            table = materialize(table.union(unpivot_groups(fixtures, moves, table.columns)).groupBy("team").agg(*sums))
+            release(stored)
+            stored = table
         ratings = [f"{START}D + total - gained AS start_rating", f"{START}D + total AS end_rating"]
         seasons.append(table.where("games > 0").selectExpr(f"{year} AS year", "team", "games", *ratings))
+    release(pairings)
     return union_all(seasons)
 
 

@@ -11,15 +11,18 @@ from capshare.sources.scratch import materialize
 GAMES_PER_TASK = 1_000_000
 
 
-def split_by_league(games: DataFrame, games_per_task: int) -> tuple[DataFrame, DataFrame | None]:
+def split_by_league(
+    games: DataFrame, games_per_task: int, yearly: bool = False
+) -> tuple[DataFrame, DataFrame | None]:
     """The games of the leagues that one task can hold, with their ``league``; and the games of all others, if any.
 
-    No column names a league, so it is found as a connected component. One mislabelled team can join many leagues into
-    one, which is why their sizes are counted and not assumed.
+    No column names a league, so it is found as a connected component, of all games or ``yearly`` of each year's. One
+    mislabelled team can join many leagues into one, which is why their sizes are counted and not assumed.
     """
-    games = materialize(games.select("year", "week", "home", "away", "result"))
-    leagues = connected_components(games, "home", "away").withColumnRenamed("component", "league")
-    labelled = attach(games, leagues, {"home": "node"})
+    node = "concat(year, ' ', {0}) AS {0}_node" if yearly else "{0} AS {0}_node"
+    games = materialize(games.selectExpr("year", "week", "home", "away", "result", *map(node.format, ["home", "away"])))
+    leagues = connected_components(games, "home_node", "away_node").withColumnRenamed("component", "league")
+    labelled = attach(games, leagues, {"home_node": "node"}).drop("home_node", "away_node")
     oversized = labelled.groupBy("league").count().where(f"count > {games_per_task}")
     if oversized.isEmpty():
         return labelled, None

@@ -2,14 +2,14 @@
 
 With squared ratings as the penalty, a year's ratings solve (I + L) r = margins - edge * venues. L is the Laplacian of
 who played whom, and the vectors hold each team's summed margin and its home less its away games. The system is solved
-for the two vectors apart, league by league; the edge, which all leagues share, then follows from a few sums.
+for the two vectors apart, per year and league; the edge, which all leagues share, then follows from a few sums.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from capshare.models.leagues import GAMES_PER_TASK, split_by_league
@@ -18,7 +18,7 @@ from capshare.operators.reshape import unpivot_groups
 from capshare.plans.games.franchises import game_sides, played_games
 from capshare.rules import STANDARD, Rules
 from capshare.session import ship_with_tasks
-from capshare.sources.scratch import materialize
+from capshare.sources.scratch import materialize, release
 
 ship_with_tasks(__name__)
 
@@ -26,11 +26,16 @@ ship_with_tasks(__name__)
 TOLERANCE = 1e-10
 
 _SOLVED = "year int, team string, games bigint, venue bigint, home_margin bigint, for_margin double, for_venue double"
+_STEP_SUMS = (
+    "sum(residual * residual / diagonal) AS size",
+    "sum((residual - pull) * residual / diagonal) AS curvature",
+    "max(abs(residual / diagonal)) AS worst",
+)
 
 
 def margin_ratings(games: DataFrame, games_per_task: int = GAMES_PER_TASK) -> DataFrame:
     """Each team-year's games and rating, with the year's home edge."""
-    small, large = split_by_league(games, games_per_task)
+    small, large = split_by_league(games, games_per_task, yearly=True)
     solved = small.groupBy("league").applyInPandas(_solve_league, _SOLVED)
     solved = materialize(solved if large is None else solved.unionByName(_solve_as_tables(large)))
     # Every game is in the sums of both of its teams.
@@ -64,30 +69,40 @@ def _solve_league(games: pd.DataFrame) -> pd.DataFrame:
 
 
 def _solve_as_tables(games: DataFrame) -> DataFrame:
-    """The same method for leagues that no task can hold: the vectors are a table and the matrix product is a join."""
+    """The same method for leagues that no task can hold: the vectors are a table and the matrix product is a join.
+
+    In the arrangement of Chronopoulos and Gear (1989) a step needs its sums all at once, so writing it gives them.
+    """
     sides = game_sides(games)
     meetings = materialize(sides.groupBy("year", "team", "opponent").count())
     sums = ["count(*) AS games", "sum(venue) AS venue", "sum(margin * venue) AS home_margin", "sum(margin) AS margin"]
     totals = materialize(sides.groupBy("year", "team").agg(*map(F.expr, sums)))
 
     key = ["year", "team", "target"]
-    targets = [(f"'{name}'", "1D + games", f"double({name})", "0D", "0D") for name in ("margin", "venue")]
-    state = unpivot_groups(totals, targets, ["target", "diagonal", "residual", "solution", "direction"], keep=key[:2])
-    last_size = 1.0
+    targets = [(f"'{name}'", "1D + games", f"double({name})", "0D", "0D", "0D") for name in ("margin", "venue")]
+    vectors = ["target", "diagonal", "residual", "solution", "direction", "image"]
+    state, stored = unpivot_groups(totals, targets, vectors, keep=key[:2]), totals.limit(0)
+    last_size, step = np.inf, 1.0
     while True:
-        size, worst = state.selectExpr("sum(residual * residual / diagonal)", "max(abs(residual / diagonal))").first()
+        scaled = state.selectExpr(*key, "residual / diagonal AS scaled")
+        reached = attach(meetings, scaled, {"year": "year", "opponent": "team"})
+        pulled = state.join(reached.groupBy(*key).agg(F.expr("sum(count * scaled) AS pull")), key)
+        watched, earlier = Observation(), stored
+        stored = materialize(pulled.observe(watched, *map(F.expr, _STEP_SUMS)))
+        release(earlier)
+        size, curvature, worst = (watched.get[name] for name in ("size", "curvature", "worst"))
         if worst <= TOLERANCE:
             break
-        state = state.withColumn("direction", F.expr(f"residual / diagonal + {size / last_size!r}D * direction"))
-        reached = attach(meetings, state.select(*key, "direction"), {"year": "year", "opponent": "team"})
-        pulls = reached.groupBy(*key).agg(F.expr("sum(count * direction) AS pull"))
-        state = materialize(state.join(pulls, key).selectExpr(*state.columns, "diagonal * direction - pull AS image"))
-        step, last_size = size / state.selectExpr("sum(direction * image)").first()[0], size
-        moved = {"solution": f"solution + {step!r}D * direction", "residual": f"residual - {step!r}D * image"}
-        state = state.withColumns({name: F.expr(value) for name, value in moved.items()}).drop("image")
+        kept, last_size = size / last_size, size
+        step = size / (curvature - kept * size / step)
+        turned = f"residual / diagonal + {kept!r}D * direction AS direction", f"residual - pull + {kept!r}D * image AS image"
+        moved = f"solution + {step!r}D * direction AS solution", f"residual - {step!r}D * image AS residual"
+        state = stored.selectExpr(*key, "diagonal", "residual", "solution", *turned)
+        state = state.selectExpr(*key, "diagonal", "direction", "image", *moved)
+    release(meetings)
 
     solutions = (f"sum(solution) FILTER (WHERE target = '{name}') AS for_{name}" for name in ("margin", "venue"))
-    return totals.drop("margin").join(state.groupBy("year", "team").agg(*map(F.expr, solutions)), ["year", "team"])
+    return totals.drop("margin").join(stored.groupBy("year", "team").agg(*map(F.expr, solutions)), ["year", "team"])
 
 
 def team_margin_ratings(spark: SparkSession, data_dir: str, *, rules: Rules = STANDARD) -> DataFrame:
