@@ -20,7 +20,7 @@ _TERMS = "feed_row bigint, player string, position string, team string, year_sig
 PLAYERS = StoredTable("players", f"otc_id bigint, {_TERMS}, scraped_at timestamp_ntz, rows_seen bigint", ["otc_id"])
 UNIDENTIFIED = StoredTable("unidentified", f"{_TERMS}, scraped_at timestamp_ntz")
 # Every row merged so far. A row that comes again, in whichever batch, is recognised by its feed row.
-SEEN = StoredTable("seen", f"otc_id bigint, {_TERMS}, scraped_at timestamp_ntz")
+SEEN = StoredTable("seen", f"otc_id bigint, {_TERMS}, scraped_at timestamp_ntz", found_by="feed_row")
 
 
 def contracts_store(spark: SparkSession, output_dir: str | None) -> TableStore:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from capshare.incremental.deliveries import earlier_and_latest
 from capshare.incremental.store import Commit, StoredTable, TableStore
 from capshare.operators.joins import attach
-from capshare.operators.reshape import known, union_all
+from capshare.operators.reshape import known, union_all, unpivot_groups
 from capshare.operators.shares import sum_by
 from capshare.plans.cap.ledger import (
     CELL,
@@ -27,17 +27,20 @@ from capshare.plans.cap.ledger import (
     split_keys,
     standard_charges,
 )
-from capshare.rules import SHARE_TOLERANCE, STANDARD, Rules
+from capshare.rules import SHARE_TOLERANCE, STANDARD, VDU, Rules
+from capshare.session import side_by_side
 from capshare.sources.scratch import output_path, temporary_table
 
 # ``is_new`` and ``old_share`` tell what a row was before the commit that last wrote it.
 _SHARES = f"{CHARGE_SCHEMA}, num_positions bigint, cap_pct_team double, is_new boolean, old_share double"
-TEAMS = StoredTable("teams", "year int, team string, charges bigint, used double", keys=["year", "team"])
+TEAMS = StoredTable("teams", "year int, team string, charges bigint, used double", ["year", "team"], found_by="team")
+# A cell is a team's share at a position. That of VDU holds what the players take off it, without the whole cap of 1.
+CELLS = StoredTable("cells", "year int, team string, position string, booked double", CELL, found_by="team")
 
 
 def ledger_store(spark: SparkSession, path: str, rules: Rules = STANDARD) -> TableStore:
-    """The players' ``shares`` and the ``teams``' totals."""
-    return TableStore(spark, path, StoredTable("shares", _SHARES, split_keys(rules)), TEAMS, rules=rules)
+    """The players' ``shares`` and their totals by ``teams`` and by ``cells``."""
+    return TableStore(spark, path, StoredTable("shares", _SHARES, split_keys(rules)), TEAMS, CELLS, rules=rules)
 
 
 def stored_ledger(store: TableStore, rules: Rules = STANDARD) -> DataFrame:
@@ -46,21 +49,28 @@ def stored_ledger(store: TableStore, rules: Rules = STANDARD) -> DataFrame:
     return assemble_ledger(store.read("shares"), remainders, rules)
 
 
-def merge_into_ledger(commit: Commit, contracts: DataFrame, positions: DataFrame, rules: Rules = STANDARD) -> None:
-    """Add the contracts' charges to the ledger. Charges that it already holds change nothing."""
+def merge_into_ledger(commit: Commit, contracts: DataFrame, positions: DataFrame, rules: Rules = STANDARD) -> DataFrame:
+    """Add the contracts' charges to the ledger, and return the cells rewritten. Known charges change nothing."""
     if commit.store.is_empty():
         shares = split_charges(contracts, positions, rules)
         first = shares.selectExpr("*", "true AS is_new", "double(NULL) AS old_share")
         rewritten = commit.write("shares", first)
     else:
         rewritten = _split_anew(commit, standard_charges(contracts, positions, rules), split_keys(rules))
-    moves = ["count_if(is_new) AS charges", "sum(coalesce(cap_pct_team, 0D) - coalesce(old_share, 0D)) AS used"]
-    commit.add(TEAMS.name, known(rewritten, "team").groupBy(*TEAMS.keys).agg(*map(F.expr, moves)))
+    changes = known(rewritten, "team").selectExpr("*", "coalesce(cap_pct_team, 0D) - coalesce(old_share, 0D) AS gain")
+    teams = changes.groupBy(*TEAMS.keys).agg(F.expr("count_if(is_new) AS charges"), F.expr("sum(gain) AS used"))
+    bookings = unpivot_groups(changes, [("position", "gain"), (f"'{VDU}'", "-gain")], ["position", "booked"], TEAMS.keys)
+    _, cells = side_by_side(
+        commit.store.spark,
+        lambda: commit.add(TEAMS.name, teams),
+        lambda: commit.add(CELLS.name, sum_by(bookings, CELL, "booked")),
+    )
+    return cells
 
 
 def moved_cells(before: DataFrame, after: DataFrame) -> DataFrame:
-    """The sums per year, team and position that are new or different in the second of two ledgers."""
-    old, new = (sum_by(ledger, CELL, "cap_pct_team") for ledger in (before, after))
+    """The shares per year, team and position that are new or different in the second of two sets of stored cells."""
+    old, new = (cells.selectExpr(*CELL, f"booked + int(position = '{VDU}')") for cells in (before, after))
     compared = new.toDF(*CELL, "new_share").join(old.toDF(*CELL, "old_share"), list(CELL), "left")
     moved = compared.where(f"old_share IS NULL OR abs(new_share - old_share) > {SHARE_TOLERANCE}")
     return moved.selectExpr(*CELL, "if(old_share IS NULL, 'added', 'updated') AS change", "old_share", "new_share")
@@ -82,9 +92,8 @@ def ledger_incremental_merge(
     """Store the ledger of the earlier contracts, merge those of the last week in, and list the figures that moved."""
     contracts, positions = read_cap_inputs(spark, data_dir)
     store = ledger_store(spark, output_path(spark, output_dir, "stored_ledger"), rules)
-    versions = []
     for delivery in earlier_and_latest(contracts, "scraped_at", timedelta(hours=hours)):
         with store.commit() as commit:
-            merge_into_ledger(commit, delivery, positions, rules)
-        versions.append(stored_ledger(store, rules))
-    return moved_cells(*versions)
+            rewritten = merge_into_ledger(commit, delivery, positions, rules)
+            replaced = store.read(CELLS.name, matching=rewritten)
+    return moved_cells(replaced, rewritten)

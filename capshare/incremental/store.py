@@ -7,7 +7,8 @@ writes only the rows that changed, into new folders, and counts once a marker fi
     <store>/_log/7.changes       written last
 
 Nothing is ever overwritten or removed, and a stop at any point leaves the last complete state. There must be one
-writer at a time.
+writer at a time. A commit's rows are sorted across its files, and a merge pushes its batch's keys into the scan, so
+Parquet's statistics let it skip the files, row groups and pages that the batch does not touch.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -25,17 +26,28 @@ from capshare.rules import Rules
 from capshare.sources.files import Location
 from capshare.sources.tables import InputError
 
-# Once a reader would have to open this many commits, all but the oldest and largest are digested into one.
+# Once a reader would have to open this many commits, the latest and smallest are digested into one.
 LIVE_COMMITS = 32
+# A batch with up to this many different values names each to the scan, and a larger one gives their range.
+NAMED_VALUES = 1_000
+ROW_GROUP_BYTES = 16 << 20
 
 
 @dataclass(frozen=True)
 class StoredTable:
-    """A table's name and DDL schema. A commit replaces all rows of each key it holds; without keys, it appends."""
+    """A table's name and DDL schema. A commit replaces all rows of each key it holds; without keys, it appends.
+
+    Rows are kept in the order of the column ``found_by``, which is the first key unless it is given.
+    """
 
     name: str
     schema: str
     keys: Sequence[str] = ()
+    found_by: str | None = None
+
+    @property
+    def order(self) -> str | None:
+        return self.found_by or next(iter(self.keys), None)
 
 
 class TableStore:
@@ -70,8 +82,8 @@ class TableStore:
     @contextmanager
     def commit(self, batch_id: int | None = None) -> Iterator[Commit]:
         """Write every table inside the block. The changes appear together when it ends, or not at all."""
-        if len(live := self._live_commits()) >= LIVE_COMMITS:
-            self._rewrite(live[1:], "digest")
+        if len(self._live_commits()) >= LIVE_COMMITS:
+            self._digest()
         with self._commit_as("changes" if batch_id is None else f"batch-{batch_id}") as commit:
             yield commit
 
@@ -79,6 +91,19 @@ class TableStore:
         """Write each table out whole, as plain Parquet. Readers no longer look at the commits before it."""
         self._rewrite(self._live_commits(), "snapshot")
 
+    def superseded_folders(self) -> list[str]:
+        """The folders that a reader opened from now on never needs, for a retention policy to expire."""
+        live = self._live_commits()
+        spent = sorted({number for number, _ in self._log if number < max(live, default=0)} - set(live))
+        return [f"{self.path}/{name}/commit={number}" for name in self.tables for number in spent]
+
+    def _digest(self) -> None:
+        """An earlier digest is rewritten only once as much has come after it, so a row is rewritten a few times."""
+        numbers, weights = zip(*self._live_weights())
+        outweighed = (place for place in range(1, len(weights)) if weights[place] <= sum(weights[place + 1 :]))
+        kept = next(outweighed, len(weights) - 2)
+        self._rewrite(numbers[kept:], f"digest-{kept}")
+
     def _hold_to(self, rules: Rules, recorded: Sequence[str]) -> None:
         if not recorded:
             Location(self.spark, f"{self.path}/_log/rules.{rules.fingerprint}").create_marker()
@@ -104,23 +129,28 @@ class TableStore:
         self._log.append((number, kind))
 
     def _live_commits(self) -> list[int]:
-        """The complete commits that nothing stands in for. A digest stands in for all earlier ones but the oldest."""
-        live: list[int] = []
-        for number, kind in self._log:
-            if kind == "snapshot":
-                live = [number]
-            elif kind == "digest":
-                live = [live[0], number]
-            elif kind != "started":
-                live.append(number)
+        return [number for number, _ in self._live_weights()]
+
+    def _live_weights(self) -> list[tuple[int, int]]:
+        """The complete commits that nothing stands in for, each with the number of commits that it stands for.
+
+        A digest's marker says how many of the commits before it stay.
+        """
+        live: list[tuple[int, int]] = []
+        for number, marker in self._log:
+            kind, _, detail = marker.partition("-")
+            if kind != "started":
+                kept = {"snapshot": 0, "digest": int(detail or 1)}.get(kind, len(live))
+                live[kept:] = [(number, sum(weight for _, weight in live[kept:]) or 1)]
         return live
 
     def _resolve(self, table: StoredTable, commits: Sequence[int], matching: DataFrame | None = None) -> DataFrame:
         wanted = None if matching is None else matching.select(*(table.keys or matching.columns)).distinct()
+        nearby = _around_values(matching, table.order) if commits and table.order and wanted else F.lit(True)
 
         def rows_of(numbers: Sequence[int]) -> DataFrame:
             rows = self._read_commits(table, numbers)
-            return rows if wanted is None else attach(rows, wanted, wanted.columns, "semi")
+            return rows if wanted is None else attach(rows.where(nearby), wanted, wanted.columns, "semi")
 
         if len(commits) < 2 or not table.keys:
             return rows_of(commits).drop("commit")
@@ -148,9 +178,13 @@ class Commit:
 
     def write(self, name: str, rows: DataFrame) -> DataFrame:
         """Write a table's new and replacing rows, and return them as written."""
-        schema = StructType.fromDDL(self.store.tables[name].schema)
-        path = f"{self.store.path}/{name}/commit={self.number}"
-        rows.select(*schema.fieldNames()).write.parquet(path)
+        table = self.store.tables[name]
+        schema, path = StructType.fromDDL(table.schema), f"{self.store.path}/{name}/commit={self.number}"
+        rows = rows.select(*schema.fieldNames())
+        # A hash lets one frequent value fill several files. It leaves out sums, which a repeated task may round anew.
+        spread = F.xxhash64(*(column for column, kind in rows.dtypes if kind != "double"))
+        ordered = rows.orderBy(table.order, spread) if table.order else rows
+        ordered.write.option("parquet.block.size", ROW_GROUP_BYTES).parquet(path)
         self.written.add(name)
         return self.store.spark.read.schema(schema).parquet(path)
 
@@ -159,3 +193,14 @@ class Commit:
         keys = self.store.tables[name].keys
         totals = (F.sum(column).alias(column) for column in amounts.columns if column not in keys)
         return self.write(name, self.store.read(name, amounts).unionByName(amounts).groupBy(*keys).agg(*totals))
+
+
+def _around_values(batch: DataFrame, name: str) -> Column:
+    """A condition that Parquet can check against its statistics, and that every value of the batch's column meets."""
+    column = F.col(name)
+    figures = F.min(column), F.max(column), F.approx_count_distinct(column), F.bool_or(column.isNull())
+    low, high, about, has_null = batch.agg(*figures).first()
+    condition = column.between(*(F.lit(end).cast(batch.schema[name].dataType) for end in (low, high)))
+    if about <= NAMED_VALUES and len(values := batch.select(name).distinct().take(2 * NAMED_VALUES)) <= NAMED_VALUES:
+        condition &= column.isin([value for (value,) in values if value is not None])
+    return condition | column.isNull() if has_null else condition

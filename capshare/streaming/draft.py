@@ -9,7 +9,7 @@ from capshare.functions.numeric import nan_to_null
 from capshare.incremental.store import Commit, StoredTable, TableStore
 from capshare.operators.joins import attach
 from capshare.operators.reshape import known, union_all
-from capshare.plans.draft.capital import price_picks, read_draft_lookups
+from capshare.plans.draft.capital import read_draft_lookups, studied_picks
 from capshare.plans.draft.charts import pick_value_chart
 from capshare.plans.draft.returns import PICK_KEY, identified_picks
 from capshare.rules import STANDARD, Rules
@@ -25,18 +25,36 @@ BOARD = StoredTable(
 )
 
 _CONTRACT_TERMS = "feed_row bigint, otc_id bigint, guaranteed double"
-PICKS = StoredTable("picks", "season int, pick int, gsis_id string")
-CONTRACTS = StoredTable("contracts", f"season int, gsis_id string, {_CONTRACT_TERMS}")
+PICKS = StoredTable("picks", "season int, pick int, gsis_id string", found_by="gsis_id")
+CONTRACTS = StoredTable("contracts", f"season int, gsis_id string, {_CONTRACT_TERMS}", found_by="gsis_id")
 SIGNINGS = StoredTable("signings", f"{PICKS.schema}, {_CONTRACT_TERMS}")
 
 
+def board_entries(
+    picks: DataFrame, chart: DataFrame, teams: DataFrame, positions: DataFrame, rules: Rules = STANDARD
+) -> DataFrame:
+    """What some picks add to the board. They are summed before they meet the team lookup, so no team is a hot key."""
+    slots = picks.groupBy("season", "team", "position", "pick").count()
+    priced = attach(studied_picks(slots, positions, rules), chart, ["pick"])
+    worth = f"sum(count * coalesce(fs_val, {float(rules.default_pick_value)}D)) AS draft_value"
+    figures = map(F.expr, ["sum(count) AS picks", worth, "min(pick) AS best_pick"])
+    cells = attach(priced.groupBy("year", "team", "position").agg(*figures), teams, {"team": "draft_team_abv"})
+    return known(cells, *BOARD.keys).select(*BOARD.keys, "picks", "draft_value", "best_pick")
+
+
+def merge_into_board(commit: Commit, entries: DataFrame) -> None:
+    figures = ["sum(picks) AS picks", "sum(draft_value) AS draft_value", "min(best_pick) AS best_pick"]
+    with temporary_table(entries) as added:
+        both = commit.store.read(BOARD.name, matching=added).union(added)
+        commit.write(BOARD.name, both.groupBy(*BOARD.keys).agg(*map(F.expr, figures)))
+
+
 def merge_signings(commit: Commit, arrivals: DataFrame) -> None:
     """Store a batch of picks and contracts, and append the matches in which at least one side is new.
 
     Either side may have to wait for ever, so both are kept as tables. Spark's own stream-to-stream join would hold them
     as state, with all contracts of one id in one task, which a placeholder id would overwhelm.
     """
-    old_picks, old_contracts = commit.store.read(PICKS.name), commit.store.read(CONTRACTS.name)
     picks = identified_picks(arrivals)
     unseen_picks = attach(picks, commit.store.read(PICKS.name, matching=picks), PICK_KEY, "anti")
     new_picks, new_contracts = side_by_side(
@@ -44,6 +62,8 @@ def merge_signings(commit: Commit, arrivals: DataFrame) -> None:
         lambda: commit.write(PICKS.name, unseen_picks),
         lambda: commit.write(CONTRACTS.name, known(arrivals, "feed_row")),
     )
+    old_picks = commit.store.read(PICKS.name, matching=new_contracts.select("season", "gsis_id"))
+    old_contracts = commit.store.read(CONTRACTS.name, matching=new_picks.select("season", "gsis_id"))
     sides = [(new_picks, old_contracts.union(new_contracts)), (old_picks, new_contracts)]
     commit.write(SIGNINGS.name, union_all(attach(*pair, ["season", "gsis_id"], "inner") for pair in sides))
 
@@ -54,10 +74,12 @@ def stream_draft_board(
     """Keep a live draft board: the picks and capital that each team has spent on each position."""
     store = TableStore(spark, output_path(spark, output_dir, "live_draft_board"), BOARD, rules=rules)
     picks = stream_table(spark, data_dir, "draft_picks", pace.files_per_batch)
-    priced = price_picks(picks, pick_value_chart(spark, data_dir), *read_draft_lookups(spark, data_dir), rules)
-    figures = ["count(*) AS picks", "sum(fs_val) AS draft_value", "min(pick) AS best_pick"]
-    board = known(priced, *BOARD.keys).groupBy(*BOARD.keys).agg(*map(F.expr, figures))
-    wait_for(start_merging(board, store, lambda commit, updated: commit.write(BOARD.name, updated), pace))
+    lookups = pick_value_chart(spark, data_dir), *read_draft_lookups(spark, data_dir)
+
+    def merge(commit: Commit, batch: DataFrame) -> None:
+        merge_into_board(commit, board_entries(batch, *lookups, rules))
+
+    wait_for(start_merging(picks.select("season", "team", "position", "pick"), store, merge, pace))
     return store.read(BOARD.name)
 
 

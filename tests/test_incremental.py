@@ -8,11 +8,12 @@ import pytest
 
 from capshare import Rules
 from capshare.incremental.contracts import contracts_store, current_contract_upsert
-from capshare.incremental.games import games_store, games_upsert
+from capshare.incremental.games import games_store, games_upsert, merge_games
 from capshare.incremental.ledger import ledger_incremental_merge, ledger_store, merge_into_ledger, stored_ledger
 from capshare.incremental.panel import refresh_team_panel
 from capshare.plans.cap.ledger import cap_ledger, read_cap_inputs
-from capshare.sources.tables import InputError
+from capshare.session import configured
+from capshare.sources.tables import InputError, read_table
 from tests.awkward import awkward_tables
 from tests.support import (
     as_tuples,
@@ -49,6 +50,31 @@ def test_games(spark, whole, deliveries, tmp_path):
     assert_as_defined(stored, "games_upsert", whole)
 
 
+def test_a_small_batch_reads_a_small_part_of_a_large_store(spark, whole, tmp_path):
+    def bytes_read() -> int:
+        return sum(each.getBytesRead() for each in spark._jvm.org.apache.hadoop.fs.FileSystem.getAllStatistics())
+
+    def games(numbers: range, year: int):
+        columns = ["format_string('%07d', id) AS game_id", "sha2(string(id), 256) AS home_team"]
+        rows = spark.range(numbers.start, numbers.stop, numbers.step)
+        rows = rows.selectExpr(*columns, f"TIMESTAMP_NTZ '{year}-01-01' AS loaded_at")
+        return read_table(spark, whole, "schedules").limit(0).unionByName(rows, allowMissingColumns=True)
+
+    store, costs = games_store(spark, str(tmp_path)), []
+    batches = [range(600_000), range(0, 600_000, 300), range(5, 600_000, 590_000), range(595_000, 600_005)]
+    # Hadoop does not count vectored reads.
+    with configured(spark, {"parquet.hadoop.vectored.io.enabled": "false"}):
+        for year, numbers in enumerate(batches, 2020):
+            before = bytes_read()
+            with store.commit() as commit:
+                stored = merge_games(commit, games(numbers, year))
+            costs.append(bytes_read() - before)
+            assert stored.count() == len(numbers)
+    _, all_over, two_far_apart, the_latest = costs
+    assert max(two_far_apart, the_latest) < all_over / 4
+    assert store.read("games").count() == 600_005
+
+
 def test_current_contracts(spark, whole, deliveries, tmp_path):
     with stop_before_commit():
         current_contract_upsert(spark, deliveries[1], str(tmp_path))

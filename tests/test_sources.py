@@ -67,11 +67,10 @@ def test_scratch_tables_go_to_the_shared_folder_and_temporary_ones_go_away(spark
     assert len(list(tmp_path.iterdir())) == 1 and kept.count() == 3
 
 
-@pytest.mark.parametrize("master", ["yarn", "spark://host:7077", "local-cluster[2,1,1024]"])
-def test_a_cluster_never_falls_back_on_a_local_folder(master):
-    session = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None))
-    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        scratch_folder(session)
+def test_without_a_checkpoint_folder_scratch_space_is_in_the_warehouse(spark, tmp_path):
+    conf, context = {"spark.sql.warehouse.dir": str(tmp_path)}, SimpleNamespace(getCheckpointDir=lambda: None)
+    session = SimpleNamespace(conf=conf, sparkContext=context, _jvm=spark._jvm, _jsc=spark._jsc)
+    assert Path(scratch_folder(session)).parent == tmp_path
 
 
 def book(store: TableStore, *rows: tuple, batch_id: int | None = None) -> None:
@@ -96,6 +95,8 @@ def test_commits_replace_by_key_or_append_also_across_digests_and_snapshots(spar
     reopened.take_snapshot()
     (folder,) = {file.rpartition("/")[0] for file in reopened.read("totals").inputFiles()}
     assert_same_rows(spark.read.parquet(folder), [("a", 73), (None, 18), ("b", 4), ("c", 160)])
+    superseded = set(map(Path, reopened.superseded_folders()))
+    assert {path.name for path in set(tmp_path.glob("*/commit=*")) - superseded} == {Path(folder).name}
     assert reopened.has_batch(0) and reopened.has_batch(5) and not reopened.has_batch(6)
 
 
@@ -111,3 +112,18 @@ def test_an_unfinished_commit_is_never_seen(spark, tmp_path):
     book(store, ("a", 2))
     assert_same_rows(store.read("totals"), [("a", 3)])
     assert_same_rows(first_version, [("a", 1)])
+
+
+def test_digests_rewrite_a_commit_only_a_few_times(spark, tmp_path, monkeypatch):
+    store, rewritten, rewrite = TableStore(spark, str(tmp_path)), [], TableStore._rewrite
+
+    def count_and_rewrite(store: TableStore, numbers: list[int], kind: str) -> None:
+        rewritten.extend(weight for number, weight in store._live_weights() if number in numbers)
+        rewrite(store, numbers, kind)
+
+    monkeypatch.setattr(TableStore, "_rewrite", count_and_rewrite)
+    monkeypatch.setattr(TableStore, "_mark", lambda store, *marker: store._log.append(marker))
+    for _ in range(1_000):
+        with store.commit():
+            pass
+    assert sum(rewritten) < 5_000
