@@ -27,6 +27,12 @@ def attach(rows: DataFrame, other: DataFrame, on: Sequence[str] | Mapping[str, s
     return rows.join(other.withColumnsRenamed(hidden), F.expr(condition), how).drop(*hidden.values())
 
 
+def attach_where_known(rows: DataFrame, other: DataFrame, key: str) -> DataFrame:
+    """``attach`` for a key that is often null and then matches nothing. Those rows go around the join."""
+    joined = attach(rows.where(F.isnotnull(key)), other, [key])
+    return joined.unionByName(rows.where(F.isnull(key)), allowMissingColumns=True)
+
+
 def broadcast_if_small(table: DataFrame, max_bytes: int = BROADCAST_BYTES) -> DataFrame:
     """Measure a stored table, and mark it for broadcast if it is small; a larger one is left to be shuffled.
 

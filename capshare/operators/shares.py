@@ -22,14 +22,6 @@ def remainder_by(rows: DataFrame, keys: Sequence[str], share: str) -> DataFrame:
     return sum_by(rows, keys, share).selectExpr(*keys, f"1 - {share} AS {share}")
 
 
-def with_group_total(rows: DataFrame, keys: Sequence[str], measure: str, total: str) -> DataFrame:
-    """Add the sum of ``measure`` over each row's group; null for a row with a null key.
-
-    The sums are aggregated and joined back, because a window would send each whole group to one task.
-    """
-    return attach(rows, sum_by(rows, keys, measure).withColumnRenamed(measure, total), keys)
-
-
 def with_group_count(rows: DataFrame, keys: Sequence[str], value: str, name: str, hot: Column | None) -> DataFrame:
     """Add the number of rows in each row's group whose ``value`` is not null; null if the first key, an id, is null.
 

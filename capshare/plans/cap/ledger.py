@@ -56,11 +56,18 @@ def divide_charges(counted: DataFrame) -> DataFrame:
 def split_charges(contracts: DataFrame, positions: DataFrame, rules: Rules = STANDARD) -> DataFrame:
     """The players' rows of the ledger: each distinct charge with ``num_positions`` and its share ``cap_pct_team``.
 
-    Without a player id, both are unknown.
+    Without a player id, both are unknown. Charges are shuffled once, by their owner, and both dropping the copies and
+    counting happen there. Those of an owner with very many contracts are combined before they are shuffled instead.
     """
-    charges = standard_charges(contracts, positions, rules).distinct()
-    hot = find_hot_keys(contracts, "otc_id")
-    return divide_charges(with_group_count(charges, split_keys(rules), "cap_percent", "num_positions", hot))
+    owner, keys = F.expr("coalesce(otc_id, xxhash64(player)) AS _owner"), [*split_keys(rules), "_owner"]
+    charges = standard_charges(contracts, positions, rules).select("*", owner)
+    hot = find_hot_keys(contracts.select(owner), "_owner")
+    ordinary = (charges if hot is None else charges.where(~hot)).repartition("_owner").distinct()
+    counted = with_group_count(ordinary, keys, "cap_percent", "num_positions", None)
+    if hot is not None:
+        crowded = charges.where(hot).distinct()
+        counted = counted.union(with_group_count(crowded, keys, "cap_percent", "num_positions", F.isnotnull("otc_id")))
+    return divide_charges(counted.drop("_owner"))
 
 
 def with_league_share(rows: DataFrame, rules: Rules = STANDARD) -> DataFrame:

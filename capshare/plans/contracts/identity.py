@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from capshare.operators.components import connected_components
-from capshare.operators.joins import attach
+from capshare.operators.joins import attach, attach_where_known
 from capshare.operators.reshape import known
 from capshare.sources.scratch import materialize
 from capshare.sources.tables import read_contracts
@@ -25,7 +25,7 @@ def identity_groups(contracts: DataFrame) -> DataFrame:
     """
     pairs = known(contracts, "otc_id").select("otc_id", "gsis_id").distinct()
     owners = known(contracts, "otc_id", "gsis_id").groupBy("gsis_id").agg(F.min("otc_id").alias("owner"))
-    owned = materialize(attach(pairs, owners, ["gsis_id"]).drop("gsis_id"))
+    owned = materialize(attach_where_known(pairs, owners, "gsis_id").drop("gsis_id"))
     linked = connected_components(owned.where("otc_id != owner"), "otc_id", "owner")
     players = owned.groupBy("otc_id").agg(F.expr("count_if(otc_id = owner) AS owns"))
     grouped = attach(players, linked, {"otc_id": "node"}).selectExpr(

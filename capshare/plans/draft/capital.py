@@ -44,11 +44,10 @@ def with_league_total(rows: DataFrame, priced: DataFrame) -> DataFrame:
 
 def pick_shares(priced: DataFrame) -> DataFrame:
     """Each priced pick with the league's and its team's total for the year, and its share of each."""
-    totalled = attach(
-        with_league_total(priced, priced),
-        sum_by(priced, ["year", "team_id"], "fs_val").withColumnRenamed("fs_val", "total_team_draft_value"),
-        ["year", "team_id"],
-    )
+    teams = priced.groupBy("year", "team_id").agg(F.sum("fs_val").alias("fs_val"))
+    own_total = "CASE WHEN team_id IS NOT NULL THEN fs_val END AS total_team_draft_value"
+    totals = with_league_total(teams, teams).selectExpr("year", "team_id", "total_league_draft_value", own_total)
+    totalled = attach(priced, totals, ["year", "team_id"])
     return totalled.selectExpr(
         "*",
         "try_divide(fs_val, total_league_draft_value) AS draft_pct_lg",

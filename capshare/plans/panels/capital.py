@@ -9,7 +9,7 @@ from capshare.operators.joins import attach
 from capshare.operators.reshape import known
 from capshare.operators.shares import sum_by
 from capshare.plans.cap.ledger import CELL, cap_cells, player_shares, with_league_share
-from capshare.plans.draft.capital import draft_cells, priced_picks, with_league_total
+from capshare.plans.draft.capital import priced_picks, with_league_total
 from capshare.rules import STANDARD, Rules
 from capshare.sources.sinks import export_csv
 from capshare.sources.tables import read_table
@@ -37,10 +37,18 @@ def league_draft_shares(priced: DataFrame) -> DataFrame:
 
 
 def team_draft_shares(priced: DataFrame) -> DataFrame:
-    """The shares of the league's and the team's draft capital per year, position and ``team_id``."""
-    cells = with_league_total(draft_cells(priced), priced)
-    shares = cells.withColumn("draft_pct_lg", F.expr("try_divide(draft_value, total_league_draft_value)"))
-    return sum_by(shares, ["year", "position", "team_id"], *DRAFT_COLUMNS)
+    """The shares of the league's and the team's draft capital per year, position and ``team_id``.
+
+    Unmapped picks have no row but count in the totals. Both totals come from the same sums, so the picks are read once.
+    """
+    mapped = "team_id IS NOT NULL AND position IS NOT NULL"
+    parts = f"sum(fs_val) FILTER (WHERE {mapped}) AS mapped", f"sum(fs_val) FILTER (WHERE NOT ({mapped})) AS unmapped"
+    cells = priced.groupBy("year", "position", "team_id").agg(*map(F.expr, parts))
+    cells = cells.withColumn("fs_val", F.coalesce("mapped", "unmapped"))
+    totals = ("total_league_draft_value", "sum(fs_val) OVER (PARTITION BY year, team_id)")
+    shares = (f"coalesce(try_divide(mapped, {total}), 0D) AS {name}" for total, name in zip(totals, DRAFT_COLUMNS))
+    divided = with_league_total(cells, cells).selectExpr("year", "position", "team_id", *shares, "mapped")
+    return known(divided, "mapped").drop("mapped")
 
 
 def league_panel(cells: DataFrame, priced: DataFrame, rules: Rules = STANDARD) -> DataFrame:
@@ -56,7 +64,10 @@ def team_panel(cells: DataFrame, priced: DataFrame, teams: DataFrame, rules: Rul
     """
     team_ids = teams.select("cap_team", "team_id").distinct()
     cap = attach(team_cap_shares(cells, rules), team_ids, {"team": "cap_team"})
-    paired = team_draft_shares(priced).join(cap, ["year", "position", "team_id"], "full")
+    # Teams without an id match nothing. Their names keep them from all being sent to the same few tasks.
+    cap = cap.withColumn("_salt", F.expr("if(team_id IS NULL, team, '')"))
+    drafted = team_draft_shares(priced).withColumn("_salt", F.expr("if(team_id IS NULL, NULL, '')"))
+    paired = drafted.join(cap, ["year", "position", "team_id", "_salt"], "full")
     columns = ["year", "position", *DRAFT_COLUMNS, "team", "cap_pct_team", "cap_pct_lg", "team_id"]
     return paired.fillna(0.0, list(DRAFT_COLUMNS)).select(*columns)
 

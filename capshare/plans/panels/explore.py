@@ -2,10 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from capshare.operators.shares import with_group_total
 from capshare.plans.panels.capital import DRAFT_COLUMNS, TEAM_PANEL, capital_by_position_team_year
 from capshare.rules import STANDARD, VDU, Rules
 from capshare.sources.csv import read_csv_inferring
@@ -16,8 +15,13 @@ FOCUS_YEAR = 2017
 
 
 def compare_with_rest(panel: DataFrame, year: int, position: str) -> DataFrame:
-    """The panel's rows for one year and position, with the team's ``cap_total`` and the rest of it, ``cap_other``."""
-    totalled = with_group_total(panel.where(F.col("year") == year), ["team"], "cap_pct_team", "cap_total")
+    """The panel's rows for one year and position, with the team's ``cap_total`` and the rest of it, ``cap_other``.
+
+    The window sees one team's positions. Rows without a team have no total, and are scattered instead of gathered.
+    """
+    team = Window.partitionBy("team", F.when(F.isnull("team"), F.xxhash64(*panel.columns)))
+    total = F.when(F.isnotnull("team"), F.coalesce(F.sum("cap_pct_team").over(team), F.lit(0.0)))
+    totalled = panel.where(F.col("year") == year).withColumn("cap_total", total)
     return totalled.where(F.col("position") == position).withColumn("cap_other", F.expr("cap_total - cap_pct_team"))
 
 

@@ -69,10 +69,10 @@ def load_all_outputs(
     )
     return union_all(
         [
-            _control_total(LEAGUE_PANEL, by_league, "cap_pct_lg"),
-            _control_total(TEAM_PANEL, by_team, "cap_pct_team"),
-            _control_total("win_pct_season", standings, "win_pct"),
-            _control_total("missing_history_audit", audit, "guaranteed"),
+            control_total(LEAGUE_PANEL, by_league, "cap_pct_lg"),
+            control_total(TEAM_PANEL, by_team, "cap_pct_team"),
+            control_total("win_pct_season", standings, "win_pct"),
+            control_total("missing_history_audit", audit, "guaranteed"),
         ]
     )
 
@@ -86,7 +86,8 @@ def _chart_on(spark: SparkSession, path: str) -> DataFrame:
     return chart
 
 
-def _control_total(name: str, stored: DataFrame, measure: str) -> DataFrame:
+def control_total(name: str, stored: DataFrame, measure: str) -> DataFrame:
+    """One row by which to check a stored output: its rows, and the number and sum of a measure's values."""
     return stored.select(
         F.lit(name).alias("output"),
         F.expr("count(*) AS row_count"),

@@ -12,7 +12,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from capshare.operators.joins import attach
+from capshare.operators.joins import attach, attach_where_known
 from capshare.operators.reshape import collapse_copies, known, restore_copies
 from capshare.plans.contracts.history import is_year
 from capshare.plans.draft.capital import read_draft_lookups
@@ -87,7 +87,7 @@ def check_picks(picks: DataFrame, chart: DataFrame, teams: DataFrame, positions:
         .agg(F.expr(f"min({slot}) AS first_slot"), F.expr(f"max({slot}) AS last_slot"))
         .where(PICK_RULES["drafted_twice"])
     )
-    rows = attach(collapse_copies(picks), redrafted, ["gsis_id"])
+    rows = attach_where_known(collapse_copies(picks), redrafted, "gsis_id")
     rows = _with_matches(rows, "pick", chart, "pick")
     rows = _with_matches(rows, "team", teams, "draft_team_abv")
     rows = _with_matches(rows, "position", positions, "draft_data_position")

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from capshare.operators.components import connected_components
 from capshare.operators.edit_distance import join_within_distance
 from capshare.operators.html_tables import table_cells
-from capshare.operators.joins import attach
+from capshare.operators.joins import attach, attach_where_known, broadcast_if_small
 from capshare.operators.ordering import describe_exactly, number_rows, rank_descending, running_total
 from capshare.operators.reshape import collapse_copies, restore_copies
 from capshare.operators.shares import remainder_by, sum_by, with_group_count
@@ -105,14 +105,27 @@ def test_a_side_is_broadcast_only_within_the_size_limit(spark, lookup_rows, is_b
         assert ("BroadcastHashJoin" in final_plan(joined)) == is_broadcast
 
 
-@pytest.mark.parametrize("kind, edges_per_task", [(int, 10_000), (int, 40), (str, 40), (int, 0)])
-def test_components_of_a_chain_a_star_and_pairs(spark, kind, edges_per_task):
+@pytest.mark.parametrize("max_bytes, is_broadcast", [(10_000, True), (1_000, False)])
+def test_a_measured_side_is_broadcast_only_within_its_limit(spark, max_bytes, is_broadcast):
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        joined = attach(spark.range(100), broadcast_if_small(spark.range(100), max_bytes), ["id"])
+        assert ("BroadcastHashJoin" in final_plan(joined)) == is_broadcast
+
+
+def test_rows_without_a_key_go_around_the_join(spark):
+    rows, other = spark.sql("VALUES (1), (2), (NULL) t(key)"), spark.sql("VALUES (1, 'a'), (NULL, 'b') t(key, found)")
+    assert_same_rows(attach_where_known(rows, other, "key"), [(1, "a"), (2, None), (None, None)])
+
+
+@pytest.mark.parametrize("kind, tasks", [(int, "1"), (int, "8"), (str, "3")])
+def test_components_of_a_chain_a_star_and_pairs(spark, kind, tasks):
     nodes = [kind(node) for node in random.Random(0).sample(range(-500, 500), 400)]
     chain, star, pairs = nodes[:200], nodes[200:380], [nodes[n : n + 2] for n in range(380, 400, 2)]
     edges = [*itertools.pairwise(chain), *((star[0], leaf) for leaf in star), *pairs, *pairs, (kind(999), None)]
     frame = spark.createDataFrame(edges, "a {0}, b {0}".format("bigint" if kind is int else "string"))
     expected = [(node, min(group)) for group in [chain, star, *pairs] for node in group]
-    assert_same_rows(connected_components(frame, "a", "b", edges_per_task), expected)
+    with configured(spark, {"spark.sql.shuffle.partitions": tasks}):
+        assert_same_rows(connected_components(frame, "a", "b"), expected)
 
 
 @cache

@@ -8,10 +8,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from capshare.jobs import JOBS
-from capshare.operators.shares import with_group_total
-from capshare.plans.cap.ledger import split_charges
+from capshare.operators.joins import attach
+from capshare.operators.shares import sum_by
+from capshare.plans.cap.ledger import player_shares, split_charges
 from capshare.plans.panels.capital import build_team_panel
+from capshare.plans.panels.explore import compare_with_rest
 from capshare.session import configured
+from capshare.streaming.draft import board_entries
 from tests.support import final_plan
 
 # Makes a small table behave like a large one: nothing is broadcast or merged, and a few kilobytes count as skew.
@@ -36,6 +39,7 @@ def test_the_team_panel_reads_only_what_it_needs(spark, samples):
     history = "cols:array<struct<year:string,team:string,cap_percent:double>>"
     scans = re.findall(r"ReadSchema: struct<(.*)>", plan)
     assert [scan for scan in scans if "otc_id" in scan] == [f"player:string,otc_id:bigint,position:string,{history}"]
+    assert len([scan for scan in scans if "season" in scan]) == 1
     assert not any("pfr_player_name" in scan for scan in scans)
     assert "GreaterThanOrEqual(season,2013), LessThanOrEqual(season,2024)" in plan
 
@@ -77,7 +81,8 @@ def test_top_players_are_limited_before_the_shuffle(spark, samples):
 def test_a_hot_group_is_split_when_its_total_is_joined_back(spark):
     rows = spark.range(60_000, numPartitions=12).selectExpr("if(id % 3 = 0, 0, id) AS team", "sin(id) AS amount")
     with configured(spark, AS_IF_LARGE):
-        totalled = with_group_total(rows, ["team"], "amount", "total").selectExpr("amount + total AS both")
+        totals = sum_by(rows, ["team"], "amount").toDF("team", "total")
+        totalled = attach(rows, totals, ["team"]).selectExpr("amount + total AS both")
         assert largest_task_share(totalled, "both") < 0.1
 
 
@@ -92,3 +97,27 @@ def test_no_task_gets_all_charges_of_an_id_that_a_third_of_the_contracts_have(sp
     positions = spark.sql("SELECT 'QB' AS contracts_data_position, 'QB' AS position_mapping")
     with configured(spark, AS_IF_LARGE):
         assert largest_task_share(split_charges(contracts, positions), "cap_pct_team") < 0.1
+
+
+def test_ordinary_charges_are_shuffled_once(spark, samples):
+    assert final_plan(player_shares(spark, f"{samples}/sf0.001")).count("Exchange hashpartitioning") == 1
+
+
+def test_priced_picks_are_read_once_for_both_totals(spark, samples):
+    assert final_plan(JOBS["draft_capital"](spark, f"{samples}/sf0.001")).count("FileScan parquet [season#") == 2
+
+
+def test_one_position_is_compared_with_the_rest_without_a_join(spark):
+    panel = spark.range(9).selectExpr("2017 AS year", "string(id) AS team", "'QB' AS position", "0.5D AS cap_pct_team")
+    assert "Join" not in final_plan(compare_with_rest(panel, 2017, "QB"))
+
+
+def test_a_team_with_a_third_of_the_picks_loads_no_task_of_the_board(spark):
+    picks = spark.range(60_000, numPartitions=12).selectExpr(
+        "2017 AS season", "string(if(id % 3 = 0, 0, id)) AS team", "'QB' AS position", "int(id) AS pick"
+    )
+    teams = spark.range(60_000).selectExpr("string(id) AS draft_team_abv", "id AS team_id")
+    positions = spark.sql("SELECT 'QB' AS draft_data_position, 'QB' AS position_mapping")
+    with configured(spark, {**AS_IF_LARGE, "spark.sql.adaptive.enabled": "false"}):
+        entries = board_entries(picks, spark.sql("SELECT 1 AS pick, 9D AS fs_val"), teams, positions)
+        assert largest_task_share(entries, "team_id") < 0.1
