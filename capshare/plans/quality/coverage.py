@@ -9,17 +9,11 @@ from pyspark.sql import functions as F
 
 from capshare.functions.numeric import sum_or_zero
 from capshare.operators.joins import attach
-from capshare.operators.reshape import known, union_all
+from capshare.operators.reshape import collapse_copies, known, union_all, unpivot_groups
 from capshare.plans.cap.ledger import player_shares, read_cap_inputs, standard_charges
 from capshare.plans.draft.capital import priced_picks
-from capshare.plans.games.franchises import (
-    franchise_names,
-    franchise_standings,
-    game_sides,
-    played_games,
-    with_win_pct,
-)
-from capshare.plans.games.standings import team_season_record
+from capshare.plans.games.franchises import franchise_names, game_sides, played_games
+from capshare.plans.games.standings import is_studied_game, label_outcomes, season_records
 from capshare.rules import SHARE_TOLERANCE, STANDARD, Rules
 from capshare.sources.tables import read_table
 
@@ -55,25 +49,44 @@ def incomplete_team_years(sources: Mapping[str, DataFrame]) -> DataFrame:
     return known(seen, "team").groupBy("year", "team").agg(*flags).where(f"NOT ({' AND '.join(sources)})")
 
 
-def compare_standings(records: DataFrame, teams: DataFrame, played: DataFrame, rules: Rules = STANDARD) -> DataFrame:
-    """The franchise-years whose records by abbreviation, taken together, differ from their record in played games."""
-    named = attach(records, franchise_names(teams), {"team": "wins_team_abv"}, "inner")
-    sums = ["sum(wins) AS wins", "sum(losses) AS losses", "sum(home_ties + away_ties) AS ties"]
-    counted = with_win_pct(named.groupBy("season", "name").agg(*map(F.expr, sums)), rules).selectExpr(
-        "season AS year", "name AS team", "wins + losses + ties AS counted_games", "win_pct AS counted_win_pct"
-    )
-    compared = counted.join(played.select("year", "team", "games", "win_pct"), ["year", "team"], "full")
-    return (
-        compared.fillna(0, ["counted_games", "games"])
-        .selectExpr("*", "counted_win_pct - win_pct AS difference")
-        .where(f"counted_games != games OR abs(difference) > {SHARE_TOLERANCE}")
+def compare_standings(schedules: DataFrame, teams: DataFrame, rules: Rules = STANDARD) -> DataFrame:
+    """The franchise-years whose exported records, taken together, differ from their record in played games.
+
+    That record has the last delivery of each game, whoever the opponent is. The export also counts ``repeated_rows``,
+    ``corrected_rows`` that a later delivery replaced, and ``unplayed_rows``. It misses the ``uncounted_games``, which
+    lack a week or belong to an abbreviation without any decided game.
+    """
+    last = schedules.groupBy("game_id").agg(F.max("loaded_at").alias("last_loaded_at"))
+    rows = attach(collapse_copies(schedules.where(is_studied_game(rules)).drop("kickoff")), last, ["game_id"])
+    kept = ["season", "week", "copies", "result IS NOT NULL AND loaded_at = last_loaded_at AS final"]
+    sides = unpivot_groups(rows, [("home_team", "sign(result)"), ("away_team", "-sign(result)")], ["team", "won"], kept)
+    listed = season_records(label_outcomes(schedules, rules)).selectExpr("season", "team", "true AS listed")
+    named = attach(attach(sides, listed, ["season", "team"]), franchise_names(teams), {"team": "wins_team_abv"}, "inner")
+    countable = "week IS NOT NULL" + (" AND won IS NOT NULL" if rules.drop_unplayed else "")
+    judged = named.selectExpr(
+        "*",
+        f"listed IS NOT NULL AND {countable} AS counted",
+        f"CASE WHEN won > 0 THEN 1D WHEN won < 0 THEN 0D ELSE {float(rules.tie_weight)}D END AS points",
     )
+    figures = [
+        "sum(if(counted, copies, 0)) AS counted_games",
+        "sum(copies * points) FILTER (WHERE counted) / sum(copies) FILTER (WHERE counted) AS counted_win_pct",
+        "count_if(final) AS games",
+        "avg(points) FILTER (WHERE final) AS win_pct",
+        "counted_win_pct - win_pct AS difference",
+        "sum(if(counted, copies - 1, 0)) AS repeated_rows",
+        "count_if(counted AND won IS NOT NULL AND NOT final) AS corrected_rows",
+        "count_if(counted AND won IS NULL) AS unplayed_rows",
+        "count_if(final AND NOT counted) AS uncounted_games",
+    ]
+    compared = judged.groupBy(F.expr("season AS year"), "name").agg(*map(F.expr, figures))
+    off = compared.where(f"counted_games != games OR abs(difference) > {SHARE_TOLERANCE}")
+    return off.withColumnRenamed("name", "team")
 
 
 def standings_discrepancies(spark: SparkSession, data_dir: str, *, rules: Rules = STANDARD) -> DataFrame:
     """List the teams whose exported standings are off through repeated, corrected, unplayed or incomplete rows."""
-    records, teams = team_season_record(spark, data_dir, rules=rules), read_table(spark, data_dir, "team_mapping_wins")
-    return compare_standings(records, teams, franchise_standings(spark, data_dir, rules=rules), rules)
+    return compare_standings(*(read_table(spark, data_dir, name) for name in ("schedules", "team_mapping_wins")), rules)
 
 
 def cap_reconciliation(spark: SparkSession, data_dir: str, *, rules: Rules = STANDARD) -> DataFrame:

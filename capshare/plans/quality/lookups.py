@@ -58,18 +58,24 @@ def unmapped(labels: Mapping[str, DataFrame], lookups: Mapping[str, DataFrame])
 
 
 def suggest_labels(missing: DataFrame, lookups: Mapping[str, DataFrame]) -> DataFrame:
-    """Those ``unmapped`` labels that are a mapped one but for case and white space, with it as the ``suggestion``."""
+    """Lookup rows for those ``unmapped`` labels that are a mapped one, the ``suggestion``, but for case and spacing.
+
+    The row to add maps the label to the ``target``. A label that resembles keys with different targets has a row for
+    each, marked as ``ambiguous``, of which a person has to choose one.
+    """
     bare = r"lower(regexp_replace(label, r'\s+', '')) AS bare"
     mapped = union_all(
-        _mapped(source, lookups).selectExpr(f"'{source}' AS source", "label", bare) for source in LABEL_LOOKUPS
+        _mapped(source, lookups).selectExpr(f"'{source}' AS source", "*", bare) for source in LABEL_LOOKUPS
     )
-    spellings = mapped.groupBy("source", "bare").agg(F.min("label").alias("suggestion"))
-    return attach(missing.selectExpr("*", bare), spellings, ["source", "bare"], "inner").drop("bare")
+    spellings = mapped.groupBy("source", "bare", "target").agg(F.min("label").alias("suggestion"))
+    ambiguous = "count(*) OVER (PARTITION BY source, bare) > 1 AS ambiguous"
+    offers = spellings.selectExpr("source", "bare", "suggestion", "target", ambiguous)
+    return attach(missing.selectExpr("*", bare), offers, ["source", "bare"], "inner").drop("bare")
 
 
 def _mapped(source: str, lookups: Mapping[str, DataFrame]) -> DataFrame:
     lookup, key, target = LABEL_LOOKUPS[source]
-    return known(lookups[lookup], key, target).selectExpr(f"{key} AS label")
+    return known(lookups[lookup], key, target).selectExpr(f"{key} AS label", f"string({target}) AS target")
 
 
 def lookup_set_load(spark: SparkSession, data_dir: str, *, names: tuple[str, ...] = tuple(LOOKUPS)) -> DataFrame:
