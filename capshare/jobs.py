@@ -7,12 +7,14 @@ from capshare.incremental.games import games_upsert
 from capshare.incremental.ledger import ledger_incremental_merge
 from capshare.incremental.panel import refresh_team_panel, team_panel_season_refresh
 from capshare.models import (
+    analysis,
     association,
     elo,
     fixed_effects,
     forecast,
     imputation,
     margins,
+    market_chart,
     pick_curve,
     pooling,
     regression,
@@ -21,9 +23,9 @@ from capshare.models import (
     styles,
 )
 from capshare.plans.cap import export, ledger, players, spending
-from capshare.plans.contracts import audit, history, identity, in_force
+from capshare.plans.contracts import audit, history, identity, in_force, money
 from capshare.plans.draft import capital as draft
-from capshare.plans.draft import charts, names, returns, sensitivity
+from capshare.plans.draft import charts, names, returns, sensitivity, trades
 from capshare.plans.games import franchises, standings
 from capshare.plans.panels import capital, explore, features, franchise, load
 from capshare.plans.quality import coverage, feeds, histories, lookups, profile
@@ -57,6 +59,7 @@ SUBJECTS = {
         audit.approx_guarantee_quantiles,
         in_force.charge_contract_in_force,
         identity.player_identity_groups,
+        money.contract_cap_shares,
     ),
     "Cap": (
         ledger.cap_charges,
@@ -81,6 +84,8 @@ SUBJECTS = {
         returns.pick_cap_return,
         returns.homegrown_cap_share,
         names.pick_name_matches,
+        trades.draft_pick_trades,
+        trades.pick_ownership_chains,
     ),
     "Games": (
         standings.game_outcomes,
@@ -105,6 +110,7 @@ SUBJECTS = {
         coverage.standings_discrepancies,
     ),
     "Models": (
+        analysis.analysis_all_outputs,
         regression.win_regression,
         regression.cap_tradeoffs,
         regression.draft_win_regression,
@@ -126,6 +132,7 @@ SUBJECTS = {
         styles.allocation_components,
         styles.similar_allocations,
         pick_curve.pick_value_curve,
+        market_chart.trade_implied_chart,
         imputation.missing_history_imputation,
         pooling.win_regression_pooled_imputation,
         margins.team_margin_ratings,

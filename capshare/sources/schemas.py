@@ -79,6 +79,14 @@ TABLES = {
     **FEEDS,
     **SHEETS,
     "chart_pages": {"page_id": "bigint", "url": "string", "fetched_at": "timestamp_ntz", "html": "string"},
+    "pick_trades": {
+        "trade_id": "bigint",
+        "season": "int",
+        "pick": "int",
+        "giving_team": "string",
+        "receiving_team": "string",
+        "traded_at": "timestamp_ntz",
+    },
 }
 
 

@@ -45,6 +45,7 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
         "draft_position_mapping": records("draft_data_position position_mapping", *groups),
         "draft_team_mapping": records("draft_team_abv team_id cap_team", *franchises),
         "team_mapping_wins": records("wins_team_abv team", *((short, name) for short, _, name in franchises)),
+        "pick_trades": _with_copies(draw, [move for number in range(150) for move in _trade(draw, number)]),
     }
 
 
@@ -106,6 +107,21 @@ def _pick(draw: random.Random) -> dict:
     }
 
 
+def _trade(draw: random.Random, number: int) -> list[dict]:
+    teams, season = draw.choices(ABBREVIATIONS, k=2), draw.choice(SEASONS)
+    return [
+        {
+            "trade_id": number,
+            "season": draw.choice([season] * 9 + [2017]),
+            "pick": draw.choice([0, 1, 1, 1, 2, 2, 4, 7, 33, 300, None]),
+            "giving_team": teams[side % 2],
+            "receiving_team": draw.choice([teams[1 - side % 2]] * 9 + ["WAS"]),
+            "traded_at": draw.choice([NOON, NOON, NOON + timedelta(minutes=1), NOON - timedelta(days=1), None]),
+        }
+        for side in range(draw.randint(1, 4))
+    ]
+
+
 def _game(draw: random.Random, minute: int) -> dict:
     loaded_at = datetime(2017, 3, 13) + timedelta(days=draw.randrange(-2, 9), minutes=minute)
     delay = draw.choice([timedelta(hours=24), timedelta(hours=24, microseconds=1), timedelta(minutes=minute), None])
