@@ -30,7 +30,7 @@ _AFTER_ALL = b"\xff"
 
 
 def target_uri(url: Column | str) -> Column:
-    """A URL as it can stand in a header: without control characters or spaces. A null or empty one is ``about:blank``."""
+    """A URL as it can stand in a header: without control characters or spaces. Null or empty gives ``about:blank``."""
     clean = F.replace(F.trim(F.regexp_replace(url, r"\p{Cntrl}", "")), F.lit(" "), F.lit("%20"))
     return F.coalesce(F.nullif(clean, F.lit("")), F.lit("about:blank"))
 
@@ -103,8 +103,8 @@ def look_up(prefixes: DataFrame, folder: str) -> DataFrame:
     # In order, a task's prefixes need one directory after the other. The blocks are dealt out afresh, since a single
     # prefix may cover a great many.
     wanted = prefixes.selectExpr("binary(prefix) AS key").dropna().distinct().orderBy("key")
-    blocks = map_records(wanted, find_blocks, _RANGE).repartition("file", "offset").sortWithinPartitions("file", "offset")
-    return map_records(blocks, read_blocks, "prefix string, line string")
+    blocks = map_records(wanted, find_blocks, _RANGE).repartition("file", "offset")
+    return map_records(blocks.sortWithinPartitions("file", "offset"), read_blocks, "prefix string, line string")
 
 
 _RANGE = "key binary, file string, offset long, length long"
@@ -113,7 +113,7 @@ _RANGE = "key binary, file string, offset long, length long"
 def _covering(first_keys: Sequence[bytes], prefix: bytes) -> slice:
     """Which of the ranges that begin at these keys can hold the prefix.
 
-    Those that begin within it can, and so can the last to begin before it, together with any that begin at the same key.
+    Those that begin within it can, and so can the last to begin before it, with any that begin at the same key.
     """
     before = max(bisect_left(first_keys, prefix) - 1, 0)
     return slice(before and bisect_left(first_keys, first_keys[before]), bisect_left(first_keys, prefix + _AFTER_ALL))

@@ -17,12 +17,13 @@ from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from capshare.llm.arrays import from_lists, list_bounds, prefix_sums, text_slices, to_lists
 from capshare.llm.records import map_records
+from capshare.llm.tables import read_corpus
 from capshare.llm.tokenizer import BYTE_BPE, Encoder, load_tokenizer
 from capshare.operators.joins import only_keys, without_keys
 from capshare.operators.ordering import running_total
@@ -77,7 +78,7 @@ class Template:
 
     def _openers(self) -> str:
         """A pattern for the first character of a control string, with any number of backslashes before the rest."""
-        tails = {first: [re.escape(each[1:]) for each in self.markers if each[0] == first] for first, *_ in self.markers}
+        tails = {first: [re.escape(it[1:]) for it in self.markers if it[0] == first] for first, *_ in self.markers}
         return "|".join(rf"{re.escape(first)}(?=\\*+(?:{'|'.join(rest)}))" for first, rest in tails.items())
 
 
@@ -151,6 +152,11 @@ def round_trip_digests(
     return union_all([digests, *(map_records(parts, _digest_parts, schema) for parts in ordered)])
 
 
+def chat_examples(spark: SparkSession, data_dir: str, *, tokenizer_file: str = BYTE_BPE) -> DataFrame:
+    """Format all conversations as token ids with a loss mask over the assistant's words."""
+    return format_conversations(read_corpus(spark, data_dir, "conversations"), tokenizer_file)
+
+
 def _in_parts(turns: DataFrame, part_bytes: int) -> Iterator[DataFrame]:
     """The turns of the whole conversations, and then those of the longer ones if there are any, each with its part."""
     turns = turns.selectExpr("conv_id", "turn", "nvl(role, '') AS role", "nvl(text, '') AS text")
@@ -177,7 +183,8 @@ def _format(turns: DataFrame, tokenizer_file: str, template: Template) -> DataFr
     said = F.expr("flatten(sort_array(collect_list(struct(turn IS NULL, turn, role, segments))).segments)")
     begin = F.slice(F.array(_marker(template, template.begin)), 1, (F.col("part") == 0).cast("int"))
     strings = F.transform("segments", lambda it: F.coalesce(it["content"], F.lit(list(template.markers))[it["marker"]]))
-    parts = turns.groupBy(_PART).agg(F.concat(begin, said).alias("segments")).withColumn("text", F.array_join(strings, ""))
+    parts = turns.groupBy(_PART).agg(F.concat(begin, said).alias("segments"))
+    parts = parts.withColumn("text", F.array_join(strings, ""))
     kept = parts.drop("segments").schema.toNullable().toDDL()
     return parts.mapInArrow(assemble, f"{kept}, input_ids array<int>, loss_mask array<boolean>")
 

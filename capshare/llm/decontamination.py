@@ -166,9 +166,9 @@ def _rare_seeds(texts: DataFrame, items: DataFrame, criteria: Criteria) -> DataF
         "item", "size(words) AS item_words", "place", "hash", f"explode(slice(words, place + 1, {SEED_WORDS})) AS word"
     )
     rarity = F.sum(math.log(total + 1) - F.log1p(F.zeroifnull("frequency")))
-    grams = parts.join(counts, "word", "left").groupBy("item", "item_words", "place", "hash").agg(rarity.alias("rarity"))
+    grams = parts.join(counts, "word", "left").groupBy("item", "item_words", "place", "hash")
     sharing = items.selectExpr("item", places).groupBy("hash").agg(F.count_distinct("item").alias("sharers"))
-    ranked = attach(grams, sharing, ["hash"]).selectExpr(
+    ranked = attach(grams.agg(rarity.alias("rarity")), sharing, ["hash"]).selectExpr(
         "*",
         f"rarity >= {-math.log(criteria.seed_chance)} AND sharers <= {_MOST_ITEMS_PER_SEED} AS rare",
         f"row_number() OVER (PARTITION BY item ORDER BY greatest(sharers, {_MOST_ITEMS_PER_SEED}),"

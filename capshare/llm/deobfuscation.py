@@ -16,15 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from capshare.llm.arrays import (
-    code_points,
-    count_up,
-    list_sums,
-    owners,
-    prefix_sums,
-    text_slices,
-    to_lists,
-)
+from capshare.llm.arrays import code_points, count_up, list_sums, prefix_sums, text_slices, to_lists
 from capshare.llm.terms import Terms, split_on_spaces
 from capshare.session import ship_with_tasks
 
@@ -166,7 +158,7 @@ def _lattice(characters: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np
 def _viterbi(
     characters: np.ndarray, readings: np.ndarray, skipping: np.ndarray, sizes: np.ndarray, model: np.ndarray
 ) -> np.ndarray:
-    """What each character is read as on its string's best path, or -1 if it is dropped. All strings advance together."""
+    """What each character is read as on its string's best path, or -1 if dropped. All strings advance together."""
     string, number = count_up(-(-sizes // _SEGMENT))
     place = prefix_sums(sizes)[string] + number * _SEGMENT
     is_last = np.zeros(len(characters), bool)

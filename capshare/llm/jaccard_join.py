@@ -2,7 +2,7 @@
 
 1. Documents with the same set are one *class*, for which the least id stands from then on.
 2. The prefix filter drops the classes that cannot be similar to any other.
-3. The others are laid out in *tiles*: sets of bounded number and volume, from one band of sizes, likely copies together.
+3. The others are laid out in *tiles*: a bounded lot of sets from one band of sizes, likely copies together.
 4. Each tile is compared with itself, and with the tiles whose sizes fit and whose prefixes share a key with its own.
    Bitmaps bound each overlap from above, and the sorted arrays are intersected where that does not settle it.
 5. A pair of tiles gives out the number of links of each set and a spanning forest, never the pairs themselves.
@@ -56,7 +56,9 @@ def jaccard_components(
     return _join(one_row_per_id(texts, "doc_id", "text"), words_per_shingle, percent, tile_sets)
 
 
-def without_near_copies(docs: DataFrame, words_per_shingle: int = WORDS_PER_SHINGLE, percent: int = PERCENT) -> DataFrame:
+def without_near_copies(
+    docs: DataFrame, words_per_shingle: int = WORDS_PER_SHINGLE, percent: int = PERCENT
+) -> DataFrame:
     """One row, unchanged, for each component: that with the least id. Rows without an id all stay."""
     docs = one_row_per_id(docs, "doc_id", "text")
     texts = docs.selectExpr("bigint(doc_id) AS doc_id", "text").where("doc_id IS NOT NULL")
@@ -79,18 +81,19 @@ def _join(texts: DataFrame, words_per_shingle: int, percent: int, tile_sets: int
         def stored(rows: DataFrame) -> DataFrame:
             return scratch.enter_context(temporary_table(rows))
 
-        surveyed = stored(texts.mapInArrow(partial(_fingerprints, words_per_shingle=words_per_shingle), _FINGERPRINT))
-        members = stored(_classes(surveyed))
-        counted = surveyed.select(F.inline("common")).groupBy("shingle").agg(F.sum("frequency").alias("frequency"))
+        hashed = stored(texts.mapInArrow(partial(_fingerprints, words_per_shingle=words_per_shingle), _FINGERPRINT))
+        members = stored(_classes(hashed))
+        counted = hashed.select(F.inline("common")).groupBy("shingle").agg(F.sum("frequency").alias("frequency"))
         shingles = members.where("doc_id = class_id").agg(F.sum("n_shingles")).first()[0] or 0
         distinct = without_keys(texts, members.where("doc_id != class_id"), "doc_id")
         common = most_frequent(counted, _MOST_COMMON)
         prefixes = stored(find_prefixes(distinct, shingles, common, words_per_shingle, percent))
 
-        placed = stored(_place_in_tiles(prefixes, percent, tile_sets).join(members.select("doc_id", "copies"), "doc_id"))
+        copies = members.select("doc_id", "copies")
+        placed = stored(_place_in_tiles(prefixes, percent, tile_sets).join(copies, "doc_id"))
         tiles = stored(_fill_tiles(texts, placed, words_per_shingle))
         meetings = _with_sets(stored(_tiles_that_meet(prefixes, placed)), tiles)
-        links = stored(meetings.mapInArrow(partial(_compare_tiles, percent=percent), "class_id long, joins long, n long"))
+        links = stored(meetings.mapInArrow(partial(_compare_tiles, percent=percent), _LINKS))
 
         components = connected_components(links, "class_id", "joins")
         scratch.callback(release, components)
@@ -105,6 +108,7 @@ def _join(texts: DataFrame, words_per_shingle: int, percent: int, tile_sets: int
         )
 
 
+_LINKS = "class_id long, joins long, n long"
 _FINGERPRINT = "doc_id long, n_shingles long, fingerprint binary, common array<struct<shingle: long, frequency: long>>"
 
 
@@ -125,11 +129,11 @@ def _fingerprints(batches: Iterator[pa.RecordBatch], words_per_shingle: int) ->
         })
 
 
-def _classes(surveyed: DataFrame) -> DataFrame:
+def _classes(hashed: DataFrame) -> DataFrame:
     """Each document's ``class_id`` and the ``copies`` in its class. An empty set is a class by itself."""
-    classes = surveyed.where("n_shingles > 0").groupBy("fingerprint")
+    classes = hashed.where("n_shingles > 0").groupBy("fingerprint")
     classes = classes.agg(F.min("doc_id").alias("class_id"), F.count("*").alias("copies"))
-    return attach(surveyed, classes, ["fingerprint"]).selectExpr(
+    return attach(hashed, classes, ["fingerprint"]).selectExpr(
         "doc_id", "n_shingles", "coalesce(class_id, doc_id) AS class_id", "coalesce(copies, 1) AS copies"
     )
 

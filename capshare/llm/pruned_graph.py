@@ -61,7 +61,8 @@ def build_graph(vectors: np.ndarray, shape: GraphShape) -> np.ndarray:
 
 def beam_search(vectors: np.ndarray, graph: np.ndarray, queries: np.ndarray, width: int) -> np.ndarray:
     """For each query, the ``width`` best vectors found, or all if there are no more; best first."""
-    points, batches = into_unit_ball(vectors), np.array_split(directions(queries), -(-len(queries) // _SEARCHES_AT_ONCE))
+    points = into_unit_ball(vectors)
+    batches = np.array_split(directions(queries), -(-len(queries) // _SEARCHES_AT_ONCE))
     return np.vstack([_search(points, graph, batch, width)[0] for batch in batches])
 
 

@@ -24,7 +24,7 @@ def shingle_sets(texts: pa.Array, words_per_shingle: int) -> list[np.ndarray]:
     return [sorted_distinct(grams[start : start + count]) for start, count in zip(prefix_sums(sizes + lacking), counts)]
 
 
-def similar_pairs(left: list[np.ndarray], right: list[np.ndarray] | None, percent: int) -> tuple[np.ndarray, np.ndarray]:
+def similar_pairs(left: list[np.ndarray], right: list[np.ndarray] | None, percent: int) -> tuple[np.ndarray, ...]:
     """The pairs of a left and a right set whose Jaccard similarity reaches ``percent``; without ``right``, within left.
 
     Each set is hashed into a bitmap. A bit that only one of two bitmaps has stands for a shingle that only one of the

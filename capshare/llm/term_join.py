@@ -37,8 +37,8 @@ def sum_term_values(
     """
     short = table.where(F.octet_length("term") <= HEAD_TERM_BYTES).select("term", "frequency", "values")
     fetched = most_frequent(short, min(head_terms, HEAD_VALUES // width))
-    columns = from_lists(fetched["values"].combine_chunks())[0].reshape(-1, width).T
-    head = rows.sparkSession.sparkContext.broadcast((fetched["term"].combine_chunks(), np.pad(columns, [(0, 0), (0, 1)])))
+    columns = np.pad(from_lists(fetched["values"].combine_chunks())[0].reshape(-1, width).T, [(0, 0), (0, 1)])
+    head = rows.sparkSession.sparkContext.broadcast((fetched["term"].combine_chunks(), columns))
 
     def join_head(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):

@@ -35,7 +35,7 @@ def count_tokens(docs: DataFrame, tokenizer_file: str, head_terms: int = HEAD_TE
 
 
 def pre_token_sizes(docs: DataFrame, tokenizer_file: str) -> DataFrame:
-    """A stored table of each distinct pre-token (``term``), its ``frequency``, and its bytes and pieces (``values``)."""
+    """A stored table of each pre-token (``term``), its ``frequency``, and its bytes and pieces (``values``)."""
     definition = load_tokenizer(docs.sparkSession, tokenizer_file)
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -27,7 +27,6 @@ from capshare.llm.arrays import (
     sorted_distinct,
     take_lists,
     text_slices,
-    to_bytes,
 )
 from capshare.llm.deobfuscation import restore, restored_texts, train_character_model
 from capshare.llm.tables import in_fold, read_corpus, read_documents
@@ -77,7 +76,7 @@ def train_toxicity_model(docs: DataFrame, labels: DataFrame, training_rows: int
             for batch in text_slices(batches):
                 present = np.zeros((len(batch), MOST_CUES), bool)
                 present[_cues_present(split_into_words(batch["text"]), cues)] = True
-                yield pa.record_batch({"bits": to_bytes(np.packbits(present), np.arange(len(batch) + 1) * MOST_CUES // 8)})
+                yield pa.record_batch({"bits": [row.tobytes() for row in np.packbits(present, axis=1)]})
 
         bits = examples.where("toxic").mapInArrow(cue_bits, "bits binary").toArrow()["bits"]
     text, cue = np.divmod(np.flatnonzero(np.unpackbits(from_bytes(bits, np.uint8)[0])), MOST_CUES)
@@ -158,7 +157,7 @@ def _count_cues(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         cues, codes = np.unique(hashes, return_inverse=True)
         text, cue = _distinct_pairs(words, codes, bounds)
         bad = np.bincount(cue[np.asarray(batch["toxic"])[text]], minlength=len(cues))
-        yield pa.record_batch({"cue": cues.view(np.int64), "holders": np.bincount(cue, minlength=len(cues)), "bad": bad})
+        yield pa.record_batch({"cue": cues.view(np.int64), "holders": np.bincount(cue), "bad": bad})
 
 
 def _cues_of(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -51,7 +51,7 @@ def write_archive(
     file_bytes: int = FILE_BYTES,
     block_lines: int = BLOCK_LINES,
 ) -> None:
-    """Write one record for each row of ``page_id``, ``url`` and ``html``, and index them, in a folder without an archive.
+    """Write and index one record per row of ``page_id``, ``url`` and ``html``, in a folder without an archive.
 
     Among equal payloads, that with the greatest id is the response. A null html is empty, and a null URL is
     ``about:blank``. Repeated rows each get a record, and a row without an id is always a response. Other columns are
@@ -61,6 +61,7 @@ def write_archive(
     if Location(spark, f"{folder}/index/files").exists():
         raise FileExistsError(f"{folder} already holds an archive")
     date = f"{(captured_at or datetime.now(UTC)).astimezone(UTC):%Y-%m-%dT%H:%M:%SZ}"
+    write = partial(_write_records, folder=Location(spark, f"{folder}/warc").uri(), date=date, file_bytes=file_bytes)
 
     rows = pages.select(
         F.col("page_id").cast("long"), target_uri("url").alias("uri"), F.expr("binary(nvl(html, '')) AS payload")
@@ -73,7 +74,6 @@ def write_archive(
         planned = rows.join(broadcast_if_small(originals), "digest", "left")
         kept = original["page_id"].alias("kept_id"), original["uri"].alias("kept_uri")
         planned = planned.select("page_id", "uri", *kept, "digest", "payload")
-        write = partial(_write_records, folder=Location(spark, f"{folder}/warc").uri(), date=date, file_bytes=file_bytes)
         with temporary_table(map_records(planned, write, _WRITTEN)) as captures:
             original = F.when(F.isnotnull("kept_id"), _capture_key("kept_uri", "kept_id")).alias("original")
             fields = F.to_json(F.struct("filename", "offset", "length", original))

@@ -27,7 +27,7 @@ ODD_TEXTS = [
     "z" * 20_000,
 ]
 # Names that the operators use for columns of their own.
-CLASHING = "key row term head totals label luck group score spans start end size tile copies part segments digest".split()
+CLASHING = "key row term head totals label luck group score spans start end size tile copies part digest".split()
 
 
 def frame(spark: SparkSession, rows: Iterable[Sequence], schema: str = DOCS) -> DataFrame:

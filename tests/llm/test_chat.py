@@ -20,12 +20,13 @@ def plain_digests(turns: list[tuple]) -> list[tuple]:
     def sha(text: str) -> str:
         return hashlib.sha256(text.encode()).hexdigest()
 
-    ordered = sorted((str(key), turn is None, turn or 0, role or "", text or "", key) for key, turn, role, text in turns)
+    ordered = sorted((str(key), at is None, at or 0, role or "", text or "", key) for key, at, role, text in turns)
     rows = []
     for key, group in groupby(ordered, key=lambda turn: turn[-1]):
         said = [turn[3:5] for turn in group]
         learnt = "".join(text for role, text in said if role == "assistant")
-        rows.append((key, len(said), sha("".join(f"{role}\n{text}\n" for role, text in said)), len(learnt), sha(learnt)))
+        everything = "".join(f"{role}\n{text}\n" for role, text in said)
+        rows.append((key, len(said), sha(everything), len(learnt), sha(learnt)))
     return rows
 
 
@@ -45,7 +46,8 @@ def test_odd_turns_and_long_conversations_read_back_exactly(spark):
     roles = ["user", "assistant", "assistant", "system", "tool[TURN]", "", None]
     texts = [*ODD_TEXTS, *("".join(draw.choices(fragments, k=draw.randrange(9))) for _ in range(400))]
     turns = [(draw.choice([0, None, *range(30)]), turn, draw.choice(roles), text) for turn, text in enumerate(texts)]
-    turns += [(40, 0, "assistant", text) for text in ODD_TEXTS[:-1]] + [(40, None, "user", "last"), (40, 0, "user", "tie")]
+    turns += [(40, 0, "assistant", text) for text in ODD_TEXTS[:-1]]
+    turns += [(40, None, "user", "last"), (40, 0, "user", "tie")]
     turns += [(41, turn // 50, "assistant", "again") for turn in range(200)]
     digests = round_trip_digests(frame(spark, turns, SCHEMA), part_bytes=2_000)
     assert_same_rows(digests.drop("formatted_chars"), plain_digests(turns))

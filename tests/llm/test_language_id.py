@@ -49,7 +49,8 @@ def test_predictions_follow_the_method_and_generalise(spark):
     draw = random.Random(0)
     words = {name: vocabulary(syllables, size=3_000) for name, syllables in LANGUAGES.items()}
     truth = draw.choices(list(LANGUAGES), [2, 3, 1], k=300)
-    rows = [(key, prose(draw, draw.randint(2, 8), words[lang]), lang if key < 100 else None) for key, lang in enumerate(truth)]
+    texts = [prose(draw, draw.randint(2, 8), words[lang]) for lang in truth]
+    rows = [(key, text, truth[key] if key < 100 else None) for key, text in enumerate(texts)]
     rows += [(1_000 + key, text, None) for key, text in enumerate([*ODD_TEXTS, "12 + 3 = 15", "\u0301"])]
     rows += [rows[0], (None, "KAKI, taku!", None), (2_000, None, "aa")]
 

@@ -35,7 +35,8 @@ PAGES = [
 
 
 def as_read(pages: list[tuple]) -> list[tuple]:
-    kinds = [("revisit", 79) if html == AT_LIMIT and key not in (79, None) else ("response", None) for key, _, html in pages]
+    revisits = {key for key, _, html in pages if html == AT_LIMIT} - {79, None}
+    kinds = [("revisit", 79) if key in revisits else ("response", None) for key, *_ in pages]
     return [(key, *kind, (html or "").encode()) for (key, _, html), kind in zip(pages, kinds)]
 
 
