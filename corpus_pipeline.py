@@ -7,6 +7,8 @@ what it does with null, empty and repeated rows; an empty table passes through e
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +19,7 @@ from capshare.llm.secrets import find_secrets, redact
 from capshare.llm.tables import read_corpus
 from capshare.llm.toxicity import train_toxicity_model, without_toxic
 from capshare.operators.skew import spread_over_cores
+from capshare.session import build_session
 from capshare.sources.sinks import export_table
 
 
@@ -57,8 +60,16 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Apply the stages to ``documents``. Each one's result is written as Parquet under its name, and read from there."""
+    """Apply the stages to ``documents``. Each result is written as Parquet under its stage's name and read back."""
     docs = read_corpus(spark, sf_dir, "documents")
     for name, stage in STAGES:
         docs = export_table(stage(spark, docs, sf_dir), output_dir, name)
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description="Turn raw documents into packed training sequences.")
+    parser.add_argument("--input", required=True, metavar="DIR", help="holds documents, labels and benchmark")
+    parser.add_argument("--output", required=True, metavar="DIR", help="gets one table per stage")
+    arguments = parser.parse_args()
+    run(build_session(), arguments.input, arguments.output)
