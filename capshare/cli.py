@@ -10,7 +10,7 @@ import dataclasses
 import inspect
 import re
 import sys
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from types import UnionType
 from typing import Any, get_args, get_origin, get_type_hints
 
@@ -23,10 +23,10 @@ from capshare.sources.sinks import export_table
 from capshare.sources.tables import InputError, check_tables, has_table
 
 
-def main(argv: Sequence[str] | None = None) -> int:
-    arguments = _parser().parse_args(argv)
+def main(argv: Sequence[str] | None = None, jobs: Mapping[str, Callable] = JOBS, program: str = "capshare") -> int:
+    arguments = _parser(jobs, program).parse_args(argv)
     try:
-        result = _run(build_session(arguments.master), arguments)
+        result = _run(build_session(arguments.master), jobs[arguments.job], arguments)
     except InputError as error:
         print(f"capshare: {error}", file=sys.stderr)
         return 2
@@ -35,10 +35,9 @@ def main(argv: Sequence[str] | None = None) -> int:
     return 0
 
 
-def _run(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
+def _run(spark: SparkSession, job: Callable, arguments: argparse.Namespace) -> DataFrame:
     if present := [name for name in TABLES if has_table(spark, arguments.input, name)]:
         check_tables(spark, arguments.input, present)
-    job = JOBS[arguments.job]
     settings = _chosen_settings(job, vars(arguments))
     if "output_dir" in inspect.signature(job).parameters:
         return job(spark, arguments.input, arguments.output, **settings)
@@ -46,10 +45,10 @@ def _run(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     return export_table(result, arguments.output, arguments.job) if arguments.output else result
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="capshare", description="Run one job on a folder of feeds and lookups.")
+def _parser(jobs: Mapping[str, Callable], program: str) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog=program, description="Run one job on a folder of input tables.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         about = inspect.getdoc(job)
         command = commands.add_parser(
             name,

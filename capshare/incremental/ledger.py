@@ -59,7 +59,8 @@ def merge_into_ledger(commit: Commit, contracts: DataFrame, positions: DataFrame
         rewritten = _split_anew(commit, standard_charges(contracts, positions, rules), split_keys(rules))
     changes = known(rewritten, "team").selectExpr("*", "coalesce(cap_pct_team, 0D) - coalesce(old_share, 0D) AS gain")
     teams = changes.groupBy(*TEAMS.keys).agg(F.expr("count_if(is_new) AS charges"), F.expr("sum(gain) AS used"))
-    bookings = unpivot_groups(changes, [("position", "gain"), (f"'{VDU}'", "-gain")], ["position", "booked"], TEAMS.keys)
+    both_cells = [("position", "gain"), (f"'{VDU}'", "-gain")]
+    bookings = unpivot_groups(changes, both_cells, ["position", "booked"], TEAMS.keys)
     _, cells = side_by_side(
         commit.store.spark,
         lambda: commit.add(TEAMS.name, teams),

@@ -95,9 +95,10 @@ def _solve_as_tables(games: DataFrame) -> DataFrame:
             break
         kept, last_size = size / last_size, size
         step = size / (curvature - kept * size / step)
-        turned = f"residual / diagonal + {kept!r}D * direction AS direction", f"residual - pull + {kept!r}D * image AS image"
+        turned = f"residual / diagonal + {kept!r}D * direction AS direction"
+        image = f"residual - pull + {kept!r}D * image AS image"
         moved = f"solution + {step!r}D * direction AS solution", f"residual - {step!r}D * image AS residual"
-        state = stored.selectExpr(*key, "diagonal", "residual", "solution", *turned)
+        state = stored.selectExpr(*key, "diagonal", "residual", "solution", turned, image)
         state = state.selectExpr(*key, "diagonal", "direction", "image", *moved)
     release(meetings)
 

@@ -1,8 +1,8 @@
 """The value chart that the teams' own trades imply.
 
-Pick ``p`` is worth ``exp(-decay * (p - 1) ** shape)``. A trade's imbalance is the logarithm of the ratio of what its two
-sides give, and the chart with the least mean squared imbalance is sought. One pass over the trades gives the loss, slope
-and curvature at many settings: first on a grid, then along Gauss-Newton steps from each dip in that grid.
+Pick ``p`` is worth ``exp(-decay * (p - 1) ** shape)``. A trade's imbalance is the logarithm of the ratio of what its
+two sides give, and the chart with the least mean squared imbalance is sought. One pass over the trades gives the loss,
+slope and curvature at many settings: first on a grid, then along Gauss-Newton steps from each dip in that grid.
 """
 
 from __future__ import annotations

@@ -136,7 +136,8 @@ def _shuffled_products(features: DataFrame, means: np.ndarray, shuffles: int, se
 def _shuffle(rows: pd.DataFrame, levels: pd.DataFrame, means: np.ndarray, shuffles: int, seed: int) -> np.ndarray:
     sums = np.zeros((shuffles, len(CAP_SHARES)))
     for (year, size), own in rows[rows["year"].isin(levels["year"])].groupby(["year", "overall"]):
-        first, last, wins = (levels.loc[levels["year"] == year, name].to_numpy() for name in ("first", "last", "win_pct"))
+        of_year = levels[levels["year"] == year]
+        first, last, wins = (of_year[name].to_numpy() for name in ("first", "last", "win_pct"))
         keys = np.random.default_rng([seed, year]).integers(2**64, size=shuffles, dtype=np.uint64)
         partners = permute(own["before"].to_numpy(), int(size), keys)
         level = np.searchsorted(last[:-1], partners)

@@ -30,14 +30,12 @@ BATCHES_AT_ONCE = 50
 
 def connected_components(edges: DataFrame, one: str, other: str) -> DataFrame:
     """Each ``node`` that has an edge to another, with the least node of its ``component``."""
-    labels, links = _contract(_simple_graph(edges, one, other), step=0)
-    steps = [labels]
-    while not links.isEmpty():
+    links, steps = _simple_graph(edges, one, other), []
+    while links is not None:
         labels, links = _contract(links, step=len(steps))
         steps.append(labels)
-    release(links)
     if len(steps) == 1:
-        return labels
+        return labels.drop("torn")
 
     for earlier in reversed(steps[1:-1]):
         labels = _follow(earlier, labels)
@@ -66,15 +64,20 @@ def _simple_graph(edges: DataFrame, one: str, other: str) -> DataFrame:
     return edges.where(f"{one} != {other}").selectExpr(*ends).distinct()
 
 
-def _contract(links: DataFrame, step: int) -> tuple[DataFrame, DataFrame]:
-    """The centre that each node joins, and the links between different centres. The given links are released."""
-    kind = dict(links.dtypes)["low"]
+def _contract(links: DataFrame, step: int) -> tuple[DataFrame, DataFrame | None]:
+    """The centre that each node joins, and the links between different centres. The given links are released.
+
+    There are no such links unless some node is ``torn`` between centres.
+    """
+    kind, remaining = dict(links.dtypes)["low"], None
     stars = materialize(links.mapInPandas(partial(_stars, step=step), f"node {kind}, centre {kind}, luck long"))
-    labels = materialize(stars.groupBy("node").agg(F.expr("min(struct(luck, centre)).centre AS component")))
-    moved = stars.where("node != centre")
-    for end in ("node", "centre"):
-        moved = attach(moved, labels.withColumnRenamed("component", f"{end}_joins"), {end: "node"})
-    remaining = materialize(_simple_graph(moved, "node_joins", "centre_joins"))
+    choice = "min(struct(luck, centre)).centre AS component", "min(centre) < max(centre) AS torn"
+    labels = materialize(stars.groupBy("node").agg(*map(F.expr, choice)))
+    if not labels.where("torn").isEmpty():
+        moved = stars.where("node != centre")
+        for end in ("node", "centre"):
+            moved = attach(moved, labels.selectExpr("node", f"component AS {end}_joins"), {end: "node"})
+        remaining = materialize(_simple_graph(moved, "node_joins", "centre_joins"))
     release(links, stars)
     return labels, remaining
 
@@ -93,7 +96,7 @@ def _stars(batches: Iterator[pd.DataFrame], step: int) -> Iterator[pd.DataFrame]
 
 def _follow(labels: DataFrame, later: DataFrame) -> DataFrame:
     """Replace each label by the one that it was given later, and release both tables."""
-    joined = attach(labels, later.withColumnRenamed("component", "root"), {"component": "node"})
+    joined = attach(labels, later.selectExpr("node", "component AS root"), {"component": "node"})
     followed = materialize(joined.selectExpr("node", "coalesce(root, component) AS component"))
     release(labels, later)
     return followed

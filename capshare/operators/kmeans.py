@@ -36,7 +36,7 @@ def assign_to_centres(
         for place, cluster, mean, cost in groups.collect():
             centres[moving[place], cluster] = np.round(mean, DECIMALS)
             faults[moving[place]] += -1, cost
-        if not (moving := [run for run in moving if np.linalg.norm(centres[run] - earlier[run], axis=1).max() > settled]):
+        if not (moving := list(np.flatnonzero(np.linalg.norm(centres - earlier, axis=2).max(axis=1) > settled))):
             break
     # A run's faults are its empty clusters and then its sum of squared distances.
     best = min(faults, key=lambda run: (faults[run][0], float(f"{faults[run][1]:.9e}")))
@@ -48,8 +48,8 @@ def _seed(points: DataFrame, key: Sequence[str], dimensions: int, k: int, seed:
     centres = np.empty((RUNS, 0, dimensions))
     for step in range(k):
         wait = f"-ln((shiftrightunsigned(xxhash64({seed:d}, _run, {step}, {', '.join(key)}), 12) + 1) / pow(2, 52))"
-        drawn = _nearest(points, centres).where("_gap > 0").groupBy("_run").agg(F.expr(f"min_by(_point, {wait} / _gap)"))
-        if len(winners := sorted(drawn.collect())) < RUNS:
+        drawn = _nearest(points, centres).where("_gap > 0").groupBy("_run")
+        if len(winners := sorted(drawn.agg(F.expr(f"min_by(_point, {wait} / _gap)")).collect())) < RUNS:
             break
         centres = np.concatenate([centres, [[point] for _, point in winners]], axis=1)
     return centres

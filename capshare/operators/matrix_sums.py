@@ -21,7 +21,7 @@ def add_up(rows: DataFrame, sums_of: Callable[[pd.DataFrame], np.ndarray]) -> np
     """The total of ``sums_of`` over small batches that hold every row once. Each task sends on just one matrix."""
 
     def of_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        pieces = (batch[start : start + ROWS_AT_ONCE] for batch in batches for start in range(0, len(batch), ROWS_AT_ONCE))
+        pieces = (batch[at : at + ROWS_AT_ONCE] for batch in batches for at in range(0, len(batch), ROWS_AT_ONCE))
         if np.ndim(sums := sum(map(sums_of, pieces))):
             yield pd.DataFrame({"line": range(len(sums)), "sums": list(sums)})
 

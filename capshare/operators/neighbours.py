@@ -76,11 +76,12 @@ def _deal_into_leaves(located: DataFrame, key: Sequence[str], dimensions: int, l
 
     placed = located.mapInPandas(with_ways, f"{located.schema.toNullable().toDDL()}, _tree int, _way binary, _one int")
     ordered = running_total(placed, ["_tree"], ["_way", F.xxhash64(*key), *key], "_one")
-    return ordered.selectExpr(*located.columns, "_tree", f"before * {math.ceil(count / leaf_points)} div overall AS _leaf")
+    leaves = math.ceil(count / leaf_points)
+    return ordered.selectExpr(*located.columns, "_tree", f"before * {leaves} div overall AS _leaf")
 
 
 def _ways_down(points: np.ndarray) -> list[bytes]:
-    """The side of every cut that each point is on, as bits. The arc tangent brings even far outliers between 0 and 1."""
+    """The side of every cut that each point is on, as bits. The arc tangent brings even outliers between 0 and 1."""
     cells = ((np.arctan(2 * points) / np.pi + 0.5) * (2**HALVINGS - 1)).astype(np.int32)
     sides = cells[:, None, :] >> np.arange(HALVINGS, dtype=np.int32)[::-1, None] & 1
     return [way.tobytes() for way in np.packbits(sides.reshape(len(points), -1), axis=1)]

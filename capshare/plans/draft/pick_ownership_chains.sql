@@ -1,4 +1,5 @@
-WITH RECURSIVE franchises AS (SELECT draft_team_abv, min(team_id) AS id FROM draft_team_mapping GROUP BY draft_team_abv),
+WITH RECURSIVE
+franchises AS (SELECT draft_team_abv, min(team_id) AS id FROM draft_team_mapping GROUP BY draft_team_abv),
 moves AS (
     SELECT *, row_number() OVER (ORDER BY season, pick, traded_at, trade_id, receiver, giver) AS n
     FROM (SELECT DISTINCT season, pick, traded_at, trade_id, g.id AS giver, r.id AS receiver

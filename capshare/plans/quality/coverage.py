@@ -61,7 +61,8 @@ def compare_standings(schedules: DataFrame, teams: DataFrame, rules: Rules = STA
     kept = ["season", "week", "copies", "result IS NOT NULL AND loaded_at = last_loaded_at AS final"]
     sides = unpivot_groups(rows, [("home_team", "sign(result)"), ("away_team", "-sign(result)")], ["team", "won"], kept)
     listed = season_records(label_outcomes(schedules, rules)).selectExpr("season", "team", "true AS listed")
-    named = attach(attach(sides, listed, ["season", "team"]), franchise_names(teams), {"team": "wins_team_abv"}, "inner")
+    sides = attach(sides, listed, ["season", "team"])
+    named = attach(sides, franchise_names(teams), {"team": "wins_team_abv"}, "inner")
     countable = "week IS NOT NULL" + (" AND won IS NOT NULL" if rules.drop_unplayed else "")
     judged = named.selectExpr(
         "*",

@@ -5,7 +5,8 @@ numbered AS (
            loaded_at = max(loaded_at) OVER (PARTITION BY game_id) AS is_last
     FROM schedules),
 sides AS (
-    SELECT s.season AS year, name, points, copy_no > 1 AS repeated, copy_no = 1 AND is_last AND points IS NOT NULL AS final,
+    SELECT s.season AS year, name, points, copy_no > 1 AS repeated,
+           copy_no = 1 AND is_last AND points IS NOT NULL AS final,
            week IS NOT NULL AND r.team IS NOT NULL AS counted
     FROM (SELECT *, home_team AS abbreviation, (1 + sign(result)) / 2 AS points FROM numbered
           UNION ALL SELECT *, away_team, (1 - sign(result)) / 2 FROM numbered) s

@@ -51,7 +51,8 @@ def test_the_analysis_writes_what_the_single_jobs_give(spark, samples, analysis)
         alone = JOBS[name](spark, data_dir if name.startswith("draft") else str(folder))
         values = [value for (value,) in as_tuples(alone.select(measure))]
         assert totals[name] == (len(values), len(values), pytest.approx(sum(values)))
-        assert sorted(float(row[measure]) for row in csv_rows(folder / "results" / name)) == pytest.approx(sorted(values))
+        written = [float(row[measure]) for row in csv_rows(folder / "results" / name)]
+        assert sorted(written) == pytest.approx(sorted(values))
 
 
 def test_the_analysis_names_what_its_input_lacks(spark, tmp_path):

@@ -55,7 +55,7 @@ def test_trades_that_balance_exactly_give_their_chart(spark, tmp_path):
     assert np.allclose(sorted(as_tuples(chart)), expected, atol=1e-5)
 
 
-def test_a_pick_that_goes_round_in_circles(spark, tmp_path):
+def test_a_pick_that_keeps_coming_back(spark, tmp_path):
     teams = records("draft_team_abv team_id", *((str(team), team) for team in range(3)))
     moves = [(step, 2015, 1, str(step % 3), str((step + 1) % 3), NOON) for step in range(50)]
     trades = records("trade_id season pick giving_team receiving_team traded_at", *moves)

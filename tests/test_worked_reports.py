@@ -100,7 +100,12 @@ EXPECTED = {
         (2015, "DB", 3 / 7, None, None, 3 / 7, 0.5),
         (2017, "QB", 1.0, None, None, None, None),
     ],
-    "chart_sensitivity": [(0, "QB", 710.0, 0.71), (0, "DB", 290.0, 0.29), (1, "QB", 810.0, 81 / 119), (1, "DB", 380.0, 38 / 119)],
+    "chart_sensitivity": [
+        (0, "QB", 710.0, 0.71),
+        (0, "DB", 290.0, 0.29),
+        (1, "QB", 810.0, 81 / 119),
+        (1, "DB", 380.0, 38 / 119),
+    ],
     "pick_cap_return": [(2014, 1, "g1", 0.875, 3), (2014, 2, "g2", 0.375, 1), (2014, 3, "g9", 0.0, 0)],
     "homegrown_cap_share": [
         (2014, "Otters", 0.25, 0.25, 1),
@@ -122,7 +127,11 @@ EXPECTED = {
         (2, 2015, None, None, None, None),
         (3, 2015, 3, 2015, 1, None),
     ],
-    "strength_of_schedule": [(2015, "Otters", 0.5, 2, 0.5), (2015, "Newts", 0.25, 2, 0.5), (2015, "Voles", 0.75, 2, 0.5)],
+    "strength_of_schedule": [
+        (2015, "Otters", 0.5, 2, 0.5),
+        (2015, "Newts", 0.25, 2, 0.5),
+        (2015, "Voles", 0.75, 2, 0.5),
+    ],
     "roster_continuity": [
         (2014, "Otters", 1, 0, 0.25, 0.0),
         (2015, "Otters", 2, 1, 0.625, 0.5),
@@ -184,8 +193,8 @@ def test_each_cause_of_wrong_standings_is_counted(spark, tmp_path):
     ]
     common = {"season": 2015, "game_type": "REG", "away_team": "unmapped"}
     games = [
-        {**common, "game_id": team, "home_team": team, "week": week, "result": result, "loaded_at": NOON.replace(day=day)}
-        for team, week, result, day in deliveries
+        {**common, "game_id": team, "home_team": team, "week": week, "result": lead, "loaded_at": NOON.replace(day=day)}
+        for team, week, lead, day in deliveries
     ]
     teams = records("wins_team_abv team", *((team, team) for team, *_ in deliveries))
     found = JOBS["standings_discrepancies"](spark, write_inputs(tmp_path, schedules=games, team_mapping_wins=teams))
