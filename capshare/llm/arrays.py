@@ -26,10 +26,10 @@ def slices_by_size(sizes: np.ndarray, limit: int = SLICE_BYTES) -> Iterator[slic
     return (slice(start, stop) for start, stop in pairwise(run_bounds(lots)))
 
 
-def text_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def text_slices(batches: Iterable[pa.RecordBatch], limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """The same rows, in batches that hold a bounded amount of ``text``."""
     for batch in batches:
-        yield from (batch[rows] for rows in slices_by_size(byte_lengths(batch["text"])))
+        yield from (batch[rows] for rows in slices_by_size(byte_lengths(batch["text"]), limit))
 
 
 def byte_lengths(texts: pa.Array) -> np.ndarray:

@@ -21,7 +21,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from capshare.llm.arrays import from_bytes, from_lists, owners, text_slices, to_bytes, to_lists
+from capshare.llm.arrays import SLICE_BYTES, from_bytes, from_lists, owners, text_slices, to_bytes, to_lists
 from capshare.llm.tables import in_fold, read_documents
 from capshare.llm.term_join import HEAD_TERMS, sum_term_values
 from capshare.llm.terms import Terms, split_into_words
@@ -33,7 +33,7 @@ ship_with_tasks(__name__)
 UNDETERMINED = "und"
 LONGEST_NGRAM = 4
 # More values than this are not a column of languages, and are refused.
-MOST_LANGUAGES = 2_000
+MOST_LANGUAGES = 500
 # Costs are whole numbers of these parts of a nat, so that their sums do not depend on the order of adding.
 _PARTS_PER_NAT = 1_000
 # What was not seen in a language is taken to be this many times rarer than anything that was seen in any.
@@ -138,7 +138,8 @@ def _back_off(languages: int) -> Column:
 
 
 def _word_counts(batches: Iterator[pa.RecordBatch], languages: Sequence[str]) -> Iterator[pa.RecordBatch]:
-    for batch in text_slices(batches):
+    # Every distinct word of a slice has a count per language, so more languages take smaller slices.
+    for batch in text_slices(batches, SLICE_BYTES // math.ceil(len(languages) / 16)):
         words, columns = split_into_words(batch["text"]), len(languages) + 1
         labels = pc.index_in(batch["label"], pa.array(languages)).fill_null(len(languages)).to_numpy()
         cells = words.codes.astype(np.int64) * columns + np.repeat(labels, np.diff(words.bounds))

@@ -62,8 +62,8 @@ class ToxicityModel(NamedTuple):
 def train_toxicity_model(docs: DataFrame, labels: DataFrame, training_rows: int = TRAINING_ROWS) -> ToxicityModel:
     """Learn the character model from every text, and the cues from at most ``training_rows`` labelled ones.
 
-    Those are drawn by a hash of ``doc_id``. ``labels.toxic`` is 1 or 0, and of several labels for an id the greatest
-    counts. Null ids, labels and texts teach nothing. Without toxic examples, the model rejects nothing.
+    Those are drawn by a hash of ``doc_id``. ``labels.toxic`` is 1 or 0, and of an id's labels and texts the greatest
+    count. Null ids, labels and texts teach nothing. Without toxic examples, the model rejects nothing.
     """
     characters = train_character_model(docs)
     with temporary_table(_examples(docs, labels, characters, training_rows)) as examples:
@@ -112,7 +112,10 @@ def deobfuscated(text: Column | str, characters: np.ndarray) -> Column:
 
 
 def without_toxic(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """The rows, unchanged, whose ``text`` scores below the threshold. Each row is judged alone, with no shuffle."""
+    """The rows, unchanged, whose ``text`` scores below the threshold. A score that ties with it is toxic.
+
+    Each row is judged alone, with no shuffle, so ids, repeats and other columns make no difference.
+    """
     return docs.where(toxicity("text", model) < THRESHOLD)
 
 
@@ -132,7 +135,8 @@ def _examples(docs: DataFrame, labels: DataFrame, characters: np.ndarray, limit:
     share = min(1.0, (2 * limit + 100) / max(known.count(), 1))
     drawn = materialize(known.where(F.col("luck") <= (2 * share - 1) * 2.0**63).orderBy("luck", "doc_id").limit(limit))
     texts = docs.select("doc_id", "text").where("text IS NOT NULL").join(broadcast_if_small(drawn), "doc_id")
-    return texts.distinct().select("toxic", deobfuscated("text", characters).alias("text"))
+    texts = texts.groupBy("doc_id", "toxic").agg(F.max("text").alias("text"))
+    return texts.select("toxic", deobfuscated("text", characters).alias("text"))
 
 
 def _choose_cues(examples: DataFrame, total: int, toxic: int) -> pa.Table:
