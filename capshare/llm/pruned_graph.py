@@ -31,23 +31,12 @@ class GraphShape(NamedTuple):
     relaxation: float = 1.2
 
 
-def into_unit_ball(vectors: np.ndarray) -> np.ndarray:
-    """The vectors scaled alike, so that the longest has length 1. A graph's points have this form."""
-    scaled = vectors / np.abs(vectors).max()
-    return (scaled / np.linalg.norm(scaled, axis=1).max()).astype(np.float32)
-
-
-def directions(vectors: np.ndarray) -> np.ndarray:
-    scaled = vectors / np.abs(vectors).max(axis=1, keepdims=True)
-    return (scaled / np.linalg.norm(scaled, axis=1, keepdims=True)).astype(np.float32)
-
-
 def build_graph(vectors: np.ndarray, shape: GraphShape) -> np.ndarray:
     """Each vector's neighbours. In a random graph, each searches for itself and prunes what it passed on the way.
 
     Every edge is then offered in the other direction too.
     """
-    points, units, size = into_unit_ball(vectors), directions(vectors), len(vectors)
+    (points, units), size = _in_single_precision(vectors), len(vectors)
     graph = np.random.default_rng(0).integers(size, size=(size, shape.degree), dtype=np.int32)
     batches = np.array_split(np.arange(size), -(-size // _SEARCHES_AT_ONCE))
     for nodes in batches:
@@ -61,8 +50,8 @@ def build_graph(vectors: np.ndarray, shape: GraphShape) -> np.ndarray:
 
 def beam_search(vectors: np.ndarray, graph: np.ndarray, queries: np.ndarray, width: int) -> np.ndarray:
     """For each query, the ``width`` best vectors found, or all if there are no more; best first."""
-    points = into_unit_ball(vectors)
-    batches = np.array_split(directions(queries), -(-len(queries) // _SEARCHES_AT_ONCE))
+    (points, _), (_, targets) = _in_single_precision(vectors), _in_single_precision(queries)
+    batches = np.array_split(targets, -(-len(queries) // _SEARCHES_AT_ONCE))
     return np.vstack([_search(points, graph, batch, width)[0] for batch in batches])
 
 
@@ -77,6 +66,7 @@ def robust_prune(
     offered = np.sort(offered, axis=1)
     useless = (offered == size) | (offered == nodes[:, None]) | (np.diff(offered, axis=1, prepend=-1) == 0)
     merits = np.matmul(points.take(offered, axis=0, mode="clip"), units[nodes, :, None])[:, :, 0]
+    turns = (-merits).argsort(axis=1).argsort(axis=1).astype(np.float32) / offered.shape[1]
     ways = units.take(offered, axis=0, mode="clip") - units[nodes, None]
     products = ways @ ways.transpose(0, 2, 1)
     lengths = np.einsum("ijj->ij", products).copy()
@@ -85,8 +75,7 @@ def robust_prune(
     # Each offer's squared distance from the nearest chosen end, which is negative once it cannot be chosen.
     detours = np.where(useless, -1, np.inf).astype(np.float32)
     for slot in range(shape.degree):
-        # Merits lie between -1 and 1, so adding 4 puts an offer behind all others.
-        ranks = np.where(detours * shape.relaxation**2 > lengths, np.float32(4) * (detours <= lengths) - merits, np.inf)
+        ranks = np.where(detours * shape.relaxation**2 > lengths, turns + (detours <= lengths), np.inf)
         best = ranks.argmin(axis=1)
         edges[:, slot] = np.where(ranks[rows, best] < np.inf, offered[rows, best], size)
         np.minimum(detours, lengths + lengths[rows, best, None] - 2 * products[rows, best], out=detours)
@@ -94,6 +83,14 @@ def robust_prune(
     return edges
 
 
+def _in_single_precision(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The vectors, scaled alike so that no product overflows, and their directions."""
+    peaks = np.abs(vectors).max(axis=1, keepdims=True)
+    scaled = (vectors / peaks).astype(np.float32)
+    sizes = np.clip(peaks / np.median(peaks), 1e-30, 1e30).astype(np.float32)
+    return scaled * sizes, scaled / np.linalg.norm(scaled, axis=1, keepdims=True)
+
+
 def _incoming(points: np.ndarray, graph: np.ndarray) -> np.ndarray:
     """For each point, the best of those that have an edge to it, as many as the degree."""
     size, room = graph.shape
@@ -106,15 +103,16 @@ def _incoming(points: np.ndarray, graph: np.ndarray) -> np.ndarray:
 
 
 def _search(points: np.ndarray, graph: np.ndarray, targets: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """Follow the edges of the nearest point whose edges have not been followed, until the beam has no such point.
+    """Follow the edges of the best point whose edges have not been followed, until the beam has no such point.
 
-    Returns the final beams and the points passed. A place in a beam is one integer that sorts by distance: the bits of
-    that distance, then the point, then a bit that says whether its edges have been followed.
+    Returns the final beams and the points passed. A place in a beam is one integer that sorts best first: the bits of
+    the inner product, then the point, then a bit that says whether its edges have been followed.
     """
     size, nowhere = len(points), np.iinfo(np.int64).max
 
     def places(products: np.ndarray, nodes: np.ndarray) -> np.ndarray:
-        return np.abs(1 - products).view(np.int32).astype(np.int64) << 32 | nodes << 1
+        magnitudes = np.abs(products).view(np.int32).astype(np.int64)
+        return np.where(products > 0, -magnitudes, magnitudes) << 32 | nodes << 1
 
     # Starting all over the shard, rather than at its middle, keeps a cluster there from trapping every search.
     starts = np.linspace(0, size, min(width, size), endpoint=False).astype(np.int64)

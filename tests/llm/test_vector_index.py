@@ -30,12 +30,14 @@ def test_pruning_keeps_edges_in_different_directions():
     assert robust_prune(points, points, np.array([0]), offered, GraphShape(degree=3)).tolist() == [[1, 4, 6]]
 
 
-@pytest.mark.parametrize("case", ["no structure", "uneven lengths", "a third in one cluster"])
+@pytest.mark.parametrize("case", ["no structure", "uneven lengths", "one huge vector", "a third in one cluster"])
 def test_recall_in_a_full_shard(case):
     random = np.random.default_rng(0)
     vectors, queries = random.normal(size=(SHARD_ROWS, 64)), random.normal(size=(100, 64))
     if case == "uneven lengths":
         vectors *= random.lognormal(0, 0.5, (SHARD_ROWS, 1))
+    if case == "one huge vector":
+        vectors[5] *= 1e25
     if case == "a third in one cluster":
         vectors[::3] = vectors[0] + 0.05 * vectors[::3]
     found = beam_search(vectors, build_graph(vectors, GraphShape()), queries, BEAM_WIDTH)
