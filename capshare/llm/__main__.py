@@ -6,7 +6,7 @@ from capshare.llm.decontamination import benchmark_contamination
 from capshare.llm.jaccard_join import near_duplicate_components
 from capshare.llm.language_id import document_languages
 from capshare.llm.packing import packing_plan
-from capshare.llm.secrets import document_secrets
+from capshare.llm.secret_scan import document_secrets
 from capshare.llm.token_counts import document_token_counts
 from capshare.llm.toxicity import document_toxicity
 from capshare.llm.vector_index import nearest_embeddings

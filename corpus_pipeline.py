@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from capshare.llm.decontamination import without_contaminated
 from capshare.llm.jaccard_join import without_near_copies
 from capshare.llm.packing import pack_documents, with_checksums
-from capshare.llm.secrets import find_secrets, redact
+from capshare.llm.secret_scan import find_secrets, redact
 from capshare.llm.tables import read_corpus
 from capshare.llm.toxicity import train_toxicity_model, without_toxic
 from capshare.operators.skew import spread_over_cores

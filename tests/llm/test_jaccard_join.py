@@ -65,3 +65,7 @@ def test_components_and_links_match_comparing_all_pairs(spark, n, percent, tile_
     rows = [*texts.items(), *list(texts.items())[-3:], (list(texts)[-5], None), (None, "a b c d e")]
     found = jaccard_components(frame(spark, rows), n, percent, tile_sets)
     assert_same_rows(found, plain_components(texts, n, percent))
+
+
+def test_an_empty_table_has_no_components(spark):
+    assert jaccard_components(frame(spark, [])).isEmpty()

@@ -14,7 +14,7 @@ from capshare.llm.__main__ import JOBS
 from capshare.llm.tokenizer import BYTE_BPE, WORD_BPE
 from tests.llm.corpus import tokenizer
 from tests.llm.test_jaccard_join import plain_components
-from tests.llm.test_secrets import plain_summary
+from tests.llm.test_secret_scan import plain_summary
 from tests.llm.test_vector_index import plain_neighbours
 from tests.seasons import to_pandas
 from tests.support import as_tuples, assert_same_rows
