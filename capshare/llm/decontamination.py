@@ -67,7 +67,9 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, criteria: Criteria
 
     windows = materialize(_seeded_windows(texts, materialize(_rare_seeds(texts, items, criteria))))
     passages = attach(texts, broadcast_if_small(windows), ["doc_id"], "inner").mapInArrow(_cut_passages, _PASSAGE)
-    aligned = passages.join(items.select("item", "words"), "item").mapInArrow(_align_passages, _ALIGNMENT)
+    # The shuffle spreads a document's many passages, and keeps a task from needing two Python workers at once.
+    pairs = passages.join(items.select("item", "words"), "item").repartition("doc_id", "item", "start")
+    aligned = pairs.mapInArrow(_align_passages, _ALIGNMENT)
 
     words = F.col("item_words")
     fewest, enough = F.lit(criteria.fewest_words), F.lit(criteria.enough_words)
