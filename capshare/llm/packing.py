@@ -129,7 +129,7 @@ def assemble_sequences(pieces: DataFrame, length: int = SEQUENCE_LENGTH, pad_id:
     )
 
 
-def with_checksums(pieces: DataFrame) -> DataFrame:
+def with_crc32(pieces: DataFrame) -> DataFrame:
     """The pieces with the CRC-32 of their ids, by which a reader can tell that it has the right ones."""
     checksum = F.crc32("ids").alias("ids_crc32")
     return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "ids")
@@ -139,7 +139,7 @@ def packing_plan(
     spark: SparkSession, data_dir: str, *, tokenizer_file: str = BYTE_BPE, length: int = SEQUENCE_LENGTH
 ) -> DataFrame:
     """Pack all documents into sequences, and list where each piece lies, with a checksum in place of its ids."""
-    return with_checksums(pack_documents(read_documents(spark, data_dir), tokenizer_file, length)).drop("ids")
+    return with_crc32(pack_documents(read_documents(spark, data_dir), tokenizer_file, length)).drop("ids")
 
 
 def _pieces(doc_ids: pa.Array, ids: np.ndarray, bounds: np.ndarray, length: int, met: Counter) -> pa.RecordBatch:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from capshare.llm.decontamination import without_contaminated
 from capshare.llm.jaccard_join import without_near_copies
-from capshare.llm.packing import pack_documents, with_checksums
+from capshare.llm.packing import pack_documents, with_crc32
 from capshare.llm.secret_scan import find_secrets, redact
 from capshare.llm.tables import read_corpus
 from capshare.llm.toxicity import train_toxicity_model, without_toxic
@@ -47,7 +47,7 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Tokenise the documents, and give each piece with its ids and its place in a sequence."""
-    return with_checksums(pack_documents(spread_over_cores(docs, "doc_id")))
+    return with_crc32(pack_documents(spread_over_cores(docs, "doc_id")))
 
 
 STAGES = [

@@ -10,7 +10,7 @@ import numpy as np
 from hypothesis import given
 from hypothesis import strategies as st
 
-from capshare.llm.packing import assemble_sequences, first_fit_decreasing, pack_documents, with_checksums
+from capshare.llm.packing import assemble_sequences, first_fit_decreasing, pack_documents, with_crc32
 from capshare.llm.tokenizer import BYTE_BPE
 from capshare.sources.scratch import materialize
 from tests.llm.corpus import ODD_TEXTS, frame, prose, tokenizer
@@ -31,7 +31,7 @@ def test_documents_can_be_read_back_from_the_sequences(spark):
     exact_fit = " the" * (2 * length - 1)
     rows = list(enumerate([*ODD_TEXTS, exact_fit, *(prose(draw, draw.randint(1, 60)) for _ in range(600))]))
     rows += [rows[-1], (None, "no id")]
-    pieces = materialize(with_checksums(pack_documents(frame(spark, rows), length=length, group_bytes=80_000)))
+    pieces = materialize(with_crc32(pack_documents(frame(spark, rows), length=length, group_bytes=80_000)))
     sequences = {row.sequence_id: row for row in assemble_sequences(pieces, length, pad_id=-1).collect()}
 
     found = Counter()
