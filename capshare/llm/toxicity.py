@@ -2,6 +2,8 @@
 
 The classifier is a noisy-or over cues, which are words and their beginnings and endings: each cue in a text makes it
 toxic with a chance of its own. So clean text neither dilutes an insult nor adds up to one, however much there is of it.
+Some words are harmless in passing and abusive when a text harps on them, so a cue comes in *grades*: being there at
+all, and recurring in ever greater shares of the words. Each grade is weighed as a cue of its own.
 """
 
 from __future__ import annotations
@@ -16,15 +18,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from capshare.llm.arrays import (
+    SLICE_BYTES,
     byte_lengths,
     code_points,
+    count_up,
     extend_hashes,
     find_sorted,
     from_bytes,
     owners,
     prefix_sums,
     slices_by_size,
-    sorted_distinct,
     take_lists,
     text_slices,
 )
@@ -43,6 +46,10 @@ THRESHOLD = 0.5
 
 # The lengths of the beginnings and endings that are cues. One that is longer than its word stands for the whole word.
 _BEGINNINGS, _ENDINGS = (4, 5, 6, 8, 16), (5, 7)
+# A cue that recurs has one more grade for each of these shares of the words that it reaches.
+_SHARES = (1 / 512, 1 / 128, 1 / 32)
+# The bits of a cue's hash that hold its grade.
+_GRADE = np.uint64(3)
 # A cue has to go with toxicity by a G-test at this value, which is p = 0.001.
 _LEAST_G = 10.83
 # Every cue is taken to have been in this many clean texts besides, so that one which is seldom needed gets no weight.
@@ -155,17 +162,17 @@ def _choose_cues(examples: DataFrame, total: int, toxic: int) -> pa.Table:
 
 
 def _count_cues(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in text_slices(batches):
+    # Every word has several cues, so this takes smaller slices.
+    for batch in text_slices(batches, SLICE_BYTES // 2):
         words = split_into_words(batch["text"])
-        hashes, bounds = _cues_of(words.vocabulary)
-        cues, codes = np.unique(hashes, return_inverse=True)
-        text, cue = _distinct_pairs(words, codes, bounds)
+        text, held = _graded_cues(words, *_cues_of(words.vocabulary))
+        cues, cue = np.unique(held, return_inverse=True)
         bad = np.bincount(cue[np.asarray(batch["toxic"])[text]], minlength=len(cues))
         yield pa.record_batch({"cue": cues.view(np.int64), "holders": np.bincount(cue), "bad": bad})
 
 
 def _cues_of(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The hashes of each word's cues, as a ragged array."""
+    """The hashes of each word's cues in their lowest grade, as a ragged array."""
     characters, bounds = code_points(pc.binary_join_element_wise("", words, "", " "))
     characters, before, after = characters.astype(np.uint64), bounds[:-1], bounds[1:] - 1
     columns = []
@@ -175,23 +182,27 @@ def _cues_of(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
             hashes = extend_hashes(hashes, characters[np.clip(start + step * length, before, after)])
             if length in lengths:
                 columns.append(hashes)
-    return np.stack(columns, axis=1).ravel(), np.arange(len(words) + 1) * len(columns)
+    return np.stack(columns, axis=1).ravel() & ~_GRADE, np.arange(len(words) + 1) * len(columns)
 
 
 def _cues_present(words: Terms, cues: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Each pair of a text and the place of a cue that it holds."""
     hashes, bounds = _cues_of(words.vocabulary)
-    places = find_sorted(cues, hashes)
-    return _distinct_pairs(words, places[places >= 0], prefix_sums(places >= 0)[bounds])
+    wanted = find_sorted(cues & ~_GRADE, hashes) >= 0
+    text, held = _graded_cues(words, hashes[wanted], prefix_sums(wanted)[bounds])
+    places = find_sorted(cues, held)
+    return text[places >= 0], places[places >= 0]
 
 
-def _distinct_pairs(words: Terms, values: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Given some values for each word of the vocabulary, each distinct pair of a text and a value."""
+def _graded_cues(words: Terms, hashes: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Given some cues for each word of the vocabulary, each pair of a text and a grade that one of them has there."""
+    cues, codes = np.unique(hashes, return_inverse=True)
     wanted = (np.diff(bounds) > 0)[words.codes]
-    used = sorted_distinct(owners(words.bounds)[wanted] << 32 | words.codes[wanted])
-    values, bounds = take_lists(values, bounds, used & 0xFFFFFFFF)
-    pairs = sorted_distinct(np.repeat(used >> 32 << 32, np.diff(bounds)) | values)
-    return pairs >> 32, pairs & 0xFFFFFFFF
+    codes, bounds = take_lists(codes, bounds, words.codes[wanted])
+    pairs, times = np.unique(np.repeat(owners(words.bounds)[wanted] << 32, np.diff(bounds)) | codes, return_counts=True)
+    text, cue = pairs >> 32, cues[pairs & 0xFFFFFFFF]
+    pair, grade = count_up(1 + (times > 1) * np.digitize(times / np.diff(words.bounds)[text], _SHARES))
+    return text[pair], cue[pair] | grade.astype(np.uint64)
 
 
 def _fit_noisy_or(

@@ -82,6 +82,20 @@ def test_unseen_texts_are_scored_by_their_insults_alone(spark, model):
     assert kept.columns == docs.columns and kept.count() == len(clean)
 
 
+def test_a_mild_word_counts_only_where_a_text_harps_on_it(spark):
+    draw = random.Random(3)
+
+    def text(words: int, times: int) -> str:
+        return prose(draw, words, PLAIN) + " pigs" * times
+
+    # Half of the clean texts have the word too, once or a few times in a long text.
+    kinds = [(100, 4, 1), (100, 1, 0), (1_000, 3, 0), (100, 0, 0), (100, 0, 0)] * 60
+    docs = frame(spark, [(key, text(words, times)) for key, (words, times, _) in enumerate(kinds)])
+    trained = train_toxicity_model(docs, frame(spark, [(key, kind[2]) for key, kind in enumerate(kinds)], LABELS))
+    unseen = [(1, text(50, 3)), (1, text(5_000, 250)), (0, text(5, 1)), (0, text(100, 1)), (0, text(5_000, 8))]
+    assert as_tuples(without_toxic(frame(spark, unseen), trained).select("doc_id")) == [(0,)] * 3
+
+
 def test_a_model_without_examples_rejects_nothing(spark):
     untrained = train_toxicity_model(frame(spark, []), frame(spark, [], LABELS))
     assert without_toxic(frame(spark, enumerate([*ODD_TEXTS, "1d10t"])), untrained).count() == len(ODD_TEXTS) + 1
