@@ -1,21 +1,25 @@
 """Elo ratings, carried from week to week and across seasons.
 
-Weeks depend on each other, leagues do not. A league that fits into a task is played through there. Larger ones advance
-together, a week at a time, with the ratings as a table. Both ways give the same ratings.
+Weeks depend on each other; leagues do not, and nor do the games of one week. So the calendar is cut into *stretches* of
+as many weeks as a task can hold of any league. Tasks play a stretch through from the ratings before it, and what the
+teams gained is added up for the next. A week too large for a task is a stretch by itself, and is dealt out in lots.
+Neither the stretches nor the lots change a rating, and their number grows gradually with the largest league.
 """
 
 from __future__ import annotations
 
+import math
 from itertools import groupby
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from capshare.models.leagues import GAMES_PER_TASK, split_by_league
+from capshare.models.leagues import GAMES_PER_TASK, with_leagues
 from capshare.operators.joins import attach
-from capshare.operators.reshape import known, union_all, unpivot_groups
+from capshare.operators.reshape import known, union_all
 from capshare.plans.games.franchises import played_games
 from capshare.rules import STANDARD, Rules
 from capshare.session import ship_with_tasks
@@ -28,65 +32,84 @@ START = 1500.0
 STAKE = 20.0
 SCALE = 400.0
 
+_GAINS = "year int, team string, games bigint, gained double"
 
-def elo_ratings(games: DataFrame, games_per_task: int = GAMES_PER_TASK) -> DataFrame:
-    """Each team's games and its rating before and after each year. A week's games all use the ratings before it."""
-    small, large = split_by_league(known(games, "week"), games_per_task)
-    schema = "year int, team string, games bigint, start_rating double, end_rating double"
-    rated = small.groupBy("league").applyInPandas(_play_league, schema)
-    return rated if large is None else rated.unionByName(_play_week_by_week(large))
 
+class Stretch(NamedTuple):
+    """The weeks from ``first`` to ``last``, each a year and a week, in which no league has more than ``games``."""
 
-def _home_gain(lead, outcome):
-    """What the home side takes from the other, for an outcome of 1, 0 or -1. Works on arrays and on columns."""
-    return STAKE * ((outcome + 1) / 2 - 1 / (1 + 10.0 ** (-lead / SCALE)))
+    first: tuple[int, int]
+    last: tuple[int, int]
+    games: int
 
 
-def _play_league(games: pd.DataFrame) -> pd.DataFrame:
+def elo_ratings(games: DataFrame, games_per_task: int = GAMES_PER_TASK) -> DataFrame:
+    """Each team's games and its rating before and after each year. A week's games all use the ratings before it."""
+    # A game's number is only used once it is written down, so it does not matter that a repeated task gives another.
+    numbered = known(games, "week").selectExpr(
+        "year", "week", "home", "away", "result", "monotonically_increasing_id() AS number"
+    )
+    games = with_leagues(numbered)
+    *earlier, last = cut_calendar(games, games_per_task)
+    gains = None
+    for stretch in earlier:
+        before, gains = gains, materialize(_advance(gains, games, stretch, games_per_task))
+        if before is not None:
+            release(before)
+    former_years = "PARTITION BY team ORDER BY year ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    start = f"{START}D + coalesce(sum(gained) OVER ({former_years}), 0D) AS start_rating"
+    rated = _advance(gains, games, last, games_per_task).selectExpr("*", start)
+    return rated.selectExpr("year", "team", "games", "start_rating", "start_rating + gained AS end_rating")
+
+
+def cut_calendar(games: DataFrame, games_per_task: int) -> list[Stretch]:
+    """Consecutive stretches that cover the games, or an empty one if there are none. One row per week is fetched."""
+    weeks = games.groupBy("year", "week", "league").count().groupBy("year", "week").max("count")
+    stretches: list[Stretch] = []
+    for year, week, most in sorted(weeks.collect()):
+        if stretches and stretches[-1].games + most <= games_per_task:
+            stretches[-1] = Stretch(stretches[-1].first, (year, week), stretches[-1].games + most)
+        else:
+            stretches.append(Stretch((year, week), (year, week), most))
+    return stretches or [Stretch((0, 0), (0, 0), 0)]
+
+
+def _advance(gains: DataFrame | None, games: DataFrame, stretch: Stretch, games_per_task: int) -> DataFrame:
+    """Each team-year's ``games`` and the points that it has ``gained`` by the end of the stretch."""
+    first, last = (f"struct({year} AS year, {week} AS week)" for year, week in (stretch.first, stretch.last))
+    due = games.where(F.col("year").between(stretch.first[0], stretch.last[0]))
+    due = due.where(f"struct(year, week) BETWEEN {first} AND {last}").withColumn("lead", F.lit(0.0))
+    if gains is not None:
+        totals = gains.groupBy("team").agg(F.sum("gained").alias("total"))
+        for side, sign in (("home", 1), ("away", -1)):
+            lead = F.col("lead") + sign * F.zeroifnull("total")
+            due = attach(due, totals, {side: "team"}).withColumn("lead", lead).drop("total")
+    lot = F.pmod(F.xxhash64("number"), F.lit(max(math.ceil(stretch.games / games_per_task), 1)))
+    played = due.withColumn("lot", lot).drop("number").groupBy("league", "lot").applyInPandas(_play, _GAINS)
+    both = union_all(part for part in (played, gains) if part is not None)
+    return both.groupBy("year", "team").agg(F.sum("games").alias("games"), F.sum("gained").alias("gained"))
+
+
+def _play(games: pd.DataFrame) -> pd.DataFrame:
+    """What each team gains per year from these games. ``lead`` is the home side's before any of them."""
     sides, teams = pd.factorize(pd.concat([games["home"], games["away"]]))
     home, away = sides.reshape(2, -1)
-    outcome = np.sign(games["result"].to_numpy())
+    score, lead = (np.sign(games["result"].to_numpy()) + 1) / 2, games["lead"].to_numpy()
     weeks = sorted(games.groupby(["year", "week"]).indices.items())
-    rating, seasons = np.full(len(teams), START), []
+    total, seasons = np.zeros(len(teams)), []
     for year, season in groupby(weeks, key=lambda week: week[0][0]):
-        start, played = rating.copy(), np.zeros(len(teams), dtype=np.int64)
+        start, played = total.copy(), np.zeros(len(teams), dtype=np.int64)
         for _, rows in season:
-            gain = _home_gain(rating[home[rows]] - rating[away[rows]], outcome[rows])
+            ahead = lead[rows] + total[home[rows]] - total[away[rows]]
+            gain = STAKE * (score[rows] - 1 / (1 + 10.0 ** (-ahead / SCALE)))
             both = np.concatenate([home[rows], away[rows]])
-            np.add.at(rating, both, np.concatenate([gain, -gain]))
+            np.add.at(total, both, np.concatenate([gain, -gain]))
             np.add.at(played, both, 1)
-        table = {"year": year, "team": teams, "games": played, "start_rating": start, "end_rating": rating}
+        table = {"year": year, "team": teams, "games": played, "gained": total - start}
         seasons.append(pd.DataFrame(table)[played > 0])
     return pd.concat(seasons)
 
 
-def _play_week_by_week(games: DataFrame) -> DataFrame:
-    """Keeps each team's ``games`` and ``gained`` points of the year, and its ``total`` points ever."""
-    sides = unpivot_groups(games, [("home", "1"), ("away", "-1")], ["team", "venue"], keep=games.columns)
-    pairings = sides.groupBy("year", "week", "home", "away", "team", "venue")
-    pairings = pairings.agg(F.expr("count(*) AS met"), F.expr("avg(signum(result)) AS outcome"))
-    pairings = materialize(pairings.orderBy("year", "week"))
-    calendar = pairings.select("year", "week").distinct().orderBy("year", "week").collect()
-    table = games.limit(0).selectExpr("home AS team", "0L AS games", "0D AS gained", "0D AS total")
-    sums = [F.sum(name).alias(name) for name in table.columns[1:]]
-    seasons = []
-    for year, weeks in groupby(calendar, key=lambda week: week.year):
-        # The last table of a year stays, because the result reads it.
-        table = stored = table.selectExpr("team", "0L AS games", "0D AS gained", "total")
-        for week in weeks:
-            rated = attach(pairings.where(f"year = {year} AND week = {week.week}"), table, ["team"])
-            gain = F.col("met") * _home_gain(F.expr("sum(venue * coalesce(total, 0))"), F.col("outcome"))
-            fixtures = rated.groupBy("home", "away", "met", "outcome").agg(gain.alias("gain"))
-            moves = [("home", "met", "gain", "gain"), ("away", "met", "-gain", "-gain")]
-            table = materialize(table.union(unpivot_groups(fixtures, moves, table.columns)).groupBy("team").agg(*sums))
-            release(stored)
-            stored = table
-        ratings = [f"{START}D + total - gained AS start_rating", f"{START}D + total AS end_rating"]
-        seasons.append(table.where("games > 0").selectExpr(f"{year} AS year", "team", "games", *ratings))
-    release(pairings)
-    return union_all(seasons)
-
-
 def team_elo_ratings(spark: SparkSession, data_dir: str, *, rules: Rules = STANDARD) -> DataFrame:
     """Carry each franchise's strength through the seasons as an Elo rating."""
     return elo_ratings(played_games(spark, data_dir, rules=rules))

@@ -11,20 +11,22 @@ from capshare.sources.scratch import materialize
 GAMES_PER_TASK = 1_000_000
 
 
-def split_by_league(
-    games: DataFrame, games_per_task: int, yearly: bool = False
-) -> tuple[DataFrame, DataFrame | None]:
-    """The games of the leagues that one task can hold, with their ``league``; and the games of all others, if any.
+def with_leagues(games: DataFrame, yearly: bool = False) -> DataFrame:
+    """The games, written down once, with their ``league``.
 
     No column names a league, so it is found as a connected component, of all games or ``yearly`` of each year's. One
-    mislabelled team can join many leagues into one, which is why their sizes are counted and not assumed.
+    mislabelled team can join many leagues into one, which is why their sizes have to be counted and not assumed.
     """
     node = "concat(year, ' ', {0}) AS {0}_node" if yearly else "{0} AS {0}_node"
-    games = materialize(games.selectExpr("year", "week", "home", "away", "result", *map(node.format, ["home", "away"])))
+    games = materialize(games.selectExpr("*", *map(node.format, ["home", "away"])))
     leagues = connected_components(games, "home_node", "away_node").withColumnRenamed("component", "league")
-    labelled = attach(games, leagues, {"home_node": "node"}).drop("home_node", "away_node")
-    oversized = labelled.groupBy("league").count().where(f"count > {games_per_task}")
+    return attach(games, leagues, {"home_node": "node"}).drop("home_node", "away_node")
+
+
+def split_by_size(games: DataFrame, games_per_task: int) -> tuple[DataFrame, DataFrame | None]:
+    """The games whose ``league`` one task can hold; and the games of all others, if any."""
+    oversized = games.groupBy("league").count().where(f"count > {games_per_task}")
     if oversized.isEmpty():
-        return labelled, None
-    small, large = (attach(labelled, oversized, ["league"], how) for how in ("anti", "semi"))
+        return games, None
+    small, large = (attach(games, oversized, ["league"], how) for how in ("anti", "semi"))
     return small, large.drop("league")

@@ -12,7 +12,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from capshare.models.leagues import GAMES_PER_TASK, split_by_league
+from capshare.models.leagues import GAMES_PER_TASK, split_by_size, with_leagues
 from capshare.operators.joins import attach
 from capshare.operators.reshape import unpivot_groups
 from capshare.plans.games.franchises import game_sides, played_games
@@ -35,7 +35,8 @@ _STEP_SUMS = (
 
 def margin_ratings(games: DataFrame, games_per_task: int = GAMES_PER_TASK) -> DataFrame:
     """Each team-year's games and rating, with the year's home edge."""
-    small, large = split_by_league(games, games_per_task, yearly=True)
+    games = with_leagues(games.select("year", "week", "home", "away", "result"), yearly=True)
+    small, large = split_by_size(games, games_per_task)
     solved = small.groupBy("league").applyInPandas(_solve_league, _SOLVED)
     solved = materialize(solved if large is None else solved.unionByName(_solve_as_tables(large)))
     # Every game is in the sums of both of its teams.

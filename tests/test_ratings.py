@@ -1,4 +1,4 @@
-"""Ratings are the same whether a league is rated inside a task or as tables, and match the plain calculation."""
+"""Ratings are the same however the games are divided among tasks, and match the plain calculation."""
 
 from __future__ import annotations
 
@@ -9,12 +9,11 @@ from itertools import groupby
 import numpy as np
 import pytest
 
-from capshare.models.elo import elo_ratings, team_elo_ratings
+from capshare.models.elo import cut_calendar, elo_ratings, team_elo_ratings
 from capshare.models.margins import margin_ratings, team_margin_ratings
 from tests.support import as_tuples, assert_same_rows, defined_result
 
 SCHEMA = "game_id string, year int, week int, home string, away string, result int"
-limits = pytest.mark.parametrize("games_per_task", [1000, 20], ids=["in tasks", "one league as tables"])
 
 
 def some_games() -> list[tuple]:
@@ -55,12 +54,20 @@ def plain_margins(games: list[tuple]) -> list[tuple]:
     return rows
 
 
-@limits
+@pytest.mark.parametrize("games_per_task", [1000, 20, 2], ids=["one stretch", "a few stretches", "weeks in lots"])
 def test_elo(spark, games_per_task):
     assert_same_rows(elo_ratings(spark.createDataFrame(some_games(), SCHEMA), games_per_task), plain_elo(some_games()))
 
 
-@limits
+def test_a_stretch_takes_as_many_weeks_as_a_task_can_hold_of_any_league(spark):
+    weeks = [(2013, 9, "a", 2), (2013, 9, "b", 3), (2014, 1, "a", 2), (2014, 2, "a", 9), (2014, 3, "b", 1)]
+    rows = [week[:3] for week in weeks for _ in range(week[3])]
+    games = spark.createDataFrame(rows, "year int, week int, league string")
+    assert cut_calendar(games, 15) == [((2013, 9), (2014, 3), 15)]
+    assert cut_calendar(games, 5) == [((2013, 9), (2014, 1), 5), ((2014, 2), (2014, 2), 9), ((2014, 3), (2014, 3), 1)]
+
+
+@pytest.mark.parametrize("games_per_task", [1000, 20], ids=["in tasks", "one league as tables"])
 def test_margin_ratings(spark, games_per_task):
     rated = margin_ratings(spark.createDataFrame(some_games(), SCHEMA), games_per_task)
     assert_same_rows(rated, plain_margins(some_games()), tolerance=1e-7)
