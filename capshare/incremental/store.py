@@ -6,9 +6,12 @@ writes only the rows that changed, into new folders, and counts once a marker fi
     <store>/<table>/commit=7/    the rows of commit 7
     <store>/_log/7.changes       written last
 
-Nothing is ever overwritten or removed, and a stop at any point leaves the last complete state. There must be one
-writer at a time. A commit's rows are sorted across its files, and a merge pushes its batch's keys into the scan, so
-Parquet's statistics let it skip the files, row groups and pages that the batch does not touch.
+Nothing is ever overwritten, and a stop at any point leaves the last complete state. There must be one writer at a
+time. A commit's rows are sorted across its files, and a merge pushes its batch's keys into the scan, so Parquet's
+statistics let it skip the files, row groups and pages that the batch does not touch.
+
+A writer that runs for long, as a stream does, removes those of its own commits that have long been superseded. What
+earlier runs wrote is left alone.
 """
 
 from __future__ import annotations
@@ -23,11 +26,13 @@ from pyspark.sql.types import StructType
 
 from capshare.operators.joins import attach
 from capshare.rules import Rules
-from capshare.sources.files import Location
+from capshare.sources.files import Location, OwnFolder
 from capshare.sources.tables import InputError
 
 # Once a reader would have to open this many commits, the latest and smallest are digested into one.
 LIVE_COMMITS = 32
+# A superseded commit stays for this many more commits, so that those who are reading it can finish.
+RETAINED_COMMITS = 256
 # A batch with up to this many different values names each to the scan, and a larger one gives their range.
 NAMED_VALUES = 1_000
 ROW_GROUP_BYTES = 16 << 20
@@ -61,6 +66,7 @@ class TableStore:
         self.tables = {table.name: table for table in tables}
         markers = [name.partition(".") for name in Location(spark, f"{path}/_log").names()]
         self._log = sorted((int(number), kind) for number, _, kind in markers if number.isdigit())
+        self._made: dict[int, list[OwnFolder]] = {}
         if rules is not None:
             self._hold_to(rules, recorded=[fingerprint for name, _, fingerprint in markers if name == "rules"])
 
@@ -75,7 +81,8 @@ class TableStore:
         """A table as of the last complete commit, or just its rows whose keys occur in ``matching``.
 
         A table without keys is matched on all columns of ``matching``. Matching first lets Spark broadcast a small
-        batch instead of shuffling the table. Later commits do not change what the returned DataFrame holds.
+        batch instead of shuffling the table. Later commits do not change what the returned DataFrame holds, and it
+        stays readable for ``RETAINED_COMMITS`` of them.
         """
         return self._resolve(self.tables[name], self._live_commits(), matching)
 
@@ -84,6 +91,7 @@ class TableStore:
         """Write every table inside the block. The changes appear together when it ends, or not at all."""
         if len(self._live_commits()) >= LIVE_COMMITS:
             self._digest()
+            self._expire()
         with self._commit_as("changes" if batch_id is None else f"batch-{batch_id}") as commit:
             yield commit
 
@@ -94,8 +102,9 @@ class TableStore:
     def superseded_folders(self) -> list[str]:
         """The folders that a reader opened from now on never needs, for a retention policy to expire."""
         live = self._live_commits()
-        spent = sorted({number for number, _ in self._log if number < max(live, default=0)} - set(live))
-        return [f"{self.path}/{name}/commit={number}" for name in self.tables for number in spent]
+        spent = {f"commit={number}" for number, _ in self._log if number < max(live, default=0) and number not in live}
+        folders = (f"{self.path}/{name}" for name in self.tables)
+        return [f"{path}/{name}" for path in folders for name in Location(self.spark, path).names() if name in spent]
 
     def _digest(self) -> None:
         """An earlier digest is rewritten only once as much has come after it, so a row is rewritten a few times."""
@@ -104,6 +113,19 @@ class TableStore:
         kept = next(outweighed, len(weights) - 2)
         self._rewrite(numbers[kept:], f"digest-{kept}")
 
+    def _expire(self) -> None:
+        """Remove what this instance wrote and no reader opened during the retained commits has needed."""
+        horizon = self._log[-1][0] - RETAINED_COMMITS
+        needed = dict(self._live_weights(horizon))
+        for number in [number for number in self._made if number <= horizon and number not in needed]:
+            for folder in self._made.pop(number):
+                folder.remove()
+
+    def _make_folder(self, name: str, number: int) -> str:
+        path = f"{self.path}/{name}/commit={number}"
+        self._made.setdefault(number, []).append(OwnFolder(self.spark, path))
+        return path
+
     def _hold_to(self, rules: Rules, recorded: Sequence[str]) -> None:
         if not recorded:
             Location(self.spark, f"{self.path}/_log/rules.{rules.fingerprint}").create_marker()
@@ -131,15 +153,15 @@ class TableStore:
     def _live_commits(self) -> list[int]:
         return [number for number, _ in self._live_weights()]
 
-    def _live_weights(self) -> list[tuple[int, int]]:
+    def _live_weights(self, until: int | None = None) -> list[tuple[int, int]]:
         """The complete commits that nothing stands in for, each with the number of commits that it stands for.
 
-        A digest's marker says how many of the commits before it stay.
+        A digest's marker says how many of the commits before it stay. Commits after ``until`` are disregarded.
         """
         live: list[tuple[int, int]] = []
         for number, marker in self._log:
             kind, _, detail = marker.partition("-")
-            if kind != "started":
+            if kind != "started" and (until is None or number <= until):
                 kept = {"snapshot": 0, "digest": int(detail or 1)}.get(kind, len(live))
                 live[kept:] = [(number, sum(weight for _, weight in live[kept:]) or 1)]
         return live
@@ -179,12 +201,12 @@ class Commit:
     def write(self, name: str, rows: DataFrame) -> DataFrame:
         """Write a table's new and replacing rows, and return them as written."""
         table = self.store.tables[name]
-        schema, path = StructType.fromDDL(table.schema), f"{self.store.path}/{name}/commit={self.number}"
+        schema, path = StructType.fromDDL(table.schema), self.store._make_folder(name, self.number)
         rows = rows.select(*schema.fieldNames())
         # A hash lets one frequent value fill several files. It leaves out sums, which a repeated task may round anew.
         spread = F.xxhash64(*(column for column, kind in rows.dtypes if kind != "double"))
         ordered = rows.orderBy(table.order, spread) if table.order else rows
-        ordered.write.option("parquet.block.size", ROW_GROUP_BYTES).parquet(path)
+        ordered.write.option("parquet.block.size", ROW_GROUP_BYTES).parquet(path, mode="append")
         self.written.add(name)
         return self.store.spark.read.schema(schema).parquet(path)
 

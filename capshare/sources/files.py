@@ -32,15 +32,27 @@ class Location:
         self._files.create(self._path, False).close()
 
 
-class TemporaryFolder(Location):
-    """A folder that this object creates, and that is removed when the application ends if not before."""
+class OwnFolder(Location):
+    """A folder that this object creates, and may therefore remove. A path that is already in use is refused."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        super().__init__(spark, path)
+        if self.exists():
+            raise FileExistsError(f"{path} is already there")
+        self._files.mkdirs(self._path)
+
+    def remove(self) -> None:
+        self._files.delete(self._path, True)
+
+
+class TemporaryFolder(OwnFolder):
+    """A new folder that is removed when the application ends if not before."""
 
     def __init__(self, spark: SparkSession, parent: str) -> None:
         self.path = f"{parent.rstrip('/')}/capshare-{uuid.uuid4().hex}"
         super().__init__(spark, self.path)
-        self._files.mkdirs(self._path)
         self._files.deleteOnExit(self._path)
 
     def remove(self) -> None:
-        self._files.delete(self._path, True)
+        super().remove()
         self._files.cancelDeleteOnExit(self._path)

@@ -13,6 +13,7 @@ from capshare.incremental.store import StoredTable, TableStore
 from capshare.plans.draft.charts import pick_value_chart
 from capshare.session import configured
 from capshare.sources.csv import read_csv_inferring, write_csv
+from capshare.sources.files import OwnFolder
 from capshare.sources.scratch import materialize, scratch_folder, temporary_table
 from capshare.sources.tables import InputError, check_tables, read_lookups
 from tests.support import assert_same_rows, csv_rows
@@ -100,6 +101,31 @@ def test_commits_replace_by_key_or_append_also_across_digests_and_snapshots(spar
     assert reopened.has_batch(0) and reopened.has_batch(5) and not reopened.has_batch(6)
 
 
+def test_a_writer_expires_only_its_own_commits_and_gives_readers_time(spark, tmp_path, monkeypatch):
+    def append(store: TableStore, amount: int) -> None:
+        with store.commit() as commit:
+            commit.write("events", spark.sql(f"SELECT 'a' AS key, {amount}L AS amount"))
+
+    monkeypatch.setattr(store_module, "LIVE_COMMITS", 3)
+    monkeypatch.setattr(store_module, "RETAINED_COMMITS", 2)
+    for amount in range(2):
+        append(TableStore(spark, str(tmp_path), EVENTS), amount)
+    store = TableStore(spark, str(tmp_path), EVENTS)
+    for amount in range(2, 6):
+        opened_before = store.read("events")
+        append(store, amount)
+        assert opened_before.count() == amount
+
+    assert_same_rows(TableStore(spark, str(tmp_path), EVENTS).read("events"), [("a", amount) for amount in range(6)])
+    assert {path.name for path in tmp_path.glob("events/*")} == {f"commit={number}" for number in (1, 2, 6, 7, 8, 9)}
+    assert {Path(path).name for path in store.superseded_folders()} == {"commit=2", "commit=6", "commit=7"}
+
+
+def test_a_folder_that_was_already_there_cannot_be_owned(spark, tmp_path):
+    with pytest.raises(FileExistsError):
+        OwnFolder(spark, str(tmp_path))
+
+
 def test_an_unfinished_commit_is_never_seen(spark, tmp_path):
     store = TableStore(spark, str(tmp_path), TOTALS, EVENTS)
     book(store, ("a", 1))
