@@ -3,7 +3,7 @@
 This is the Vamana graph of Subramanya and others, "DiskANN" (2019), for inner products: searches and the order in which
 edges are chosen go by the inner product, and pruning by the distance between directions. For unit vectors the two are
 the same. Many searches advance together, so that each step is a few array operations. In a graph of ``n`` points, the
-number ``n`` fills unused places.
+number ``n`` fills unused places, and no point has the same edge twice.
 """
 
 from __future__ import annotations
@@ -37,7 +37,8 @@ def build_graph(vectors: np.ndarray, shape: GraphShape) -> np.ndarray:
     Every edge is then offered in the other direction too.
     """
     (points, units), size = _in_single_precision(vectors), len(vectors)
-    graph = np.random.default_rng(0).integers(size, size=(size, shape.degree), dtype=np.int32)
+    graph = np.sort(np.random.default_rng(0).integers(size, size=(size, shape.degree), dtype=np.int32), axis=1)
+    graph[np.diff(graph, axis=1, prepend=-1) == 0] = size
     batches = np.array_split(np.arange(size), -(-size // _SEARCHES_AT_ONCE))
     for nodes in batches:
         _, passed = _search(points, graph, units[nodes], shape.build_width)
@@ -111,28 +112,34 @@ def _search(points: np.ndarray, graph: np.ndarray, targets: np.ndarray, width: i
     size, nowhere = len(points), np.iinfo(np.int64).max
 
     def places(products: np.ndarray, nodes: np.ndarray) -> np.ndarray:
-        magnitudes = np.abs(products).view(np.int32).astype(np.int64)
-        return np.where(products > 0, -magnitudes, magnitudes) << 32 | nodes << 1
+        bits = (0 - products).view(np.int32)
+        return (bits ^ bits >> 31 & 0x7FFFFFFF).astype(np.int64) << 32 | nodes << 1
 
     # Starting all over the shard, rather than at its middle, keeps a cluster there from trapping every search.
     starts = np.linspace(0, size, min(width, size), endpoint=False).astype(np.int64)
-    beams = np.sort(places(targets @ points[starts].T, starts), axis=1)
     seen = np.zeros((len(targets), size + 1), bool)
     seen[:, np.append(starts, size)] = True
-
-    active, passed = np.arange(len(targets)), []
-    while len(active):
-        slot = (beams[active] & 1).argmin(axis=1)
-        nodes = (beams[active, slot] & 0xFFFFFFFF) >> 1
-        beams[active, slot] |= 1
-        passed.append(np.full(len(targets), size, np.int32))
-        passed[-1][active] = nodes
-
-        neighbours = np.sort(graph[nodes], axis=1)
-        fresh = ~seen[active[:, None], neighbours] & (np.diff(neighbours, axis=1, prepend=-1) > 0)
-        seen[active[:, None], neighbours] = True
-        products = np.matmul(points.take(neighbours, axis=0, mode="clip"), targets[active, :, None])[:, :, 0]
-        met = np.where(fresh, places(products, neighbours), nowhere)
-        beams[active] = np.sort(np.hstack([beams[active], met]), axis=1)[:, : len(starts)]
-        active = active[~(beams[active] & 1).all(axis=1)]
-    return (beams & 0xFFFFFFFF) >> 1, np.stack(passed, axis=1)
+    seen, rows = seen.ravel(), np.arange(len(targets))
+    # A beam and the points just met lie side by side, so sorting in place leaves the best of both in the beam.
+    pool = np.full((len(targets), len(starts) + graph.shape[1]), nowhere)
+    beams, met = np.hsplit(pool, [len(starts)])
+    beams[:] = np.sort(places(targets @ points[starts].T, starts), axis=1)
+
+    passed = []
+    while True:
+        slot = (beams.astype(np.uint8) & 1).argmin(axis=1)
+        best = beams[rows, slot]
+        if (best & 1).all():
+            return (beams & 0xFFFFFFFF) >> 1, np.stack(passed, axis=1)
+        # A search that has ended follows its best point again, and meets nothing new.
+        beams[rows, slot] = best | 1
+        passed.append(best.astype(np.int32) >> 1)
+
+        neighbours = graph.take(passed[-1], axis=0)
+        cells = rows[:, None] * (size + 1) + neighbours
+        fresh = ~seen.take(cells)
+        seen[cells] = True
+        nodes, own = neighbours[fresh], np.repeat(targets, fresh.sum(axis=1), axis=0)
+        met[:] = nowhere
+        met[fresh] = places(np.einsum("ij,ij->i", points.take(nodes, axis=0), own), nodes)
+        pool.sort(axis=1)
