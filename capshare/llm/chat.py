@@ -24,7 +24,7 @@ from pyspark.sql.pandas.types import from_arrow_type
 from capshare.llm.arrays import from_lists, list_bounds, prefix_sums, text_slices, to_lists
 from capshare.llm.records import map_records
 from capshare.llm.tables import read_corpus
-from capshare.llm.tokenizer import BYTE_BPE, Encoder, load_tokenizer
+from capshare.llm.tokenizer import BYTE_BPE, Encoder, encoder_of, load_tokenizer
 from capshare.operators.joins import only_keys, without_keys
 from capshare.operators.ordering import running_total
 from capshare.operators.reshape import collapse_copies, restore_copies, union_all
@@ -100,14 +100,13 @@ def read_back(formatted: DataFrame, tokenizer_file: str = BYTE_BPE, template: Te
 
     These are the very texts that were formatted, provided that the tokenizer loses nothing, as a byte-level one.
     """
-    definition = load_tokenizer(formatted.sparkSession, tokenizer_file)
+    tokenizer = load_tokenizer(formatted.sparkSession, tokenizer_file)
     turn = pa.struct({"role": pa.string(), "text": pa.string()})
     kind = pa.struct({"turns": pa.list_(turn), "learnt": pa.list_(pa.string()), "chars": pa.int64()})
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = None
         for batch in batches:
-            encoder = encoder or Encoder(definition.value)
+            encoder = encoder_of(tokenizer)
             (ids, bounds), (mask, _) = from_lists(batch["input_ids"]), from_lists(batch["loss_mask"])
             read = pa.array((_decode(ids[a:b], mask[a:b], encoder, template) for a, b in pairwise(bounds)), kind)
             yield batch.select(_PART).append_column("read", read)
@@ -170,12 +169,11 @@ def _in_parts(turns: DataFrame, part_bytes: int) -> Iterator[DataFrame]:
 
 
 def _format(turns: DataFrame, tokenizer_file: str, template: Template) -> DataFrame:
-    definition = load_tokenizer(turns.sparkSession, tokenizer_file)
+    tokenizer = load_tokenizer(turns.sparkSession, tokenizer_file)
 
     def assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = None
         for batch in text_slices(batches):
-            encoder = encoder or Encoder(definition.value, special_strings_as_text=True)
+            encoder = encoder_of(tokenizer, special_strings_as_text=True)
             ids, mask = _assemble(batch["segments"], encoder)
             yield batch.drop_columns("segments").append_column("input_ids", ids).append_column("loss_mask", mask)
 

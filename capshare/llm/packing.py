@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from capshare.llm.arrays import count_up, from_bytes, text_slices, to_bytes, to_lists
 from capshare.llm.tables import read_documents
-from capshare.llm.tokenizer import BYTE_BPE, Encoder, load_tokenizer
+from capshare.llm.tokenizer import BYTE_BPE, encoder_of, load_tokenizer
 from capshare.session import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -72,16 +72,15 @@ def pack_documents(
     text is empty, so it gives the end id alone. Rows with null or repeated ids are each packed, other columns are
     ignored, and an empty table gives an empty result. Pieces of equal length are taken in a seeded random order.
     """
-    definition = load_tokenizer(docs.sparkSession, tokenizer_file)
-    narrow = np.min_scalar_type(max(Encoder(definition.value).size - 1, end_id))
+    tokenizer = load_tokenizer(docs.sparkSession, tokenizer_file)
+    narrow = np.min_scalar_type(max(encoder_of(tokenizer).size - 1, end_id))
     # A row costs something however short its text is.
     size = docs.agg(F.sum(F.zeroifnull(F.octet_length("text")) + 64)).first()[0] or 1
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, met = None, Counter()
+        met = Counter()
         for batch in text_slices(batches):
-            encoder = encoder or Encoder(definition.value)
-            ids, bounds = encoder.encode(batch["text"])
+            ids, bounds = encoder_of(tokenizer).encode(batch["text"])
             ids, bounds = np.insert(ids.astype(narrow), bounds[1:], end_id), bounds + np.arange(len(bounds))
             yield _pieces(batch["doc_id"], ids, bounds, length, met)
 

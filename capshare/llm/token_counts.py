@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from capshare.llm.arrays import byte_lengths, text_slices, to_lists
 from capshare.llm.tables import read_documents
 from capshare.llm.term_join import HEAD_TERMS, sum_term_values
-from capshare.llm.tokenizer import WORD_BPE, Encoder, load_tokenizer, split_into_pre_tokens
+from capshare.llm.tokenizer import WORD_BPE, encoder_of, load_tokenizer, split_into_pre_tokens
 from capshare.session import ship_with_tasks
 from capshare.sources.scratch import materialize
 
@@ -36,12 +36,11 @@ def count_tokens(docs: DataFrame, tokenizer_file: str, head_terms: int = HEAD_TE
 
 def pre_token_sizes(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     """A stored table of each pre-token (``term``), its ``frequency``, and its bytes and pieces (``values``)."""
-    definition = load_tokenizer(docs.sparkSession, tokenizer_file)
+    tokenizer = load_tokenizer(docs.sparkSession, tokenizer_file)
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = None
         for batch in batches:
-            encoder = encoder or Encoder(definition.value)
+            encoder = encoder_of(tokenizer)
             sizes = np.stack([byte_lengths(batch["term"]), np.diff(encoder.encode_each(batch["term"])[1])], axis=1)
             yield batch.append_column("values", to_lists(sizes.ravel(), 2 * np.arange(len(batch) + 1)))
 

@@ -27,14 +27,14 @@ ship_with_tasks(__name__)
 BYTE_BPE, WORD_BPE = "byte_bpe_50k.json", "word_bpe_49k.json"
 
 # An encoder remembers the ids of pre-tokens until those take up this many bytes.
-REMEMBERED_BYTES = 4 << 20
+REMEMBERED_BYTES = 8 << 20
 # A call costs more than a pre-token, so many go in one, divided by a token that no pre-token holds: it would be cut.
 _PRE_TOKENS_PER_CALL, _SEPARATOR = 256, "~ ^"
 _PUNCTUATION = b"!\"#$%&'()*+,-./:;=?@"
 _PROBE = "It's one,  two.\nThree!\n\n  \"Four\" (5x)\tcafé: né \n日本 語 a-b c/d e=f@g; h?\r\nEnd. "
 
 
-def load_tokenizer(spark: SparkSession, file: str) -> Broadcast[str]:
+def load_tokenizer(spark: SparkSession, file: str) -> Broadcast[tuple[str, dict]]:
     """Send a tokenizer's definition to the executors. A relative path is taken from ``TOKENIZER_DIR``, if that is set.
 
     Raises ``ValueError`` for a tokenizer whose pieces span words, as one without a pre-tokenizer does.
@@ -44,7 +44,15 @@ def load_tokenizer(spark: SparkSession, file: str) -> Broadcast[str]:
     probe = _PROBE + " ".join(token.content for token in plain.get_added_tokens_decoder().values())
     if Encoder(definition).encode(pa.array([probe]))[0].tolist() != plain.encode(probe, add_special_tokens=False).ids:
         raise ValueError(f"{file} does not encode words independently of each other")
-    return spark.sparkContext.broadcast(definition)
+    return spark.sparkContext.broadcast((definition, {}))
+
+
+def encoder_of(tokenizer: Broadcast[tuple[str, dict]], special_strings_as_text: bool = False) -> Encoder:
+    """This process's encoder. It is kept with the broadcast value, so a worker's later tasks find its words known."""
+    definition, encoders = tokenizer.value
+    if special_strings_as_text not in encoders:
+        encoders[special_strings_as_text] = Encoder(definition, special_strings_as_text)
+    return encoders[special_strings_as_text]
 
 
 def split_into_pre_tokens(texts: pa.Array) -> Terms:
@@ -68,7 +76,7 @@ def split_into_pre_tokens(texts: pa.Array) -> Terms:
 
 
 class Encoder:
-    """One task's tokenizer. It adds no special tokens, and neither truncates nor pads."""
+    """One worker's tokenizer. It adds no special tokens, and neither truncates nor pads."""
 
     def __init__(self, definition: str, special_strings_as_text: bool = False) -> None:
         # Spark has given this task one core.
@@ -85,7 +93,9 @@ class Encoder:
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of each text, as a ragged array. Only pre-tokens not met before go to the library."""
         terms = split_into_pre_tokens(texts)
-        places = pc.index_in(terms.vocabulary, self._known).fill_null(-1).to_numpy().copy()
+        # The known terms are looked up among these, because these are fewer and so make the smaller hash table.
+        codes, places = pc.index_in(self._known, terms.vocabulary), np.full(len(terms.vocabulary), -1)
+        places[codes.drop_null().to_numpy()] = np.flatnonzero(codes.is_valid())
         new = terms.vocabulary.filter(places < 0)
         places[places < 0] = len(self._known) + np.arange(len(new))
         ids = pa.concat_arrays([self._known_ids, to_lists(*self.encode_each(new))])

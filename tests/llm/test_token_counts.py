@@ -13,7 +13,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer, models
 
 from capshare.llm.token_counts import count_tokens
-from capshare.llm.tokenizer import BYTE_BPE, WORD_BPE, Encoder, load_tokenizer
+from capshare.llm.tokenizer import BYTE_BPE, WORD_BPE, Encoder, encoder_of, load_tokenizer
 from tests.llm.corpus import ODD_TEXTS, frame, prose, tokenizer
 from tests.support import assert_same_rows
 
@@ -43,6 +43,14 @@ def test_counts_match_the_library_on_odd_long_and_repeated_rows(spark, head_term
     assert_same_rows(count_tokens(frame(spark, rows), WORD_BPE, head_terms), expected)
 
 
+def test_a_kept_encoder_gives_the_same_ids_once_its_memory_is_full(spark, monkeypatch):
+    monkeypatch.setattr("capshare.llm.tokenizer.REMEMBERED_BYTES", 5_000)
+    loaded, draw = load_tokenizer(spark, BYTE_BPE), random.Random(1)
+    assert encoder_of(loaded) is encoder_of(loaded) is not encoder_of(loaded, special_strings_as_text=True)
+    for text in (prose(draw, 150) for _ in range(10)):
+        assert encoder_of(loaded).encode(pa.array([text]))[0].tolist() == both_ways(BYTE_BPE)[0].encode(text).ids
+
+
 def test_an_empty_table_has_no_counts(spark):
     assert count_tokens(frame(spark, []), WORD_BPE).isEmpty()
 
