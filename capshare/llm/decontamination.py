@@ -20,7 +20,18 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from capshare.llm.arrays import from_lists, text_slices, to_lists
+from capshare.llm.arrays import (
+    count_up,
+    from_bytes,
+    from_lists,
+    list_bounds,
+    owners,
+    prefix_sums,
+    slices_by_size,
+    text_slices,
+    to_bytes,
+    to_lists,
+)
 from capshare.llm.tables import read_corpus, read_documents
 from capshare.llm.terms import hash_ngrams, hash_terms, split_into_words
 from capshare.operators.joins import attach, broadcast_if_small, without_keys
@@ -33,8 +44,10 @@ SEED_WORDS = 3
 MATCH, MISMATCH, GAP = 2, 1, 1
 
 _WORD_CHARACTERS = r"\pL\pN"
-# A trigram that more items share than this is part of their template. An item keeps its best few seeds regardless.
-_MOST_ITEMS_PER_SEED, _FEWEST_SEEDS = 32, 3
+# An item keeps its best few seeds, however common they are.
+_FEWEST_SEEDS = 3
+# A trigram's seeds and a document's windows are worked through in groups of about these sizes.
+_SEEDS_PER_LOT, _WINDOWS_PER_ROW = 32, 4096
 # A sieve has this many bits for each of its hashes, up to a size of 32 MB.
 _SIEVE_BITS_PER_HASH, _MOST_SIEVE_BITS = 4096, 1 << 28
 
@@ -110,7 +123,7 @@ def smith_waterman(item: np.ndarray, passage: np.ndarray) -> tuple[int, int, int
 
 
 _ITEM = "item long, words array<long>, grams array<long>"
-_PASSAGE = "doc_id long, item long, start long, passage array<long>"
+_PASSAGE = "doc_id long, item long, start long, passage binary"
 _ALIGNMENT = "doc_id long, item long, item_words long, score long, start_word long, end_word long"
 
 
@@ -169,19 +182,17 @@ def _rare_seeds(texts: DataFrame, items: DataFrame, criteria: Criteria) -> DataF
     )
     rarity = F.sum(math.log(total + 1) - F.log1p(F.zeroifnull("frequency")))
     grams = parts.join(counts, "word", "left").groupBy("item", "item_words", "place", "hash")
-    sharing = items.selectExpr("item", places).groupBy("hash").agg(F.count_distinct("item").alias("sharers"))
-    ranked = attach(grams.agg(rarity.alias("rarity")), sharing, ["hash"]).selectExpr(
+    ranked = grams.agg(rarity.alias("rarity")).selectExpr(
         "*",
-        f"rarity >= {-math.log(criteria.seed_chance)} AND sharers <= {_MOST_ITEMS_PER_SEED} AS rare",
-        f"row_number() OVER (PARTITION BY item ORDER BY greatest(sharers, {_MOST_ITEMS_PER_SEED}),"
-        " round(rarity, 6) DESC, place) AS rank",
+        f"rarity >= {-math.log(criteria.seed_chance)} AS rare",
+        "row_number() OVER (PARTITION BY item ORDER BY round(rarity, 6) DESC, place) AS rank",
     )
     chosen = ranked.where(f"rare OR rank <= {_FEWEST_SEEDS} AND item_words >= {criteria.fewest_words}")
     return chosen.select("hash", "item", "place", "item_words")
 
 
 def _seeded_windows(texts: DataFrame, seeds: DataFrame) -> DataFrame:
-    """Per document with seeds, the ``windows`` of words in which a copy of an item could lie."""
+    """Per document with seeds, the ``windows`` of words in which a copy of an item could lie, in one or more rows."""
     sieve = _sieve(seeds)
 
     def find_seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -193,36 +204,47 @@ def _seeded_windows(texts: DataFrame, seeds: DataFrame) -> DataFrame:
             hits = {"doc_id": batch["doc_id"].take(doc), "word": places - bounds[doc], "hash": grams[places]}
             yield pa.record_batch(hits).filter(places + SEED_WORDS <= bounds[doc + 1])
 
-    hits = texts.mapInArrow(find_seeds, "doc_id long, word long, hash long").join(seeds, "hash")
+    hits = _with_seeds(texts.mapInArrow(find_seeds, "doc_id long, word long, hash long"), seeds)
     # Seeds that put the item's start in the same stretch, as long as the item, share a window with room on both sides.
     stretches = hits.selectExpr("doc_id", "item", "item_words", "floor((word - place) / item_words) AS stretch")
     window = "struct(item, greatest(stretch - 1, 0) * item_words AS start, (stretch + 3) * item_words AS end)"
-    return stretches.groupBy("doc_id").agg(F.expr(f"sort_array(collect_set({window})) AS windows"))
+    part = F.expr(f"rank() OVER (PARTITION BY doc_id ORDER BY item) DIV {_WINDOWS_PER_ROW}")
+    parts = stretches.distinct().withColumn("part", part).groupBy("doc_id", "part")
+    return parts.agg(F.expr(f"sort_array(collect_list({window})) AS windows")).drop("part")
+
+
+def _with_seeds(hits: DataFrame, seeds: DataFrame) -> DataFrame:
+    """Each hit with every seed of its ``hash``. The join is salted, so a widely shared trigram goes to many tasks."""
+    lots = seeds.groupBy("hash").agg(F.expr(f"ceil(count(*) / {_SEEDS_PER_LOT}) AS lots"))
+    dealt = attach(seeds, lots, ["hash"], "inner").withColumn("lot", F.expr("pmod(xxhash64(item, place), lots)"))
+    repeated = attach(hits, lots, ["hash"], "inner").withColumn("lot", F.expr("explode(sequence(0L, lots - 1))"))
+    return attach(repeated.drop("lots"), materialize(dealt.drop("lots")), ["hash", "lot"], "inner")
 
 
 def _cut_passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The words in each window. Overlapping windows of an item are merged."""
     for batch in text_slices(batches):
         words, bounds = _word_hashes(batch["text"])
-        for row, windows in enumerate(batch["windows"].to_pylist()):
-            merged = windows[:1]
-            for window in windows[1:]:
-                if window["item"] == merged[-1]["item"] and window["start"] <= merged[-1]["end"]:
-                    merged[-1]["end"] = window["end"]
-                else:
-                    merged.append(window)
-            own = words[bounds[row] : bounds[row + 1]].view(np.int64)
+        doc = owners(list_bounds(batch["windows"]))
+        item, start, end = (field.to_numpy() for field in batch["windows"].flatten().flatten())
+        apart = (doc[1:] != doc[:-1]) | (item[1:] != item[:-1]) | (start[1:] > end[:-1])
+        first, last = np.append(True, apart), np.append(apart, True)
+        doc, item, start, end = doc[first], item[first], start[first], end[last]
+        sizes = np.maximum(np.minimum(end, np.diff(bounds)[doc]) - start, 0)
+        for rows in slices_by_size(sizes * words.itemsize):
+            window, place = count_up(sizes[rows])
+            passages = words[(bounds[doc[rows]] + start[rows])[window] + place]
             yield pa.record_batch({
-                "doc_id": pa.repeat(batch["doc_id"][row], len(merged)),
-                "item": [window["item"] for window in merged],
-                "start": [window["start"] for window in merged],
-                "passage": pa.array([own[window["start"] : window["end"]] for window in merged], pa.list_(pa.int64())),
+                "doc_id": batch["doc_id"].take(doc[rows]),
+                "item": item[rows],
+                "start": start[rows],
+                "passage": to_bytes(passages, prefix_sums(sizes[rows])),
             })
 
 
 def _align_passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        (items, item_bounds), (passages, bounds) = from_lists(batch["words"]), from_lists(batch["passage"])
+        (items, item_bounds), (passages, bounds) = from_lists(batch["words"]), from_bytes(batch["passage"], np.int64)
         aligned = map(smith_waterman, np.split(items, item_bounds[1:-1]), np.split(passages, bounds[1:-1]))
         score, start, end = np.array(list(aligned)).T
         yield pa.record_batch({

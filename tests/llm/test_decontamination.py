@@ -9,6 +9,7 @@ import numpy as np
 from hypothesis import given
 from hypothesis import strategies as st
 
+from capshare.llm import decontamination
 from capshare.llm.decontamination import find_contamination, smith_waterman
 from tests.llm.corpus import ODD_TEXTS, edited, frame, prose
 from tests.support import as_tuples, assert_same_rows
@@ -26,6 +27,20 @@ def plain_score(item: list, passage: list) -> int:
     return best
 
 
+def plain_copies(docs: list[tuple], items: list[tuple]) -> list[tuple]:
+    """The ids and score of each copy, from aligning every document with every item."""
+    return [
+        (key, item_id, score)
+        for key, text in docs
+        for item_id, item in items
+        if (score := plain_score(item.split(), text.split())) >= 2 * max(8, min(len(item.split()) / 2, 13))
+    ]
+
+
+def found_copies(spark, docs: list[tuple], items: list[tuple]) -> list[tuple]:
+    return [row[:3] for row in as_tuples(find_contamination(frame(spark, docs), frame(spark, items, ITEMS)))]
+
+
 @given(st.lists(st.integers(0, 3), max_size=12), st.lists(st.integers(0, 3), max_size=25))
 def test_alignment_matches_the_full_table(item, passage):
     score, start, end = smith_waterman(np.array(item), np.array(passage))
@@ -64,5 +79,20 @@ def test_an_item_that_most_documents_hold_is_still_found(spark):
     assert_same_rows(found.select("doc_id"), [(key,) for key in range(10, 100)])
 
 
+def test_a_passage_that_many_items_share_is_found_for_each(spark, monkeypatch):
+    draw = random.Random(2)
+    passage = prose(draw, 40)
+    items = [(key, f"{passage} {prose(draw, 10)}") for key in range(40)]
+    planted = [passage, edited(draw, passage, 5), items[7][1], " ".join(passage.split()[:6]), ""]
+    docs = [(key, f"{prose(draw, 30)} {text} {prose(draw, 30)}") for key, text in enumerate(planted)]
+
+    expected = plain_copies(docs, items)
+    assert len(expected) == 3 * 40
+    docs.append((99, "filler " * 50_000))
+    assert_same_rows(found_copies(spark, docs, items), expected)
+    monkeypatch.setattr(decontamination, "_WINDOWS_PER_ROW", 7)
+    assert_same_rows(found_copies(spark, docs, items), expected)
+
+
 def test_an_empty_benchmark_matches_nothing(spark):
     assert find_contamination(frame(spark, enumerate(ODD_TEXTS)), frame(spark, [], ITEMS)).isEmpty()
