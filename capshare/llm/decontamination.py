@@ -1,11 +1,13 @@
 """Finding benchmark items in training documents, even where they were edited or paraphrased.
 
-Texts are compared as sequences of words, without case or punctuation. An item's *seeds* are its word trigrams that
-hardly ever occur by chance. A document that holds a seed has the passage around it aligned with that item by the
-Smith-Waterman algorithm, which tolerates changed, added and missing words.
-
-How rare a trigram is follows from the corpus frequencies of its words, not from its own. Otherwise the very items that
-have leaked most widely would be the ones to lose their seeds.
+Texts are compared as sequences of words, without case or punctuation. An item's *seeds* are all of its word trigrams,
+however common they are and however many items share them. A document that holds a seed has the passage around it
+aligned with that item by the Smith-Waterman algorithm, which tolerates changed, added and missing words. So a copy has
+to keep three consecutive words of the item.
+
+An item of very few words may occur by chance, so its seeds are only its rare trigrams. How rare a trigram is follows
+from the corpus frequencies of its words, not from its own. Otherwise the very items that have leaked most widely would
+be the ones to lose their seeds.
 """
 
 from __future__ import annotations
@@ -28,6 +30,7 @@ from capshare.llm.arrays import (
     owners,
     prefix_sums,
     slices_by_size,
+    take_lists,
     text_slices,
     to_bytes,
     to_lists,
@@ -44,10 +47,10 @@ SEED_WORDS = 3
 MATCH, MISMATCH, GAP = 2, 1, 1
 
 _WORD_CHARACTERS = r"\pL\pN"
-# An item keeps its best few seeds, however common they are.
-_FEWEST_SEEDS = 3
 # A trigram's seeds and a document's windows are worked through in groups of about these sizes.
 _SEEDS_PER_LOT, _WINDOWS_PER_ROW = 32, 4096
+# Passages are aligned side by side in slices of about this many words, which fit the processor's cache.
+_ALIGNED_WORDS = 1 << 14
 # A sieve has this many bits for each of its hashes, up to a size of 32 MB.
 _SIEVE_BITS_PER_HASH, _MOST_SIEVE_BITS = 4096, 1 << 28
 
@@ -78,7 +81,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, criteria: Criteria
     items = listed.select("item", "text").distinct().mapInArrow(_hash_items, _ITEM)
     items = materialize(items.where(f"size(words) >= {SEED_WORDS}"))
 
-    windows = materialize(_seeded_windows(texts, materialize(_rare_seeds(texts, items, criteria))))
+    windows = materialize(_seeded_windows(texts, materialize(_seeds(texts, items, criteria))))
     passages = attach(texts, broadcast_if_small(windows), ["doc_id"], "inner").mapInArrow(_cut_passages, _PASSAGE)
     # The shuffle spreads a document's many passages, and keeps a task from needing two Python workers at once.
     pairs = passages.join(items.select("item", "words"), "item").repartition("doc_id", "item", "start")
@@ -104,27 +107,53 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def smith_waterman(item: np.ndarray, passage: np.ndarray) -> tuple[int, int, int]:
-    """The score of the best local alignment, and where in the passage it starts and ends.
+    """The score of the best local alignment, and where in the passage it starts and ends."""
+    score, start, end = align_pairs(item, np.array([0, len(item)]), passage, np.array([0, len(passage)]))
+    return score.item(), start.item(), end.item()
+
+
+def align_pairs(items: np.ndarray, item_bounds: np.ndarray, passages: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """``smith_waterman`` for each pair of lists of two ragged arrays, as rows of scores, starts and ends."""
+    longest_first = np.argsort(-np.diff(item_bounds))
+    aligned = np.empty((3, len(longest_first)), np.int64)
+    for rows in slices_by_size(np.diff(bounds)[longest_first] + 1, _ALIGNED_WORDS):
+        pairs = longest_first[rows]
+        aligned[:, pairs] = _align_slice(*take_lists(items, item_bounds, pairs), *take_lists(passages, bounds, pairs))
+    return aligned
+
+
+def _align_slice(items: np.ndarray, item_bounds: np.ndarray, passages: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """The pairs' tables lie side by side, those of the longest items first.
 
-    One row of the table is kept. A cell holds its score in the high bits and its alignment's start in the low ones.
+    One row of the tables is kept. A cell holds its score in the high bits and its alignment's start in the low ones.
     """
     unit = 1 << 32
-    fresh = np.arange(len(passage) + 1)
-    slope, row, best = fresh * GAP * unit, fresh, fresh
-    for word in item:
-        paired = row[:-1] + np.where(passage == word, MATCH * unit, -MISMATCH * unit)
-        row = np.maximum(fresh, row - GAP * unit)
+    lengths, widths = np.diff(item_bounds), np.diff(bounds) + 1
+    edges, (pair, fresh) = prefix_sums(widths), count_up(widths)
+    words = np.insert(passages, bounds[:-1], 0)
+    # The way from one table into the next costs more than any alignment scores.
+    slope = (GAP * fresh + (MATCH + GAP) * edges[pair]) * unit
+    row, best = fresh, fresh.copy()
+    for place in range(lengths[0]):
+        unfinished = np.count_nonzero(lengths > place)
+        cells = edges[unfinished]
+        same = words[:cells] == np.repeat(items[item_bounds[:unfinished] + place], widths[:unfinished])
+        paired = row[: cells - 1] + (same[1:] * ((MATCH + MISMATCH) * unit) - MISMATCH * unit)
+        row = np.maximum(fresh[:cells], row[:cells] - GAP * unit)
         np.maximum(row[1:], paired, out=row[1:])
+        row[edges[:unfinished]] = 0
         # Gaps along the row: each cell is at least any to its left, less the cost of the way.
-        row = np.maximum.accumulate(row + slope) - slope
-        best = np.maximum(best, row)
-    end = int(np.argmax(best >> 32))
-    return *divmod(int(best[end]), unit), end
+        row = np.maximum.accumulate(row + slope[:cells]) - slope[:cells]
+        np.maximum(best[:cells], row, out=best[:cells])
+    score = np.maximum.reduceat(best >> 32, edges[:-1])
+    end = np.minimum.reduceat(np.where(best >> 32 == score[pair], fresh, unit), edges[:-1])
+    return np.array([score, best[edges[:-1] + end] % unit, end])
 
 
 _ITEM = "item long, words array<long>, grams array<long>"
 _PASSAGE = "doc_id long, item long, start long, passage binary"
 _ALIGNMENT = "doc_id long, item long, item_words long, score long, start_word long, end_word long"
+_GRAMS = f"posexplode(slice(grams, 1, size(words) - {SEED_WORDS - 1})) AS (place, hash)"
 
 
 def _word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -158,8 +187,15 @@ def _sift(sieve: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     return places[cells[places] >> (hashes[places] & 7) & 1 == 1]
 
 
-def _rare_seeds(texts: DataFrame, items: DataFrame, criteria: Criteria) -> DataFrame:
+def _seeds(texts: DataFrame, items: DataFrame, criteria: Criteria) -> DataFrame:
     """Each seed's ``hash``, with its ``item``, its ``place`` there and the number of ``item_words``."""
+    is_short = F.size("words") < criteria.fewest_words
+    seeds, short = items.where(~is_short).selectExpr("item", "size(words) AS item_words", _GRAMS), items.where(is_short)
+    return seeds if short.isEmpty() else seeds.unionByName(_rare_seeds(texts, short, criteria))
+
+
+def _rare_seeds(texts: DataFrame, items: DataFrame, criteria: Criteria) -> DataFrame:
+    """The seeds that hardly ever occur by chance."""
     sieve = _sieve(items.selectExpr("explode(words) AS hash"))
 
     def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -176,18 +212,12 @@ def _rare_seeds(texts: DataFrame, items: DataFrame, criteria: Criteria) -> DataF
     counts = materialize(counts.groupBy("word").agg(F.sum("frequency").alias("frequency")))
     total = counts.agg(F.sum("frequency")).first()[0] or 0
 
-    places = f"posexplode(slice(grams, 1, size(words) - {SEED_WORDS - 1})) AS (place, hash)"
-    parts = items.selectExpr("item", "words", places).selectExpr(
+    parts = items.selectExpr("item", "words", _GRAMS).selectExpr(
         "item", "size(words) AS item_words", "place", "hash", f"explode(slice(words, place + 1, {SEED_WORDS})) AS word"
     )
     rarity = F.sum(math.log(total + 1) - F.log1p(F.zeroifnull("frequency")))
     grams = parts.join(counts, "word", "left").groupBy("item", "item_words", "place", "hash")
-    ranked = grams.agg(rarity.alias("rarity")).selectExpr(
-        "*",
-        f"rarity >= {-math.log(criteria.seed_chance)} AS rare",
-        "row_number() OVER (PARTITION BY item ORDER BY round(rarity, 6) DESC, place) AS rank",
-    )
-    chosen = ranked.where(f"rare OR rank <= {_FEWEST_SEEDS} AND item_words >= {criteria.fewest_words}")
+    chosen = grams.agg(rarity.alias("rarity")).where(F.col("rarity") >= -math.log(criteria.seed_chance))
     return chosen.select("hash", "item", "place", "item_words")
 
 
@@ -244,9 +274,8 @@ def _cut_passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 def _align_passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        (items, item_bounds), (passages, bounds) = from_lists(batch["words"]), from_bytes(batch["passage"], np.int64)
-        aligned = map(smith_waterman, np.split(items, item_bounds[1:-1]), np.split(passages, bounds[1:-1]))
-        score, start, end = np.array(list(aligned)).T
+        items, item_bounds = from_lists(batch["words"])
+        score, start, end = align_pairs(items, item_bounds, *from_bytes(batch["passage"], np.int64))
         yield pa.record_batch({
             "doc_id": batch["doc_id"],
             "item": batch["item"],

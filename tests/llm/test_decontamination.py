@@ -6,12 +6,15 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
+import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
 from capshare.llm import decontamination
-from capshare.llm.decontamination import find_contamination, smith_waterman
-from tests.llm.corpus import ODD_TEXTS, edited, frame, prose
+from capshare.llm.arrays import from_lists
+from capshare.llm.decontamination import align_pairs, find_contamination, smith_waterman
+from tests.llm.corpus import ODD_TEXTS, WORDS, edited, frame, prose
 from tests.support import as_tuples, assert_same_rows
 
 ITEMS = "item_id long, text string"
@@ -47,6 +50,13 @@ def test_alignment_matches_the_full_table(item, passage):
     assert score == plain_score(item, passage) == plain_score(item, passage[start:end])
 
 
+@given(st.lists(st.tuples(*[st.lists(st.integers(0, 3), max_size=15)] * 2), min_size=1, max_size=6))
+def test_pairs_aligned_together_do_not_affect_each_other(pairs):
+    items, passages = (from_lists(pa.array(side, pa.list_(pa.int64()))) for side in zip(*pairs))
+    for (item, passage), aligned in zip(pairs, align_pairs(*items, *passages).T, strict=True):
+        assert tuple(aligned) == smith_waterman(np.array(item), np.array(passage))
+
+
 def test_copies_are_found_and_clean_documents_left_alone(spark):
     draw = random.Random(0)
     items = list(enumerate(prose(draw, draw.randint(15, 50)) for _ in range(8)))
@@ -79,7 +89,8 @@ def test_an_item_that_most_documents_hold_is_still_found(spark):
     assert_same_rows(found.select("doc_id"), [(key,) for key in range(10, 100)])
 
 
-def test_a_passage_that_many_items_share_is_found_for_each(spark, monkeypatch):
+@pytest.mark.parametrize("other_words", [0, 50_000])
+def test_a_passage_that_many_items_share_is_found_for_each(spark, monkeypatch, other_words):
     draw = random.Random(2)
     passage = prose(draw, 40)
     items = [(key, f"{passage} {prose(draw, 10)}") for key in range(40)]
@@ -88,11 +99,35 @@ def test_a_passage_that_many_items_share_is_found_for_each(spark, monkeypatch):
 
     expected = plain_copies(docs, items)
     assert len(expected) == 3 * 40
-    docs.append((99, "filler " * 50_000))
+    docs.append((99, "filler " * other_words))
     assert_same_rows(found_copies(spark, docs, items), expected)
     monkeypatch.setattr(decontamination, "_WINDOWS_PER_ROW", 7)
     assert_same_rows(found_copies(spark, docs, items), expected)
 
 
+def test_partial_and_edited_copies_of_items_of_frequent_words_are_found(spark):
+    draw, frequent = random.Random(3), WORDS[:30]
+    items = [(key, prose(draw, 40, frequent)) for key in range(3)]
+    planted = []
+    for words in (item.split() for _, item in items):
+        planted += [words[start : start + 13] for start in range(28)]
+        for intact in range(38):
+            # Every third word is changed, so that only the trigram at one place is left.
+            changed = {*range(intact - 1, -1, -3), *range(intact + 3, 40, 3)}
+            planted.append(["changed" if place in changed else word for place, word in enumerate(words)])
+    texts = (" ".join([prose(draw, 20, frequent), *words, prose(draw, 20, frequent)]) for words in planted)
+    docs = list(enumerate([*texts, prose(draw, 500, frequent)]))
+
+    expected = plain_copies(docs, items)
+    assert len(expected) == len(planted)
+    assert_same_rows(found_copies(spark, docs, items), expected)
+
+
+def test_a_short_item_counts_only_if_it_is_whole_and_rare(spark):
+    items = [(1, "amber quartz lantern fjord"), (2, "of it is")]
+    docs = [(1, "an amber quartz lantern fjord"), (2, "an amber quartz lantern"), (3, "of it is " * 2_000)]
+    assert found_copies(spark, docs, items) == [(1, 1, 8)]
+
+
 def test_an_empty_benchmark_matches_nothing(spark):
     assert find_contamination(frame(spark, enumerate(ODD_TEXTS)), frame(spark, [], ITEMS)).isEmpty()
