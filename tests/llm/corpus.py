@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import random
 from collections.abc import Iterable, Sequence
+from functools import cache
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -50,6 +51,13 @@ def prose(draw: random.Random, words: int, choices: Sequence[str] = WORDS) -> st
     return " ".join(draw.choices(choices, k=words))
 
 
+@cache
+def long_text() -> str:
+    """Over 5 MB of prose in lines, which is more than any operator's slice."""
+    draw = random.Random(0)
+    return ".\n".join(prose(draw, 1_000) for _ in range(700))
+
+
 def edited(draw: random.Random, text: str, edits: int) -> str:
     words = text.split()
     for place in draw.sample(range(len(words)), edits):
