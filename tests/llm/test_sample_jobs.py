@@ -7,14 +7,17 @@ import zlib
 
 import numpy as np
 import pandas as pd
+import pyarrow.parquet as pq
 import pytest
 
 from capshare.cli import main
 from capshare.llm.__main__ import JOBS
 from capshare.llm.tokenizer import BYTE_BPE, WORD_BPE
 from tests.llm.corpus import tokenizer
+from tests.llm.test_fill_in_middle import plain_example, sha256
 from tests.llm.test_jaccard_join import plain_components
 from tests.llm.test_secret_scan import plain_summary
+from tests.llm.test_vector_codes import plain_codes
 from tests.llm.test_vector_index import plain_neighbours
 from tests.seasons import to_pandas
 from tests.support import as_tuples, assert_same_rows
@@ -71,6 +74,25 @@ def test_toxicity(spark, samples):
     assert rejected[0] < 0.02 and rejected[1] > 0.8
 
 
+def test_quality(spark, samples):
+    labels = pd.read_parquet(f"{samples}/sf0.1/labels.parquet").set_index("doc_id")
+    found = to_pandas(JOBS["document_quality"](spark, f"{samples}/sf0.1"), "doc_id")
+    assert (found["held_out"] == (remainders(found.index, 4) == 2)).all()
+    assert (found["predicted"] == (found["score"] >= 0.7)).all() and found["score"].between(0, 1).all()
+    accepted = found[found["held_out"]].join(labels, how="inner").groupby("quality")["predicted"].mean()
+    assert accepted[0] < 0.05 and accepted[1] > 0.98
+
+
+def test_infilling(spark, data_dir, docs):
+    expected = [(*plain_example(key, text)[:-1], sha256(text)) for key, text in docs["text"].items()]
+    assert_same_rows(JOBS["infilling_digests"](spark, data_dir), expected)
+
+
+def test_embedding_codes(spark, data_dir):
+    rows = as_tuples(pq.read_table(f"{data_dir}/embeddings.parquet", columns=["vec_id", "embedding", "label"]))
+    assert_same_rows(JOBS["embedding_codes"](spark, data_dir), plain_codes(rows))
+
+
 def test_near_duplicates(spark, samples):
     texts = pd.read_parquet(f"{samples}/sf0.001/documents.parquet").set_index("doc_id")["text"].to_dict()
     assert_same_rows(JOBS["near_duplicate_components"](spark, f"{samples}/sf0.001"), plain_components(texts, 5, 75))
