@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import uuid
+from contextlib import closing
+from urllib.parse import quote
 
 from pyspark.sql import SparkSession
 
@@ -15,8 +17,11 @@ class Location:
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def uri(self) -> str:
-        """The full address, with the file system's scheme, as other processes and libraries need it."""
-        return self._files.makeQualified(self._path).toUri().toASCIIString()
+        """The full address as other processes and libraries need it: with its scheme, and past any mount table."""
+        there, missing = self._files.makeQualified(self._path), []
+        while not (there.isRoot() or self._files.exists(there)):
+            there, missing = there.getParent(), [there.getName(), *missing]
+        return "/".join([self._files.resolvePath(there).toUri().toASCIIString().rstrip("/"), *map(quote, missing)])
 
     def exists(self) -> bool:
         return self._files.exists(self._path)
@@ -31,6 +36,15 @@ class Location:
         """Create an empty file, and fail if it is already there."""
         self._files.create(self._path, False).close()
 
+    def write_text(self, text: str) -> None:
+        """Create a small file, and fail if it is already there."""
+        with closing(self._files.create(self._path, False)) as stream:
+            stream.write(text.encode())
+
+    def read_text(self) -> str:
+        with closing(self._files.open(self._path)) as stream:
+            return stream.readAllBytes().decode()
+
 
 class OwnFolder(Location):
     """A folder that this object creates, and may therefore remove. A path that is already in use is refused."""
@@ -44,6 +58,11 @@ class OwnFolder(Location):
     def remove(self) -> None:
         self._files.delete(self._path, True)
 
+    def remove_entry(self, name: str) -> bool:
+        """Remove something that was written into this folder, and the folder too if it is then empty. True if so."""
+        self._files.delete(self._path.suffix(f"/{name}"), True)
+        return not self.names() and self._files.delete(self._path, False)
+
 
 class TemporaryFolder(OwnFolder):
     """A new folder that is removed when the application ends if not before."""

@@ -6,7 +6,7 @@ import csv
 import math
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
-from contextlib import AbstractContextManager, contextmanager
+from contextlib import AbstractContextManager, contextmanager, suppress
 from datetime import datetime, timedelta
 from pathlib import Path
 
@@ -14,7 +14,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from capshare.definitions import definition
 from capshare.sources.files import Location
@@ -139,6 +139,21 @@ def final_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+@contextmanager
+def shuffled_bytes(spark: SparkSession) -> Iterator[list[int]]:
+    """The sizes of the shuffle files that a block writes, as far as they have not been cleaned up when it ends."""
+    folders = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirsString()
+
+    def files() -> set[Path]:
+        return {file for folder in folders for file in Path(folder).glob("*/shuffle_*.data")}
+
+    earlier, sizes = files(), []
+    yield sizes
+    for file in files() - earlier:
+        with suppress(FileNotFoundError):
+            sizes.append(file.stat().st_size)
+
+
 def stop_before_commit() -> AbstractContextManager:
     """Expect the block to stop when it has written a commit's tables but not yet its marker."""
     return _stop_at_commit(marked=False)
