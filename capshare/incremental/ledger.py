@@ -40,7 +40,8 @@ CELLS = StoredTable("cells", "year int, team string, position string, booked dou
 
 def ledger_store(spark: SparkSession, path: str, rules: Rules = STANDARD) -> TableStore:
     """The players' ``shares`` and their totals by ``teams`` and by ``cells``."""
-    return TableStore(spark, path, StoredTable("shares", _SHARES, split_keys(rules)), TEAMS, CELLS, rules=rules)
+    shares = StoredTable("shares", _SHARES, split_keys(rules), found_by="otc_id")
+    return TableStore(spark, path, shares, TEAMS, CELLS, rules=rules)
 
 
 def stored_ledger(store: TableStore, rules: Rules = STANDARD) -> DataFrame:

@@ -1,48 +1,45 @@
 """A few Parquet tables that change together, one commit at a time.
 
-Spark cannot update Parquet in place, and a table that is being overwritten is unreadable for a while. So a commit
-writes only the rows that changed, into new folders, and counts once a marker file says that it is complete::
+Spark cannot update Parquet in place, and a table that is being overwritten is unreadable for a while. So a table is
+partitioned into buckets by a hash of its key. A merge joins its changes to just the buckets that they touch, and writes
+those anew, into new folders. It counts once a marker file says that it is complete::
 
-    <store>/<table>/commit=7/    the rows of commit 7
-    <store>/_log/7.changes       written last
+    <store>/<table>/commit=7/bucket=3/    all rows of bucket 3, as commit 7 left them
+    <store>/_log/7.json                   which commit has the current folder of each bucket
+    <store>/_log/7.complete               written last
 
-Nothing is ever overwritten, and a stop at any point leaves the last complete state. There must be one writer at a
-time. A commit's rows are sorted across its files, and a merge pushes its batch's keys into the scan, so Parquet's
-statistics let it skip the files, row groups and pages that the batch does not touch.
-
-A writer that runs for long, as a stream does, removes those of its own commits that have long been superseded. What
-earlier runs wrote is left alone.
+Reading is a plain scan of the current folders. Nothing is ever overwritten, and a stop at any point leaves the last
+complete state. There must be one writer at a time. A writer removes the folders that it made itself some commits after
+they were replaced; what earlier runs wrote is left alone.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+import json
+from collections import deque
+from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from capshare.operators.joins import attach
+from capshare.operators.joins import BROADCAST_BYTES, attach, row_bytes
 from capshare.rules import Rules
 from capshare.sources.files import Location, OwnFolder
 from capshare.sources.tables import InputError
 
-# Once a reader would have to open this many commits, the latest and smallest are digested into one.
-LIVE_COMMITS = 32
-# A superseded commit stays for this many more commits, so that those who are reading it can finish.
-RETAINED_COMMITS = 256
-# A batch with up to this many different values names each to the scan, and a larger one gives their range.
-NAMED_VALUES = 1_000
-ROW_GROUP_BYTES = 16 << 20
+# A replaced folder stays for this many more commits, so that those who are reading it can finish.
+RETAINED_COMMITS = 8
 
 
 @dataclass(frozen=True)
 class StoredTable:
     """A table's name and DDL schema. A commit replaces all rows of each key it holds; without keys, it appends.
 
-    Rows are kept in the order of the column ``found_by``, which is the first key unless it is given.
+    Rows go into buckets by the column ``found_by``, or else by all keys. A table with neither has no buckets.
     """
 
     name: str
@@ -51,144 +48,136 @@ class StoredTable:
     found_by: str | None = None
 
     @property
-    def order(self) -> str | None:
-        return self.found_by or next(iter(self.keys), None)
+    def bucketed_by(self) -> Sequence[str]:
+        return [self.found_by] if self.found_by else self.keys
+
+    @cached_property
+    def typed_columns(self) -> dict[str, str]:
+        """Each column cast to its declared type, on which its hash depends."""
+        return {it.name: f"CAST({it.name} AS {it.dataType.simpleString()})" for it in StructType.fromDDL(self.schema)}
+
+    def bucket(self, buckets: int) -> Column:
+        return F.expr(f"pmod(xxhash64({', '.join(map(self.typed_columns.get, self.bucketed_by))}), {buckets})")
 
 
 class TableStore:
     """The tables kept in the folder ``path``. An instance sees the commits made before it was opened, and its own.
 
+    The first commit fixes the number of ``buckets``, by default at the session's ``spark.sql.shuffle.partitions``.
     Tables that depend on ``rules`` can only be reopened with the same ones; others would leave a mixture of the two.
     """
 
-    def __init__(self, spark: SparkSession, path: str, *tables: StoredTable, rules: Rules | None = None) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        *tables: StoredTable,
+        rules: Rules | None = None,
+        buckets: int | None = None,
+    ) -> None:
         self.spark, self.path = spark, path
         self.tables = {table.name: table for table in tables}
         markers = [name.partition(".") for name in Location(spark, f"{path}/_log").names()]
-        self._log = sorted((int(number), kind) for number, _, kind in markers if number.isdigit())
-        self._made: dict[int, list[OwnFolder]] = {}
+        self._log = [(int(number), kind) for number, _, kind in markers if number.isdigit()]
+        self._made: dict[str, OwnFolder] = {}
+        self._replaced: deque[list[str]] = deque()
         if rules is not None:
             self._hold_to(rules, recorded=[fingerprint for name, _, fingerprint in markers if name == "rules"])
 
+        self.buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+        self._versions: dict[str, dict[int, int]] = {name: {} for name in self.tables}
+        if not self.is_empty():
+            state = json.loads(self._log_file(f"{max(self._commits())}.json").read_text())
+            self.buckets = state["buckets"]
+            self._versions |= {name: dict(pairs) for name, pairs in state["versions"].items()}
+
     def is_empty(self) -> bool:
-        return not self._live_commits()
+        return not self._commits()
 
     def has_batch(self, batch_id: int) -> bool:
         """Whether a stream's batch was committed."""
         return any(kind == f"batch-{batch_id}" for _, kind in self._log)
 
     def read(self, name: str, matching: DataFrame | None = None) -> DataFrame:
-        """A table as of the last complete commit, or just its rows whose keys occur in ``matching``.
+        """A table as of the last complete commit, or, if it has buckets, just its rows whose keys are in ``matching``.
 
-        A table without keys is matched on all columns of ``matching``. Matching first lets Spark broadcast a small
-        batch instead of shuffling the table. Later commits do not change what the returned DataFrame holds, and it
-        stays readable for ``RETAINED_COMMITS`` of them.
+        A table without keys is matched on all columns of ``matching``. Only the buckets of those keys are read, and
+        they are not shuffled unless the keys measure more than can be broadcast. Later commits do not change what the
+        returned DataFrame holds, and it stays readable for ``RETAINED_COMMITS`` of them.
         """
-        return self._resolve(self.tables[name], self._live_commits(), matching)
+        table = self.tables[name]
+        if matching is not None:
+            return self._join_touched(table, matching.select(*(table.keys or matching.columns)), "semi")
+        if table.bucketed_by:
+            return self._scan(table, self._folders(name, self._versions[name]))
+        return self._scan(table, [f"{self.path}/{name}/commit={number}" for number in self._commits()])
 
     @contextmanager
     def commit(self, batch_id: int | None = None) -> Iterator[Commit]:
         """Write every table inside the block. The changes appear together when it ends, or not at all."""
-        if len(self._live_commits()) >= LIVE_COMMITS:
-            self._digest()
-            self._expire()
-        with self._commit_as("changes" if batch_id is None else f"batch-{batch_id}") as commit:
-            yield commit
+        commit = Commit(self, 1 + max((number for number, _ in self._log), default=0))
+        self._mark(commit.number, "started")
+        yield commit
+        if unwritten := self.tables.keys() - commit.written.keys():
+            raise RuntimeError(f"the commit did not write {', '.join(sorted(unwritten))}")
+        versions = {name: held | commit.written.get(name, {}) for name, held in self._versions.items()}
+        state = {"buckets": self.buckets, "versions": {name: list(held.items()) for name, held in versions.items()}}
+        self._log_file(f"{commit.number}.json").write_text(json.dumps(state))
+        self._mark(commit.number, "complete" if batch_id is None else f"batch-{batch_id}")
 
-    def take_snapshot(self) -> None:
-        """Write each table out whole, as plain Parquet. Readers no longer look at the commits before it."""
-        self._rewrite(self._live_commits(), "snapshot")
+        earlier, self._versions = self._current_folders(), versions
+        self._expire([*earlier - self._current_folders(), *commit.workings])
 
     def superseded_folders(self) -> list[str]:
         """The folders that a reader opened from now on never needs, for a retention policy to expire."""
-        live = self._live_commits()
-        spent = {f"commit={number}" for number, _ in self._log if number < max(live, default=0) and number not in live}
-        folders = (f"{self.path}/{name}" for name in self.tables)
-        return [f"{path}/{name}" for path in folders for name in Location(self.spark, path).names() if name in spent]
-
-    def _digest(self) -> None:
-        """An earlier digest is rewritten only once as much has come after it, so a row is rewritten a few times."""
-        numbers, weights = zip(*self._live_weights())
-        outweighed = (place for place in range(1, len(weights)) if weights[place] <= sum(weights[place + 1 :]))
-        kept = next(outweighed, len(weights) - 2)
-        self._rewrite(numbers[kept:], f"digest-{kept}")
-
-    def _expire(self) -> None:
-        """Remove what this instance wrote and no reader opened during the retained commits has needed."""
-        horizon = self._log[-1][0] - RETAINED_COMMITS
-        needed = dict(self._live_weights(horizon))
-        for number in [number for number in self._made if number <= horizon and number not in needed]:
-            for folder in self._made.pop(number):
-                folder.remove()
-
-    def _make_folder(self, name: str, number: int) -> str:
-        path = f"{self.path}/{name}/commit={number}"
-        self._made.setdefault(number, []).append(OwnFolder(self.spark, path))
-        return path
+        last, current = max(self._commits(), default=0), self._current_folders()
+        names = (name for name, table in self.tables.items() if table.bucketed_by)
+        commits = (f"{self.path}/{name}/commit={number}" for name in names for number in range(1, last + 1))
+        folders = (f"{commit}/{name}" for commit in commits for name in Location(self.spark, commit).names())
+        return [folder for folder in folders if folder not in current]
+
+    def _commits(self) -> list[int]:
+        return [number for number, kind in self._log if kind not in ("started", "json")]
+
+    def _log_file(self, name: str) -> Location:
+        return Location(self.spark, f"{self.path}/_log/{name}")
+
+    def _mark(self, number: int, kind: str) -> None:
+        self._log_file(f"{number}.{kind}").create_marker()
+        self._log.append((number, kind))
 
     def _hold_to(self, rules: Rules, recorded: Sequence[str]) -> None:
         if not recorded:
-            Location(self.spark, f"{self.path}/_log/rules.{rules.fingerprint}").create_marker()
+            self._log_file(f"rules.{rules.fingerprint}").create_marker()
         elif rules.fingerprint not in recorded:
             raise InputError(f"{self.path} was built with other rules; use those, or a new output folder")
 
-    def _rewrite(self, numbers: Sequence[int], kind: str) -> None:
-        with self._commit_as(kind) as commit:
-            for table in self.tables.values():
-                commit.write(table.name, self._resolve(table, numbers))
+    def _folders(self, name: str, versions: dict[int, int]) -> list[str]:
+        return [f"{self.path}/{name}/commit={number}/bucket={bucket}" for bucket, number in versions.items()]
 
-    @contextmanager
-    def _commit_as(self, kind: str) -> Iterator[Commit]:
-        commit = Commit(self, 1 + max((number for number, _ in self._log), default=0))
-        self._mark(commit.number, "started")
-        yield commit
-        if unwritten := self.tables.keys() - commit.written:
-            raise RuntimeError(f"the commit did not write {', '.join(sorted(unwritten))}")
-        self._mark(commit.number, kind)
+    def _current_folders(self) -> set[str]:
+        return {folder for name, versions in self._versions.items() for folder in self._folders(name, versions)}
 
-    def _mark(self, number: int, kind: str) -> None:
-        Location(self.spark, f"{self.path}/_log/{number}.{kind}").create_marker()
-        self._log.append((number, kind))
+    def _scan(self, table: StoredTable, folders: Sequence[str]) -> DataFrame:
+        if not folders:
+            return self.spark.createDataFrame([], table.schema).limit(0)
+        return self.spark.read.schema(table.schema).parquet(*folders)
 
-    def _live_commits(self) -> list[int]:
-        return [number for number, _ in self._live_weights()]
+    def _join_touched(self, table: StoredTable, keys: DataFrame, how: str | None) -> DataFrame:
+        """The buckets that some keys fall into: in a semi or anti join with the keys, or whole."""
+        if not (held := self._versions[table.name]):
+            return self._scan(table, [])
+        touched, size = keys.agg(F.collect_set(table.bucket(self.buckets)), F.sum(row_bytes())).first()
+        rows = self._scan(table, self._folders(table.name, {bucket: held[bucket] for bucket in held.keys() & touched}))
+        listed = F.broadcast(keys) if (size or 0) <= BROADCAST_BYTES else keys.distinct()
+        return attach(rows, listed, keys.columns, how) if how else rows
 
-    def _live_weights(self, until: int | None = None) -> list[tuple[int, int]]:
-        """The complete commits that nothing stands in for, each with the number of commits that it stands for.
-
-        A digest's marker says how many of the commits before it stay. Commits after ``until`` are disregarded.
-        """
-        live: list[tuple[int, int]] = []
-        for number, marker in self._log:
-            kind, _, detail = marker.partition("-")
-            if kind != "started" and (until is None or number <= until):
-                kept = {"snapshot": 0, "digest": int(detail or 1)}.get(kind, len(live))
-                live[kept:] = [(number, sum(weight for _, weight in live[kept:]) or 1)]
-        return live
-
-    def _resolve(self, table: StoredTable, commits: Sequence[int], matching: DataFrame | None = None) -> DataFrame:
-        wanted = None if matching is None else matching.select(*(table.keys or matching.columns)).distinct()
-        nearby = _around_values(matching, table.order) if commits and table.order and wanted else F.lit(True)
-
-        def rows_of(numbers: Sequence[int]) -> DataFrame:
-            rows = self._read_commits(table, numbers)
-            return rows if wanted is None else attach(rows.where(nearby), wanted, wanted.columns, "semi")
-
-        if len(commits) < 2 or not table.keys:
-            return rows_of(commits).drop("commit")
-        # Most rows are in the oldest commit. They are filtered by the keys changed since, and never aggregated.
-        changes = rows_of(commits[1:])
-        newest = changes.groupBy(*table.keys).agg(F.max("commit").alias("commit"))
-        if len(commits) > 2:
-            changes = attach(changes, newest, newest.columns, "semi")
-        return attach(rows_of(commits[:1]), newest.drop("commit"), table.keys, "anti").union(changes).drop("commit")
-
-    def _read_commits(self, table: StoredTable, numbers: Sequence[int]) -> DataFrame:
-        schema, folder = f"{table.schema}, commit int", f"{self.path}/{table.name}"
-        if not numbers:
-            return self.spark.createDataFrame([], schema).limit(0)
-        paths = [f"{folder}/commit={number}" for number in numbers]
-        return self.spark.read.schema(schema).option("basePath", folder).parquet(*paths)
+    def _expire(self, replaced: Iterable[str]) -> None:
+        self._replaced.append(list(replaced))
+        while len(self._replaced) > RETAINED_COMMITS:
+            for parent, _, name in (folder.rpartition("/") for folder in self._replaced.popleft()):
+                if parent in self._made and self._made[parent].remove_entry(name):
+                    del self._made[parent]
 
 
 class Commit:
@@ -196,19 +185,35 @@ class Commit:
 
     def __init__(self, store: TableStore, number: int) -> None:
         self.store, self.number = store, number
-        self.written: set[str] = set()
+        # The new versions of each table's buckets, and the folders that are needed only for a while.
+        self.written: dict[str, dict[int, int]] = {}
+        self.workings: list[str] = []
 
     def write(self, name: str, rows: DataFrame) -> DataFrame:
         """Write a table's new and replacing rows, and return them as written."""
-        table = self.store.tables[name]
-        schema, path = StructType.fromDDL(table.schema), self.store._make_folder(name, self.number)
-        rows = rows.select(*schema.fieldNames())
-        # A hash lets one frequent value fill several files. It leaves out sums, which a repeated task may round anew.
-        spread = F.xxhash64(*(column for column, kind in rows.dtypes if kind != "double"))
-        ordered = rows.orderBy(table.order, spread) if table.order else rows
-        ordered.write.option("parquet.block.size", ROW_GROUP_BYTES).parquet(path, mode="append")
-        self.written.add(name)
-        return self.store.spark.read.schema(schema).parquet(path)
+        store, table = self.store, self.store.tables[name]
+        folder = f"{store.path}/{name}/commit={self.number}"
+        own = store._made[folder] = OwnFolder(store.spark, folder)
+        changes = rows.selectExpr(*(f"{typed} AS {column}" for column, typed in table.typed_columns.items()))
+        if not table.bucketed_by:
+            _put(changes, folder)
+            self.written[name] = {}
+            return store._scan(table, [folder])
+
+        # Changes to an empty table are its buckets. Others are written down first, since they are needed several times.
+        if merging := bool(store._versions[name]):
+            _put(changes, f"{folder}/changes")
+            self.workings.append(f"{folder}/changes")
+            changes = store._scan(table, [f"{folder}/changes"])
+        merged = changes.withColumn("bucket", table.bucket(store.buckets)).hint("rebalance", "bucket")
+        if merging:
+            keys = changes.select(*(table.keys or table.bucketed_by))
+            kept = store._join_touched(table, keys, "anti" if table.keys else None)
+            merged = merged.union(kept.withColumn("bucket", table.bucket(store.buckets)))
+        _put(merged, folder, partition_by="bucket")
+        entries = (entry.partition("=") for entry in own.names())
+        self.written[name] = {int(bucket): self.number for kind, _, bucket in entries if kind == "bucket"}
+        return changes if merging else store._scan(table, store._folders(name, self.written[name]))
 
     def add(self, name: str, amounts: DataFrame) -> DataFrame:
         """Add amounts to a table whose columns, other than its keys, are running totals."""
@@ -217,12 +222,7 @@ class Commit:
         return self.write(name, self.store.read(name, amounts).unionByName(amounts).groupBy(*keys).agg(*totals))
 
 
-def _around_values(batch: DataFrame, name: str) -> Column:
-    """A condition that Parquet can check against its statistics, and that every value of the batch's column meets."""
-    column = F.col(name)
-    figures = F.min(column), F.max(column), F.approx_count_distinct(column), F.bool_or(column.isNull())
-    low, high, about, has_null = batch.agg(*figures).first()
-    condition = column.between(*(F.lit(end).cast(batch.schema[name].dataType) for end in (low, high)))
-    if about <= NAMED_VALUES and len(values := batch.select(name).distinct().take(2 * NAMED_VALUES)) <= NAMED_VALUES:
-        condition &= column.isin([value for (value,) in values if value is not None])
-    return condition | column.isNull() if has_null else condition
+def _put(rows: DataFrame, folder: str, partition_by: str | None = None) -> None:
+    """Write without Spark's own marker of success, which would outlast the buckets beside it."""
+    writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+    writer.parquet(folder, mode="append", partitionBy=partition_by)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 BROADCAST_BYTES = 32 << 20
@@ -33,12 +33,17 @@ def attach_where_known(rows: DataFrame, other: DataFrame, key: str) -> DataFrame
     return joined.unionByName(rows.where(F.isnull(key)), allowMissingColumns=True)
 
 
+def row_bytes() -> Column:
+    """A generous measure of what a row takes when it is broadcast."""
+    return F.octet_length(F.to_json(F.struct("*"))) + _ROW_OVERHEAD_BYTES
+
+
 def broadcast_if_small(table: DataFrame, max_bytes: int = BROADCAST_BYTES) -> DataFrame:
     """Measure a stored table, and mark it for broadcast if it is small; a larger one is left to be shuffled.
 
     This is for joins whose other side is so wide that it is worth a job to know, before any of it is shuffled.
     """
-    size = table.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))) + _ROW_OVERHEAD_BYTES)).first()[0]
+    size = table.agg(F.sum(row_bytes())).first()[0]
     return F.broadcast(table) if (size or 0) <= max_bytes else table
 
 

@@ -8,9 +8,10 @@ import pytest
 
 from capshare import Rules
 from capshare.incremental.contracts import contracts_store, current_contract_upsert
-from capshare.incremental.games import games_store, games_upsert, merge_games
+from capshare.incremental.games import GAMES, games_store, games_upsert, merge_games
 from capshare.incremental.ledger import ledger_incremental_merge, ledger_store, merge_into_ledger, stored_ledger
 from capshare.incremental.panel import refresh_team_panel
+from capshare.incremental.store import TableStore
 from capshare.plans.cap.ledger import cap_ledger, read_cap_inputs
 from capshare.session import configured
 from capshare.sources.tables import InputError, read_table
@@ -20,6 +21,7 @@ from tests.support import (
     assert_as_defined,
     assert_same_rows,
     defined_result,
+    shuffled_bytes,
     stop_before_commit,
     write_inputs,
 )
@@ -50,7 +52,7 @@ def test_games(spark, whole, deliveries, tmp_path):
     assert_as_defined(stored, "games_upsert", whole)
 
 
-def test_a_small_batch_reads_a_small_part_of_a_large_store(spark, whole, tmp_path):
+def test_a_merge_shuffles_no_stored_rows_and_touches_only_the_buckets_of_its_batch(spark, whole, tmp_path):
     def bytes_read() -> int:
         return sum(each.getBytesRead() for each in spark._jvm.org.apache.hadoop.fs.FileSystem.getAllStatistics())
 
@@ -60,18 +62,21 @@ def test_a_small_batch_reads_a_small_part_of_a_large_store(spark, whole, tmp_pat
         rows = rows.selectExpr(*columns, f"TIMESTAMP_NTZ '{year}-01-01' AS loaded_at")
         return read_table(spark, whole, "schedules").limit(0).unionByName(rows, allowMissingColumns=True)
 
-    store, costs = games_store(spark, str(tmp_path)), []
-    batches = [range(600_000), range(0, 600_000, 300), range(5, 600_000, 590_000), range(595_000, 600_005)]
+    store, read, shuffled = TableStore(spark, str(tmp_path), GAMES, buckets=32), [], []
+    batches = [range(600_000), range(0, 600_600, 120), range(5, 600_000, 590_000)]
     # Hadoop does not count vectored reads.
-    with configured(spark, {"parquet.hadoop.vectored.io.enabled": "false"}):
-        for year, numbers in enumerate(batches, 2020):
-            before = bytes_read()
-            with store.commit() as commit:
-                stored = merge_games(commit, games(numbers, year))
-            costs.append(bytes_read() - before)
-            assert stored.count() == len(numbers)
-    _, all_over, two_far_apart, the_latest = costs
-    assert max(two_far_apart, the_latest) < all_over / 4
+    settings = {"parquet.hadoop.vectored.io.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    for year, numbers in enumerate(batches, 2020):
+        before = bytes_read()
+        with configured(spark, settings), shuffled_bytes(spark) as sizes, store.commit() as commit:
+            stored = merge_games(commit, games(numbers, year))
+        read.append(bytes_read() - before)
+        shuffled.append(sum(sizes))
+        assert stored.count() == len(numbers)
+
+    (_, read_for_scattered, read_for_two), (shuffled_for_all, shuffled_for_scattered, _) = read, shuffled
+    assert shuffled_for_scattered < shuffled_for_all / 50
+    assert read_for_two < read_for_scattered / 10 and len(list(tmp_path.glob("games/commit=3/bucket=*"))) <= 2
     assert store.read("games").count() == 600_005
 
 

@@ -79,9 +79,8 @@ def book(store: TableStore, *rows: tuple, batch_id: int | None = None) -> None:
         commit.add("totals", commit.write("events", store.spark.createDataFrame(list(rows), EVENTS.schema)))
 
 
-def test_commits_replace_by_key_or_append_also_across_digests_and_snapshots(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(store_module, "LIVE_COMMITS", 3)
-    store = TableStore(spark, str(tmp_path), TOTALS, EVENTS)
+def test_commits_replace_by_key_or_append_and_keep_their_number_of_buckets(spark, tmp_path):
+    store = TableStore(spark, str(tmp_path), TOTALS, EVENTS, buckets=3)
     assert store.is_empty() and store.read("totals").isEmpty()
     batches = [[("a", 1), (None, 2), ("b", 4)], [("a", 8)], [], [(None, 16), ("c", 32)], [("a", 64)], [("c", 128)]]
     for batch_id, rows in enumerate(batches):
@@ -91,34 +90,31 @@ def test_commits_replace_by_key_or_append_also_across_digests_and_snapshots(spar
     assert_same_rows(reopened.read("totals"), [("a", 73), (None, 18), ("b", 4), ("c", 160)])
     assert_same_rows(reopened.read("events"), [row for rows in batches for row in rows])
     assert_same_rows(reopened.read("totals", spark.createDataFrame([(None,), ("x",)], "key string")), [(None, 18)])
-    assert len({Path(file).parent for file in reopened.read("events").inputFiles()}) <= 3
-
-    reopened.take_snapshot()
-    (folder,) = {file.rpartition("/")[0] for file in reopened.read("totals").inputFiles()}
-    assert_same_rows(spark.read.parquet(folder), [("a", 73), (None, 18), ("b", 4), ("c", 160)])
-    superseded = set(map(Path, reopened.superseded_folders()))
-    assert {path.name for path in set(tmp_path.glob("*/commit=*")) - superseded} == {Path(folder).name}
     assert reopened.has_batch(0) and reopened.has_batch(5) and not reopened.has_batch(6)
 
+    current = set(map(str, tmp_path.glob("totals/*/*"))) - set(reopened.superseded_folders())
+    assert reopened.buckets == 3 and len(current) <= 3
+    assert_same_rows(spark.read.parquet(*current), [("a", 73), (None, 18), ("b", 4), ("c", 160)])
 
-def test_a_writer_expires_only_its_own_commits_and_gives_readers_time(spark, tmp_path, monkeypatch):
-    def append(store: TableStore, amount: int) -> None:
+
+def test_a_writer_expires_only_its_own_folders_and_gives_readers_time(spark, tmp_path, monkeypatch):
+    def add_one(store: TableStore, *keys: str) -> None:
         with store.commit() as commit:
-            commit.write("events", spark.sql(f"SELECT 'a' AS key, {amount}L AS amount"))
+            commit.add("totals", spark.createDataFrame([(key, 1) for key in keys], TOTALS.schema))
 
-    monkeypatch.setattr(store_module, "LIVE_COMMITS", 3)
-    monkeypatch.setattr(store_module, "RETAINED_COMMITS", 2)
-    for amount in range(2):
-        append(TableStore(spark, str(tmp_path), EVENTS), amount)
-    store = TableStore(spark, str(tmp_path), EVENTS)
-    for amount in range(2, 6):
-        opened_before = store.read("events")
-        append(store, amount)
-        assert opened_before.count() == amount
+    monkeypatch.setattr(store_module, "RETAINED_COMMITS", 1)
+    add_one(TableStore(spark, str(tmp_path), TOTALS, buckets=1_000), "a")
+    add_one(store := TableStore(spark, str(tmp_path), TOTALS), "a", "left alone")
+    for total in range(2, 6):
+        opened_before = store.read("totals")
+        add_one(store, "a")
+        assert_same_rows(opened_before, [("a", total), ("left alone", 1)])
 
-    assert_same_rows(TableStore(spark, str(tmp_path), EVENTS).read("events"), [("a", amount) for amount in range(6)])
-    assert {path.name for path in tmp_path.glob("events/*")} == {f"commit={number}" for number in (1, 2, 6, 7, 8, 9)}
-    assert {Path(path).name for path in store.superseded_folders()} == {"commit=2", "commit=6", "commit=7"}
+    assert_same_rows(TableStore(spark, str(tmp_path), TOTALS).read("totals"), [("a", 6), ("left alone", 1)])
+    remaining = {path.name: len(list(path.glob("bucket=*"))) for path in tmp_path.glob("totals/*")}
+    assert remaining == {f"commit={number}": 1 for number in (1, 2, 5, 6)}
+    superseded = [Path(path).parent.name for path in store.superseded_folders() if "bucket=" in path]
+    assert superseded == ["commit=1", "commit=5"]
 
 
 def test_a_folder_that_was_already_there_cannot_be_owned(spark, tmp_path):
@@ -138,18 +134,3 @@ def test_an_unfinished_commit_is_never_seen(spark, tmp_path):
     book(store, ("a", 2))
     assert_same_rows(store.read("totals"), [("a", 3)])
     assert_same_rows(first_version, [("a", 1)])
-
-
-def test_digests_rewrite_a_commit_only_a_few_times(spark, tmp_path, monkeypatch):
-    store, rewritten, rewrite = TableStore(spark, str(tmp_path)), [], TableStore._rewrite
-
-    def count_and_rewrite(store: TableStore, numbers: list[int], kind: str) -> None:
-        rewritten.extend(weight for number, weight in store._live_weights() if number in numbers)
-        rewrite(store, numbers, kind)
-
-    monkeypatch.setattr(TableStore, "_rewrite", count_and_rewrite)
-    monkeypatch.setattr(TableStore, "_mark", lambda store, *marker: store._log.append(marker))
-    for _ in range(1_000):
-        with store.commit():
-            pass
-    assert sum(rewritten) < 5_000
