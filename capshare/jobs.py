@@ -9,6 +9,7 @@ from capshare.incremental.panel import refresh_team_panel, team_panel_season_ref
 from capshare.models import (
     analysis,
     association,
+    draft_response,
     elo,
     fixed_effects,
     forecast,
@@ -25,7 +26,7 @@ from capshare.models import (
 from capshare.plans.cap import export, ledger, players, spending
 from capshare.plans.contracts import audit, history, identity, in_force, money
 from capshare.plans.draft import capital as draft
-from capshare.plans.draft import charts, names, returns, sensitivity, trades
+from capshare.plans.draft import careers, charts, names, returns, sensitivity, trades
 from capshare.plans.games import franchises, standings
 from capshare.plans.panels import capital, explore, features, franchise, load
 from capshare.plans.quality import coverage, feeds, histories, lookups, profile
@@ -82,6 +83,7 @@ SUBJECTS = {
         draft.team_draft_capital,
         sensitivity.chart_sensitivity,
         returns.pick_cap_return,
+        careers.career_survival,
         returns.homegrown_cap_share,
         names.pick_name_matches,
         trades.draft_pick_trades,
@@ -115,6 +117,7 @@ SUBJECTS = {
         regression.cap_tradeoffs,
         regression.draft_win_regression,
         regression.draft_effect_test,
+        draft_response.draft_cap_response,
         regression.win_regression_diagnostics,
         fixed_effects.win_regression_fixed_effects,
         selection.predictor_collinearity,
