@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import math
+from itertools import product
 
 import pytest
 
+from capshare import Rules
 from capshare.jobs import JOBS
 from capshare.plans.quality.lookups import LABEL_LOOKUPS
+from capshare.rules import POSITIONS
 from tests.support import NOON, add_file, assert_same_rows, entry, records, wide_chart, write_inputs
 
 
@@ -61,6 +64,7 @@ LEAGUE = {
         )
     ],
 }
+UNPAID = [position for position in POSITIONS if position not in ("QB", "DB")]
 EXPECTED = {
     "team_draft_capital": [(2014, 1, 1, 400.0, 0.4, 1), (2014, 2, 1, 400.0, 0.4, 1)],
     "lookup_set_load": [
@@ -148,6 +152,65 @@ EXPECTED = {
     ],
     "draft_pick_trades": [(2014, 1, 2, 2, 590.0, 410.0, 180.0), (2014, 2, 2, 1, 410.0, 400.0, 10.0)],
     "pick_ownership_chains": [(2014, 1, 1, 1, 1, 2, True), (2014, 3, 2, 1, 2, 1, False)],
+    "team_year_coverage": [
+        (2014, "Otters", True, True, False),
+        (2015, "Otters", True, False, True),
+        (2017, "Otters", True, False, False),
+        (2014, "Newts", False, True, False),
+        (2015, "Newts", True, False, True),
+        (2015, "Voles", False, False, True),
+    ],
+    "franchise_panel": [
+        (2014, "Otters", "QB", 0.25, 1, 400.0, 1.0),
+        (2014, "Otters", "VDU", 0.75, 0, 0.0, 0.0),
+        (2014, "Newts", "DB", 0.0, 1, 400.0, 1.0),
+        (2015, "Otters", "QB", 0.5, 0, 0.0, 0.0),
+        (2015, "Otters", "DB", 0.125, 0, 0.0, 0.0),
+        (2015, "Otters", "VDU", 0.375, 0, 0.0, 0.0),
+        (2015, "Newts", "QB", 0.0, 0, 0.0, 0.0),
+        (2015, "Newts", "DB", 0.25, 0, 0.0, 0.0),
+        (2015, "Newts", "VDU", -0.25, 0, 0.0, 0.0),
+        (2017, "Otters", "QB", 0.125, 0, 0.0, 0.0),
+        (2017, "Otters", "VDU", 0.875, 0, 0.0, 0.0),
+    ],
+    "position_spend_standing": [
+        (2014, "Otters", "QB", 0.25, 0.75, 0.25, None, 1),
+        (2014, "Otters", "VDU", 0.75, 0.25, 0.75, None, 1),
+        (2015, "Otters", "QB", 0.5, 0.5, 0.25, math.sqrt(0.5), 1),
+        (2015, "Otters", "DB", 0.125, 0.875, 0.1875, -math.sqrt(0.5), 2),
+        (2015, "Otters", "VDU", 0.375, 0.625, 0.0625, math.sqrt(0.5), 1),
+        (2015, "Newts", "QB", 0.0, 0.0, 0.25, -math.sqrt(0.5), 2),
+        (2015, "Newts", "DB", 0.25, -0.25, 0.1875, math.sqrt(0.5), 1),
+        (2015, "Newts", "VDU", -0.25, 0.25, 0.0625, -math.sqrt(0.5), 2),
+        (2017, "Otters", "QB", 0.125, 0.875, 0.125, None, 1),
+        (2017, "Otters", "VDU", 0.875, 0.125, 0.875, None, 1),
+    ],
+    "top_cap_charges": [
+        (2014, "Otters", 1, 1, None, 0.25),
+        (2015, "Otters", 1, 1, None, 0.5),
+        (2015, "Otters", 2, 2, None, 0.125),
+        (2015, "Newts", 1, 3, None, 1.0),
+        (2015, "Newts", 2, 2, None, 0.25),
+        (2017, "Otters", 1, 1, None, 0.125),
+    ],
+    # Only the Otters and the Newts of 2015 have both charges and games. They won a half and a quarter.
+    "allocation_win_correlation": [
+        ("cap", "QB", 0, 2, 1.0),
+        ("cap", "DB", 0, 2, -1.0),
+        *(("cap", position, 0, 2, None) for position in UNPAID),
+        *(("draft", position, 0, 2, None) for position in POSITIONS),
+        *((*measure, 0, None) for measure in product(["cap", "draft"], POSITIONS, [1, 2, 3])),
+    ],
+    "win_pct_by_spend_quintile": [
+        ("QB", 1, 1, 0.0, 0.25),
+        ("QB", 3, 1, 0.5, 0.5),
+        ("DB", 1, 1, 0.125, 0.5),
+        ("DB", 3, 1, 0.25, 0.25),
+        ("VDU", 1, 1, -0.25, 0.25),
+        ("VDU", 3, 1, 0.375, 0.5),
+        *((position, 1, 1, 0.0, 0.25) for position in UNPAID),
+        *((position, 3, 1, 0.0, 0.5) for position in UNPAID),
+    ],
     # The Otters' win over an unmapped team is rightly in their export.
     "standings_discrepancies": [],
 }
@@ -163,6 +226,77 @@ def test_report(spark, league, name):
     assert_same_rows(JOBS[name](spark, league), EXPECTED[name])
 
 
+def test_cube(spark, league):
+    levels = [
+        *((team, "QB", 1, 0.25, 1, 400.0) for team in ("Otters", None)),
+        *((team, "VDU", 1, 0.75, 0, 0.0) for team in ("Otters", None)),
+        *((team, "DB", 1, 0.0, 1, 400.0) for team in ("Newts", None)),
+        ("Otters", None, 2, 1.0, 1, 400.0),
+        ("Newts", None, 1, 0.0, 1, 400.0),
+        (None, None, 3, 1.0, 2, 800.0),
+    ]
+    cube = JOBS["allocation_cube"](spark, league, rules=Rules(first_year=2014, last_year=2014))
+    assert_same_rows(cube, [(year, *level) for year in (2014, None) for level in levels])
+
+
+def test_a_late_pick_that_paid_off_is_pooled_with_those_before_it(spark, tmp_path):
+    picks = [*LEAGUE["draft_picks"], {"season": 2014, "pick": 5, "gsis_id": "g1"}]
+    curve = JOBS["pick_value_curve"](spark, write_inputs(tmp_path, **{**LEAGUE, "draft_picks": picks}))
+    pooled = [(2, 1, 0.375, 1.25 / 3, 400.0), (3, 1, 0.0, 1.25 / 3, 10.0), (5, 1, 0.875, 1.25 / 3, 190.0)]
+    assert_same_rows(curve, [(1, 1, 0.875, 0.875, 400.0), *pooled])
+
+
+def test_unfinished_careers_are_at_risk_but_never_end(spark, tmp_path):
+    seasons = {"never paid": 2020, "gap": 2020, "two ids": 2021, "playing": 2023}
+    picks = [{"season": season, "round": 1, "position": "QB", "gsis_id": key} for key, season in seasons.items()]
+    contracts = records(
+        "gsis_id otc_id cols",
+        ("never paid", 1, [entry(2019, "Otters", 0.1), entry(2021, "Otters", 0.0), entry(2022, "Otters", math.nan)]),
+        ("gap", 2, [entry(2020, "Otters", 0.1), entry(2022, None, 0.1), entry(2025, "Otters", 0.1)]),
+        ("two ids", 3, None),
+        (None, 3, [entry(2021, "Newts", 0.1)]),
+        ("playing", 4, [entry(2024, "Newts", 0.1)]),
+    )
+    data_dir = write_inputs(tmp_path, **{**LEAGUE, "draft_picks": picks * 2, "contracts": contracts * 2})
+    steps = [(0, 4, 1, 0.75), (1, 3, 1, 0.5), (2, 1, 0, 0.5), (3, 1, 1, 0.0)]
+    assert_same_rows(JOBS["career_survival"](spark, data_dir), [("QB", 1, *step) for step in steps])
+
+
+def test_each_rule_for_contracts(spark, tmp_path):
+    faulty = [None, entry("TBD", "Otters", math.nan), entry(" 2015 ", None, -0.1), entry(2016, "Otters", 1.0)]
+    contracts = records("otc_id cols", (None, None), (1, [entry("Total", "Total", 2.0)]), (2, faulty), (3, STAR))
+    expected = [(0, "no_player_id", 0), (0, "no_history", 0), (1, "empty_history", 0)]
+    expected += [(2, "bad_year", 2), (2, "no_team", 2), (2, "no_share", 2), (2, "share_out_of_range", 1)]
+    assert_same_rows(JOBS["contract_feed_validation"](spark, write_inputs(tmp_path, contracts=contracts)), expected)
+
+
+def test_each_rule_for_games(spark, tmp_path):
+    deliveries = records(
+        "game_id week away_team result loaded_at",
+        *[("announced", 1, "N", None, NOON)] * 2,
+        ("announced", 1, "N", 7, NOON.replace(day=2)),
+        ("alone", 1, "O", 0, NOON),
+        ("garbled", None, "n", 3, NOON),
+    )
+    games = [{"season": 2015, "game_type": "REG", "home_team": "O", **delivery} for delivery in deliveries]
+    found = JOBS["game_feed_validation"](spark, write_inputs(tmp_path, **{**LEAGUE, "schedules": games}))
+    expected = [("announced", "no_result", 2), ("announced", "superseded", 2), ("announced", "repeated", 1)]
+    expected += [("alone", "same_team", 1), ("garbled", "missing_field", 1), ("garbled", "unknown_team", 1)]
+    assert_same_rows(found, expected)
+
+
+def test_each_rule_for_picks(spark, tmp_path):
+    picks = records(
+        "season pick team position gsis_id",
+        *[(2014, 1, "OTT", "QB", "g1")] * 2,
+        (2014, 9, "NEW", "CB", "g2"),
+        (2015, 2, "NEW", "ED", "g1"),
+        (None, None, "OTT", "QB", None),
+    )
+    found = JOBS["draft_feed_validation"](spark, write_inputs(tmp_path, **{**LEAGUE, "draft_picks": picks}))
+    assert_same_rows(found, [(2014, 3, 0, 1, 2, 1, 0), (2015, 1, 0, 0, 1, 0, 1), (None, 1, 1, 0, 0, 1, 0)])
+
+
 def test_profile(spark, league):
     profile = {row[:2]: row[2:] for row in JOBS["feed_profile"](spark, league).collect()}
     assert profile["contracts", "guaranteed"] == (6, 2, 4)
