@@ -8,6 +8,7 @@ slope and curvature at many settings: first on a grid, then along Gauss-Newton s
 from __future__ import annotations
 
 import math
+import warnings
 from functools import partial
 
 import numpy as np
@@ -91,6 +92,8 @@ def _fit(swaps: DataFrame) -> tuple[np.ndarray, float]:
         settings, products = tried[best], found[best]
         if (before - products[:, 0, 0] <= 1e-7 * before + 1e-13).all():
             break
+    else:
+        warnings.warn(f"the trade-implied chart was still improving after {MOST_STEPS} steps", stacklevel=2)
     best = products[:, 0, 0].argmin()
     return settings[best], products[best, 0, 0]
 

@@ -13,7 +13,6 @@ from capshare.operators.joins import attach
 from capshare.operators.kmeans import assign_to_centres
 from capshare.operators.moments import moments
 from capshare.operators.neighbours import nearest_neighbours
-from capshare.operators.skew import spread_over_cores
 from capshare.plans.panels.features import CAP_SHARES, cap_features
 from capshare.rules import STANDARD, Rules
 from capshare.sources.scratch import materialize
@@ -64,7 +63,8 @@ def allocation_clusters(
     rules: Rules = STANDARD,
 ) -> DataFrame:
     """Group team-seasons by how they divide the cap, and write what each group looks like."""
-    features = materialize(spread_over_cores(materialize(cap_features(spark, data_dir, rules)), "team"))
+    cores = spark.sparkContext.defaultParallelism
+    features = materialize(cap_features(spark, data_dir, rules).repartition(cores, "team"))
     assigned = assign_clusters(features, clusters, seed)
     profiles = export_csv(cluster_profiles(assigned), output_dir, "results/allocation_clusters")
     distance = "sqrt(" + " + ".join(f"pow({name} - mean_{name}, 2)" for name in CAP_SHARES) + ") AS distance"

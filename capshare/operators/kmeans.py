@@ -1,11 +1,13 @@
 """k-means over all partitions, with a result that depends on the rows and the seed but not on where the rows lie.
 
-Several runs advance together, so each step of all of them is one aggregation. Only the centres leave Spark.
+Several runs advance together, so each step of all of them is one aggregation. Only the centres leave Spark. Since a
+step is a pass over the data, centres that keep drifting one way are pushed ahead, and hopeless runs are given up.
 """
 
 from __future__ import annotations
 
 import json
+import warnings
 from collections.abc import Sequence
 
 import numpy as np
@@ -13,6 +15,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 RUNS, MOST_STEPS = 4, 100
+# Drifting centres go on by this part of their last move.
+MOMENTUM = 0.75
+# A run is given up if this many more steps like its last would not take it to the leader.
+PATIENCE = 5
 # Without the digits after these, which depend on the order of summation, equal points are equal.
 DECIMALS = 12
 
@@ -22,25 +28,42 @@ def assign_to_centres(
 ) -> DataFrame:
     """Add each row's ``cluster`` under the best run. A run ends once no centre moves by more than ``settled``.
 
-    There are fewer than ``k`` clusters if there are fewer distinct points. ``rows`` is read once per step.
+    There are fewer than ``k`` clusters if there are fewer distinct points. ``rows`` is read once per step. If the
+    best run has not settled after ``MOST_STEPS``, it is used with a warning.
     """
     rounded = ", ".join(f"rint({axis} * 1e{DECIMALS}) / 1e{DECIMALS}" for axis in axes)
     points = rows.withColumn("_point", F.expr(f"array({rounded})"))
     centres = _seed(points, key, len(axes), k, seed)
-    faults, moving = {}, list(range(RUNS))
+    means, drift = centres.copy(), np.zeros_like(centres)
+    empty, costs = np.zeros(RUNS, int), np.full(RUNS, np.inf)
+    moving, contending = np.ones((2, RUNS), bool)
     for _ in range(MOST_STEPS):
-        means = "array(" + ", ".join(f"avg(_point[{axis}])" for axis in range(len(axes))) + ")"
-        groups = _nearest(points, centres[moving]).groupBy("_run", "cluster").agg(F.expr(means), F.sum("_gap"))
-        earlier = centres.copy()
-        faults |= {run: np.array([centres.shape[1], 0.0]) for run in moving}
-        for place, cluster, mean, cost in groups.collect():
-            centres[moving[place], cluster] = np.round(mean, DECIMALS)
-            faults[moving[place]] += -1, cost
-        if not (moving := list(np.flatnonzero(np.linalg.norm(centres - earlier, axis=2).max(axis=1) > settled))):
+        earlier_means, earlier_costs = means.copy(), costs.copy()
+        means[moving], empty[moving], costs[moving] = _step(points, centres[moving])
+        best = np.lexsort((costs, empty, ~contending))[0]
+        contending &= costs - PATIENCE * np.abs(earlier_costs - costs) <= costs[best]
+        moving &= contending & (np.linalg.norm(means - centres, axis=2).max(axis=1) > settled)
+        if not moving.any():
             break
-    # A run's faults are its empty clusters and then its sum of squared distances.
-    best = min(faults, key=lambda run: (faults[run][0], float(f"{faults[run][1]:.9e}")))
-    return _nearest(points, centres[[best]]).select(*rows.columns, "cluster")
+        onward = ((means - centres) * drift).sum(axis=(1, 2), keepdims=True) > 0
+        drift = means - earlier_means
+        centres = np.round(means + MOMENTUM * drift * onward, DECIMALS)
+    if moving[best]:
+        warnings.warn(f"the clusters were still moving after {MOST_STEPS} steps", stacklevel=2)
+    return _nearest(points, means[[best]]).select(*rows.columns, "cluster")
+
+
+def _step(points: DataFrame, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray, list[float]]:
+    """For each run: the means of its clusters, how many of those are empty, and its sum of squared distances."""
+    runs, count, dimensions = centres.shape
+    averages = "array(" + ", ".join(f"avg(_point[{axis}])" for axis in range(dimensions)) + ")"
+    groups = _nearest(points, centres).groupBy("_run", "cluster").agg(F.expr(averages), F.sum("_gap"))
+    means, empty, costs = centres.copy(), np.full(runs, count), np.zeros(runs)
+    for run, cluster, mean, cost in groups.collect():
+        means[run, cluster] = np.round(mean, DECIMALS)
+        empty[run] -= 1
+        costs[run] += cost
+    return means, empty, [float(f"{cost:.9e}") for cost in costs]
 
 
 def _seed(points: DataFrame, key: Sequence[str], dimensions: int, k: int, seed: int) -> np.ndarray:

@@ -8,7 +8,7 @@ import pytest
 from numpy.testing import assert_allclose
 
 from capshare.models import styles
-from capshare.operators import neighbours
+from capshare.operators import kmeans, neighbours
 from tests.seasons import SHARES, team_seasons, to_pandas, to_spark
 from tests.support import csv_rows, defined_result
 
@@ -101,6 +101,12 @@ def test_far_outliers_do_not_leave_a_cluster_empty(spark):
     assert to_pandas(styles.assign_clusters(to_spark(spark, rows), 4, seed=0))["cluster"].nunique() == 4
 
 
+def test_clusters_that_run_out_of_steps_say_so(spark, monkeypatch):
+    monkeypatch.setattr(kmeans, "MOST_STEPS", 2)
+    with pytest.warns(UserWarning, match="still moving"):
+        styles.assign_clusters(to_spark(spark, SEASONS), 4, seed=0)
+
+
 def test_clusters_on_the_sample(spark, samples, tmp_path):
     features = defined_result("team_season_features", f"{samples}/sf0.01").to_pandas()
     found = to_pandas(styles.allocation_clusters(spark, f"{samples}/sf0.01", str(tmp_path))).merge(features)

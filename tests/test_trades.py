@@ -7,6 +7,7 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
+from capshare.models import market_chart
 from capshare.models.market_chart import trade_implied_chart
 from capshare.plans.draft.trades import pick_ownership_chains
 from tests.support import NOON, as_tuples, read_inputs, records, wide_chart, write_inputs
@@ -55,6 +56,12 @@ def test_trades_that_balance_exactly_give_their_chart(spark, tmp_path):
     assert np.allclose(sorted(as_tuples(chart)), expected, atol=1e-5)
 
 
+def test_a_fit_that_runs_out_of_steps_says_so(spark, samples, monkeypatch):
+    monkeypatch.setattr(market_chart, "MOST_STEPS", 1)
+    with pytest.warns(UserWarning, match="still improving"):
+        trade_implied_chart(spark, f"{samples}/sf0.01")
+
+
 def test_a_pick_that_keeps_coming_back(spark, tmp_path):
     teams = records("draft_team_abv team_id", *((str(team), team) for team in range(3)))
     moves = [(step, 2015, 1, str(step % 3), str((step + 1) % 3), NOON) for step in range(50)]
