@@ -12,6 +12,7 @@ import math
 import re
 from collections import Counter
 from collections.abc import Iterator
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -22,8 +23,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from capshare.llm.arrays import text_slices
+from capshare.llm.in_place import map_joined
 from capshare.llm.tables import read_documents
-from capshare.operators.joins import attach, broadcast_if_small
+from capshare.operators.joins import attach
 from capshare.session import ship_with_tasks
 from capshare.sources.scratch import materialize
 
@@ -80,7 +82,8 @@ def find_secrets(
     ``n_owners`` and ``n_repositories`` count who has the same value anywhere in ``docs``. The verdict is ``example`` if
     both reach their ``wide_`` limit, else ``placeholder`` if the value does not look like a secret, else ``live``.
     Matches of one kind do not overlap, but those of different kinds may. A null text has no findings. Null is one
-    owner, repository or id like any other, and a repeated row counts once. Other columns are ignored.
+    owner, repository or id like any other, and a repeated row counts once. A text of any length is scanned whole, in a
+    few times its size of memory. Other columns are ignored, and an empty table has no findings.
     """
     texts = docs.select(
         "doc_id", F.xxhash64(owner).alias("owner"), F.xxhash64(owner, repository).alias("repository"), "text"
@@ -107,21 +110,21 @@ def redact(docs: DataFrame, findings: DataFrame, mask: str = "[SECRET]", length_
 
     If the rows have the ``length_column``, it is set to the new number of characters wherever a text changes.
     """
-    spans = findings.groupBy("doc_id", "text_hash").agg(F.expr("sort_array(collect_set(struct(start, end))) AS spans"))
-    rows = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), F.struct("*").alias("row"))
-    joined = attach(rows, broadcast_if_small(materialize(spans)), ["doc_id", "text_hash"])
+    texts = findings.groupBy("doc_id", F.col("text_hash").alias("_text_hash"))
+    spans = materialize(texts.agg(F.expr("sort_array(collect_set(struct(start, end))) AS _spans")))
 
-    @F.arrow_udf("string")
-    def masked(texts: pa.Array, spans: pa.Array) -> pa.Array:
-        return pa.array([_mask(*pair, mask) for pair in zip(texts.to_pylist(), spans.to_pylist())], pa.string())
+    def masked(batch: pa.RecordBatch) -> pa.RecordBatch:
+        found, rows = batch["_spans"].is_valid(), batch.drop_columns(["_text_hash", "_spans"])
+        pairs = zip(batch["text"].filter(found).to_pylist(), batch["_spans"].filter(found).to_pylist())
+        changed = pa.array([_mask(*pair, mask) for pair in pairs], pa.string())
+        for name, values in (("text", changed), (length_column, pc.utf8_length(changed))):
+            if name in rows.column_names:
+                replaced = pc.replace_with_mask(rows[name], found, values.cast(rows[name].type))
+                rows = rows.set_column(rows.column_names.index(name), name, replaced)
+        return rows
 
-    # Only the texts that have findings are sent to Python.
-    joined = joined.withColumn("masked", masked(F.when(F.isnotnull("spans"), F.col("row.text")), "spans"))
-    row = F.col("row")
-    for name, value in (("text", F.col("masked")), (length_column, F.length("masked"))):
-        if name in docs.columns:
-            row = row.withField(name, F.coalesce(value, F.col("row")[name]))
-    return joined.select(row.alias("row")).select("row.*")
+    hashed = docs.withColumn("_text_hash", F.xxhash64("text"))
+    return map_joined(hashed, spans, ["doc_id", "_text_hash"], "left", partial(map, masked), docs.schema)
 
 
 def summarise_findings(docs: DataFrame, findings: DataFrame) -> DataFrame:
@@ -182,9 +185,7 @@ def _matches(texts: pa.Array) -> Iterator[tuple]:
                     yield row, text_hash, number, *match.span(pattern.groups), digest, looks_live(value)
 
 
-def _mask(text: str | None, spans: list[dict] | None, mask: str) -> str | None:
-    if text is None:
-        return None
+def _mask(text: str, spans: list[dict], mask: str) -> str:
     kept, done = [], 0
     for span in spans:
         if span["start"] >= done:

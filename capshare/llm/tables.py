@@ -6,7 +6,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from capshare.operators.joins import only_keys, without_keys
+from capshare.llm.in_place import only_listed, without_listed
 from capshare.operators.skew import spread_over_cores
 from capshare.sources.scratch import materialize
 
@@ -21,21 +21,35 @@ def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread_over_cores(read_corpus(spark, data_dir, "documents"), "doc_id")
 
 
+def spread_once(scan: DataFrame, key: str) -> DataFrame:
+    """``spread_over_cores`` for a table that is scanned several times: if it is dealt out, it is stored that way."""
+    spread = spread_over_cores(scan, key)
+    return scan if spread is scan else materialize(spread)
+
+
 def in_fold(fold: int, folds: int) -> Column:
     """Whether the CRC-32 of ``doc_id``, written out, leaves the remainder ``fold``. False for a null id."""
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)
 
 
+def is_finite(vector: str) -> Column:
+    """Whether a vector has components, and none that is null or not finite. May be null instead of false."""
+    bounded = f"array_min({vector}) > double('-inf') AND array_max({vector}) < double('inf')"
+    # Looking for a value gives null in an array that has a null.
+    return F.expr(f"{bounded} AND NOT array_contains({vector}, float('nan'))")
+
+
 def one_row_per_id(rows: DataFrame, key: str, value: str) -> DataFrame:
     """Of rows that share an id, keep one with the greatest ``value``. Rows without an id all stay.
 
-    Only the ids are read to find repeats, and only repeated rows are shuffled.
+    Only the ids are read to find repeats, and only repeated rows are shuffled. If there are any, the result is
+    stored, so that it can be joined in place like the rows that it came from.
     """
     repeated = materialize(rows.groupBy(key).count().where(f"count > 1 AND {key} IS NOT NULL"))
     if repeated.isEmpty():
         return rows
-    chosen = only_keys(rows, repeated, key).groupBy(key).agg(F.max_by(F.struct("*"), F.struct(value)).alias("row"))
-    return without_keys(rows, repeated, key).union(chosen.select("row.*"))
+    chosen = only_listed(rows, repeated, [key]).groupBy(key).agg(F.max_by(F.struct("*"), F.struct(value)).alias("row"))
+    return materialize(without_listed(rows, repeated, [key]).union(chosen.select("row.*")))
 
 
 def most_frequent(table: DataFrame, limit: int) -> pa.Table:

@@ -1,24 +1,58 @@
 """Files that tasks write and read by byte ranges, which Spark's own readers and writers do not offer.
 
-A folder is a URI that every executor can reach through Arrow: a shared mount, HDFS or an object store.
+Tasks use Arrow's file systems: a shared mount, HDFS, S3, Google Cloud Storage or Azure. A folder is named as Spark
+knows it, and ``address_for_tasks`` translates that. Tasks take credentials from their own environment.
 """
 
 from __future__ import annotations
 
 import gzip
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from typing import NamedTuple
+from urllib.parse import urlencode
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
+from pyarrow.fs import FileSystem, FileType
+from pyspark.sql import SparkSession
 
 from capshare.session import ship_with_tasks
+from capshare.sources.files import Location
 
 ship_with_tasks(__name__)
 
 _GZIP_LEVEL = 3
+# Hadoop's schemes for the store that Arrow calls s3.
+_S3_SCHEMES = ("s3", "s3a", "s3n")
+
+
+def address_for_tasks(spark: SparkSession, folder: str) -> str:
+    """The URI under which Arrow finds what Spark finds at a path. Mount tables, as of ``viewfs``, are resolved."""
+    return arrow_address(Location(spark, folder).uri(), spark._jsc.hadoopConfiguration().get)
+
+
+def arrow_address(uri: str, hadoop_setting: Callable[[str], str | None]) -> str:
+    """A Hadoop URI in Arrow's spelling, which has an object store's region and endpoint in it."""
+    scheme, _, rest = uri.partition("://")
+    if scheme not in _S3_SCHEMES:
+        return uri
+
+    def of_bucket(name: str) -> str:
+        return hadoop_setting(f"fs.s3a.bucket.{rest.split('/')[0]}.{name}") or hadoop_setting(f"fs.s3a.{name}") or ""
+
+    protocol, _, endpoint = of_bucket("endpoint").rpartition("://")
+    options = {"region": of_bucket("endpoint.region"), "endpoint_override": endpoint, "scheme": protocol}
+    return f"s3://{rest}?{urlencode({name: value for name, value in options.items() if value})}".removesuffix("?")
+
+
+def tasks_can_reach(spark: SparkSession, folder: str) -> bool:
+    """Whether Arrow finds a folder that Spark has made."""
+    try:
+        files, path = FileSystem.from_uri(address_for_tasks(spark, folder))
+        return files.get_file_info(path).type == FileType.Directory
+    except (pa.ArrowException, OSError):
+        return False
 
 
 class MemberWriter(NamedTuple):
