@@ -17,7 +17,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from capshare.llm.arrays import code_points, count_up, list_sums, prefix_sums, text_slices, to_lists
-from capshare.llm.terms import Terms, split_on_spaces
+from capshare.llm.budget import map_batches, slice_bytes
+from capshare.llm.terms import Terms, in_lots, split_on_spaces
+from capshare.llm.viterbi import BITS, BOUNDARY, NOTHING, ORDER, SEGMENT, STATES, Lattice, best_options
 from capshare.session import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -29,50 +31,39 @@ LOOKALIKES = {
 }
 # This many single characters in a row may be one word with spaces in it.
 SPACED_RUN = 3
+# Bytes of arrays per byte of text, in counting and in restoring.
+EXPANSION = 40
 
 # The alphabet: a word's boundary, a to z, any digit, any other ASCII character, and three classes for the rest.
-_BITS, _ORDER = 5, 4
-_BOUNDARY, _DIGIT, _MARK, _FOREIGN = 0, 27, 28, 29
-_STATES = 1 << _BITS * (_ORDER - 1)
+_DIGIT, _MARK, _FOREIGN = 27, 28, 29
 # The weight of a context's own counts against those of the context that is one shorter.
 _TRUST = 0.9
 # Costs are whole numbers of sixteenths of a nat. These are the channel's.
 _NAT = 16
 _LOOKALIKE_COST, _SEPARATOR_COST, _DOUBLING_COST, _STRETCHING_COST = 2 * _NAT, _NAT, 5 * _NAT, _NAT // 2
-# A longer string is decoded in segments, which bounds the number of steps and a path's cost.
-_SEGMENT, _COST_BITS = 64, 20
 
 
 def train_character_model(docs: DataFrame) -> np.ndarray:
     """The cost of each symbol after each three, learnt from every ``text``. Without texts, all cost the same."""
-    counted = docs.select("text").mapInArrow(_count_ngrams, "gram int, count long")
+    counted = map_batches(docs.select("text"), _count_ngrams, "gram int, count long")
     totals = counted.groupBy("gram").agg(F.sum("count").alias("count")).toArrow()
-    counts = np.zeros(_STATES << _BITS)
+    counts = np.zeros(STATES << BITS)
     counts[totals["gram"].to_numpy()] = totals["count"].to_numpy()
-    counts = counts.reshape([1 << _BITS] * _ORDER)
+    counts = counts.reshape([1 << BITS] * ORDER)
 
-    chances = 1 / (1 << _BITS)
-    for forgotten in reversed(range(_ORDER)):
+    chances = 1 / (1 << BITS)
+    for forgotten in reversed(range(ORDER)):
         seen = counts.sum(axis=tuple(range(forgotten)))
         contexts = seen.sum(axis=-1, keepdims=True)
         chances = np.where(contexts > 0, _TRUST * seen / np.maximum(contexts, 1) + (1 - _TRUST) * chances, chances)
     return np.rint(-_NAT * np.log(chances)).astype(np.int16).ravel()
 
 
-def restore(texts: pa.Array, model: np.ndarray) -> Terms:
-    """What stands between the spaces of each text, in lower case and in its likeliest reading."""
+def restore(texts: pa.Array, model: np.ndarray, segment: int = SEGMENT) -> Terms:
+    """What stands between the spaces of each text, in lower case and in its likeliest reading, at any length."""
     runs = _join_spaced(split_on_spaces(texts))
-    lower = pc.utf8_lower(runs.vocabulary)
-    # Every string gets a line feed for its boundary, which it cannot otherwise hold.
-    characters, bounds = code_points(pc.binary_join_element_wise(lower, "", "\n"))
-    readings, skipping = _lattice(characters, bounds)
-    doubtful = list_sums((readings > 1) | (skipping > 0), bounds) > 0
-
-    sizes = np.diff(bounds)
-    inside = np.repeat(doubtful, sizes)
-    chosen = _viterbi(characters[inside], readings[inside], skipping[inside], sizes[doubtful], model)
-    restored = chosen[chosen >= 0].astype("<u4").tobytes().decode("utf-32-le").split("\n")[:-1]
-    return runs._replace(vocabulary=pc.replace_with_mask(lower, doubtful, pa.array(restored, lower.type)))
+    restored = (_decode(pc.utf8_lower(runs.vocabulary[lot]), model, segment) for lot in in_lots(runs.vocabulary))
+    return runs._replace(vocabulary=pa.concat_arrays([runs.vocabulary[:0], *restored]))
 
 
 def restored_texts(runs: Terms) -> pa.Array:
@@ -80,8 +71,8 @@ def restored_texts(runs: Terms) -> pa.Array:
 
 
 def _symbols(characters: np.ndarray) -> np.ndarray:
-    table = np.full(129, _MARK, np.int32)
-    table[list(b" \n")] = _BOUNDARY
+    table = np.full(129, _MARK, np.int8)
+    table[list(b" \n")] = BOUNDARY
     table[ord("a") : ord("z") + 1] = np.arange(1, 27)
     table[ord("0") : ord("9") + 1] = _DIGIT
     symbols = table[np.minimum(characters, 128)]
@@ -91,19 +82,24 @@ def _symbols(characters: np.ndarray) -> np.ndarray:
 
 
 def _count_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    counts = np.zeros(_STATES << _BITS)
-    for batch in text_slices(batches):
+    counts = np.zeros(STATES << BITS, np.int64)
+    for batch in text_slices(batches, slice_bytes(EXPANSION)):
         runs = split_on_spaces(batch["text"])
         plain = pc.match_substring_regex(runs.vocabulary, r"^[[:punct:]]*([^[:punct:]\d]+|\d*)[[:punct:]]*$")
-        padded = pc.binary_join_element_wise(" " * (_ORDER - 1), pc.utf8_lower(runs.vocabulary.filter(plain)), " ", "")
-        characters, bounds = code_points(padded)
-        symbols = _symbols(characters)
-        grams = sum(np.roll(symbols, back) << _BITS * back for back in range(_ORDER))
-        weights = np.repeat(runs.counts()[np.asarray(plain)], np.diff(bounds))
-        weights[bounds[:-1, None] + np.arange(_ORDER - 1)] = 0
-        counts += np.bincount(grams, weights, len(counts))
+        words, times = runs.vocabulary.filter(plain), runs.counts()[np.asarray(plain)]
+        for lot in in_lots(words):
+            np.add.at(counts, *_ngrams(words[lot], times[lot]))
     seen = np.flatnonzero(counts)
-    yield pa.record_batch({"gram": seen.astype(np.int32), "count": counts[seen].astype(np.int64)})
+    yield pa.record_batch({"gram": seen.astype(np.int32), "count": counts[seen]})
+
+
+def _ngrams(words: pa.Array, times: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The n-grams of words that occur so many times, each with its weight."""
+    characters, bounds = code_points(pc.binary_join_element_wise(" " * (ORDER - 1), pc.utf8_lower(words), " ", ""))
+    symbols = _symbols(characters).astype(np.int32)
+    weights = np.repeat(times, np.diff(bounds))
+    weights[bounds[:-1, None] + np.arange(ORDER - 1)] = 0
+    return sum(np.roll(symbols, back) << BITS * back for back in range(ORDER)), weights
 
 
 def _join_spaced(runs: Terms) -> Terms:
@@ -142,7 +138,7 @@ def _lattice(characters: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np
     A string without any letter, such as a number, is left as it is.
     """
     symbols = _symbols(characters)
-    letter = (symbols > _BOUNDARY) & (symbols < _DIGIT) | (symbols >= _FOREIGN)
+    letter = (symbols > BOUNDARY) & (symbols < _DIGIT) | (symbols >= _FOREIGN)
     wordy = np.repeat(list_sums(letter, bounds) > 0, np.diff(bounds)) & (characters != ord("\n"))
     readings = 1 + np.count_nonzero(_lookalike_table(), axis=1).astype(np.int8)[np.minimum(characters, 128)] * wordy
 
@@ -155,40 +151,31 @@ def _lattice(characters: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np
     return readings, skipping
 
 
-def _viterbi(
-    characters: np.ndarray, readings: np.ndarray, skipping: np.ndarray, sizes: np.ndarray, model: np.ndarray
-) -> np.ndarray:
-    """What each character is read as on its string's best path, or -1 if dropped. All strings advance together."""
-    string, number = count_up(-(-sizes // _SEGMENT))
-    place = prefix_sums(sizes)[string] + number * _SEGMENT
-    is_last = np.zeros(len(characters), bool)
-    is_last[place - 1] = True
-    lookalikes = _lookalike_table()
-
-    # A path has reached a place in a state, which is the last symbols that it read, at some cost.
-    state, cost, origin = np.zeros((3, len(place)), np.int64)
-    steps = []
-    while len(place):
-        path, option = count_up(readings[place] + (skipping[place] > 0))
-        place, state, cost = place[path], state[path], cost[path]
-        dropped = option == readings[place]
-        read = np.where(option > 0, lookalikes[np.minimum(characters[place], 128), option], characters[place])
-        symbol = _symbols(read)
-        gram = state << _BITS | symbol
-        cost += np.where(dropped, skipping[place], model[gram] + _LOOKALIKE_COST * (option > 0))
-        state = np.where(dropped, state, gram % _STATES * (symbol != _BOUNDARY)) * ~is_last[place]
-
-        meeting = place * _STATES + state
-        order = np.argsort(meeting << _COST_BITS | cost, kind="stable")
-        best = order[np.diff(meeting[order], prepend=-1) > 0]
-        steps.append((place[best], np.where(dropped, -1, read)[best], origin[path[best]]))
-        origin = np.flatnonzero(~is_last[place[best]])
-        going = best[origin]
-        place, state, cost = place[going] + 1, state[going], cost[going]
-
-    chosen, followed = np.empty(len(characters), np.int32), np.empty(0, np.int64)
-    for place, read, origin in reversed(steps):
-        followed = np.append(followed, np.flatnonzero(is_last[place]))
-        chosen[place[followed]] = read[followed]
-        followed = origin[followed]
-    return chosen
+def _decode(strings: pa.Array, model: np.ndarray, segment: int) -> pa.Array:
+    # Every string gets a line feed for its boundary, which it cannot otherwise hold.
+    characters, bounds = code_points(pc.binary_join_element_wise(strings, "", "\n"))
+    readings, skipping = _lattice(characters, bounds)
+    chosen = best_options(_by_kind(characters, readings, skipping), model, segment)
+
+    places = np.flatnonzero(chosen)
+    read, changed = characters.copy(), np.zeros(len(strings), bool)
+    read[places] = _lookalike_table()[np.minimum(characters[places], 128), chosen[places]]
+    changed[np.searchsorted(bounds, places, side="right") - 1] = True
+    kept = read[np.repeat(changed, np.diff(bounds)) & (chosen < readings)]
+    restored = kept.tobytes().decode("utf-32-le").split("\n")[:-1]
+    return pc.replace_with_mask(strings, changed, pa.array(restored, strings.type))
+
+
+def _by_kind(characters: np.ndarray, readings: np.ndarray, skipping: np.ndarray) -> Lattice:
+    """Group the characters that have the same options: themselves, then their lookalikes, then being dropped."""
+    traits = np.where(readings > 1, characters, _symbols(characters)) | skipping << 7
+    example = np.full(traits.max() + 1, -1)
+    example[traits] = np.arange(len(traits), dtype=np.int32)
+    kinds = (np.cumsum(example >= 0) - 1).astype(np.int16)[traits]
+    characters, readings, skipping = (values[example[example >= 0]] for values in (characters, readings, skipping))
+
+    read = _lookalike_table()[np.minimum(characters, 128)]
+    read[:, 0], option = characters, np.arange(read.shape[1])
+    dropped = option == readings[:, None]
+    costs = np.where(dropped, skipping[:, None], _LOOKALIKE_COST * (option > 0))
+    return Lattice(kinds, readings + (skipping > 0), np.where(dropped, NOTHING, _symbols(read)), costs)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -9,11 +11,13 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-from capshare.llm.arrays import byte_lengths, extend_hashes, list_bounds, prefix_sums, take_lists
+from capshare.llm.arrays import byte_lengths, extend_hashes, list_bounds, prefix_sums, slices_by_size, take_lists
 from capshare.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 
+_LOT_BYTES = 256 << 10
+
 
 class Terms(NamedTuple):
     """Some texts as a ragged array of ``codes``, which are places in the ``vocabulary``."""
@@ -60,9 +64,14 @@ def words_within(runs: pa.Array, characters: str = r"\pL") -> Terms:
     return split_on_spaces(pc.replace_substring_regex(pc.utf8_lower(runs), others, " "))
 
 
+def in_lots(vocabulary: pa.Array) -> Iterator[slice]:
+    """Parts of a vocabulary that are small enough for work that takes a hundred bytes per character."""
+    return slices_by_size(byte_lengths(vocabulary) + 1, _LOT_BYTES)
+
+
 def hash_terms(terms: pa.Array) -> np.ndarray:
-    strings = terms.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
-    return np.fromiter(map(xxhash.xxh3_64_intdigest, strings), np.uint64, len(terms))
+    lots = (terms[lot].cast(pa.large_binary()).to_numpy(zero_copy_only=False) for lot in in_lots(terms))
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, chain.from_iterable(lots)), np.uint64, len(terms))
 
 
 def hash_ngrams(hashes: np.ndarray, n: int) -> np.ndarray:

@@ -8,7 +8,7 @@ all, and recurring in ever greater shares of the words. Each grade is weighed as
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -18,8 +18,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from capshare.llm.arrays import (
-    SLICE_BYTES,
-    byte_lengths,
     code_points,
     count_up,
     extend_hashes,
@@ -27,23 +25,24 @@ from capshare.llm.arrays import (
     from_bytes,
     owners,
     prefix_sums,
-    slices_by_size,
+    run_bounds,
     take_lists,
-    text_slices,
+    to_bytes,
 )
-from capshare.llm.deobfuscation import restore, restored_texts, train_character_model
+from capshare.llm.budget import map_slices, map_texts
+from capshare.llm.deobfuscation import EXPANSION, restore, restored_texts, train_character_model
+from capshare.llm.samples import TRAINING_ROWS, labelled_sample
 from capshare.llm.tables import in_fold, read_corpus, read_documents
-from capshare.llm.terms import Terms, split_into_words, words_within
-from capshare.operators.joins import broadcast_if_small
+from capshare.llm.terms import Terms, in_lots, split_into_words, words_within
 from capshare.session import ship_with_tasks
-from capshare.sources.scratch import materialize, temporary_table
+from capshare.sources.scratch import temporary_table
 
 ship_with_tasks(__name__)
 
-TRAINING_ROWS = 20_000
-MOST_CUES = 4_096
 THRESHOLD = 0.5
 
+# Bytes of arrays per byte of text where every cue of every word is counted.
+_CUE_EXPANSION = 128
 # The lengths of the beginnings and endings that are cues. One that is longer than its word stands for the whole word.
 _BEGINNINGS, _ENDINGS = (4, 5, 6, 8, 16), (5, 7)
 # A cue that recurs has one more grade for each of these shares of the words that it reaches.
@@ -73,55 +72,43 @@ def train_toxicity_model(docs: DataFrame, labels: DataFrame, training_rows: int
     count. Null ids, labels and texts teach nothing. Without toxic examples, the model rejects nothing.
     """
     characters = train_character_model(docs)
-    with temporary_table(_examples(docs, labels, characters, training_rows)) as examples:
-        total, toxic = examples.agg(F.count("*"), F.count_if("toxic")).first()
+    sample = labelled_sample(docs, labels, "toxic", training_rows)
+    with temporary_table(sample.withColumn("text", deobfuscated("text", characters))) as examples:
+        total, toxic = examples.agg(F.count("*"), F.count_if("label")).first()
         chosen = _choose_cues(examples, total, toxic)
         cues, holders = chosen["cue"].to_numpy().view(np.uint64), chosen["holders"].to_numpy()
         cues, holders = np.sort(cues), holders[np.argsort(cues)]
 
-        def cue_bits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in text_slices(batches):
-                present = np.zeros((len(batch), MOST_CUES), bool)
-                present[_cues_present(split_into_words(batch["text"]), cues)] = True
-                yield pa.record_batch({"bits": [row.tobytes() for row in np.packbits(present, axis=1)]})
+        def list_cues(batch: pa.RecordBatch) -> pa.RecordBatch:
+            text, cue = _cues_present(split_into_words(batch["text"]), cues)
+            places = to_bytes(cue.astype(np.int32), np.searchsorted(text, np.arange(len(batch) + 1)))
+            return pa.record_batch({"luck": batch["luck"], "places": places})
 
-        bits = examples.where("toxic").mapInArrow(cue_bits, "bits binary").toArrow()["bits"]
-    text, cue = np.divmod(np.flatnonzero(np.unpackbits(from_bytes(bits, np.uint8)[0])), MOST_CUES)
-    weights, background = _fit_noisy_or(text, cue, holders, toxic, total)
-    useful = weights > 1e-4
-    return ToxicityModel(characters, cues[useful], weights[useful], background)
+        held = map_slices(examples.where("label"), list_cues, "luck long, places binary", _CUE_EXPANSION).toArrow()
+    cue, bounds = from_bytes(held.sort_by("luck")["places"], np.int32)
+    weights, background = _fit_noisy_or(owners(bounds), cue, holders, toxic, total)
+    return ToxicityModel(characters, cues, weights, background)
 
 
 def toxicity(text: Column | str, model: ToxicityModel) -> Column:
-    """The chance that a text is toxic. A null or empty text gets that of a text without cues, which is below a half."""
+    """The chance that a text is toxic. A null or empty text gets that of a text without cues, which is below a half.
 
-    def score(texts: pa.Array) -> np.ndarray:
-        runs = restore(texts, model.characters)
-        text, cue = _cues_present(runs.refine(words_within(runs.vocabulary)), model.cues)
-        return -np.expm1(-model.background - np.bincount(text, model.weights[cue], len(texts)))
-
-    @F.arrow_udf("double")
-    def toxicity_score(texts: pa.Array) -> pa.Array:
-        return pa.array(np.concatenate([score(texts[rows]) for rows in slices_by_size(byte_lengths(texts))]))
-
-    return toxicity_score(text)
+    A text of any length is decoded and scored as a whole. One that is longer than a slice takes some ten times its size
+    in memory, and up to forty if it has no spaces.
+    """
+    return map_texts(text, partial(_score, model=model), "double", EXPANSION)
 
 
 def deobfuscated(text: Column | str, characters: np.ndarray) -> Column:
     """A text as it is scored: restored, in lower case and with single spaces. Null gives the empty text."""
-
-    @F.arrow_udf("string")
-    def restored_text(texts: pa.Array) -> pa.Array:
-        parts = slices_by_size(byte_lengths(texts))
-        return pa.concat_arrays([restored_texts(restore(texts[rows], characters)) for rows in parts])
-
-    return restored_text(text)
+    return map_texts(text, lambda texts: restored_texts(restore(texts, characters)), "string", EXPANSION)
 
 
 def without_toxic(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """The rows, unchanged, whose ``text`` scores below the threshold. A score that ties with it is toxic.
 
-    Each row is judged alone, with no shuffle, so ids, repeats and other columns make no difference.
+    Each row is judged alone, with no shuffle, so ids, repeats and other columns make no difference, and an empty table
+    stays empty.
     """
     return docs.where(toxicity("text", model) < THRESHOLD)
 
@@ -134,21 +121,15 @@ def document_toxicity(spark: SparkSession, data_dir: str, *, training_rows: int
     return scored.withColumn("predicted", (F.col("score") >= THRESHOLD).cast("int"))
 
 
-def _examples(docs: DataFrame, labels: DataFrame, characters: np.ndarray, limit: int) -> DataFrame:
-    """The restored ``text`` of the drawn documents, and whether each is ``toxic``."""
-    known = labels.where("toxic IS NOT NULL").groupBy("doc_id").agg((F.max("toxic").cast("int") > 0).alias("toxic"))
-    known = known.join(docs.select("doc_id"), "doc_id", "left_semi").withColumn("luck", F.xxhash64("doc_id"))
-    # A first cut to about twice the limit keeps every task from sending its own best rows to the one that chooses.
-    share = min(1.0, (2 * limit + 100) / max(known.count(), 1))
-    drawn = materialize(known.where(F.col("luck") <= (2 * share - 1) * 2.0**63).orderBy("luck", "doc_id").limit(limit))
-    texts = docs.select("doc_id", "text").where("text IS NOT NULL").join(broadcast_if_small(drawn), "doc_id")
-    texts = texts.groupBy("doc_id", "toxic").agg(F.max("text").alias("text"))
-    return texts.select("toxic", deobfuscated("text", characters).alias("text"))
+def _score(texts: pa.Array, model: ToxicityModel) -> pa.Array:
+    runs = restore(texts, model.characters)
+    text, cue = _cues_present(runs.refine(words_within(runs.vocabulary)), model.cues)
+    return pa.array(-np.expm1(-model.background - np.bincount(text, model.weights[cue], len(texts))))
 
 
 def _choose_cues(examples: DataFrame, total: int, toxic: int) -> pa.Table:
-    """The cues that go most clearly with toxicity, each with the number of its ``holders``."""
-    counts = examples.mapInArrow(_count_cues, "cue long, holders long, bad long")
+    """Every cue that goes significantly with toxicity in the sample, with the number of its ``holders``."""
+    counts = map_slices(examples, _count_cues, "cue long, holders long, bad long", _CUE_EXPANSION)
     counts = counts.groupBy("cue").agg(F.sum("holders").alias("holders"), F.sum("bad").alias("bad"))
 
     def spread(*cells: Column | int) -> Column:
@@ -157,22 +138,20 @@ def _choose_cues(examples: DataFrame, total: int, toxic: int) -> pa.Table:
     holders, bad = F.col("holders"), F.col("bad")
     cells = spread(bad, holders - bad, toxic - bad, total - toxic - holders + bad)
     g = 2 * (cells - spread(holders, total - holders) - spread(toxic, total - toxic) + spread(total))
-    telling = counts.where(bad * total > holders * toxic).withColumn("g", g).where(F.col("g") >= _LEAST_G)
-    return telling.orderBy(F.desc("g"), "cue").limit(MOST_CUES).toArrow()
+    return counts.where((bad * total > holders * toxic) & (g >= _LEAST_G)).toArrow()
 
 
-def _count_cues(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    # Every word has several cues, so this takes smaller slices.
-    for batch in text_slices(batches, SLICE_BYTES // 2):
-        words = split_into_words(batch["text"])
-        text, held = _graded_cues(words, *_cues_of(words.vocabulary))
-        cues, cue = np.unique(held, return_inverse=True)
-        bad = np.bincount(cue[np.asarray(batch["toxic"])[text]], minlength=len(cues))
-        yield pa.record_batch({"cue": cues.view(np.int64), "holders": np.bincount(cue), "bad": bad})
+def _count_cues(batch: pa.RecordBatch) -> pa.RecordBatch:
+    words = split_into_words(batch["text"])
+    hashes = _cues_of(words.vocabulary)
+    text, held = _graded_cues(words, hashes.ravel(), np.arange(len(hashes) + 1) * hashes.shape[1])
+    cues, holders = np.unique(held, return_counts=True)
+    bad = np.bincount(np.searchsorted(cues, held[np.asarray(batch["label"])[text]]), minlength=len(cues))
+    return pa.record_batch({"cue": cues.view(np.int64), "holders": holders, "bad": bad})
 
 
-def _cues_of(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The hashes of each word's cues in their lowest grade, as a ragged array."""
+def _cues_of(words: pa.Array) -> np.ndarray:
+    """A row for each word, with the hashes of its cues in their lowest grade."""
     characters, bounds = code_points(pc.binary_join_element_wise("", words, "", " "))
     characters, before, after = characters.astype(np.uint64), bounds[:-1], bounds[1:] - 1
     columns = []
@@ -182,14 +161,18 @@ def _cues_of(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
             hashes = extend_hashes(hashes, characters[np.clip(start + step * length, before, after)])
             if length in lengths:
                 columns.append(hashes)
-    return np.stack(columns, axis=1).ravel() & ~_GRADE, np.arange(len(words) + 1) * len(columns)
+    return np.stack(columns, axis=1) & ~_GRADE
 
 
 def _cues_present(words: Terms, cues: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each pair of a text and the place of a cue that it holds."""
-    hashes, bounds = _cues_of(words.vocabulary)
-    wanted = find_sorted(cues & ~_GRADE, hashes) >= 0
-    text, held = _graded_cues(words, hashes[wanted], prefix_sums(wanted)[bounds])
+    """Each pair of a text and the place of a cue that it holds, in the order of the texts."""
+    ungraded, hashes, counts = pa.array(cues & ~_GRADE), [cues[:0]], np.empty(len(words.vocabulary), np.int64)
+    for lot in in_lots(words.vocabulary):
+        offered = _cues_of(words.vocabulary[lot])
+        wanted = np.asarray(pc.is_in(offered.ravel(), ungraded)).reshape(offered.shape)
+        hashes.append(offered[wanted])
+        counts[lot] = wanted.sum(axis=1)
+    text, held = _graded_cues(words, np.concatenate(hashes), prefix_sums(counts))
     places = find_sorted(cues, held)
     return text[places >= 0], places[places >= 0]
 
@@ -197,12 +180,22 @@ def _cues_present(words: Terms, cues: np.ndarray) -> tuple[np.ndarray, np.ndarra
 def _graded_cues(words: Terms, hashes: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Given some cues for each word of the vocabulary, each pair of a text and a grade that one of them has there."""
     cues, codes = np.unique(hashes, return_inverse=True)
-    wanted = (np.diff(bounds) > 0)[words.codes]
-    codes, bounds = take_lists(codes, bounds, words.codes[wanted])
-    pairs, times = np.unique(np.repeat(owners(words.bounds)[wanted] << 32, np.diff(bounds)) | codes, return_counts=True)
-    text, cue = pairs >> 32, cues[pairs & 0xFFFFFFFF]
+    text, cue, times = _count_per_text(words, codes.astype(np.int32), bounds)
     pair, grade = count_up(1 + (times > 1) * np.digitize(times / np.diff(words.bounds)[text], _SHARES))
-    return text[pair], cue[pair] | grade.astype(np.uint64)
+    return text[pair], cues[cue[pair]] | grade.view(np.uint64)
+
+
+def _count_per_text(words: Terms, cues: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each pair of a text and a cue, and how often it occurs. Words are counted before they are spelt out as cues."""
+    wanted = np.flatnonzero((np.diff(bounds) > 0)[words.codes])
+    text = np.searchsorted(words.bounds, wanted, side="right") - 1
+    pairs, times = np.unique(text << 32 | words.codes[wanted], return_counts=True)
+    cue, bounds = take_lists(cues, bounds, pairs & 0xFFFFFFFF)
+    pairs = np.repeat(pairs >> 32 << 32, np.diff(bounds)) | cue
+    order = np.argsort(pairs)
+    starts = run_bounds(pairs[order])[:-1]
+    pairs, times = pairs[order[starts]], np.add.reduceat(np.repeat(times, np.diff(bounds))[order], starts)
+    return (pairs >> 32).astype(np.int32), pairs.astype(np.int32), times
 
 
 def _fit_noisy_or(

@@ -54,7 +54,7 @@ def prose(draw: random.Random, words: int, choices: Sequence[str] = WORDS) -> st
 @cache
 def long_text() -> str:
     """Over 5 MB of prose in lines, which is more than any operator's slice."""
-    draw = random.Random(0)
+    draw = random.Random("long")
     return ".\n".join(prose(draw, 1_000) for _ in range(700))
 
 

@@ -3,17 +3,20 @@
 from __future__ import annotations
 
 import itertools
+import math
 import random
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
 import pytest
+import regex
 
-from capshare.llm import deobfuscation
+from capshare.llm import deobfuscation, viterbi
 from capshare.llm.arrays import code_points
 from capshare.llm.deobfuscation import LOOKALIKES, restore, restored_texts
-from capshare.llm.toxicity import toxicity, train_toxicity_model, without_toxic
-from tests.llm.corpus import ODD_TEXTS, WORDS, frame, prose
+from capshare.llm.toxicity import _cues_of, toxicity, train_toxicity_model, without_toxic
+from tests.llm.corpus import ODD_TEXTS, WORDS, frame, long_text, prose, vocabulary
 from tests.support import as_tuples
 
 LABELS = "doc_id long, toxic int"
@@ -21,6 +24,36 @@ INSULTS = ["idiot", "loser", "stupid", "moron"]
 PLAIN = [*WORDS, *["a", "good", "been", "well,", "yes!", "2024"] * 20]
 
 
+def plain_reading(string: str, costs: np.ndarray) -> str:
+    """The Viterbi algorithm from the first character to the last, with a dictionary of states."""
+    characters, bounds = code_points(pa.array([string + "\n"]))
+    alphabet = sorted({*string, *"\n".join(LOOKALIKES.values())})
+    symbols = dict(zip(alphabet, deobfuscation._symbols(np.array(list(map(ord, alphabet)))).tolist()))
+    paths = {0: (0, "")}
+    for seen, readings, skipping in zip(string + "\n", *deobfuscation._lattice(characters, bounds)):
+        lookalikes = [(letter, deobfuscation._LOOKALIKE_COST) for letter in LOOKALIKES.get(seen, "")]
+        options = [(seen, 0), *lookalikes][:readings] + [("", int(skipping))] * bool(skipping)
+        earlier, paths = paths, {}
+        for (state, (cost, read)), (letter, toll) in itertools.product(sorted(earlier.items()), options):
+            if letter:
+                gram = 32 * state + symbols[letter]
+                state, cost = gram % 32**3 if symbols[letter] else 0, cost + int(costs[gram])
+            if state not in paths or cost + toll < paths[state][0]:
+                paths[state] = cost + toll, read + letter
+    return paths[0][1][:-1]
+
+
+def plain_score(text: str | None, model) -> float:
+    """The noisy-or, word by word and grade by grade."""
+    (restored,) = restored_texts(restore(pa.array([text], pa.string()), model.characters)).to_pylist()
+    words, weights = regex.findall(r"\pL[\pL\pM]*", restored), dict(zip(model.cues.tolist(), model.weights))
+    total = model.background
+    for cue, times in Counter(cue for word in words for cue in _cues_of(pa.array([word]))[0].tolist()).items():
+        grades = 1 + sum(times > 1 and times / len(words) >= share for share in (1 / 512, 1 / 128, 1 / 32))
+        total += sum(weights.get(cue + grade, 0) for grade in range(grades))
+    return 1 - math.exp(-total)
+
+
 @pytest.fixture(scope="module")
 def model(spark):
     draw = random.Random(0)
@@ -70,11 +103,45 @@ def test_decoding_finds_the_cheapest_of_all_paths(model):
         assert costs[restore(pa.array([word]), model.characters).vocabulary[0].as_py()] == min(costs.values())
 
 
+@pytest.mark.parametrize("segment", [1, 7, 64, 10_000])
+def test_long_strings_decode_as_one_path_whatever_the_size_of_a_segment(model, monkeypatch, segment):
+    monkeypatch.setattr(viterbi, "_PATHS_AT_ONCE", 20_000)
+    draw = random.Random(4)
+    pieces = ["st*p*d", "1d10t", "l0$3r", "m000r0n", "g00d", ".", "-", "ééé", "語", "1", "!"]
+    strings = ["".join(draw.choices(pieces, k=350))[:1_000], "k" + "".join(draw.choices("a10.oo!", k=999))]
+    strings += ["z" * 1_000, "a1" * 200, "lo" + "".join(draw.choices("!$", k=150)) + "er"]
+    strings += ["x." * dots + "st*p*d" for dots in range(27, 33)]
+    expected = [plain_reading(string, model.characters) for string in strings]
+    assert restored_texts(restore(pa.array(strings), model.characters, segment)).to_pylist() == expected
+
+
+def test_scores_match_a_word_by_word_calculation(spark, model):
+    draw = random.Random(5)
+    texts = [*ODD_TEXTS, *(prose(draw, 20 * key, PLAIN + ["1d10t", *INSULTS] * key) for key in range(15))]
+    scored = as_tuples(frame(spark, enumerate(texts)).select("text", toxicity("text", model)))
+    assert len(scored) == len(texts)
+    assert all(score == pytest.approx(plain_score(text, model), abs=1e-12) for text, score in scored)
+
+
+def test_every_significant_cue_is_kept(spark):
+    draw, slurs = random.Random(6), sorted(set(vocabulary("qa xe zi wo gu ky fa jo hu ci vy ne", size=3_000)))
+    toxic = [" ".join(slurs[part::10]) for part in range(10)] * 5
+    docs = frame(spark, enumerate([*toxic, *(prose(draw, 10) for _ in range(400))]))
+    trained = train_toxicity_model(docs, frame(spark, [(key, int(key < 50)) for key in range(450)], LABELS))
+    assert len(cues := np.unique(_cues_of(pa.array(slurs)))) > 5_000 and np.isin(cues, trained.cues).all()
+
+
+def test_a_score_of_exactly_a_half_is_toxic(spark, model):
+    docs, even = frame(spark, [(1, "")]), model._replace(background=math.log(2))
+    assert as_tuples(docs.select(toxicity("text", even))) == [(0.5,)] and without_toxic(docs, even).isEmpty()
+
+
 def test_unseen_texts_are_scored_by_their_insults_alone(spark, model):
     draw = random.Random(2)
     clean = [*ODD_TEXTS, "1 ! " * 5_000, prose(draw, 100_000, PLAIN), *(prose(draw, 50, PLAIN) for _ in range(100))]
     disguises = [*INSULTS, "1D10T", "l o s e r", "s.t.u.p.1.d", "m000ron", "idiots,"]
     toxic = [f"{prose(draw, words, PLAIN)} {insult}" for insult in disguises for words in (0, 5_000)]
+    clean, toxic = [*clean, long_text(), "語" * 300_000], [*toxic, f"{long_text()} 1d10t"]
     docs = frame(spark, [(None, text) for text in clean] + [(1, text) for text in toxic])
     for key, score in as_tuples(docs.select("doc_id", toxicity("text", model))):
         assert 0.5 < score <= 1 if key else 0 <= score < 0.5
