@@ -3,17 +3,20 @@
 1. Documents with the same set are one *class*, for which the least id stands from then on.
 2. The prefix filter drops the classes that cannot be similar to any other.
 3. The others are laid out in *tiles*: a bounded lot of sets from one band of sizes, likely copies together.
-4. Each tile is compared with itself, and with the tiles whose sizes fit and whose prefixes share a key with its own.
+4. Each tile is compared with itself and with at most two *hubs*, the tiles with the most central sets near it.
    Bitmaps bound each overlap from above, and the sorted arrays are intersected where that does not settle it.
-5. A pair of tiles gives out the number of links of each set and a spanning forest, never the pairs themselves.
+5. The links so far are contracted into components. A key of the prefix filter whose sets are all in one is settled.
+   The sets of the other keys are tiled anew, a large component's by themselves, and all those tiles meet that share a
+   key and are not of one component.
 
-Nothing is sampled or capped, and a set is in exactly one tile, so every link is found and counted once.
+A meeting gives out a spanning forest, never the pairs themselves. Only sets that are already connected go uncompared,
+so the components are exact, and a group of near copies takes meetings in proportion to its size. What stays quadratic
+is a crowd of sets that all just fail to link, since each such pair has to be ruled out.
 """
 
 from __future__ import annotations
 
-import math
-from collections.abc import Iterator
+from collections.abc import Callable
 from contextlib import ExitStack
 from functools import partial
 
@@ -24,36 +27,45 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from capshare.llm.arrays import prefix_sums, run_bounds, text_slices, to_bytes, to_lists
+from capshare.llm.budget import Batches, map_batches, map_slices, slice_bytes
+from capshare.llm.in_place import map_joined, only_listed, without_listed
 from capshare.llm.prefixes import find_prefixes
-from capshare.llm.shingles import shingle_sets, similar_pairs
-from capshare.llm.tables import most_frequent, one_row_per_id, read_documents
+from capshare.llm.shingles import EXPANSION, shingle_sets, similar_pairs
+from capshare.llm.tables import most_frequent, one_row_per_id, read_corpus, spread_once
+from capshare.llm.tiles import TILE_SETS, in_groups, meetings_on_keys, meetings_with_hubs, place_in_tiles
 from capshare.operators.components import connected_components, least_connected
-from capshare.operators.joins import attach, broadcast_if_small, only_keys, without_keys
+from capshare.operators.joins import attach
 from capshare.session import ship_with_tasks
 from capshare.sources.scratch import materialize, release, temporary_table
 
 ship_with_tasks(__name__)
 
 WORDS_PER_SHINGLE, PERCENT = 5, 75
-# A tile has about this many sets at most, and fewer if they would have more shingles than this.
-TILE_SETS, TILE_SHINGLES = 256, 250_000
 
 # A shingle that this many different sets of one batch have is common. The most common ones are known to every task.
 _COMMON_IN_BATCH, _MOST_COMMON = 4, 100_000
 
 
 def jaccard_components(
-    docs: DataFrame, words_per_shingle: int = WORDS_PER_SHINGLE, percent: int = PERCENT, tile_sets: int = TILE_SETS
+    docs: DataFrame,
+    words_per_shingle: int = WORDS_PER_SHINGLE,
+    percent: int = PERCENT,
+    tile_sets: int = TILE_SETS,
+    count_links: bool = False,
 ) -> DataFrame:
-    """Per ``doc_id``: its ``n_shingles``, the least id that links lead to (``component_id``), and its ``n_links``.
+    """Per ``doc_id``: its ``n_shingles``, and the least id that links lead to, its ``component_id``.
 
     Two documents link if their intersection is at least ``percent`` of their union; exactly that is enough. Words lie
-    between ASCII white space, and A to Z count as a to z. A null text or one without words links with nothing. Of rows
-    that share an id the greatest text counts, and rows without an id are left out. Other columns are ignored, and an
-    empty table gives an empty result.
+    between ASCII white space, and A to Z count as a to z. A null text or one without words links with nothing. A text
+    of any length is shingled whole, in some fifteen times its size of memory. Of rows that share an id the greatest
+    text counts, and rows without an id are left out. Other columns are ignored, and an empty table gives an empty
+    result.
+
+    ``count_links`` adds each document's ``n_links``. No pair can then be skipped, so a group of near copies takes time
+    in the square of its size.
     """
     texts = docs.selectExpr("bigint(doc_id) AS doc_id", "text").where("doc_id IS NOT NULL")
-    return _join(one_row_per_id(texts, "doc_id", "text"), words_per_shingle, percent, tile_sets)
+    return _join(one_row_per_id(texts, "doc_id", "text"), words_per_shingle, percent, tile_sets, count_links)
 
 
 def without_near_copies(
@@ -62,18 +74,24 @@ def without_near_copies(
     """One row, unchanged, for each component: that with the least id. Rows without an id all stay."""
     docs = one_row_per_id(docs, "doc_id", "text")
     texts = docs.selectExpr("bigint(doc_id) AS doc_id", "text").where("doc_id IS NOT NULL")
-    components = _join(texts, words_per_shingle, percent, TILE_SETS)
-    return without_keys(docs, components.where("doc_id != component_id"), "doc_id")
+    copies = _join(texts, words_per_shingle, percent, TILE_SETS, False).where("doc_id != component_id")
+    return without_listed(docs, copies, ["doc_id"])
 
 
 def near_duplicate_components(
-    spark: SparkSession, data_dir: str, *, words_per_shingle: int = WORDS_PER_SHINGLE, percent: int = PERCENT
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    words_per_shingle: int = WORDS_PER_SHINGLE,
+    percent: int = PERCENT,
+    count_links: bool = False,
 ) -> DataFrame:
-    """Group all documents into components of exact and near copies, and count each document's links."""
-    return jaccard_components(read_documents(spark, data_dir), words_per_shingle, percent)
+    """Group all documents into components of exact and near copies."""
+    docs = spread_once(read_corpus(spark, data_dir, "documents"), "doc_id")
+    return jaccard_components(docs, words_per_shingle, percent, count_links=count_links)
 
 
-def _join(texts: DataFrame, words_per_shingle: int, percent: int, tile_sets: int) -> DataFrame:
+def _join(texts: DataFrame, words_per_shingle: int, percent: int, tile_sets: int, count_links: bool) -> DataFrame:
     if not 0 < percent <= 100 or words_per_shingle < 1:
         raise ValueError("percent has to be from 1 to 100, and a shingle needs a word")
     with ExitStack() as scratch:
@@ -81,52 +99,81 @@ def _join(texts: DataFrame, words_per_shingle: int, percent: int, tile_sets: int
         def stored(rows: DataFrame) -> DataFrame:
             return scratch.enter_context(temporary_table(rows))
 
-        hashed = stored(texts.mapInArrow(partial(_fingerprints, words_per_shingle=words_per_shingle), _FINGERPRINT))
+        fingerprints = partial(_fingerprints, words_per_shingle=words_per_shingle)
+        hashed = stored(map_slices(texts, fingerprints, _FINGERPRINT, EXPANSION))
         members = stored(_classes(hashed))
         counted = hashed.select(F.inline("common")).groupBy("shingle").agg(F.sum("frequency").alias("frequency"))
         shingles = members.where("doc_id = class_id").agg(F.sum("n_shingles")).first()[0] or 0
-        distinct = without_keys(texts, members.where("doc_id != class_id"), "doc_id")
-        common = most_frequent(counted, _MOST_COMMON)
-        prefixes = stored(find_prefixes(distinct, shingles, common, words_per_shingle, percent))
+        copies, common = members.where("doc_id != class_id").select("doc_id"), most_frequent(counted, _MOST_COMMON)
+        prefixes = stored(find_prefixes(texts, copies, shingles, common, words_per_shingle, percent))
 
-        copies = members.select("doc_id", "copies")
-        placed = stored(_place_in_tiles(prefixes, percent, tile_sets).join(copies, "doc_id"))
+        grouped = in_groups(prefixes, percent)
+        placed = stored(place_in_tiles(grouped, tile_sets).join(members.select("doc_id", "copies"), "doc_id"))
         tiles = stored(_fill_tiles(texts, placed, words_per_shingle))
-        meetings = _with_sets(stored(_tiles_that_meet(prefixes, placed)), tiles)
-        links = stored(meetings.mapInArrow(partial(_compare_tiles, percent=percent), _LINKS))
-
+        meetings = stored((meetings_on_keys if count_links else meetings_with_hubs)(grouped, placed))
+        links = stored(_compare(tiles, meetings, percent, spanning=not count_links))
         components = connected_components(links, "class_id", "joins")
         scratch.callback(release, components)
-        outcome = links.groupBy("class_id").agg(F.sum("n").alias("n")).join(components, F.expr("class_id = node"))
-        return materialize(
-            attach(members, outcome, ["class_id"]).selectExpr(
-                "doc_id",
-                "n_shingles",
-                "coalesce(component, class_id) AS component_id",
-                "copies - 1 + coalesce(n, 0) AS n_links",
-            )
-        )
-
-
-_LINKS = "class_id long, joins long, n long"
+
+        figures = ["coalesce(component, class_id) AS component_id"]
+        if count_links:
+            components = components.join(links.groupBy(F.col("class_id").alias("node")).sum("n"), "node")
+            figures.append("copies - 1 + coalesce(`sum(n)`, 0) AS n_links")
+        else:
+            components = _connect_the_rest(prefixes, tiles, components, percent, tile_sets, stored)
+        joined = attach(members, components, {"class_id": "node"})
+        return materialize(joined.selectExpr("doc_id", "n_shingles", *figures))
+
+
+def _connect_the_rest(
+    prefixes: DataFrame,
+    tiles: DataFrame,
+    components: DataFrame,
+    percent: int,
+    tile_sets: int,
+    stored: Callable[[DataFrame], DataFrame],
+) -> DataFrame:
+    """The final components, from comparing the sets that share a key and are not yet connected."""
+    labelled = prefixes.join(components.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+    labelled = labelled.withColumn("component", F.nvl("component", "doc_id"))
+    keys = labelled.groupBy("key").agg(F.expr("min(component) < max(component) AS open")).where("open")
+    unsettled = stored(attach(labelled, keys, ["key"], "semi"))
+    if unsettled.isEmpty():
+        return components
+
+    sizes = unsettled.groupBy("component").agg(F.count_distinct("doc_id").alias("sets"))
+    side = F.when(F.col("sets") >= tile_sets, F.col("component"))
+    grouped = stored(in_groups(attach(unsettled, sizes, ["component"]), percent, side))
+    placed = stored(place_in_tiles(grouped, tile_sets, "component"))
+    former = tiles.selectExpr("tile", "explode(sets.doc_id) AS doc_id").join(placed, "doc_id", "semi")
+    sets = only_listed(tiles, stored(former.select("tile").distinct()), ["tile"]).select(F.inline("sets"))
+    # From here on a set goes by the name of its component, so what is found are links between components.
+    retiled = stored(_gather(sets.join(placed, "doc_id").withColumn("doc_id", F.col("component"))))
+    links = _compare(retiled, stored(meetings_on_keys(grouped, placed)), percent, spanning=True)
+    if (links := stored(links.where("class_id != joins"))).isEmpty():
+        return components
+    merged = connected_components(links, "class_id", "joins")
+    moved = attach(components, merged.selectExpr("node", "component AS root"), {"component": "node"})
+    return moved.selectExpr("node", "nvl(root, component) AS component").union(merged.join(components, "node", "anti"))
+
+
 _FINGERPRINT = "doc_id long, n_shingles long, fingerprint binary, common array<struct<shingle: long, frequency: long>>"
 
 
-def _fingerprints(batches: Iterator[pa.RecordBatch], words_per_shingle: int) -> Iterator[pa.RecordBatch]:
+def _fingerprints(batch: pa.RecordBatch, words_per_shingle: int) -> pa.RecordBatch:
     """A 128-bit hash of each set. The last row of a batch also lists the shingles that are common in the batch."""
-    for batch in text_slices(batches):
-        sets = shingle_sets(batch["text"], words_per_shingle)
-        fingerprints = [xxhash.xxh3_128_digest(each) for each in sets]
-        shingles = np.sort(np.concatenate(list(dict(zip(fingerprints, sets)).values())))
-        bounds = run_bounds(shingles)
-        often = np.flatnonzero(np.diff(bounds) >= _COMMON_IN_BATCH)
-        common = pa.StructArray.from_arrays([shingles[bounds[often]], np.diff(bounds)[often]], ["shingle", "frequency"])
-        yield pa.record_batch({
-            "doc_id": batch["doc_id"],
-            "n_shingles": [len(each) for each in sets],
-            "fingerprint": fingerprints,
-            "common": to_lists(common, [0] * len(batch) + [len(common)]),
-        })
+    sets = shingle_sets(batch["text"], words_per_shingle)
+    fingerprints = [xxhash.xxh3_128_digest(each) for each in sets]
+    shingles = np.sort(np.concatenate(list(dict(zip(fingerprints, sets)).values())))
+    bounds = run_bounds(shingles)
+    often = np.flatnonzero(np.diff(bounds) >= _COMMON_IN_BATCH)
+    common = pa.StructArray.from_arrays([shingles[bounds[often]], np.diff(bounds)[often]], ["shingle", "frequency"])
+    return pa.record_batch({
+        "doc_id": batch["doc_id"],
+        "n_shingles": [len(each) for each in sets],
+        "fingerprint": fingerprints,
+        "common": to_lists(common, [0] * len(batch) + [len(common)]),
+    })
 
 
 def _classes(hashed: DataFrame) -> DataFrame:
@@ -138,53 +185,43 @@ def _classes(hashed: DataFrame) -> DataFrame:
     )
 
 
-def _place_in_tiles(prefixes: DataFrame, percent: int, tile_sets: int) -> DataFrame:
-    """Each remaining ``doc_id`` with its ``tile``. Similar sets are in the same band of sizes or in the next."""
-    band = F.floor(F.log("size") / math.log(101 / percent)).alias("band")
-    sets = prefixes.select("doc_id", "size", "anchor", band).distinct()
-    needed = F.ceil(F.greatest(F.count("*") / tile_sets, F.sum("size") / TILE_SHINGLES)).alias("tiles")
-    return attach(sets, sets.groupBy("anchor", "band").agg(needed), ["anchor", "band"]).select(
-        "doc_id", F.xxhash64("anchor", "band", F.pmod(F.xxhash64("doc_id"), "tiles")).alias("tile")
-    )
-
-
 def _fill_tiles(texts: DataFrame, placed: DataFrame, words_per_shingle: int) -> DataFrame:
-    def shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches):
+    def shingle(batches: Batches) -> Batches:
+        for batch in text_slices(batches, slice_bytes(EXPANSION)):
             sets = shingle_sets(batch["text"], words_per_shingle)
             packed = to_bytes(np.concatenate(sets), prefix_sums([len(each) for each in sets]))
             yield batch.select(["tile", "doc_id", "copies"]).append_column("shingles", packed)
 
-    sets = texts.join(broadcast_if_small(placed), "doc_id")
-    sets = sets.mapInArrow(shingle, "tile long, doc_id long, copies long, shingles binary")
-    return sets.groupBy("tile").agg(F.collect_list(F.struct("doc_id", "copies", "shingles")).alias("sets"))
+    places, schema = placed.select("doc_id", "tile", "copies"), "tile long, doc_id long, copies long, shingles binary"
+    return _gather(map_joined(texts, places, ["doc_id"], "inner", shingle, schema))
 
 
-def _tiles_that_meet(prefixes: DataFrame, placed: DataFrame) -> DataFrame:
-    keys = prefixes.join(broadcast_if_small(placed), "doc_id").groupBy("key", "tile")
-    keys = keys.agg(F.min("size").alias("size"), F.max("reach").alias("reach"))
-    fit = "a.key = b.key AND a.tile < b.tile AND a.size <= b.reach AND b.size <= a.reach"
-    return keys.alias("a").join(keys.alias("b"), F.expr(fit)).selectExpr("a.tile", "b.tile AS other").distinct()
+def _gather(sets: DataFrame) -> DataFrame:
+    return sets.groupBy("tile").agg(F.collect_list(F.struct("doc_id", "copies", "shingles")).alias("sets"))
 
 
-def _with_sets(meetings: DataFrame, tiles: DataFrame) -> DataFrame:
-    """The ``sets`` of every tile alone, and once more beside the ``other_sets`` of each tile that it meets."""
-    involved = only_keys(tiles, meetings.selectExpr("explode(array(tile, other)) AS tile"), "tile")
+def _compare(tiles: DataFrame, meetings: DataFrame, percent: int, spanning: bool) -> DataFrame:
+    """Compare the sets of every tile with each other, and with those of each tile that it meets."""
+    involved = only_listed(tiles, meetings.selectExpr("explode(array(tile, other)) AS tile").distinct(), ["tile"])
     paired = meetings.join(involved, "tile").join(involved.toDF("other", "other_sets"), "other")
-    return paired.select("sets", "other_sets").unionByName(tiles.select("sets"), allowMissingColumns=True)
+    both = paired.select("sets", "other_sets").unionByName(tiles.select("sets"), allowMissingColumns=True)
+    compare = partial(_compare_tiles, percent=percent, spanning=spanning)
+    return map_batches(both, compare, "class_id long, joins long, n long")
 
 
-def _compare_tiles(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
-    """For each set with links in a meeting: how many documents those lead to, and the first set of its tree."""
+def _compare_tiles(batches: Batches, percent: int, spanning: bool) -> Batches:
+    """For each set with links in a meeting: how many documents those lead to, and the least id of its tree."""
     for batch in batches:
         found = []
         for own, other in zip(batch["sets"], batch["other_sets"]):
             members = own.as_py() + (other.as_py() or [])
             ids, copies = np.array([(member["doc_id"], member["copies"]) for member in members]).T
             sets = [np.frombuffer(member["shingles"], np.int64) for member in members]
-            left, right = similar_pairs(sets[: len(own)], sets[len(own) :] or None, percent)
+            names, nodes = np.unique(ids, return_inverse=True)
+            trees = nodes if spanning else None
+            left, right = similar_pairs(sets[: len(own)], sets[len(own) :] or None, percent, trees)
             right = right + len(own) * other.is_valid
             links = np.bincount(left, copies[right], len(ids)) + np.bincount(right, copies[left], len(ids))
-            joins = ids[least_connected(left, right, len(ids))]
+            joins = names[least_connected(nodes[left], nodes[right], len(names))[nodes]]
             found.append(np.stack([ids, joins, links.astype(np.int64)])[:, links > 0])
         yield pa.record_batch(list(np.concatenate(found, axis=1)), ["class_id", "joins", "n"])

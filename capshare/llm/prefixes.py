@@ -16,11 +16,13 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from capshare.llm.arrays import extend_hashes, from_bytes, owners, run_bounds, text_slices, to_bytes
-from capshare.llm.shingles import shingle_sets
+from capshare.llm.budget import map_groups, slice_bytes
+from capshare.llm.in_place import map_joined
+from capshare.llm.shingles import EXPANSION, shingle_sets
 from capshare.session import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -29,15 +31,19 @@ SHINGLES_PER_BUCKET = 1_500_000
 
 # A parcel lists documents with their set sizes, how many values each has in the parcel, and then those values.
 _PARCEL = "bucket int, is_common boolean, docs binary, sizes binary, counts binary, values binary"
+_PREFIX = "doc_id long, size long, anchor long, fringe long, key long, reach long"
 # A key sorts a shingle: from its top, the level of its frequency, its bucket and its token.
 _LEVEL_SHIFT, _COMMON_LEVELS = 56, 64
 
 
-def find_prefixes(texts: DataFrame, shingles: int, common: pa.Table, words_per_shingle: int, percent: int) -> DataFrame:
-    """One row per ``doc_id`` and shared ``key`` of its prefix, for texts with different sets and ``shingles`` in all.
+def find_prefixes(
+    texts: DataFrame, copies: DataFrame, shingles: int, common: pa.Table, words_per_shingle: int, percent: int
+) -> DataFrame:
+    """One row per ``doc_id`` and shared ``key`` of its prefix. Without the ``copies``, there are ``shingles`` in all.
 
     If that key is the first that the set shares with a similar one, the other has at most ``reach`` shingles. The
-    set's own ``size`` is given too, and an ``anchor``: a key that its near copies are likely to be given as well.
+    set's own ``size`` is given too, and an ``anchor``: a key that its near copies are likely to be given as well. Its
+    ``fringe`` is the number of its shingles that are rarer than the anchor, which is least for the copies' original.
 
     ``common`` has the ``frequency`` of each ``shingle`` that would overload its bucket. These are not counted again,
     but come last in the order and travel with their document.
@@ -48,7 +54,7 @@ def find_prefixes(texts: DataFrame, shingles: int, common: pa.Table, words_per_s
     known = spark.sparkContext.broadcast((common["shingle"].combine_chunks(), common_tokens.astype(np.uint32)))
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches):
+        for batch in text_slices(batches, slice_bytes(EXPANSION)):
             sets = shingle_sets(batch["text"], words_per_shingle)
             sizes, hashes = np.array([len(each) for each in sets], np.int32), np.concatenate(sets)
             docs, sizes = np.repeat(batch["doc_id"].to_numpy(), sizes), np.repeat(sizes, sizes)
@@ -58,11 +64,11 @@ def find_prefixes(texts: DataFrame, shingles: int, common: pa.Table, words_per_s
             yield _parcels((hashes[rare] >> 32) % buckets, docs[rare], sizes[rare], tokens)
             yield _parcels(_home(docs[rest], buckets), docs[rest], sizes[rest], known.value[1][place[rest]], True)
 
-    def send_back_shared(key: tuple[pa.Scalar, ...], parcels: pa.Table) -> pa.Table:
+    def send_back_shared(parcels: pa.Table) -> pa.Table:
         docs, sizes, tokens = _unpack(parcels.filter(pc.invert(parcels["is_common"])), np.uint32)
         _, code, frequency = np.unique(tokens, return_inverse=True, return_counts=True)
         shared = np.flatnonzero((frequency > 1)[code])
-        keys = _level(frequency[code[shared]]) << _LEVEL_SHIFT | key[0].as_py() << 32 | tokens[shared]
+        keys = _level(frequency[code[shared]]) << _LEVEL_SHIFT | parcels["bucket"][0].as_py() << 32 | tokens[shared]
         counted = _parcels(_home(docs[shared], buckets), docs[shared], sizes[shared], keys)
 
         docs, sizes, tokens = _unpack(parcels.filter(parcels["is_common"]), np.uint32)
@@ -79,16 +85,24 @@ def find_prefixes(texts: DataFrame, shingles: int, common: pa.Table, words_per_s
         rest = bounds[doc + 1] - np.arange(len(keys))
         # Most shingles of a near copy are as frequent as its group is large. The first such is a MinHash of them.
         levels = run_bounds(doc << 8 | keys >> _LEVEL_SHIFT)
-        anchors = keys[levels[np.searchsorted(levels, (bounds[:-1] + bounds[1:]) // 2, side="right") - 1]]
-        reach = rest * (100 + percent) // percent - sizes
-        rows = pa.table({"doc_id": docs, "size": sizes, "anchor": anchors[doc], "key": keys, "reach": reach})
-        return rows.filter(100 * rest >= percent * sizes)
-
-    def by_bucket(parcels: DataFrame):
+        anchors = levels[np.searchsorted(levels, (bounds[:-1] + bounds[1:]) // 2, side="right") - 1]
+        kept = np.flatnonzero(100 * rest >= percent * sizes)
+        doc, sizes = doc[kept], sizes[kept]
+        return pa.table({
+            "doc_id": docs[kept],
+            "size": sizes,
+            "anchor": keys[anchors][doc],
+            "fringe": sizes - (bounds[1:] - anchors)[doc],
+            "key": keys[kept],
+            "reach": rest[kept] * (100 + percent) // percent - sizes,
+        })
+
+    def by_bucket(parcels: DataFrame) -> GroupedData:
         return parcels.repartitionById(buckets, F.col("bucket")).groupBy("bucket")
 
-    shared = by_bucket(texts.mapInArrow(send, _PARCEL)).applyInArrow(send_back_shared, _PARCEL)
-    return by_bucket(shared).applyInArrow(cut_prefixes, "doc_id long, size long, anchor long, key long, reach long")
+    parcels = map_joined(texts, copies, ["doc_id"], "anti", send, _PARCEL)
+    shared = map_groups(by_bucket(parcels), send_back_shared, _PARCEL)
+    return map_groups(by_bucket(shared), cut_prefixes, _PREFIX)
 
 
 def _level(frequency: np.ndarray) -> np.ndarray:

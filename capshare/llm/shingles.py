@@ -12,6 +12,9 @@ from capshare.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 
+# Bytes of arrays per byte of text that is shingled.
+EXPANSION = 32
+
 
 def shingle_sets(texts: pa.Array, words_per_shingle: int) -> list[np.ndarray]:
     """Each text's distinct shingles, as sorted 64-bit hashes. A text with fewer words is one shingle, if it has any."""
@@ -24,12 +27,17 @@ def shingle_sets(texts: pa.Array, words_per_shingle: int) -> list[np.ndarray]:
     return [sorted_distinct(grams[start : start + count]) for start, count in zip(prefix_sums(sizes + lacking), counts)]
 
 
-def similar_pairs(left: list[np.ndarray], right: list[np.ndarray] | None, percent: int) -> tuple[np.ndarray, ...]:
+def similar_pairs(
+    left: list[np.ndarray], right: list[np.ndarray] | None, percent: int, connected: np.ndarray | None = None
+) -> tuple[np.ndarray, ...]:
     """The pairs of a left and a right set whose Jaccard similarity reaches ``percent``; without ``right``, within left.
 
     Each set is hashed into a bitmap. A bit that only one of two bitmaps has stands for a shingle that only one of the
     sets has, so counting such bits bounds the overlap from above (Sandes, Teodoro and Melo, "Bitmap Filter", 2020).
     Only the pairs that this leaves in doubt are intersected.
+
+    ``connected`` numbers the components that the left and then the right sets are known to be in. With it, sets that
+    those or the pairs so far connect are not compared, which gives fewer pairs and the same components.
     """
     within, right = right is None, right or left
     left_sizes, right_sizes = (np.array([len(each) for each in sets]) for sets in (left, right))
@@ -42,14 +50,26 @@ def similar_pairs(left: list[np.ndarray], right: list[np.ndarray] | None, percen
     bits = 64 << int(max(left_sizes.max(), right_sizes.max()) // 16).bit_length()
     left_maps = _bitmaps(left, bits)
     right_maps = left_maps if within else _bitmaps(right, bits)
-    similar = np.zeros_like(doubtful)
-    for row in np.flatnonzero(doubtful.any(axis=1)):
-        others = np.flatnonzero(doubtful[row])
-        differing = np.bitwise_count(left_maps[row] ^ right_maps[others]).sum(axis=1, dtype=np.int64)
-        others = others[(together[row, others] - differing) // 2 >= needed[row, others]]
-        if len(others):
+    trees = np.arange(len(left) + len(right) * (not within)) if connected is None else connected.copy()
+    similar, right_trees = np.zeros_like(doubtful), trees[-len(right) :]
+
+    def intersect(row: int, others: np.ndarray) -> None:
+        if len(others := others[right_trees[others] != trees[row]]):
             shared = find_sorted(left[row], np.concatenate([right[other] for other in others])) >= 0
             similar[row, others] = list_sums(shared, prefix_sums(right_sizes[others])) >= needed[row, others]
+            if connected is not None:
+                reached = np.zeros(len(trees), bool)
+                reached[right_trees[similar[row]]] = True
+                trees[reached[trees]] = trees[row]
+
+    for row in np.flatnonzero(doubtful.any(axis=1)):
+        others = np.flatnonzero(doubtful[row] & (right_trees != trees[row]))
+        differing = np.bitwise_count(left_maps[row] ^ right_maps[others]).sum(axis=1, dtype=np.int64)
+        spare = (together[row, others] - differing) // 2 - needed[row, others]
+        others = others[np.argsort(-spare)][: np.count_nonzero(spare >= 0)]
+        # The likeliest goes first, since a link to it spares comparing the rest of its tree.
+        intersect(row, others[:1])
+        intersect(row, others[1:])
     return np.nonzero(similar)
 
 

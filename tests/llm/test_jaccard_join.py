@@ -11,9 +11,11 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
+from capshare.llm import jaccard_join
 from capshare.llm.jaccard_join import jaccard_components
 from capshare.llm.shingles import similar_pairs
-from tests.llm.corpus import ODD_TEXTS, edited, frame, prose
+from capshare.operators.components import least_connected
+from tests.llm.corpus import ODD_TEXTS, edited, frame, long_text, prose
 from tests.support import assert_same_rows
 
 SETS = st.lists(st.sets(st.sampled_from([-(2**63), -1, 0, 1, 2, 64, 65, 128, 2**40]), min_size=1), min_size=1)
@@ -59,12 +61,51 @@ def test_bitmaps_rule_out_no_similar_pair(left, right, percent):
     assert list(zip(*found)) == [(i, j) for (i, one), (j, other) in pairs if is_similar(one, other, percent)]
 
 
+@given(SETS, st.none() | SETS, st.integers(1, 100))
+def test_skipping_connected_sets_leaves_the_same_components(left, right, percent):
+    tiles = [sets and [np.array(sorted(each)) for each in sets] for sets in (left, right)]
+    offset, nodes = len(left) * bool(right), len(left + (right or []))
+    pairs = (similar_pairs(*tiles, percent, connected) for connected in (None, np.arange(nodes)))
+    assert np.array_equal(*(least_connected(one, other + offset, nodes) for one, other in pairs))
+
+
+@pytest.mark.parametrize("count_links", [True, False])
 @pytest.mark.parametrize("n, percent, tile_sets", [(5, 75, 8), (2, 50, 256)])
-def test_components_and_links_match_comparing_all_pairs(spark, n, percent, tile_sets):
+def test_components_and_links_match_comparing_all_pairs(spark, n, percent, tile_sets, count_links):
     texts = corpus()
     rows = [*texts.items(), *list(texts.items())[-3:], (list(texts)[-5], None), (None, "a b c d e")]
-    found = jaccard_components(frame(spark, rows), n, percent, tile_sets)
-    assert_same_rows(found, plain_components(texts, n, percent))
+    found = jaccard_components(frame(spark, rows), n, percent, tile_sets, count_links)
+    assert_same_rows(found, [row[: 3 + count_links] for row in plain_components(texts, n, percent)])
+
+
+@pytest.mark.parametrize("changed_words", [1, 5], ids=["all linked", "linked through the original"])
+def test_four_times_the_near_copies_take_about_four_times_the_meetings(spark, monkeypatch, changed_words):
+    meetings, compare = [], jaccard_join._compare
+
+    def count_and_compare(tiles, planned, *settings, **more):
+        meetings[-1] += tiles.count() + planned.count()
+        return compare(tiles, planned, *settings, **more)
+
+    def changed(key: int, count: int) -> str:
+        places = draw.sample(range(len(original)), count)
+        return " ".join(f"own{key}" if place in places else word for place, word in enumerate(original))
+
+    monkeypatch.setattr(jaccard_join, "_compare", count_and_compare)
+    draw = random.Random(1)
+    original = prose(draw, 200).split()
+    for copies in (500, 2_000):
+        meetings.append(0)
+        docs = [(key, changed(key, changed_words * (key != 77))) for key in range(copies)]
+        found = jaccard_components(frame(spark, docs), tile_sets=16)
+        assert_same_rows(found.groupBy("component_id").count(), [(0, copies)])
+    assert meetings[1] < 4.5 * meetings[0] and meetings[1] < 4 * 2_000 / 16
+
+
+def test_texts_of_several_megabytes_are_compared_whole(spark):
+    text = long_text()
+    same_beginning = f"{text[: len(text) * 2 // 3]} {text[: len(text) // 3][::-1]}"
+    found = jaccard_components(frame(spark, [(1, text), (2, f"another start {text[1_000:]}"), (3, same_beginning)]))
+    assert_same_rows(found.select("doc_id", "component_id"), [(1, 1), (2, 1), (3, 3)])
 
 
 def test_an_empty_table_has_no_components(spark):

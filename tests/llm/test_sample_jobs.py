@@ -95,7 +95,9 @@ def test_embedding_codes(spark, data_dir):
 
 def test_near_duplicates(spark, samples):
     texts = pd.read_parquet(f"{samples}/sf0.001/documents.parquet").set_index("doc_id")["text"].to_dict()
-    assert_same_rows(JOBS["near_duplicate_components"](spark, f"{samples}/sf0.001"), plain_components(texts, 5, 75))
+    join, expected = JOBS["near_duplicate_components"], plain_components(texts, 5, 75)
+    assert_same_rows(join(spark, f"{samples}/sf0.001"), [row[:3] for row in expected])
+    assert_same_rows(join(spark, f"{samples}/sf0.001", count_links=True), expected)
 
 
 def test_contamination(spark, data_dir, docs):
