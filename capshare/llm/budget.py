@@ -6,7 +6,8 @@ and they outlive their tasks, so left alone each would keep the most that any ta
 1. Rows reach a worker in Arrow batches of at most ``BATCH_BYTES``.
 2. An operator states its *expansion*, the bytes of arrays that it needs per byte of text, and is given slices of text
    that keep those arrays within ``WORKER_BYTES``. Only a single text that is longer than a slice can exceed that.
-3. When a task ends, its worker gives the memory that it freed back to the operating system.
+3. When a task ends, a worker that is larger than ``RESTING_BYTES`` gives its free memory back to the operating system.
+   A smaller one keeps it for the next task, since fresh pages are slow to come by, above all in virtual machines.
 
 None of them changes a result.
 """
@@ -14,8 +15,10 @@ None of them changes a result.
 from __future__ import annotations
 
 import ctypes
+import mmap
 import sys
 from collections.abc import Callable, Iterator
+from pathlib import Path
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
@@ -27,8 +30,8 @@ from capshare.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-BATCH_BYTES, WORKER_BYTES = 4 << 20, 64 << 20
-# What splitting texts into words and hashing those takes.
+BATCH_BYTES, WORKER_BYTES, RESTING_BYTES = 4 << 20, 64 << 20, 192 << 20
+# What a few arrays with an entry for every byte take.
 USUAL_EXPANSION = 16
 
 _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
@@ -89,10 +92,17 @@ def map_texts(
 
 
 def give_back() -> None:
-    """Return freed memory to the operating system. Both Arrow's allocator and the C library's would hold on to it."""
-    pa.default_memory_pool().release_unused()
-    if sys.platform == "linux" and hasattr(library := ctypes.CDLL(None), "malloc_trim"):
-        library.malloc_trim(0)
+    """Return freed memory if this process has grown too large. Arrow's allocator and the C library's both hoard it."""
+    if sys.platform == "linux" and own_bytes() > RESTING_BYTES:
+        pa.default_memory_pool().release_unused()
+        if own_bytes() > RESTING_BYTES and hasattr(library := ctypes.CDLL(None), "malloc_trim"):
+            library.malloc_trim(0)
+
+
+def own_bytes() -> int:
+    """The resident memory of this process on Linux, without that of files."""
+    _, resident, shared, *_ = map(int, Path("/proc/self/statm").read_text().split())
+    return (resident - shared) * mmap.PAGESIZE
 
 
 def _limit_batches(spark: SparkSession) -> None:
