@@ -26,14 +26,15 @@ def output_path(spark: SparkSession, output_dir: str | None, name: str) -> str:
     return f"{output_dir or scratch_folder(spark)}/{name}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, rows_per_file: int = 0) -> DataFrame:
     """Compute the rows once, into a scratch table, and return that table.
 
     This cuts the lineage, gives every later reader the very same floating-point sums, and lets the planner choose
     join strategies from the table's true size. The table lasts until it is released or the application ends.
+    Parquet buffers rows by the hundred, so rows of a megabyte or more should be limited to some ``rows_per_file``.
     """
     folder = _new_folder(rows.sparkSession)
-    rows.write.parquet(f"{folder.path}/rows")
+    rows.write.option("maxRecordsPerFile", rows_per_file).parquet(f"{folder.path}/rows")
     table = rows.sparkSession.read.schema(rows.schema).parquet(f"{folder.path}/rows")
     _FOLDER_OF[table] = folder
     return table
@@ -47,9 +48,9 @@ def release(*tables: DataFrame) -> None:
 
 
 @contextmanager
-def temporary_table(rows: DataFrame) -> Iterator[DataFrame]:
+def temporary_table(rows: DataFrame, rows_per_file: int = 0) -> Iterator[DataFrame]:
     """``materialize`` for the length of a block, so that a job which runs for months does not pile up tables."""
-    table = materialize(rows)
+    table = materialize(rows, rows_per_file)
     try:
         yield table
     finally:
