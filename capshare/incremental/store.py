@@ -99,18 +99,19 @@ class TableStore:
         return any(kind == f"batch-{batch_id}" for _, kind in self._log)
 
     def read(self, name: str, matching: DataFrame | None = None) -> DataFrame:
-        """A table as of the last complete commit, or, if it has buckets, just its rows whose keys are in ``matching``.
+        """A table as of the last complete commit, or just its rows whose keys occur in ``matching``.
 
         A table without keys is matched on all columns of ``matching``. Only the buckets of those keys are read, and
         they are not shuffled unless the keys measure more than can be broadcast. Later commits do not change what the
         returned DataFrame holds, and it stays readable for ``RETAINED_COMMITS`` of them.
         """
         table = self.tables[name]
-        if matching is not None:
-            return self._join_touched(table, matching.select(*(table.keys or matching.columns)), "semi")
-        if table.bucketed_by:
+        if not table.bucketed_by:
+            rows = self._scan(table, [f"{self.path}/{name}/commit={number}" for number in self._commits()])
+            return rows if matching is None else attach(rows, matching, matching.columns, "semi")
+        if matching is None:
             return self._scan(table, self._folders(name, self._versions[name]))
-        return self._scan(table, [f"{self.path}/{name}/commit={number}" for number in self._commits()])
+        return self._join_touched(table, matching.select(*(table.keys or matching.columns)), "semi")
 
     @contextmanager
     def commit(self, batch_id: int | None = None) -> Iterator[Commit]:
