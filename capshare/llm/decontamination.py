@@ -1,27 +1,20 @@
 """Finding benchmark items in training documents, even where they were edited or paraphrased.
 
-Texts are compared as sequences of words, without case or punctuation. An item's *seeds* are all of its word trigrams,
-however common they are and however many items share them. A document that holds a seed has the passage around it
-aligned with that item by the Smith-Waterman algorithm, which tolerates changed, added and missing words. So a copy has
-to keep three consecutive words of the item.
-
-An item of very few words may occur by chance, so its seeds are only its rare trigrams. How rare a trigram is follows
-from the corpus frequencies of its words, not from its own. Otherwise the very items that have leaked most widely would
-be the ones to lose their seeds.
+Texts are compared as sequences of words, without case or punctuation; in a script without spaces, of characters. Rare
+n-grams, the *seeds*, join documents to items. The items then travel to the files that hold those documents, and the
+passage around each seed is aligned with its item by the Smith-Waterman algorithm, which tolerates changed, added and
+missing words. The passage is so wide that no alignment through the seed can reach its edge. So a copy is found, with
+the score that aligning the whole document would give it, if it keeps one seed of the item.
 """
 
 from __future__ import annotations
 
-import math
-from collections.abc import Iterator
-from typing import NamedTuple
-
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from capshare.llm.alignment import LONGEST_COPY, MATCH, align_pairs
 from capshare.llm.arrays import (
     count_up,
     from_bytes,
@@ -32,255 +25,103 @@ from capshare.llm.arrays import (
     slices_by_size,
     take_lists,
     text_slices,
-    to_bytes,
-    to_lists,
 )
-from capshare.llm.tables import read_corpus, read_documents
-from capshare.llm.terms import hash_ngrams, hash_terms, split_into_words
-from capshare.operators.joins import attach, broadcast_if_small, without_keys
+from capshare.llm.budget import Batches, slice_bytes
+from capshare.llm.in_place import map_joined, without_listed
+from capshare.llm.seeds import EXPANSION, Criteria, hash_items, seed_hits, word_hashes
+from capshare.llm.tables import read_corpus, spread_once
+from capshare.operators.joins import attach
 from capshare.session import ship_with_tasks
 from capshare.sources.scratch import materialize
 
 ship_with_tasks(__name__)
 
-SEED_WORDS = 3
-MATCH, MISMATCH, GAP = 2, 1, 1
-
-_WORD_CHARACTERS = r"\pL\pN"
-# A trigram's seeds and a document's windows are worked through in groups of about these sizes.
-_SEEDS_PER_LOT, _WINDOWS_PER_ROW = 32, 4096
-# Passages are aligned side by side in slices of about this many words, which fit the processor's cache.
-_ALIGNED_WORDS = 1 << 14
-# A sieve has this many bits for each of its hashes, up to a size of 32 MB.
-_SIEVE_BITS_PER_HASH, _MOST_SIEVE_BITS = 4096, 1 << 28
-
-
-class Criteria(NamedTuple):
-    """What counts as a copy. An alignment is *worth* as many words as an exact copy with the same score has.
-
-    It has to be worth ``share`` of the item's words or ``enough_words``, and at least ``fewest_words``. A shorter item
-    has to be there whole, with a seed that occurs by less than ``seed_chance`` at any one place.
-    """
-
-    share: float = 0.5
-    enough_words: int = 13
-    fewest_words: int = 8
-    seed_chance: float = 1e-7
+# A row is known by its text as well as its id, which may be null or repeat.
+_ROW = ["doc_id", "_text_hash"]
+# The items of one document travel in rows of about this many words, and its passages are cut out in lots of as many.
+_WORDS_AT_ONCE = 1 << 16
 
 
 def find_contamination(docs: DataFrame, benchmark: DataFrame, criteria: Criteria = Criteria()) -> DataFrame:
     """One row per ``doc_id`` and ``item_id`` where the document holds a copy of the item.
 
     The best alignment covers the document's words from ``start_word`` up to ``end_word``, and the earliest wins a tie.
-    Its ``score`` over that of an exact copy is the ``similarity``. Null texts, and items of fewer than three words,
-    match nothing. Rows that share an id, null included, count as one. Other columns are ignored, and if either table
-    is empty, so is the result.
+    Its ``score`` over that of an exact copy is the ``similarity``. A text that is null or has no words matches nothing.
+    Neither does an item that is itself a stock phrase: shorter than a copy has to be, and with no rare part. A text of
+    any length is searched whole, in some fifteen times its size of memory. Rows that share an id, null included, count
+    as one. Other columns are ignored, and if either table is empty, so is the result.
     """
-    texts = docs.selectExpr("bigint(doc_id) AS doc_id", "text")
-    listed = benchmark.selectExpr("item_id", "xxhash64(text) AS item", "text")
-    items = listed.select("item", "text").distinct().mapInArrow(_hash_items, _ITEM)
-    items = materialize(items.where(f"size(words) >= {SEED_WORDS}"))
-
-    windows = materialize(_seeded_windows(texts, materialize(_seeds(texts, items, criteria))))
-    passages = attach(texts, broadcast_if_small(windows), ["doc_id"], "inner").mapInArrow(_cut_passages, _PASSAGE)
-    # The shuffle spreads a document's many passages, and keeps a task from needing two Python workers at once.
-    pairs = passages.join(items.select("item", "words"), "item").repartition("doc_id", "item", "start")
-    aligned = pairs.mapInArrow(_align_passages, _ALIGNMENT)
-
-    words = F.col("item_words")
-    fewest, enough = F.lit(criteria.fewest_words), F.lit(criteria.enough_words)
-    needed = MATCH * F.greatest(F.least(words, fewest), F.least(criteria.share * words, enough))
-    copies = aligned.where(F.col("score") >= needed).join(listed.select("item", "item_id").distinct(), "item")
-    best = f"min(struct(-score, start_word, end_word, score, score / ({MATCH} * item_words) AS similarity)) AS best"
-    chosen = copies.groupBy("doc_id", "item_id").agg(F.expr(best))
+    names = benchmark.selectExpr("item_id", "xxhash64(text) AS item").distinct()
+    copies = attach(_copies(docs, benchmark, criteria), names, ["item"], "inner")
+    best = F.expr("min(struct(-score, start_word, end_word, score, similarity)) AS best")
+    chosen = copies.groupBy("doc_id", "item_id").agg(best)
     return chosen.select("doc_id", "item_id", "best.score", "best.similarity", "best.start_word", "best.end_word")
 
 
 def without_contaminated(docs: DataFrame, benchmark: DataFrame, criteria: Criteria = Criteria()) -> DataFrame:
-    """The rows, unchanged, of the documents that hold no item."""
-    return without_keys(docs, materialize(find_contamination(docs, benchmark, criteria)), "doc_id")
+    """The rows, unchanged, that hold no item. Each is judged by its own text, also where ids are null or repeat."""
+    contaminated = materialize(_copies(docs, benchmark, criteria).select(*_ROW).distinct())
+    return without_listed(_identified(docs), contaminated, _ROW).drop(_ROW[1])
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the documents that hold a benchmark item or an edited copy of one, with the item and the place."""
-    return find_contamination(read_documents(spark, data_dir), read_corpus(spark, data_dir, "benchmark"))
-
+    docs = spread_once(read_corpus(spark, data_dir, "documents"), "doc_id")
+    return find_contamination(docs, read_corpus(spark, data_dir, "benchmark"))
 
-def smith_waterman(item: np.ndarray, passage: np.ndarray) -> tuple[int, int, int]:
-    """The score of the best local alignment, and where in the passage it starts and ends."""
-    score, start, end = align_pairs(item, np.array([0, len(item)]), passage, np.array([0, len(passage)]))
-    return score.item(), start.item(), end.item()
 
+def candidate_pairs(docs: DataFrame, benchmark: DataFrame, criteria: Criteria = Criteria()) -> DataFrame:
+    """The pairs that get aligned: each document and ``item`` with a seed in common, with the item's ``words``.
 
-def align_pairs(items: np.ndarray, item_bounds: np.ndarray, passages: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """``smith_waterman`` for each pair of lists of two ragged arrays, as rows of scores, starts and ends."""
-    longest_first = np.argsort(-np.diff(item_bounds))
-    aligned = np.empty((3, len(longest_first)), np.int64)
-    for rows in slices_by_size(np.diff(bounds)[longest_first] + 1, _ALIGNED_WORDS):
-        pairs = longest_first[rows]
-        aligned[:, pairs] = _align_slice(*take_lists(items, item_bounds, pairs), *take_lists(passages, bounds, pairs))
-    return aligned
-
-
-def _align_slice(items: np.ndarray, item_bounds: np.ndarray, passages: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """The pairs' tables lie side by side, those of the longest items first.
-
-    One row of the tables is kept. A cell holds its score in the high bits and its alignment's start in the low ones.
+    The ``stretches`` are the parts of the document, each as long as the item, in which the seeds begin.
     """
-    unit = 1 << 32
-    lengths, widths = np.diff(item_bounds), np.diff(bounds) + 1
-    edges, (pair, fresh) = prefix_sums(widths), count_up(widths)
-    words = np.insert(passages, bounds[:-1], 0)
-    # The way from one table into the next costs more than any alignment scores.
-    slope = (GAP * fresh + (MATCH + GAP) * edges[pair]) * unit
-    row, best = fresh, fresh.copy()
-    for place in range(lengths[0]):
-        unfinished = np.count_nonzero(lengths > place)
-        cells = edges[unfinished]
-        same = words[:cells] == np.repeat(items[item_bounds[:unfinished] + place], widths[:unfinished])
-        paired = row[: cells - 1] + (same[1:] * ((MATCH + MISMATCH) * unit) - MISMATCH * unit)
-        row = np.maximum(fresh[:cells], row[:cells] - GAP * unit)
-        np.maximum(row[1:], paired, out=row[1:])
-        row[edges[:unfinished]] = 0
-        # Gaps along the row: each cell is at least any to its left, less the cost of the way.
-        row = np.maximum.accumulate(row + slope[:cells]) - slope[:cells]
-        np.maximum(best[:cells], row, out=best[:cells])
-    score = np.maximum.reduceat(best >> 32, edges[:-1])
-    end = np.minimum.reduceat(np.where(best >> 32 == score[pair], fresh, unit), edges[:-1])
-    return np.array([score, best[edges[:-1] + end] % unit, end])
-
-
-_ITEM = "item long, words array<long>, grams array<long>"
-_PASSAGE = "doc_id long, item long, start long, passage binary"
-_ALIGNMENT = "doc_id long, item long, item_words long, score long, start_word long, end_word long"
-_GRAMS = f"posexplode(slice(grams, 1, size(words) - {SEED_WORDS - 1})) AS (place, hash)"
-
-
-def _word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    words = split_into_words(texts, _WORD_CHARACTERS)
-    return hash_terms(words.vocabulary)[words.codes], words.bounds
-
-
-def _hash_items(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each item's words, and the trigram at each of them. The last two trigrams run past the item and mean nothing."""
-    for batch in text_slices(batches):
-        words, bounds = _word_hashes(batch["text"])
-        grams = hash_ngrams(np.pad(words, (0, SEED_WORDS - 1)), SEED_WORDS)
-        lists = (to_lists(hashes.view(np.int64), bounds) for hashes in (words, grams))
-        yield pa.record_batch([batch["item"], *lists], ["item", "words", "grams"])
-
-
-def _sieve(hashes: DataFrame) -> Broadcast[np.ndarray]:
-    """A bit array of bounded size with a bit set for each ``hash``. What passes it still has to be joined."""
-    bits = min(_MOST_SIEVE_BITS, _SIEVE_BITS_PER_HASH << hashes.count().bit_length())
-    cells = hashes.groupBy(F.expr(f"shiftright(hash & {bits - 1}, 6) AS cell"))
-    filled = cells.agg(F.expr("bit_or(shiftleft(1L, int(hash & 63))) AS bits")).toArrow()
-    sieve = np.zeros(bits // 64, "<i8")
-    sieve[filled["cell"].to_numpy()] = filled["bits"].to_numpy()
-    return hashes.sparkSession.sparkContext.broadcast(sieve.view(np.uint8))
-
-
-def _sift(sieve: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-    """The places of the hashes that pass."""
-    cells = sieve[(hashes >> 3) & (len(sieve) - 1)]
-    places = np.flatnonzero(cells)
-    return places[cells[places] >> (hashes[places] & 7) & 1 == 1]
-
-
-def _seeds(texts: DataFrame, items: DataFrame, criteria: Criteria) -> DataFrame:
-    """Each seed's ``hash``, with its ``item``, its ``place`` there and the number of ``item_words``."""
-    is_short = F.size("words") < criteria.fewest_words
-    seeds, short = items.where(~is_short).selectExpr("item", "size(words) AS item_words", _GRAMS), items.where(is_short)
-    return seeds if short.isEmpty() else seeds.unionByName(_rare_seeds(texts, short, criteria))
-
-
-def _rare_seeds(texts: DataFrame, items: DataFrame, criteria: Criteria) -> DataFrame:
-    """The seeds that hardly ever occur by chance."""
-    sieve = _sieve(items.selectExpr("explode(words) AS hash"))
-
-    def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches):
-            words = split_into_words(batch["text"], _WORD_CHARACTERS)
-            hashes = hash_terms(words.vocabulary).view(np.int64)
-            wanted = _sift(sieve.value, hashes)
-            counts = words.counts()[wanted]
-            # All other words are counted together, under the hash 0.
-            others = len(words.codes) - counts.sum()
-            yield pa.record_batch({"word": np.append(hashes[wanted], 0), "frequency": np.append(counts, others)})
-
-    counts = texts.select("text").mapInArrow(count_words, "word long, frequency long")
-    counts = materialize(counts.groupBy("word").agg(F.sum("frequency").alias("frequency")))
-    total = counts.agg(F.sum("frequency")).first()[0] or 0
-
-    parts = items.selectExpr("item", "words", _GRAMS).selectExpr(
-        "item", "size(words) AS item_words", "place", "hash", f"explode(slice(words, place + 1, {SEED_WORDS})) AS word"
-    )
-    rarity = F.sum(math.log(total + 1) - F.log1p(F.zeroifnull("frequency")))
-    grams = parts.join(counts, "word", "left").groupBy("item", "item_words", "place", "hash")
-    chosen = grams.agg(rarity.alias("rarity")).where(F.col("rarity") >= -math.log(criteria.seed_chance))
-    return chosen.select("hash", "item", "place", "item_words")
-
-
-def _seeded_windows(texts: DataFrame, seeds: DataFrame) -> DataFrame:
-    """Per document with seeds, the ``windows`` of words in which a copy of an item could lie, in one or more rows."""
-    sieve = _sieve(seeds)
-
-    def find_seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches):
-            words, bounds = _word_hashes(batch["text"])
-            grams = hash_ngrams(words, SEED_WORDS).view(np.int64)
-            places = _sift(sieve.value, grams)
-            doc = np.searchsorted(bounds, places, side="right") - 1
-            hits = {"doc_id": batch["doc_id"].take(doc), "word": places - bounds[doc], "hash": grams[places]}
-            yield pa.record_batch(hits).filter(places + SEED_WORDS <= bounds[doc + 1])
-
-    hits = _with_seeds(texts.mapInArrow(find_seeds, "doc_id long, word long, hash long"), seeds)
-    # Seeds that put the item's start in the same stretch, as long as the item, share a window with room on both sides.
-    stretches = hits.selectExpr("doc_id", "item", "item_words", "floor((word - place) / item_words) AS stretch")
-    window = "struct(item, greatest(stretch - 1, 0) * item_words AS start, (stretch + 3) * item_words AS end)"
-    part = F.expr(f"rank() OVER (PARTITION BY doc_id ORDER BY item) DIV {_WINDOWS_PER_ROW}")
-    parts = stretches.distinct().withColumn("part", part).groupBy("doc_id", "part")
-    return parts.agg(F.expr(f"sort_array(collect_list({window})) AS windows")).drop("part")
-
-
-def _with_seeds(hits: DataFrame, seeds: DataFrame) -> DataFrame:
-    """Each hit with every seed of its ``hash``. The join is salted, so a widely shared trigram goes to many tasks."""
-    lots = seeds.groupBy("hash").agg(F.expr(f"ceil(count(*) / {_SEEDS_PER_LOT}) AS lots"))
-    dealt = attach(seeds, lots, ["hash"], "inner").withColumn("lot", F.expr("pmod(xxhash64(item, place), lots)"))
-    repeated = attach(hits, lots, ["hash"], "inner").withColumn("lot", F.expr("explode(sequence(0L, lots - 1))"))
-    return attach(repeated.drop("lots"), materialize(dealt.drop("lots")), ["hash", "lot"], "inner")
-
-
-def _cut_passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The words in each window. Overlapping windows of an item are merged."""
-    for batch in text_slices(batches):
-        words, bounds = _word_hashes(batch["text"])
-        doc = owners(list_bounds(batch["windows"]))
-        item, start, end = (field.to_numpy() for field in batch["windows"].flatten().flatten())
-        apart = (doc[1:] != doc[:-1]) | (item[1:] != item[:-1]) | (start[1:] > end[:-1])
-        first, last = np.append(True, apart), np.append(apart, True)
-        doc, item, start, end = doc[first], item[first], start[first], end[last]
-        sizes = np.maximum(np.minimum(end, np.diff(bounds)[doc]) - start, 0)
-        for rows in slices_by_size(sizes * words.itemsize):
-            window, place = count_up(sizes[rows])
-            passages = words[(bounds[doc[rows]] + start[rows])[window] + place]
+    items = materialize(hash_items(benchmark.selectExpr("xxhash64(text) AS item", "text").distinct(), criteria))
+    hits = seed_hits(_identified(docs).select(*_ROW, "text"), items, criteria)
+    pairs = hits.groupBy(*_ROW, "item").agg(F.expr("sort_array(collect_set(word DIV size)) AS stretches"))
+    return attach(pairs, items, ["item"], "inner")
+
+
+def _identified(docs: DataFrame) -> DataFrame:
+    return docs.withColumn(_ROW[1], F.xxhash64("text"))
+
+
+def _copies(docs: DataFrame, benchmark: DataFrame, criteria: Criteria) -> DataFrame:
+    """The best alignment in each passage of a row that holds a copy of an ``item``."""
+    part = F.expr(f"sum(size) OVER (PARTITION BY {', '.join(_ROW)} ORDER BY item) DIV {_WORDS_AT_ONCE}")
+    parts = candidate_pairs(docs, benchmark, criteria).withColumn("part", part).groupBy(*_ROW, "part")
+    wanted = materialize(parts.agg(F.expr("collect_list(struct(item, words, bar, stretches)) AS items")).drop("part"))
+    texts = _identified(docs).select(*_ROW, "text")
+    found = "item long, score long, similarity double, start_word long, end_word long"
+    return map_joined(texts, wanted, _ROW, "inner", _align_passages, f"{texts.select(*_ROW).schema.toDDL()}, {found}")
+
+
+def _align_passages(batches: Batches) -> Batches:
+    for batch in text_slices(batches, slice_bytes(EXPANSION)):
+        (words, bounds), pairs = word_hashes(batch["text"]), batch["items"].flatten()
+        items, item_bounds = from_bytes(pairs.field("words"), np.uint64)
+        pair, start, end = _passages(*from_lists(pairs.field("stretches")), np.diff(item_bounds))
+        doc, item_words = owners(list_bounds(batch["items"]))[pair], np.diff(item_bounds)[pair]
+        sizes = np.minimum(end, np.diff(bounds)[doc]) - start
+        needed = MATCH * np.minimum(pairs.field("bar").to_numpy()[pair], item_words)
+
+        for lot in slices_by_size(sizes + item_words, _WORDS_AT_ONCE):
+            passage, place = count_up(sizes[lot])
+            passages = words[(bounds[doc[lot]] + start[lot])[passage] + place], prefix_sums(sizes[lot])
+            score, first, last = align_pairs(*take_lists(items, item_bounds, pair[lot]), *passages)
             yield pa.record_batch({
-                "doc_id": batch["doc_id"].take(doc[rows]),
-                "item": item[rows],
-                "start": start[rows],
-                "passage": to_bytes(passages, prefix_sums(sizes[rows])),
-            })
-
-
-def _align_passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        items, item_bounds = from_lists(batch["words"])
-        score, start, end = align_pairs(items, item_bounds, *from_bytes(batch["passage"], np.int64))
-        yield pa.record_batch({
-            "doc_id": batch["doc_id"],
-            "item": batch["item"],
-            "item_words": np.diff(item_bounds),
-            "score": score,
-            "start_word": batch["start"].to_numpy() + start,
-            "end_word": batch["start"].to_numpy() + end,
-        })
+                **{name: batch[name].take(doc[lot]) for name in _ROW},
+                "item": pairs.field("item").take(pair[lot]),
+                "score": score,
+                "similarity": score / (MATCH * item_words[lot]),
+                "start_word": start[lot] + first,
+                "end_word": start[lot] + last,
+            }).filter(score >= needed[lot])
+
+
+def _passages(stretches: np.ndarray, bounds: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The pair, first word and end of each passage in which a copy could lie. Those that overlap are merged."""
+    pair = owners(bounds)
+    starts, ends = np.maximum(stretches - LONGEST_COPY, 0) * sizes[pair], (stretches + 1 + LONGEST_COPY) * sizes[pair]
+    apart = (pair[1:] != pair[:-1]) | (starts[1:] > ends[:-1])
+    first, last = np.append(True, apart), np.append(apart, True)
+    return pair[first], starts[first], ends[last]

@@ -11,10 +11,12 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from capshare.llm import decontamination
+from capshare.llm import decontamination, seeds
+from capshare.llm.alignment import align_pairs, smith_waterman
 from capshare.llm.arrays import from_lists
-from capshare.llm.decontamination import align_pairs, find_contamination, smith_waterman
-from tests.llm.corpus import ODD_TEXTS, WORDS, edited, frame, prose
+from capshare.llm.decontamination import candidate_pairs, find_contamination, without_contaminated
+from capshare.llm.seeds import Criteria
+from tests.llm.corpus import ODD_TEXTS, WORDS, edited, frame, long_text, prose
 from tests.support import as_tuples, assert_same_rows
 
 ITEMS = "item_id long, text string"
@@ -66,7 +68,7 @@ def test_copies_are_found_and_clean_documents_left_alone(spark):
     docs += [docs[0], (None, items[2][1]), (99, f"{items[3][1]} and {items[3][1]}"), (98, "of it is " * 2_000)]
     docs += enumerate(ODD_TEXTS, 100)
     items += [items[0], (None, items[4][1]), (20, None), (21, ""), (22, "two words"), (23, "of it is")]
-    long = (200, f"{prose(draw, 200_000)} {items[5][1]}")
+    long = (200, f"{long_text()} {items[5][1]}")
 
     found = as_tuples(find_contamination(frame(spark, [*docs, long]), frame(spark, items, ITEMS)))
     expected = {(200, 5, 2 * len(items[5][1].split()), 1.0)}
@@ -78,7 +80,7 @@ def test_copies_are_found_and_clean_documents_left_alone(spark):
     assert len(expected) > 25
     assert_same_rows([row[:4] for row in found], expected)
     places = {row[0]: row[4:] for row in found}
-    assert places[0] == (40, 40 + len(items[0][1].split())) and places[99][0] == 0 and places[200][0] == 200_000
+    assert places[0] == (40, 40 + len(items[0][1].split())) and places[99][0] == 0 and places[200][0] == 700_000
 
 
 def test_an_item_that_most_documents_hold_is_still_found(spark):
@@ -101,7 +103,8 @@ def test_a_passage_that_many_items_share_is_found_for_each(spark, monkeypatch, o
     assert len(expected) == 3 * 40
     docs.append((99, "filler " * other_words))
     assert_same_rows(found_copies(spark, docs, items), expected)
-    monkeypatch.setattr(decontamination, "_WINDOWS_PER_ROW", 7)
+    monkeypatch.setattr(decontamination, "_WORDS_AT_ONCE", 350)
+    monkeypatch.setattr(seeds, "_PAIRS_PER_LOT", 30)
     assert_same_rows(found_copies(spark, docs, items), expected)
 
 
@@ -129,5 +132,76 @@ def test_a_short_item_counts_only_if_it_is_whole_and_rare(spark):
     assert found_copies(spark, docs, items) == [(1, 1, 8)]
 
 
+@pytest.mark.parametrize("phrase", ["of the following", "of the following claims about it is most likely to be true"])
+def test_a_stock_phrase_brings_no_document_and_item_together(spark, phrase):
+    draw = random.Random(4)
+    items = frame(spark, [(key, f"which {phrase} {prose(draw, 30, WORDS[:500])}") for key in range(200)], ITEMS)
+    others = sorted(set(WORDS) - set(WORDS[:500]))
+    texts = (f"{prose(draw, 20, others)} one {phrase} {prose(draw, 20, others)}" for _ in range(500))
+    docs = frame(spark, enumerate(texts))
+    assert candidate_pairs(docs, items).isEmpty()
+    assert candidate_pairs(docs.where("doc_id < 30"), items, Criteria(rare_share=1)).count() == 30 * 200
+
+
+def test_every_verbatim_stretch_is_found_where_no_short_seed_is_rare(spark):
+    draw, few = random.Random(5), ["yes", "no"]
+    item = prose(draw, 40, few).split()
+    stretches = {" ".join(item[start : start + 13]) for start in range(28)}
+    docs = list(enumerate([*stretches, *(prose(draw, 400, few) for _ in range(500))]))
+    verbatim = {key for key, text in docs if any(stretch in text for stretch in stretches)}
+    assert len(verbatim) < len(docs)
+    assert verbatim <= {row[0] for row in found_copies(spark, docs, [(1, " ".join(item))])}
+
+
+def test_recall_on_edited_prose_with_the_word_frequencies_of_a_language(spark):
+    draw = random.Random(6)
+    by_rank = [word for rank, word in enumerate(WORDS, 1) for _ in range(2_000 // rank)]
+    items = [(key, prose(draw, draw.randint(12, 50), by_rank)) for key in range(8)]
+    # Every item has leaked sixty times, with up to half of its words edited.
+    planted = [edited(draw, text, len(text.split()) * (turn % 6) // 10) for _, text in items for turn in range(60)]
+    docs = list(enumerate(f"{prose(draw, 20, by_rank)} {text} {prose(draw, 20, by_rank)}" for text in planted))
+    expected = {row for doc in docs for row in plain_copies([doc], [items[doc[0] // 60]])}
+    found = set(found_copies(spark, [*docs, *((-key, prose(draw, 2_000, by_rank)) for key in range(1, 300))], items))
+    assert len(expected) > 300 and len(found & expected) >= 0.98 * len(expected) and found <= expected
+
+
+def test_a_paraphrase_is_found_however_often_it_is_copied(spark):
+    draw = random.Random(7)
+    item = prose(draw, 40)
+    paraphrase = " ".join("changed" if place % 5 == 0 else word for place, word in enumerate(item.split()))
+    docs = [(key, f"{prose(draw, 10)} {paraphrase}") for key in range(300)]
+    assert len(found_copies(spark, docs, [(1, item)])) == len(docs)
+
+
+def test_long_insertions_do_not_cut_a_copy_off(spark):
+    draw = random.Random(8)
+    items = [(1, prose(draw, 100))]
+    words = items[0][1].split()
+    # Only three words at one end stay together, and the rest is drawn out to two and a half times its length.
+    drawn_out = [f"{word} {'put ' * (1 + place % 2)}" for place, word in enumerate(words)]
+    copies = [" ".join([*words[:3], *drawn_out[3:]]), " ".join([*drawn_out[:-3], *words[-3:]])]
+    docs = list(enumerate(f"{prose(draw, lead)} {copy} {prose(draw, 99)}" for copy in copies for lead in (0, 199, 458)))
+    assert len(expected := plain_copies(docs, items)) == len(docs)
+    assert_same_rows(found_copies(spark, docs, items), expected)
+
+
+def test_items_without_spaces_and_of_one_or_two_words_are_found(spark):
+    # A made-up examination question.
+    question = "一辆火车从甲地开往乙地每小时行驶八十千米三小时后到达请问两地相距多少千米"
+    items = [(1, question + "？"), (2, "amber fjord"), (3, "Quartzlantern")]
+    docs = [(1, f"今天的作业：{question}？请回答。"), (2, question.replace("火车", "汽车")), (3, question[:10] + "的车票很贵")]
+    docs += [(4, "an amber fjord"), (5, "the quartzlantern, lit"), (6, "amber, not a fjord")]
+    assert_same_rows(found_copies(spark, docs, items), [(1, 1, 72), (2, 1, 69), (4, 2, 4), (5, 3, 2)])
+
+
+def test_rows_that_share_an_id_are_dropped_for_their_own_text_only(spark):
+    draw = random.Random(9)
+    item, clean = prose(draw, 20), [(None, prose(draw, 30)), (1, prose(draw, 30)), (None, None)]
+    docs = frame(spark, [*clean, (None, item), (1, item), (1, item)])
+    kept = without_contaminated(docs, frame(spark, [(1, item)], ITEMS))
+    assert kept.columns == docs.columns
+    assert_same_rows(kept.select("doc_id", "text"), clean)
+
+
 def test_an_empty_benchmark_matches_nothing(spark):
     assert find_contamination(frame(spark, enumerate(ODD_TEXTS)), frame(spark, [], ITEMS)).isEmpty()
