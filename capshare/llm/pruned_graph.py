@@ -56,6 +56,12 @@ def beam_search(vectors: np.ndarray, graph: np.ndarray, queries: np.ndarray, wid
     return np.vstack([_search(points, graph, batch, width)[0] for batch in batches])
 
 
+def full_scan(vectors: np.ndarray, queries: np.ndarray, width: int) -> np.ndarray:
+    """What ``beam_search`` should find, in any order, from scoring every vector."""
+    (points, _), (_, targets) = _in_single_precision(vectors), _in_single_precision(queries)
+    return np.argpartition(-targets @ points.T, min(width, len(points)) - 1)[:, :width]
+
+
 def robust_prune(
     points: np.ndarray, units: np.ndarray, nodes: np.ndarray, offered: np.ndarray, shape: GraphShape
 ) -> np.ndarray:

@@ -1,22 +1,32 @@
 """Approximate search for the largest inner products, over shards that each have a pruned graph.
 
-Rows are dealt into shards of bounded size by a hash of their id, so a popular vector or region loads no shard more than
-another. A task takes a block of queries through a *rack* of a few shards, and passes on only each query's best.
+Every row goes to the *cell* of its nearest centre, and a cell is one shard, or several if it is crowded. The centres
+are fitted on a bounded sample. A query is searched, with a beam, only in the shards of its nearest cells. How many that
+must be depends on the data, so it is measured: a few queries are scored against every row, and all queries then visit
+as many cells as hold nearly all true neighbours of those few. Clustered vectors need a handful however many there are.
+
+Queries travel to the shards in blocks, and equal ones are searched once. The index is moved at most once per search.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from capshare.llm.arrays import count_up, from_lists, prefix_sums, run_bounds
-from capshare.llm.pruned_graph import GraphShape, beam_search, build_graph
-from capshare.llm.tables import one_row_per_id, read_corpus
+from capshare.llm.arrays import count_up, from_bytes, from_lists, prefix_sums, slices_by_size, to_bytes
+from capshare.llm.budget import BATCH_BYTES, Batches, map_batches, map_groups
+from capshare.llm.pruned_graph import GraphShape, beam_search, build_graph, full_scan
+from capshare.llm.routing import fit_centres, nearest_cells, probes_needed
+from capshare.llm.samples import luckiest
+from capshare.llm.tables import is_finite, one_row_per_id, read_corpus
+from capshare.operators.joins import attach
 from capshare.operators.ordering import top_per_group
 from capshare.operators.reshape import union_all
 from capshare.session import ship_with_tasks
@@ -24,11 +34,15 @@ from capshare.sources.scratch import materialize
 
 ship_with_tasks(__name__)
 
-SHARD_ROWS, BEAM_WIDTH = 4_096, 96
-_QUERIES_PER_BLOCK, _SHARDS_PER_RACK = 4_096, 16
+SHARD_ROWS, BEAM_WIDTH = 8_192, 96
+# The centres are fitted on so many rows for each, and at most so many components in all. Each needs a few rows.
+SAMPLE_ROWS_PER_CELL, SAMPLE_VALUES, FEWEST_ROWS_PER_CELL = 512, 1 << 24, 16
+# The cells that a query visits hold this share of the true neighbours of so many queries.
+COVERAGE, TRIAL_QUERIES = 0.98, 256
 
-_SHARD = "dimension int, shard int, vectors array<double>, edges array<int>, ids array<long>, id_counts array<long>"
-_FOUND = "query_id long, vec_id long, score double"
+_QUERIES_PER_BLOCK = 4_096
+_SHARD = "dimension int, cell int, centre binary, vectors binary, edges binary, ids array<long>, id_counts binary"
+_FOUND = "query long, vec_id long, score double"
 
 
 def build_index(embeddings: DataFrame, shard_rows: int = SHARD_ROWS, shape: GraphShape = GraphShape()) -> DataFrame:
@@ -36,55 +50,106 @@ def build_index(embeddings: DataFrame, shard_rows: int = SHARD_ROWS, shape: Grap
 
     Every row with a ``vec_id`` and a usable ``embedding`` is indexed: one that is not null, empty or zero and has only
     finite components. Equal vectors in a shard share a node, and each length of vector has shards of its own. Of rows
-    that share an id the greatest vector counts. Other columns are ignored.
+    that share an id the greatest vector counts. Other columns are ignored, and an empty table gives an empty index.
     """
-    vectors = _usable(embeddings)
     parts = [embeddings.sparkSession.createDataFrame([], _SHARD).limit(0)]
-    for dimension, rows, of_dimension in _by_dimension(vectors):
-        shards = -(-rows // shard_rows)
-        dealt = of_dimension.withColumn("shard", F.pmod(F.hash("vec_id"), F.lit(shards)))
-        grouped = dealt.repartitionById(shards, F.col("shard")).groupBy("shard")
-        parts.append(grouped.applyInArrow(lambda rows: _build_shard(rows, shape), _SHARD))
+    for dimension, rows, vectors in _by_dimension(_usable(embeddings)):
+        tasks = -(-rows // shard_rows)
+        cells = max(min(tasks, SAMPLE_VALUES // (dimension * FEWEST_ROWS_PER_CELL)), 1)
+        sample = luckiest(vectors, "vec_id", min(cells * SAMPLE_ROWS_PER_CELL, -(-SAMPLE_VALUES // dimension)), rows)
+        centres = fit_centres(_matrix(sample.toArrow()["embedding"].combine_chunks()), cells)
+        shards = _in_lots(materialize(_route(vectors, "vec_id", centres, 1)), shard_rows)
+        build = partial(_build_shard, centres=vectors.sparkSession.sparkContext.broadcast(centres), shape=shape)
+        # The number is given so that Spark does not merge partitions by their bytes, which are few for so much work.
+        dealt = shards.withColumn("task", F.expr(f"int(cell * {tasks // cells} + lot)"))
+        groups = dealt.repartitionById(tasks, F.col("task")).groupBy("task", "cell", "lot")
+        parts.append(map_groups(groups, build, _SHARD))
     return materialize(union_all(parts))
 
 
-def search_index(index: DataFrame, queries: DataFrame, k: int, beam_width: int = BEAM_WIDTH) -> DataFrame:
+def search_index(
+    index: DataFrame, queries: DataFrame, k: int, beam_width: int = BEAM_WIDTH, coverage: float = COVERAGE
+) -> DataFrame:
     """For each usable query, the ``k`` rows found with the largest inner product, or all if there are no more.
 
     Gives ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``, which is exact in double precision. Ties go to the
-    smaller id. A query does not find the row with its own id, nor vectors of another length.
+    smaller id. A query does not find the row with its own id, nor vectors of another length. With a ``coverage`` of 1,
+    every query visits every shard. If the index or the queries are empty, so is the result.
     """
-    spark = index.sparkSession
-    shards = dict(index.groupBy("dimension").agg(F.max("shard") + 1).collect())
-    search = partial(_search_rack, k=k, width=max(beam_width, 2 * k))
-    parts = [spark.createDataFrame([], _FOUND).limit(0)]
-    for dimension, rows, asked in _by_dimension(_usable(queries)):
-        count, blocks = shards.get(dimension, 1), -(-rows // _QUERIES_PER_BLOCK)
-        racks = max(-(-count // _SHARDS_PER_RACK), min(count, spark.sparkContext.defaultParallelism // blocks))
-        each_rack = f"explode(sequence(0, {racks - 1})) AS rack", f"pmod(hash(vec_id, 1), {blocks}) AS block"
-        each_block = f"explode(sequence(0, {blocks - 1})) AS block", f"shard % {racks} AS rack"
-        left, right = (
-            side.selectExpr("*", *copies)
-            .withColumn("task", F.expr(f"block * {racks} + rack"))
-            .repartitionById(blocks * racks, F.col("task"))
-            .groupBy("task")
-            for side, copies in ((asked, each_rack), (index.where(F.col("dimension") == dimension), each_block))
-        )
-        parts.append(left.cogroup(right).applyInArrow(lambda block, rack: search(block, rack), _FOUND))
-    ranked = top_per_group(union_all(parts), ["query_id"], [F.desc("score"), "vec_id"], k, "rank")
-    return ranked.select("query_id", "rank", "vec_id", "score")
-
-
-def nearest_embeddings(spark: SparkSession, data_dir: str, *, k: int = 20, query_every: int = 20) -> DataFrame:
+    asked = _usable(queries).withColumnRenamed("vec_id", "query_id")
+    distinct = materialize(asked.groupBy("embedding").agg(F.min("query_id").alias("query")))
+    # One more is found for each vector, since a query's own row may be among them.
+    search = partial(_search_shards, k=k + 1, width=max(beam_width, 2 * k))
+    parts = [index.sparkSession.createDataFrame([], _FOUND).limit(0)]
+    for dimension, rows, vectors in _by_dimension(distinct):
+        shards = index.where(F.col("dimension") == dimension)
+        if visits := plan_visits(shards, vectors, rows, k, coverage):
+            lots = _in_lots(visits, _QUERIES_PER_BLOCK).groupBy("cell", "lot")
+            blocks = lots.agg(F.collect_list(F.struct("query", "vector")).alias("queries"))
+            parts.append(map_batches(attach(shards, blocks, ["cell"], "inner"), search, _FOUND))
+
+    best = top_per_group(union_all(parts), ["query"], [F.desc("score"), "vec_id"], k + 1, "rank")
+    lists = best.groupBy("query").agg(F.expr("sort_array(collect_list(struct(rank, vec_id, score))) AS found"))
+    others = f"posexplode(slice(filter(found, it -> it.vec_id != query_id), 1, {k})) AS (place, it)"
+    answers = attach(attach(asked, distinct, ["embedding"]), lists, ["query"], "inner")
+    return answers.selectExpr("query_id", others).selectExpr("query_id", "place + 1 AS rank", "it.vec_id", "it.score")
+
+
+def plan_visits(shards: DataFrame, queries: DataFrame, rows: int, k: int, coverage: float) -> DataFrame | None:
+    """A stored table of each ``query`` with each ``cell`` that it visits; None if there are no shards."""
+    sizes = shards.groupBy("cell", "centre").agg(F.sum(F.size("ids")).alias("rows")).toArrow().sort_by("cell")
+    if not len(sizes):
+        return None
+    cells, centres = sizes["cell"].to_numpy(), from_bytes(sizes["centre"], np.float32)[0].reshape(len(sizes), -1)
+    probes = len(cells)
+    if coverage < 1 < probes:
+        trial = luckiest(queries, "query", TRIAL_QUERIES, rows).toArrow()
+        vectors = _matrix(trial["embedding"].combine_chunks())
+        query, cell = _true_neighbours(shards, trial["query"].to_numpy(), vectors, k)
+        # Even the smallest cells have to hold enough rows between them.
+        fewest = np.searchsorted(np.sort(sizes["rows"]).cumsum()[:-1], k + 1) + 1
+        probes = max(probes_needed(vectors, centres, query, np.searchsorted(cells, cell), coverage), fewest)
+    return materialize(_route(queries, "query", centres, probes, cells))
+
+
+def nearest_embeddings(
+    spark: SparkSession, data_dir: str, *, k: int = 20, query_every: int = 20, coverage: float = COVERAGE
+) -> DataFrame:
     """Index all embeddings, and find the nearest others of each row whose id is a multiple of ``query_every``."""
     embeddings = read_corpus(spark, data_dir, "embeddings")
-    return search_index(build_index(embeddings), embeddings.where(F.col("vec_id") % query_every == 0), k)
+    queries = embeddings.where(F.col("vec_id") % query_every == 0)
+    return search_index(build_index(embeddings), queries, k, coverage=coverage)
+
+
+class _Shard(NamedTuple):
+    """A graph of distinct ``vectors``. Each has so many of the ``ids``, in order, as its entry of ``id_counts``."""
+
+    vectors: np.ndarray
+    edges: np.ndarray
+    ids: np.ndarray
+    id_counts: np.ndarray
+
+    @classmethod
+    def of(cls, batch: pa.RecordBatch, row: int) -> _Shard:
+        kinds = {"vectors": np.float64, "edges": np.int32, "id_counts": np.int64}
+        vectors, edges, counts = (np.frombuffer(batch[name][row].as_py(), kind) for name, kind in kinds.items())
+        ids = batch["ids"][row].values.to_numpy()
+        return cls(vectors.reshape(len(counts), -1), edges.reshape(len(counts), -1), ids, counts)
+
+    def best_rows(self, queries: np.ndarray, nodes: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The numbers of queries, with ids and exact scores among which each one's ``k`` best at its nodes are."""
+        # Adding the products in one fixed order gives equal vectors equal scores, whichever shard they are in.
+        scores = sum(own[:, None] * theirs.take(nodes) for own, theirs in zip(queries.T, self.vectors.T))
+        query, slot = np.nonzero(~(scores < np.sort(scores, axis=1)[:, -min(k, nodes.shape[1]), None]))
+        # A node's ids are in order and tie, so none beyond its first k can be among the best k.
+        hit, number = count_up(np.minimum(self.id_counts[nodes[query, slot]], k))
+        places = prefix_sums(self.id_counts)[nodes[query, slot]][hit] + number
+        return query[hit], self.ids[places], scores[query, slot][hit]
 
 
 def _usable(embeddings: DataFrame) -> DataFrame:
-    vectors = embeddings.selectExpr("bigint(vec_id) AS vec_id", "CAST(embedding AS array<double>) AS embedding")
-    finite = "forall(embedding, x -> x IS NOT NULL AND abs(x) < double('inf'))"
-    usable = vectors.where(f"vec_id IS NOT NULL AND {finite} AND exists(embedding, x -> x != 0)")
+    vectors = embeddings.selectExpr("bigint(vec_id) AS vec_id", "embedding").where(is_finite("embedding"))
+    usable = vectors.where("vec_id IS NOT NULL AND (array_min(embedding) < 0 OR array_max(embedding) > 0)")
     return one_row_per_id(usable, "vec_id", "embedding")
 
 
@@ -94,51 +159,71 @@ def _by_dimension(vectors: DataFrame) -> Iterator[tuple[int, int, DataFrame]]:
         yield dimension, rows, vectors.where(F.size("embedding") == dimension)
 
 
-def _ids_and_vectors(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    rows = rows.sort_by("vec_id")
-    return rows["vec_id"].to_numpy(), from_lists(rows["embedding"].combine_chunks())[0].reshape(len(rows), -1)
+def _matrix(embeddings: pa.Array) -> np.ndarray:
+    return from_lists(embeddings)[0].astype(np.float64).reshape(len(embeddings), -1)
+
+
+def _route(rows: DataFrame, key: str, centres: np.ndarray, count: int, cells: np.ndarray | None = None) -> DataFrame:
+    """Each row's key and ``vector``, once with each ``cell`` of its ``count`` nearest centres."""
+    known = rows.sparkSession.sparkContext.broadcast(centres)
+    names = np.arange(len(centres), dtype=np.int32) if cells is None else cells
 
+    def send(batches: Batches) -> Batches:
+        for batch in batches:
+            for part in slices_by_size(np.full(len(batch), 8 * count * known.value.shape[1]), BATCH_BYTES):
+                vectors = _matrix(batch["embedding"][part])
+                packed = to_bytes(vectors, np.arange(len(vectors) + 1) * vectors.shape[1])
+                copies = pa.record_batch({key: batch[key][part], "vector": packed})
+                nearest = names[nearest_cells(vectors, known.value, count).ravel()]
+                yield copies.take(np.arange(len(nearest)) // count).append_column("cell", nearest)
 
-def _build_shard(rows: pa.Table, shape: GraphShape) -> pa.Table:
-    ids, vectors = _ids_and_vectors(rows)
-    vectors, node, counts = np.unique(vectors, axis=0, return_inverse=True, return_counts=True)
+    return map_batches(rows.select(key, "embedding"), send, f"{key} long, vector binary, cell int")
+
+
+def _in_lots(routed: DataFrame, size: int) -> DataFrame:
+    """Deal the rows of each cell, by their key, into a ``lot`` of up to about one and a half times ``size``."""
+    lots = routed.groupBy("cell").agg(F.greatest(F.round(F.count("*") / size), F.lit(1)).cast("long").alias("lots"))
+    # There is a row for each centre, and the sample bounds their number.
+    return routed.join(F.broadcast(lots), "cell").withColumn("lot", F.pmod(F.hash(routed.columns[0]), "lots"))
+
+
+def _build_shard(rows: pa.Table, centres: Broadcast[np.ndarray], shape: GraphShape) -> pa.Table:
+    rows = rows.sort_by("vec_id")
+    nodes = rows["vector"].combine_chunks().dictionary_encode()
+    vectors = from_bytes(nodes.dictionary, np.float64)[0].reshape(len(nodes.dictionary), -1)
     return pa.table({
         "dimension": pa.array([vectors.shape[1]], pa.int32()),
-        "shard": rows["shard"][:1],
-        "vectors": [vectors.ravel()],
-        "edges": [build_graph(vectors, shape).ravel()],
-        "ids": [ids[np.argsort(node.ravel(), kind="stable")]],
-        "id_counts": [counts],
+        "cell": rows["cell"][:1],
+        "centre": [centres.value[rows["cell"][0].as_py()].tobytes()],
+        "vectors": [vectors.tobytes()],
+        "edges": [build_graph(vectors, shape).tobytes()],
+        "ids": [rows["vec_id"].to_numpy()[np.argsort(nodes.indices, kind="stable")]],
+        "id_counts": [np.bincount(nodes.indices).tobytes()],
     })
 
 
-def _search_rack(block: pa.Table, rack: pa.Table, k: int, width: int) -> pa.Table:
-    best = np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0)
-    if len(block):
-        query_ids, queries = _ids_and_vectors(block)
-        for row in range(len(rack)):
-            shard = (rack[name][row].values.to_numpy() for name in ("vectors", "edges", "ids", "id_counts"))
-            query, vec_ids, scores = _search_shard(queries, *shard, k + 1, width)
-            others = query_ids[query] != vec_ids
-            best = _best(k, *map(np.append, best, (query_ids[query][others], vec_ids[others], scores[others])))
-    return pa.table(list(best), ["query_id", "vec_id", "score"])
-
-
-def _search_shard(
-    queries: np.ndarray, vectors: np.ndarray, edges: np.ndarray, ids: np.ndarray, counts: np.ndarray, k: int, width: int
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The numbers of queries, with ids and exact scores among which each one's ``k`` best of those found are."""
-    vectors = vectors.reshape(len(counts), -1)
-    nodes = beam_search(vectors, edges.reshape(len(counts), -1), queries, width)
-    # Adding the products in one fixed order gives equal vectors equal scores, whichever shard they are in.
-    scores = sum(own[:, None] * theirs[nodes] for own, theirs in zip(queries.T, vectors.T))
-    query, slot = np.nonzero(~(scores < np.sort(scores, axis=1)[:, -min(k, nodes.shape[1]), None]))
-    # A node's ids are in order and tie, so none beyond its first k can be among the best k.
-    hit, number = count_up(np.minimum(counts[nodes[query, slot]], k))
-    return query[hit], ids[prefix_sums(counts)[nodes[query, slot]][hit] + number], scores[query, slot][hit]
-
-
-def _best(k: int, query_ids: np.ndarray, vec_ids: np.ndarray, scores: np.ndarray) -> tuple[np.ndarray, ...]:
-    order = np.lexsort((vec_ids, -scores, query_ids))
-    kept = order[count_up(np.diff(run_bounds(query_ids[order])))[1] < k]
-    return query_ids[kept], vec_ids[kept], scores[kept]
+def _true_neighbours(shards: DataFrame, ids: np.ndarray, queries: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """The number of a query and the cell of each of its ``k`` best rows, from scoring every row."""
+
+    def scan(batches: Batches) -> Batches:
+        for batch in batches:
+            for row in range(len(batch)):
+                shard = _Shard.of(batch, row)
+                query, vec_ids, scores = shard.best_rows(queries, full_scan(shard.vectors, queries, k + 1), k + 1)
+                cell = pa.repeat(batch["cell"][row], len(query))
+                found = pa.record_batch({"query": query, "vec_id": vec_ids, "score": scores, "cell": cell})
+                yield found.filter(ids[query] != vec_ids)
+
+    found = map_batches(shards, scan, f"{_FOUND}, cell int")
+    best = top_per_group(found, ["query"], [F.desc("score"), "vec_id"], k, "rank").toArrow()
+    return best["query"].to_numpy(), best["cell"].to_numpy()
+
+
+def _search_shards(batches: Batches, k: int, width: int) -> Batches:
+    for batch in batches:
+        for row in range(len(batch)):
+            shard, block = _Shard.of(batch, row), batch["queries"][row].values
+            queries = from_bytes(block.field("vector"), np.float64)[0].reshape(len(block), -1)
+            nodes = beam_search(shard.vectors, shard.edges, queries, width)
+            query, vec_ids, scores = shard.best_rows(queries, nodes, k)
+            yield pa.record_batch({"query": block.field("query").take(query), "vec_id": vec_ids, "score": scores})

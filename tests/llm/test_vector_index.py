@@ -7,6 +7,7 @@ import math
 import numpy as np
 import pytest
 
+from capshare.llm import vector_index
 from capshare.llm.pruned_graph import GraphShape, beam_search, build_graph, robust_prune
 from capshare.llm.vector_index import BEAM_WIDTH, SHARD_ROWS, build_index, search_index
 from tests.llm.corpus import frame
@@ -59,6 +60,26 @@ def test_recall_over_several_shards_with_a_third_of_the_rows_equal(spark):
     assert all(math.isclose(score, vectors[query] @ vectors[key], rel_tol=1e-12) for query, _, key, score in found)
 
 
+def test_among_clustered_vectors_a_query_visits_as_few_shards_at_four_times_the_rows(spark, monkeypatch):
+    planned, plan_visits, visits = [], vector_index.plan_visits, []
+    monkeypatch.setattr(vector_index, "plan_visits", lambda *given: planned.append(plan_visits(*given)) or planned[-1])
+    random = np.random.default_rng(2)
+    for size in (1_500, 6_000):
+        topics = random.normal(size=(size // 100, 16))
+        rows = list(enumerate((random.choice(topics, size) + 0.3 * random.normal(size=(size, 16))).tolist()))
+        rows = [(key, (vector / np.linalg.norm(vector)).tolist()) for key, vector in rows]
+        index, queries = build_index(frame(spark, rows, SCHEMA), shard_rows=200), rows[:: size // 50]
+        found = {row[::2] for row in as_tuples(search_index(index, frame(spark, queries, SCHEMA), 20))}
+        expected = {row[::2] for row in plain_neighbours(rows, queries, 20)}
+        assert len(found) == len(expected) and len(found & expected) >= 0.95 * len(expected)
+        visits.append(planned[-1].join(index, "cell").count() / len(queries))
+    assert max(visits) <= 3 and index.count() >= 30
+
+    everywhere = search_index(index, frame(spark, queries, SCHEMA), 20, coverage=1)
+    assert {row[::2] for row in as_tuples(everywhere)} == expected
+    assert planned[-1].join(index, "cell").count() == len(queries) * index.count()
+
+
 def test_few_tied_and_unusable_vectors(spark):
     usable = [(0, [1.0, 0.0]), (5, [2.0, 1.0]), (3, [2.0, -1.0]), (4, [2.0, 1.0]), (-9, [-1e-30, 0.0]), (7, [1.0])]
     unusable = [None, [], [0.0, -0.0], [1.0, None], [math.nan, 1.0], [-math.inf, 1.0]]
