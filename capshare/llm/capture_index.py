@@ -8,17 +8,18 @@ and then in one directory, followed by range reads of just the blocks that can h
 
 from __future__ import annotations
 
+import uuid
 from bisect import bisect_left
 from collections.abc import Iterator, Sequence
 from contextlib import closing
 from itertools import chain, groupby, islice
 from operator import itemgetter
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from capshare.llm.records import map_records, rows_of
-from capshare.llm.task_files import MemberReader, new_member_file
+from capshare.llm.task_files import MemberReader, address_for_tasks, new_member_file
 from capshare.session import ship_with_tasks
 from capshare.sources.files import Location
 
@@ -52,11 +53,13 @@ def url_key(uri: Column | str) -> Column:
 
 
 def write_index(entries: DataFrame, folder: str, block_lines: int = BLOCK_LINES) -> None:
-    """Index lines that consist of a ``key`` and then ``fields``. The table of index files is written last.
+    """Index lines that consist of a ``key`` and then ``fields``.
 
     The ranges are cut by whole lines, so even the captures of a single URL are spread over as many files as they need.
+    Each attempt lists its files in a table of its own, and ends with a marker that names that table. So whatever a
+    stopped attempt has left behind is neither read nor in the way.
     """
-    blocks_uri = Location(entries.sparkSession, f"{folder}/blocks").uri()
+    blocks_uri = address_for_tasks(entries.sparkSession, f"{folder}/blocks")
 
     def write_file(lines: Iterator[tuple]) -> Iterator[tuple]:
         blocks = iter(lambda: list(islice(lines, block_lines)), [])
@@ -70,15 +73,24 @@ def write_index(entries: DataFrame, folder: str, block_lines: int = BLOCK_LINES)
             yield first[0][0], file.name, offset, length
 
     ordered = entries.selectExpr("binary(key) AS key", "binary(fields) AS fields").repartitionByRange("key", "fields")
-    map_records(ordered.sortWithinPartitions("key", "fields"), write_file, _RANGE).write.parquet(f"{folder}/files")
+    table = f"files-{uuid.uuid4().hex}"
+    map_records(ordered.sortWithinPartitions("key", "fields"), write_file, _RANGE).write.parquet(f"{folder}/{table}")
+    Location(entries.sparkSession, f"{folder}/complete/{table}").create_marker()
+
+
+def table_of_files(spark: SparkSession, folder: str) -> str | None:
+    """The path of the table that lists the index's files, if the index is complete."""
+    return min((f"{folder}/{table}" for table in Location(spark, f"{folder}/complete").names()), default=None)
 
 
 def look_up(prefixes: DataFrame, folder: str) -> DataFrame:
     """For each distinct ``prefix`` of a key, every ``line`` of the index that starts with it."""
     spark = prefixes.sparkSession
-    blocks_uri = Location(spark, f"{folder}/blocks").uri()
+    if (table := table_of_files(spark, folder)) is None:
+        raise FileNotFoundError(f"{folder} holds no complete index")
+    blocks_uri = address_for_tasks(spark, f"{folder}/blocks")
     # There is one row for each partition that the index was written from.
-    listed = spark.read.schema(_RANGE).parquet(f"{folder}/files").toArrow()
+    listed = spark.read.schema(_RANGE).parquet(table).toArrow()
     files = spark.sparkContext.broadcast(sorted(rows_of(listed.to_batches())))
 
     def find_blocks(rows: Iterator[tuple]) -> Iterator[tuple]:

@@ -10,6 +10,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from capshare.llm.arrays import SLICE_BYTES
+from capshare.llm.budget import Batches, map_batches
 from capshare.session import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -24,10 +25,15 @@ def rows_of(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
 
 
 def map_records(rows: DataFrame, function: Callable[[Iterator[tuple]], Iterator[tuple]], schema: str) -> DataFrame:
-    """Pass each partition through a generator of tuples. What it yields is handed on in batches of bounded size."""
+    """Pass each partition through a generator of tuples."""
+    return map_batches(rows, in_batches(function, schema), schema)
+
+
+def in_batches(function: Callable[[Iterator[tuple]], Iterator[tuple]], schema: str) -> Callable[[Batches], Batches]:
+    """A generator of tuples as one of Arrow batches. What it yields is handed on in batches of bounded size."""
     kind = pa.struct(to_arrow_schema(StructType.fromDDL(schema)))
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def run(batches: Batches) -> Batches:
         held, size = [], 0
         for record in function(rows_of(batches)):
             held.append(record)
@@ -37,4 +43,4 @@ def map_records(rows: DataFrame, function: Callable[[Iterator[tuple]], Iterator[
                 held, size = [], 0
         yield pa.RecordBatch.from_struct_array(pa.array(held, kind))
 
-    return rows.mapInArrow(run, schema)
+    return run

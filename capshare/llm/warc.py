@@ -4,7 +4,7 @@ Every record is a gzip member of its own, so it can be fetched with one range re
 stored once, in a ``response`` record, to which the ``revisit`` records of the other pages refer.
 
 An archive's folder holds the records under ``warc/`` and the index under ``index/``. It is complete once the index is,
-and a file that the index does not name was left by a lost task.
+and a file that the index does not name was left by a lost task or a stopped run.
 """
 
 from __future__ import annotations
@@ -21,14 +21,13 @@ from itertools import chain
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from capshare.llm.capture_index import BLOCK_LINES, look_up, target_uri, url_key, write_index
-from capshare.llm.records import map_records
-from capshare.llm.tables import read_corpus
-from capshare.llm.task_files import MemberReader, new_member_file
-from capshare.operators.joins import attach, broadcast_if_small
-from capshare.operators.skew import spread_over_cores
+from capshare.llm.capture_index import BLOCK_LINES, look_up, table_of_files, target_uri, url_key, write_index
+from capshare.llm.in_place import map_joined
+from capshare.llm.records import in_batches, map_records
+from capshare.llm.tables import read_corpus, spread_once
+from capshare.llm.task_files import MemberReader, address_for_tasks, new_member_file
+from capshare.operators.joins import attach
 from capshare.session import ship_with_tasks
-from capshare.sources.files import Location
 from capshare.sources.scratch import materialize, output_path, temporary_table
 
 ship_with_tasks(__name__)
@@ -55,13 +54,14 @@ def write_archive(
 
     Among equal payloads, that with the greatest id is the response. A null html is empty, and a null URL is
     ``about:blank``. Repeated rows each get a record, and a row without an id is always a response. Other columns are
-    ignored, and an empty table gives an empty archive. All records are dated ``captured_at``, by default now.
+    ignored, and an empty table gives an empty archive. All records are dated ``captured_at``, by default now. A page of
+    any length is one record. After a stop, the same call completes the archive.
     """
     spark = pages.sparkSession
-    if Location(spark, f"{folder}/index/files").exists():
+    if table_of_files(spark, f"{folder}/index"):
         raise FileExistsError(f"{folder} already holds an archive")
     date = f"{(captured_at or datetime.now(UTC)).astimezone(UTC):%Y-%m-%dT%H:%M:%SZ}"
-    write = partial(_write_records, folder=Location(spark, f"{folder}/warc").uri(), date=date, file_bytes=file_bytes)
+    write = partial(_write_records, folder=address_for_tasks(spark, f"{folder}/warc"), date=date, file_bytes=file_bytes)
 
     rows = pages.select(
         F.col("page_id").cast("long"), target_uri("url").alias("uri"), F.expr("binary(nvl(html, '')) AS payload")
@@ -70,11 +70,8 @@ def write_archive(
     payloads = rows.where(shareable).groupBy("digest")
     payloads = payloads.agg(F.expr("max(struct(page_id, uri)) AS kept"), F.count("*").alias("pages"))
     with temporary_table(payloads.where("pages > 1").select("digest", "kept")) as originals:
-        original = F.when(F.col("page_id") < F.col("kept.page_id"), F.col("kept"))
-        planned = rows.join(broadcast_if_small(originals), "digest", "left")
-        kept = original["page_id"].alias("kept_id"), original["uri"].alias("kept_uri")
-        planned = planned.select("page_id", "uri", *kept, "digest", "payload")
-        with temporary_table(map_records(planned, write, _WRITTEN)) as captures:
+        written = map_joined(rows, originals, ["digest"], "left", in_batches(write, _WRITTEN), _WRITTEN)
+        with temporary_table(written) as captures:
             original = F.when(F.isnotnull("kept_id"), _capture_key("kept_uri", "kept_id")).alias("original")
             fields = F.to_json(F.struct("filename", "offset", "length", original))
             entries = captures.select(_capture_key("uri", "page_id").alias("key"), fields.alias("fields"))
@@ -111,13 +108,13 @@ def read_prefixes(prefixes: DataFrame, folder: str) -> DataFrame:
     ordered = located.repartition(tasks, "filename", F.expr(f"offset div {_STRETCH_BYTES}"))
     ordered = ordered.sortWithinPartitions("filename", "offset")
     schema = "page_id long, url string, record_type string, refers_to long, payload binary"
-    return map_records(ordered, partial(_read_records, folder=Location(spark, f"{folder}/warc").uri()), schema)
+    return map_records(ordered, partial(_read_records, folder=address_for_tasks(spark, f"{folder}/warc")), schema)
 
 
 def archived_pages(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Archive all pages, then look each up by its URL, and give the size and digest of what comes back."""
     pages, folder = read_corpus(spark, data_dir, "pages"), output_path(spark, output_dir, "archive")
-    write_archive(spread_over_cores(pages, "page_id"), folder)
+    write_archive(spread_once(pages, "page_id"), folder)
     return read_urls(pages, folder).selectExpr(
         "page_id",
         "bigint(length(payload)) AS payload_bytes",
@@ -175,7 +172,15 @@ def _labelled(digest: bytes) -> str:
     return "sha1:" + base64.b32encode(digest).decode()
 
 
-def _write_records(pages: Iterator[tuple], folder: str, date: str, file_bytes: int) -> Iterator[tuple]:
+def _with_originals(rows: Iterator[tuple]) -> Iterator[tuple]:
+    """Each page with the id and URI of the page that it revisits, if it does."""
+    for page_id, uri, payload, digest, kept in rows:
+        revisits = kept is not None and page_id is not None and page_id < kept["page_id"]
+        yield page_id, uri, *(kept.values() if revisits else (None, None)), digest, payload
+
+
+def _write_records(rows: Iterator[tuple], folder: str, date: str, file_bytes: int) -> Iterator[tuple]:
+    pages = _with_originals(rows)
     for first in pages:
         with new_member_file(folder, ".warc.gz") as file:
             for page in chain([first], pages):

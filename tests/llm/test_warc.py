@@ -8,12 +8,14 @@ from bisect import bisect_left
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyarrow.fs import FileSystem
 
 from capshare.llm.capture_index import _covering, target_uri, url_key
+from capshare.llm.task_files import arrow_address
 from capshare.llm.warc import read_prefixes, read_urls, write_archive
 from capshare.session import configured
 from tests.llm.corpus import ODD_TEXTS, frame
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, stop_before_commit
 
 SCHEMA = "page_id long, url string, html string"
 KEYS = {
@@ -91,6 +93,34 @@ def test_an_archive_is_never_written_over(spark, archive):
         write_archive(frame(spark, PAGES[:1], SCHEMA), str(archive))
 
 
+def test_a_run_that_stopped_in_its_last_write_is_completed_by_the_next(spark, tmp_path):
+    pages = frame(spark, PAGES[30:80], SCHEMA)
+    with stop_before_commit():
+        write_archive(pages, str(tmp_path))
+    with pytest.raises(FileNotFoundError, match="no complete index"):
+        read_urls(pages, str(tmp_path))
+    write_archive(pages, str(tmp_path))
+    assert_same_rows(read_urls(pages, str(tmp_path)).drop("url"), as_read(PAGES[30:80]))
+
+
+def test_an_archive_behind_a_mount_table(spark, tmp_path):
+    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.crawls.link./mounted", tmp_path.as_uri())
+    pages, folder = frame(spark, PAGES[30:80], SCHEMA), "viewfs://crawls/mounted/new folder/archive"
+    write_archive(pages, folder)
+    assert list(tmp_path.glob("new folder/archive/warc/*.warc.gz"))
+    assert_same_rows(read_urls(pages, folder).drop("url"), as_read(PAGES[30:80]))
+
+
+def test_an_object_store_is_addressed_with_its_region_and_endpoint():
+    settings = {"fs.s3a.endpoint": "http://store.example:9000", "fs.s3a.bucket.crawls.endpoint.region": "eu-west-1"}
+    address = arrow_address("s3a://crawls/2026/new%20folder", settings.get)
+    files, path = FileSystem.from_uri(address)
+    assert (files.type_name, files.region, path) == ("s3", "eu-west-1", "crawls/2026/new folder")
+    assert address.endswith("endpoint_override=store.example%3A9000&scheme=http")
+    assert arrow_address("s3a://other/2026", {}.get) == "s3://other/2026"
+    assert arrow_address("hdfs://names:8020/crawls", settings.get) == "hdfs://names:8020/crawls"
+
+
 def test_an_empty_archive(spark, tmp_path):
     write_archive(frame(spark, [], SCHEMA), str(tmp_path))
     assert read_urls(frame(spark, PAGES[:1], SCHEMA), str(tmp_path)).isEmpty()
