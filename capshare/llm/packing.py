@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from capshare.llm.arrays import count_up, from_bytes, text_slices, to_bytes, to_lists
+from capshare.llm.budget import map_batches, map_groups, slice_bytes
 from capshare.llm.tables import read_documents
 from capshare.llm.tokenizer import BYTE_BPE, encoder_of, load_tokenizer
 from capshare.session import ship_with_tasks
@@ -29,6 +30,9 @@ SEQUENCE_LENGTH = 1024
 # The text behind one group. Its few thousand pieces are enough to fill nearly every sequence.
 GROUP_BYTES = 8 << 20
 
+# Bytes of arrays per byte of text that is tokenised.
+_EXPANSION = 32
+
 
 class TournamentTree:
     """The room left in a row of bins. Each inner node holds the most room of any bin below it."""
@@ -70,7 +74,8 @@ def pack_documents(
     A piece has the ``length`` ids from ``start`` of its document's ``doc_tokens``, as little-endian 32-bit numbers in
     ``ids``. It lies at ``offset`` in sequence ``sequence_id``, whose pieces follow each other without gaps. A null
     text is empty, so it gives the end id alone. Rows with null or repeated ids are each packed, other columns are
-    ignored, and an empty table gives an empty result. Pieces of equal length are taken in a seeded random order.
+    ignored, and an empty table gives an empty result. Pieces of equal length are taken in a seeded random order. A
+    text of any length is tokenised whole, in some twenty times its size of memory.
     """
     tokenizer = load_tokenizer(docs.sparkSession, tokenizer_file)
     narrow = np.min_scalar_type(max(encoder_of(tokenizer).size - 1, end_id))
@@ -79,32 +84,30 @@ def pack_documents(
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         met = Counter()
-        for batch in text_slices(batches):
+        for batch in text_slices(batches, slice_bytes(_EXPANSION)):
             ids, bounds = encoder_of(tokenizer).encode(batch["text"])
             ids, bounds = np.insert(ids.astype(narrow), bounds[1:], end_id), bounds + np.arange(len(bounds))
             yield _pieces(batch["doc_id"], ids, bounds, length, met)
 
-    def pack(key: tuple[pa.Scalar, ...], pieces: pa.Table) -> pa.Table:
+    def pack(pieces: pa.Table) -> pa.Table:
         pieces = pieces.sort_by("luck")
         ids, bounds = from_bytes(pieces["ids"], narrow)
         bins, offsets = first_fit_decreasing(np.diff(bounds), length)
         return pa.table({
             **{name: pieces[name] for name in ("doc_id", "start", "doc_tokens")},
             "length": np.diff(bounds),
-            "sequence_id": key[0].as_py() << 32 | bins,
+            "sequence_id": pieces["group"][0].as_py() << 32 | bins,
             "offset": offsets,
             "ids": to_bytes(ids.astype("<u4"), bounds),
         })
 
     piece = "doc_id long, start long, doc_tokens long"
-    return (
-        docs.selectExpr("bigint(doc_id) AS doc_id", "text")
-        .mapInArrow(cut, f"{piece}, identity long, ids binary")
-        .withColumn("luck", F.xxhash64(F.lit(seed), "identity", "start"))
-        .select(F.pmod("luck", F.lit(math.ceil(size / group_bytes))).alias("group"), "*")
-        .groupBy("group")
-        .applyInArrow(pack, f"{piece}, length long, sequence_id long, offset long, ids binary")
-    )
+    texts, groups = docs.selectExpr("bigint(doc_id) AS doc_id", "text"), math.ceil(size / group_bytes)
+    pieces = map_batches(texts, cut, f"{piece}, identity long, ids binary")
+    drawn = pieces.withColumn("luck", F.xxhash64(F.lit(seed), "identity", "start"))
+    # Each group gets a task of its own, so that a task's share does not grow with the corpus.
+    dealt = drawn.withColumn("group", F.pmod("luck", F.lit(groups)).cast("int")).repartitionById(groups, F.col("group"))
+    return map_groups(dealt.groupBy("group"), pack, f"{piece}, length long, sequence_id long, offset long, ids binary")
 
 
 def assemble_sequences(pieces: DataFrame, length: int = SEQUENCE_LENGTH, pad_id: int = 0) -> DataFrame:
