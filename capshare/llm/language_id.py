@@ -54,7 +54,8 @@ def identify_languages(docs: DataFrame, label: Column, head_terms: int = HEAD_TE
     A prediction depends on the text alone. Its score, from 0 to 1, grows with the lead over the other languages and
     with the root of the number of words. Ties go to the language with most training rows, then to the first by name.
     A text that is null or has no letter is ``und`` with score 0, as is every text if nothing is labelled. Null and
-    repeated ids each keep their row, other columns are ignored, and an empty table gives an empty result.
+    repeated ids each keep their row, other columns are ignored, and an empty table gives an empty result. A text of
+    any length counts with all of its words, in some twenty times its size of memory.
     """
     costs = word_costs(docs.select("text", label.cast("string").alias("label")), head_terms)
     if costs is None:

@@ -28,6 +28,7 @@ def count_tokens(docs: DataFrame, tokenizer_file: str, head_terms: int = HEAD_TE
 
     No special tokens are added, and a special string inside a text is one token. A null text is empty, and has none.
     Null and repeated ids each keep their row, other columns are ignored, and an empty table gives an empty result.
+    A text of any length is counted whole, in some twenty times its size of memory.
     """
     texts = docs.selectExpr("doc_id AS key", "text")
     totals = sum_term_values(texts, split_into_pre_tokens, pre_token_sizes(docs, tokenizer_file), 2, head_terms)
