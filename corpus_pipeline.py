@@ -16,38 +16,37 @@ from capshare.llm.decontamination import without_contaminated
 from capshare.llm.jaccard_join import without_near_copies
 from capshare.llm.packing import pack_documents, with_crc32
 from capshare.llm.secret_scan import find_secrets, redact
-from capshare.llm.tables import read_corpus
+from capshare.llm.tables import read_corpus, spread_once
 from capshare.llm.toxicity import train_toxicity_model, without_toxic
-from capshare.operators.skew import spread_over_cores
 from capshare.session import build_session
 from capshare.sources.sinks import export_table
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a model learnt from the labelled ones rejects."""
-    docs = spread_over_cores(docs, "doc_id")
+    docs = spread_once(docs, "doc_id")
     return without_toxic(docs, train_toxicity_model(docs, read_corpus(spark, sf_dir, "labels")))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the least id from each group of exact and near copies."""
-    return without_near_copies(spread_over_cores(docs, "doc_id"))
+    return without_near_copies(spread_once(docs, "doc_id"))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that hold a benchmark item, word for word or edited."""
-    return without_contaminated(spread_over_cores(docs, "doc_id"), read_corpus(spark, sf_dir, "benchmark"))
+    return without_contaminated(spread_once(docs, "doc_id"), read_corpus(spark, sf_dir, "benchmark"))
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Mask every secret but the widely copied examples. All documents stay, and ``n_chars`` follows a changed text."""
-    docs = spread_over_cores(docs, "doc_id")
+    docs = spread_once(docs, "doc_id")
     return redact(docs, find_secrets(docs).where(F.col("verdict") != "example"), length_column="n_chars")
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Tokenise the documents, and give each piece with its ids and its place in a sequence."""
-    return with_crc32(pack_documents(spread_over_cores(docs, "doc_id")))
+    return with_crc32(pack_documents(spread_once(docs, "doc_id")))
 
 
 STAGES = [
