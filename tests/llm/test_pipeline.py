@@ -7,10 +7,12 @@ from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 
 import corpus_pipeline
 from capshare.llm.tokenizer import BYTE_BPE
-from tests.llm.corpus import CLASHING, ODD_TEXTS, edited, prose, tokenizer
+from capshare.session import configured
+from tests.llm.corpus import CLASHING, ODD_TEXTS, edited, long_text, prose, tokenizer
 from tests.support import assert_same_rows
 
 
@@ -27,18 +29,21 @@ def write_corpus(folder: Path, texts: list[tuple], toxic: dict[int, int], items:
     return pa.table(tables["documents"])
 
 
-def test_every_stage_takes_effect(spark, tmp_path):
+@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"], ids=["with broadcasts", "without"])
+def test_every_stage_takes_effect(spark, tmp_path, broadcast_limit):
     draw = random.Random(0)
     item, secret = prose(draw, 30), "c41f09be77a2d5306e8b"
     clean = list(enumerate([*(prose(draw, 120) for _ in range(150)), *ODD_TEXTS]))
     clean += [(None, "a text without an id"), (500, f"log in with password={secret} please")]
+    clean += [(501, f"{long_text()} password={secret}")]
     toxic = [(key, f"{prose(draw, 50)} {'idiot' if key < 230 else '1 d 1 0 t'}") for key in range(200, 232)]
     copies = [clean[0], (300, clean[1][1].upper()), (301, edited(draw, clean[2][1], 2))]
-    leaks = [(400, f"{prose(draw, 90)} {item}"), (401, f"{edited(draw, item, 4)} {prose(draw, 90)}")]
+    leaks = [(400, f"{prose(draw, 90)} {item}"), (401, f"{edited(draw, item, 4)} {prose(draw, 90)}"), (None, item)]
     labels = {key: int(key >= 200) for key in [*range(100), *range(200, 225)]}
     given = write_corpus(tmp_path, clean + toxic + copies + leaks, labels, [item])
 
-    pieces = corpus_pipeline.run(spark, str(tmp_path), str(tmp_path / "out"))
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):
+        pieces = corpus_pipeline.run(spark, str(tmp_path), str(tmp_path / "out"))
     masked = [(key, text and text.replace(secret, "[SECRET]")) for key, text in clean]
     for (name, _), expected in zip(corpus_pipeline.STAGES, [clean + copies + leaks, clean + leaks, clean, masked]):
         kept = pq.read_table(tmp_path / "out" / name)
