@@ -13,6 +13,7 @@ it is strictly farther, so the outcome, ties included, is that of comparing ever
 from __future__ import annotations
 
 import math
+from io import BytesIO
 from typing import NamedTuple
 
 import numpy as np
@@ -46,12 +47,15 @@ class BallTree(NamedTuple):
     squared_radii: np.ndarray
 
     def to_bytes(self) -> bytes:
+        """The sizes and all fields as one array, of the narrowest integers that hold them."""
         sizes = len(self.members), *self.points.shape, len(self.spans)
-        return np.concatenate([sizes, *(field.ravel() for field in self)], dtype="<i8").tobytes()
+        values, stored = np.concatenate([sizes, *(field.ravel() for field in self)]), BytesIO()
+        np.save(stored, values.astype(np.min_scalar_type(~np.abs(values).max())))
+        return stored.getvalue()
 
     @classmethod
     def from_bytes(cls, stored: bytes) -> BallTree:
-        (rows, points, width, balls), values = np.split(np.frombuffer(stored, "<i8"), [4])
+        (rows, points, width, balls), values = np.split(np.load(BytesIO(stored)).astype(np.int64), [4])
         shapes = (rows,), (points, width), (points,), (balls, 2), (balls,), (balls, width), (balls,), (balls,)
         return cls(*map(np.reshape, np.split(values, np.cumsum(list(map(math.prod, shapes)))), shapes))
 

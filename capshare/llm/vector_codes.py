@@ -25,15 +25,15 @@ from pyspark.sql import functions as F
 from capshare.llm.anchors import BallTree, build_tree, entry_totals, nearest_entries
 from capshare.llm.arrays import from_lists, to_bytes, to_lists
 from capshare.llm.budget import map_batches
-from capshare.llm.tables import read_corpus
+from capshare.llm.tables import is_finite, read_corpus
 from capshare.operators.joins import attach
 from capshare.session import ship_with_tasks
 from capshare.sources.scratch import materialize, temporary_table
 
 ship_with_tasks(__name__)
 
-# The rows of one block have this many components in all.
-BLOCK_VALUES = 1 << 18
+# The rows of one block have this many components in all. Its trees take about 2 MB.
+BLOCK_VALUES, _BLOCKS_PER_FILE = 1 << 18, 16
 
 
 @dataclass(frozen=True)
@@ -77,19 +77,19 @@ def compress_vectors(
 ) -> tuple[DataFrame, Codebooks]:
     """Learn codebooks from every usable ``embedding``, and give each such row its ``code`` and squared ``error``.
 
-    The columns to ``keep`` come along, and others are ignored. A vector that is null or has a null or non-finite
-    component is left out. So, with a warning, is one whose length is not the most common of those that cut evenly.
+    The columns to ``keep`` come along, and others are ignored. A vector that is null or empty, or has a null or
+    non-finite component, is left out. So, with a warning, is one whose length is not the commonest that cuts evenly.
 
     The codebooks start as the parts of the rows with the least ``vec_id``, and are smaller if there are too few rows.
     Rows that share an id are each coded, in the order of their vectors, and a null id comes last. A part that ties
     between entries takes the first. An empty table gives no codes and empty codebooks. Raises ``ValueError`` if the
     scale makes components so large that their errors would not fit 64 bits.
     """
-    vectors = _finite(embeddings)
+    vectors = embeddings.where(is_finite("embedding"))
     vectors = _of_length(vectors, _common_length(vectors, shape))
     first = vectors.orderBy(F.asc_nulls_last("vec_id"), "embedding").select("embedding").limit(shape.entries).toArrow()
     entries = _cut_into_parts(first["embedding"].combine_chunks(), shape.parts, shape.scale)
-    with temporary_table(_plant_trees(vectors, keep, shape.parts, shape.scale)) as blocks:
+    with temporary_table(_plant_trees(vectors, keep, shape.parts, shape.scale), _BLOCKS_PER_FILE) as blocks:
         for _ in range(shape.rounds if len(first) else 0):
             entries = _move_entries(blocks, entries)
         return materialize(_read_codes(blocks, entries)), Codebooks(entries, shape.scale)
@@ -97,7 +97,7 @@ def compress_vectors(
 
 def encode_vectors(embeddings: DataFrame, codebooks: Codebooks, keep: Sequence[str] = ("vec_id",)) -> DataFrame:
     """Code further vectors with given codebooks, as ``compress_vectors`` does. Those of other lengths are left out."""
-    vectors = _of_length(_finite(embeddings), codebooks.dimension)
+    vectors = _of_length(embeddings.where(is_finite("embedding")), codebooks.dimension)
     blocks = _plant_trees(vectors, keep, len(codebooks.entries), codebooks.scale)
     return _read_codes(blocks, codebooks.entries)
 
@@ -122,10 +122,6 @@ def embedding_codes(spark: SparkSession, data_dir: str, *, shape: CodeShape = Co
     return attach(codes, by_label, ["label"]).select("vec_id", in_hex, "error", "label_error", digest)
 
 
-def _finite(embeddings: DataFrame) -> DataFrame:
-    return embeddings.where("forall(embedding, x -> x IS NOT NULL AND abs(double(x)) < double('inf'))")
-
-
 def _common_length(vectors: DataFrame, shape: CodeShape) -> int:
     """The most common length that cuts evenly, the least of several, or 0 if there is none."""
     lengths = vectors.groupBy(F.size("embedding").alias("length")).count()
