@@ -18,6 +18,9 @@ from capshare.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 
+# A bag with more instances than this is drawn so much less often, and a step takes no further bag beyond this many.
+_LARGE_BAG, _INSTANCES_PER_STEP = 256, 4_096
+
 
 class Schedule(NamedTuple):
     """The sizes of the network, and how Adam fits it: ``steps`` on so many ``bags`` each, at a falling ``rate``."""
@@ -97,8 +100,9 @@ def fit_network(
     # Fitting sees the instances centred and scaled, which is folded into the encoder afterwards.
     centre, unit, sizes = instances.mean(axis=0).astype(np.float32), 64, np.diff(bounds)
     moments = [(np.zeros_like(weights), np.zeros_like(weights)) for weights in network]
-    for step in range(1, schedule.steps + 1):
-        drawn = random.integers(len(labels), size=schedule.bags)
+    odds = np.minimum(_LARGE_BAG / sizes, 1)
+    for step, drawn in enumerate(random.choice(len(labels), (schedule.steps, schedule.bags), p=odds / odds.sum()), 1):
+        drawn = drawn[prefix_sums(sizes[drawn])[:-1] < _INSTANCES_PER_STEP]
         bag, place = count_up(sizes[drawn])
         inputs = (instances[bounds[drawn][bag] + place] - centre) / unit
         slopes = network.gradient(inputs, prefix_sums(sizes[drawn]), labels[drawn])

@@ -87,7 +87,7 @@ def _word_shares(passages: pa.Array) -> np.ndarray:
 
 
 def _repeat_shares(words: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """The share of the words that the next one repeats, and of the runs of each length that their passage had before."""
+    """The share of the words that the next one repeats, and of the runs of each length that came before."""
     passage, count = owners(bounds), len(bounds) - 1
     repeats = [passage[1:][(words[1:] == words[:-1]) & (passage[1:] == passage[:-1])]]
     runs, shift = np.zeros(len(words), np.uint64), 63 - count.bit_length()

@@ -46,8 +46,9 @@ def plain_score(text: str | None, network: AttentionNetwork) -> float:
 def labelled(spark):
     draw = random.Random(0)
     docs = [(key, document(draw, key % 4 > 0)) for key in range(400)]
-    docs += [docs[0], (1, None), (None, "no id"), *enumerate(ODD_TEXTS[:4], 2_000)]
-    labels = [(key, int(key % 4 > 0)) for key in range(400)] + [(1, 0), (2, None), (None, 0), (2_001, 1), (9_999, 0)]
+    docs += [docs[0], (1, None), (None, "no id"), (400, long_text()), *enumerate(ODD_TEXTS[:4], 2_000)]
+    labels = [(key, int(key % 4 > 0)) for key in range(400)] + [(400, 1), (2_001, 1)]
+    labels += [(1, 0), (2, None), (None, 0), (9_999, 0)]
     return frame(spark, docs), frame(spark, labels, LABELS)
 
 
