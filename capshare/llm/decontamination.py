@@ -37,7 +37,7 @@ from capshare.sources.scratch import materialize
 ship_with_tasks(__name__)
 
 # A row is known by its text as well as its id, which may be null or repeat.
-_ROW = ["doc_id", "_text_hash"]
+_ROW = ["doc_id", "text_hash"]
 # The items of one document travel in rows of about this many words, and its passages are cut out in lots of as many.
 _WORDS_AT_ONCE = 1 << 16
 
@@ -61,7 +61,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, criteria: Criteria
 def without_contaminated(docs: DataFrame, benchmark: DataFrame, criteria: Criteria = Criteria()) -> DataFrame:
     """The rows, unchanged, that hold no item. Each is judged by its own text, also where ids are null or repeat."""
     contaminated = materialize(_copies(docs, benchmark, criteria).select(*_ROW).distinct())
-    return without_listed(_identified(docs), contaminated, _ROW).drop(_ROW[1])
+    return without_listed(_identified(docs, "struct(*) AS row"), contaminated, _ROW).select("row.*")
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,13 +76,13 @@ def candidate_pairs(docs: DataFrame, benchmark: DataFrame, criteria: Criteria =
     The ``stretches`` are the parts of the document, each as long as the item, in which the seeds begin.
     """
     items = materialize(hash_items(benchmark.selectExpr("xxhash64(text) AS item", "text").distinct(), criteria))
-    hits = seed_hits(_identified(docs).select(*_ROW, "text"), items, criteria)
+    hits = seed_hits(_identified(docs, "text"), items, criteria)
     pairs = hits.groupBy(*_ROW, "item").agg(F.expr("sort_array(collect_set(word DIV size)) AS stretches"))
     return attach(pairs, items, ["item"], "inner")
 
 
-def _identified(docs: DataFrame) -> DataFrame:
-    return docs.withColumn(_ROW[1], F.xxhash64("text"))
+def _identified(docs: DataFrame, content: str) -> DataFrame:
+    return docs.selectExpr("doc_id", "xxhash64(text) AS text_hash", content)
 
 
 def _copies(docs: DataFrame, benchmark: DataFrame, criteria: Criteria) -> DataFrame:
@@ -90,7 +90,7 @@ def _copies(docs: DataFrame, benchmark: DataFrame, criteria: Criteria) -> DataFr
     part = F.expr(f"sum(size) OVER (PARTITION BY {', '.join(_ROW)} ORDER BY item) DIV {_WORDS_AT_ONCE}")
     parts = candidate_pairs(docs, benchmark, criteria).withColumn("part", part).groupBy(*_ROW, "part")
     wanted = materialize(parts.agg(F.expr("collect_list(struct(item, words, bar, stretches)) AS items")).drop("part"))
-    texts = _identified(docs).select(*_ROW, "text")
+    texts = _identified(docs, "text")
     found = "item long, score long, similarity double, start_word long, end_word long"
     return map_joined(texts, wanted, _ROW, "inner", _align_passages, f"{texts.select(*_ROW).schema.toDDL()}, {found}")
 

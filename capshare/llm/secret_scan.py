@@ -110,12 +110,12 @@ def redact(docs: DataFrame, findings: DataFrame, mask: str = "[SECRET]", length_
 
     If the rows have the ``length_column``, it is set to the new number of characters wherever a text changes.
     """
-    texts = findings.groupBy("doc_id", F.col("text_hash").alias("_text_hash"))
-    spans = materialize(texts.agg(F.expr("sort_array(collect_set(struct(start, end))) AS _spans")))
+    keys = ["doc_id", "text_hash"]
+    spans = materialize(findings.groupBy(keys).agg(F.expr("sort_array(collect_set(struct(start, end))) AS spans")))
 
     def masked(batch: pa.RecordBatch) -> pa.RecordBatch:
-        found, rows = batch["_spans"].is_valid(), batch.drop_columns(["_text_hash", "_spans"])
-        pairs = zip(batch["text"].filter(found).to_pylist(), batch["_spans"].filter(found).to_pylist())
+        found, rows = batch["spans"].is_valid(), pa.RecordBatch.from_struct_array(batch["row"])
+        pairs = zip(rows["text"].filter(found).to_pylist(), batch["spans"].filter(found).to_pylist())
         changed = pa.array([_mask(*pair, mask) for pair in pairs], pa.string())
         for name, values in (("text", changed), (length_column, pc.utf8_length(changed))):
             if name in rows.column_names:
@@ -123,8 +123,8 @@ def redact(docs: DataFrame, findings: DataFrame, mask: str = "[SECRET]", length_
                 rows = rows.set_column(rows.column_names.index(name), name, replaced)
         return rows
 
-    hashed = docs.withColumn("_text_hash", F.xxhash64("text"))
-    return map_joined(hashed, spans, ["doc_id", "_text_hash"], "left", partial(map, masked), docs.schema)
+    hashed = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), F.struct("*").alias("row"))
+    return map_joined(hashed, spans, keys, "left", partial(map, masked), docs.schema)
 
 
 def summarise_findings(docs: DataFrame, findings: DataFrame) -> DataFrame:

@@ -29,6 +29,7 @@ ODD_TEXTS = [
 ]
 # Names that the operators use for columns of their own.
 CLASHING = "key row term head totals label luck group score spans start end size tile copies part digest".split()
+CLASHING += "text_hash item draws kept code error cell query _address _metadata".split()
 
 
 def frame(spark: SparkSession, rows: Iterable[Sequence], schema: str = DOCS) -> DataFrame:
