@@ -74,8 +74,8 @@ def test_a_merge_shuffles_no_stored_rows_and_touches_only_the_buckets_of_its_bat
         shuffled.append(sum(sizes))
         assert stored.count() == len(numbers)
 
-    (_, read_for_scattered, read_for_two), (shuffled_for_all, shuffled_for_scattered, _) = read, shuffled
-    assert shuffled_for_scattered < shuffled_for_all / 50
+    (_, read_for_scattered, read_for_two), (_, shuffled_for_scattered, _) = read, shuffled
+    assert shuffled_for_scattered < 300 * len(batches[1]) < read_for_scattered / 20
     assert read_for_two < read_for_scattered / 10 and len(list(tmp_path.glob("games/commit=3/bucket=*"))) <= 2
     assert store.read("games").count() == 600_005
 
