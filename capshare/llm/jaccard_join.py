@@ -35,7 +35,7 @@ from capshare.llm.tables import most_frequent, one_row_per_id, read_corpus, spre
 from capshare.llm.tiles import TILE_SETS, in_groups, meetings_on_keys, meetings_with_hubs, place_in_tiles
 from capshare.operators.components import connected_components, least_connected
 from capshare.operators.joins import attach
-from capshare.session import ship_with_tasks
+from capshare.session import ship_with_tasks, side_by_side
 from capshare.sources.scratch import materialize, release, temporary_table
 
 ship_with_tasks(__name__)
@@ -101,16 +101,22 @@ def _join(texts: DataFrame, words_per_shingle: int, percent: int, tile_sets: int
 
         fingerprints = partial(_fingerprints, words_per_shingle=words_per_shingle)
         hashed = stored(map_slices(texts, fingerprints, _FINGERPRINT, EXPANSION))
-        members = stored(_classes(hashed))
         counted = hashed.select(F.inline("common")).groupBy("shingle").agg(F.sum("frequency").alias("frequency"))
+        members, common = side_by_side(
+            texts.sparkSession, lambda: stored(_classes(hashed)), lambda: most_frequent(counted, _MOST_COMMON)
+        )
         shingles = members.where("doc_id = class_id").agg(F.sum("n_shingles")).first()[0] or 0
-        copies, common = members.where("doc_id != class_id").select("doc_id"), most_frequent(counted, _MOST_COMMON)
+        copies = members.where("doc_id != class_id").select("doc_id")
         prefixes = stored(find_prefixes(texts, copies, shingles, common, words_per_shingle, percent))
 
         grouped = in_groups(prefixes, percent)
-        placed = stored(place_in_tiles(grouped, tile_sets).join(members.select("doc_id", "copies"), "doc_id"))
-        tiles = stored(_fill_tiles(texts, placed, words_per_shingle))
-        meetings = stored((meetings_on_keys if count_links else meetings_with_hubs)(grouped, placed))
+        placed = stored(place_in_tiles(grouped, tile_sets))
+        weighed = placed.join(members, "doc_id") if count_links else placed.withColumn("copies", F.expr("1L"))
+        tiles, meetings = side_by_side(
+            texts.sparkSession,
+            lambda: stored(_fill_tiles(texts, weighed, words_per_shingle)),
+            lambda: stored((meetings_on_keys if count_links else meetings_with_hubs)(grouped, placed)),
+        )
         links = stored(_compare(tiles, meetings, percent, spanning=not count_links))
         components = connected_components(links, "class_id", "joins")
         scratch.callback(release, components)
@@ -134,23 +140,26 @@ def _connect_the_rest(
     stored: Callable[[DataFrame], DataFrame],
 ) -> DataFrame:
     """The final components, from comparing the sets that share a key and are not yet connected."""
-    labelled = prefixes.join(components.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-    labelled = labelled.withColumn("component", F.nvl("component", "doc_id"))
+    sizes = components.groupBy("component").count().where(F.col("count") >= tile_sets)
+    sides = stored(attach(components, sizes.selectExpr("component", "component AS side"), ["component"]))
+    labelled = attach(prefixes, sides, {"doc_id": "node"}).withColumn("component", F.nvl("component", "doc_id"))
     keys = labelled.groupBy("key").agg(F.expr("min(component) < max(component) AS open")).where("open")
     unsettled = stored(attach(labelled, keys, ["key"], "semi"))
     if unsettled.isEmpty():
         return components
 
-    sizes = unsettled.groupBy("component").agg(F.count_distinct("doc_id").alias("sets"))
-    side = F.when(F.col("sets") >= tile_sets, F.col("component"))
-    grouped = stored(in_groups(attach(unsettled, sizes, ["component"]), percent, side))
+    grouped = in_groups(unsettled, percent, F.col("side"))
     placed = stored(place_in_tiles(grouped, tile_sets, "component"))
-    former = tiles.selectExpr("tile", "explode(sets.doc_id) AS doc_id").join(placed, "doc_id", "semi")
-    sets = only_listed(tiles, stored(former.select("tile").distinct()), ["tile"]).select(F.inline("sets"))
-    # From here on a set goes by the name of its component, so what is found are links between components.
-    retiled = stored(_gather(sets.join(placed, "doc_id").withColumn("doc_id", F.col("component"))))
-    links = _compare(retiled, stored(meetings_on_keys(grouped, placed)), percent, spanning=True)
-    if (links := stored(links.where("class_id != joins"))).isEmpty():
+
+    def retile() -> DataFrame:
+        former = tiles.selectExpr("tile", "explode(sets.doc_id) AS doc_id").join(placed, "doc_id", "semi")
+        sets = only_listed(tiles, stored(former.select("tile").distinct()), ["tile"]).select(F.inline("sets"))
+        # From here on a set goes by the name of its component, so what is found are links between components.
+        return stored(_gather(sets.join(placed, "doc_id").withColumn("doc_id", F.col("component"))))
+
+    retiled, meetings = side_by_side(tiles.sparkSession, retile, lambda: stored(meetings_on_keys(grouped, placed)))
+    links = stored(_compare(retiled, meetings, percent, spanning=True).where("class_id != joins"))
+    if links.isEmpty():
         return components
     merged = connected_components(links, "class_id", "joins")
     moved = attach(components, merged.selectExpr("node", "component AS root"), {"component": "node"})

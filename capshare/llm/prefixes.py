@@ -11,7 +11,8 @@ has for one bucket. Two shingles that get the same token only seem to be shared,
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -19,8 +20,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from capshare.llm.arrays import extend_hashes, from_bytes, owners, run_bounds, text_slices, to_bytes
-from capshare.llm.budget import map_groups, slice_bytes
+from capshare.llm.arrays import extend_hashes, from_bytes, run_bounds, text_slices, to_bytes
+from capshare.llm.budget import Batches, map_groups, slice_bytes
 from capshare.llm.in_place import map_joined
 from capshare.llm.shingles import EXPANSION, shingle_sets
 from capshare.session import ship_with_tasks
@@ -53,88 +54,114 @@ def find_prefixes(
     common_tokens = _level(common["frequency"].to_numpy()) << 24 | np.arange(len(common))
     known = spark.sparkContext.broadcast((common["shingle"].combine_chunks(), common_tokens.astype(np.uint32)))
 
-    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def send(batches: Batches) -> Batches:
         for batch in text_slices(batches, slice_bytes(EXPANSION)):
             sets = shingle_sets(batch["text"], words_per_shingle)
             sizes, hashes = np.array([len(each) for each in sets], np.int32), np.concatenate(sets)
-            docs, sizes = np.repeat(batch["doc_id"].to_numpy(), sizes), np.repeat(sizes, sizes)
+            lists = _Lists(batch["doc_id"].to_numpy(), sizes, sizes)
             place = pc.index_in(hashes, known.value[0]).fill_null(-1).to_numpy()
             rare, rest = place < 0, place >= 0
-            tokens = hashes[rare].astype(np.uint32)
-            yield _parcels((hashes[rare] >> 32) % buckets, docs[rare], sizes[rare], tokens)
-            yield _parcels(_home(docs[rest], buckets), docs[rest], sizes[rest], known.value[1][place[rest]], True)
-
-    def send_back_shared(parcels: pa.Table) -> pa.Table:
-        docs, sizes, tokens = _unpack(parcels.filter(pc.invert(parcels["is_common"])), np.uint32)
-        _, code, frequency = np.unique(tokens, return_inverse=True, return_counts=True)
-        shared = np.flatnonzero((frequency > 1)[code])
-        keys = _level(frequency[code[shared]]) << _LEVEL_SHIFT | parcels["bucket"][0].as_py() << 32 | tokens[shared]
-        counted = _parcels(_home(docs[shared], buckets), docs[shared], sizes[shared], keys)
-
-        docs, sizes, tokens = _unpack(parcels.filter(parcels["is_common"]), np.uint32)
-        keys = _COMMON_LEVELS + (tokens >> 24).astype(np.int64) << _LEVEL_SHIFT | tokens
-        return pa.Table.from_batches([counted, _parcels(_home(docs, buckets), docs, sizes, keys)])
-
-    def cut_prefixes(parcels: pa.Table) -> pa.Table:
-        docs, sizes, keys = _unpack(parcels, np.int64)
-        order = np.lexsort((keys, docs))
-        docs, sizes, keys = docs[order], sizes[order].astype(np.int64), keys[order]
-        bounds = run_bounds(docs)
-        doc = owners(bounds)
-        # From a key to the end of its set, which is all that an overlap beginning with that key can take in.
-        rest = bounds[doc + 1] - np.arange(len(keys))
-        # Most shingles of a near copy are as frequent as its group is large. The first such is a MinHash of them.
-        levels = run_bounds(doc << 8 | keys >> _LEVEL_SHIFT)
-        anchors = levels[np.searchsorted(levels, (bounds[:-1] + bounds[1:]) // 2, side="right") - 1]
-        kept = np.flatnonzero(100 * rest >= percent * sizes)
-        doc, sizes = doc[kept], sizes[kept]
-        return pa.table({
-            "doc_id": docs[kept],
-            "size": sizes,
-            "anchor": keys[anchors][doc],
-            "fringe": sizes - (bounds[1:] - anchors)[doc],
-            "key": keys[kept],
-            "reach": rest[kept] * (100 + percent) // percent - sizes,
-        })
+            yield lists.pack(rare, hashes[rare].astype(np.uint32), (hashes[rare] >> 32).astype(np.uint32) % buckets)
+            yield lists.send_home(rest, known.value[1][place[rest]], buckets, common=True)
 
     def by_bucket(parcels: DataFrame) -> GroupedData:
         return parcels.repartitionById(buckets, F.col("bucket")).groupBy("bucket")
 
     parcels = map_joined(texts, copies, ["doc_id"], "anti", send, _PARCEL)
-    shared = map_groups(by_bucket(parcels), send_back_shared, _PARCEL)
-    return map_groups(by_bucket(shared), cut_prefixes, _PREFIX)
+    shared = map_groups(by_bucket(parcels), partial(_send_back_shared, buckets=buckets), _PARCEL)
+    return map_groups(by_bucket(shared), partial(_cut_prefixes, percent=percent), _PREFIX)
+
+
+class _Lists(NamedTuple):
+    """Whose some values are: each of the ``docs``, with its set's size, has so many in turn as its ``counts`` say."""
+
+    docs: np.ndarray
+    sizes: np.ndarray
+    counts: np.ndarray
+
+    @classmethod
+    def unpack(cls, parcels: pa.Table, kind: type) -> tuple[_Lists, np.ndarray]:
+        kinds = {"docs": np.int64, "sizes": np.int32, "counts": np.int32, "values": kind}
+        *fields, values = (from_bytes(parcels[name], each)[0] for name, each in kinds.items())
+        return cls(*fields), values
+
+    def owners(self) -> np.ndarray:
+        return np.repeat(np.arange(len(self.docs), dtype=np.int32), self.counts)
+
+    def pack(self, chosen: np.ndarray, values: np.ndarray, bucket: np.ndarray, common: bool = False) -> pa.RecordBatch:
+        """Parcels of new ``values`` in the places of the chosen ones, each for its ``bucket``."""
+        order = np.argsort(bucket.astype(np.min_scalar_type(bucket.max(initial=0))), kind="stable")
+        bucket, owner = bucket[order], self.owners()[chosen][order]
+        parcels = run_bounds(bucket)
+        starts = np.zeros(len(owner) + 1, bool)
+        starts[parcels] = starts[run_bounds(owner)] = True
+        runs = np.flatnonzero(starts)
+        listed, owner = np.searchsorted(runs, parcels), owner[runs[:-1]]
+        return pa.record_batch({
+            "bucket": bucket[parcels[:-1]].astype(np.int32),
+            "is_common": np.full(len(parcels) - 1, common),
+            "docs": to_bytes(self.docs[owner], listed),
+            "sizes": to_bytes(self.sizes[owner], listed),
+            "counts": to_bytes(np.diff(runs).astype(np.int32), listed),
+            "values": to_bytes(values[order], parcels),
+        })
+
+    def send_home(self, chosen: np.ndarray, values: np.ndarray, buckets: int, common: bool = False) -> pa.RecordBatch:
+        """``pack`` for the bucket in which everything of one document meets."""
+        homes = (extend_hashes(np.uint64(0), self.docs.view(np.uint64)) % buckets).astype(np.int32)
+        return self.pack(chosen, values, np.repeat(homes, self.counts)[chosen], common)
 
 
 def _level(frequency: np.ndarray) -> np.ndarray:
     return np.log2(frequency).astype(np.int64)
 
 
-def _home(docs: np.ndarray, buckets: int) -> np.ndarray:
-    return extend_hashes(np.uint64(0), docs.view(np.uint64)) % buckets
-
-
-def _parcels(
-    bucket: np.ndarray, docs: np.ndarray, sizes: np.ndarray, values: np.ndarray, is_common: bool = False
-) -> pa.RecordBatch:
-    order = np.argsort(bucket.astype(np.min_scalar_type(bucket.max(initial=0))), kind="stable")
-    bucket, docs = bucket[order], docs[order]
-    parcels = run_bounds(bucket)
-    starts = np.zeros(len(docs) + 1, bool)
-    starts[parcels] = starts[run_bounds(docs)] = True
-    runs = np.flatnonzero(starts)
-    listed = np.searchsorted(runs, parcels)
-    return pa.record_batch({
-        "bucket": bucket[parcels[:-1]].astype(np.int32),
-        "is_common": np.full(len(parcels) - 1, is_common),
-        "docs": to_bytes(docs[runs[:-1]], listed),
-        "sizes": to_bytes(sizes[order[runs[:-1]]], listed),
-        "counts": to_bytes(np.diff(runs).astype(np.int32), listed),
-        "values": to_bytes(values[order], parcels),
+def _send_back_shared(parcels: pa.Table, buckets: int) -> pa.Table:
+    lists, tokens = _Lists.unpack(parcels.filter(pc.invert(parcels["is_common"])), np.uint32)
+    levels = _levels_of(tokens)
+    shared = levels > 0
+    keys = levels[shared].astype(np.int64) << _LEVEL_SHIFT | parcels["bucket"][0].as_py() << 32 | tokens[shared]
+    counted = lists.send_home(shared, keys, buckets)
+
+    lists, tokens = _Lists.unpack(parcels.filter(parcels["is_common"]), np.uint32)
+    keys = _COMMON_LEVELS + (tokens >> 24).astype(np.int64) << _LEVEL_SHIFT | tokens
+    return pa.Table.from_batches([counted, lists.send_home(np.ones(len(keys), bool), keys, buckets)])
+
+
+def _levels_of(tokens: np.ndarray) -> np.ndarray:
+    """The level of each token's frequency. Sorting tokens with their places below them is faster than ranking them."""
+    ordered = tokens.astype(np.int64) << 31 | np.arange(len(tokens), dtype=np.int32)
+    ordered.sort()
+    repeats = np.pad(ordered[1:] ^ ordered[:-1] < 1 << 31, 1)[: len(tokens) + 1]
+    ordered = ordered[repeats[1:] | repeats[:-1]]
+    frequency, levels = np.diff(run_bounds(ordered >> 31)), np.zeros(len(tokens), np.int8)
+    levels[ordered % (1 << 31)] = np.repeat(_level(frequency), frequency)
+    return levels
+
+
+def _cut_prefixes(parcels: pa.Table, percent: int) -> pa.Table:
+    lists, keys = _Lists.unpack(parcels, np.int64)
+    docs, first, doc = np.unique(lists.docs, return_index=True, return_inverse=True)
+    sizes = lists.sizes[first].astype(np.int64)
+    # Most sets share too little to have any prefix left, and need not be sorted.
+    doc, hopeful = doc[lists.owners()], 100 * np.bincount(doc, lists.counts) >= percent * sizes
+    doc, keys = doc[hopeful[doc]], keys[hopeful[doc]]
+    order = np.lexsort((keys, doc))
+    doc, keys = doc[order], keys[order]
+
+    bounds = np.searchsorted(doc, np.arange(len(docs) + 1))
+    # From a key to the end of its set, which is all that an overlap beginning with that key can take in.
+    rest = bounds[doc + 1] - np.arange(len(keys))
+    # Most shingles of a near copy are as frequent as its group is large. The first such is a MinHash of them.
+    levels = run_bounds(doc << 8 | keys >> _LEVEL_SHIFT)
+    anchors = levels[np.searchsorted(levels, (bounds[:-1] + bounds[1:]) // 2, side="right") - 1]
+    kept = np.flatnonzero(100 * rest >= percent * sizes[doc])
+    doc = doc[kept]
+    return pa.table({
+        "doc_id": docs[doc],
+        "size": sizes[doc],
+        "anchor": keys[anchors[doc]],
+        "fringe": (sizes - bounds[1:] + anchors)[doc],
+        "key": keys[kept],
+        "reach": rest[kept] * (100 + percent) // percent - sizes[doc],
     })
-
-
-def _unpack(parcels: pa.Table, kind: type) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each value of the parcels with its document and that one's size."""
-    kinds = {"docs": np.int64, "sizes": np.int32, "counts": np.int32, "values": kind}
-    docs, sizes, counts, values = (from_bytes(parcels[name], each)[0] for name, each in kinds.items())
-    return np.repeat(docs, counts), np.repeat(sizes, counts), values
