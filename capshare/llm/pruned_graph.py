@@ -8,6 +8,7 @@ number ``n`` fills unused places, and no point has the same edge twice.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -18,6 +19,8 @@ from capshare.session import ship_with_tasks
 ship_with_tasks(__name__)
 
 _SEARCHES_AT_ONCE = 256
+# Points are gathered and multiplied in lots of this many bytes, which fit the processor's cache.
+_GATHERED_BYTES = 256 << 10
 
 
 class GraphShape(NamedTuple):
@@ -72,24 +75,40 @@ def robust_prune(
     size, rows = len(points), np.arange(len(nodes))
     offered = np.sort(offered, axis=1)
     useless = (offered == size) | (offered == nodes[:, None]) | (np.diff(offered, axis=1, prepend=-1) == 0)
-    merits = np.matmul(points.take(offered, axis=0, mode="clip"), units[nodes, :, None])[:, :, 0]
-    turns = (-merits).argsort(axis=1).argsort(axis=1).astype(np.float32) / offered.shape[1]
-    ways = units.take(offered, axis=0, mode="clip") - units[nodes, None]
-    products = ways @ ways.transpose(0, 2, 1)
+    # The offers are put in order, best first, and the useless ones, which come last, are cut off.
+    order = np.argsort(np.where(useless, np.inf, -_products(points, offered, units[nodes])), axis=1)
+    order = order[:, : max((~useless).sum(axis=1).max(), 1)]
+    offered, useless = (np.take_along_axis(values, order, axis=1) for values in (offered, useless))
+    products = np.empty((*offered.shape, offered.shape[1]), np.float32)
+    for lot, ends in _gathered(units, offered):
+        ways = ends - units[nodes[lot], None]
+        np.matmul(ways, np.ascontiguousarray(ways.transpose(0, 2, 1)), out=products[lot])
     lengths = np.einsum("ijj->ij", products).copy()
 
     edges = np.full((len(nodes), shape.degree), size, np.int32)
     # Each offer's squared distance from the nearest chosen end, which is negative once it cannot be chosen.
-    detours = np.where(useless, -1, np.inf).astype(np.float32)
+    detours, relaxed = np.where(useless, -1, np.inf).astype(np.float32), lengths / shape.relaxation**2
     for slot in range(shape.degree):
-        ranks = np.where(detours * shape.relaxation**2 > lengths, turns + (detours <= lengths), np.inf)
-        best = ranks.argmin(axis=1)
-        edges[:, slot] = np.where(ranks[rows, best] < np.inf, offered[rows, best], size)
+        claims = (detours > relaxed).view(np.int8) + (detours > lengths).view(np.int8)
+        best = claims.argmax(axis=1)
+        edges[:, slot] = np.where(claims[rows, best], offered[rows, best], size)
         np.minimum(detours, lengths + lengths[rows, best, None] - 2 * products[rows, best], out=detours)
         detours[rows, best] = -1
     return edges
 
 
+def _gathered(points: np.ndarray, nodes: np.ndarray) -> Iterator[tuple[slice, np.ndarray]]:
+    """The points that the rows of ``nodes`` name, a few rows at a time."""
+    step = max(_GATHERED_BYTES // (nodes.shape[1] * points[0].nbytes), 1)
+    for start in range(0, len(nodes), step):
+        yield slice(start, start + step), points.take(nodes[start : start + step], axis=0, mode="clip")
+
+
+def _products(points: np.ndarray, nodes: np.ndarray, targets: np.ndarray) -> np.ndarray:
+    """The inner products of each target with the points of its row of ``nodes``."""
+    return np.vstack([ends @ targets[lot, :, None] for lot, ends in _gathered(points, nodes)])[:, :, 0]
+
+
 def _in_single_precision(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The vectors, scaled alike so that no product overflows, and their directions."""
     peaks = np.abs(vectors).max(axis=1, keepdims=True)
@@ -145,7 +164,5 @@ def _search(points: np.ndarray, graph: np.ndarray, targets: np.ndarray, width: i
         cells = rows[:, None] * (size + 1) + neighbours
         fresh = ~seen.take(cells)
         seen[cells] = True
-        nodes, own = neighbours[fresh], np.repeat(targets, fresh.sum(axis=1), axis=0)
-        met[:] = nowhere
-        met[fresh] = places(np.einsum("ij,ij->i", points.take(nodes, axis=0), own), nodes)
+        met[:] = np.where(fresh, places(_products(points, neighbours, targets), neighbours), nowhere)
         pool.sort(axis=1)

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from typing import NamedTuple
+
 import numpy as np
 
 from capshare.llm.arrays import slices_by_size
@@ -13,6 +16,16 @@ _FITTING_STEPS = 10
 _PRODUCTS_AT_ONCE = 1 << 21
 
 
+class Reach(NamedTuple):
+    """A vector goes to its ``fewest`` nearest centres, and to all whose cosine is within ``margin`` of the nearest's.
+
+    So one in the middle of a cell stays there, and one on a border goes to both sides.
+    """
+
+    fewest: int = 1
+    margin: float = -1.0
+
+
 def fit_centres(vectors: np.ndarray, count: int) -> np.ndarray:
     """Spherical k-means on a sample. There are fewer than ``count`` centres if it has fewer directions.
 
@@ -22,25 +35,30 @@ def fit_centres(vectors: np.ndarray, count: int) -> np.ndarray:
     centres = units[np.random.default_rng(0).permutation(len(units))[:count]]
     for _ in range(_FITTING_STEPS):
         sums = np.zeros_like(centres)
-        np.add.at(sums, nearest_cells(units, centres, 1)[:, 0], units)
+        for rows, cells in route(units, centres, Reach()):
+            np.add.at(sums, cells, units[rows])
         centres[sums.any(axis=1)] = _directions(sums[sums.any(axis=1)])
     return centres
 
 
-def nearest_cells(vectors: np.ndarray, centres: np.ndarray, count: int) -> np.ndarray:
-    """For each vector, the ``count`` centres with which it has the largest inner products, best first."""
-    parts = []
-    for rows in slices_by_size(np.full(len(vectors), len(centres)), _PRODUCTS_AT_ONCE):
-        costs = -_directions(vectors[rows]) @ centres.T
-        best = costs.argmin(axis=1)[:, None] if count == 1 else np.argpartition(costs, count - 1)[:, :count]
-        parts.append(np.take_along_axis(best, np.take_along_axis(costs, best, axis=1).argsort(axis=1), axis=1))
-    return np.vstack(parts)
+def route(vectors: np.ndarray, centres: np.ndarray, reach: Reach) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The pairs of a vector and a centre within its reach, a lot of vectors at a time."""
+    for lot in slices_by_size(np.full(len(vectors), len(centres)), _PRODUCTS_AT_ONCE):
+        gaps = _gaps(vectors[lot], centres)
+        nearest = gaps.argmin(axis=1)[:, None] if reach.fewest == 1 else np.argsort(gaps)[:, : reach.fewest]
+        np.put_along_axis(gaps, nearest, -np.inf, axis=1)
+        rows, cells = np.nonzero(gaps <= reach.margin)
+        yield lot.start + rows, cells
+
+
+def margin_needed(queries: np.ndarray, centres: np.ndarray, query: np.ndarray, cell: np.ndarray, share: float) -> float:
+    """The least margin that reaches a share of some pairs of a query and a cell."""
+    return np.quantile(_gaps(queries, centres)[query, cell], share, method="higher")
 
 
-def probes_needed(queries: np.ndarray, centres: np.ndarray, query: np.ndarray, cell: np.ndarray, share: float) -> int:
-    """How many cells each query has to visit, best first, to reach a share of some pairs of a query and a cell."""
-    turns = nearest_cells(queries, centres, len(centres)).argsort(axis=1)[query, cell]
-    return 1 + int(np.quantile(turns, share, method="higher")) if len(turns) else len(centres)
+def _gaps(vectors: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    cosines = _directions(vectors) @ centres.T
+    return cosines.max(axis=1, keepdims=True) - cosines
 
 
 def _directions(vectors: np.ndarray) -> np.ndarray:

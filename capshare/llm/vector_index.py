@@ -1,15 +1,16 @@
 """Approximate search for the largest inner products, over shards that each have a pruned graph.
 
 Every row goes to the *cell* of its nearest centre, and a cell is one shard, or several if it is crowded. The centres
-are fitted on a bounded sample. A query is searched, with a beam, only in the shards of its nearest cells. How many that
-must be depends on the data, so it is measured: a few queries are scored against every row, and all queries then visit
-as many cells as hold nearly all true neighbours of those few. Clustered vectors need a handful however many there are.
+are fitted on a bounded sample. A query is searched, with a beam, only in the cells whose centres are nearly as near as
+its nearest. How near that must be depends on the data, so it is measured: a few queries are scored against every row,
+and the margin is set to take in nearly all their true neighbours. The more clustered the vectors, the fewer searches.
 
 Queries travel to the shards in blocks, and equal ones are searched once. The index is moved at most once per search.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from functools import partial
 from typing import NamedTuple
@@ -23,7 +24,7 @@ from pyspark.sql import functions as F
 from capshare.llm.arrays import count_up, from_bytes, from_lists, prefix_sums, slices_by_size, to_bytes
 from capshare.llm.budget import BATCH_BYTES, Batches, map_batches, map_groups
 from capshare.llm.pruned_graph import GraphShape, beam_search, build_graph, full_scan
-from capshare.llm.routing import fit_centres, nearest_cells, probes_needed
+from capshare.llm.routing import Reach, fit_centres, margin_needed, route
 from capshare.llm.samples import luckiest
 from capshare.llm.tables import is_finite, one_row_per_id, read_corpus
 from capshare.operators.joins import attach
@@ -58,7 +59,7 @@ def build_index(embeddings: DataFrame, shard_rows: int = SHARD_ROWS, shape: Grap
         cells = max(min(tasks, SAMPLE_VALUES // (dimension * FEWEST_ROWS_PER_CELL)), 1)
         sample = luckiest(vectors, "vec_id", min(cells * SAMPLE_ROWS_PER_CELL, -(-SAMPLE_VALUES // dimension)), rows)
         centres = fit_centres(_matrix(sample.toArrow()["embedding"].combine_chunks()), cells)
-        shards = _in_lots(materialize(_route(vectors, "vec_id", centres, 1)), shard_rows)
+        shards = _in_lots(materialize(_route(vectors, "vec_id", centres, Reach())), shard_rows)
         build = partial(_build_shard, centres=vectors.sparkSession.sparkContext.broadcast(centres), shape=shape)
         # The number is given so that Spark does not merge partitions by their bytes, which are few for so much work.
         dealt = shards.withColumn("task", F.expr(f"int(cell * {tasks // cells} + lot)"))
@@ -101,15 +102,15 @@ def plan_visits(shards: DataFrame, queries: DataFrame, rows: int, k: int, covera
     if not len(sizes):
         return None
     cells, centres = sizes["cell"].to_numpy(), from_bytes(sizes["centre"], np.float32)[0].reshape(len(sizes), -1)
-    probes = len(cells)
-    if coverage < 1 < probes:
+    reach = Reach(margin=math.inf)
+    if coverage < 1 < len(cells):
         trial = luckiest(queries, "query", TRIAL_QUERIES, rows).toArrow()
         vectors = _matrix(trial["embedding"].combine_chunks())
         query, cell = _true_neighbours(shards, trial["query"].to_numpy(), vectors, k)
         # Even the smallest cells have to hold enough rows between them.
         fewest = np.searchsorted(np.sort(sizes["rows"]).cumsum()[:-1], k + 1) + 1
-        probes = max(probes_needed(vectors, centres, query, np.searchsorted(cells, cell), coverage), fewest)
-    return materialize(_route(queries, "query", centres, probes, cells))
+        reach = Reach(fewest, margin_needed(vectors, centres, query, np.searchsorted(cells, cell), coverage))
+    return materialize(_route(queries, "query", centres, reach, cells))
 
 
 def nearest_embeddings(
@@ -163,19 +164,19 @@ def _matrix(embeddings: pa.Array) -> np.ndarray:
     return from_lists(embeddings)[0].astype(np.float64).reshape(len(embeddings), -1)
 
 
-def _route(rows: DataFrame, key: str, centres: np.ndarray, count: int, cells: np.ndarray | None = None) -> DataFrame:
-    """Each row's key and ``vector``, once with each ``cell`` of its ``count`` nearest centres."""
+def _route(rows: DataFrame, key: str, centres: np.ndarray, reach: Reach, cells: np.ndarray | None = None) -> DataFrame:
+    """Each row's key and ``vector``, once with the ``cell`` of each centre within its reach."""
     known = rows.sparkSession.sparkContext.broadcast(centres)
     names = np.arange(len(centres), dtype=np.int32) if cells is None else cells
 
     def send(batches: Batches) -> Batches:
         for batch in batches:
-            for part in slices_by_size(np.full(len(batch), 8 * count * known.value.shape[1]), BATCH_BYTES):
-                vectors = _matrix(batch["embedding"][part])
-                packed = to_bytes(vectors, np.arange(len(vectors) + 1) * vectors.shape[1])
-                copies = pa.record_batch({key: batch[key][part], "vector": packed})
-                nearest = names[nearest_cells(vectors, known.value, count).ravel()]
-                yield copies.take(np.arange(len(nearest)) // count).append_column("cell", nearest)
+            vectors = _matrix(batch["embedding"])
+            packed = to_bytes(vectors, np.arange(len(batch) + 1) * vectors.shape[1])
+            for row, cell in route(vectors, known.value, reach):
+                for part in slices_by_size(np.full(len(row), vectors[0].nbytes), BATCH_BYTES):
+                    columns = batch[key].take(row[part]), packed.take(row[part]), names[cell[part]]
+                    yield pa.record_batch(list(columns), [key, "vector", "cell"])
 
     return map_batches(rows.select(key, "embedding"), send, f"{key} long, vector binary, cell int")
 
