@@ -49,11 +49,18 @@ def load_all_outputs(
     check_tables(spark, data_dir, [*FEEDS, *LOOKUPS, *([] if chart_page else ["value_chart"])])
     if strict_lookups:
         require_unique_keys(read_lookups(spark, data_dir))
-    priced = priced_picks(spark, data_dir, rules, _chart_on(spark, chart_page) if chart_page else None)
+    chart = _chart_on(spark, chart_page) if chart_page else None
     output_dir = output_dir or scratch_folder(spark)
 
+    def add_up_picks() -> DataFrame:
+        groups = priced_picks(spark, data_dir, rules, chart).groupBy("year", "position", "team_id")
+        return materialize(groups.agg(F.sum("fs_val").alias("fs_val")))
+
+    def add_up_charges() -> DataFrame:
+        return materialize(cap_cells(player_shares(spark, data_dir, rules)))
+
     def export_panels() -> list[DataFrame]:
-        cells = materialize(cap_cells(player_shares(spark, data_dir, rules)))
+        cells, priced = side_by_side(spark, add_up_charges, add_up_picks)
         teams = read_table(spark, data_dir, "draft_team_mapping")
         return side_by_side(
             spark,
