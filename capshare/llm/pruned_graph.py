@@ -3,24 +3,29 @@
 This is the Vamana graph of Subramanya and others, "DiskANN" (2019), for inner products: searches and the order in which
 edges are chosen go by the inner product, and pruning by the distance between directions. For unit vectors the two are
 the same. Many searches advance together, so that each step is a few array operations. In a graph of ``n`` points, the
-number ``n`` fills unused places, and no point has the same edge twice.
+number ``n`` fills unused places.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
 
-from capshare.llm.arrays import count_up
+from capshare.llm.arrays import count_up, run_bounds
 from capshare.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-_SEARCHES_AT_ONCE = 256
+# So many searches advance together, and in one step each follows the edges of so many points.
+_SEARCHES_AT_ONCE, _FOLLOWED_AT_ONCE = 256, 4
+# Every search starts from the best of so many points, whatever the size of the shard.
+_ENTRY_POINTS = 256
 # Points are gathered and multiplied in lots of this many bytes, which fit the processor's cache.
-_GATHERED_BYTES = 256 << 10
+_GATHERED_BYTES, _CACHE_LINE = 256 << 10, 64
+_FOLLOWED, _LOW_HALF, _NOWHERE = 1, 0xFFFFFFFF, np.iinfo(np.int64).max
 
 
 class GraphShape(NamedTuple):
@@ -46,6 +51,9 @@ def build_graph(vectors: np.ndarray, shape: GraphShape) -> np.ndarray:
     for nodes in batches:
         _, passed = _search(points, graph, units[nodes], shape.build_width)
         graph[nodes] = robust_prune(points, units, nodes, np.hstack([passed, graph[nodes]]), shape)
+        # A point that has yet to search trades a random edge for the way back, so that passing it leads somewhere.
+        source, slot = np.nonzero((graph[nodes] > nodes[-1]) & (graph[nodes] < size))
+        graph[graph[nodes[source], slot], nodes[source] % shape.degree] = nodes[source]
     incoming = _incoming(points, graph)
     for nodes in batches:
         graph[nodes] = robust_prune(points, units, nodes, np.hstack([graph[nodes], incoming[nodes]]), shape)
@@ -79,34 +87,48 @@ def robust_prune(
     order = np.argsort(np.where(useless, np.inf, -_products(points, offered, units[nodes])), axis=1)
     order = order[:, : max((~useless).sum(axis=1).max(), 1)]
     offered, useless = (np.take_along_axis(values, order, axis=1) for values in (offered, useless))
-    products = np.empty((*offered.shape, offered.shape[1]), np.float32)
-    for lot, ends in _gathered(units, offered):
-        ways = ends - units[nodes[lot], None]
-        np.matmul(ways, np.ascontiguousarray(ways.transpose(0, 2, 1)), out=products[lot])
-    lengths = np.einsum("ijj->ij", products).copy()
-
-    edges = np.full((len(nodes), shape.degree), size, np.int32)
-    # Each offer's squared distance from the nearest chosen end, which is negative once it cannot be chosen.
-    detours, relaxed = np.where(useless, -1, np.inf).astype(np.float32), lengths / shape.relaxation**2
+    # By the law of cosines, two ends lie their squared lengths plus their ``bend`` apart.
+    bends = np.empty((*offered.shape, offered.shape[1]), np.float32)
+    for lot, ways in _gathered(units, offered):
+        ways -= units[nodes[lot], None]
+        np.matmul(ways, (-2 * ways).transpose(0, 2, 1), out=bends[lot])
+    lengths, bends = np.einsum("ijj->ij", bends) / -2, bends.reshape(offered.size, -1)
+
+    edges = np.empty((len(nodes), shape.degree), np.int32)
+    # By how much each offer lies farther from the nearest chosen end than from the node, in squares.
+    detours = np.where(useless, -np.inf, np.inf).astype(np.float32)
+    allowed = lengths * (shape.relaxation**-2 - 1)
     for slot in range(shape.degree):
-        claims = (detours > relaxed).view(np.int8) + (detours > lengths).view(np.int8)
-        best = claims.argmax(axis=1)
-        edges[:, slot] = np.where(claims[rows, best], offered[rows, best], size)
-        np.minimum(detours, lengths + lengths[rows, best, None] - 2 * products[rows, best], out=detours)
-        detours[rows, best] = -1
+        claims = (detours > allowed).view(np.int8) + (detours > 0).view(np.int8)
+        best = rows * offered.shape[1] + claims.argmax(axis=1)
+        edges[:, slot] = np.where(claims.take(best), offered.take(best), size)
+        np.minimum(detours, bends.take(best, axis=0) + lengths.take(best)[:, None], out=detours)
+        detours.put(best, -np.inf)
     return edges
 
 
 def _gathered(points: np.ndarray, nodes: np.ndarray) -> Iterator[tuple[slice, np.ndarray]]:
-    """The points that the rows of ``nodes`` name, a few rows at a time."""
-    step = max(_GATHERED_BYTES // (nodes.shape[1] * points[0].nbytes), 1)
+    """The points that the rows of ``nodes`` name, a few rows at a time. Each lot overwrites the one before it."""
+    step, nodes = max(_GATHERED_BYTES // (nodes.shape[1] * points[0].nbytes), 1), nodes.astype(np.intp)
+    room = _aligned((step, nodes.shape[1], points.shape[1]))
     for start in range(0, len(nodes), step):
-        yield slice(start, start + step), points.take(nodes[start : start + step], axis=0, mode="clip")
+        lot = slice(start, start + step)
+        yield lot, points.take(nodes[lot], axis=0, mode="clip", out=room[: len(nodes) - start])
 
 
 def _products(points: np.ndarray, nodes: np.ndarray, targets: np.ndarray) -> np.ndarray:
     """The inner products of each target with the points of its row of ``nodes``."""
-    return np.vstack([ends @ targets[lot, :, None] for lot, ends in _gathered(points, nodes)])[:, :, 0]
+    products = np.empty((*nodes.shape, 1), np.float32)
+    for lot, ends in _gathered(points, nodes):
+        np.matmul(ends, targets[lot, :, None], out=products[lot])
+    return products[:, :, 0]
+
+
+def _aligned(shape: tuple[int, ...]) -> np.ndarray:
+    """An empty array in single precision that starts on a cache line, so that its rows lie on as few as they can."""
+    size = math.prod(shape)
+    room = np.empty(size + _CACHE_LINE, np.float32)
+    return room[-room.ctypes.data % _CACHE_LINE // room.itemsize :][:size].reshape(shape)
 
 
 def _in_single_precision(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -114,14 +136,15 @@ def _in_single_precision(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     peaks = np.abs(vectors).max(axis=1, keepdims=True)
     scaled = (vectors / peaks).astype(np.float32)
     sizes = np.clip(peaks / np.median(peaks), 1e-30, 1e30).astype(np.float32)
-    return scaled * sizes, scaled / np.linalg.norm(scaled, axis=1, keepdims=True)
+    points = np.multiply(scaled, sizes, out=_aligned(scaled.shape))
+    return points, np.divide(scaled, np.linalg.norm(scaled, axis=1, keepdims=True), out=_aligned(scaled.shape))
 
 
 def _incoming(points: np.ndarray, graph: np.ndarray) -> np.ndarray:
     """For each point, the best of those that have an edge to it, as many as the degree."""
     size, room = graph.shape
-    closeness = np.stack([(points * points.take(ends, axis=0, mode="clip")).sum(axis=1) for ends in graph.T], axis=1)
-    order = np.lexsort((-closeness.ravel(), graph.ravel()))
+    ranks = _ordered((0 - _products(points, graph, points)).view(np.int32))
+    order = np.argsort((graph.astype(np.int64) << 32) + ranks, axis=None, kind="stable")
     end, slot = count_up(np.bincount(graph.ravel()))
     incoming = np.full((size + 1, room), size, np.int32)
     incoming[end[slot < room], slot[slot < room]] = order[slot < room] // room
@@ -129,40 +152,62 @@ def _incoming(points: np.ndarray, graph: np.ndarray) -> np.ndarray:
 
 
 def _search(points: np.ndarray, graph: np.ndarray, targets: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """Follow the edges of the best point whose edges have not been followed, until the beam has no such point.
+    """Follow the edges of the best points whose edges have not been followed, until the beam has no such point.
 
-    Returns the final beams and the points passed. A place in a beam is one integer that sorts best first: the bits of
-    the inner product, then the point, then a bit that says whether its edges have been followed.
+    Returns the final beams and the points passed. A search that has ended takes no part in the steps of the others.
     """
-    size, nowhere = len(points), np.iinfo(np.int64).max
+    size = len(points)
+    # Starting all over the shard, rather than at its middle, keeps a cluster there from trapping every search.
+    starts = np.linspace(0, size, min(max(width, _ENTRY_POINTS), size), endpoint=False).astype(np.int64)
+    beams = np.sort(_places(targets @ points[starts].T, starts), axis=1)[:, :width].copy()
+    admitted = np.zeros((len(targets), size + 1), bool)
+    admitted[:, np.append(starts, size)] = True
+    admitted, steps = admitted.ravel(), []
 
-    def places(products: np.ndarray, nodes: np.ndarray) -> np.ndarray:
-        bits = (0 - products).view(np.int32)
-        return (bits ^ bits >> 31 & 0x7FFFFFFF).astype(np.int64) << 32 | nodes << 1
+    while len(waiting := np.flatnonzero(beams & _FOLLOWED == 0)):
+        search, turn = count_up(np.bincount(waiting // beams.shape[1]))
+        search, slots = search[turn < _FOLLOWED_AT_ONCE], waiting[turn < _FOLLOWED_AT_ONCE]
+        beams.put(slots, beams.take(slots) | _FOLLOWED)
+        steps.append(search << 32 | (followed := _nodes_at(beams.take(slots))))
 
-    # Starting all over the shard, rather than at its middle, keeps a cluster there from trapping every search.
-    starts = np.linspace(0, size, min(width, size), endpoint=False).astype(np.int64)
-    seen = np.zeros((len(targets), size + 1), bool)
-    seen[:, np.append(starts, size)] = True
-    seen, rows = seen.ravel(), np.arange(len(targets))
-    # A beam and the points just met lie side by side, so sorting in place leaves the best of both in the beam.
-    pool = np.full((len(targets), len(starts) + graph.shape[1]), nowhere)
-    beams, met = np.hsplit(pool, [len(starts)])
-    beams[:] = np.sort(places(targets @ points[starts].T, starts), axis=1)
-
-    passed = []
-    while True:
-        slot = (beams.astype(np.uint8) & 1).argmin(axis=1)
-        best = beams[rows, slot]
-        if (best & 1).all():
-            return (beams & 0xFFFFFFFF) >> 1, np.stack(passed, axis=1)
-        # A search that has ended follows its best point again, and meets nothing new.
-        beams[rows, slot] = best | 1
-        passed.append(best.astype(np.int32) >> 1)
-
-        neighbours = graph.take(passed[-1], axis=0)
-        cells = rows[:, None] * (size + 1) + neighbours
-        fresh = ~seen.take(cells)
-        seen[cells] = True
-        met[:] = np.where(fresh, places(_products(points, neighbours, targets), neighbours), nowhere)
-        pool.sort(axis=1)
+        # The worst of a beam only gets better, so a point that falls short of it need not be remembered.
+        neighbours = graph.take(followed, axis=0)
+        products = _products(points, neighbours, targets.take(search, axis=0))
+        good = np.flatnonzero(products >= _products_at(beams[:, -1])[search, None])
+        cells = search[good // graph.shape[1]] * (size + 1) + neighbours.take(good)
+        fresh = np.sort((cells << 32 | good)[~admitted.take(cells)])
+        fresh = fresh[run_bounds(fresh >> 32)[:-1]]
+        cells, good = fresh >> 32, fresh & _LOW_HALF
+        admitted[cells] = True
+
+        met = _in_rows(cells // (size + 1), _places(products.take(good), neighbours.take(good)), len(beams), _NOWHERE)
+        changed = np.flatnonzero(met[:, :1] != _NOWHERE)
+        beams[changed] = np.sort(np.hstack([beams[changed], met[changed]]), axis=1)[:, : beams.shape[1]]
+    passed = np.sort(np.concatenate(steps))
+    return _nodes_at(beams), _in_rows(passed >> 32, passed.astype(np.int32), len(beams), size)
+
+
+def _in_rows(row: np.ndarray, values: np.ndarray, rows: int, filler: int) -> np.ndarray:
+    """A matrix of values that are in the order of their rows."""
+    sizes = np.bincount(row, minlength=rows)
+    matrix = np.full((rows, sizes.max()), filler, values.dtype)
+    matrix[np.arange(matrix.shape[1]) < sizes[:, None]] = values
+    return matrix
+
+
+def _places(products: np.ndarray, nodes: np.ndarray) -> np.ndarray:
+    """Places in a beam, which sort best first: the bits of the inner product, the point, and the bit ``_FOLLOWED``."""
+    return _ordered((0 - products).view(np.int32)).astype(np.int64) << 32 | nodes << 1
+
+
+def _nodes_at(places: np.ndarray) -> np.ndarray:
+    return (places & _LOW_HALF) >> 1
+
+
+def _products_at(places: np.ndarray) -> np.ndarray:
+    return -_ordered((places >> 32).astype(np.int32)).view(np.float32)
+
+
+def _ordered(bits: np.ndarray) -> np.ndarray:
+    """Turn the bits of floats into integers of the same order, or back."""
+    return bits ^ bits >> 31 & 0x7FFFFFFF

@@ -77,7 +77,7 @@ def search_index(
     smaller id. A query does not find the row with its own id, nor vectors of another length. With a ``coverage`` of 1,
     every query visits every shard. If the index or the queries are empty, so is the result.
     """
-    asked = _usable(queries).withColumnRenamed("vec_id", "query_id")
+    asked = materialize(_usable(queries).withColumnRenamed("vec_id", "query_id"))
     distinct = materialize(asked.groupBy("embedding").agg(F.min("query_id").alias("query")))
     # One more is found for each vector, since a query's own row may be among them.
     search = partial(_search_shards, k=k + 1, width=max(beam_width, 2 * k))
@@ -132,15 +132,16 @@ class _Shard(NamedTuple):
 
     @classmethod
     def of(cls, batch: pa.RecordBatch, row: int) -> _Shard:
-        kinds = {"vectors": np.float64, "edges": np.int32, "id_counts": np.int64}
+        kinds = {"vectors": np.uint8, "edges": np.int32, "id_counts": np.int64}
         vectors, edges, counts = (np.frombuffer(batch[name][row].as_py(), kind) for name, kind in kinds.items())
-        ids = batch["ids"][row].values.to_numpy()
-        return cls(vectors.reshape(len(counts), -1), edges.reshape(len(counts), -1), ids, counts)
+        ids, dimension = batch["ids"][row].values.to_numpy(), batch["dimension"][row].as_py()
+        return cls(_unpacked(vectors, len(counts), dimension), edges.reshape(len(counts), -1), ids, counts)
 
     def best_rows(self, queries: np.ndarray, nodes: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The numbers of queries, with ids and exact scores among which each one's ``k`` best at its nodes are."""
         # Adding the products in one fixed order gives equal vectors equal scores, whichever shard they are in.
-        scores = sum(own[:, None] * theirs.take(nodes) for own, theirs in zip(queries.T, self.vectors.T))
+        components = (np.ascontiguousarray(side.T, np.float64) for side in (queries, self.vectors))
+        scores = sum(own[:, None] * theirs.take(nodes) for own, theirs in zip(*components))
         query, slot = np.nonzero(~(scores < np.sort(scores, axis=1)[:, -min(k, nodes.shape[1]), None]))
         # A node's ids are in order and tie, so none beyond its first k can be among the best k.
         hit, number = count_up(np.minimum(self.id_counts[nodes[query, slot]], k))
@@ -149,9 +150,11 @@ class _Shard(NamedTuple):
 
 
 def _usable(embeddings: DataFrame) -> DataFrame:
-    vectors = embeddings.selectExpr("bigint(vec_id) AS vec_id", "embedding").where(is_finite("embedding"))
-    usable = vectors.where("vec_id IS NOT NULL AND (array_min(embedding) < 0 OR array_max(embedding) > 0)")
-    return one_row_per_id(usable, "vec_id", "embedding")
+    vectors = embeddings.selectExpr("bigint(vec_id) AS vec_id", "embedding").where("vec_id IS NOT NULL")
+    usable = vectors.where(is_finite("embedding")).where("array_min(embedding) < 0 OR array_max(embedding) > 0")
+    # Ids seldom repeat, and that can be told without reading a vector.
+    unique = vectors.groupBy("vec_id").count().where("count > 1").isEmpty()
+    return usable if unique else one_row_per_id(usable, "vec_id", "embedding")
 
 
 def _by_dimension(vectors: DataFrame) -> Iterator[tuple[int, int, DataFrame]]:
@@ -161,7 +164,14 @@ def _by_dimension(vectors: DataFrame) -> Iterator[tuple[int, int, DataFrame]]:
 
 
 def _matrix(embeddings: pa.Array) -> np.ndarray:
-    return from_lists(embeddings)[0].astype(np.float64).reshape(len(embeddings), -1)
+    """Vectors of one length, in single precision if that holds them exactly, which halves the index."""
+    values = from_lists(embeddings)[0]
+    return values.astype(np.float32 if values.dtype == np.float32 else np.float64).reshape(len(embeddings), -1)
+
+
+def _unpacked(data: np.ndarray, rows: int, dimension: int) -> np.ndarray:
+    """A matrix from its bytes, whose number tells its precision."""
+    return data.view(f"f{len(data) // (rows * dimension)}").reshape(rows, dimension)
 
 
 def _route(rows: DataFrame, key: str, centres: np.ndarray, reach: Reach, cells: np.ndarray | None = None) -> DataFrame:
@@ -191,7 +201,7 @@ def _in_lots(routed: DataFrame, size: int) -> DataFrame:
 def _build_shard(rows: pa.Table, centres: Broadcast[np.ndarray], shape: GraphShape) -> pa.Table:
     rows = rows.sort_by("vec_id")
     nodes = rows["vector"].combine_chunks().dictionary_encode()
-    vectors = from_bytes(nodes.dictionary, np.float64)[0].reshape(len(nodes.dictionary), -1)
+    vectors = _unpacked(from_bytes(nodes.dictionary, np.uint8)[0], len(nodes.dictionary), centres.value.shape[1])
     return pa.table({
         "dimension": pa.array([vectors.shape[1]], pa.int32()),
         "cell": rows["cell"][:1],
@@ -224,7 +234,7 @@ def _search_shards(batches: Batches, k: int, width: int) -> Batches:
     for batch in batches:
         for row in range(len(batch)):
             shard, block = _Shard.of(batch, row), batch["queries"][row].values
-            queries = from_bytes(block.field("vector"), np.float64)[0].reshape(len(block), -1)
+            queries = _unpacked(from_bytes(block.field("vector"), np.uint8)[0], len(block), shard.vectors.shape[1])
             nodes = beam_search(shard.vectors, shard.edges, queries, width)
             query, vec_ids, scores = shard.best_rows(queries, nodes, k)
             yield pa.record_batch({"query": block.field("query").take(query), "vec_id": vec_ids, "score": scores})

@@ -87,5 +87,26 @@ def test_few_tied_and_unusable_vectors(spark):
     assert_same_rows(search_index(build_index(table), table, 20), plain_neighbours(usable, usable, 20))
 
 
+def test_vectors_in_single_precision_are_stored_so_and_scored_in_double(spark):
+    random = np.random.default_rng(3)
+    rows = list(enumerate(random.normal(size=(60, 6)).astype(np.float32).tolist()))
+    table = frame(spark, rows, "vec_id long, embedding array<float>")
+    index, finer = build_index(table), list(enumerate(random.normal(size=(5, 6)).tolist(), 100))
+    assert [len(vectors) for (vectors,) in index.select("vectors").collect()] == [60 * 6 * 4]
+    assert_same_rows(search_index(index, table, 5), plain_neighbours(rows, rows, 5), tolerance=1e-13)
+    assert_same_rows(search_index(index, frame(spark, finer, SCHEMA), 5), plain_neighbours(rows, finer, 5), 1e-13)
+
+
+def test_a_search_ends_with_the_best_of_all_that_its_beam_leads_to():
+    random = np.random.default_rng(4)
+    vectors, queries = random.normal(size=(2_000, 24)), random.normal(size=(40, 24))
+    graph = build_graph(vectors, GraphShape(degree=8, build_width=12))
+    assert all(len(set(ends)) == len(ends) for ends in (edges[edges < len(vectors)] for edges in graph))
+    for query, beam in zip(queries, beam_search(vectors, graph, queries, 10)):
+        scores, beyond = vectors @ query, np.setdiff1d(graph[beam], [*beam, len(vectors)])
+        assert len(set(beam)) == 10 and (np.diff(scores[beam]) < 1e-5).all()
+        assert scores[beyond].max() < scores[beam[-1]] + 1e-5
+
+
 def test_an_empty_index_finds_nothing(spark):
     assert search_index(build_index(frame(spark, [], SCHEMA)), frame(spark, [(0, [1.0])], SCHEMA), 20).isEmpty()
