@@ -84,6 +84,10 @@ def to_lists(values: np.ndarray | pa.Array, bounds: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), values)
 
 
+def to_maps(keys: np.ndarray, values: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    return pa.MapArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(keys), pa.array(values))
+
+
 def from_bytes(column: pa.Array | pa.ChunkedArray, kind: np.typing.DTypeLike) -> tuple[np.ndarray, np.ndarray]:
     """A string or binary column as a ragged array of numbers. Null is empty."""
     column = column.cast(pa.large_binary()).fill_null(b"")
@@ -120,6 +124,13 @@ def sorted_distinct(values: np.ndarray) -> np.ndarray:
     return ordered[run_bounds(ordered)[:-1]]
 
 
+def sum_by_key(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct keys in order, and the sum of each one's integer values."""
+    order = np.argsort(keys)
+    bounds = run_bounds(keys[order])
+    return keys[order[bounds[:-1]]], list_sums(values[order], bounds)
+
+
 def extend_hashes(hashes: np.ndarray, values: np.ndarray) -> np.ndarray:
     """The 64-bit hashes of sequences, given their hashes without the last value."""
     mixed = (hashes + values) * np.uint64(0x9E3779B97F4A7C15)

@@ -6,12 +6,13 @@ which it has any. A text is given the language in which its words cost least. Se
 "HeLI, a Word-Based Backoff Method for Language Identification" (2016).
 
 The model is two tables with every word and n-gram of the training texts. Neither is pruned or has to fit in memory.
+Only differences between languages matter, so a term holds its *saving* against the penalty, and only for the languages
+that use it. Neither the tables nor the plan grow with the number of languages that do not.
 """
 
 from __future__ import annotations
 
-import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -21,9 +22,10 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from capshare.llm.arrays import SLICE_BYTES, from_bytes, from_lists, owners, text_slices, to_bytes, to_lists
+from capshare.llm.arrays import from_bytes, owners, sum_by_key, to_bytes
+from capshare.llm.budget import map_slices
 from capshare.llm.tables import in_fold, read_documents
-from capshare.llm.term_join import HEAD_TERMS, sum_term_values
+from capshare.llm.term_join import HEAD_TERMS, sum_term_maps
 from capshare.llm.terms import Terms, split_into_words
 from capshare.session import ship_with_tasks
 from capshare.sources.scratch import materialize
@@ -33,16 +35,22 @@ ship_with_tasks(__name__)
 UNDETERMINED = "und"
 LONGEST_NGRAM = 4
 # More values than this are not a column of languages, and are refused.
-MOST_LANGUAGES = 500
-# Costs are whole numbers of these parts of a nat, so that their sums do not depend on the order of adding.
+MOST_LANGUAGES = 2_000
+# Savings are whole numbers of these parts of a nat, so that their sums do not depend on the order of adding.
 _PARTS_PER_NAT = 1_000
 # What was not seen in a language is taken to be this many times rarer than anything that was seen in any.
 _UNSEEN_RARITY = 10
+# Bytes of arrays per byte of words where all their n-grams are counted.
+_NGRAM_EXPANSION = 256
+
+# A language's place is its number from 1, plus for an n-gram its length times the stride, which is one more than there
+# are languages. The place before the first language counts the terms themselves.
+_COUNTS = "term string, place int, count long"
 
 
 @dataclass(frozen=True)
-class WordCosts:
-    """The languages, and a stored table of words whose ``values`` are 1 and then the cost in each language."""
+class WordSavings:
+    """The languages, and a table of words whose ``values`` map 0 to 1, and a language's number to its saving."""
 
     languages: Sequence[str]
     table: DataFrame
@@ -57,25 +65,26 @@ def identify_languages(docs: DataFrame, label: Column, head_terms: int = HEAD_TE
     repeated ids each keep their row, other columns are ignored, and an empty table gives an empty result. A text of
     any length counts with all of its words, in some twenty times its size of memory.
     """
-    costs = word_costs(docs.select("text", label.cast("string").alias("label")), head_terms)
-    if costs is None:
+    model = word_savings(docs.select("text", label.cast("string").alias("label")), head_terms)
+    if model is None:
         return docs.select("doc_id", F.lit(UNDETERMINED).alias("lang_pred"), F.lit(0.0).alias("score"))
-    count = len(costs.languages)
-    totals = sum_term_values(
-        docs.selectExpr("doc_id AS key", "text"), split_into_words, costs.table, count + 1, head_terms
-    ).selectExpr("key AS doc_id", "totals[0] AS words", f"slice(totals, 2, {count}) AS costs")
-    totals = totals.withColumn("least", F.array_min("costs"))
-
-    best = F.lit(list(costs.languages))[F.expr("int(array_position(costs, least)) - 1")]
-    odds = f"aggregate(costs, 0D, (sum, cost) -> sum + exp((least - cost) / {_PARTS_PER_NAT} / sqrt(words)))"
+    totals = sum_term_maps(docs.selectExpr("doc_id AS key", "text"), split_into_words, model.table, head_terms)
+    savings = "map_filter(totals, (place, saving) -> place > 0 AND saving > 0) AS savings"
+    totals = totals.selectExpr("key AS doc_id", "try_element_at(totals, 0) AS words", savings)
+    totals = totals.withColumn("most", F.expr("coalesce(array_max(map_values(savings)), 0)"))
+
+    best = F.expr("coalesce(array_min(map_keys(map_filter(savings, (place, saving) -> saving = most))), 1)")
+    spread = f"({_PARTS_PER_NAT} * sqrt(words))"
+    unused = f"({len(model.languages)} - size(savings)) * exp(-most / {spread})"
+    odds = f"aggregate(map_values(savings), {unused}, (sum, saving) -> sum + exp((saving - most) / {spread}))"
     return totals.select(
         "doc_id",
-        F.when(F.col("words") > 0, best).otherwise(UNDETERMINED).alias("lang_pred"),
+        F.when(F.col("words") > 0, F.lit(list(model.languages))[best - 1]).otherwise(UNDETERMINED).alias("lang_pred"),
         F.expr(f"if(words > 0, 1 / {odds}, 0D) AS score"),
     )
 
 
-def word_costs(texts: DataFrame, head_terms: int = HEAD_TERMS) -> WordCosts | None:
+def word_savings(texts: DataFrame, head_terms: int = HEAD_TERMS) -> WordSavings | None:
     """Price every word of any ``text`` by the rows that have a ``label``. None if there are no such rows."""
     sizes = texts.where("label IS NOT NULL").groupBy("label").count()
     languages = [row.label for row in sizes.orderBy(F.desc("count"), "label").take(MOST_LANGUAGES + 1)]
@@ -83,17 +92,20 @@ def word_costs(texts: DataFrame, head_terms: int = HEAD_TERMS) -> WordCosts | No
         raise ValueError(f"the labels have more than {MOST_LANGUAGES} values")
     if not languages:
         return None
-    count = len(languages)
+    stride = len(languages) + 1
+
+    words = _add_up(map_slices(texts, partial(_word_counts, languages=languages), _COUNTS))
+    known, unseen = words.where("size(counts) > 0"), words.where("size(counts) = 0")
+    uses = known.selectExpr("term AS text", "explode(counts) AS (place, count)")
+    grams = _add_up(map_slices(uses, partial(_ngram_counts, stride=stride), _COUNTS, _NGRAM_EXPANSION))
+    savings = _savings(known.union(grams), stride)
 
-    words = _add_up(texts.mapInArrow(partial(_word_counts, languages=languages), _COUNTS), count)
-    seen = F.array_max("counts") > 0
-    known = words.where(seen)
-    grams = _add_up(known.selectExpr("term AS text", "counts").mapInArrow(_ngram_counts, _COUNTS), count)
-    unseen = words.where(~seen).selectExpr("struct(term, frequency) AS key", "term AS text")
-    sums = sum_term_values(unseen, _ngrams, _ngram_costs(grams, count), LONGEST_NGRAM * (count + 1), head_terms)
+    def priced(counted: DataFrame, own_place: str) -> DataFrame:
+        return counted.selectExpr("term", "frequency", f"map_concat(map({own_place}, 1L), {savings}) AS values")
 
-    priced = known.select("term", "frequency", F.array(F.lit(1), *_costs(known, count)).alias("values"))
-    return WordCosts(languages, priced.union(materialize(sums.select("key.*", _back_off(count).alias("values")))))
+    spelt = unseen.selectExpr("struct(term, frequency) AS key", "term AS text")
+    sums = sum_term_maps(spelt, _ngrams, priced(grams, f"length(term) * {stride}"), head_terms)
+    return WordSavings(languages, priced(known, "0").union(materialize(_back_off(sums, stride))))
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,62 +115,49 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
 
 
-_COUNTS = "term string, frequency long, counts array<long>"
-
-
-def _add_up(counts: DataFrame, languages: int) -> DataFrame:
-    sums = F.array(*(F.sum(F.col("counts")[place]) for place in range(languages)))
-    return materialize(counts.groupBy("term").agg(F.sum("frequency").alias("frequency"), sums.alias("counts")))
-
-
-def _costs(counted: DataFrame, languages: int) -> list[Column]:
-    """For rows of the table, the cost in each language."""
-    counts = [F.col("counts")[place] for place in range(languages)]
-    totals = [total or 1 for total in counted.agg(*map(F.sum, counts)).first()]
-    penalty = F.lit(math.log(_UNSEEN_RARITY * max(totals)))
-    nats = (F.coalesce(math.log(total) - F.log(count), penalty) for count, total in zip(counts, totals))
-    return [F.floor(cost * _PARTS_PER_NAT) for cost in nats]
+def _add_up(counted: DataFrame) -> DataFrame:
+    """A stored table of each ``term``, its ``frequency`` in all texts, and its ``counts`` by place in labelled ones."""
+    summed = counted.groupBy("term", "place").agg(F.sum("count").alias("count"))
+    counts = F.expr("map_from_entries(collect_list(struct(place, count)) FILTER (WHERE place > 0)) AS counts")
+    return materialize(summed.groupBy("term").agg(F.sum("count").alias("frequency"), counts))
 
 
-def _ngram_costs(grams: DataFrame, languages: int) -> DataFrame:
-    """Each length has its own stretch of the ``values``, longest first, so that one sum serves all lengths."""
-    values = []
-    for length in range(LONGEST_NGRAM, 0, -1):
-        fits = F.length("term") == length
-        values += [F.when(fits, value).otherwise(0) for value in (F.lit(1), *_costs(grams.where(fits), languages))]
-    return grams.select("term", "frequency", F.array(*values).alias("values"))
+def _savings(counted: DataFrame, stride: int) -> str:
+    """An expression that turns a row's ``counts`` into savings, from the totals of all places, which take one job."""
+    sums = counted.selectExpr("explode(counts) AS (place, count)").groupBy("place").sum("count").toArrow()
+    totals = np.ones((LONGEST_NGRAM + 1, stride))
+    totals.put(*(column.to_numpy() for column in sums.columns))
+    seen_once = np.log(_UNSEEN_RARITY * totals.max(axis=1, keepdims=True) / totals)
+    listed = ", ".join(f"{nats!r}D" for nats in seen_once.ravel().tolist())
+    return f"transform_values(counts, (place, times) -> floor((array({listed})[place] + ln(times)) * {_PARTS_PER_NAT}))"
 
 
-def _back_off(languages: int) -> Column:
-    """The mean costs in the first stretch of ``totals`` that has any n-gram. With none, no language is preferred."""
-    totals, choices = F.col("totals"), []
-    for start in range(0, LONGEST_NGRAM * (languages + 1), languages + 1):
-        means = (F.floor(totals[start + place] / totals[start]) for place in range(languages + 1))
-        choices.append(F.when(totals[start] > 0, F.array(*means)))
-    return F.coalesce(*choices, F.lit([1] + [0] * languages))
+def _back_off(sums: DataFrame, stride: int) -> DataFrame:
+    """Each word's mean savings at the greatest length at which it has any n-gram. With none, it saves nothing."""
+    longest = sums.withColumn("own", F.expr(f"int(array_max(map_keys(totals)) div {stride} * {stride})"))
+    stretch = "map_filter(totals, (place, total) -> place >= own)"
+    means = f"transform_values({stretch}, (place, total) -> total div totals[own])"
+    values = f"if(own IS NULL, map(0, 1L), transform_keys({means}, (place, mean) -> place - own)) AS values"
+    return longest.selectExpr("key.*", values)
 
 
-def _word_counts(batches: Iterator[pa.RecordBatch], languages: Sequence[str]) -> Iterator[pa.RecordBatch]:
-    # Every distinct word of a slice has a count per language, so more languages take smaller slices.
-    for batch in text_slices(batches, SLICE_BYTES // math.ceil(len(languages) / 16)):
-        words, columns = split_into_words(batch["text"]), len(languages) + 1
-        labels = pc.index_in(batch["label"], pa.array(languages)).fill_null(len(languages)).to_numpy()
-        cells = words.codes.astype(np.int64) * columns + np.repeat(labels, np.diff(words.bounds))
-        counts = np.bincount(cells, minlength=len(words.vocabulary) * columns).reshape(-1, columns)
-        yield _counts_batch(words.vocabulary, counts.sum(axis=1), counts[:, :-1])
+def _word_counts(batch: pa.RecordBatch, languages: Sequence[str]) -> pa.RecordBatch:
+    words = split_into_words(batch["text"])
+    places = pc.index_in(batch["label"], pa.array(languages)).fill_null(-1).to_numpy() + 1
+    cells = words.codes.astype(np.int64) << 32 | np.repeat(places, np.diff(words.bounds))
+    return _counts_batch(words.vocabulary, *np.unique(cells, return_counts=True))
 
 
-def _ngram_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in text_slices(batches):
-        grams = _ngrams(batch["text"])
-        weights = from_lists(batch["counts"])[0].reshape(len(batch), -1)
-        counts = [np.bincount(grams.codes, np.repeat(column, np.diff(grams.bounds))) for column in weights.T]
-        yield _counts_batch(grams.vocabulary, grams.counts(), np.stack(counts, axis=1).astype(np.int64))
+def _ngram_counts(batch: pa.RecordBatch, stride: int) -> pa.RecordBatch:
+    grams = _ngrams(batch["text"])
+    word, lengths = owners(grams.bounds), pc.utf8_length(grams.vocabulary).to_numpy()
+    cells = grams.codes.astype(np.int64) << 32 | lengths[grams.codes] * stride + batch["place"].to_numpy()[word]
+    return _counts_batch(grams.vocabulary, *sum_by_key(cells, batch["count"].to_numpy()[word]))
 
 
-def _counts_batch(terms: pa.Array, frequency: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
-    lists = to_lists(counts.ravel(), np.arange(len(terms) + 1) * counts.shape[1])
-    return pa.record_batch({"term": terms, "frequency": frequency, "counts": lists})
+def _counts_batch(terms: pa.Array, cells: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
+    """The counts of cells, each of which has a term's number in its upper half and a place in its lower."""
+    return pa.record_batch({"term": terms.take(cells >> 32), "place": cells.astype(np.int32), "count": counts})
 
 
 def _ngrams(words: pa.Array) -> Terms:

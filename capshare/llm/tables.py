@@ -52,13 +52,14 @@ def one_row_per_id(rows: DataFrame, key: str, value: str) -> DataFrame:
     return materialize(without_listed(rows, repeated, [key]).union(chosen.select("row.*")))
 
 
-def most_frequent(table: DataFrame, limit: int) -> pa.Table:
+def most_frequent(table: DataFrame, limit: int, measure: str = "count(*)") -> pa.Table:
     """Fetch at most ``limit`` rows of a stored table: all whose ``frequency`` is above a level chosen to fit.
 
     The level comes from a histogram, because a sorted limit would send ``limit`` rows from every task to a single one.
+    With another ``measure``, a sum over the rows, the limit is on that.
     """
     level = F.floor(_LEVELS_PER_DOUBLING * F.log2("frequency"))
-    counts = sorted(table.groupBy(level).count().collect(), reverse=True)
+    counts = sorted(table.groupBy(level).agg(F.expr(measure)).collect(), reverse=True)
     for first_left_out, count in counts:
         limit -= count
         if limit < 0:

@@ -3,11 +3,14 @@
 A plain join would shuffle a row for every term of every text, and the rows of a frequent term would all meet in one
 task. So a bounded head of the table, its most frequent terms, is joined where the texts are. Only the tail is shuffled,
 in a join that adaptive execution can split if a frequent term was too long for the head.
+
+A term's values are a short list, or a map where there are many places and each term has a value in few of them.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +18,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from capshare.llm.arrays import from_lists, list_sums, text_slices, to_lists
+from capshare.llm.arrays import count_up, from_lists, list_sums, slices_by_size, sum_by_key, to_lists, to_maps
+from capshare.llm.budget import map_slices
 from capshare.llm.tables import most_frequent
 from capshare.llm.terms import Terms
 from capshare.session import ship_with_tasks
@@ -25,6 +29,8 @@ ship_with_tasks(__name__)
 
 # The head has at most this many terms, of at most so many bytes, with at most so many values in all.
 HEAD_TERMS, HEAD_TERM_BYTES, HEAD_VALUES = 400_000, 48, 4_000_000
+# A task spells out about this many values of maps at a time.
+_VALUES_AT_ONCE = 1 << 18
 
 
 def sum_term_values(
@@ -35,19 +41,9 @@ def sum_term_values(
     ``table`` is stored, and has a ``term``, its ``frequency`` and a list of ``width`` integer ``values``. A term that
     it lacks adds nothing. Keys may be null or repeat. ``head_terms`` changes the cost but never the result.
     """
-    short = table.where(F.octet_length("term") <= HEAD_TERM_BYTES).select("term", "frequency", "values")
-    fetched = most_frequent(short, min(head_terms, HEAD_VALUES // width))
+    fetched = most_frequent(_short_terms(table), min(head_terms, HEAD_VALUES // width))
     columns = np.pad(from_lists(fetched["values"].combine_chunks())[0].reshape(-1, width).T, [(0, 0), (0, 1)])
-    head = rows.sparkSession.sparkContext.broadcast((fetched["term"].combine_chunks(), columns))
-
-    def join_head(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches):
-            yield pa.record_batch({"key": batch["key"], **_join_head(split(batch["text"]), *head.value)})
-
-    schema = f"key {dict(rows.dtypes)['key']}, head array<long>, tail array<struct<term: string, times: long>>"
-    # A row's number is only used once it is written down, so it does not matter that a repeated task gives another.
-    begun = rows.select("key", "text").mapInArrow(join_head, schema).withColumn("row", F.monotonically_increasing_id())
-    begun = materialize(begun)
+    begun = _join_head(rows, split, _ListHead(fetched["term"].combine_chunks(), columns), "array<long>")
 
     sums = (F.sum(F.col("times") * F.col("values")[place]).alias(f"tail_{place}") for place in range(width))
     tails = begun.select("row", F.inline("tail")).join(table, "term").groupBy("row").agg(*sums)
@@ -55,19 +51,97 @@ def sum_term_values(
     return begun.join(tails, "row", "left").select("key", F.array(*totals).alias("totals"))
 
 
-def _join_head(terms: Terms, head_terms: pa.Array, head_columns: np.ndarray) -> dict[str, pa.Array]:
-    """Per text, the totals of its head terms and the frequencies of its others. Each column ends with a zero."""
-    texts, distinct = len(terms.bounds) - 1, len(terms.vocabulary)
-    codes = pc.index_in(head_terms, terms.vocabulary).fill_null(distinct).to_numpy()
-    place_of = np.full(distinct + 1, -1)
-    place_of[codes] = np.arange(len(codes))
-    totals = np.stack([list_sums(column[place_of][terms.codes], terms.bounds) for column in head_columns], axis=1)
-
-    others = np.flatnonzero((place_of < 0)[terms.codes])
-    text = np.searchsorted(terms.bounds, others, side="right") - 1
-    pairs, times = np.unique(text << 32 | terms.codes[others], return_counts=True)
-    tail = pa.StructArray.from_arrays([terms.vocabulary.take(pairs & 0xFFFFFFFF), times], ["term", "times"])
-    return {
-        "head": to_lists(totals.ravel(), np.arange(texts + 1) * len(head_columns)),
-        "tail": to_lists(tail, np.searchsorted(pairs >> 32, np.arange(texts + 1))),
-    }
+def sum_term_maps(
+    rows: DataFrame, split: Callable[[pa.Array], Terms], table: DataFrame, head_terms: int = HEAD_TERMS
+) -> DataFrame:
+    """``sum_term_values`` for ``values`` and ``totals`` that are maps from small places, 0 and up, to integers.
+
+    The plan is the same for any number of places, and the work follows the values that are there. A total of 0 may be
+    left out.
+    """
+    measure = f"sum(greatest(size(values) * {head_terms / HEAD_VALUES}D, 1))"
+    fetched = most_frequent(_short_terms(table), head_terms, measure)
+    begun = _join_head(rows, split, _MapHead.of(fetched), "map<int, long>")
+
+    matched = begun.select("row", F.inline("tail")).join(table, "term")
+    spelt = matched.selectExpr("row", "times", "explode(values) AS (place, value)")
+    sums = spelt.groupBy("row", "place").agg(F.expr("sum(times * value) AS total"))
+    tails = sums.groupBy("row").agg(F.expr("map_from_entries(collect_list(struct(place, total))) AS rest"))
+    both = "map_zip_with(head, rest, (place, one, other) -> coalesce(one + other, one, other))"
+    return begun.join(tails, "row", "left").selectExpr("key", f"coalesce({both}, head) AS totals")
+
+
+class _ListHead(NamedTuple):
+    """The head's terms, and their values in a column for each place. A column ends with a zero, for any other term."""
+
+    terms: pa.Array
+    columns: np.ndarray
+
+    def totals(self, found: Terms, numbers: np.ndarray) -> pa.Array:
+        sums = np.stack([list_sums(column[numbers][found.codes], found.bounds) for column in self.columns], axis=1)
+        return to_lists(sums.ravel(), np.arange(len(sums) + 1) * len(self.columns))
+
+
+class _MapHead(NamedTuple):
+    """The head's terms, and their places and values as ragged arrays with the same bounds."""
+
+    terms: pa.Array
+    places: np.ndarray
+    values: np.ndarray
+    bounds: np.ndarray
+
+    @classmethod
+    def of(cls, fetched: pa.Table) -> _MapHead:
+        maps = fetched["values"].combine_chunks()
+        bounds = maps.offsets.to_numpy() if len(maps) else np.zeros(1, np.int32)
+        return cls(fetched["term"].combine_chunks(), maps.keys.to_numpy(), maps.items.to_numpy(), bounds)
+
+    def totals(self, found: Terms, numbers: np.ndarray) -> pa.Array:
+        text, code, times = _frequencies(found, numbers >= 0)
+        starts, width = self.bounds[numbers[code]], int(self.places.max(initial=0)) + 1
+        sizes, parts = self.bounds[numbers[code] + 1] - starts, [(text[:0], times[:0])]
+        # A lot is added up in a full row of places for each of its texts, so those count towards its size.
+        for lot in slices_by_size(sizes + width * np.diff(text, append=text[-1:]), _VALUES_AT_ONCE):
+            (pair, step), first, last = count_up(sizes[lot]), text[lot][0], text[lot][-1]
+            entries, sums = starts[lot][pair] + step, np.zeros((last - first + 1) * width, np.int64)
+            cells = ((text[lot] - first) * width)[pair] + self.places[entries]
+            np.add.at(sums, cells, times[lot][pair] * self.values[entries])
+            parts.append((first * width + np.flatnonzero(sums), sums[sums != 0]))
+        cells, sums = sum_by_key(*map(np.concatenate, zip(*parts)))
+        bounds = np.searchsorted(cells, width * np.arange(len(found.bounds)))
+        return to_maps((cells % width).astype(np.int32), sums, bounds)
+
+
+def _short_terms(table: DataFrame) -> DataFrame:
+    return table.where(F.octet_length("term") <= HEAD_TERM_BYTES).select("term", "frequency", "values")
+
+
+def _join_head(rows: DataFrame, split: Callable[[pa.Array], Terms], head: _ListHead | _MapHead, kind: str) -> DataFrame:
+    """A stored table of each ``key`` and its ``row``, the totals of its ``head`` terms, and its ``tail`` terms."""
+    shared = rows.sparkSession.sparkContext.broadcast(tuple(head))
+    head_type = type(head)
+
+    def join(batch: pa.RecordBatch) -> pa.RecordBatch:
+        found, known = split(batch["text"]), head_type(*shared.value)
+        # Each term's number in the head, or -1. The head's other terms all land in one spare place at the end.
+        codes = pc.index_in(known.terms, found.vocabulary).fill_null(len(found.vocabulary)).to_numpy()
+        numbers = np.full(len(found.vocabulary) + 1, -1)
+        numbers[codes] = np.arange(len(codes))
+
+        text, code, times = _frequencies(found, numbers < 0)
+        others = pa.StructArray.from_arrays([found.vocabulary.take(code), times], ["term", "times"])
+        tail = to_lists(others, np.searchsorted(text, np.arange(len(batch) + 1)))
+        return pa.record_batch({"key": batch["key"], "head": known.totals(found, numbers), "tail": tail})
+
+    schema = f"key {dict(rows.dtypes)['key']}, head {kind}, tail array<struct<term: string, times: long>>"
+    # A row's number is only used once it is written down, so it does not matter that a repeated task gives another.
+    begun = map_slices(rows.select("key", "text"), join, schema)
+    return materialize(begun.withColumn("row", F.monotonically_increasing_id()))
+
+
+def _frequencies(found: Terms, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each pair of a text and the code of a wanted term, in order, and how often it occurs."""
+    places = np.flatnonzero(wanted[found.codes])
+    text = np.repeat(np.arange(len(found.bounds) - 1), np.diff(np.searchsorted(places, found.bounds)))
+    pairs, times = np.unique(text << 32 | found.codes[places], return_counts=True)
+    return pairs >> 32, pairs & 0xFFFFFFFF, times

@@ -10,7 +10,7 @@ import numpy as np
 import regex
 from pyspark.sql import functions as F
 
-from capshare.llm.language_id import identify_languages
+from capshare.llm.language_id import identify_languages, word_savings
 from tests.llm.corpus import ODD_TEXTS, frame, prose, vocabulary
 from tests.support import as_tuples, assert_same_rows
 
@@ -61,6 +61,22 @@ def test_predictions_follow_the_method_and_generalise(spark):
     assert [predicted[key] for key in (1_000, 1_001, 1_010, 1_011, None)] == ["und"] * 4 + ["aa"]
 
 
+def test_a_hundred_languages_take_room_only_where_they_use_a_word(spark):
+    draw = random.Random(1)
+    syllables = [first + second for first in "bdfgjklmnprstvzжλ" for second in "aeiouyéø"]
+    words = {f"l{seed}": vocabulary(" ".join(draw.sample(syllables, 6)), seed, 200) for seed in range(100)}
+    truth = list(words) * 3
+    rows = [(key, prose(draw, 60, words[lang]), lang) for key, lang in enumerate(words)]
+    rows += [(key, prose(draw, 6, words[truth[key]]), None) for key in range(100, 300)]
+    docs = frame(spark, rows, SCHEMA)
+
+    found = as_tuples(identify_languages(docs, F.col("lang"), head_terms=2_000))
+    assert_same_rows(found, plain_predictions(rows), tolerance=2e-3)
+    assert np.mean([lang == truth[key] for key, lang, _ in found if key >= 100]) > 0.97
+    table = word_savings(docs.selectExpr("text", "lang AS label")).table
+    assert table.agg(F.avg(F.size("values"))).first()[0] < 5
+
+
 def test_nothing_to_learn_from(spark):
     assert as_tuples(identify_languages(frame(spark, [(1, "ka", None)], SCHEMA), F.col("lang"))) == [(1, "und", 0.0)]
     assert identify_languages(frame(spark, [], SCHEMA), F.col("lang")).isEmpty()
