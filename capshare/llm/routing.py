@@ -31,36 +31,37 @@ def fit_centres(vectors: np.ndarray, count: int) -> np.ndarray:
 
     Centres start at points of the sample, so a dense region gets as many as its share of the distinct vectors.
     """
-    units = np.unique(_directions(vectors), axis=0)
+    units = np.unique(directions(vectors), axis=0)
     centres = units[np.random.default_rng(0).permutation(len(units))[:count]]
     for _ in range(_FITTING_STEPS):
         sums = np.zeros_like(centres)
         for rows, cells in route(units, centres, Reach()):
             np.add.at(sums, cells, units[rows])
-        centres[sums.any(axis=1)] = _directions(sums[sums.any(axis=1)])
+        centres[sums.any(axis=1)] = directions(sums[sums.any(axis=1)])
     return centres
 
 
 def route(vectors: np.ndarray, centres: np.ndarray, reach: Reach) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """The pairs of a vector and a centre within its reach, a lot of vectors at a time."""
     for lot in slices_by_size(np.full(len(vectors), len(centres)), _PRODUCTS_AT_ONCE):
-        gaps = _gaps(vectors[lot], centres)
+        gaps = gaps_to(vectors[lot], centres)
         nearest = gaps.argmin(axis=1)[:, None] if reach.fewest == 1 else np.argsort(gaps)[:, : reach.fewest]
         np.put_along_axis(gaps, nearest, -np.inf, axis=1)
         rows, cells = np.nonzero(gaps <= reach.margin)
         yield lot.start + rows, cells
 
 
-def margin_needed(queries: np.ndarray, centres: np.ndarray, query: np.ndarray, cell: np.ndarray, share: float) -> float:
-    """The least margin that reaches a share of some pairs of a query and a cell."""
-    return np.quantile(_gaps(queries, centres)[query, cell], share, method="higher")
+def enough_cells(sizes: np.ndarray, rows: int) -> int:
+    """How many cells of these sizes hold so many rows between them, even if they are the smallest; at most all."""
+    return int(np.searchsorted(np.sort(sizes).cumsum()[:-1], rows)) + 1
 
 
-def _gaps(vectors: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    cosines = _directions(vectors) @ centres.T
+def gaps_to(vectors: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """By how much each centre's cosine with each vector falls short of the nearest centre's."""
+    cosines = directions(vectors) @ centres.T
     return cosines.max(axis=1, keepdims=True) - cosines
 
 
-def _directions(vectors: np.ndarray) -> np.ndarray:
+def directions(vectors: np.ndarray) -> np.ndarray:
     scaled = (vectors / np.abs(vectors).max(axis=1, keepdims=True)).astype(np.float32)
     return scaled / np.linalg.norm(scaled, axis=1, keepdims=True)

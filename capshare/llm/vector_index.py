@@ -1,7 +1,7 @@
 """Approximate search for the largest inner products, over shards that each have a pruned graph.
 
 Every row goes to the *cell* of its nearest centre, and a cell is one shard, or several if it is crowded. The centres
-are fitted on a bounded sample. A query is searched, with a beam, only in the cells whose centres are nearly as near as
+are fitted on bounded samples. A query is searched, with a beam, only in the cells whose centres are nearly as near as
 its nearest. How near that must be depends on the data, so it is measured: a few queries are scored against every row,
 and the margin is set to take in nearly all their true neighbours. The more clustered the vectors, the fewer searches.
 
@@ -21,10 +21,12 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from capshare.llm.arrays import count_up, from_bytes, from_lists, prefix_sums, slices_by_size, to_bytes
-from capshare.llm.budget import BATCH_BYTES, Batches, map_batches, map_groups
+from capshare.llm import cells
+from capshare.llm.arrays import count_up, from_bytes, prefix_sums
+from capshare.llm.budget import Batches, map_batches, map_groups
+from capshare.llm.cells import PLACE_IN_REGION, REGION, matrix, unpacked
 from capshare.llm.pruned_graph import GraphShape, beam_search, build_graph, full_scan
-from capshare.llm.routing import Reach, fit_centres, margin_needed, route
+from capshare.llm.routing import Reach, directions, enough_cells, gaps_to
 from capshare.llm.samples import luckiest
 from capshare.llm.tables import is_finite, one_row_per_id, read_corpus
 from capshare.operators.joins import attach
@@ -35,34 +37,38 @@ from capshare.sources.scratch import materialize
 
 ship_with_tasks(__name__)
 
-SHARD_ROWS, BEAM_WIDTH = 8_192, 96
-# The centres are fitted on so many rows for each, and at most so many components in all. Each needs a few rows.
-SAMPLE_ROWS_PER_CELL, SAMPLE_VALUES, FEWEST_ROWS_PER_CELL = 512, 1 << 24, 16
+SHARD_ROWS, BEAM_WIDTH, FAN_OUT = 8_192, 96, 16_384
 # The cells that a query visits hold this share of the true neighbours of so many queries.
 COVERAGE, TRIAL_QUERIES = 0.98, 256
 
-_QUERIES_PER_BLOCK = 4_096
-_SHARD = "dimension int, cell int, centre binary, vectors binary, edges binary, ids array<long>, id_counts binary"
+_SHARD = (
+    "dimension int, cell long, centre binary, heading binary, "
+    "vectors binary, edges binary, ids array<long>, id_counts binary"
+)
 _FOUND = "query long, vec_id long, score double"
 
 
-def build_index(embeddings: DataFrame, shard_rows: int = SHARD_ROWS, shape: GraphShape = GraphShape()) -> DataFrame:
+def build_index(
+    embeddings: DataFrame, shard_rows: int = SHARD_ROWS, shape: GraphShape = GraphShape(), fan_out: int = FAN_OUT
+) -> DataFrame:
     """A stored table with one row per shard, which can be saved as Parquet and searched any number of times.
 
     Every row with a ``vec_id`` and a usable ``embedding`` is indexed: one that is not null, empty or zero and has only
     finite components. Equal vectors in a shard share a node, and each length of vector has shards of its own. Of rows
     that share an id the greatest vector counts. Other columns are ignored, and an empty table gives an empty index.
+    No more than ``fan_out`` centres are fitted at once, so more shards than that lie under two levels of centres.
     """
     parts = [embeddings.sparkSession.createDataFrame([], _SHARD).limit(0)]
     for dimension, rows, vectors in _by_dimension(_usable(embeddings)):
-        tasks = -(-rows // shard_rows)
-        cells = max(min(tasks, SAMPLE_VALUES // (dimension * FEWEST_ROWS_PER_CELL)), 1)
-        sample = luckiest(vectors, "vec_id", min(cells * SAMPLE_ROWS_PER_CELL, -(-SAMPLE_VALUES // dimension)), rows)
-        centres = fit_centres(_matrix(sample.toArrow()["embedding"].combine_chunks()), cells)
-        shards = _in_lots(materialize(_route(vectors, "vec_id", centres, Reach())), shard_rows)
+        tasks, most = -(-rows // shard_rows), min(fan_out, cells.most_centres(dimension))
+        centres, divided = cells.fit_regions(vectors, rows, dimension, min(tasks, most)), tasks > most
+        routed = cells.to_regions(vectors, "vec_id", centres, np.arange(len(centres)), Reach())
+        if divided:
+            routed = cells.to_cells(routed, cells.divide_regions(routed, dimension, shard_rows, most))
         build = partial(_build_shard, centres=vectors.sparkSession.sparkContext.broadcast(centres), shape=shape)
         # The number is given so that Spark does not merge partitions by their bytes, which are few for so much work.
-        dealt = shards.withColumn("task", F.expr(f"int(cell * {tasks // cells} + lot)"))
+        task = f"int(({REGION} * {tasks // len(centres)} + {PLACE_IN_REGION} + lot) % {tasks}) AS task"
+        dealt = cells.in_lots(routed, shard_rows, few_cells=not divided).selectExpr("*", task, f"{REGION} AS region")
         groups = dealt.repartitionById(tasks, F.col("task")).groupBy("task", "cell", "lot")
         parts.append(map_groups(groups, build, _SHARD))
     return materialize(union_all(parts))
@@ -85,8 +91,7 @@ def search_index(
     for dimension, rows, vectors in _by_dimension(distinct):
         shards = index.where(F.col("dimension") == dimension)
         if visits := plan_visits(shards, vectors, rows, k, coverage):
-            lots = _in_lots(visits, _QUERIES_PER_BLOCK).groupBy("cell", "lot")
-            blocks = lots.agg(F.collect_list(F.struct("query", "vector")).alias("queries"))
+            blocks = cells.in_blocks(visits)
             parts.append(map_batches(attach(shards, blocks, ["cell"], "inner"), search, _FOUND))
 
     best = top_per_group(union_all(parts), ["query"], [F.desc("score"), "vec_id"], k + 1, "rank")
@@ -98,19 +103,27 @@ def search_index(
 
 def plan_visits(shards: DataFrame, queries: DataFrame, rows: int, k: int, coverage: float) -> DataFrame | None:
     """A stored table of each ``query`` with each ``cell`` that it visits; None if there are no shards."""
-    sizes = shards.groupBy("cell", "centre").agg(F.sum(F.size("ids")).alias("rows")).toArrow().sort_by("cell")
+    counted = shards.selectExpr("cell", f"{REGION} AS region", "centre", "heading", "bigint(size(ids)) AS rows")
+    figures = F.sum("rows").alias("rows"), F.expr("min(cell) < max(cell) AS divided")
+    sizes = counted.groupBy("region", "centre").agg(*figures).toArrow().sort_by("region")
     if not len(sizes):
         return None
-    cells, centres = sizes["cell"].to_numpy(), from_bytes(sizes["centre"], np.float32)[0].reshape(len(sizes), -1)
-    reach = Reach(margin=math.inf)
-    if coverage < 1 < len(cells):
+    regions, centres = sizes["region"].to_numpy(), from_bytes(sizes["centre"], np.float32)[0].reshape(len(sizes), -1)
+    divisions = cells.divisions_of(counted, k + 1) if sizes["divided"].to_numpy().any() else None
+
+    margins = [math.inf, math.inf]
+    if coverage < 1 and (divisions or len(regions) > 1):
         trial = luckiest(queries, "query", TRIAL_QUERIES, rows).toArrow()
-        vectors = _matrix(trial["embedding"].combine_chunks())
-        query, cell = _true_neighbours(shards, trial["query"].to_numpy(), vectors, k)
-        # Even the smallest cells have to hold enough rows between them.
-        fewest = np.searchsorted(np.sort(sizes["rows"]).cumsum()[:-1], k + 1) + 1
-        reach = Reach(fewest, margin_needed(vectors, centres, query, np.searchsorted(cells, cell), coverage))
-    return materialize(_route(queries, "query", centres, reach, cells))
+        vectors = matrix(trial["embedding"].combine_chunks())
+        query, cell, region = _true_neighbours(shards, trial["query"].to_numpy(), vectors, k)
+        levels = [gaps_to(vectors, centres)[query, np.searchsorted(regions, region)]]
+        if divisions:
+            levels.append(cells.gaps_within(divisions, vectors, query, cell))
+        # The levels share what may be missed.
+        margins = [np.quantile(gaps, 1 - (1 - coverage) / len(levels), method="higher") for gaps in levels]
+    reach = Reach(enough_cells(sizes["rows"].to_numpy(), k + 1), margins[0])
+    visits = cells.to_regions(queries, "query", centres, regions, reach)
+    return cells.to_cells(visits, divisions, margins[1]) if divisions else visits
 
 
 def nearest_embeddings(
@@ -132,10 +145,10 @@ class _Shard(NamedTuple):
 
     @classmethod
     def of(cls, batch: pa.RecordBatch, row: int) -> _Shard:
-        kinds = {"vectors": np.uint8, "edges": np.int32, "id_counts": np.int64}
-        vectors, edges, counts = (np.frombuffer(batch[name][row].as_py(), kind) for name, kind in kinds.items())
-        ids, dimension = batch["ids"][row].values.to_numpy(), batch["dimension"][row].as_py()
-        return cls(_unpacked(vectors, len(counts), dimension), edges.reshape(len(counts), -1), ids, counts)
+        kinds = {"edges": np.int32, "id_counts": np.int64}
+        edges, counts = (np.frombuffer(batch[name][row].as_py(), kind) for name, kind in kinds.items())
+        vectors = unpacked(batch["vectors"][row : row + 1], len(counts), batch["dimension"][row].as_py())
+        return cls(vectors, edges.reshape(len(counts), -1), batch["ids"][row].values.to_numpy(), counts)
 
     def best_rows(self, queries: np.ndarray, nodes: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The numbers of queries, with ids and exact scores among which each one's ``k`` best at its nodes are."""
@@ -163,49 +176,15 @@ def _by_dimension(vectors: DataFrame) -> Iterator[tuple[int, int, DataFrame]]:
         yield dimension, rows, vectors.where(F.size("embedding") == dimension)
 
 
-def _matrix(embeddings: pa.Array) -> np.ndarray:
-    """Vectors of one length, in single precision if that holds them exactly, which halves the index."""
-    values = from_lists(embeddings)[0]
-    return values.astype(np.float32 if values.dtype == np.float32 else np.float64).reshape(len(embeddings), -1)
-
-
-def _unpacked(data: np.ndarray, rows: int, dimension: int) -> np.ndarray:
-    """A matrix from its bytes, whose number tells its precision."""
-    return data.view(f"f{len(data) // (rows * dimension)}").reshape(rows, dimension)
-
-
-def _route(rows: DataFrame, key: str, centres: np.ndarray, reach: Reach, cells: np.ndarray | None = None) -> DataFrame:
-    """Each row's key and ``vector``, once with the ``cell`` of each centre within its reach."""
-    known = rows.sparkSession.sparkContext.broadcast(centres)
-    names = np.arange(len(centres), dtype=np.int32) if cells is None else cells
-
-    def send(batches: Batches) -> Batches:
-        for batch in batches:
-            vectors = _matrix(batch["embedding"])
-            packed = to_bytes(vectors, np.arange(len(batch) + 1) * vectors.shape[1])
-            for row, cell in route(vectors, known.value, reach):
-                for part in slices_by_size(np.full(len(row), vectors[0].nbytes), BATCH_BYTES):
-                    columns = batch[key].take(row[part]), packed.take(row[part]), names[cell[part]]
-                    yield pa.record_batch(list(columns), [key, "vector", "cell"])
-
-    return map_batches(rows.select(key, "embedding"), send, f"{key} long, vector binary, cell int")
-
-
-def _in_lots(routed: DataFrame, size: int) -> DataFrame:
-    """Deal the rows of each cell, by their key, into a ``lot`` of up to about one and a half times ``size``."""
-    lots = routed.groupBy("cell").agg(F.greatest(F.round(F.count("*") / size), F.lit(1)).cast("long").alias("lots"))
-    # There is a row for each centre, and the sample bounds their number.
-    return routed.join(F.broadcast(lots), "cell").withColumn("lot", F.pmod(F.hash(routed.columns[0]), "lots"))
-
-
 def _build_shard(rows: pa.Table, centres: Broadcast[np.ndarray], shape: GraphShape) -> pa.Table:
     rows = rows.sort_by("vec_id")
     nodes = rows["vector"].combine_chunks().dictionary_encode()
-    vectors = _unpacked(from_bytes(nodes.dictionary, np.uint8)[0], len(nodes.dictionary), centres.value.shape[1])
+    vectors = unpacked(nodes.dictionary, len(nodes.dictionary), centres.value.shape[1])
     return pa.table({
         "dimension": pa.array([vectors.shape[1]], pa.int32()),
         "cell": rows["cell"][:1],
-        "centre": [centres.value[rows["cell"][0].as_py()].tobytes()],
+        "centre": [centres.value[rows["region"][0].as_py()].tobytes()],
+        "heading": [directions(vectors).sum(axis=0).tobytes()],
         "vectors": [vectors.tobytes()],
         "edges": [build_graph(vectors, shape).tobytes()],
         "ids": [rows["vec_id"].to_numpy()[np.argsort(nodes.indices, kind="stable")]],
@@ -213,8 +192,8 @@ def _build_shard(rows: pa.Table, centres: Broadcast[np.ndarray], shape: GraphSha
     })
 
 
-def _true_neighbours(shards: DataFrame, ids: np.ndarray, queries: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-    """The number of a query and the cell of each of its ``k`` best rows, from scoring every row."""
+def _true_neighbours(shards: DataFrame, ids: np.ndarray, queries: np.ndarray, k: int) -> list[np.ndarray]:
+    """The number of a query with the cell and region of each of its ``k`` best rows, from scoring every row."""
 
     def scan(batches: Batches) -> Batches:
         for batch in batches:
@@ -225,16 +204,16 @@ def _true_neighbours(shards: DataFrame, ids: np.ndarray, queries: np.ndarray, k:
                 found = pa.record_batch({"query": query, "vec_id": vec_ids, "score": scores, "cell": cell})
                 yield found.filter(ids[query] != vec_ids)
 
-    found = map_batches(shards, scan, f"{_FOUND}, cell int")
-    best = top_per_group(found, ["query"], [F.desc("score"), "vec_id"], k, "rank").toArrow()
-    return best["query"].to_numpy(), best["cell"].to_numpy()
+    found = map_batches(shards, scan, f"{_FOUND}, cell long")
+    best = top_per_group(found, ["query"], [F.desc("score"), "vec_id"], k, "rank")
+    return [column.to_numpy() for column in best.selectExpr("query", "cell", REGION).toArrow().columns]
 
 
 def _search_shards(batches: Batches, k: int, width: int) -> Batches:
     for batch in batches:
         for row in range(len(batch)):
-            shard, block = _Shard.of(batch, row), batch["queries"][row].values
-            queries = _unpacked(from_bytes(block.field("vector"), np.uint8)[0], len(block), shard.vectors.shape[1])
+            shard, block = _Shard.of(batch, row), batch["block"][row].values
+            queries = unpacked(block.field("vector"), len(block), shard.vectors.shape[1])
             nodes = beam_search(shard.vectors, shard.edges, queries, width)
             query, vec_ids, scores = shard.best_rows(queries, nodes, k)
             yield pa.record_batch({"query": block.field("query").take(query), "vec_id": vec_ids, "score": scores})

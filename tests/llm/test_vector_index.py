@@ -7,7 +7,7 @@ import math
 import numpy as np
 import pytest
 
-from capshare.llm import vector_index
+from capshare.llm import cells, vector_index
 from capshare.llm.pruned_graph import GraphShape, beam_search, build_graph, robust_prune
 from capshare.llm.vector_index import BEAM_WIDTH, SHARD_ROWS, build_index, search_index
 from tests.llm.corpus import frame
@@ -80,6 +80,31 @@ def test_among_clustered_vectors_a_query_visits_as_few_shards_at_four_times_the_
     assert planned[-1].join(index, "cell").count() == len(queries) * index.count()
 
 
+def test_beyond_the_fan_out_a_second_level_of_centres_keeps_the_visits_few(spark, monkeypatch):
+    planned, plan_visits = [], vector_index.plan_visits
+    monkeypatch.setattr(vector_index, "plan_visits", lambda *given: planned.append(plan_visits(*given)) or planned[-1])
+    monkeypatch.setattr(cells, "_BLOCK_ROWS", 300)
+    random = np.random.default_rng(5)
+    vectors = random.choice(random.normal(size=(60, 16)), 6_000) + 0.3 * random.normal(size=(6_000, 16))
+    vectors[::29] = vectors[0]
+    rows = list(enumerate((vectors / np.linalg.norm(vectors, axis=1, keepdims=True)).tolist()))
+    index, queries = build_index(frame(spark, rows, SCHEMA), shard_rows=150, fan_out=7), rows[::20]
+    found = {row[::2] for row in as_tuples(search_index(index, frame(spark, queries, SCHEMA), 20))}
+    expected = {row[::2] for row in plain_neighbours(rows, queries, 20)}
+
+    assert sorted(key for (ids,) in index.select("ids").collect() for key in ids) == list(range(6_000))
+    assert index.select("centre").distinct().count() == 7 and index.select("cell").distinct().count() > 30
+    assert len(found) == len(expected) and len(found & expected) >= 0.95 * len(expected)
+    assert planned[-1].join(index, "cell").count() / len(queries) < index.count() / 7
+
+
+def test_tiny_cells_under_two_levels_still_give_every_query_all_of_its_neighbours(spark):
+    rows = list(enumerate([[1.0, 0.0], [-1.0, 0.0], [0.0, 2.0], [0.0, -2.0], [3.0, 1.0], [1.0, 0.0], [-1.0, -4.0]]))
+    table = frame(spark, rows, SCHEMA)
+    found = search_index(build_index(table, shard_rows=1, fan_out=2), table, 20)
+    assert_same_rows(found, plain_neighbours(rows, rows, 20))
+
+
 def test_few_tied_and_unusable_vectors(spark):
     usable = [(0, [1.0, 0.0]), (5, [2.0, 1.0]), (3, [2.0, -1.0]), (4, [2.0, 1.0]), (-9, [-1e-30, 0.0]), (7, [1.0])]
     unusable = [None, [], [0.0, -0.0], [1.0, None], [math.nan, 1.0], [-math.inf, 1.0]]
