@@ -7,11 +7,11 @@ from capshare.llm.fill_in_middle import infilling_digests, infilling_examples
 from capshare.llm.jaccard_join import near_duplicate_components
 from capshare.llm.language_id import document_languages
 from capshare.llm.packing import packing_plan
-from capshare.llm.quality import document_quality
+from capshare.llm.quality import document_quality, good_documents, rejection_reasons
 from capshare.llm.secret_scan import document_secrets
 from capshare.llm.token_counts import document_token_counts
 from capshare.llm.toxicity import document_toxicity
-from capshare.llm.vector_codes import embedding_codes
+from capshare.llm.vector_codes import compressed_embeddings, embedding_codes
 from capshare.llm.vector_index import nearest_embeddings
 from capshare.llm.warc import archived_pages
 
@@ -21,12 +21,15 @@ JOBS = {
         archived_pages,
         document_languages,
         document_quality,
+        good_documents,
+        rejection_reasons,
         document_toxicity,
         near_duplicate_components,
         benchmark_contamination,
         document_secrets,
         nearest_embeddings,
         embedding_codes,
+        compressed_embeddings,
         infilling_examples,
         infilling_digests,
         document_token_counts,

@@ -23,9 +23,11 @@ from capshare.llm.attention import AttentionNetwork, Schedule, fit_network
 from capshare.llm.budget import map_slices, map_texts, slice_bytes
 from capshare.llm.passages import FEATURES, cut_passages, describe
 from capshare.llm.samples import TRAINING_ROWS, labelled_sample
+from capshare.llm.saved_models import load_model, save_model
 from capshare.llm.tables import in_fold, read_corpus, read_documents
 from capshare.session import ship_with_tasks
 from capshare.sources.scratch import temporary_table
+from capshare.sources.tables import InputError
 
 ship_with_tasks(__name__)
 
@@ -94,6 +96,25 @@ def passage_weights(docs: DataFrame, model: AttentionNetwork) -> DataFrame:
     return map_slices(texts, weigh, "doc_id long, start long, end long, attention double, score double")
 
 
+def deciding_passages(docs: DataFrame, model: AttentionNetwork) -> DataFrame:
+    """Each row's ``doc_id`` and ``score``, and the ``passage`` with the most ``attention``; of several, the first."""
+
+    def decide(batch: pa.RecordBatch) -> pa.RecordBatch:
+        passages, bounds = cut_passages(batch["text"])
+        encodings = _encode(passages, model)
+        attention = model.attend(encodings, bounds)
+        heaviest = np.lexsort((-attention, owners(bounds)))[bounds[:-1]]
+        return pa.record_batch({
+            "doc_id": batch["doc_id"],
+            "score": model.score(encodings, bounds),
+            "attention": attention[heaviest],
+            "passage": passages.take(heaviest),
+        })
+
+    texts = docs.selectExpr("bigint(doc_id) AS doc_id", "text")
+    return map_slices(texts, decide, "doc_id long, score double, attention double, passage string")
+
+
 def of_good_quality(docs: DataFrame, model: AttentionNetwork, threshold: float = THRESHOLD) -> DataFrame:
     """The rows, unchanged, whose ``text`` scores at least the threshold; a tie with it is good.
 
@@ -117,6 +138,31 @@ def document_quality(
     return scored.withColumn("predicted", (F.col("score") >= THRESHOLD).cast("int"))
 
 
+def good_documents(spark: SparkSession, data_dir: str, *, model_dir: str, threshold: float = THRESHOLD) -> DataFrame:
+    """Keep the documents of good quality, by a model that is kept, so that later deliveries need no labels.
+
+    Args:
+        model_dir: the model's folder. If it has none, one is learnt from these labels and saved there.
+    """
+    return of_good_quality(read_documents(spark, data_dir), _kept_model(spark, data_dir, model_dir), threshold)
+
+
+def rejection_reasons(spark: SparkSession, data_dir: str, *, model_dir: str, threshold: float = THRESHOLD) -> DataFrame:
+    """List the documents that ``good_documents`` drops, each with the passage that weighed most in its score."""
+    judged = deciding_passages(read_documents(spark, data_dir), _kept_model(spark, data_dir, model_dir))
+    return judged.where(F.col("score") < threshold)
+
+
+def _kept_model(spark: SparkSession, data_dir: str, model_dir: str) -> AttentionNetwork:
+    if model := load_model(spark, AttentionNetwork, model_dir):
+        return model
+    model = train_quality_model(read_documents(spark, data_dir), read_corpus(spark, data_dir, "labels"))
+    if not model.scorer.any():
+        raise InputError(f"{data_dir} needs labelled documents of both good and bad quality for a model to be kept")
+    save_model(spark, model, model_dir)
+    return model
+
+
 def _descriptions(passages: pa.Array) -> Iterator[np.ndarray]:
     parts = slices_by_size(byte_lengths(passages) + FEATURES, slice_bytes(_DESCRIBING_EXPANSION))
     return (describe(passages[rows]) for rows in parts)

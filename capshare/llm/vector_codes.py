@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from capshare.llm.anchors import BallTree, build_tree, entry_totals, nearest_entries
 from capshare.llm.arrays import from_lists, to_bytes, to_lists
 from capshare.llm.budget import map_batches
+from capshare.llm.saved_models import load_model, save_model
 from capshare.llm.tables import is_finite, read_corpus
 from capshare.operators.joins import attach
 from capshare.session import ship_with_tasks
@@ -122,6 +123,24 @@ def embedding_codes(spark: SparkSession, data_dir: str, *, shape: CodeShape = Co
     return attach(codes, by_label, ["label"]).select("vec_id", in_hex, "error", "label_error", digest)
 
 
+def compressed_embeddings(
+    spark: SparkSession, data_dir: str, *, model_dir: str, shape: CodeShape = CodeShape()
+) -> DataFrame:
+    """Code all embeddings with codebooks that are kept, so that the codes of every delivery mean the same.
+
+    Args:
+        model_dir: the codebooks' folder. If it has none, they are learnt from these embeddings and saved there.
+    """
+    embeddings = read_corpus(spark, data_dir, "embeddings")
+    if codebooks := load_model(spark, Codebooks, model_dir):
+        return encode_vectors(embeddings, codebooks)
+    codes, codebooks = compress_vectors(embeddings, shape)
+    # Empty codebooks would leave out every row of the deliveries to come.
+    if codebooks.entries.size:
+        save_model(spark, codebooks, model_dir)
+    return codes
+
+
 def _common_length(vectors: DataFrame, shape: CodeShape) -> int:
     """The most common length that cuts evenly, the least of several, or 0 if there is none."""
     lengths = vectors.groupBy(F.size("embedding").alias("length")).count()
