@@ -13,12 +13,13 @@ it is strictly farther, so the outcome, ties included, is that of comparing ever
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from io import BytesIO
 from typing import NamedTuple
 
 import numpy as np
 
-from capshare.llm.arrays import count_up, prefix_sums
+from capshare.llm.arrays import count_up, prefix_sums, run_bounds
 from capshare.session import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -71,16 +72,17 @@ class Ownership(NamedTuple):
 
 def build_tree(rows: np.ndarray, leaf_points: int = LEAF_POINTS) -> BallTree:
     """The tree of one or more rows of integers. Equal rows are one point, so a frequent row costs no more than any."""
-    points, members, weights = np.unique(rows, axis=0, return_inverse=True, return_counts=True)
-    root = _middle_out(points.astype(float), np.arange(len(points)), leaf_points)
-    order, spans, first_child = _lay_out(root)
-    points, weights = points[order], weights[order]
+    whole_rows = np.ascontiguousarray(rows).view(f"V{rows[0].nbytes}").ravel()
+    _, firsts, members, weights = np.unique(whole_rows, return_index=True, return_inverse=True, return_counts=True)
+    order, spans, first_child = _middle_out(rows[firsts].astype(float), leaf_points)
+    points, weights = rows[firsts[order]], weights[order]
 
+    running = np.pad(np.cumsum(points * weights[:, None], axis=0), [(1, 0), (0, 0)])
+    sums, counts = (totals[spans[:, 1]] - totals[spans[:, 0]] for totals in (running, prefix_sums(weights)))
     ball, point = _points_in(spans)
-    starts = prefix_sums(spans[:, 1] - spans[:, 0])[:-1]
-    sums, counts = (np.add.reduceat(values[point], starts) for values in (points * weights[:, None], weights))
-    reach = np.maximum.reduceat(squared_lengths(points[point] - (sums // counts[:, None])[ball]), starts)
-    return BallTree(np.argsort(order)[members.ravel()], points, weights, spans, first_child, sums, counts, reach)
+    gaps = squared_lengths(points.take(point, axis=0) - (sums // counts[:, None]).take(ball, axis=0))
+    reach = np.maximum.reduceat(gaps, run_bounds(ball)[:-1])
+    return BallTree(np.argsort(order)[members], points, weights, spans, first_child, sums, counts, reach)
 
 
 def find_owners(tree: BallTree, codebook: np.ndarray) -> Ownership:
@@ -92,7 +94,7 @@ def find_owners(tree: BallTree, codebook: np.ndarray) -> Ownership:
     while len(balls):
         ball, entry = np.nonzero(candidates)
         gaps = np.full(candidates.shape, _FAR)
-        gaps[ball, entry] = squared_lengths(centres[balls[ball]] - codebook[entry])
+        gaps[ball, entry] = squared_lengths(centres.take(balls[ball], axis=0) - codebook.take(entry, axis=0))
         nearest = gaps.argmin(axis=1)
         # An entry stays only if the ball reaches the plane halfway between it and the entry nearest to the centre.
         candidates &= gaps - gaps.min(axis=1, keepdims=True) <= 2 * radii[balls, None] * apart[nearest]
@@ -127,68 +129,102 @@ def squared_lengths(vectors: np.ndarray) -> np.ndarray:
     return np.einsum("...i,...i->...", vectors, vectors)
 
 
-class _Ball(NamedTuple):
-    """A ball while its tree is being built."""
+class _Anchors(NamedTuple):
+    """The anchors of the balls that are being divided, a row for each ball. Unused places have no points."""
 
-    members: np.ndarray
-    children: tuple = ()
+    pivots: np.ndarray
+    radii: np.ndarray
+    sizes: np.ndarray
 
 
-def _middle_out(points: np.ndarray, members: np.ndarray, leaf_points: int) -> _Ball:
-    if len(members) <= leaf_points:
-        return _Ball(members)
-    count = max(2, min(math.isqrt(len(members)), -(-len(members) // leaf_points)))
-    pivots, anchor, gaps = _place_anchors(points[members], count)
-    radii = np.zeros(count)
-    np.maximum.at(radii, anchor, np.sqrt(gaps))
-    return _merge([_middle_out(points, members[anchor == each], leaf_points) for each in range(count)], pivots, radii)
+def _middle_out(points: np.ndarray, leaf_points: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The order of the points, and each ball's span and first child. All leaves that are too large divide at once."""
+    order, spans, first_child = np.arange(len(points)), np.array([[0, len(points)]]), np.zeros(1, np.int64)
+    while len(crowded := np.flatnonzero((first_child == 0) & (spans[:, 1] - spans[:, 0] > leaf_points))):
+        ball, place = _points_in(spans[crowded])
+        anchors, anchor = _place_anchors(points[order[place]], ball, leaf_points)
+        starts, first_child[crowded], new_spans, new_children = _lay_out(anchors, spans[crowded, 0], len(spans))
+        order[np.sort(place)] = order[place[np.argsort(starts.take(anchor), kind="stable")]]
+        spans, first_child = np.vstack([spans, new_spans]), np.append(first_child, new_children)
+    return order, spans, first_child
 
 
-def _place_anchors(points: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The anchors' pivots, and each point's anchor with its squared distance. The farthest point is the next pivot.
+def _place_anchors(points: np.ndarray, ball: np.ndarray, leaf_points: int) -> tuple[_Anchors, np.ndarray]:
+    """Each ball's anchors, and each point's place among all anchors. A ball's farthest point is its next pivot.
 
     A point that is less than halfway from its own pivot to the new one stays where it is, without being measured.
     """
-    pivots, anchor = np.repeat(points[:1], count, axis=0), np.zeros(len(points), np.int64)
-    gaps = squared_lengths(points - points[0])
-    for new in range(1, count):
-        pivots[new] = points[gaps.argmax()]
-        exposed = np.flatnonzero(4 * gaps > squared_lengths(pivots[:new] - pivots[new])[anchor])
-        offers = squared_lengths(points[exposed] - pivots[new])
-        stolen = offers < gaps[exposed]
-        anchor[exposed[stolen]], gaps[exposed[stolen]] = new, offers[stolen]
-    return pivots, anchor, gaps
-
-
-def _merge(balls: list[_Ball], centres: np.ndarray, radii: np.ndarray) -> _Ball:
-    """Join the two balls that fit into the smallest one, until one is left."""
-
-    def enclosing(ball: int | np.ndarray) -> np.ndarray:
-        across = np.sqrt(squared_lengths(centres - centres[ball])) + radii + radii[ball]
-        return np.maximum(across / 2, np.maximum(radii, radii[ball]))
-
-    sizes = enclosing(np.arange(len(balls))[:, None])
-    for _ in balls[1:]:
-        np.fill_diagonal(sizes, np.inf)
-        kept, gone = divmod(int(sizes.argmin()), len(balls))
-        way = centres[gone] - centres[kept]
-        centres[kept] += way * min(1, (sizes[kept, gone] - radii[kept]) / max(math.hypot(*way), 1))
-        radii[kept], radii[gone] = sizes[kept, gone], np.inf
-        balls[kept] = _Ball(np.append(balls[kept].members, balls[gone].members), (balls[kept], balls[gone]))
-        sizes[gone] = sizes[:, gone] = np.inf
-        sizes[kept] = sizes[:, kept] = enclosing(kept)
-    return balls[kept]
-
-
-def _lay_out(root: _Ball) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The order of the points, and the span and first child of each ball, numbered breadth first."""
-    queue, spans, first_child = [(root, 0)], [], []
-    for ball, start in queue:
-        spans.append((start, start + len(ball.members)))
-        first_child.append(len(queue) if ball.children else 0)
-        if ball.children:
-            queue += zip(ball.children, (start, start + len(ball.children[0].members)))
-    return root.members, np.array(spans), np.array(first_child)
+    firsts, sizes = run_bounds(ball)[:-1], np.bincount(ball)
+    counts = np.maximum(np.minimum(np.sqrt(sizes).astype(np.int64), -(-sizes // leaf_points)), 2)
+    room = counts.max()
+
+    def farthest(gaps: np.ndarray) -> np.ndarray:
+        places = np.flatnonzero(gaps == np.repeat(np.maximum.reduceat(gaps, firsts), sizes))
+        return points[places[np.searchsorted(places, firsts)]]
+
+    # The first pivot lies on the rim like the others. One in the middle would keep nearly all points.
+    outermost = farthest(squared_lengths(points - points[firsts].take(ball, axis=0)))
+    pivots, anchor = np.repeat(outermost[:, None], room, axis=1), ball * room
+    gaps = squared_lengths(points - outermost.take(ball, axis=0))
+    for new in range(1, room):
+        pivots[:, new] = farthest(gaps)
+        halfway = np.where(counts[:, None] > new, squared_lengths(pivots - pivots[:, new, None]) / 4, np.inf)
+        exposed = np.flatnonzero(gaps > halfway.take(anchor))
+        offers = squared_lengths(points.take(exposed, axis=0) - pivots[:, new].take(ball[exposed], axis=0))
+        nearer = np.flatnonzero(offers < gaps[exposed])
+        stolen = exposed[nearer]
+        anchor[stolen], gaps[stolen] = ball[stolen] * room + new, offers[nearer]
+
+    radii = np.zeros((len(sizes), room))
+    np.maximum.at(radii.reshape(-1), anchor, np.sqrt(gaps))
+    return _Anchors(pivots, radii, np.bincount(anchor, minlength=radii.size).reshape(radii.shape)), anchor
+
+
+def _merges(anchors: _Anchors) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """In each row, join the two balls that fit into the smallest one, until one is left.
+
+    A step gives the rows that are not yet done, and in each the place that is kept for the union and the one that goes.
+    """
+    centres, radii = anchors.pivots.copy(), np.where(anchors.sizes > 0, anchors.radii, np.inf)
+    counts, room = np.count_nonzero(anchors.sizes, axis=1), radii.shape[1]
+
+    def enclosing(row: np.ndarray, place: np.ndarray) -> np.ndarray:
+        own, others = radii[row, place, None], radii[row]
+        across = np.sqrt(squared_lengths(centres[row] - centres[row, place, None])) + own + others
+        return np.where(place[..., None] == np.arange(room), np.inf, np.maximum(across / 2, np.maximum(own, others)))
+
+    unions = enclosing(*np.indices(radii.shape))
+    for step in range(1, room):
+        row = np.flatnonzero(counts > step)
+        kept, gone = np.divmod(unions[row].reshape(len(row), -1).argmin(axis=1), room)
+        yield row, kept, gone
+        way, radius = centres[row, gone] - centres[row, kept], unions[row, kept, gone]
+        share = np.minimum((radius - radii[row, kept]) / np.maximum(np.sqrt(squared_lengths(way)), 1), 1)
+        centres[row, kept] += share[:, None] * way
+        radii[row, kept], radii[row, gone] = radius, np.inf
+        unions[row, gone] = unions[row, :, gone] = np.inf
+        unions[row, kept] = unions[row, :, kept] = enclosing(row, kept)
+
+
+def _lay_out(anchors: _Anchors, origins: np.ndarray, number: int) -> tuple[np.ndarray, ...]:
+    """Merge each row's anchors so that every union is a range of points, and number the new balls from ``number``.
+
+    Gives where each anchor starts, the first child of each row's ball, and the new balls' spans and first children.
+    """
+    sizes, (row_of, union_of) = anchors.sizes.copy(), np.indices(anchors.sizes.shape)
+    starts, first_child, made = origins[row_of], np.zeros_like(sizes), []
+    for row, kept, gone in _merges(anchors):
+        pairs = np.ravel_multi_index((row[:, None], np.column_stack([kept, gone])), sizes.shape).ravel()
+        made.append((pairs, sizes.take(pairs), first_child.take(pairs)))
+        first_child[row, kept], number = number + 2 * np.arange(len(row)), number + len(pairs)
+        # The points of the ball that goes come after those of the one that is kept.
+        merge, moved = np.nonzero(union_of[row] == gone[:, None])
+        starts[row[merge], moved] += sizes[row, kept][merge]
+        union_of[row[merge], moved] = kept[merge]
+        sizes[row, kept] += sizes[row, gone]
+    leading, lengths, children = map(np.concatenate, zip(*made))
+    spans = np.column_stack([starts.take(leading), starts.take(leading) + lengths])
+    return starts, first_child.max(axis=1), spans, children
 
 
 def _points_in(spans: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -203,8 +239,9 @@ def _share_out(
     leaf, points = _points_in(tree.spans[leaves])
     entries, least = np.zeros(len(points), np.int64), np.full(len(points), _FAR)
     for entry in np.flatnonzero(candidates.any(axis=0)):
-        asked = np.flatnonzero(candidates[leaf, entry])
-        gaps = squared_lengths(tree.points.take(points[asked], axis=0) - codebook[entry])
-        nearer = gaps < least[asked]
+        asked = np.flatnonzero(candidates[:, entry].take(leaf))
+        # A point's own squared length is the same for every entry, and is left out.
+        gaps = codebook[entry] @ codebook[entry] - tree.points.take(points[asked], axis=0) @ (2 * codebook[entry])
+        nearer = np.flatnonzero(gaps < least[asked])
         entries[asked[nearer]], least[asked[nearer]] = entry, gaps[nearer]
     return points, entries

@@ -12,7 +12,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from capshare.llm import vector_codes
-from capshare.llm.anchors import BallTree, build_tree, entry_totals, find_owners, nearest_entries
+from capshare.llm.anchors import LEAF_POINTS, BallTree, build_tree, entry_totals, find_owners, nearest_entries
 from capshare.llm.vector_codes import CodeShape, compress_vectors, decoded, embedding_codes, encode_vectors
 from tests.llm.corpus import frame
 from tests.support import as_tuples, assert_same_rows
@@ -56,6 +56,25 @@ def test_a_tree_assigns_as_comparing_everything_does_also_in_ties(points, entrie
     assert entry_totals(tree, entries).tolist() == [[*own.sum(axis=0), len(own)] for own in owned]
 
 
+@pytest.mark.parametrize("spread", [3, 4_000, 100_000_000])
+def test_every_ball_is_the_union_of_its_children_and_caches_its_own_points(spread):
+    random = np.random.default_rng(3)
+    rows = (spread * random.uniform(-1, 1, (2_000, 4)) * random.random((2_000, 1)) ** 4).astype(np.int64)
+    tree, reached = build_tree(rows), [0]
+    assert np.array_equal(tree.points[tree.members], rows) and tree.counts[0] == len(rows)
+    for ball in reached:
+        (start, stop), child = tree.spans[ball], tree.first_child[ball]
+        own = rows[(start <= tree.members) & (tree.members < stop)]
+        assert [*tree.sums[ball], tree.counts[ball]] == [*own.sum(axis=0), len(own)]
+        assert tree.squared_radii[ball] == ((own - own.sum(axis=0) // len(own)) ** 2).sum(axis=1).max()
+        assert child or stop - start <= LEAF_POINTS
+        if child:
+            middle = tree.spans[child, 1]
+            assert tree.spans[child : child + 2].tolist() == [[start, middle], [middle, stop]]
+            reached += [child, child + 1]
+    assert sorted(reached) == list(range(len(tree.spans)))
+
+
 def test_clustered_points_are_owned_by_the_ball_and_not_one_by_one():
     random = np.random.default_rng(0)
     entries = random.integers(-4_000, 4_000, (16, 8))
